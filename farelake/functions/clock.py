@@ -50,6 +50,11 @@ def is_rush_hour(time: str) -> Column:
     return F.expr(f"hour({time}) in {RUSH_HOURS}")
 
 
+def is_night(time: str) -> Column:
+    """Whether the time lies between eight in the evening and six in the morning."""
+    return F.expr(f"hour({time}) >= 20 or hour({time}) < 6")
+
+
 def hour_start(time: str) -> Column:
     """The time cut to its clock hour."""
     return F.expr(f"cast(to_date({time}) as timestamp_ntz) + make_dt_interval(0, hour({time}))")

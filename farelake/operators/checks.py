@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import is_listed
+from farelake.operators.joins import flag_listed
 
 Relations = Mapping[str, DataFrame]
 
@@ -28,8 +28,8 @@ class NotNull:
     column: str
     name: ClassVar[str] = "not_null"
 
-    def fails(self, relations: Relations) -> Column:
-        return F.expr(f"{self.column} is null")
+    def flag_failures(self, rows: DataFrame, flag: str, relations: Relations) -> DataFrame:
+        return rows.withColumn(flag, F.expr(f"{self.column} is null"))
 
 
 @dataclass(frozen=True)
@@ -41,9 +41,9 @@ class Relationship:
     parent_key: str
     name: ClassVar[str] = "relationships"
 
-    def fails(self, relations: Relations) -> Column:
-        listed = is_listed(self.column, relations[self.parent], self.parent_key)
-        return F.expr(f"{self.column} is not null") & ~listed
+    def flag_failures(self, rows: DataFrame, flag: str, relations: Relations) -> DataFrame:
+        listed = flag_listed(rows, self.column, relations[self.parent].select(self.parent_key), flag)
+        return listed.withColumn(flag, F.expr(f"{self.column} is not null and not {flag}"))
 
 
 @dataclass(frozen=True)
@@ -54,8 +54,8 @@ class InRange:
     condition: str
     name: ClassVar[str] = "range"
 
-    def fails(self, relations: Relations) -> Column:
-        return F.expr(f"not ({self.condition})")
+    def flag_failures(self, rows: DataFrame, flag: str, relations: Relations) -> DataFrame:
+        return rows.withColumn(flag, F.expr(f"not ({self.condition})"))
 
 
 Check = Unique | NotNull | Relationship | InRange
@@ -66,7 +66,7 @@ def failing_rows(relations: Relations, relation: str, check: Check) -> DataFrame
     table = relations[relation]
     if isinstance(check, Unique):
         return table.dropna(subset=check.column).groupBy(check.column).count().where("count > 1")
-    return table.where(check.fails(relations))
+    return check.flag_failures(table, "fails", relations).where("fails").drop("fails")
 
 
 def run_checks(relations: Relations, suite: Mapping[str, Sequence[Check]]) -> DataFrame:
@@ -86,12 +86,11 @@ def run_checks(relations: Relations, suite: Mapping[str, Sequence[Check]]) -> Da
 def _count_failing_rows(relations: Relations, relation: str, checks: Sequence[Check]) -> DataFrame:
     flags = {f"fails_{number}": check for number, check in enumerate(checks)}
     results = (f"struct({', '.join(_result(relation, flags[flag], flag))})" for flag in flags)
-    return (
-        relations[relation]
-        .withColumns({flag: check.fails(relations) for flag, check in flags.items()})
-        .selectExpr(*(f"count_if({flag}) as {flag}" for flag in flags))
-        .selectExpr(f"inline(array({', '.join(results)}))")
-    )
+    rows = relations[relation]
+    for flag, check in flags.items():
+        rows = check.flag_failures(rows, flag, relations)
+    counts = rows.selectExpr(*(f"count_if({flag}) as {flag}" for flag in flags))
+    return counts.selectExpr(f"inline(array({', '.join(results)}))")
 
 
 def _result(relation: str, check: Check, violations: str) -> list[str]:

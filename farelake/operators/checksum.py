@@ -13,7 +13,13 @@ SUMS_SCHEMA = ", ".join(f"sum_{column} {exact.SUM_TYPE}" for column in SUMMED_CO
 CHECKSUM_SCHEMA = f"row_count bigint, {SUMS_SCHEMA}"
 
 
+class RowsUnaccounted(RuntimeError):
+    """What a job wrote doesn't add up to what it read, so nothing was published."""
+
+
 class Checksum(NamedTuple):
+    """Figures that are equal for two tables holding the same trips."""
+
     row_count: int
     sum_total_amount: Decimal
     sum_trip_distance: Decimal

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
@@ -23,10 +23,18 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame
 
 
-def is_listed(column: str, table: DataFrame, key: str) -> Column:
-    """Whether the column's value occurs in `table.key`. False for null; never repeats a row."""
-    listed = broadcast_if_small(table.selectExpr(f"{key} as listed_key"))
-    return listed.where(F.col("listed_key") == F.col(column).outer()).exists()
+def keep_listed(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows whose value in `column` occurs in `keys`, a frame of one column."""
+    listed = broadcast_if_small(keys.toDF("listed_key"))
+    return rows.join(listed, F.expr(f"{column} = listed_key"), "left_semi")
+
+
+def flag_listed(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
+    """Add `flag`: whether `keep_listed` would keep the row. A repeated key repeats no row."""
+    keys = keys.toDF(flag)
+    listed = F.broadcast(keys.coalesce(1).distinct()) if is_small(keys) else keys.distinct()
+    joined = rows.join(listed, F.expr(f"{column} = {flag}"), "left")
+    return joined.withColumn(flag, F.expr(f"{flag} is not null"))
 
 
 def match_on(
@@ -39,9 +47,12 @@ def match_on(
 
 
 def narrow_to(history: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop history rows that no batch row matches, where that can be done without a shuffle.
+    """Drop history rows that no batch row can match, if the batch's hashes fit a broadcast.
 
-    A later join of a small batch then shuffles only the matches, not the whole history.
+    A later join then shuffles only the likely matches, not the whole history.
     """
-    wanted = batch.select(*columns)
-    return match_on(history, F.broadcast(wanted), columns) if is_small(wanted) else history
+    hashes = batch.select(F.xxhash64(*columns).alias("wanted_hash"))
+    if not is_small(hashes):
+        return history
+    is_wanted = F.xxhash64(*columns) == F.col("wanted_hash")
+    return history.join(F.broadcast(hashes), is_wanted, "left_semi")

@@ -1,6 +1,7 @@
 """The three hand-kept code lists: vendors, payment types and rate codes."""
 
-from typing import NamedTuple
+import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +22,27 @@ _CSV_OPTIONS = {
 }
 
 
-class CodeLists(NamedTuple):
-    """The code lists under the names of the dimensions that they become."""
+class CodeLists:
+    """The code lists, each opened on first use by calling `read` with its dimension's name."""
 
-    dim_vendor: DataFrame
-    dim_payment_type: DataFrame
-    dim_rate_code: DataFrame
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self._read = functools.cache(read)
+
+    @property
+    def vendors(self) -> DataFrame:
+        return self._read("dim_vendor")
+
+    @property
+    def payment_types(self) -> DataFrame:
+        return self._read("dim_payment_type")
+
+    @property
+    def rate_codes(self) -> DataFrame:
+        return self._read("dim_rate_code")
+
+    def as_dimensions(self) -> dict[str, DataFrame]:
+        """All three lists under the names that they have in the warehouse."""
+        return {name: self._read(name) for name in CODE_SCHEMAS}
 
 
 def read_code_csvs(spark: SparkSession, folder: str) -> CodeLists:
@@ -34,19 +50,20 @@ def read_code_csvs(spark: SparkSession, folder: str) -> CodeLists:
 
     A wrong header or a code that is not a number fails the job that uses the list.
     """
-    strict = {**_CSV_OPTIONS, "mode": "FAILFAST", "enforceSchema": False, "multiLine": True}
-    return CodeLists(
-        **{
-            name: spark.read.csv(f"{folder}/{name}.csv", schema, **strict)
-            for name, schema in CODE_SCHEMAS.items()
-        }
-    )
+
+    def read(name: str) -> DataFrame:
+        strict = spark.read.options(mode="FAILFAST", enforceSchema=False, columnPruning=False)
+        path = f"{folder}/{name}.csv"
+        return strict.csv(path, CODE_SCHEMAS[name], multiLine=True, **_CSV_OPTIONS)
+
+    return CodeLists(read)
 
 
 def write_code_csvs(codes: CodeLists, folder: str) -> None:
     """Export the lists to a new folder in the form that `read_code_csvs` reads."""
+    lists = codes.as_dimensions()
 
     def export(name: str) -> None:
-        getattr(codes, name).write.csv(f"{folder}/{name}.csv", **_CSV_OPTIONS)
+        lists[name].write.csv(f"{folder}/{name}.csv", **_CSV_OPTIONS)
 
-    map_concurrently(codes.dim_vendor.sparkSession, export, CODE_SCHEMAS)
+    map_concurrently(codes.vendors.sparkSession, export, lists)

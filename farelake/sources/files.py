@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,9 +34,24 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def modified_at(self, path: str) -> float:
-        """The time of the last change in seconds, by the file system's clock."""
-        return self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
+    def modification_times(self, folder: str) -> dict[str, float]:
+        """When each entry of a folder last changed, in seconds by the file system's clock."""
+        entries = self._fs.listStatus(self._path(folder))
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+
+    def touch(self, marker: str) -> None:
+        """Renew the modification time of a `marker`."""
+        self._fs.create(self._path(marker), True).close()
+
+    @contextmanager
+    def marker(self, path: str) -> Iterator[None]:
+        """Create a new empty file that exists for the length of the block."""
+        created = self._path(path)
+        self._fs.create(created, False).close()
+        try:
+            yield
+        finally:
+            self._fs.delete(created, False)
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))

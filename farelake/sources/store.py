@@ -85,15 +85,20 @@ class Snapshot:
     def folders(self, table: str, partitions: Collection[int] | None = None) -> list[str]:
         """The folders holding the table's files, for tools that read them directly."""
         return [
-            f"{self.store.root}/{table}/{folder}"
+            self._path(table, folder)
             for folder, partition in self.require(table)["folders"].items()
             if partitions is None or partition in partitions
         ]
 
     def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions."""
+        return self._load(table, self.folders(table, partitions))
+
+    def _path(self, table: str, folder: str) -> str:
+        return f"{self.store.root}/{table}/{folder}"
+
+    def _load(self, table: str, folders: list[str]) -> DataFrame:
         entry, spark = self.require(table), self.store.spark
-        folders = self.folders(table, partitions)
         if not folders:
             nulls = (f"cast(null as {kind}) as `{name}`" for name, kind in entry["columns"].items())
             return spark.range(0).selectExpr(*nulls).limit(0)
@@ -141,10 +146,12 @@ class Transaction(Snapshot):
 
     def append(
         self, table: str, frame: DataFrame, partitioning: Partitioning | None = None
-    ) -> None:
-        """Add rows. A missing table is created with `partitioning`."""
+    ) -> DataFrame:
+        """Add rows and return them as stored. A missing table is created with `partitioning`."""
         self.create(table, frame, partitioning)
+        earlier = set(self.folders(table))
         self.replace_partitions(table, frame, ())
+        return self._load(table, [path for path in self.folders(table) if path not in earlier])
 
     def replace_partitions(self, table: str, frame: DataFrame, partitions: Collection[int]) -> None:
         """Take the given partitions out of the table and add the frame's rows."""
@@ -159,7 +166,7 @@ class Transaction(Snapshot):
     def _write(self, table: str, frame: DataFrame) -> dict[str, int | None]:
         """Write the rows to a new folder and return its leaf folders with their partitions."""
         folder = f"write={self.version}-{uuid.uuid4().hex}"
-        path = f"{self.store.root}/{table}/{folder}"
+        path = self._path(table, folder)
         file_format, partitioning = self.tables[table]["format"], self.partitioning(table)
         if partitioning is None:
             frame.write.save(path, file_format, ignoreNullFields=False)

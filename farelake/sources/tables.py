@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 from farelake.schema import DEGREES, LOAD_SCHEMA, RAW_SCHEMA, STAGING_SCHEMA
 from farelake.sources.code_lists import CODE_SCHEMAS, CodeLists
 
+_CODE_TABLES = {
+    "dim_vendor": "vendor_codes",
+    "dim_payment_type": "payment_codes",
+    "dim_rate_code": "rate_codes",
+}
+
 TABLE_SCHEMAS = {
     "staged_trips": STAGING_SCHEMA,
     "trip_loads": LOAD_SCHEMA,
     "raw_trips": f"source_file string, {RAW_SCHEMA}",
     "trip_file_lines": "delivery string, file_name string, line_no bigint, line_text string",
-    "vendor_codes": CODE_SCHEMAS["dim_vendor"],
-    "payment_codes": CODE_SCHEMAS["dim_payment_type"],
-    "rate_codes": CODE_SCHEMAS["dim_rate_code"],
+    **{table: CODE_SCHEMAS[dimension] for dimension, table in _CODE_TABLES.items()},
     "zone_shapes": (
         "zone_id bigint, zone_name string, borough string,"
         f" ring array<struct<longitude: {DEGREES}, latitude: {DEGREES}>>"
@@ -32,8 +36,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_codes(spark: SparkSession, data_dir: str) -> CodeLists:
     """The folder's three code lists."""
-    names = ("vendor_codes", "payment_codes", "rate_codes")
-    return CodeLists(*(read_table(spark, data_dir, name) for name in names))
+    return CodeLists(lambda dimension: read_table(spark, data_dir, _CODE_TABLES[dimension]))
 
 
 def read_all_loads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ _SHARED_STEPS = (
     "valid_trips",
     "fact_rows",
     "staged_days",
+    "trip_versions",
+    "point_zones",
     "file_lines",
     "typed_lines",
     "file_totals",

@@ -47,7 +47,7 @@ def warehouse_tests(tables: Relations) -> DataFrame:
 def staging_tests(staged: DataFrame, codes: CodeLists) -> DataFrame:
     """The fact table's tests on unfiltered staging: how dirty a load is before it is built."""
     relations = {
-        **codes._asdict(),
+        **codes.as_dimensions(),
         "dim_date": dim_date(staged),
         "dim_time": dim_time(staged.sparkSession),
         "keyed_trips": keyed_trips(staged),

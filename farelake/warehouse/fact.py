@@ -2,7 +2,8 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.functions import clock
 from farelake.schema import (
@@ -71,14 +72,22 @@ def day_of(date_id: int) -> date:
     return date(date_id // 10000, date_id // 100 % 100, date_id % 100)
 
 
-def picked_up_between(staged: DataFrame, first: date, last: date = date.max) -> DataFrame:
-    """Staged rows picked up from the first day to the last, both included.
+def picked_up_from(date_id: int) -> Column:
+    """Whether a staged row was picked up on that day or later.
 
-    The bounds apply to the stored time, not to its date key, so that they reach the Parquet scan.
+    The bound applies to the stored time, not to its date key, so that it reaches the Parquet scan.
     """
-    return staged.where(
-        f"{PICKUP} >= timestamp_ntz'{first}' and {PICKUP} < timestamp_ntz'{last}' + interval 1 day"
-    )
+    return F.expr(f"{PICKUP} >= timestamp_ntz'{day_of(date_id)}'")
+
+
+def picked_up_after(date_id: int) -> Column:
+    """Whether a staged row was picked up on a later day. Also reaches the Parquet scan."""
+    return F.expr(f"{PICKUP} >= timestamp_ntz'{day_of(date_id)}' + interval 1 day")
+
+
+def split_at_day(staged: DataFrame, date_id: int) -> tuple[DataFrame, DataFrame]:
+    """The rows picked up before that day, and those picked up on it or later."""
+    return staged.where(~picked_up_from(date_id)), staged.where(picked_up_from(date_id))
 
 
 def run_stg_trips(spark: SparkSession, data_dir: str) -> DataFrame:

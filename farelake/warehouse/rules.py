@@ -2,11 +2,11 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import clock
-from farelake.operators.joins import is_listed
+from farelake.operators.joins import flag_listed, keep_listed
 from farelake.schema import DROPOFF, PICKUP
 from farelake.sources.code_lists import CodeLists
 from farelake.sources.tables import read_codes, read_table
@@ -35,27 +35,29 @@ RULE_NAMES = (*VALUE_RULES, "rate_code", "payment_type")
 METER_LEFT_ON_MINUTES = 180
 
 
-def _code_rules(codes: CodeLists) -> dict[str, Column]:
-    """The vendor is deliberately not checked: its trips are real even if its code is new."""
+def _code_rules(codes: CodeLists) -> dict[str, tuple[str, DataFrame]]:
+    """Each rule's column and allowed codes. A trip is real even if its vendor is not listed."""
     return {
-        "rate_code": is_listed("rate_code_id", codes.dim_rate_code, "rate_code_id"),
-        "payment_type": is_listed("payment_type", codes.dim_payment_type, "payment_type_id"),
+        "rate_code": ("rate_code_id", codes.rate_codes.select("rate_code_id")),
+        "payment_type": ("payment_type", codes.payment_types.select("payment_type_id")),
     }
 
 
 def valid_trips(staged: DataFrame, codes: CodeLists) -> DataFrame:
     """The staged rows that pass every rule. A null fails its rule; repeated rows all stay."""
     valid = staged.where(" and ".join(VALUE_RULES.values()))
-    for listed in _code_rules(codes).values():
-        valid = valid.where(listed)
+    for column, allowed in _code_rules(codes).values():
+        valid = keep_listed(valid, column, allowed)
     return valid
 
 
 def with_rule_results(staged: DataFrame, codes: CodeLists) -> DataFrame:
     """Add a never-null `passes_<rule>` for each rule, and `is_valid` for all together."""
-    results = {name: F.expr(f"coalesce({rule}, false)") for name, rule in VALUE_RULES.items()}
-    flags = {f"passes_{name}": passes for name, passes in (results | _code_rules(codes)).items()}
-    return staged.withColumns(flags).withColumn("is_valid", F.expr(" and ".join(flags)))
+    flags = (f"coalesce({rule}, false) as passes_{name}" for name, rule in VALUE_RULES.items())
+    judged = staged.selectExpr("*", *flags)
+    for name, (column, allowed) in _code_rules(codes).items():
+        judged = flag_listed(judged, column, allowed, f"passes_{name}")
+    return judged.withColumn("is_valid", F.expr(" and ".join(f"passes_{n}" for n in RULE_NAMES)))
 
 
 def timed_trips(trips: DataFrame) -> DataFrame:
