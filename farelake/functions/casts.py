@@ -4,15 +4,20 @@ Spark's own casts accept more than a trip file may hold, such as digits of other
 time layouts. Each cast is therefore guarded by a pattern and gives null for anything else.
 """
 
-from farelake.schema import CLOCK_TIME
+from collections.abc import Iterable
 
-_PLAIN_NUMBER = "[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)"
+from farelake.schema import CLOCK_TIME
 
 INTEGER_PATTERN = " *+[+-]?+[0-9]++ *+"
-PLAIN_DECIMAL_PATTERN = f" *+{_PLAIN_NUMBER} *+"
-DECIMAL_PATTERN = f" *+{_PLAIN_NUMBER}(?:[eE][+-]?+[0-9]++)?+ *+"
+DECIMAL_PATTERN = " *+[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
 TIME_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
+# On texts of only these characters, Spark's numeric casts are strict by themselves.
+_PLAIN_PATTERN = "[0-9. +-]*+"
+
+# Numbers that round to 0 but defeat a decimal cast, such as 0e99 and 1e-999999999.
+_VANISHING_PATTERN = "(?:[ +0.-]++[eE].*|.*[eE]-0*+[0-9]{5}.*)"
+
 
 def matches(text: str, pattern: str) -> str:
     """Whether the whole text fits the pattern."""
@@ -24,19 +29,26 @@ def is_blank(text: str) -> str:
     return f"coalesce(trim({text}) = '', true)"
 
 
-def strict_cast(text: str, target: str) -> str:
-    """The text as a value of the target type, or null. Strings are only trimmed."""
+def are_plain(texts: Iterable[str]) -> str:
+    """Whether all the texts can be cast to numbers without a guard, as in nearly every row."""
+    return matches(f"concat_ws('', {', '.join(texts)})", _PLAIN_PATTERN)
+
+
+def strict_cast(text: str, target: str, is_plain: str = "false") -> str:
+    """The text as a value of the target type, or null. Strings are only trimmed.
+
+    `is_plain` is the result of `are_plain`, which saves matching a pattern for each number.
+    """
     if target == "string":
         return f"trim({text})"
-    value = f"try_cast({text} as {target})"
     if target == CLOCK_TIME:
-        return f"case when {matches(text, TIME_PATTERN)} then {value} end"
-    if not target.startswith("decimal"):
-        return f"case when {matches(text, INTEGER_PATTERN)} then {value} end"
-    # A decimal cast would expand 1e-999999999 digit by digit, and it refuses 0e99.
-    vanishes = f"abs(try_cast({text} as double)) < 1e-30"
-    return (
-        f"case when {matches(text, PLAIN_DECIMAL_PATTERN)} then {value}"
-        f" when {matches(text, DECIMAL_PATTERN)} then if({vanishes}, cast(0 as {target}), {value})"
-        " end"
-    )
+        guarded = f"if({matches(text, TIME_PATTERN)}, {text}, null)"
+    elif target.startswith("decimal"):
+        guarded = f"""
+            case when {is_plain} then {text}
+                 when not {matches(text, DECIMAL_PATTERN)} then null
+                 when {matches(text, _VANISHING_PATTERN)} then '0'
+                 else {text} end"""
+    else:
+        guarded = f"if({is_plain} or {matches(text, INTEGER_PATTERN)}, {text}, null)"
+    return f"try_cast({guarded} as {target})"

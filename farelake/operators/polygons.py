@@ -15,7 +15,7 @@ from farelake.operators.joins import broadcast_if_small
 from farelake.sources.scratch import materialize
 
 UNITS_PER_DEGREE = 10_000_000
-SQUARE_UNITS = 25_000
+SQUARE_UNITS = 10_000
 
 
 def _units(degrees: str) -> str:
@@ -27,14 +27,17 @@ def _square(units: str) -> str:
 
 
 def _encloses(edges: str, x: str, y: str) -> str:
-    """SQL for the even-odd rule with edges included. Each edge runs upwards, from 0 to 1."""
+    """SQL for the even-odd rule with edges included. Each edge runs upwards, from 0 to 1.
+
+    Every edge east of the point flips the answer. An edge through it makes the answer null for
+    good, which then counts as inside.
+    """
     along, across = f"({x} - e.x0) * (e.y1 - e.y0)", f"(e.x1 - e.x0) * ({y} - e.y0)"
-    crossed = f"e.y0 <= {y} and {y} < e.y1 and {along} < {across}"
-    in_box = f"e.west <= {x} and {x} <= e.east and e.y0 <= {y} and {y} <= e.y1"
-    return (
-        f"(size(filter({edges}, e -> {crossed})) % 2 = 1"
-        f" or exists({edges}, e -> {in_box} and {along} = {across}))"
-    )
+    step = f"""
+        case when {y} < e.y0 or {y} > e.y1 or {x} > e.east then inside
+             when {x} < e.west or {along} < {across} then inside = ({y} = e.y1)
+             when {along} > {across} then inside end"""
+    return f"coalesce(aggregate({edges}, false, (inside, e) -> {step}), true)"
 
 
 def _edges(zones: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -95,6 +98,12 @@ def index_zones(
                 "sort_array(collect_list(struct(zone, if(is_border, edges, null) as edges)))"
             ).alias("candidates")
         )
+        .selectExpr(
+            "square_x",
+            "square_y",
+            "if(candidates[0].edges is null, candidates[0].zone, null) as only_zone",
+            "if(candidates[0].edges is null, null, candidates) as candidates",
+        )
     )
 
 
@@ -104,6 +113,7 @@ def with_zone(points: DataFrame, index: DataFrame, point: str) -> DataFrame:
     Each row meets one index row, so no point is lost or repeated.
     """
     holds = f"z.edges is null or {_encloses('z.edges', 'point_x', 'point_y')}"
+    zone = f"coalesce(only_zone, get(filter(candidates, z -> {holds}), 0).zone)"
     return (
         points.selectExpr(
             "*",
@@ -112,5 +122,5 @@ def with_zone(points: DataFrame, index: DataFrame, point: str) -> DataFrame:
         )
         .selectExpr("*", f"{_square('point_x')} as square_x", f"{_square('point_y')} as square_y")
         .join(broadcast_if_small(index), ["square_x", "square_y"], "left")
-        .selectExpr(*points.columns, f"get(filter(candidates, z -> {holds}), 0).zone as {point}_zone")
+        .selectExpr(*points.columns, f"{zone} as {point}_zone")
     )

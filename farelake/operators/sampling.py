@@ -9,6 +9,8 @@ from farelake.sources.scratch import materialize
 COPIES_PER_CHUNK = 100_000
 BUCKET_BITS = 14
 
+_FINGERPRINT = ["hash_a", "hash_b"]
+
 
 def sample_strata(rows: DataFrame, stratum: str, size: str, seed: int = 0) -> DataFrame:
     """Draw from each stratum without replacement, all rows equally likely.
@@ -17,42 +19,54 @@ def sample_strata(rows: DataFrame, stratum: str, size: str, seed: int = 0) -> Da
     `sample_rows` and the `weight` of each drawn row. The same rows in any order and any
     partitioning give the same sample.
 
-    Each row gets a hashed ticket and the lowest tickets win. Counting tickets by their leading
-    bits shows which buckets win, so only those are ranked, each on its own.
+    The draw runs on 128-bit fingerprints, and only the winners' rows are fetched.
     """
-    tickets = (
-        _with_copy_numbers(rows)
-        .withColumn("ticket", F.xxhash64(F.to_json(F.struct(*rows.columns, "copy_no")), F.lit(seed)))
-        .withColumn("bucket", F.shiftright("ticket", 64 - BUCKET_BITS))
-    )
-    whole = Window.partitionBy(stratum)
-    winning_buckets = materialize(
-        tickets.groupBy(stratum, "bucket")
-        .count()
-        .withColumn("stratum_rows", F.sum("count").over(whole))
-        .withColumn("ahead", F.sum("count").over(whole.orderBy("bucket")) - F.col("count"))
-        .withColumn("sample_rows", F.expr(f"least(cast({size} as bigint), stratum_rows)"))
-        .where("ahead < sample_rows")
+    # The hash skips nulls, so their places are hashed too.
+    content = ", ".join(f"{column}, isnull({column})" for column in rows.columns)
+    marked = rows.selectExpr(
+        "*", *(f"xxhash64({n}, {content}) as {name}" for n, name in enumerate(_FINGERPRINT))
     )
-    place = F.row_number().over(Window.partitionBy(stratum, "bucket").orderBy("ticket"))
+    copies = materialize(marked.groupBy(stratum, *_FINGERPRINT).agg(F.count("*").alias("copies")))
+    tickets = _each_copy(copies).withColumn("ticket", F.xxhash64("hash_a", "copy_no", F.lit(seed)))
+    winners = broadcast_if_small(materialize(_lowest_tickets(tickets, stratum, size)))
     return (
-        tickets.join(broadcast_if_small(winning_buckets), [stratum, "bucket"])
-        .withColumn("place", F.col("ahead") + place)
-        .where("place <= sample_rows")
+        marked.join(winners, _FINGERPRINT, "left_semi")
+        .distinct()
+        .join(winners, _FINGERPRINT)
         .selectExpr(
             *rows.columns, "stratum_rows", "sample_rows", "stratum_rows / sample_rows as weight"
         )
     )
 
 
-def _with_copy_numbers(rows: DataFrame) -> DataFrame:
-    """Add `copy_no`, which tells identical rows apart. Large groups are numbered in chunks."""
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    few = counted.where(f"copies <= {COPIES_PER_CHUNK}").withColumn("first_copy", F.expr("1L"))
+def _each_copy(copies: DataFrame) -> DataFrame:
+    """One row per copy, told apart by `copy_no`. Large groups are spread over tasks in chunks."""
+    few = copies.where(f"copies <= {COPIES_PER_CHUNK}").withColumn("first_copy", F.expr("1L"))
     many = (
-        counted.where(f"copies > {COPIES_PER_CHUNK}")
+        copies.where(f"copies > {COPIES_PER_CHUNK}")
         .withColumn("first_copy", F.expr(f"explode(sequence(1L, copies, {COPIES_PER_CHUNK}L))"))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "first_copy")
+        .repartition(copies.sparkSession.sparkContext.defaultParallelism, "first_copy")
     )
     numbers = f"sequence(first_copy, least(first_copy + {COPIES_PER_CHUNK - 1}, copies))"
-    return few.union(many).selectExpr(*rows.columns, f"explode({numbers}) as copy_no")
+    return few.union(many).withColumn("copy_no", F.expr(f"explode({numbers})"))
+
+
+def _lowest_tickets(tickets: DataFrame, stratum: str, size: str) -> DataFrame:
+    """The winning tickets. Counting by leading bits shows which buckets need ranking at all."""
+    bucketed = tickets.withColumn("bucket", F.shiftright("ticket", 64 - BUCKET_BITS))
+    whole = Window.partitionBy(stratum)
+    winning_buckets = materialize(
+        bucketed.groupBy(stratum, "bucket")
+        .count()
+        .withColumn("stratum_rows", F.sum("count").over(whole))
+        .withColumn("ahead", F.sum("count").over(whole.orderBy("bucket")) - F.col("count"))
+        .withColumn("sample_rows", F.expr(f"least(cast({size} as bigint), stratum_rows)"))
+        .where("ahead < sample_rows")
+    )
+    in_bucket = Window.partitionBy(stratum, "bucket").orderBy("ticket", *_FINGERPRINT)
+    return (
+        bucketed.join(broadcast_if_small(winning_buckets), [stratum, "bucket"])
+        .withColumn("place", F.col("ahead") + F.row_number().over(in_bucket))
+        .where("place <= sample_rows")
+        .select(*_FINGERPRINT, "stratum_rows", "sample_rows")
+    )

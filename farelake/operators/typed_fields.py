@@ -6,8 +6,8 @@ flags made here tell the two apart.
 
 from pyspark.sql import DataFrame
 
-from farelake.functions.casts import is_blank, strict_cast
-from farelake.schema import FIELDS, TRIP_COLUMNS
+from farelake.functions.casts import are_plain, is_blank, strict_cast
+from farelake.schema import CLOCK_TIME, FIELDS, TRIP_COLUMNS
 
 CAST_FIELDS = tuple(field for field in FIELDS if field.type != "string")
 CAST_COLUMNS = tuple(field.name for field in CAST_FIELDS)
@@ -21,12 +21,15 @@ LOST_COLUMNS = "concat_ws(',', {})".format(
 
 def with_types(raw: DataFrame, *carried: str) -> DataFrame:
     """The `carried` columns, the 19 staging columns and a flag `lost_<column>` for each cast."""
-    return raw.selectExpr(
+    numbers = (field.header for field in CAST_FIELDS if field.type != CLOCK_TIME)
+    typed = {field: strict_cast(field.header, field.type, "is_plain") for field in FIELDS}
+    # Repeating a cast within one projection makes Spark compile it once, as a method of its own.
+    # In a single method, all casts together would be too long for the JVM to optimize.
+    return raw.selectExpr("*", f"{are_plain(numbers)} as is_plain").selectExpr(
         *carried,
-        *(f"{strict_cast(field.header, field.type)} as {field.name}" for field in FIELDS),
-        *(f"{is_blank(field.header)} as blank_{field.name}" for field in CAST_FIELDS),
-    ).selectExpr(
-        *carried,
-        *TRIP_COLUMNS,
-        *(f"{name} is null and not blank_{name} as lost_{name}" for name in CAST_COLUMNS),
+        *(f"{value} as {field.name}" for field, value in typed.items()),
+        *(
+            f"{typed[field]} is null and not {is_blank(field.header)} as lost_{field.name}"
+            for field in CAST_FIELDS
+        ),
     )

@@ -7,6 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The cleaning rules reach the Parquet scan but never rule out a whole row group. Testing them
+# against each column's dictionary as well as its statistics would take 40% of the scan.
+SCAN_OPTIONS = {"parquet.filter.dictionary.enabled": "false"}
+
 
 def without_wildcards(path: str) -> str:
     """Escape a path so that Spark's readers take it literally."""

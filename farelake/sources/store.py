@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from farelake.functions import clock
-from farelake.sources.files import FileSystem
+from farelake.sources.files import SCAN_OPTIONS, FileSystem
 from farelake.sources.scratch import work_folder
 
 Period = Literal["day", "month"]
@@ -103,7 +103,7 @@ class Snapshot:
             nulls = (f"cast(null as {kind}) as `{name}`" for name, kind in entry["columns"].items())
             return spark.range(0).selectExpr(*nulls).limit(0)
         schema = ", ".join(f"`{name}` {kind}" for name, kind in entry["columns"].items())
-        return spark.read.schema(schema).format(entry["format"]).load(folders)
+        return spark.read.schema(schema).load(folders, entry["format"], **SCAN_OPTIONS)
 
 
 class Transaction(Snapshot):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.schema import DEGREES, LOAD_SCHEMA, RAW_SCHEMA, STAGING_SCHEMA
 from farelake.sources.code_lists import CODE_SCHEMAS, CodeLists
+from farelake.sources.files import SCAN_OPTIONS
 
 _CODE_TABLES = {
     "dim_vendor": "vendor_codes",
@@ -31,7 +32,8 @@ TABLE_SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    reader = spark.read.schema(TABLE_SCHEMAS[name]).options(**SCAN_OPTIONS)
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_codes(spark: SparkSession, data_dir: str) -> CodeLists:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.sources.files import FileSystem
+from farelake.sources.files import SCAN_OPTIONS, FileSystem
 from farelake.sources.scratch import work_folder
 from farelake.sources.store import Snapshot, Store
 from farelake.sources.tables import TABLE_SCHEMAS, read_table
@@ -21,7 +21,7 @@ WAVES = 3
 
 def stream_table(spark: SparkSession, landing: str, table: str) -> DataFrame:
     """The Parquet files arriving below a folder, as a stream with an input table's schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).options(**SCAN_OPTIONS)
     return reader.parquet(landing, recursiveFileLookup=True)
 
 
