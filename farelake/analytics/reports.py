@@ -1,114 +1,148 @@
-"""The five standing reports, each over the fact table and one dimension.
+"""The five standing reports, each over the fact table's measures and one dimension.
 
-Every report is a single scan with a small dimension joined in place. Its few groups are summed
+`measures` are rows of figures that can simply be added up: one per trip from `trip_measures`, or
+one per hour from `hourly_measures`. A report is a single scan of them. Its few groups are summed
 inside each task, so a dominant vendor or payment type costs nothing extra.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.functions import exact
+from farelake.functions import clock, exact
+from farelake.operators.checks import Relations
 from farelake.operators.joins import broadcast_if_small
 from farelake.sources.tables import read_table
 from farelake.warehouse import dimensions
 from farelake.warehouse.fact import run_fact_trips
 from farelake.warehouse.rules import METER_LEFT_ON_MINUTES
 
+_KEYS = ("pickup_date_id", "pickup_time_id", "vendor_id", "payment_type_id")
+
+# Amounts are in hundredths. Minutes go back to whole seconds, so that means are rounded only once.
+_MEASURES = {
+    "trips": "1L",
+    "revenue": "bigint(total_amount * 100)",
+    "revenue_count": "bigint(total_amount is not null)",
+    "tips": "bigint(tip_amount * 100)",
+    "tip_count": "bigint(tip_amount is not null)",
+    "distance": "bigint(trip_distance * 100)",
+    "seconds": "bigint(rint(double(trip_duration_min) * 60))",
+}
+
+
+def trip_measures(fact: DataFrame) -> DataFrame:
+    """Each fact row's measures. `is_timed` is false where the meter was left running."""
+    return fact.selectExpr(
+        *_KEYS,
+        f"trip_duration_min > 0 and trip_duration_min < {METER_LEFT_ON_MINUTES} as is_timed",
+        *(f"{value} as {name}" for name, value in _MEASURES.items()),
+    )
+
+
+def hourly_measures(fact: DataFrame) -> DataFrame:
+    """The measures per clock hour, vendor and payment type: a small input for all five reports."""
+    first_minute = F.expr("pickup_time_id - pickup_time_id % 60")
+    hours = trip_measures(fact).withColumn("pickup_time_id", first_minute)
+    return _roll_up(hours, *_KEYS, "is_timed")
+
+
+def _roll_up(measures: DataFrame, *keys: str) -> DataFrame:
+    return measures.groupBy(*keys).agg(*(F.expr(f"sum({name}) as {name}") for name in _MEASURES))
 
-def revenue_by_hour(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
+
+def _figures(*names: str) -> list[Column]:
+    """The `trip_count` and the named means, each over the values that are not null."""
+    means = {
+        "avg_revenue": ("sum(revenue)", "100 * sum(revenue_count)"),
+        "avg_tip": ("sum(tips)", "100 * sum(tip_count)"),
+        "avg_distance": ("sum(distance)", "100 * sum(trips)"),
+        "avg_minutes": ("sum(seconds)", "60 * sum(trips)"),
+        "avg_speed_per_min": ("sum(distance) * 0.6", "sum(seconds)", 18, 3),
+        "tip_pct": (
+            "100.0 * sum(tips) * sum(revenue_count)",
+            "1.0 * sum(revenue) * sum(tip_count)",
+            20,
+        ),
+    }
+    return [F.expr("sum(trips) as trip_count"), *(exact.ratio(*means[n]).alias(n) for n in names)]
+
+
+def revenue_by_hour(measures: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Trips, mean revenue and total revenue in whole units per pickup hour."""
+    total = F.expr("cast(sum(revenue) * 0.01 as decimal(20,0)) as total_revenue")
     return (
-        fact.join(broadcast_if_small(dim_time), F.expr("pickup_time_id = time_id"))
-        .groupBy(F.col("hour").alias("hour_of_day"))
-        .agg(
-            F.count("*").alias("trip_count"),
-            exact.mean("total_amount").alias("avg_revenue"),
-            F.sum("total_amount").cast("decimal(20,0)").alias("total_revenue"),
-        )
+        measures.join(broadcast_if_small(dim_time), F.expr("pickup_time_id = time_id"))
+        .groupBy(F.expr("hour as hour_of_day"))
+        .agg(*_figures("avg_revenue"), total)
         .orderBy("hour_of_day")
     )
 
 
-def trend_by_weekday(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Trips, mean revenue and mean tip per pickup weekday, Monday first."""
+def trend_by_weekday(measures: DataFrame, dim_date: DataFrame | None = None) -> DataFrame:
+    """Trips, mean revenue and mean tip per pickup weekday, Monday first.
+
+    Without a stored `dim_date` the days are described on the spot; building one takes a scan.
+    """
+    daily = _roll_up(measures, "pickup_date_id")
+    if dim_date is None:
+        dated = daily.withColumn("full_date", clock.date_of("pickup_date_id"))
+        days = dimensions.describe_days(dated, *_MEASURES)
+    else:
+        days = daily.join(broadcast_if_small(dim_date), F.expr("pickup_date_id = date_id"))
     return (
-        fact.join(broadcast_if_small(dim_date), F.expr("pickup_date_id = date_id"))
-        .groupBy("day_of_week", F.trim("day_name").alias("day_name"), "is_weekend")
-        .agg(
-            F.count("*").alias("trip_count"),
-            exact.mean("total_amount").alias("avg_revenue"),
-            exact.mean("tip_amount").alias("avg_tip"),
-        )
+        days.groupBy("day_of_week", F.expr("trim(day_name) as day_name"), "is_weekend")
+        .agg(*_figures("avg_revenue", "avg_tip"))
         .orderBy("day_of_week")
     )
 
 
-def payment_distribution(fact: DataFrame, dim_payment_type: DataFrame) -> DataFrame:
+def payment_distribution(measures: DataFrame, dim_payment_type: DataFrame) -> DataFrame:
     """Each payment type's trips, share of all trips, mean revenue and mean tip, commonest first."""
-    per_type = (
-        fact.join(broadcast_if_small(dim_payment_type), "payment_type_id")
-        .groupBy("payment_name")
-        .agg(
-            F.count("*").alias("trip_count"),
-            exact.mean("total_amount").alias("avg_revenue"),
-            exact.mean("tip_amount").alias("avg_tip"),
-        )
-    )
     share = exact.ratio("100 * trip_count", "all_trips", precision=5)
     return (
-        per_type.withColumn("all_trips", F.sum("trip_count").over(Window.partitionBy()))
+        measures.join(broadcast_if_small(dim_payment_type), "payment_type_id")
+        .groupBy("payment_name")
+        .agg(*_figures("avg_revenue", "avg_tip"))
+        .withColumn("all_trips", F.sum("trip_count").over(Window.partitionBy()))
         .select("payment_name", "trip_count", share.alias("pct_of_trips"), "avg_revenue", "avg_tip")
         .orderBy(F.desc("trip_count"), "payment_name")
     )
 
 
-def tip_by_vendor(fact: DataFrame, dim_vendor: DataFrame) -> DataFrame:
+def tip_by_vendor(measures: DataFrame, dim_vendor: DataFrame) -> DataFrame:
     """Mean tip, distance and revenue per listed vendor, best tips first.
 
     `tip_pct` is the ratio of the unrounded means of tip and revenue.
     """
-    tip_pct = exact.ratio(
-        "100 * sum(tip_amount) * count(total_amount)",
-        "sum(total_amount) * count(tip_amount)",
-        precision=20,
-    )
     return (
-        fact.join(broadcast_if_small(dim_vendor), "vendor_id")
+        measures.join(broadcast_if_small(dim_vendor), "vendor_id")
         .groupBy("vendor_name")
-        .agg(
-            F.count("*").alias("trip_count"),
-            exact.mean("tip_amount").alias("avg_tip"),
-            exact.mean("trip_distance").alias("avg_distance"),
-            exact.mean("total_amount").alias("avg_revenue"),
-            tip_pct.alias("tip_pct"),
-        )
+        .agg(*_figures("avg_tip", "avg_distance", "avg_revenue", "tip_pct"))
         .orderBy(F.desc("avg_tip"), "vendor_name")
     )
 
 
-def rush_hour_impact(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
-    """Mean distance, duration, speed and revenue inside and outside rush hours.
-
-    Meters left running are ignored. Stored minutes are turned back into whole seconds, so that the
-    means are rounded only once.
-    """
-    speed = exact.ratio("60 * sum(trip_distance)", "sum(seconds)", precision=18, scale=3)
+def rush_hour_impact(measures: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Mean distance, duration, speed and revenue of timed trips inside and outside rush hours."""
     return (
-        fact.where(f"trip_duration_min > 0 and trip_duration_min < {METER_LEFT_ON_MINUTES}")
-        .withColumn("seconds", F.expr("cast(round(trip_duration_min * 60) as bigint)"))
+        measures.where("is_timed")
         .join(broadcast_if_small(dim_time), F.expr("pickup_time_id = time_id"))
         .groupBy("is_rush_hour")
-        .agg(
-            F.count("*").alias("trip_count"),
-            exact.mean("trip_distance").alias("avg_distance"),
-            exact.ratio("sum(seconds)", "60 * count(*)").alias("avg_minutes"),
-            speed.alias("avg_speed_per_min"),
-            exact.mean("total_amount").alias("avg_revenue"),
-        )
+        .agg(*_figures("avg_distance", "avg_minutes", "avg_speed_per_min", "avg_revenue"))
         .orderBy(F.desc("is_rush_hour"))
     )
 
 
+def revenue_by_time_period(measures: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Trips and mean revenue, tip and distance per labelled period of the day, busiest first."""
+    return (
+        measures.join(broadcast_if_small(dim_time), F.expr("pickup_time_id = time_id"))
+        .groupBy("time_period")
+        .agg(*_figures("avg_revenue", "avg_tip", "avg_distance"))
+        .orderBy(F.desc("trip_count"), "time_period")
+    )
+
+
 # Each standing report with the dimension that it joins.
 STANDING_REPORTS = {
     "revenue_by_hour": (revenue_by_hour, "dim_time"),
@@ -119,29 +153,43 @@ STANDING_REPORTS = {
 }
 
 
+def standing_report(name: str, measures: DataFrame, star: Relations) -> DataFrame:
+    """One of the `STANDING_REPORTS`, with its dimension taken from the star schema's tables."""
+    report, dimension = STANDING_REPORTS[name]
+    return report(measures, star[dimension])
+
+
+def _read_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_measures(run_fact_trips(spark, data_dir))
+
+
 def run_revenue_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hours of the day bring the most trips and revenue."""
-    return revenue_by_hour(run_fact_trips(spark, data_dir), dimensions.dim_time(spark))
+    return revenue_by_hour(_read_measures(spark, data_dir), dimensions.dim_time(spark))
 
 
 def run_trend_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """How trips, revenue and tips vary across the week."""
-    days = dimensions.run_dim_date(spark, data_dir)
-    return trend_by_weekday(run_fact_trips(spark, data_dir), days)
+    return trend_by_weekday(_read_measures(spark, data_dir))
 
 
 def run_payment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How riders pay."""
     payment_types = read_table(spark, data_dir, "payment_codes")
-    return payment_distribution(run_fact_trips(spark, data_dir), payment_types)
+    return payment_distribution(_read_measures(spark, data_dir), payment_types)
 
 
 def run_tip_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tips, distance and revenue differ between meter vendors."""
     vendors = read_table(spark, data_dir, "vendor_codes")
-    return tip_by_vendor(run_fact_trips(spark, data_dir), vendors)
+    return tip_by_vendor(_read_measures(spark, data_dir), vendors)
 
 
 def run_rush_hour_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What rush hours do to distance, duration, speed and revenue."""
-    return rush_hour_impact(run_fact_trips(spark, data_dir), dimensions.dim_time(spark))
+    return rush_hour_impact(_read_measures(spark, data_dir), dimensions.dim_time(spark))
+
+
+def run_revenue_by_time_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How trips, revenue and tips differ between the six periods of the day."""
+    return revenue_by_time_period(_read_measures(spark, data_dir), dimensions.dim_time(spark))

@@ -25,6 +25,11 @@ def date_id(time: str) -> Column:
     return F.expr(f"year({time}) * 10000 + month({time}) * 100 + day({time})")
 
 
+def date_of(date_id: str) -> Column:
+    """The inverse of `date_id`."""
+    return F.expr(f"make_date({date_id} div 10000, {date_id} div 100 % 100, {date_id} % 100)")
+
+
 def time_id(time: str) -> Column:
     """The minute of the day, 0 to 1439."""
     return F.expr(f"hour({time}) * 60 + minute({time})")

@@ -1,4 +1,4 @@
-"""Exact decimal sums, means and ratios. Arguments are column names or SQL expressions."""
+"""Exact sums, means and ratios of amounts. Arguments are column names or SQL expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 SUM_TYPE = "decimal(20,2)"
 
 
-def total(value: str, where: str = "true") -> Column:
+def sum_of(amount: str, where: str = "true") -> str:
+    """SQL for the sum of an amount with two decimals in rows meeting `where`; null without values.
+
+    Amounts are added as whole hundredths, which hold sums up to 9e16. Spark would keep a decimal
+    sum of that size as a big number and rebuild it for every row.
+    """
+    return f"cast(sum(if({where}, bigint(({amount}) * 100), null)) * 0.01 as {SUM_TYPE})"
+
+
+def total(amount: str, where: str = "true") -> Column:
     """The sum of the values that are not null in rows meeting `where`, 0 if there are none."""
-    return F.expr(f"cast(coalesce(sum({value}) filter (where {where}), 0) as {SUM_TYPE})")
+    return F.expr(f"coalesce({sum_of(amount, where)}, 0.00)")
 
 
 def ratio(dividend: str, divisor: str, precision: int = 12, scale: int = 2) -> Column:
@@ -21,8 +30,3 @@ def ratio(dividend: str, divisor: str, precision: int = 12, scale: int = 2) -> C
     steps = f"(abs({top}) * {2 * 10**scale} + abs({bottom})) div nullif(2 * abs({bottom}), 0)"
     sign = f"if(({top} < 0) = ({bottom} < 0), 1, -1)"
     return F.expr(f"cast(({steps}) * {sign} * 1e-{scale}BD as decimal({precision},{scale}))")
-
-
-def mean(value: str) -> Column:
-    """The mean of the values that are not null, to two decimals; null if there are none."""
-    return ratio(f"sum({value})", f"count({value})")

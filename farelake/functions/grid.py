@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 CELLS_PER_DEGREE = 100
 BLOCKS_PER_DEGREE = 1000
+UNITS_PER_DEGREE = 10_000_000
 
 EARTH_RADIUS_MILES = 3958.8
 MILES_PER_DEGREE_LONGITUDE = 52.4
@@ -22,11 +23,17 @@ _ID_STRIDE = 1_000_000
 _ID_SHIFT = _ID_STRIDE // 2
 
 
+def units(degrees: str) -> str:
+    """SQL for a coordinate in whole ten-millionths of a degree. Exact, and faster than decimals."""
+    return f"bigint(rint(double({degrees}) * {UNITS_PER_DEGREE}))"
+
+
 def square(end: str, per_degree: int, name: str) -> list[Column]:
     """The grid square holding that end of the trip, as the columns `<name>_x` and `<name>_y`."""
+    side = UNITS_PER_DEGREE // per_degree
     return [
-        F.expr(f"cast(floor({end}_longitude * {per_degree}) as int) as {name}_x"),
-        F.expr(f"cast(floor({end}_latitude * {per_degree}) as int) as {name}_y"),
+        F.expr(f"int(floor({units(f'{end}_{degrees}')} / {side})) as {name}_{axis}")
+        for axis, degrees in (("x", "longitude"), ("y", "latitude"))
     ]
 
 

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import flag_listed
+from farelake.operators.joins import in_one_task_if_small, is_listed, is_orphan
 
 Relations = Mapping[str, DataFrame]
 
@@ -20,6 +20,9 @@ class Unique:
     column: str
     name: ClassVar[str] = "unique"
 
+    def repeated_values(self, table: DataFrame) -> DataFrame:
+        return table.dropna(subset=self.column).groupBy(self.column).count().where("count > 1")
+
 
 @dataclass(frozen=True)
 class NotNull:
@@ -28,8 +31,8 @@ class NotNull:
     column: str
     name: ClassVar[str] = "not_null"
 
-    def flag_failures(self, rows: DataFrame, flag: str, relations: Relations) -> DataFrame:
-        return rows.withColumn(flag, F.expr(f"{self.column} is null"))
+    def fails(self, relations: Relations) -> Column:
+        return F.expr(f"{self.column} is null")
 
 
 @dataclass(frozen=True)
@@ -41,9 +44,9 @@ class Relationship:
     parent_key: str
     name: ClassVar[str] = "relationships"
 
-    def flag_failures(self, rows: DataFrame, flag: str, relations: Relations) -> DataFrame:
-        listed = flag_listed(rows, self.column, relations[self.parent].select(self.parent_key), flag)
-        return listed.withColumn(flag, F.expr(f"{self.column} is not null and not {flag}"))
+    def fails(self, relations: Relations) -> Column:
+        keys = relations[self.parent].select(self.parent_key)
+        return is_orphan(self.column, is_listed(self.column, keys))
 
 
 @dataclass(frozen=True)
@@ -54,43 +57,63 @@ class InRange:
     condition: str
     name: ClassVar[str] = "range"
 
-    def flag_failures(self, rows: DataFrame, flag: str, relations: Relations) -> DataFrame:
-        return rows.withColumn(flag, F.expr(f"not ({self.condition})"))
-
-
-Check = Unique | NotNull | Relationship | InRange
+    def fails(self, relations: Relations) -> Column:
+        return F.expr(f"not ({self.condition})")
 
 
-def failing_rows(relations: Relations, relation: str, check: Check) -> DataFrame:
-    """What a test counts: the failing rows, or for `Unique` the repeated values."""
-    table = relations[relation]
-    if isinstance(check, Unique):
-        return table.dropna(subset=check.column).groupBy(check.column).count().where("count > 1")
-    return check.flag_failures(table, "fails", relations).where("fails").drop("fails")
+RowCheck = NotNull | Relationship | InRange
+Check = Unique | RowCheck
 
 
 def run_checks(relations: Relations, suite: Mapping[str, Sequence[Check]]) -> DataFrame:
     """Evaluate every test of the suite, which lists them by relation. One row per test."""
     results = []
     for relation, checks in suite.items():
+        table = in_one_task_if_small(relations[relation])
         by_row = [check for check in checks if not isinstance(check, Unique)]
         if by_row:
-            results.append(_count_failing_rows(relations, relation, by_row))
-        for check in checks:
-            if isinstance(check, Unique):
-                repeated = failing_rows(relations, relation, check)
-                results.append(repeated.selectExpr(*_result(relation, check, "count(*)")))
-    return reduce(DataFrame.unionByName, results).selectExpr("*", "violations = 0 as passed")
+            results.append(_count_failing_rows(relations, relation, table, by_row))
+        results += [
+            check.repeated_values(table).selectExpr(*_result(relation, check, "count(*)"))
+            for check in checks
+            if isinstance(check, Unique)
+        ]
+    return reduce(DataFrame.union, results).selectExpr("*", "violations = 0 as passed")
+
+
+def failing_rows(relations: Relations, relation: str, checks: Sequence[RowCheck]) -> DataFrame:
+    """The rows that the tests count, once per failed test, with `test_name` and `column_name`."""
+    table = relations[relation]
+    flags = _flags(checks)
+    failed = (
+        f"if({flag}, struct('{check.name}' as test_name, '{check.column}' as column_name), null)"
+        for flag, check in flags.items()
+    )
+    return (
+        _with_flags(table, flags, relations)
+        .where(" or ".join(flags))
+        .selectExpr(f"inline(array_compact(array({', '.join(failed)})))", *table.columns)
+    )
+
+
+def _flags(checks: Sequence[RowCheck]) -> dict[str, RowCheck]:
+    return {f"fails_{number}": check for number, check in enumerate(checks)}
+
+
+def _with_flags(table: DataFrame, flags: Mapping[str, RowCheck], relations: Relations) -> DataFrame:
+    return table.withColumns({flag: check.fails(relations) for flag, check in flags.items()})
 
 
-def _count_failing_rows(relations: Relations, relation: str, checks: Sequence[Check]) -> DataFrame:
-    flags = {f"fails_{number}": check for number, check in enumerate(checks)}
+def _count_failing_rows(
+    relations: Relations, relation: str, table: DataFrame, checks: Sequence[RowCheck]
+) -> DataFrame:
+    flags = _flags(checks)
     results = (f"struct({', '.join(_result(relation, flags[flag], flag))})" for flag in flags)
-    rows = relations[relation]
-    for flag, check in flags.items():
-        rows = check.flag_failures(rows, flag, relations)
-    counts = rows.selectExpr(*(f"count_if({flag}) as {flag}" for flag in flags))
-    return counts.selectExpr(f"inline(array({', '.join(results)}))")
+    return (
+        _with_flags(table, flags, relations)
+        .selectExpr(*(f"count_if({flag}) as {flag}" for flag in flags))
+        .selectExpr(f"inline(array({', '.join(results)}))")
+    )
 
 
 def _result(relation: str, check: Check, violations: str) -> list[str]:

@@ -3,7 +3,7 @@
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import exact
@@ -26,12 +26,12 @@ class Checksum(NamedTuple):
     sum_fare_amount: Decimal
 
 
-def checksum_frame(trips: DataFrame) -> DataFrame:
-    """The checksum as a frame of one row."""
+def checksum_columns() -> list[Column]:
+    """The aggregates of the checksum, named like its fields."""
     sums = (exact.total(column).alias(f"sum_{column}") for column in SUMMED_COLUMNS)
-    return trips.agg(F.count("*").alias("row_count"), *sums)
+    return [F.count("*").alias("row_count"), *sums]
 
 
 def checksum(trips: DataFrame) -> Checksum:
     """The checksum of staged or fact rows, from one scan of three columns."""
-    return Checksum(*checksum_frame(trips).first())
+    return Checksum(*trips.agg(*checksum_columns()).first())

@@ -1,21 +1,26 @@
-"""Joins against tables that are usually, but not certainly, small."""
+"""Joins and lookups against tables that are usually, but not certainly, small."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+MAX_LITERAL_KEYS = 1000
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether Spark puts the frame's size within the broadcast limit.
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark plans with: for a stored table, the bytes of its files.
 
-    For a stored table that size is the bytes of its files. Spark doesn't count the rows that
-    `explode` adds, so write such a frame out before asking.
+    Spark doesn't count the rows that `explode` adds, so write such a frame out before asking.
     """
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= BROADCAST_LIMIT_BYTES
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether the frame's size is within the broadcast limit."""
+    return estimated_bytes(frame) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -23,27 +28,44 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame
 
 
-def keep_listed(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """The rows whose value in `column` occurs in `keys`, a frame of one column."""
-    listed = broadcast_if_small(keys.toDF("listed_key"))
-    return rows.join(listed, F.expr(f"{column} = listed_key"), "left_semi")
+def in_one_task_if_small(frame: DataFrame) -> DataFrame:
+    """Keep a frame that `is_small` in one partition, so that grouping it needs no shuffle."""
+    return frame.coalesce(1) if is_small(frame) else frame
+
 
+def is_listed(column: str, keys: DataFrame) -> Column:
+    """Whether the value occurs in `keys`, a frame of one column. Spark runs it as a semi join."""
+    return F.col(column).isin(broadcast_if_small(keys))
 
-def flag_listed(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
-    """Add `flag`: whether `keep_listed` would keep the row. A repeated key repeats no row."""
-    keys = keys.toDF(flag)
-    listed = F.broadcast(keys.coalesce(1).distinct()) if is_small(keys) else keys.distinct()
-    joined = rows.join(listed, F.expr(f"{column} = {flag}"), "left")
-    return joined.withColumn(flag, F.expr(f"{flag} is not null"))
 
+def are_listed(keys_by_column: Mapping[str, DataFrame]) -> dict[str, Column]:
+    """`is_listed` for several columns, as plain filters if all their keys together are few.
 
-def match_on(
-    rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str = "left_semi"
-) -> DataFrame:
-    """A semi or anti join on `columns` in which nulls equal each other."""
-    renamed = others.selectExpr(*(f"{column} as other_{column}" for column in columns))
-    condition = " and ".join(f"{column} <=> other_{column}" for column in columns)
-    return rows.join(renamed, F.expr(condition), how)
+    Such a filter reaches the scan and spares every later job a broadcast. The keys are read now.
+    """
+    tagged = (keys.selectExpr(f"'{column}'", "*") for column, keys in keys_by_column.items())
+    found = reduce(DataFrame.union, tagged).coalesce(1).take(MAX_LITERAL_KEYS + 1)
+    if len(found) > MAX_LITERAL_KEYS:
+        return {column: is_listed(column, keys) for column, keys in keys_by_column.items()}
+    return {
+        column: F.col(column).isin([key for tag, key in found if tag == column])
+        for column in keys_by_column
+    }
+
+
+def is_orphan(column: str, listed: Column) -> Column:
+    """Whether the column has a value for which the condition `listed` doesn't hold."""
+    # A bare NOT IN would become a nested-loop join, because of its rules for nulls.
+    return F.col(column).isNotNull() & ~F.coalesce(listed, F.lit(False))
+
+
+def without_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that agree with none of the `others` in `columns`; nulls equal each other."""
+    key = f"struct({', '.join(columns)})"
+    unwanted = others.selectExpr(f"{key} as other_key", f"xxhash64({key}) as other_hash")
+    # The hash comes first so that a merge join sorts by one number, not by the whole key.
+    matches = F.expr(f"xxhash64({key}) = other_hash and {key} = other_key")
+    return rows.join(unwanted, matches, "left_anti")
 
 
 def narrow_to(history: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from farelake.functions import exact
 from farelake.operators.checks import Relations
-from farelake.plans.incremental import append_new_days, fact_partitioning
-from farelake.session import map_concurrently
+from farelake.operators.joins import in_one_task_if_small
+from farelake.plans.incremental import append_new_days
+from farelake.session import map_concurrently, run_concurrently
 from farelake.sources.code_lists import CodeLists, read_code_csvs, write_code_csvs
 from farelake.sources.records import frame_of
 from farelake.sources.scratch import work_folder
@@ -18,7 +19,7 @@ from farelake.sources.store import Period, Snapshot, Store
 from farelake.sources.tables import read_all_loads, read_codes, read_table
 from farelake.warehouse.data_tests import WAREHOUSE_TESTS, warehouse_tests
 from farelake.warehouse.dimensions import dim_date, dim_time
-from farelake.warehouse.fact import FACT_TABLE, fact_trips, keyed_trips, stg_trips
+from farelake.warehouse.fact import FACT_TABLE, keyed_trips, stg_trips
 
 log = logging.getLogger(__name__)
 
@@ -52,24 +53,24 @@ def build_star(
     full_refresh: bool = False,
     period: Period = "month",
 ) -> Snapshot:
-    """Write the five dimensions, then the fact table, and publish them together.
+    """Write the code lists, then the calendar, clock and fact tables, and publish all together.
 
     Normally the fact table gains only the days after its mark and the calendar keeps its days.
     A `full_refresh` keeps nothing. `period` partitions a fact table that is new or refreshed.
     """
+    spark = store.spark
     with store.transaction() as change:
-        extends = "dim_date" in change and not full_refresh
-        dimensions = {
-            **codes.as_dimensions(),
-            "dim_date": dim_date(staged, change.read("dim_date") if extends else None),
-            "dim_time": dim_time(store.spark),
-        }
-        map_concurrently(store.spark, lambda table: change.replace(*table), dimensions.items())
-        stored_codes = CodeLists(change.read)
         if full_refresh:
-            change.replace(FACT_TABLE, fact_trips(staged, stored_codes), fact_partitioning(period))
-        else:
-            append_new_days(change, staged, stored_codes, period)
+            change.drop(FACT_TABLE)
+            change.drop("dim_date")
+        days = dim_date(staged, change.read("dim_date") if "dim_date" in change else None)
+        map_concurrently(spark, lambda table: change.replace(*table), codes.as_dimensions().items())
+        run_concurrently(
+            spark,
+            lambda: change.replace("dim_date", days),
+            lambda: change.replace("dim_time", dim_time(spark)),
+            lambda: append_new_days(change, staged, CodeLists(change.read), period),
+        )
     return change
 
 
@@ -91,7 +92,7 @@ def table_counts(relations: Relations) -> DataFrame:
 
     def count(name: str, relation: DataFrame) -> DataFrame:
         revenue = exact.total("total_amount") if "total_amount" in relation.columns else F.lit(None)
-        return relation.agg(
+        return in_one_task_if_small(relation).agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             revenue.cast(exact.SUM_TYPE).alias("sum_total_amount"),
@@ -115,6 +116,7 @@ def run_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.temporary(spark, "warehouse")
     warehouse = build_star(store, staged, read_code_csvs(spark, code_folder))
     verdict = check_star(warehouse)
+    counts = table_counts(views | star_tables(warehouse)).select("table_name", "row_count")
     relations = [
         (
             name,
@@ -123,9 +125,7 @@ def run_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
             sum(result.relation_name == name for result in verdict.results),
             sum(result.relation_name == name for result in verdict.failures),
         )
-        for name, row_count in table_counts(views | star_tables(warehouse))
-        .select("table_name", "row_count")
-        .collect()
+        for name, row_count in counts.collect()
     ]
     schema = "relation_name string, kind string, row_count bigint, tests_run int, tests_failed int"
     return frame_of(spark, relations, schema)

@@ -1,32 +1,32 @@
 """Turning a delivery of CSV files into typed Parquet, or refusing it whole.
 
 No business rule applies here: the output holds every row of the files. The job only makes sure
-that typing changed nothing.
+that typing changed nothing. Typing is most of the cost, so it is done once: a quick first scan
+checks the structure, and lost values are counted while the typed rows are written.
 """
 
 import logging
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.operators.checksum import CHECKSUM_SCHEMA, Checksum, checksum
+from farelake.operators.checksum import CHECKSUM_SCHEMA, Checksum, checksum_columns
 from farelake.operators.typed_fields import CAST_COLUMNS, with_types
 from farelake.schema import TRIP_COLUMNS
 from farelake.session import map_concurrently
 from farelake.sources.deliveries import read_deliveries
 from farelake.sources.records import frame_of
-from farelake.sources.store import Store
-from farelake.sources.trip_csv import add_up_by_path, read_trip_files
+from farelake.sources.store import ROWS_PER_FILE, Store
+from farelake.sources.trip_csv import count_lines, read_trip_files
 
 log = logging.getLogger(__name__)
 
 CLEAN_TABLE = "clean_trips"
 DEFAULT_FILE_COUNT = 8
-ROWS_PER_FILE = 4_000_000
 
 
 class DeliveryRefused(ValueError):
@@ -44,18 +44,11 @@ class MalformedRows(DeliveryRefused):
 class LostValues(DeliveryRefused):
     """Typing would turn some values into nulls."""
 
-    def __init__(self, by_column: Counter):
+    def __init__(self, by_column: Counter, source_files: Collection[str]):
         counts = ", ".join(f"{column}: {count}" for column, count in by_column.items())
         super().__init__(f"typing would lose values ({counts})")
         self.by_column = by_column
-
-
-class FileAudit(NamedTuple):
-    """A file's number of data lines, of malformed ones, and of lost values by column."""
-
-    rows: int
-    malformed_rows: int
-    lost: Counter
+        self.source_files = source_files
 
 
 class CleanOutput(NamedTuple):
@@ -65,59 +58,62 @@ class CleanOutput(NamedTuple):
     checksum: Checksum
 
 
-def audit_files(spark: SparkSession, paths: Sequence[str]) -> dict[str, FileAudit]:
-    """Count the rows and faults of every file in one scan."""
-    per_file = (
-        with_types(read_trip_files(spark, paths), "source_file", "malformed_line")
-        .groupBy("source_file")
-        .agg(
-            F.expr("count(*) as rows"),
-            F.expr("count(malformed_line) as malformed_rows"),
-            *(F.expr(f"count_if(lost_{name}) as {name}") for name in CAST_COLUMNS),
-        )
+def read_typed(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The rows of the files in the staging schema, with what a `TypingAudit` needs to know."""
+    losses = " + ".join(f"if(lost_{name}, {1 << bit}, 0)" for bit, name in enumerate(CAST_COLUMNS))
+    return (
+        with_types(read_trip_files(spark, paths), "source_file")
+        .withColumn("lost_bits", F.expr(losses))
+        .selectExpr(*TRIP_COLUMNS, "lost_bits", "if(lost_bits > 0, source_file, null) as lost_in")
     )
-    return {
-        path: FileAudit(counts.pop("rows", 0), counts.pop("malformed_rows", 0), +counts)
-        for path, counts in add_up_by_path(per_file, paths).items()
-    }
 
 
-def refusal(audits: Iterable[FileAudit]) -> DeliveryRefused | None:
-    """Why the audited files can't be loaded, if they can't. Malformed rows come first."""
-    audits = list(audits)
-    if malformed := sum(audit.malformed_rows for audit in audits):
-        return MalformedRows(malformed)
-    lost = sum((audit.lost for audit in audits), Counter())
-    return LostValues(lost) if lost else None
+class TypingAudit:
+    """Watches the result of `read_typed` on its way to a table: write `rows`, then `verify`."""
 
+    def __init__(self, typed: DataFrame):
+        losses = (
+            F.expr(f"count_if(getbit(lost_bits, {bit}) = 1) as lost_{name}")
+            for bit, name in enumerate(CAST_COLUMNS)
+        )
+        files = F.collect_set("lost_in").alias("files")
+        self._seen = Observation()
+        watched = typed.observe(self._seen, files, *losses, *checksum_columns())
+        self.rows = watched.drop("lost_bits", "lost_in")
 
-def read_typed(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The rows of audited files in the staging schema."""
-    return with_types(read_trip_files(spark, paths)).select(*TRIP_COLUMNS)
+    def verify(self) -> Checksum:
+        """The checksum of the written rows. Raises `LostValues` if they are not fit to publish."""
+        seen = self._seen.get
+        if seen["files"]:
+            lost = +Counter({name: seen[f"lost_{name}"] for name in CAST_COLUMNS})
+            raise LostValues(lost, seen["files"])
+        return Checksum(*(seen[figure] for figure in Checksum._fields))
 
 
 def clean_files(
     output: Store, paths: Sequence[str], file_count: int = DEFAULT_FILE_COUNT
 ) -> CleanOutput:
-    """Replace the output with the typed rows of the files.
+    """Replace the output with the typed rows of the files, or leave it as it is.
 
-    Raises `DeliveryRefused` before anything is written. A delivery too large for `file_count`
-    files of `ROWS_PER_FILE` rows gets more files instead, and is written without a shuffle.
+    Raises `MalformedRows` before anything is written, and `LostValues` before anything is
+    published. A delivery too large for `file_count` files of `ROWS_PER_FILE` rows gets more files
+    instead, and is written without a shuffle.
     """
     if not paths:
         raise ValueError("a delivery needs at least one file")
-    audits = audit_files(output.spark, paths).values()
-    if error := refusal(audits):
-        raise error
+    counts = count_lines(output.spark, paths).values()
+    if malformed := sum(lines.malformed for lines in counts):
+        raise MalformedRows(malformed)
     typed = read_typed(output.spark, paths)
-    needed = math.ceil(sum(audit.rows for audit in audits) / ROWS_PER_FILE)
+    needed = math.ceil(sum(lines.rows for lines in counts) / ROWS_PER_FILE)
     sized = typed.coalesce(needed) if needed > file_count else typed.repartition(file_count)
+    audit = TypingAudit(sized)
     with output.transaction() as change:
-        change.replace(CLEAN_TABLE, sized)
+        change.replace(CLEAN_TABLE, audit.rows)
+        checksum = audit.verify()
     (folder,) = change.folders(CLEAN_TABLE)
-    published = CleanOutput(folder, checksum(change.read(CLEAN_TABLE)))
-    log.info("published %s", published)
-    return published
+    log.info("published %s with %s", folder, checksum)
+    return CleanOutput(folder, checksum)
 
 
 def run_clean_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from farelake.functions import exact
 from farelake.operators.checksum import RowsUnaccounted
-from farelake.plans.clean import ROWS_PER_FILE
 from farelake.plans.incremental import fact_partitioning
 from farelake.session import map_concurrently
-from farelake.sources.store import Partitioning, Store
+from farelake.sources.records import frame_of
+from farelake.sources.store import ROWS_PER_FILE, Snapshot, Store
 from farelake.sources.tables import read_codes, read_each_load
 from farelake.warehouse.fact import FACT_TABLE, fact_trips
 
@@ -22,8 +22,8 @@ def compact_fact(store: Store, rows_per_file: int = ROWS_PER_FILE) -> list[int]:
     the same row count and the same sum of row hashes as before.
     """
     with store.transaction() as change:
-        layout = change.partitioning(FACT_TABLE)
-        files, before = _inventory(change.read(FACT_TABLE), layout)
+        files = change.file_counts(FACT_TABLE)
+        before = _fingerprints(change, [part for part, count in files.items() if count > 1])
         needed = {part: math.ceil(rows / rows_per_file) for part, (rows, _) in before.items()}
         fragmented = sorted(part for part in needed if files[part] > needed[part])
 
@@ -32,49 +32,40 @@ def compact_fact(store: Store, rows_per_file: int = ROWS_PER_FILE) -> list[int]:
             change.replace_partitions(FACT_TABLE, merged, [part])
 
         map_concurrently(store.spark, rewrite, fragmented)
-        _, after = _inventory(change.read(FACT_TABLE, fragmented), layout)
-        if after != {part: before[part] for part in fragmented}:
+        if _fingerprints(change, fragmented) != {part: before[part] for part in fragmented}:
             raise RowsUnaccounted("the compacted files differ from the old ones")
     return fragmented
 
 
-def _inventory(fact: DataFrame, layout: Partitioning) -> tuple[dict[int, int], dict[int, tuple]]:
-    """By partition: the number of files, and the row count with the sum of the row hashes."""
-    parts = (
-        fact.select(
-            layout.of_rows(fact).alias("part"),
-            F.input_file_name().alias("file"),
-            F.xxhash64(*fact.columns).cast("decimal(20,0)").alias("row_hash"),
-        )
-        .groupBy("part")
-        .agg(F.countDistinct("file").alias("files"), F.count("*"), F.sum("row_hash"))
-        .collect()
-    )
-    return {row.part: row.files for row in parts}, {row.part: row[2:] for row in parts}
-
-
-def monthly_files(fact: DataFrame) -> DataFrame:
-    """Per pickup month of a stored fact table: its rows, days, revenue and number of `files`."""
-    return (
-        fact.withColumn("file", F.input_file_name())
-        .groupBy(fact_partitioning("month").of_rows(fact).alias("pickup_month"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("pickup_date_id").alias("first_date_id"),
-            F.max("pickup_date_id").alias("last_date_id"),
-            exact.total("total_amount").alias("revenue"),
-            F.countDistinct("file").cast("int").alias("files"),
-        )
-    )
+def _fingerprints(tables: Snapshot, partitions: list[int]) -> dict[int, tuple]:
+    """The row count and the sum of the row hashes of each of the fact table's given partitions."""
+    fact = tables.read(FACT_TABLE, partitions)
+    # Hashes of 32 bits can be added up for any number of rows: their signs cancel out.
+    figures = [F.count("*"), F.sum(F.hash(*fact.columns))]
+    parts = fact.groupBy(tables.partitioning(FACT_TABLE).of_rows(fact)).agg(*figures)
+    return {row[0]: row[1:] for row in parts.collect()}
 
 
 def run_fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each load's valid trips to a new fact table, compact it and describe its months."""
     store, codes = Store.temporary(spark, "warehouse"), read_codes(spark, data_dir)
+    by_month = fact_partitioning("month")
     for load in read_each_load(spark, data_dir).values():
         with store.transaction() as change:
-            change.append(FACT_TABLE, fact_trips(load, codes), fact_partitioning("month"))
-    before = monthly_files(store.read(FACT_TABLE)).selectExpr("pickup_month", "files as files_before")
+            change.append(FACT_TABLE, fact_trips(load, codes), by_month)
+    before = store.snapshot().file_counts(FACT_TABLE)
     compact_fact(store)
-    compared = monthly_files(store.read(FACT_TABLE)).join(before, "pickup_month")
-    return compared.withColumn("files_after", F.col("files")).drop("files")
+    after = store.snapshot().file_counts(FACT_TABLE)
+    files = frame_of(
+        spark,
+        [(month, before[month], after[month]) for month in after],
+        "pickup_month int, files_before int, files_after int",
+    )
+    fact = store.read(FACT_TABLE)
+    months = fact.groupBy(by_month.of_rows(fact).alias("pickup_month")).agg(
+        F.count("*").alias("row_count"),
+        F.min("pickup_date_id").alias("first_date_id"),
+        F.max("pickup_date_id").alias("last_date_id"),
+        exact.total("total_amount").alias("revenue"),
+    )
+    return months.join(files, "pickup_month")

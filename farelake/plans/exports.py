@@ -4,11 +4,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.analytics.reports import STANDING_REPORTS
+from farelake.analytics.reports import STANDING_REPORTS, hourly_measures, standing_report
 from farelake.operators.checks import Relations
-from farelake.operators.joins import broadcast_if_small
-from farelake.plans.build import build_from_folder
+from farelake.operators.joins import broadcast_if_small, in_one_task_if_small
+from farelake.plans.build import build_from_folder, star_tables
 from farelake.session import map_concurrently
+from farelake.sources.scratch import materialize
 from farelake.sources.store import Snapshot, Store
 from farelake.sources.tables import read_codes
 from farelake.warehouse.dimensions import dim_time, run_dim_date
@@ -20,14 +21,14 @@ WIDE_TABLE = "trips_wide"
 def refresh_dashboard(warehouse: Snapshot, output: Store) -> Snapshot:
     """Replace all five reports at once, each as one ordered file of JSON records.
 
-    They come from one snapshot, so a load that commits meanwhile shows in none of them.
+    They come from one scan of one snapshot, so a load that commits meanwhile shows in none.
     """
-    fact = warehouse.read(FACT_TABLE)
+    star = star_tables(warehouse)
+    measures = in_one_task_if_small(materialize(hourly_measures(star[FACT_TABLE])))
     with output.transaction() as change:
 
         def write(name: str) -> None:
-            report, dimension = STANDING_REPORTS[name]
-            rows = report(fact, warehouse.read(dimension))
+            rows = standing_report(name, measures, star)
             change.replace(name, rows.coalesce(1), file_format="json")
 
         map_concurrently(output.spark, write, STANDING_REPORTS)

@@ -4,46 +4,46 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import broadcast_if_small
-from farelake.schema import PICKUP, TRIP_COLUMNS, TRIP_KEY
+from farelake.schema import PICKUP, TRIP_COLUMNS, TRIP_KEY, TRIP_KEY_BY_TIME
 from farelake.sources.code_lists import CodeLists
-from farelake.sources.scratch import materialize_measured
-from farelake.sources.store import Partitioning, Store
+from farelake.sources.store import Partitioning, Period, Store, with_partitions
 from farelake.sources.tables import read_all_loads, read_codes, read_each_load
 from farelake.warehouse.rules import with_rule_results
 
 CURRENT_TABLE = "current_trips"
 HISTORY_TABLE = "trip_versions"
 
-_BY_DAY = Partitioning(PICKUP, "day")
-
 # What a correction changes. Among a trip's rows in one load, the greatest in this order wins.
 PAYMENT_STATE = ("total_amount", "tip_amount", "payment_type")
 PRECEDENCE = (*PAYMENT_STATE, "passenger_count")
 _OTHER_COLUMNS = tuple(name for name in TRIP_COLUMNS if name not in (*TRIP_KEY, *PRECEDENCE))
 
 
-def merge_load(store: Store, load_no: int, load: DataFrame, codes: CodeLists) -> None:
+def merge_load(
+    store: Store, load_no: int, load: DataFrame, codes: CodeLists, period: Period = "month"
+) -> None:
     """Insert or replace each trip that has a valid row in the load, and delete its other trips.
 
-    The load is first reduced to one change per trip, and only the pickup days that it touches are
-    rewritten. Rows with a null in the trip key are ignored.
+    The load is first reduced to one change per trip. Only the partitions that it touches are
+    rewritten, and they are not shuffled while the changed keys fit a broadcast. Rows with a null
+    in the trip key are ignored. `period` partitions a table that is new.
     """
     winner = f"max(if(is_valid, struct({', '.join(PRECEDENCE + _OTHER_COLUMNS)}), null))"
     changes = (
         with_rule_results(load.dropna(subset=TRIP_KEY), codes)
-        .groupBy(*TRIP_KEY)
+        .groupBy(*TRIP_KEY_BY_TIME)
         .agg(F.expr(f"{winner} as winner"))
     )
     with store.transaction() as change:
         if CURRENT_TABLE not in change:
-            change.replace(CURRENT_TABLE, _upserts(changes, load_no), _BY_DAY)
+            change.replace(CURRENT_TABLE, _upserts(changes, load_no), Partitioning(PICKUP, period))
             return
-        changes, touched = materialize_measured(changes, days=F.collect_set(_BY_DAY.of_rows(load)))
-        days = set(touched["days"])
+        changes, touched = with_partitions(changes, change.partitioning(CURRENT_TABLE))
         changed_keys = broadcast_if_small(changes.select(*TRIP_KEY))
-        unchanged = change.read(CURRENT_TABLE, days).join(changed_keys, list(TRIP_KEY), "left_anti")
+        stored = change.read(CURRENT_TABLE, touched)
+        unchanged = stored.join(changed_keys, list(TRIP_KEY_BY_TIME), "left_anti")
         merged = unchanged.unionByName(_upserts(changes, load_no))
-        change.replace_partitions(CURRENT_TABLE, merged, days)
+        change.replace_partitions(CURRENT_TABLE, merged, touched)
 
 
 def _upserts(changes: DataFrame, load_no: int) -> DataFrame:
@@ -57,10 +57,10 @@ def trip_version_history(loads: DataFrame) -> DataFrame:
     Each load is reduced to one state per trip first, so a trip's window holds at most one row per
     load however often the trip was sent.
     """
-    by_load = Window.partitionBy(*TRIP_KEY).orderBy("load_no")
+    by_load = Window.partitionBy(*TRIP_KEY_BY_TIME).orderBy("load_no")
     return (
         loads.dropna(subset=TRIP_KEY)
-        .groupBy(*TRIP_KEY, "load_no")
+        .groupBy(*TRIP_KEY_BY_TIME, "load_no")
         .agg(F.max(F.struct(*PAYMENT_STATE)).alias("state"))
         .withColumn("previous", F.lag("state").over(by_load))
         .where("not state <=> previous")
@@ -80,7 +80,8 @@ def revenue_restatements(history: DataFrame) -> DataFrame:
     closed = "struct(to_load as load_no, -1 as trips, -total_amount as amount)"
     so_far = "over (partition by pickup_date order by load_no)"
     return (
-        history.selectExpr(f"to_date({PICKUP}) as pickup_date", f"inline(array({opened}, {closed}))")
+        history.withColumn("pickup_date", F.to_date(PICKUP))
+        .selectExpr("pickup_date", f"inline(array({opened}, {closed}))")
         .where("load_no is not null")
         .groupBy("pickup_date", "load_no")
         .agg(F.expr("sum(trips) as trips"), F.expr("coalesce(sum(amount), 0) as amount"))
@@ -99,6 +100,7 @@ def run_fact_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store, codes = Store.temporary(spark, "merge"), read_codes(spark, data_dir)
     for load_no, load in read_each_load(spark, data_dir).items():
         merge_load(store, load_no, load, codes)
+        store.discard_replaced()
     return store.read(CURRENT_TABLE).select(*TRIP_KEY, "load_no", *PRECEDENCE)
 
 

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.plans.build import build_star, check_star
 from farelake.plans.clean import DeliveryRefused, clean_files
-from farelake.plans.incremental import high_water_mark
 from farelake.plans.staging import STAGING_TABLE, create_staging, reload_staging
 from farelake.sources.code_lists import CodeLists
 from farelake.sources.deliveries import read_deliveries
 from farelake.sources.lease import only_active_run
 from farelake.sources.records import frame_of
-from farelake.sources.store import Store
+from farelake.sources.store import Snapshot, Store
 from farelake.sources.tables import read_codes
 from farelake.warehouse.fact import FACT_TABLE
 
@@ -47,6 +46,7 @@ class DeliveryResult(NamedTuple):
     staging_rows: int
     fact_rows: int
     mark: int
+    failed_tests: int = 0
 
 
 def load_deliveries(
@@ -63,13 +63,12 @@ def load_deliveries(
     results = []
     with only_active_run(store):
         create_staging(store)
-        state = _read_state(store)
-        for name in sorted(deliveries):
-            if recorded := store.snapshot().notes.get(f"loaded:{name}"):
-                results.append(DeliveryResult(*recorded))
-                continue
+        tables = store.snapshot()
+        recorded = loaded_deliveries(tables)
+        state = WarehouseState(tables.read(STAGING_TABLE).count(), *_fact_state(tables))
+        for name, paths in sorted(deliveries.items()):
             try:
-                result = _load_delivery(store, name, deliveries[name], codes, state, retry_delay)
+                result = recorded.get(name) or _load(store, name, paths, codes, retry_delay)
                 state = WarehouseState(result.staging_rows, result.fact_rows, result.mark)
             except DeliveryRefused as error:
                 log.warning("refused delivery %s: %s", name, error)
@@ -78,13 +77,13 @@ def load_deliveries(
     return results
 
 
-def _load_delivery(
-    store: Store,
-    name: str,
-    paths: Sequence[str],
-    codes: CodeLists,
-    before: WarehouseState,
-    retry_delay: float,
+def loaded_deliveries(tables: Snapshot) -> dict[str, DeliveryResult]:
+    """The recorded result of every delivery that has gone through the whole chain."""
+    return {name: DeliveryResult(*row) for name, row in tables.notes.get("deliveries", {}).items()}
+
+
+def _load(
+    store: Store, name: str, paths: Sequence[str], codes: CodeLists, retry_delay: float
 ) -> DeliveryResult:
     def stage(label: str, work: Callable[[], Result]) -> Result:
         try:
@@ -97,24 +96,28 @@ def _load_delivery(
             return work()
 
     cleaned = stage("cleaning", lambda: clean_files(store, paths))
+    staged = stage("staging", lambda: reload_staging(store, cleaned.folder))
+    started = f"fact_rows_before:{name}"
     with store.transaction() as change:
         # Kept from the first attempt: a restart may find the delivery's rows already appended.
-        rows_before = change.notes.setdefault(f"started:{name}", before.fact_rows)
-    stage("staging", lambda: reload_staging(store, cleaned.folder))
+        rows_before = change.notes.setdefault(started, _fact_state(change)[0])
     warehouse = stage("building", lambda: build_star(store, store.read(STAGING_TABLE), codes))
-    stage("testing", lambda: check_star(warehouse))
-    after = _read_state(store)
-    result = DeliveryResult(name, "loaded", after.fact_rows - rows_before, *after)
+    verdict = stage("testing", lambda: check_star(warehouse))
+    after = WarehouseState(staged.stored.row_count, *_fact_state(warehouse))
+    appended = after.fact_rows - rows_before
+    result = DeliveryResult(name, "loaded", appended, *after, len(verdict.failures))
     with store.transaction() as change:
-        del change.notes[f"started:{name}"]
-        change.notes[f"loaded:{name}"] = result
+        del change.notes[started]
+        change.notes.setdefault("deliveries", {})[name] = result
     return result
 
 
-def _read_state(store: Store) -> WarehouseState:
-    tables = store.snapshot()
-    fact_rows = tables.read(FACT_TABLE).count() if FACT_TABLE in tables else 0
-    return WarehouseState(tables.read(STAGING_TABLE).count(), fact_rows, high_water_mark(tables))
+def _fact_state(tables: Snapshot) -> tuple[int, int]:
+    """The fact table's row count and latest pickup day; zeros before the first build."""
+    if FACT_TABLE not in tables:
+        return 0, 0
+    figures = tables.read(FACT_TABLE).selectExpr("count(*)", "coalesce(max(pickup_date_id), 0)")
+    return tuple(figures.first())
 
 
 def run_monthly_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +125,9 @@ def run_monthly_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     laid_out = read_deliveries(spark, data_dir)
     deliveries = {name: list(files.values()) for name, files in laid_out.items()}
     store = Store.temporary(spark, "warehouse")
-    return frame_of(
-        spark,
-        load_deliveries(store, deliveries, read_codes(spark, data_dir), retry_delay=0),
+    results = load_deliveries(store, deliveries, read_codes(spark, data_dir), retry_delay=0)
+    schema = (
         "delivery string, status string, appended_rows bigint, staging_rows bigint,"
-        " fact_rows bigint, mark int",
+        " fact_rows bigint, mark int, failed_tests int"
     )
+    return frame_of(spark, results, schema).drop("failed_tests")

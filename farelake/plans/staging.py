@@ -2,20 +2,22 @@
 
 import logging
 from collections.abc import Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from farelake.operators.checksum import CHECKSUM_SCHEMA, Checksum, checksum, checksum_frame
-from farelake.plans.clean import DeliveryRefused, audit_files, clean_files, read_typed, refusal
+from farelake.operators.checksum import CHECKSUM_SCHEMA, Checksum, checksum, checksum_columns
+from farelake.plans.clean import DeliveryRefused, LostValues, TypingAudit, clean_files, read_typed
 from farelake.schema import STAGING_SCHEMA, TRIP_COLUMNS
 from farelake.session import map_concurrently
 from farelake.sources.deliveries import read_deliveries
-from farelake.sources.files import FileSystem
+from farelake.sources.files import FileSystem, without_wildcards
 from farelake.sources.records import frame_of
 from farelake.sources.store import Store
 from farelake.sources.tables import read_table
+from farelake.sources.trip_csv import count_lines, paths_holding
 
 log = logging.getLogger(__name__)
 
@@ -60,8 +62,8 @@ def read_clean_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     if not any(name.endswith(".parquet") for name in FileSystem(spark, folder).names(folder)):
         raise FileNotFoundError(f"no Parquet files in {folder}")
-    rows = spark.read.parquet(folder, pathGlobFilter="*.parquet").select(*TRIP_COLUMNS)
-    return rows.to(StructType.fromDDL(STAGING_SCHEMA))
+    rows = spark.read.parquet(without_wildcards(folder), pathGlobFilter="*.parquet")
+    return rows.select(*TRIP_COLUMNS).to(StructType.fromDDL(STAGING_SCHEMA))
 
 
 def reload_staging(store: Store, folder: str) -> Reconciliation:
@@ -85,27 +87,47 @@ def append_csv_files(store: Store, paths: Sequence[str]) -> AppendReport:
     The files before the faulty one are loaded whole. Appending a file again repeats its rows.
     """
     spark = store.spark
-    outcomes = {path: FileOutcome("not_reached") for path in paths}
-    with store.transaction() as change:
-        change.require(STAGING_TABLE)
-        audits = audit_files(spark, [path for path in paths if FileSystem(spark, path).exists(path)])
-        for path in outcomes:
-            if path not in audits:
-                log.warning("skipped %s: no such file", path)
-                outcomes[path] = FileOutcome("missing")
-            elif error := refusal([audits[path]]):
-                log.warning("stopped at %s: %s", path, error)
-                outcomes[path] = FileOutcome("failed")
-                break
-            else:
-                outcomes[path] = FileOutcome("loaded", audits[path].rows)
-        if loaded := [path for path, outcome in outcomes.items() if outcome.rows_loaded]:
-            change.append(STAGING_TABLE, read_typed(spark, loaded))
+    store.snapshot().require(STAGING_TABLE)
+    counts = count_lines(spark, [path for path in paths if FileSystem(spark, path).exists(path)])
+    well_formed = list(takewhile(lambda path: not counts[path].malformed, counts))
+    loaded = _append_until_loss(store, well_formed)
+
+    outcomes = dict.fromkeys(paths, FileOutcome("not_reached"))
+    for path in outcomes:
+        if path not in counts:
+            log.warning("skipped %s: no such file", path)
+            outcomes[path] = FileOutcome("missing")
+        elif path in loaded:
+            outcomes[path] = FileOutcome("loaded", counts[path].rows)
+        else:
+            fault = "rows without 19 fields" if counts[path].malformed else "values of a wrong type"
+            log.warning("stopped at %s: it has %s", path, fault)
+            outcomes[path] = FileOutcome("failed")
+            break
     staging_rows = store.read(STAGING_TABLE).count()
     log.info("staging holds %d rows", staging_rows)
     return AppendReport(outcomes, staging_rows)
 
 
+def _append_until_loss(store: Store, paths: Sequence[str]) -> set[str]:
+    """Append the files before the first that loses a value, and return them.
+
+    Losses are rare, so all files go in one write, which is repeated only if it finds some.
+    """
+    while paths:
+        audit = TypingAudit(read_typed(store.spark, paths))
+        try:
+            with store.transaction() as change:
+                change.append(STAGING_TABLE, audit.rows)
+                audit.verify()
+            break
+        except LostValues as error:
+            log.warning("%s", error)
+            faulty = set(paths_holding(store.spark, error.source_files, paths).values())
+            paths = paths[: min(map(paths.index, faulty))]
+    return set(paths)
+
+
 def compare_load_paths(spark: SparkSession, paths: Sequence[str]) -> dict[str, Checksum]:
     """Load the files into two empty staging tables, one by each path, and checksum both."""
     stores = {name: Store.temporary(spark, name) for name in ("direct", "parquet")}
@@ -136,4 +158,4 @@ def run_load_path_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_staging_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count and three exact sums of the staged trips, to compare with a load's own."""
-    return checksum_frame(read_table(spark, data_dir, "staged_trips"))
+    return read_table(spark, data_dir, "staged_trips").agg(*checksum_columns())

@@ -1,45 +1,53 @@
 """Small tables kept current from each new load alone: the calendar and the daily summary."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import exact
 from farelake.operators.checksum import RowsUnaccounted
-from farelake.schema import DROPOFF, PICKUP
+from farelake.operators.joins import in_one_task_if_small
+from farelake.schema import PICKUP
 from farelake.sources.code_lists import CodeLists
-from farelake.sources.store import Store, Transaction
+from farelake.sources.records import frame_of
+from farelake.sources.store import Store
 from farelake.sources.tables import read_codes, read_each_load
-from farelake.warehouse.dimensions import calendar
+from farelake.warehouse.dimensions import calendar, date_span
 from farelake.warehouse.rules import valid_trips
 
 log = logging.getLogger(__name__)
 
 CALENDAR_TABLE = "dim_date_by_load"
-LOADED_DAYS_TABLE = "loaded_days"
 SUMMARY_TABLE = "daily_summary"
 
 
 def extend_calendar(store: Store, load_no: int, load: DataFrame) -> None:
     """Add the days by which a load widens the date dimension; stored days never change.
 
-    The dates seen so far are kept beside it, and nothing is published if one lacks its row.
+    The first and last date loaded so far are committed with the table. Nothing is published
+    unless it has a row for each day between them.
     """
-    dates = f"explode(array(to_date({PICKUP}), to_date({DROPOFF}))) as full_date"
     with store.transaction() as change:
-        loaded = _add_new_days(change, LOADED_DAYS_TABLE, load.selectExpr(dates).dropna().distinct())
-        span = loaded.selectExpr("min(full_date) as first_day", "max(full_date) as last_day")
-        wanted = calendar(span).withColumn("added_by_load", F.lit(load_no))
-        stored = _add_new_days(change, CALENDAR_TABLE, wanted)
-        if uncovered := loaded.join(stored, "full_date", "left_anti").collect():
-            raise RowsUnaccounted(f"the date dimension lacks {uncovered[0].full_date}")
-
-
-def _add_new_days(change: Transaction, table: str, days: DataFrame) -> DataFrame:
-    change.create(table, days)
-    change.append(table, days.join(change.read(table), "full_date", "left_anti"))
-    return change.read(table)
+        earlier = [date.fromisoformat(day) for day in change.notes.get("loaded_dates", ())]
+        dates = [day for day in (*earlier, *date_span(load).first()) if day]
+        span = [min(dates), max(dates)] if dates else []
+        bounds = frame_of(store.spark, [span] if span else [], "first_day date, last_day date")
+        days = calendar(bounds).withColumn("added_by_load", F.lit(load_no))
+        change.create(CALENDAR_TABLE, days)
+        if span != earlier:
+            is_stored = F.col("full_date").between(*earlier) if earlier else F.lit(False)
+            change.append(CALENDAR_TABLE, days.where(~is_stored))
+            change.notes["loaded_dates"] = [day.isoformat() for day in span]
+        if span:
+            _require_every_day(change.read(CALENDAR_TABLE), *span)
+
+
+def _require_every_day(stored: DataFrame, first: date, last: date) -> None:
+    covered = in_one_task_if_small(stored).where(F.col("full_date").between(first, last))
+    if missing := (last - first).days + 1 - covered.select("full_date").distinct().count():
+        raise RowsUnaccounted(f"the date dimension lacks {missing} days from {first} to {last}")
 
 
 def add_to_summary(store: Store, load_no: int, load: DataFrame, codes: CodeLists) -> bool:
@@ -53,35 +61,31 @@ def add_to_summary(store: Store, load_no: int, load: DataFrame, codes: CodeLists
         if load_no in applied:
             log.info("load %d is already in the daily summary", load_no)
             return False
-        rows = valid_trips(load, codes).selectExpr(
+        parts = valid_trips(load, codes).selectExpr(
             f"to_date({PICKUP}) as pickup_date",
             "payment_type",
             "1L as trip_count",
             "total_amount as revenue",
             "tip_amount as tips",
-            "if(tip_amount is null, 0L, 1L) as tip_count",
+            "bigint(tip_amount is not null) as tip_count",
             "fare_amount as max_fare",
             f"{load_no} as last_load_no",
         )
-        summary = _combine(rows)
         if SUMMARY_TABLE in change:
-            summary = _combine(summary.unionByName(change.read(SUMMARY_TABLE)))
+            parts = parts.unionByName(change.read(SUMMARY_TABLE))
+        summary = parts.groupBy("pickup_date", "payment_type").agg(
+            F.expr("sum(trip_count) as trip_count"),
+            exact.total("revenue").alias("revenue"),
+            exact.total("tips").alias("tips"),
+            F.expr("sum(tip_count) as tip_count"),
+            F.expr("max(max_fare) as max_fare"),
+            F.expr("max(last_load_no) as last_load_no"),
+        )
         change.replace(SUMMARY_TABLE, summary)
         applied.append(load_no)
     return True
 
 
-def _combine(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("pickup_date", "payment_type").agg(
-        F.expr("sum(trip_count) as trip_count"),
-        exact.total("revenue").alias("revenue"),
-        exact.total("tips").alias("tips"),
-        F.expr("sum(tip_count) as tip_count"),
-        F.expr("max(max_fare) as max_fare"),
-        F.expr("max(last_load_no) as last_load_no"),
-    )
-
-
 def read_summary(store: Store) -> DataFrame:
     """The daily summary as dashboards see it."""
     return store.read(SUMMARY_TABLE).select(

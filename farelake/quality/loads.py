@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, exact
-from farelake.operators.joins import broadcast_if_small, keep_listed
+from farelake.operators.joins import broadcast_if_small, is_listed
 from farelake.operators.ordering import with_running_sums
 from farelake.schema import PICKUP, TRIP_COLUMNS, TRIP_KEY
 from farelake.sources.records import frame_of
@@ -27,7 +27,7 @@ def vendor_feed_gaps(staged: DataFrame, vendors: DataFrame, silence: int = clock
     so all later steps grow with the calendar and not with the trips.
     """
     pickups = materialize(
-        keep_listed(staged, "vendor_id", vendors.select("vendor_id"))
+        staged.where(is_listed("vendor_id", vendors.select("vendor_id")))
         .dropna(subset=PICKUP)
         .groupBy("vendor_id", PICKUP)
         .count()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import exact
 from farelake.operators.checksum import RowsUnaccounted
-from farelake.operators.joins import flag_listed
+from farelake.operators.joins import are_listed, is_orphan
 from farelake.schema import CLOCK_TIME, FIELDS, PICKUP, TRIP_COLUMNS
 from farelake.sources.code_lists import CodeLists
 from farelake.sources.store import Store
@@ -62,17 +62,17 @@ def quarantine_rejected(store: Store, staged: DataFrame, codes: CodeLists) -> Da
 
 def orphan_codes(staged: DataFrame, codes: CodeLists) -> DataFrame:
     """The codes that trips use but the code lists lack, with their rows, dates and revenue."""
-    code_lists = {
-        "vendor_id": codes.vendors.select("vendor_id"),
-        "payment_type": codes.payment_types.select("payment_type_id"),
-        "rate_code_id": codes.rate_codes.select("rate_code_id"),
-    }
-    for column, known in code_lists.items():
-        staged = flag_listed(staged, column, known, f"{column}_listed")
-    unlisted = (f"if({column}_listed, null, {column}) as {column}" for column in code_lists)
+    listed = are_listed(
+        {
+            "vendor_id": codes.vendors.select("vendor_id"),
+            "payment_type": codes.payment_types.select("payment_type_id"),
+            "rate_code_id": codes.rate_codes.select("rate_code_id"),
+        }
+    )
+    unlisted = {name: F.when(is_orphan(name, listed[name]), F.col(name)) for name in listed}
     return (
-        staged.selectExpr(PICKUP, "total_amount", *unlisted)
-        .unpivot([PICKUP, "total_amount"], list(code_lists), "column_name", "code")
+        staged.withColumns(unlisted)
+        .unpivot([PICKUP, "total_amount"], list(listed), "column_name", "code")
         .where("code is not null")
         .groupBy("column_name", "code")
         .agg(

@@ -54,6 +54,8 @@ CHARGES = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "imp
 
 # Trips carry no id. A later record describes the same trip when it agrees in these columns.
 TRIP_KEY = ("vendor_id", PICKUP, DROPOFF, *PICKUP_POINT)
+# The same key for grouping and joining. Spark sorts fastest when the first column varies most.
+TRIP_KEY_BY_TIME = (PICKUP, DROPOFF, *PICKUP_POINT, "vendor_id")
 
 CALENDAR_KEYS = ("pickup_date_id", "pickup_time_id", "dropoff_date_id", "dropoff_time_id")
 CODE_KEYS = ("vendor_id", "payment_type_id", "rate_code_id")

@@ -32,3 +32,8 @@ def map_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run independent jobs side by side and wait for them all."""
+    map_concurrently(spark, lambda job: job(), jobs)

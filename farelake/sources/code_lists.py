@@ -3,9 +3,11 @@
 import functools
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from farelake.operators.joins import are_listed
 from farelake.session import map_concurrently
+from farelake.sources.records import frame_of
 
 CODE_SCHEMAS = {
     "dim_vendor": "vendor_id bigint, vendor_name string",
@@ -13,6 +15,20 @@ CODE_SCHEMAS = {
     "dim_rate_code": "rate_code_id bigint, rate_name string",
 }
 
+# The meter vendors, payment types and rate codes of New York's public trip records, from code 1.
+STANDARD_CODES = {
+    "dim_vendor": ("Creative Mobile Technologies (CMT)", "VeriFone Inc (VTS)"),
+    "dim_payment_type": ("Credit card", "Cash", "No charge", "Dispute", "Unknown", "Voided trip"),
+    "dim_rate_code": (
+        "Standard rate",
+        "JFK",
+        "Newark",
+        "Nassau or Westchester",
+        "Negotiated fare",
+        "Group ride",
+    ),
+}
+
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -40,11 +56,28 @@ class CodeLists:
     def rate_codes(self) -> DataFrame:
         return self._read("dim_rate_code")
 
+    @functools.cached_property
+    def listed(self) -> dict[str, Column]:
+        """For staging's `rate_code_id` and `payment_type`, whether a trip's code is in its list."""
+        return are_listed(
+            {
+                "rate_code_id": self.rate_codes.select("rate_code_id"),
+                "payment_type": self.payment_types.select("payment_type_id"),
+            }
+        )
+
     def as_dimensions(self) -> dict[str, DataFrame]:
         """All three lists under the names that they have in the warehouse."""
         return {name: self._read(name) for name in CODE_SCHEMAS}
 
 
+def standard_codes(spark: SparkSession) -> CodeLists:
+    """The built-in lists, for a warehouse that keeps none of its own."""
+    return CodeLists(
+        lambda name: frame_of(spark, enumerate(STANDARD_CODES[name], 1), CODE_SCHEMAS[name])
+    )
+
+
 def read_code_csvs(spark: SparkSession, folder: str) -> CodeLists:
     """Read `dim_vendor.csv`, `dim_payment_type.csv` and `dim_rate_code.csv` with declared types.
 

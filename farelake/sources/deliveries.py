@@ -12,9 +12,9 @@ from urllib.parse import unquote, unquote_plus
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.joins import broadcast_if_small, is_small
 from farelake.sources.files import FileSystem
-from farelake.sources.scratch import materialize, work_folder
+from farelake.sources.scratch import materialize_measured, work_folder
 from farelake.sources.tables import read_table
 from farelake.sources.trip_csv import IS_HEADER, split_lines
 
@@ -30,10 +30,22 @@ _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 def with_headers(lines: DataFrame) -> DataFrame:
     """Add each file's `header_line` number and `header_ok`: whether it names the trip fields."""
-    first = materialize(lines.groupBy(*FILE_KEY).agg(F.min("line_no").alias("line_no")))
-    headers = split_lines(lines.join(broadcast_if_small(first), [*FILE_KEY, "line_no"]))
-    verdicts = headers.selectExpr(*FILE_KEY, "line_no as header_line", f"{IS_HEADER} as header_ok")
-    return lines.join(broadcast_if_small(materialize(verdicts)), list(FILE_KEY))
+    first_lines = lines.groupBy(*FILE_KEY).agg(F.min("line_no").alias("line_no"))
+    headers, are_few = _fetch(lines, first_lines)
+    verdicts = split_lines(headers).selectExpr(
+        *FILE_KEY, "line_no as header_line", f"{IS_HEADER} as header_ok"
+    )
+    return lines.join(F.broadcast(verdicts) if are_few else verdicts, list(FILE_KEY))
+
+
+def _fetch(lines: DataFrame, wanted: DataFrame) -> tuple[DataFrame, bool]:
+    """The `wanted` rows with the text of the line that each names, and whether they are few.
+
+    Headers have low numbers, so a bound on `line_no` lets the scan skip nearly all of the text.
+    """
+    wanted, measured = materialize_measured(wanted, last=F.expr("coalesce(max(line_no), 0)"))
+    early = lines.where(F.col("line_no") <= measured["last"])
+    return early.join(broadcast_if_small(wanted), [*FILE_KEY, "line_no"]), is_small(wanted)
 
 
 def lay_out(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> Deliveries:
@@ -43,30 +55,24 @@ def lay_out(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART)
     lines of one field here, so they are written in quotes, which means the same in CSV.
     """
     layout = [*FILE_KEY, "part"]
-    quoted = """concat('"', line_text, '"')"""
-    invisible = r"line_text rlike r'\A *+[\x00-\x20]++\z'"
-    placed = lines.selectExpr(
-        *(f"url_encode({name}) as {name}" for name in FILE_KEY),
-        f"line_no div {lines_per_part} as part",
-        "line_no",
-        f"if({invisible}, {quoted}, line_text) as line_text",
-    )
-    parts = materialize(
+    placed = lines.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
+    parts = (
         placed.groupBy(*layout)
         .agg(F.min("line_no").alias("part_start"))
         .withColumn("line_no", F.min("part_start").over(Window.partitionBy(*FILE_KEY)))
     )
-    added_headers = (
-        placed.drop("part")
-        .join(broadcast_if_small(parts), [*FILE_KEY, "line_no"])
-        .where("part_start > line_no or trim(line_text) = ''")
-        .selectExpr(*layout, f"if(trim(line_text) = '', {quoted}, line_text) as line_text")
+    headers, _ = _fetch(lines, parts)
+    quoted = """concat('"', line_text, '"')"""
+    added_headers = headers.where("part_start > line_no or trim(line_text) = ''").selectExpr(
+        *layout, f"if(trim(line_text) = '', {quoted}, line_text) as line_text"
     )
+    is_invisible = r"line_text < '!' and line_text rlike r'\A *+[\x00-\x20]++\z'"
     (
         placed.unionByName(added_headers, allowMissingColumns=True)
+        .withColumns({name: F.url_encode(name) for name in FILE_KEY})
         .repartition(*layout)
         .sortWithinPartitions(*layout, F.asc_nulls_first("line_no"))
-        .drop("line_no")
+        .selectExpr(*layout, f"if({is_invisible}, {quoted}, line_text) as line_text")
         .write.option("maxRecordsPerFile", 0)
         .partitionBy(*layout)
         .text(folder)

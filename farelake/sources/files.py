@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -17,18 +17,23 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"([{}\[\]*?\\])", r"\\\1", path)
 
 
+def to_uris(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """The absolute, percent-encoded form of each path, as Spark reports the files of rows."""
+    return [FileSystem(spark, path).uri(path) for path in paths]
+
+
 class FileSystem:
-    """The Hadoop file system that holds `location`."""
+    """The Hadoop file system that holds `location`. It removes only what it made itself."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
     def uri(self, path: str) -> str:
-        """The absolute, percent-encoded form of a path."""
         return self._fs.makeQualified(self._path(path)).toUri().toString()
 
     def names(self, folder: str) -> list[str]:
@@ -60,9 +65,21 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def new_folder(self, parent: str, prefix: str) -> str:
+        """A path under `parent` that nothing has used, for the caller to write a folder to."""
+        folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._own_folders.add(folder)
+        return folder
+
+    def remove_own(self, folders: Iterable[str]) -> None:
+        """Remove those of the folders that came from this object's `new_folder`; leave others."""
+        for folder in self._own_folders.intersection(folders):
+            self._fs.delete(self._path(folder), True)
+            self._own_folders.discard(folder)
+
     def make_temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a folder with a new name under `parent`; it goes when the application ends."""
-        folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        folder = self.new_folder(parent, prefix)
         self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
         return folder

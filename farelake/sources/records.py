@@ -14,3 +14,9 @@ def frame_of(spark: SparkSession, records: Iterable[Sequence[Any]], schema: str)
     declared = StructType.fromDDL(schema)
     rows = [dict(zip(declared.names, record, strict=True)) for record in records]
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(declared)), declared)
+
+
+def empty_frame(spark: SparkSession, dtypes: Iterable[tuple[str, str]]) -> DataFrame:
+    """A frame with these column names and types, of which Spark knows that it has no rows."""
+    nulls = (f"cast(null as {kind}) as `{name}`" for name, kind in dtypes)
+    return spark.range(0).selectExpr(*nulls).limit(0)

@@ -7,13 +7,13 @@ JSON file then names the folders that make up each table::
     <root>/<table>/write=<id>/[day=20160131/ or month=201601/]*.parquet
     <root>/_commits/<version>.json
 
-Published files are never changed or deleted, so a reader keeps its state while writers go on.
+Published files are never changed, so a reader keeps its state while writers go on.
 """
 
 import copy
 import json
 import threading
-import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any, Literal, NamedTuple
@@ -23,11 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from farelake.functions import clock
-from farelake.sources.files import SCAN_OPTIONS, FileSystem
-from farelake.sources.scratch import work_folder
+from farelake.sources.files import SCAN_OPTIONS, FileSystem, without_wildcards
+from farelake.sources.records import empty_frame
+from farelake.sources.scratch import materialize_measured, work_folder
 
 Period = Literal["day", "month"]
 
+# This many trips make a Parquet file of about 128 MB.
+ROWS_PER_FILE = 4_000_000
+
 
 class MissingTable(LookupError):
     """A job needs a table that has not been created."""
@@ -38,7 +42,7 @@ class ConcurrentWrite(RuntimeError):
 
 
 class Partitioning(NamedTuple):
-    """Splits a table by the day or month of a never-null date, time or yyyymmdd column."""
+    """Splits a table by the day or month of a date, time or yyyymmdd column; null counts as 0."""
 
     column: str
     period: Period
@@ -49,11 +53,13 @@ class Partitioning(NamedTuple):
     def of_rows(self, frame: DataFrame) -> Column:
         is_id = isinstance(frame.schema[self.column].dataType, IntegerType)
         day = F.col(self.column) if is_id else clock.date_id(self.column)
-        return day if self.period == "day" else F.floor(day / 100).cast("int")
+        return F.zeroifnull(day if self.period == "day" else (day / 100).cast("int"))
+
 
-    def touched_by(self, frame: DataFrame) -> set[int]:
-        """The partitions that the frame's rows fall in; at most one per calendar day."""
-        return {row[0] for row in frame.select(self.of_rows(frame)).distinct().collect()}
+def with_partitions(rows: DataFrame, partitioning: Partitioning) -> tuple[DataFrame, set[int]]:
+    """The rows, materialized, and the partitions that they fall in; at most one per day."""
+    rows, measured = materialize_measured(rows, found=F.collect_set(partitioning.of_rows(rows)))
+    return rows, set(measured["found"])
 
 
 class Snapshot:
@@ -94,16 +100,21 @@ class Snapshot:
         """The table's rows, or only those of some partitions."""
         return self._load(table, self.folders(table, partitions))
 
+    def file_counts(self, table: str) -> Counter:
+        """The number of data files in each partition of a partitioned table."""
+        folders = (file.split("/")[-2] for file in self.read(table).inputFiles())
+        return Counter(int(folder.partition("=")[2]) for folder in folders)
+
     def _path(self, table: str, folder: str) -> str:
         return f"{self.store.root}/{table}/{folder}"
 
     def _load(self, table: str, folders: list[str]) -> DataFrame:
         entry, spark = self.require(table), self.store.spark
         if not folders:
-            nulls = (f"cast(null as {kind}) as `{name}`" for name, kind in entry["columns"].items())
-            return spark.range(0).selectExpr(*nulls).limit(0)
+            return empty_frame(spark, entry["columns"].items())
         schema = ", ".join(f"`{name}` {kind}" for name, kind in entry["columns"].items())
-        return spark.read.schema(schema).load(folders, entry["format"], **SCAN_OPTIONS)
+        paths = [without_wildcards(folder) for folder in folders]
+        return spark.read.schema(schema).load(paths, entry["format"], **SCAN_OPTIONS)
 
 
 class Transaction(Snapshot):
@@ -112,6 +123,7 @@ class Transaction(Snapshot):
     def __init__(self, base: Snapshot):
         state = copy.deepcopy({"tables": base.tables, "notes": base.notes})
         super().__init__(base.store, base.version + 1, state)
+        self.written: list[str] = []
         self._lock = threading.Lock()
 
     def create(
@@ -132,6 +144,10 @@ class Transaction(Snapshot):
             },
         )
 
+    def drop(self, table: str) -> None:
+        """Take a table out of the store, if it is there."""
+        self.tables.pop(table, None)
+
     def replace(
         self,
         table: str,
@@ -140,7 +156,7 @@ class Transaction(Snapshot):
         file_format: str = "parquet",
     ) -> None:
         """Make the frame the table's whole content."""
-        self.tables.pop(table, None)
+        self.drop(table)
         self.create(table, frame, partitioning, file_format)
         self.replace_partitions(table, frame, ())
 
@@ -165,8 +181,9 @@ class Transaction(Snapshot):
 
     def _write(self, table: str, frame: DataFrame) -> dict[str, int | None]:
         """Write the rows to a new folder and return its leaf folders with their partitions."""
-        folder = f"write={self.version}-{uuid.uuid4().hex}"
-        path = self._path(table, folder)
+        path = self.store.files.new_folder(self._path(table, ""), f"write={self.version}")
+        self.written.append(path)
+        folder = path.rpartition("/")[2]
         file_format, partitioning = self.tables[table]["format"], self.partitioning(table)
         if partitioning is None:
             frame.write.save(path, file_format, ignoreNullFields=False)
@@ -207,10 +224,14 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Publish what the block writes, unless it raises."""
+        """Publish what the block writes. If it raises, its files are removed instead."""
         base = self.snapshot()
         change = Transaction(base)
-        yield change
+        try:
+            yield change
+        except Exception:
+            self.files.remove_own(change.written)
+            raise
         if (change.tables, change.notes) != (base.tables, base.notes):
             self.commit(change)
 
@@ -242,6 +263,10 @@ class Store:
                     unused.append(f"{self.root}/{table}/{name}")
         return unused
 
+    def discard_replaced(self) -> None:
+        """Remove what this run wrote and has since replaced. Call it only if nobody reads that."""
+        self.files.remove_own(self.unused_folders())
+
     def _commit_file(self, version: int) -> str:
         return f"{self.root}/_commits/{version:012d}.json"
 

@@ -7,7 +7,8 @@ start with the header.
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from pathlib import PurePosixPath
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.schema import RAW_COLUMNS, RAW_SCHEMA
-from farelake.sources.files import FileSystem, without_wildcards
+from farelake.sources.files import to_uris, without_wildcards
 from farelake.sources.records import frame_of
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,13 @@ IS_HEADER = "malformed_line is null and " + " and ".join(
 )
 
 
+class LineCount(NamedTuple):
+    """A file's number of data lines, and of those among them that have other than 19 fields."""
+
+    rows: int = 0
+    malformed: int = 0
+
+
 class StrictRead(NamedTuple):
     """The rows of the accepted files, and the reason for each path that was refused."""
 
@@ -73,20 +81,27 @@ def field_count(line: str) -> str:
     return f"""regexp_count(if(contains({line}, '"'), {unquoted}, {line}), ',') + 1"""
 
 
-def add_up_by_path(per_file: DataFrame, paths: Sequence[str]) -> dict[str, Counter]:
-    """Collect a frame of counts per `source_file`, adding up the parts of each listed path."""
-    totals: dict[str, Counter] = {path: Counter() for path in paths}
-    if not paths:
-        return totals
-    files = FileSystem(per_file.sparkSession, paths[0])
-    listed = {_location(files.uri(path)): path for path in paths}
-    for row in per_file.collect():
-        counts = row.asDict()
-        location = _location(counts.pop("source_file"))
-        while location and location not in listed:
-            location = location.rpartition("/")[0]
-        totals[listed[location]].update(counts)
-    return totals
+def paths_holding(
+    spark: SparkSession, source_files: Iterable[str], paths: Sequence[str]
+) -> dict[str, str]:
+    """For each `source_file` of some rows, the one of the `paths` by which it was read."""
+    listed = {_location(uri): path for uri, path in zip(to_uris(spark, paths), paths, strict=True)}
+
+    def holder(source_file: str) -> str:
+        location = _location(source_file)
+        return next(listed[at] for at in (location, *location.parents) if at in listed)
+
+    return {source_file: holder(source_file) for source_file in source_files}
+
+
+def count_lines(spark: SparkSession, paths: Sequence[str]) -> dict[str, LineCount]:
+    """Count the data lines of every file in one scan, without typing them."""
+    per_file = (
+        read_trip_files(spark, paths)
+        .groupBy("source_file")
+        .agg(F.expr("count(*) as rows"), F.expr("count(malformed_line) as malformed"))
+    )
+    return {path: LineCount(**counts) for path, counts in _add_up(per_file, paths).items()}
 
 
 def read_strictly(spark: SparkSession, paths: Sequence[str]) -> StrictRead:
@@ -109,7 +124,7 @@ def read_strictly(spark: SparkSession, paths: Sequence[str]) -> StrictRead:
         )
     )
     refused = {}
-    for path, faults in add_up_by_path(per_file, paths).items():
+    for path, faults in _add_up(per_file, paths).items():
         if not faults or faults["wrong_headers"]:
             refused[path] = "its first line does not name the 19 trip fields in order"
         elif faults["malformed_rows"]:
@@ -120,8 +135,20 @@ def read_strictly(spark: SparkSession, paths: Sequence[str]) -> StrictRead:
     return StrictRead(accepted.drop("malformed_line"), refused)
 
 
-def _location(uri: str) -> str:
-    return unquote(urlsplit(uri).path)
+def _add_up(per_file: DataFrame, paths: Sequence[str]) -> dict[str, Counter]:
+    """Collect a frame of counts per `source_file`, adding up the parts of each listed path."""
+    parts = {row.source_file: row.asDict() for row in per_file.collect()}
+    holders = paths_holding(per_file.sparkSession, parts, paths)
+    totals: dict[str, Counter] = {path: Counter() for path in paths}
+    for counts in parts.values():
+        path = holders[counts.pop("source_file")]
+        totals[path].update(counts)
+    return totals
+
+
+def _location(uri: str) -> PurePosixPath:
+    parts = urlsplit(uri)
+    return PurePosixPath(parts.netloc + unquote(parts.path))
 
 
 def _with_source(rows: DataFrame) -> DataFrame:

@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from farelake.functions import clock, exact
 from farelake.operators.joins import broadcast_if_small, narrow_to
-from farelake.schema import PICKUP, TRIP_KEY
+from farelake.schema import PICKUP, TRIP_KEY, TRIP_KEY_BY_TIME
+from farelake.session import run_concurrently
 from farelake.sources.code_lists import CodeLists
 from farelake.sources.records import frame_of
-from farelake.sources.store import Partitioning, Snapshot, Transaction
-from farelake.sources.tables import read_codes
-from farelake.streaming.jobs import STATE_ON_DISK, StreamJob, held
-from farelake.streaming.replay import feed_loads, feed_staged, replay
+from farelake.sources.store import Partitioning, Snapshot, Transaction, with_partitions
+from farelake.sources.tables import read_codes, read_table
+from farelake.streaming.jobs import StreamJob
+from farelake.streaming.replay import feed_loads, feed_shuffled, replay
 from farelake.warehouse.rules import valid_trips
 
 AMOUNT_LOG_TABLE = "trip_amounts"
 CORRECTED_REVENUE_TABLE = "corrected_revenue"
+TOTAL_LOG_TABLE = "trip_totals"
 CORRECTION_TABLE = "corrections"
 ON_TIME_TABLE = "on_time_totals"
 LATE_TABLE = "late_trips"
@@ -33,6 +35,18 @@ def _add_to_daily_totals(change: Transaction, table: str, amounts: DataFrame) ->
     change.replace(table, change.read(table).unionByName(amounts).groupBy("pickup_date").agg(*sums))
 
 
+def _log_trips(change: Transaction, table: str, lines: DataFrame) -> DataFrame:
+    """Append lines to a log by trip. Returns them with their trips' earlier lines, by `is_new`.
+
+    Only the months that the lines fall in are read. Lines of other trips may come along.
+    """
+    change.create(table, lines, _BY_MONTH)
+    lines, months = with_partitions(lines, _BY_MONTH)
+    earlier = narrow_to(change.read(table, months), lines, TRIP_KEY)
+    change.append(table, lines)
+    return lines.selectExpr("*", "true as is_new").union(earlier.selectExpr("*", "false"))
+
+
 def corrected_revenue(loads: DataFrame) -> StreamJob:
     """Keep daily revenue right while each trip's latest amount replaces its earlier ones.
 
@@ -41,35 +55,30 @@ def corrected_revenue(loads: DataFrame) -> StreamJob:
     """
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        lines = batch.groupBy(*TRIP_KEY).agg(
+        lines = batch.groupBy(*TRIP_KEY_BY_TIME).agg(
             F.expr("max(struct(load_no, total_amount)) as latest"),
             F.expr("min(total_amount) as lowest"),
             F.expr("max(total_amount) as highest"),
         )
-        change.create(AMOUNT_LOG_TABLE, lines, _BY_MONTH)
-        with held(lines):
-            logged = change.read(AMOUNT_LOG_TABLE, _BY_MONTH.touched_by(lines))
-            differences = _differences(narrow_to(logged, lines, TRIP_KEY), lines)
-            _add_to_daily_totals(change, CORRECTED_REVENUE_TABLE, differences)
-            change.append(AMOUNT_LOG_TABLE, lines)
+        differences = _differences(_log_trips(change, AMOUNT_LOG_TABLE, lines))
+        _add_to_daily_totals(change, CORRECTED_REVENUE_TABLE, differences)
 
     amounts = loads.select(*TRIP_KEY, "load_no", "total_amount").dropna()
     return StreamJob("corrected_revenue", amounts, apply)
 
 
-def _differences(logged: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per trip, what the arrived log lines add to its day's trips, revenue and corrected trips."""
-    old = "filter (where is_old)"
+def _differences(lines: DataFrame) -> DataFrame:
+    """Per trip, what the new log lines add to its day's trips, revenue and corrected trips."""
+    old = "filter (where not is_new)"
     amount = f"max(latest).total_amount - coalesce((max(latest) {old}).total_amount, 0)"
+    is_corrected = "min(lowest) < max(highest)"
     was_corrected = f"coalesce(min(lowest) {old} < max(highest) {old}, false)"
     return (
-        logged.withColumn("is_old", F.lit(True))
-        .unionByName(arrived.withColumn("is_old", F.lit(False)))
-        .groupBy(*TRIP_KEY)
+        lines.groupBy(*TRIP_KEY_BY_TIME)
         .agg(
-            F.expr("bigint(not bool_or(is_old)) as trip_count"),
+            F.expr("bigint(bool_and(is_new)) as trip_count"),
             F.expr(f"cast({amount} as {exact.SUM_TYPE}) as revenue"),
-            F.expr(f"bigint(min(lowest) < max(highest) and not {was_corrected}) as corrected_trips"),
+            F.expr(f"bigint({is_corrected} and not {was_corrected}) as corrected_trips"),
         )
         .selectExpr(f"to_date({PICKUP}) as pickup_date", "trip_count", "revenue", "corrected_trips")
     )
@@ -78,23 +87,35 @@ def _differences(logged: DataFrame, arrived: DataFrame) -> DataFrame:
 def correction_join(originals: DataFrame, loads: DataFrame) -> StreamJob:
     """Report each later record whose total differs from the original's, whichever arrives first.
 
-    Repeats are dropped before the join, so a trip sent a million times is one row of state.
+    Both streams feed one stored log of totals, and a batch reports the pairs that it completes.
+    Without a watermark Spark's own stream join would hold every record as state, and would send
+    all copies of a record to one task.
     """
-    first = originals.selectExpr(*TRIP_KEY, "total_amount as original_total")
-    later = loads.selectExpr(*TRIP_KEY, "load_no", "total_amount as corrected_total")
-    pairs = (
-        first.dropna()
-        .dropDuplicates()
-        .join(later.dropna().dropDuplicates(), list(TRIP_KEY))
-        .where("corrected_total <> original_total")
-        .select(*TRIP_KEY, "load_no", "original_total", "corrected_total")
-        .withColumn("difference", F.expr("cast(corrected_total - original_total as decimal(12,2))"))
-    )
+    total = [*TRIP_KEY_BY_TIME, "load_no", "total_amount"]
 
-    def append(change: Transaction, batch: DataFrame) -> None:
-        change.append(CORRECTION_TABLE, batch)
+    def report(change: Transaction, batch: DataFrame) -> None:
+        lines = _log_trips(change, TOTAL_LOG_TABLE, batch.distinct())
+        totals = lines.groupBy(*total).agg(F.bool_and("is_new").alias("is_new"))
+        first = totals.where("load_no is null").selectExpr(
+            *TRIP_KEY, "total_amount as original_total", "is_new as original_is_new"
+        )
+        pairs = (
+            totals.where("load_no is not null")
+            .join(first, list(TRIP_KEY_BY_TIME))
+            .where("total_amount <> original_total and (is_new or original_is_new)")
+            .selectExpr(
+                *TRIP_KEY,
+                "load_no",
+                "original_total",
+                "total_amount as corrected_total",
+                "cast(total_amount - original_total as decimal(12,2)) as difference",
+            )
+        )
+        change.append(CORRECTION_TABLE, pairs)
 
-    return StreamJob("correction_join", pairs, append, settings=STATE_ON_DISK)
+    first_totals = originals.select(*TRIP_KEY, "total_amount").dropna()
+    both = loads.select(*total).dropna().unionByName(first_totals, allowMissingColumns=True)
+    return StreamJob("correction_join", both, report)
 
 
 def late_routing(loads: DataFrame, codes: CodeLists, grace_seconds: int = clock.DAY) -> StreamJob:
@@ -107,20 +128,24 @@ def late_routing(loads: DataFrame, codes: CodeLists, grace_seconds: int = clock.
 
     def route(change: Transaction, batch: DataFrame) -> None:
         latest = dict(change.notes.get("latest_pickup_by_load", ()))
-        with held(batch):
-            arrived = batch.groupBy("load_no").agg(F.max(clock.to_seconds(PICKUP))).collect()
-            cutoffs = []
-            for load_no, second in sorted(arrived):
-                earlier = [seen for number, seen in latest.items() if number < load_no]
-                cutoffs.append((load_no, max(earlier, default=0) - grace_seconds))
-                latest[load_no] = max(second, latest.get(load_no, second))
-            cutoff = frame_of(batch.sparkSession, cutoffs, "load_no int, cutoff bigint")
-            judged = batch.join(broadcast_if_small(cutoff), "load_no")
-            is_late = clock.to_seconds(PICKUP) < F.col("cutoff")
-            _add_to_daily_totals(change, ON_TIME_TABLE, _amounts(judged.where(~is_late), "on_time"))
-            change.append(LATE_TABLE, judged.where(is_late).drop("cutoff"))
+        arrived = batch.groupBy("load_no").agg(F.max(clock.to_seconds(PICKUP))).collect()
+        cutoffs = []
+        for load_no, second in sorted(arrived):
+            earlier = [seen for number, seen in latest.items() if number < load_no]
+            cutoffs.append((load_no, max(earlier, default=0) - grace_seconds))
+            latest[load_no] = max(second, latest.get(load_no, second))
         change.notes["latest_pickup_by_load"] = sorted(latest.items())
 
+        cutoff = frame_of(batch.sparkSession, cutoffs, "load_no int, cutoff bigint")
+        judged = batch.join(broadcast_if_small(cutoff), "load_no")
+        is_late = clock.to_seconds(PICKUP) < F.col("cutoff")
+        on_time = _amounts(judged.where(~is_late), "on_time")
+        run_concurrently(
+            batch.sparkSession,
+            lambda: _add_to_daily_totals(change, ON_TIME_TABLE, on_time),
+            lambda: change.append(LATE_TABLE, judged.where(is_late).drop("cutoff")),
+        )
+
     return StreamJob("late_routing", valid_trips(loads, codes), route)
 
 
@@ -150,19 +175,19 @@ def lateness_report(tables: Snapshot) -> DataFrame:
 
 def run_stream_corrected_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue by each trip's latest amount, after streaming the later loads."""
-    loads, feed = feed_loads(spark, data_dir)
-    return replay(corrected_revenue(loads), feed).read(CORRECTED_REVENUE_TABLE)
+    feed = feed_loads(spark, data_dir)
+    return replay(corrected_revenue(feed.stream), feed).read(CORRECTED_REVENUE_TABLE)
 
 
 def run_stream_correction_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed totals found by streaming the staged trips and the later loads side by side."""
-    originals, original_feed = feed_staged(spark, data_dir)
-    loads, load_feed = feed_loads(spark, data_dir)
-    job = correction_join(originals, loads)
-    return replay(job, original_feed, load_feed).read(CORRECTION_TABLE)
+    staged = read_table(spark, data_dir, "staged_trips").select(*TRIP_KEY, "total_amount")
+    originals, loads = feed_shuffled(staged), feed_loads(spark, data_dir)
+    job = correction_join(originals.stream, loads.stream)
+    return replay(job, originals, loads).read(CORRECTION_TABLE)
 
 
 def run_stream_late_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's on-time and late trips, after streaming the later loads in order."""
-    loads, feed = feed_loads(spark, data_dir)
-    return lateness_report(replay(late_routing(loads, read_codes(spark, data_dir)), feed))
+    feed = feed_loads(spark, data_dir)
+    return lateness_report(replay(late_routing(feed.stream, read_codes(spark, data_dir)), feed))

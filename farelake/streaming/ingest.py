@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import exact
-from farelake.operators.joins import match_on, narrow_to
+from farelake.operators.joins import narrow_to, without_matches
 from farelake.plans.incremental import fact_partitioning
 from farelake.plans.quarantine import bad_lines, good_rows, screen_lines
 from farelake.plans.staging import STAGING_TABLE
-from farelake.schema import RAW_COLUMNS, TRIP_COLUMNS
-from farelake.session import map_concurrently
+from farelake.schema import PICKUP, RAW_COLUMNS, TRIP_COLUMNS
+from farelake.session import run_concurrently
 from farelake.sources.code_lists import CodeLists
-from farelake.sources.deliveries import FILE_KEY, read_deliveries, with_file_key
-from farelake.sources.store import Transaction
+from farelake.sources.deliveries import FILE_KEY, with_file_key
+from farelake.sources.scratch import materialize
+from farelake.sources.store import Partitioning, Transaction
 from farelake.sources.tables import read_codes, read_table
-from farelake.sources.trip_csv import stream_trip_files
-from farelake.streaming.jobs import STATE_ON_DISK, StreamJob, held
-from farelake.streaming.replay import Feed, feed_loads, replay
+from farelake.streaming.jobs import StreamJob
+from farelake.streaming.replay import FileFeed, feed_loads, replay
 from farelake.warehouse.fact import as_fact_rows
 from farelake.warehouse.rules import valid_trips
 
@@ -35,18 +35,18 @@ def file_ingest(lines: DataFrame) -> StreamJob:
     screened = screen_lines(lines.selectExpr("*", "true as header_ok", line_text), "source_file")
 
     def load(change: Transaction, batch: DataFrame) -> None:
-        with held(batch):
-            per_file = batch.groupBy("source_file").agg(
-                F.expr("count_if(reason is null) as staged_rows"),
-                F.expr("count(reason) as quarantined_rows"),
-                exact.total("total_amount", "reason is null").alias("sum_total_amount"),
-            )
-            tables = {
-                STAGING_TABLE: good_rows(batch),
-                ARRIVAL_QUARANTINE_TABLE: bad_lines(batch),
-                INGEST_LOG_TABLE: per_file,
-            }
-            map_concurrently(batch.sparkSession, lambda rows: change.append(*rows), tables.items())
+        batch = materialize(batch)
+        per_file = batch.groupBy("source_file").agg(
+            F.expr("count_if(reason is null) as staged_rows"),
+            F.expr("count(reason) as quarantined_rows"),
+            exact.total("total_amount", "reason is null").alias("sum_total_amount"),
+        )
+        run_concurrently(
+            batch.sparkSession,
+            lambda: change.append(STAGING_TABLE, good_rows(batch)),
+            lambda: change.append(ARRIVAL_QUARANTINE_TABLE, bad_lines(batch)),
+            lambda: change.append(INGEST_LOG_TABLE, per_file),
+        )
 
     return StreamJob("file_ingest", screened, load)
 
@@ -63,26 +63,25 @@ def fact_append(loads: DataFrame, codes: CodeLists) -> StreamJob:
 def dedup_trips(records: DataFrame, stored: DataFrame) -> StreamJob:
     """Pass on each arriving record once, unless `stored` already holds it.
 
-    The stream's state remembers only what arrived. `stored` is checked batch by batch, so it never
-    has to be copied into that state.
+    The output table is the job's memory. Unlike a stream's `dropDuplicates`, this folds copies
+    inside each task before the shuffle, and keeps no second copy of every record as state.
     """
+    by_month = Partitioning(PICKUP, "month")
 
     def append(change: Transaction, batch: DataFrame) -> None:
-        change.create(UNSEEN_TABLE, batch)
-        with held(batch):
-            if batch.count():
-                known = narrow_to(stored, batch, TRIP_COLUMNS).select(*TRIP_COLUMNS).distinct()
-                change.append(UNSEEN_TABLE, match_on(batch, known, TRIP_COLUMNS, "left_anti"))
+        change.create(UNSEEN_TABLE, batch, by_month)
+        arrived, months = with_partitions(batch.distinct(), by_month)
+        history = stored.select(*TRIP_COLUMNS).union(change.read(UNSEEN_TABLE, months))
+        known = narrow_to(history, arrived, TRIP_COLUMNS).distinct()
+        change.append(UNSEEN_TABLE, without_matches(arrived, known, TRIP_COLUMNS))
 
-    first_copies = records.select(*TRIP_COLUMNS).dropDuplicates()
-    return StreamJob("dedup_trips", first_copies, append, settings=STATE_ON_DISK)
+    return StreamJob("dedup_trips", records.select(*TRIP_COLUMNS), append)
 
 
 def run_stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the delivered files land in waves and ingest them; one row per file with data lines."""
-    paths = (path for files in read_deliveries(spark, data_dir).values() for path in files.values())
-    feed = Feed.of_folders(spark, list(dict.fromkeys(path.rpartition("/")[0] for path in paths)))
-    tables = replay(file_ingest(stream_trip_files(spark, feed.landing)), feed)
+    feed = FileFeed(read_table(spark, data_dir, "trip_file_lines"))
+    tables = replay(file_ingest(feed.stream), feed)
     return (
         with_file_key(tables.read(INGEST_LOG_TABLE))
         .groupBy(*FILE_KEY)
@@ -96,12 +95,12 @@ def run_stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows of the later loads, appended as they arrive."""
-    loads, feed = feed_loads(spark, data_dir)
-    return replay(fact_append(loads, read_codes(spark, data_dir)), feed).read(LIVE_FACT_TABLE)
+    feed = feed_loads(spark, data_dir)
+    return replay(fact_append(feed.stream, read_codes(spark, data_dir)), feed).read(LIVE_FACT_TABLE)
 
 
 def run_stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the later loads that is not among the staged trips, once."""
-    loads, feed = feed_loads(spark, data_dir)
-    job = dedup_trips(loads, read_table(spark, data_dir, "staged_trips"))
+    feed = feed_loads(spark, data_dir)
+    job = dedup_trips(feed.stream, read_table(spark, data_dir, "staged_trips"))
     return replay(job, feed).read(UNSEEN_TABLE)

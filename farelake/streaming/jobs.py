@@ -7,16 +7,18 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.operators.joins import match_on
-from farelake.sources.store import Partitioning, Store, Transaction
-
-# For state that grows with the rows: it lives on disk, and checkpoints upload only its changes.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+from farelake.operators.joins import without_matches
+from farelake.sources.store import Partitioning, Store, Transaction, with_partitions
+
+BatchStep = Callable[[Transaction, DataFrame], object]
+
+# Renames on a mounted file system are atomic as they are. Spark's default way of making them so
+# starts several shell commands for each checkpoint file.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
 }
 
 
@@ -29,7 +31,7 @@ class StreamJob:
 
     name: str
     stream: DataFrame
-    apply_batch: Callable[[Transaction, DataFrame], object]
+    apply_batch: BatchStep
     output_mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
 
@@ -46,7 +48,8 @@ class StreamJob:
             .foreachBatch(lambda batch, number: self.commit_batch(store, batch, number))
             .trigger(**trigger)
         )
-        with _session_settings(self.stream.sparkSession, self.settings):
+        renames = _PLAIN_RENAMES if store.files.uri(store.root).startswith("file:") else {}
+        with _session_settings(self.stream.sparkSession, {**renames, **self.settings}):
             return writer.start()
 
     def commit_batch(self, store: Store, batch: DataFrame, number: int) -> None:
@@ -73,25 +76,18 @@ def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
             spark.conf.unset(key)
 
 
-@contextmanager
-def held(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that is read more than once, for the length of the block."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
+def replace_table(table: str) -> BatchStep:
+    """A batch step for a stream that gives its whole result every time."""
+    return lambda change, batch: change.replace(table, batch)
 
 
-def upsert_into(
-    table: str, key: Sequence[str], partitioning: Partitioning | None = None
-) -> Callable[[Transaction, DataFrame], None]:
+def upsert_into(table: str, key: Sequence[str], partitioning: Partitioning) -> BatchStep:
     """A batch step that replaces rows by key, rewriting only the partitions that it touches."""
 
     def upsert(change: Transaction, batch: DataFrame) -> None:
         change.create(table, batch, partitioning)
-        with held(batch):
-            touched = partitioning.touched_by(batch) if partitioning else {None}
-            unchanged = match_on(change.read(table, touched), batch, key, "left_anti")
-            change.replace_partitions(table, unchanged.unionByName(batch), touched)
+        batch, touched = with_partitions(batch, partitioning)
+        unchanged = without_matches(change.read(table, touched), batch, key)
+        change.replace_partitions(table, unchanged.unionByName(batch), touched)
 
     return upsert

@@ -10,10 +10,10 @@ from farelake.functions import clock, exact, grid
 from farelake.operators.joins import broadcast_if_small
 from farelake.schema import PICKUP
 from farelake.sources.code_lists import CodeLists
-from farelake.sources.store import Partitioning, Transaction
-from farelake.sources.tables import read_codes
-from farelake.streaming.jobs import StreamJob, upsert_into
-from farelake.streaming.replay import feed_loads, feed_staged, replay
+from farelake.sources.store import Partitioning
+from farelake.sources.tables import read_codes, read_table
+from farelake.streaming.jobs import StreamJob, replace_table, upsert_into
+from farelake.streaming.replay import feed_loads, feed_shuffled, replay
 from farelake.warehouse.rules import valid_trips, with_rule_results
 
 HOURLY_REVENUE_TABLE = "hourly_revenue"
@@ -40,8 +40,7 @@ def hourly_revenue(records: DataFrame, codes: CodeLists) -> StreamJob:
             exact.total("tip_amount").alias("tips"),
         )
     )
-    upsert = upsert_into(HOURLY_REVENUE_TABLE, ["hour_start", "payment_name"])
-    return StreamJob("hourly_revenue", totals, upsert, "update")
+    return StreamJob("hourly_revenue", totals, replace_table(HOURLY_REVENUE_TABLE), "complete")
 
 
 def sliding_demand(records: DataFrame, codes: CodeLists) -> StreamJob:
@@ -72,10 +71,7 @@ def pickup_sessions(records: DataFrame, codes: CodeLists, gap_seconds: int = 600
         )
         .drop("session_window")
     )
-
-    def publish(change: Transaction, batch: DataFrame) -> None:
-        change.replace(SESSION_TABLE, batch)
-
+    publish = replace_table(SESSION_TABLE)
     return StreamJob("pickup_sessions", sessions, publish, "complete", _MERGE_SESSIONS_EARLY)
 
 
@@ -91,31 +87,31 @@ def quality_alerts(loads: DataFrame, codes: CodeLists, max_invalid_percent: int
         )
         .withColumn("alert", F.expr(f"invalid_rows * 100 > row_count * {max_invalid_percent}"))
     )
-    upsert = upsert_into(ALERT_TABLE, ["load_no", "vendor_id"])
-    return StreamJob("quality_alerts", alerts, upsert, "update")
+    return StreamJob("quality_alerts", alerts, replace_table(ALERT_TABLE), "complete")
 
 
 def run_stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and tips per clock hour and payment type, after streaming the staged trips."""
-    records, feed = feed_staged(spark, data_dir)
-    job = hourly_revenue(records, read_codes(spark, data_dir))
+    feed = feed_shuffled(read_table(spark, data_dir, "staged_trips"))
+    job = hourly_revenue(feed.stream, read_codes(spark, data_dir))
     return replay(job, feed).read(HOURLY_REVENUE_TABLE)
 
 
 def run_stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per area and sliding hour, after streaming the later loads."""
-    loads, feed = feed_loads(spark, data_dir)
-    job = sliding_demand(loads, read_codes(spark, data_dir))
+    feed = feed_loads(spark, data_dir)
+    job = sliding_demand(feed.stream, read_codes(spark, data_dir))
     return replay(job, feed).read(SLIDING_DEMAND_TABLE)
 
 
 def run_stream_pickup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells of continuous pickups in each area, after streaming the later loads."""
-    loads, feed = feed_loads(spark, data_dir)
-    return replay(pickup_sessions(loads, read_codes(spark, data_dir)), feed).read(SESSION_TABLE)
+    feed = feed_loads(spark, data_dir)
+    job = pickup_sessions(feed.stream, read_codes(spark, data_dir))
+    return replay(job, feed).read(SESSION_TABLE)
 
 
 def run_stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which vendors sent too many invalid trips in which load, after streaming the later loads."""
-    loads, feed = feed_loads(spark, data_dir)
-    return replay(quality_alerts(loads, read_codes(spark, data_dir)), feed).read(ALERT_TABLE)
+    feed = feed_loads(spark, data_dir)
+    return replay(quality_alerts(feed.stream, read_codes(spark, data_dir)), feed).read(ALERT_TABLE)

@@ -1,72 +1,80 @@
 """Replaying stored data as a stream, to backfill a streaming table or to rehearse a job.
 
-The data lands in waves, and the job is started anew for each, from its saved progress.
+A feed copies the data to the application's working space and lets the copy land in waves. The job
+is started anew for each wave, from its saved progress.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.sources.deliveries import lay_out
 from farelake.sources.files import SCAN_OPTIONS, FileSystem
+from farelake.sources.records import empty_frame
 from farelake.sources.scratch import work_folder
 from farelake.sources.store import Snapshot, Store
-from farelake.sources.tables import TABLE_SCHEMAS, read_table
+from farelake.sources.tables import read_table
+from farelake.sources.trip_csv import stream_trip_files
 from farelake.streaming.jobs import StreamJob
 
 WAVES = 3
 
 
-def stream_table(spark: SparkSession, landing: str, table: str) -> DataFrame:
-    """The Parquet files arriving below a folder, as a stream with an input table's schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).options(**SCAN_OPTIONS)
-    return reader.parquet(landing, recursiveFileLookup=True)
+class Feed:
+    """A `stream` over a landing folder, and the data that has yet to arrive there."""
 
+    stream: DataFrame
 
-@dataclass
-class Feed:
-    """A landing folder, and the folders that have yet to arrive in it, wave by wave."""
-
-    files: FileSystem
-    landing: str
-    waves: list[Sequence[str]]
-
-    @classmethod
-    def of_folders(cls, spark: SparkSession, folders: Sequence[str], waves: int = WAVES) -> "Feed":
-        """Feed folders of the application's working space in the order given."""
-        landing = work_folder(spark, "landing")
-        files = FileSystem(spark, landing)
-        files.make_folder(landing)
+    def __init__(self, spark: SparkSession):
+        folder = work_folder(spark, "feed")
+        self._files = FileSystem(spark, folder)
+        self._pending, self._landing = f"{folder}/pending", f"{folder}/landing"
+        self._files.make_folder(self._landing)
+        self.waves: list[list[str]] = []
+
+    def land_next_wave(self) -> None:
+        for name in self.waves.pop(0) if self.waves else ():
+            self._files.move(f"{self._pending}/{name}", f"{self._landing}/{name}")
+
+    def _pending_folders(self) -> list[str]:
+        return [name for name in self._files.names(self._pending) if "=" in name]
+
+    def _plan_waves(self, folders: list[str], waves: int) -> None:
         size = max(math.ceil(len(folders) / waves), 1)
-        return cls(files, landing, [folders[at : at + size] for at in range(0, len(folders), size)])
+        self.waves = [folders[at : at + size] for at in range(0, len(folders), size)]
 
-    @classmethod
-    def of_rows(cls, rows: DataFrame, arrival: Column, waves: int = WAVES) -> "Feed":
-        """Feed all rows as Parquet files, in ascending order of the integer `arrival`."""
-        spark, folder = rows.sparkSession, work_folder(rows.sparkSession, "waves")
-        rows.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(folder)
-        names = (name.partition("=") for name in FileSystem(spark, folder).names(folder))
-        arrivals = sorted(int(value) for key, _, value in names if key == "arrival")
-        return cls.of_folders(spark, [f"{folder}/arrival={value}" for value in arrivals], waves)
 
-    def land_next_wave(self) -> None:
-        for folder in self.waves.pop(0) if self.waves else ():
-            self.files.move(folder, f"{self.landing}/{folder.rpartition('/')[2]}")
+class RowFeed(Feed):
+    """Lands rows as Parquet files, in ascending order of the integer `arrival`."""
+
+    def __init__(self, rows: DataFrame, arrival: Column, waves: int = WAVES):
+        super().__init__(rows.sparkSession)
+        rows.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(self._pending)
+        in_order = sorted(self._pending_folders(), key=lambda name: int(name.partition("=")[2]))
+        self._plan_waves(in_order, waves)
+        reader = rows.sparkSession.readStream.schema(rows.schema).options(**SCAN_OPTIONS)
+        self.stream = reader.parquet(self._landing, recursiveFileLookup=True)
+
+
+class FileFeed(Feed):
+    """Lands delivered lines as CSV files, delivery by delivery."""
+
+    def __init__(self, lines: DataFrame, waves: int = WAVES):
+        super().__init__(lines.sparkSession)
+        lay_out(lines, self._pending)
+        self._plan_waves(self._pending_folders(), waves)
+        self.stream = stream_trip_files(lines.sparkSession, self._landing)
 
 
-def feed_loads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Feed]:
-    """A data folder's later loads as a stream, and the feed that lands them in order."""
-    feed = Feed.of_rows(read_table(spark, data_dir, "trip_loads"), F.col("load_no"))
-    return stream_table(spark, feed.landing, "trip_loads"), feed
+def feed_loads(spark: SparkSession, data_dir: str) -> Feed:
+    """A data folder's later loads, one after another."""
+    return RowFeed(read_table(spark, data_dir, "trip_loads"), F.col("load_no"))
 
 
-def feed_staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Feed]:
-    """A data folder's staged trips as a stream, and the feed that lands them in no time order."""
-    staged = read_table(spark, data_dir, "staged_trips")
-    feed = Feed.of_rows(staged, F.pmod(F.xxhash64(*staged.columns), F.lit(WAVES)))
-    return stream_table(spark, feed.landing, "staged_trips"), feed
+def feed_shuffled(rows: DataFrame) -> Feed:
+    """All rows, dealt over the waves in no order of time."""
+    return RowFeed(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(WAVES)))
 
 
 def replay(job: StreamJob, *feeds: Feed) -> Snapshot:
@@ -78,5 +86,5 @@ def replay(job: StreamJob, *feeds: Feed) -> Snapshot:
             feed.land_next_wave()
         job.start(store).awaitTermination()
     if not store.snapshot().tables:
-        job.commit_batch(store, spark.createDataFrame([], job.stream.schema), 0)
+        job.commit_batch(store, empty_frame(spark, job.stream.dtypes), 0)
     return store.snapshot()

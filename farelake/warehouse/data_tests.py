@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators.checks import InRange, NotNull, Relations, Relationship, Unique, run_checks
+from farelake.operators.checks import (
+    InRange,
+    NotNull,
+    Relations,
+    Relationship,
+    Unique,
+    failing_rows,
+    run_checks,
+)
+from farelake.schema import COORDINATES, DROPOFF, PICKUP
 from farelake.sources.code_lists import CodeLists
 from farelake.sources.tables import read_codes, read_table
 from farelake.warehouse.dimensions import dim_date, dim_time
@@ -19,9 +28,7 @@ FOREIGN_KEYS = (
     Relationship("rate_code_id", "dim_rate_code", "rate_code_id"),
 )
 
-FACT_TESTS = (
-    *(NotNull(key.column) for key in FOREIGN_KEYS),
-    *FOREIGN_KEYS,
+RANGE_TESTS = (
     InRange("trip_distance", VALUE_RULES["distance"]),
     InRange("fare_amount", VALUE_RULES["fare"]),
     InRange("passenger_count", VALUE_RULES["passengers"]),
@@ -29,6 +36,8 @@ FACT_TESTS = (
     InRange("trip_duration_min", "trip_duration_min > 0"),
 )
 
+FACT_TESTS = (*(NotNull(key.column) for key in FOREIGN_KEYS), *FOREIGN_KEYS, *RANGE_TESTS)
+
 WAREHOUSE_TESTS = {
     "dim_vendor": (Unique("vendor_id"), NotNull("vendor_id")),
     "dim_payment_type": (Unique("payment_type_id"), NotNull("payment_type_id")),
@@ -55,6 +64,18 @@ def staging_tests(staged: DataFrame, codes: CodeLists) -> DataFrame:
     return run_checks(relations, {"keyed_trips": FACT_TESTS}).drop("relation_name")
 
 
+def range_test_failures(staged: DataFrame) -> DataFrame:
+    """The staged trips behind each count of the five range tests, with the tested values."""
+    tested = (PICKUP, DROPOFF, *COORDINATES, "passenger_count", "trip_distance", "fare_amount")
+    failures = failing_rows({"keyed_trips": keyed_trips(staged)}, "keyed_trips", RANGE_TESTS)
+    return failures.select("column_name", "vendor_id", *tested)
+
+
+def run_range_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged trips that fail a range test, once per failed test."""
+    return range_test_failures(read_table(spark, data_dir, "staged_trips"))
+
+
 def run_staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table's data tests, run on unfiltered staging."""
     return staging_tests(read_table(spark, data_dir, "staged_trips"), read_codes(spark, data_dir))

@@ -55,10 +55,11 @@ def date_span(staged: DataFrame) -> DataFrame:
     )
 
 
-def calendar(span: DataFrame) -> DataFrame:
-    """The date dimension's rows for every day from `first_day` to `last_day`."""
+def describe_days(days: DataFrame, *carried: str) -> DataFrame:
+    """The date dimension's columns for each row's `full_date`, after those `carried`."""
     parts = ("day", "month", "quarter", "year")
-    return span.selectExpr("explode(sequence(first_day, last_day)) as full_date").select(
+    return days.select(
+        *carried,
         clock.date_id("full_date").alias("date_id"),
         "full_date",
         *(F.expr(f"cast({part}(full_date) as smallint) as {part}") for part in parts),
@@ -68,18 +69,22 @@ def calendar(span: DataFrame) -> DataFrame:
     )
 
 
+def calendar(span: DataFrame) -> DataFrame:
+    """The date dimension's rows for every day from `first_day` to `last_day`."""
+    return describe_days(span.selectExpr("explode(sequence(first_day, last_day)) as full_date"))
+
+
 def dim_date(staged: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """One row per day over the whole span of staging, and of an `earlier` dimension if given.
 
     Staging holds only the newest load while the fact table keeps growing; passing the stored
     dimension keeps the days of older fact rows.
     """
-    span = date_span(staged)
+    times = staged.select(PICKUP, DROPOFF)
     if earlier is not None:
-        span = span.union(earlier.select("full_date", "full_date")).selectExpr(
-            "min(first_day) as first_day", "max(last_day) as last_day"
-        )
-    return calendar(span)
+        midnight = "cast(full_date as timestamp_ntz)"
+        times = times.union(earlier.selectExpr(midnight, midnight))
+    return calendar(date_span(times))
 
 
 def run_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """The cleaning rules. Filters, audits and data tests all take them from here."""
 
+import operator
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import clock
-from farelake.operators.joins import flag_listed, keep_listed
 from farelake.schema import DROPOFF, PICKUP
 from farelake.sources.code_lists import CodeLists
 from farelake.sources.tables import read_codes, read_table
@@ -29,35 +30,29 @@ VALUE_RULES = {
     ),
     "time_order": f"{DROPOFF} > {PICKUP}",
 }
-RULE_NAMES = (*VALUE_RULES, "rate_code", "payment_type")
 
-# A meter that ran this many minutes or more was left on; such trips distort travel times.
-METER_LEFT_ON_MINUTES = 180
+# The columns whose code must be listed. A trip is real even if its vendor is not.
+CODE_RULES = {"rate_code": "rate_code_id", "payment_type": "payment_type"}
 
+RULE_NAMES = (*VALUE_RULES, *CODE_RULES)
 
-def _code_rules(codes: CodeLists) -> dict[str, tuple[str, DataFrame]]:
-    """Each rule's column and allowed codes. A trip is real even if its vendor is not listed."""
-    return {
-        "rate_code": ("rate_code_id", codes.rate_codes.select("rate_code_id")),
-        "payment_type": ("payment_type", codes.payment_types.select("payment_type_id")),
-    }
+# A meter that ran this many minutes or more was left on; such trips distort travel times.
+METER_LEFT_ON_MINUTES = 180
 
 
 def valid_trips(staged: DataFrame, codes: CodeLists) -> DataFrame:
     """The staged rows that pass every rule. A null fails its rule; repeated rows all stay."""
-    valid = staged.where(" and ".join(VALUE_RULES.values()))
-    for column, allowed in _code_rules(codes).values():
-        valid = keep_listed(valid, column, allowed)
-    return valid
+    has_valid_values = F.expr(" and ".join(VALUE_RULES.values()))
+    has_listed_codes = (codes.listed[column] for column in CODE_RULES.values())
+    return staged.where(reduce(operator.and_, has_listed_codes, has_valid_values))
 
 
 def with_rule_results(staged: DataFrame, codes: CodeLists) -> DataFrame:
     """Add a never-null `passes_<rule>` for each rule, and `is_valid` for all together."""
-    flags = (f"coalesce({rule}, false) as passes_{name}" for name, rule in VALUE_RULES.items())
-    judged = staged.selectExpr("*", *flags)
-    for name, (column, allowed) in _code_rules(codes).items():
-        judged = flag_listed(judged, column, allowed, f"passes_{name}")
-    return judged.withColumn("is_valid", F.expr(" and ".join(f"passes_{n}" for n in RULE_NAMES)))
+    rules = {name: F.expr(condition) for name, condition in VALUE_RULES.items()}
+    rules |= {name: codes.listed[column] for name, column in CODE_RULES.items()}
+    flags = {f"passes_{name}": F.coalesce(rule, F.lit(False)) for name, rule in rules.items()}
+    return staged.withColumns(flags).withColumn("is_valid", F.expr(" and ".join(flags)))
 
 
 def timed_trips(trips: DataFrame) -> DataFrame:
