@@ -70,9 +70,8 @@ def trips_in_progress(trips: DataFrame) -> DataFrame:
         )
         .where("active_trips > 0")
         .withColumn("minute", F.expr("explode(sequence(minute, next_step - 1))"))
-        .select(
-            clock.from_seconds("minute * 60").alias("at_minute"), "active_trips", "active_passengers"
-        )
+        .withColumn("at_minute", clock.from_seconds("minute * 60"))
+        .select("at_minute", "active_trips", "active_passengers")
     )
 
 

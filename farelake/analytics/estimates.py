@@ -79,15 +79,13 @@ def approx_distinct_routes(sketches: DataFrame) -> DataFrame:
 def approx_duration_percentiles(trips: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of the duration per pickup weekday and hour."""
     fractions = [percent / 100 for percent in DURATION_PERCENTS]
+    found = F.percentile_approx(clock.trip_seconds(), fractions, PERCENTILE_ACCURACY)
     return (
         trips.groupBy(
             clock.day_of_week(PICKUP).alias("day_of_week"),
             clock.hour_of_day(PICKUP).alias("hour_of_day"),
         )
-        .agg(
-            F.count("*").alias("trip_count"),
-            F.percentile_approx(clock.trip_seconds(), fractions, PERCENTILE_ACCURACY).alias("found"),
-        )
+        .agg(F.count("*").alias("trip_count"), found.alias("found"))
         .selectExpr("*", *(f"found[{n}] as p{p}_seconds" for n, p in enumerate(DURATION_PERCENTS)))
         .drop("found")
     )

@@ -93,8 +93,10 @@ def answer_requests(fact: DataFrame, requests: DataFrame) -> Answers:
     )
     minutes = materialize(_page_minutes(fact, requests.where("refusal is null")))
     counts = minutes.select("request_id", "page_count").distinct()
-    pages = requests.join(counts, "request_id", "left").selectExpr(
-        "request_id", "page_limit", "page_offset", "coalesce(page_count, 0) as page_count", "refusal"
+    pages = (
+        requests.join(counts, "request_id", "left")
+        .select("request_id", "page_limit", "page_offset", "page_count", "refusal")
+        .fillna(0, "page_count")
     )
     return Answers(pages, _page_items(fact, minutes))
 
@@ -178,24 +180,32 @@ def list_trips(fact: DataFrame, request: PageRequest) -> Page:
             fact = fact.where(f"{comparison} {value:d}")
     requests = frame_of(fact.sparkSession, [(0, *request)], TABLE_SCHEMAS["page_requests"])
     pages, items = answer_requests(fact, requests)
-    return Page(request.limit, request.offset, pages.first().page_count, items.select(*FACT_COLUMNS))
+    row_count = pages.first().page_count
+    return Page(request.limit, request.offset, row_count, items.select(*FACT_COLUMNS))
 
 
 def list_after(fact: DataFrame, cursor: Cursor | None, limit: int = MAX_PAGE_SIZE) -> CursorPage:
     """The first `limit` trips after the cursor, plus any others that share the last one's key.
 
-    Following `next_cursor` visits every later trip exactly once. One extra row is fetched to see
-    whether the page ends in a tie; only then is the table scanned again.
+    Following `next_cursor` visits every later trip exactly once. The cursor's own day is tried
+    first, as it nearly always fills the page. One extra row is fetched to see whether the page
+    ends in a tie; only then are the rows scanned again.
     """
     _check_limit(limit)
     key = Cursor._fields
-    later = fact if cursor is None else fact.where(_follows(cursor))
-    head = materialize(later.orderBy(*key).limit(limit + 1))
-    keys = sorted(Cursor(*row) for row in head.select(*key).collect())
+    searches = [fact]
+    if cursor is not None:
+        later = fact.where(_follows(cursor))
+        searches = [later.where(F.col(_DAY) == cursor.pickup_date_id), later]
+    for candidates in searches:
+        head = materialize(candidates.orderBy(*key).limit(limit + 1))
+        keys = sorted(Cursor(*row) for row in head.select(*key).collect())
+        if len(keys) > limit:
+            break
     if not keys:
         return CursorPage(head, None)
     last = keys[:limit][-1]
-    source = later if keys[limit:] == [last] else head
+    source = candidates if keys[limit:] == [last] else head
     return CursorPage(source.where(~_follows(last)).orderBy(*key), last)
 
 
@@ -220,11 +230,11 @@ def _answer_stored_requests(spark: SparkSession, data_dir: str) -> Answers:
 def run_list_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips on each requested page. Every page's size, or why it is refused, is logged."""
     answers = _answer_stored_requests(spark, data_dir)
-    for request_id, limit, offset, row_count, refusal in answers.pages.toLocalIterator():
+    for request_id, limit, offset, rows, refusal in answers.pages.toLocalIterator():
         if refusal:
             log.warning("refused request %d: %s", request_id, refusal)
         else:
-            log.info("request %d: limit %d, offset %d, %d rows", request_id, limit, offset, row_count)
+            log.info("request %d: limit %d, offset %d, %d rows", request_id, limit, offset, rows)
     return answers.items
 
 
@@ -241,7 +251,7 @@ def run_list_trips_keyset(
     spark: SparkSession, data_dir: str, cursor: Cursor = DEFAULT_CURSOR
 ) -> DataFrame:
     """The full page of valid trips after a cursor. The next cursor is logged."""
-    staged = read_table(spark, data_dir, "staged_trips").where(picked_up_from(cursor.pickup_date_id))
-    page = list_after(fact_trips(staged, read_codes(spark, data_dir)), cursor)
+    later = read_table(spark, data_dir, "staged_trips").where(picked_up_from(cursor.pickup_date_id))
+    page = list_after(fact_trips(later, read_codes(spark, data_dir)), cursor)
     log.info("next cursor: %s", page.next_cursor)
     return page.items

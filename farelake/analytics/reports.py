@@ -21,11 +21,11 @@ _KEYS = ("pickup_date_id", "pickup_time_id", "vendor_id", "payment_type_id")
 # Amounts are in hundredths. Minutes go back to whole seconds, so that means are rounded only once.
 _MEASURES = {
     "trips": "1L",
-    "revenue": "bigint(total_amount * 100)",
+    "revenue": exact.whole_units("total_amount"),
     "revenue_count": "bigint(total_amount is not null)",
-    "tips": "bigint(tip_amount * 100)",
+    "tips": exact.whole_units("tip_amount"),
     "tip_count": "bigint(tip_amount is not null)",
-    "distance": "bigint(trip_distance * 100)",
+    "distance": exact.whole_units("trip_distance"),
     "seconds": "bigint(rint(double(trip_duration_min) * 60))",
 }
 
@@ -143,6 +143,19 @@ def revenue_by_time_period(measures: DataFrame, dim_time: DataFrame) -> DataFram
     )
 
 
+def trips_by_weekday_pair(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Trips and revenue by the weekdays of pickup and dropoff, both taken from one calendar."""
+    pairs = fact.groupBy("pickup_date_id", "dropoff_date_id").agg(
+        F.count("*").alias("trips"), exact.total("total_amount").alias("revenue")
+    )
+    days = broadcast_if_small(dim_date.selectExpr("date_id", "trim(day_name)"))
+    for role in ("pickup", "dropoff"):
+        pairs = pairs.join(days.toDF(f"{role}_date_id", f"{role}_day_name"), f"{role}_date_id")
+    return pairs.groupBy("pickup_day_name", "dropoff_day_name").agg(
+        F.sum("trips").alias("trip_count"), exact.grand_total("revenue").alias("revenue")
+    )
+
+
 # Each standing report with the dimension that it joins.
 STANDING_REPORTS = {
     "revenue_by_hour": (revenue_by_hour, "dim_time"),
@@ -193,3 +206,9 @@ def run_rush_hour_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_revenue_by_time_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """How trips, revenue and tips differ between the six periods of the day."""
     return revenue_by_time_period(_read_measures(spark, data_dir), dimensions.dim_time(spark))
+
+
+def run_trips_by_weekday_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which nights of the week trips run past midnight, and what they bring."""
+    days = dimensions.run_dim_date(spark, data_dir)
+    return trips_by_weekday_pair(run_fact_trips(spark, data_dir), days)

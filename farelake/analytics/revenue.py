@@ -31,15 +31,15 @@ def revenue_cube(trips: DataFrame, codes: CodeLists) -> DataFrame:
         F.to_date(PICKUP).alias("day"),
     ).agg(
         F.count("*").alias("trip_count"),
-        F.sum("total_amount").alias("revenue"),
-        F.sum("tip_amount").alias("tips"),
+        exact.total("total_amount").alias("revenue"),
+        exact.total("tip_amount").alias("tips"),
     )
     for code_list in codes.as_dimensions().values():
         daily = daily.join(broadcast_if_small(code_list), code_list.columns[0], "left")
     measures = {
         "trip_count": F.sum("trip_count"),
-        "revenue": exact.total("revenue"),
-        "tips": exact.total("tips"),
+        "revenue": exact.grand_total("revenue"),
+        "tips": exact.grand_total("tips"),
         "active_days": F.countDistinct("day"),
     }
     return (
@@ -58,27 +58,32 @@ def revenue_cube(trips: DataFrame, codes: CodeLists) -> DataFrame:
 def daily_revenue_trend(trips: DataFrame) -> DataFrame:
     """Each calendar day's trips and revenue, with 7-day and month-to-date totals.
 
-    `trips_week_ratio` compares the day with the same weekday a week earlier. The windows run over
-    one row per day.
+    `trips_week_ratio` compares the day with the same weekday a week earlier. Each day hands its
+    figures to the seven days after it, which needs no window over the whole calendar.
     """
     daily = materialize(
-        trips.groupBy(F.to_date(PICKUP).alias("pickup_date")).agg(
-            F.count("*").alias("trip_count"), exact.total("total_amount").alias("revenue")
+        trips.groupBy(F.to_date(PICKUP).alias("day")).agg(
+            F.count("*").alias("trips"), exact.total("total_amount").alias("amount")
+        )
+    )
+    trailing = (
+        daily.withColumn("age", F.expr("explode(sequence(0, 7))"))
+        .groupBy(F.date_add("day", "age").alias("pickup_date"))
+        .agg(
+            F.expr("sum(if(age = 0, trips, 0)) as trip_count"),
+            exact.grand_total("amount", "age = 0").alias("revenue"),
+            exact.grand_total("amount", "age < 7").alias("revenue_7d"),
+            F.expr("sum(if(age = 7, trips, 0)) as trips_week_before"),
         )
     )
-    days = daily.selectExpr("explode(sequence(min(pickup_date), max(pickup_date))) as pickup_date")
-    by_day = Window.orderBy("pickup_date")
     in_month = Window.partitionBy(F.trunc("pickup_date", "month")).orderBy("pickup_date")
     return (
-        days.join(daily, "pickup_date", "left")
+        daily.selectExpr("explode(sequence(min(day), max(day))) as pickup_date")
+        .join(trailing, "pickup_date", "left")
         .fillna(0)
-        .withColumns(
-            {
-                "revenue_7d": F.sum("revenue").over(by_day.rowsBetween(-6, 0)).cast(exact.SUM_TYPE),
-                "revenue_month_to_date": F.sum("revenue").over(in_month).cast(exact.SUM_TYPE),
-                "trips_week_ratio": F.try_divide("trip_count", F.lag("trip_count", 7).over(by_day)),
-            }
-        )
+        .withColumn("revenue_month_to_date", F.sum("revenue").over(in_month).cast(exact.SUM_TYPE))
+        .withColumn("trips_week_ratio", F.try_divide("trip_count", "trips_week_before"))
+        .drop("trips_week_before")
     )
 
 

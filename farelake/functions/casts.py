@@ -12,8 +12,8 @@ INTEGER_PATTERN = " *+[+-]?+[0-9]++ *+"
 DECIMAL_PATTERN = " *+[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
 TIME_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
-# On texts of only these characters, Spark's numeric casts are strict by themselves.
-_PLAIN_PATTERN = "[0-9. +-]*+"
+# Space, punctuation and digits. On such texts Spark's numeric casts are strict by themselves.
+_PLAIN_PATTERN = "[ -9]*+"
 
 # Numbers that round to 0 but defeat a decimal cast, such as 0e99 and 1e-999999999.
 _VANISHING_PATTERN = "(?:[ +0.-]++[eE].*|.*[eE]-0*+[0-9]{5}.*)"

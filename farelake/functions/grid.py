@@ -7,6 +7,8 @@ however many trips there are.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farelake.functions import exact
+
 CELLS_PER_DEGREE = 100
 BLOCKS_PER_DEGREE = 1000
 UNITS_PER_DEGREE = 10_000_000
@@ -24,8 +26,8 @@ _ID_SHIFT = _ID_STRIDE // 2
 
 
 def units(degrees: str) -> str:
-    """SQL for a coordinate in whole ten-millionths of a degree. Exact, and faster than decimals."""
-    return f"bigint(rint(double({degrees}) * {UNITS_PER_DEGREE}))"
+    """SQL for a coordinate in whole ten-millionths of a degree."""
+    return exact.whole_units(degrees, scale=7)
 
 
 def square(end: str, per_degree: int, name: str) -> list[Column]:

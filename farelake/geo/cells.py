@@ -13,11 +13,9 @@ TILES_PER_DEGREE = (10, 100, 1000)
 
 def trip_ends(trips: DataFrame) -> DataFrame:
     """Two rows per trip, from one scan: `is_pickup`, the `time` and the cell of either end."""
-    ends = (
-        F.struct(F.lit(end == "pickup").alias("is_pickup"), F.col(at).alias("time"), *grid.cell(end))
-        for end, at in (("pickup", PICKUP), ("dropoff", DROPOFF))
-    )
-    return trips.select(F.inline(F.array(*ends)))
+    start = F.struct(F.lit(True), F.col(PICKUP).alias("time"), *grid.cell("pickup"))
+    end = F.struct(F.lit(False), F.col(DROPOFF).alias("time"), *grid.cell("dropoff"))
+    return trips.select(F.inline(F.array(start, end))).toDF("is_pickup", "time", *grid.CELL)
 
 
 def pickup_heatmap_tiles(trips: DataFrame) -> DataFrame:
@@ -29,7 +27,7 @@ def pickup_heatmap_tiles(trips: DataFrame) -> DataFrame:
     finest = max(TILES_PER_DEGREE)
     tiles = (
         trips.groupBy(*grid.square("pickup", finest, "fine"))
-        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
+        .agg(F.count("*").alias("trips"), exact.total("total_amount").alias("revenue"))
         .withColumn("tiles_per_degree", F.explode(F.lit(list(TILES_PER_DEGREE))))
         .groupBy(
             "tiles_per_degree",
@@ -44,7 +42,7 @@ def pickup_heatmap_tiles(trips: DataFrame) -> DataFrame:
         .groupBy("tiles_per_degree", F.expr("x + dx as tile_x"), F.expr("y + dy as tile_y"))
         .agg(
             F.expr(f"sum(trips) filter (where {own}) as trip_count"),
-            exact.total("revenue", own).alias("revenue"),
+            exact.grand_total("revenue", own).alias("revenue"),
             F.sum("trips").alias("nearby_count"),
         )
         .where("trip_count > 0")
@@ -57,7 +55,10 @@ def cell_net_flow(trips: DataFrame) -> DataFrame:
     return (
         trip_ends(trips)
         .groupBy(*grid.CELL, clock.hour_of_day("time").alias("hour_of_day"))
-        .agg(F.expr("count_if(is_pickup) as pickups"), F.expr("count_if(not is_pickup) as dropoffs"))
+        .agg(
+            F.expr("count_if(is_pickup) as pickups"),
+            F.expr("count_if(not is_pickup) as dropoffs"),
+        )
         .withColumn("net_flow", F.expr("dropoffs - pickups"))
         .withColumn("running_net", F.sum("net_flow").over(through_the_day))
     )
@@ -79,9 +80,10 @@ def next_pickup_wait(trips: DataFrame, max_wait: int = clock.HOUR) -> DataFrame:
     )
     later = Window.partitionBy(*grid.CELL, "day").orderBy(F.desc("second"))
     later = later.rowsBetween(Window.unboundedPreceding, -1)
+    next_pickup = F.expr("min(if(has_pickup, second, null))").over(later)
     return (
         by_day_with_margins(seconds, before=0, after=max_wait)
-        .withColumn("wait", F.expr("min(if(has_pickup, second, null))").over(later) - F.col("second"))
+        .withColumn("wait", next_pickup - F.col("second"))
         .where("is_own and dropoffs > 0")
         .withColumn("matched", F.expr(f"if(wait <= {max_wait}, dropoffs, 0)"))
         .groupBy(*grid.CELL)

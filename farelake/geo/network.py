@@ -70,8 +70,9 @@ def pickup_hotspots(trips: DataFrame) -> DataFrame:
 
 def fastest_travel_times(trips: DataFrame) -> DataFrame:
     """The least time to each cell from the busiest pickup cell, over legs of median duration."""
-    timed = _as_edges(trips.withColumn("seconds", clock.trip_seconds()), grid.CELLS_PER_DEGREE, "seconds")
-    durations = materialize(timed.groupBy("src", "dst", "seconds").count())
+    timed = trips.withColumn("seconds", clock.trip_seconds())
+    edges = _as_edges(timed, grid.CELLS_PER_DEGREE, "seconds")
+    durations = materialize(edges.groupBy("src", "dst", "seconds").count())
     legs = exact_percentiles(
         durations.where("src <> dst"), ["src", "dst"], "seconds", {"cost": 50}, width=clock.DAY
     )

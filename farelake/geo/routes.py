@@ -47,9 +47,10 @@ def shareable_trips(trips: DataFrame, max_shift: int = 300, seats: int = 4) -> D
     No pairs are formed: a trip has a partner if the small enough parties near it, itself aside,
     number at least one. That is a difference of two running counts.
     """
+    hundredths = F.expr(f"sum({exact.whole_units('trip_distance')}) as hundredths")
     parties = (
         trips.groupBy(*grid.route(), clock.to_seconds(PICKUP).alias("second"), "passenger_count")
-        .agg(F.count("*").alias("trips"), F.sum("trip_distance").alias("miles"))
+        .agg(F.count("*").alias("trips"), hundredths)
         .withColumn("free_seats", F.expr(f"{seats} - passenger_count"))
     )
     in_order = Window.partitionBy(*grid.ROUTE, "day").orderBy("second")
@@ -62,11 +63,12 @@ def shareable_trips(trips: DataFrame, max_shift: int = 300, seats: int = 4) -> D
         by_day_with_margins(parties, before=max_shift, after=max_shift)
         .withColumn("nearby", nearby)
         .where("is_own")
+        .withColumn("has_partner", F.expr(has_partner))
         .groupBy(F.to_date(clock.from_seconds("second")).alias("pickup_date"))
         .agg(
             F.expr("sum(trips) as trip_count"),
-            F.expr(f"sum(if({has_partner}, trips, 0)) as shareable_trips"),
-            exact.total("miles", has_partner).alias("shareable_miles"),
+            F.expr("sum(if(has_partner, trips, 0)) as shareable_trips"),
+            exact.from_hundredths("sum(if(has_partner, hundredths, 0))").alias("shareable_miles"),
         )
     )
 

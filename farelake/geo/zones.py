@@ -4,24 +4,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import exact
-from farelake.operators.polygons import index_zones, with_zone
+from farelake.operators.polygons import index_zones, locate
 from farelake.schema import COORDINATES, PICKUP
 from farelake.sources.tables import read_table
 from farelake.warehouse.rules import SERVICE_AREA, read_valid_trips
 
+ZONE_ATTRIBUTES = ("zone_id", "borough")
 NO_BOROUGH = "(none)"
 
 
 def with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the zone id and borough of either end: the lowest zone holding it, or null."""
-    index = index_zones(zones, ["zone_id", "borough"], SERVICE_AREA)
-    for end in ("pickup", "dropoff"):
-        trips = with_zone(trips, index, end).selectExpr(
-            *trips.columns,
-            f"{end}_zone.zone_id as {end}_zone_id",
-            f"{end}_zone.borough as {end}_borough",
-        )
-    return trips
+    index = index_zones(zones, ZONE_ATTRIBUTES, SERVICE_AREA)
+    ends = ("pickup", "dropoff")
+    found = (f"{end}_zone.{name} as {end}_{name}" for end in ends for name in ZONE_ATTRIBUTES)
+    return locate(trips, index, ends).selectExpr(*trips.columns, *found)
 
 
 def borough_flow_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -68,11 +68,12 @@ def fit_norms(trips: DataFrame) -> DataFrame:
         )
     )
     of_rate = f"max(if(band = {_ANY_BAND}, norm, null)) over (partition by rate_code_id, pos)"
+    norms = (f"max(if(pos = {n}, norm, null)) as {name}_norm" for n, name in enumerate(SIGNALS))
     return (
         quartiles.withColumn("norm", F.expr(f"if(peers >= {MIN_PEERS}, norm, {of_rate})"))
         .where(f"band <> {_ANY_BAND}")
         .groupBy("rate_code_id", "band")
-        .agg(*(F.expr(f"max(if(pos = {n}, norm, null)) as {s}_norm") for n, s in enumerate(SIGNALS)))
+        .agg(*map(F.expr, norms))
     )
 
 

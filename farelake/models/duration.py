@@ -5,7 +5,7 @@ Its normal equations need one scan of the training trips and no shuffle.
 """
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +44,10 @@ def _with_features(trips: DataFrame) -> DataFrame:
             **positions,
         }
     )
+    periods = ("rush", "night", "weekend")
     features = [
         *(f"pow({size}, {power})" for size in ("length", "span") for power in (1, 2)),
-        *(f"{period} * {size}" for period in ("rush", "night", "weekend") for size in (1, "length")),
+        *(f"{period} * {size}" for period in periods for size in (1, "length")),
         *(f"double(hour = {hour})" for hour in range(24)),
         *(f"pow({position}, {power})" for position in positions for power in (1, 2)),
         *(f"{end}_longitude_at * {end}_latitude_at" for end in ("pickup", "dropoff")),
@@ -57,14 +58,15 @@ def _with_features(trips: DataFrame) -> DataFrame:
 
 def train_duration_model(trips: DataFrame, path: str) -> None:
     """Fit the model on the valid trips whose duration can be trusted, and save it to a new path."""
-    examples = _with_features(timed_trips(trips)).selectExpr("features", "ln(seconds / 60) as label")
-    LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(examples).save(path)
+    examples = _with_features(timed_trips(trips)).withColumn("label", F.expr("ln(seconds / 60)"))
+    # Unlike `LinearRegression`, this estimator doesn't scan the trips again for a summary.
+    GeneralizedLinearRegression(family="gaussian", regParam=RIDGE_PENALTY).fit(examples).save(path)
 
 
 def predict_duration(trips: DataFrame, path: str) -> DataFrame:
     """Add `predicted_minutes` from the saved model, between a second and the longest real trip."""
     minutes = f"least(greatest(exp(prediction), 1 / 60), {METER_LEFT_ON_MINUTES})"
-    scored = LinearRegressionModel.load(path).transform(_with_features(trips))
+    scored = GeneralizedLinearRegressionModel.load(path).transform(_with_features(trips))
     return scored.selectExpr(*trips.columns, f"{minutes} as predicted_minutes")
 
 

@@ -66,6 +66,7 @@ def demand_forecast(trips: DataFrame, first_day: int) -> DataFrame:
     alike = "over (partition by cell_x, cell_y, slot % 24, slot >= 5 * 24)"
     share = f"zeroifnull(try_divide(sum(pickups) {in_cell}, sum(city_pickups) {in_cell}))"
     city_rate = f"zeroifnull(try_divide(sum(city_pickups) {alike}, sum(hours) {alike}))"
+    daily_pattern = _blend(f"sum(pickups) {alike}", f"sum(hours) {alike}", "guess")
     key = [*grid.CELL, "hour_start"]
     week_before = hourly.withColumn("hour_start", F.expr("hour_start + interval 7 days"))
     return (
@@ -76,7 +77,7 @@ def demand_forecast(trips: DataFrame, first_day: int) -> DataFrame:
         .join(week_before.withColumnRenamed("trip_count", "week_before_trips"), key, "left")
         .fillna(0)
         .withColumn("guess", F.expr(f"{share} * {city_rate}"))
-        .withColumn("guess", F.expr(_blend(f"sum(pickups) {alike}", f"sum(hours) {alike}", "guess")))
+        .withColumn("guess", F.expr(daily_pattern))
         .withColumn("forecast_trips", F.expr(_blend("pickups", "hours", "guess")))
         .select(*key, "actual_trips", "week_before_trips", "forecast_trips")
     )

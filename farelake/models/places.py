@@ -29,8 +29,10 @@ def stand_placement(trips: DataFrame, stands: int = 20) -> DataFrame:
     squares = miles.groupBy(*(F.floor(F.col(axis) / SUMMARY_SQUARE_MILES) for axis in "xy")).agg(
         F.expr("array(avg(x), avg(y)) as point"), F.count("*").alias("weight")
     )
-    rough = fit_centres(materialize(squares.select("point", "weight")), stands, STAND_TOLERANCE_MILES / 4)
-    clusters = settle(miles.selectExpr("array(x, y) as point"), rough, stands, STAND_TOLERANCE_MILES)
+    summary = materialize(squares.select("point", "weight"))
+    rough = fit_centres(summary, stands, STAND_TOLERANCE_MILES / 4)
+    pickups = miles.selectExpr("array(x, y) as point")
+    clusters = settle(pickups, rough, stands, STAND_TOLERANCE_MILES)
     return frame_of(
         trips.sparkSession,
         [

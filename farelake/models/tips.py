@@ -28,7 +28,7 @@ def card_trips(trips: DataFrame) -> DataFrame:
 
 
 def _traits() -> dict[str, Column]:
-    """What the model sees of a trip. Codes are hashed, so a null or new one needs no special case."""
+    """What the model sees of a trip. Codes are hashed, so null and new ones need no care."""
     return {
         "vendor": F.expr("string(vendor_id)"),
         "rate": F.expr("string(rate_code_id)"),

@@ -77,6 +77,7 @@ def _move_nodes(links: DataFrame, division: _Division, min_gain: float) -> _Divi
     whole, volume = division.between.total(), _map_literal(division.volumes)
     others = f"{volume}[other] - if(other = own, degree, 0)"
     staying = f"own_weight - degree * ({volume}[own] - degree) / {whole}"
+    gain = f"2 * (weight - degree * ({others}) / {whole} - ({staying})) / {whole}"
     of_node = Window.partitionBy("src")
     moves, measured = materialize_measured(
         _labelled(links, division.labels)
@@ -84,7 +85,7 @@ def _move_nodes(links: DataFrame, division: _Division, min_gain: float) -> _Divi
         .agg(F.sum("weight").cast("double").alias("weight"))
         .withColumn("degree", F.sum("weight").over(of_node))
         .withColumn("own_weight", F.expr("sum(if(other = own, weight, 0))").over(of_node))
-        .withColumn("gain", F.expr(f"2 * (weight - degree * ({others}) / {whole} - ({staying})) / {whole}"))
+        .withColumn("gain", F.expr(gain))
         .groupBy("src", "own")
         .agg(F.expr("max(struct(gain, src as node, other)) as move"))
         .select("own", "move.*"),

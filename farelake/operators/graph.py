@@ -4,28 +4,23 @@ Each pass writes its result to the shared working folder, so lineage stays short
 costs one pass at most. The same write measures whether anything still changes.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import is_small
-from farelake.sources.scratch import materialize, materialize_measured
+from farelake.sources.scratch import materialize, materialize_measured, persisted
 
 STEPS_PER_PASS = 8
 
 _HUB = -1
 
 
-@contextmanager
-def _grouped_by_target(edges: DataFrame) -> Iterator[DataFrame]:
-    """Hold the edges partitioned by `dst`, so that a step adds up its messages without a shuffle."""
-    held = edges.repartition("dst").persist()
-    try:
-        yield held
-    finally:
-        held.unpersist()
+def _grouped_by_target(edges: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Hold the edges partitioned by `dst`, so that a step sums its messages without a shuffle."""
+    return persisted(edges.repartition("dst"))
 
 
 def _sent_like(nodes: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -39,38 +34,16 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     Edges have a `weight`, and node ids are not negative. Iteration ends when a step changes no
     score by more than `tolerance` of its size.
 
-    Jumps are modelled as a detour over one extra hub node, which makes a step a single join and
-    sum. Self-loops would slow convergence, so they are left out and the longer stays that they
+    Self-loops would slow convergence, so the walk leaves them out, and the longer stays that they
     cause are multiplied back in at the end.
     """
-    ends = "struct(src as node, weight as out, 0L as in), struct(dst as node, 0L as out, weight as in)"
-    nodes, counted = materialize_measured(
-        edges.selectExpr("src = dst as is_loop", f"inline(array({ends}))")
-        .groupBy("node")
-        .agg(
-            F.expr("sum(out) as out_weight"),
-            F.expr("sum(in) as in_weight"),
-            F.expr(f"1 - {damping}D * sum(if(is_loop, out, 0)) / greatest(sum(out), 1) as leaves"),
-        ),
-        nodes=F.count("*"),
-    )
-    uniform = f"{1 / max(counted['nodes'], 1)}D"
-    jumps = f"if(out_weight = 0, 1, {1 - damping}D) / leaves"
-    moves = (
-        edges.where("src <> dst")
-        .join(nodes.withColumnRenamed("node", "src"), "src")
-        .selectExpr("src", "dst", f"{damping}D * weight / out_weight / leaves as share")
-        .union(nodes.selectExpr("node", f"{_HUB}L", jumps))
-        # The hub holds back half of its score, or a graph of dead ends would swing for ever.
-        .union(nodes.selectExpr(f"{_HUB}L", f"explode(array(node, {_HUB}L))", f"{uniform} / 2"))
-        # Loops that pass nothing on let each node see its previous score.
-        .union(nodes.selectExpr("node", "node", "0D"))
-    )
+    nodes, counted = materialize_measured(_node_weights(edges, damping), nodes=F.count("*"))
+    uniform = 1 / max(counted["nodes"], 1)
     send = _sent_like(nodes)
-    step = [F.expr("sum(score * share) as score"), F.expr("max(if(src = dst, score, 0)) as before")]
+    step = [F.expr("sum(score * share)"), F.expr("max(if(src = dst, score, 0))")]
     change = F.expr("max(abs(score - before) / score)")
-    scores, remaining = nodes.selectExpr("node", f"{uniform} as score", "0D as before"), 1.0
-    with _grouped_by_target(materialize(moves)) as moves:
+    scores, remaining = nodes.selectExpr("node", f"{uniform}D as score", "0D as before"), 1.0
+    with _grouped_by_target(materialize(_moves(edges, nodes, damping, uniform))) as moves:
         while remaining > tolerance:
             for _ in range(STEPS_PER_PASS):
                 received = moves.join(send(scores.toDF("src", "score", "before")), "src")
@@ -82,6 +55,40 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     return stays.select("node", "out_weight", "in_weight", (F.col("score") / whole).alias("score"))
 
 
+def _node_weights(edges: DataFrame, damping: float) -> DataFrame:
+    """Each `node` with its `out_weight`, its `in_weight` and the chance that a step `leaves` it."""
+    source = "struct(src as node, weight as sent, 0L as received)"
+    target = "struct(dst as node, 0L as sent, weight as received)"
+    loop_share = "sum(if(is_loop, sent, 0)) / greatest(sum(sent), 1)"
+    return (
+        edges.selectExpr("src = dst as is_loop", f"inline(array({source}, {target}))")
+        .groupBy("node")
+        .agg(
+            F.expr("sum(sent) as out_weight"),
+            F.expr("sum(received) as in_weight"),
+            F.expr(f"1 - {damping}D * {loop_share} as leaves"),
+        )
+    )
+
+
+def _moves(edges: DataFrame, nodes: DataFrame, damping: float, uniform: float) -> DataFrame:
+    """The `share` of its score that each `src` passes to each `dst` in one step.
+
+    Random jumps are a detour over one extra hub node, which makes a step a single join and sum.
+    """
+    along_edges = (
+        edges.where("src <> dst")
+        .join(_sent_like(nodes)(nodes.withColumnRenamed("node", "src")), "src")
+        .selectExpr("src", "dst", f"{damping}D * weight / out_weight / leaves as share")
+    )
+    to_hub = nodes.selectExpr("node", f"{_HUB}L", f"if(out_weight = 0, 1, {1 - damping}D) / leaves")
+    # The hub holds back half of its score, or a graph of dead ends would swing for ever.
+    from_hub = nodes.selectExpr(f"{_HUB}L", f"explode(array(node, {_HUB}L))", f"{uniform}D / 2")
+    # Loops that pass nothing on let each node see its previous score.
+    to_self = nodes.selectExpr("node", "node", "0D")
+    return along_edges.union(to_hub).union(from_hub).union(to_self)
+
+
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each `node` reachable from the `origins`, with its least `cost` and fewest `hops` at that.
 

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+ONE_TASK_LIMIT_BYTES = 1024 * 1024
+MAX_BROADCAST_HASHES = 2_000_000
 MAX_LITERAL_KEYS = 1000
 
 
@@ -29,8 +31,8 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 
 def in_one_task_if_small(frame: DataFrame) -> DataFrame:
-    """Keep a frame that `is_small` in one partition, so that grouping it needs no shuffle."""
-    return frame.coalesce(1) if is_small(frame) else frame
+    """Keep a frame of a dimension's size in one partition, so that grouping it needs no shuffle."""
+    return frame.coalesce(1) if estimated_bytes(frame) <= ONE_TASK_LIMIT_BYTES else frame
 
 
 def is_listed(column: str, keys: DataFrame) -> Column:
@@ -59,22 +61,14 @@ def is_orphan(column: str, listed: Column) -> Column:
     return F.col(column).isNotNull() & ~F.coalesce(listed, F.lit(False))
 
 
-def without_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that agree with none of the `others` in `columns`; nulls equal each other."""
-    key = f"struct({', '.join(columns)})"
-    unwanted = others.selectExpr(f"{key} as other_key", f"xxhash64({key}) as other_hash")
-    # The hash comes first so that a merge join sorts by one number, not by the whole key.
-    matches = F.expr(f"xxhash64({key}) = other_hash and {key} = other_key")
-    return rows.join(unwanted, matches, "left_anti")
-
-
 def narrow_to(history: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop history rows that no batch row can match, if the batch's hashes fit a broadcast.
+    """Drop history rows that agree with no batch row in `columns`, if that is cheap to tell.
 
-    A later join then shuffles only the likely matches, not the whole history.
+    A later comparison then shuffles only the likely matches. The batch is counted now; if its
+    hashes are too many to broadcast, the history stays whole.
     """
-    hashes = batch.select(F.xxhash64(*columns).alias("wanted_hash"))
-    if not is_small(hashes):
+    if batch.count() > MAX_BROADCAST_HASHES:
         return history
+    hashes = batch.select(F.xxhash64(*columns).alias("wanted_hash"))
     is_wanted = F.xxhash64(*columns) == F.col("wanted_hash")
     return history.join(F.broadcast(hashes), is_wanted, "left_semi")

@@ -11,19 +11,20 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.grid import UNITS_PER_DEGREE, units
 from farelake.operators.joins import broadcast_if_small
 from farelake.sources.scratch import materialize
 
-UNITS_PER_DEGREE = 10_000_000
 SQUARE_UNITS = 10_000
 
 
-def _units(degrees: str) -> str:
-    return f"cast({degrees} * {UNITS_PER_DEGREE} as bigint)"
+def _square(position: str) -> str:
+    return f"floor({position} / {SQUARE_UNITS})"
 
 
-def _square(units: str) -> str:
-    return f"floor({units} / {SQUARE_UNITS})"
+def _square_id(x: str, y: str) -> str:
+    """One number per square, which is a quicker join key than two."""
+    return f"{x} * {360 * UNITS_PER_DEGREE // SQUARE_UNITS} + {y}"
 
 
 def _encloses(edges: str, x: str, y: str) -> str:
@@ -42,7 +43,7 @@ def _encloses(edges: str, x: str, y: str) -> str:
 
 def _edges(zones: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """One row per edge of each ring: the `zone` struct and the `edge`."""
-    vertex = f"struct({_units('v.latitude')} as y, {_units('v.longitude')} as x)"
+    vertex = f"struct({units('v.latitude')} as y, {units('v.longitude')} as x)"
     complete = "filter(ring, v -> v.longitude is not null and v.latitude is not null)"
     return (
         zones.selectExpr(
@@ -73,12 +74,15 @@ def index_zones(
 
     def squares(low: str, high: str, axis: str) -> str:
         area_low, area_high = (f"{int(degrees * UNITS_PER_DEGREE)}L" for degrees in area[axis])
-        first, last = _square(f"greatest({low}, {area_low})"), _square(f"least({high}, {area_high})")
+        first = _square(f"greatest({low}, {area_low})")
+        last = _square(f"least({high}, {area_high})")
         return f"explode(case when {first} <= {last} then sequence({first}, {last}) end)"
 
     strips = (
         _edges(zones, attributes)
         .selectExpr("*", f"{squares('edge.y0', 'edge.y1', 'latitude')} as square_y")
+        # Few rows, but much work for each; and both groupings below can then stay in place.
+        .repartition(zones.sparkSession.sparkContext.defaultParallelism, "square_y")
         .groupBy("zone", "square_y")
         .agg(
             F.expr("collect_list(edge) as edges"),
@@ -99,28 +103,29 @@ def index_zones(
             ).alias("candidates")
         )
         .selectExpr(
-            "square_x",
-            "square_y",
+            f"{_square_id('square_x', 'square_y')} as square",
             "if(candidates[0].edges is null, candidates[0].zone, null) as only_zone",
             "if(candidates[0].edges is null, null, candidates) as candidates",
         )
     )
 
 
-def with_zone(points: DataFrame, index: DataFrame, point: str) -> DataFrame:
-    """Add the struct `<point>_zone` for `<point>_longitude` and `<point>_latitude`, or null.
+def locate(rows: DataFrame, index: DataFrame, points: Sequence[str]) -> DataFrame:
+    """Add the struct `<point>_zone`, or null, for each `<point>_longitude` and `<point>_latitude`.
 
-    Each row meets one index row, so no point is lost or repeated.
+    A point meets at most one index row, so no row is lost or repeated.
     """
-    holds = f"z.edges is null or {_encloses('z.edges', 'point_x', 'point_y')}"
-    zone = f"coalesce(only_zone, get(filter(candidates, z -> {holds}), 0).zone)"
-    return (
-        points.selectExpr(
-            "*",
-            f"{_units(f'{point}_longitude')} as point_x",
-            f"{_units(f'{point}_latitude')} as point_y",
+    index, joined, zones = broadcast_if_small(index), rows, []
+    for point in points:
+        x, y = f"{point}_x", f"{point}_y"
+        position = {x: units(f"{point}_longitude"), y: units(f"{point}_latitude")}
+        squares = index.toDF(*(f"{point}_{column}" for column in index.columns))
+        joined = (
+            joined.withColumns({axis: F.expr(value) for axis, value in position.items()})
+            .withColumn(f"{point}_square", F.expr(_square_id(_square(x), _square(y))))
+            .join(squares, f"{point}_square", "left")
         )
-        .selectExpr("*", f"{_square('point_x')} as square_x", f"{_square('point_y')} as square_y")
-        .join(broadcast_if_small(index), ["square_x", "square_y"], "left")
-        .selectExpr(*points.columns, f"{zone} as {point}_zone")
-    )
+        holds = f"z.edges is null or {_encloses('z.edges', x, y)}"
+        first_holder = f"get(filter({point}_candidates, z -> {holds}), 0).zone"
+        zones.append(f"coalesce({point}_only_zone, {first_holder}) as {point}_zone")
+    return joined.selectExpr(*rows.columns, *zones)

@@ -20,19 +20,21 @@ def bursts(events: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     """
     in_order = Window.partitionBy(*keys).orderBy("first_second")
     pause = F.col("first_second") - F.lag("last_second").over(in_order)
-    merged = [
-        F.min("first_second").alias("first_second"),
-        F.max("last_second").alias("last_second"),
-        F.sum("row_count").alias("row_count"),
-    ]
     return (
-        events.selectExpr(*keys, "second as first_second", "second as last_second", "1 as row_count")
-        .groupBy(*keys, F.expr(f"first_second div {gap}"))
-        .agg(*merged)
+        events.groupBy(*keys, F.expr(f"second div {gap}"))
+        .agg(
+            F.min("second").alias("first_second"),
+            F.max("second").alias("last_second"),
+            F.count("*").alias("row_count"),
+        )
         .withColumn("starts_run", pause > gap)
         .withColumn("run", F.count_if("starts_run").over(in_order))
         .groupBy(*keys, "run")
-        .agg(*merged)
+        .agg(
+            F.min("first_second").alias("first_second"),
+            F.max("last_second").alias("last_second"),
+            F.sum("row_count").alias("row_count"),
+        )
         .drop("run")
     )
 

@@ -7,7 +7,7 @@ flags made here tell the two apart.
 from pyspark.sql import DataFrame
 
 from farelake.functions.casts import are_plain, is_blank, strict_cast
-from farelake.schema import CLOCK_TIME, FIELDS, TRIP_COLUMNS
+from farelake.schema import CLOCK_TIME, FIELDS
 
 CAST_FIELDS = tuple(field for field in FIELDS if field.type != "string")
 CAST_COLUMNS = tuple(field.name for field in CAST_FIELDS)

@@ -19,6 +19,7 @@ from farelake.operators.typed_fields import CAST_COLUMNS, with_types
 from farelake.schema import TRIP_COLUMNS
 from farelake.session import map_concurrently
 from farelake.sources.deliveries import read_deliveries
+from farelake.sources.files import FileSystem
 from farelake.sources.records import frame_of
 from farelake.sources.store import ROWS_PER_FILE, Store
 from farelake.sources.trip_csv import count_lines, read_trip_files
@@ -101,6 +102,8 @@ def clean_files(
     """
     if not paths:
         raise ValueError("a delivery needs at least one file")
+    if missing := [path for path in paths if not FileSystem(output.spark, path).exists(path)]:
+        raise FileNotFoundError(f"no such file: {', '.join(missing)}")
     counts = count_lines(output.spark, paths).values()
     if malformed := sum(lines.malformed for lines in counts):
         raise MalformedRows(malformed)

@@ -1,6 +1,7 @@
-"""Rewriting a fact table that many appends have fragmented into few files per partition."""
+"""Rewriting a table that many appends have fragmented into few files per partition."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,47 +15,60 @@ from farelake.sources.store import ROWS_PER_FILE, Snapshot, Store
 from farelake.sources.tables import read_codes, read_each_load
 from farelake.warehouse.fact import FACT_TABLE, fact_trips
 
+# A small table is spread over the cluster's cores instead, but in no smaller files than this.
+MIN_ROWS_PER_FILE = 250_000
 
-def compact_fact(store: Store, rows_per_file: int = ROWS_PER_FILE) -> list[int]:
+
+class _Fingerprint(NamedTuple):
+    rows: int
+    hash_sum: int
+
+
+def compact_table(store: Store, table: str, rows_per_file: int = ROWS_PER_FILE) -> list[int]:
     """Rewrite the partitions that have more files than they need, and return which they were.
 
     Files are merged without a shuffle. The new ones replace the old only if each partition has
     the same row count and the same sum of row hashes as before.
     """
     with store.transaction() as change:
-        files = change.file_counts(FACT_TABLE)
-        before = _fingerprints(change, [part for part, count in files.items() if count > 1])
-        needed = {part: math.ceil(rows / rows_per_file) for part, (rows, _) in before.items()}
+        if change.partitioning(table) is None:
+            raise ValueError(f"{table} is not partitioned by day or month")
+        files = change.file_counts(table)
+        before = _fingerprints(change, table, [part for part in files if files[part] > 1])
+        rows = {part: fingerprint.rows for part, fingerprint in before.items()}
+        rows_per_core = sum(rows.values()) / store.spark.sparkContext.defaultParallelism
+        file_rows = min(rows_per_file, max(rows_per_core, MIN_ROWS_PER_FILE))
+        needed = {part: math.ceil(rows[part] / file_rows) for part in rows}
         fragmented = sorted(part for part in needed if files[part] > needed[part])
 
         def rewrite(part: int) -> None:
-            merged = change.read(FACT_TABLE, [part]).coalesce(needed[part])
-            change.replace_partitions(FACT_TABLE, merged, [part])
+            merged = change.read(table, [part]).coalesce(needed[part])
+            change.replace_partitions(table, merged, [part])
 
         map_concurrently(store.spark, rewrite, fragmented)
-        if _fingerprints(change, fragmented) != {part: before[part] for part in fragmented}:
+        if _fingerprints(change, table, fragmented) != {part: before[part] for part in fragmented}:
             raise RowsUnaccounted("the compacted files differ from the old ones")
     return fragmented
 
 
-def _fingerprints(tables: Snapshot, partitions: list[int]) -> dict[int, tuple]:
-    """The row count and the sum of the row hashes of each of the fact table's given partitions."""
-    fact = tables.read(FACT_TABLE, partitions)
-    # Hashes of 32 bits can be added up for any number of rows: their signs cancel out.
-    figures = [F.count("*"), F.sum(F.hash(*fact.columns))]
-    parts = fact.groupBy(tables.partitioning(FACT_TABLE).of_rows(fact)).agg(*figures)
-    return {row[0]: row[1:] for row in parts.collect()}
+def _fingerprints(tables: Snapshot, table: str, partitions: list[int]) -> dict[int, _Fingerprint]:
+    rows = tables.read(table, partitions)
+    # With 20 bits per row, the sum can't overflow even if trillions of rows are alike.
+    row_hash = F.shiftright(F.xxhash64(*rows.columns), 44)
+    parts = rows.groupBy(tables.partitioning(table).of_rows(rows))
+    found = parts.agg(F.count("*"), F.sum(row_hash)).collect()
+    return {part: _Fingerprint(*figures) for part, *figures in found}
 
 
 def run_fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each load's valid trips to a new fact table, compact it and describe its months."""
     store, codes = Store.temporary(spark, "warehouse"), read_codes(spark, data_dir)
     by_month = fact_partitioning("month")
-    for load in read_each_load(spark, data_dir).values():
-        with store.transaction() as change:
-            change.append(FACT_TABLE, fact_trips(load, codes), by_month)
+    loads = [fact_trips(load, codes) for load in read_each_load(spark, data_dir).values()]
+    with store.transaction() as change:
+        map_concurrently(spark, lambda rows: change.append(FACT_TABLE, rows, by_month), loads)
     before = store.snapshot().file_counts(FACT_TABLE)
-    compact_fact(store)
+    compact_table(store, FACT_TABLE)
     after = store.snapshot().file_counts(FACT_TABLE)
     files = frame_of(
         spark,

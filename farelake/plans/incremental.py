@@ -45,7 +45,7 @@ def append_new_days(
     """Append the valid trips picked up after the mark. The first load creates the table."""
     mark = high_water_mark(change)
     new = fact_trips(staged.where(picked_up_after(mark)) if mark else staged, codes)
-    return Appended(mark, change.append(FACT_TABLE, new, fact_partitioning(period)))
+    return Appended(mark, change.append(FACT_TABLE, new, fact_partitioning(period)).rows)
 
 
 def run_fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,16 +57,19 @@ def run_fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame
             marks[load_no], stored = append_new_days(change, load, codes)
         stored_parts.append(stored.selectExpr(f"{load_no} as load_no", "total_amount"))
 
-    offered = _by_load(
-        with_rule_results(read_all_loads(spark, data_dir), codes), F.count_if("is_valid")
+    # Load 0 meets no mark and skips nothing, so only the later loads are judged a second time.
+    judged = with_rule_results(read_all_loads(spark, data_dir), codes).selectExpr(
+        "load_no", "load_no > 0 and is_valid as is_valid"
     )
+    offered = _by_load(judged, F.count_if("is_valid"))
     added = _by_load(reduce(DataFrame.union, stored_parts), exact.total("total_amount"))
     report, fact_rows, fact_amount = [], 0, Decimal(0)
     for load_no, mark in marks.items():
         staged, valid = offered.get(load_no, (0, 0))
         appended, amount = added.get(load_no, (0, 0))
+        skipped = valid - appended if mark else 0
         fact_rows, fact_amount = fact_rows + appended, fact_amount + amount
-        report.append((load_no, mark, staged, appended, valid - appended, fact_rows, fact_amount))
+        report.append((load_no, mark, staged, appended, skipped, fact_rows, fact_amount))
     return frame_of(
         spark,
         report,

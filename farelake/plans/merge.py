@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from farelake.operators.joins import broadcast_if_small
 from farelake.schema import PICKUP, TRIP_COLUMNS, TRIP_KEY, TRIP_KEY_BY_TIME
 from farelake.sources.code_lists import CodeLists
-from farelake.sources.store import Partitioning, Period, Store, with_partitions
+from farelake.sources.store import Partitioning, Period, Snapshot, Store, Transaction
 from farelake.sources.tables import read_all_loads, read_codes, read_each_load
 from farelake.warehouse.rules import with_rule_results
 
-CURRENT_TABLE = "current_trips"
+SETTLED_TABLE = "settled_trips"
+PENDING_TABLE = "pending_changes"
 HISTORY_TABLE = "trip_versions"
 
+# A partition is rewritten once its pending changes reach this share of its size.
+REWRITE_AT_SHARE = 0.1
+
 # What a correction changes. Among a trip's rows in one load, the greatest in this order wins.
 PAYMENT_STATE = ("total_amount", "tip_amount", "payment_type")
 PRECEDENCE = (*PAYMENT_STATE, "passenger_count")
@@ -20,35 +24,71 @@ _OTHER_COLUMNS = tuple(name for name in TRIP_COLUMNS if name not in (*TRIP_KEY,
 
 
 def merge_load(
-    store: Store, load_no: int, load: DataFrame, codes: CodeLists, period: Period = "month"
+    store: Store,
+    load_no: int,
+    load: DataFrame,
+    codes: CodeLists,
+    period: Period = "month",
+    rewrite_at_share: float = REWRITE_AT_SHARE,
 ) -> None:
     """Insert or replace each trip that has a valid row in the load, and delete its other trips.
 
-    The load is first reduced to one change per trip. Only the partitions that it touches are
-    rewritten, and they are not shuffled while the changed keys fit a broadcast. Rows with a null
-    in the trip key are ignored. `period` partitions a table that is new.
+    Every load has a few late rows for every old month, and rewriting those months each time would
+    cost as much as a rebuild. Their changes wait in a side table until they reach
+    `rewrite_at_share` of the month's size; `current_trips` shows them at once. Rows with a null in
+    the trip key are ignored. `period` partitions a table that is new.
     """
-    winner = f"max(if(is_valid, struct({', '.join(PRECEDENCE + _OTHER_COLUMNS)}), null))"
-    changes = (
-        with_rule_results(load.dropna(subset=TRIP_KEY), codes)
-        .groupBy(*TRIP_KEY_BY_TIME)
-        .agg(F.expr(f"{winner} as winner"))
+    trip = f"if(is_valid, struct({', '.join(PRECEDENCE + _OTHER_COLUMNS)}), null)"
+    offered = with_rule_results(load.dropna(subset=TRIP_KEY), codes).selectExpr(
+        *TRIP_KEY, "true as is_new", f"{load_no:d} as load_no", f"{trip} as trip"
     )
     with store.transaction() as change:
-        if CURRENT_TABLE not in change:
-            change.replace(CURRENT_TABLE, _upserts(changes, load_no), Partitioning(PICKUP, period))
-            return
-        changes, touched = with_partitions(changes, change.partitioning(CURRENT_TABLE))
-        changed_keys = broadcast_if_small(changes.select(*TRIP_KEY))
-        stored = change.read(CURRENT_TABLE, touched)
-        unchanged = stored.join(changed_keys, list(TRIP_KEY_BY_TIME), "left_anti")
-        merged = unchanged.unionByName(_upserts(changes, load_no))
-        change.replace_partitions(CURRENT_TABLE, merged, touched)
+        if SETTLED_TABLE in change:
+            waiting = change.read(PENDING_TABLE).withColumn("is_new", F.lit(False))
+            changes = _one_change_per_trip(offered.unionByName(waiting))
+            change.replace(PENDING_TABLE, changes, change.partitioning(SETTLED_TABLE))
+            _settle(change, rewrite_at_share)
+        else:
+            changes, layout = _one_change_per_trip(offered), Partitioning(PICKUP, period)
+            change.create(PENDING_TABLE, changes, layout)
+            change.append(SETTLED_TABLE, _upserts(changes), layout)
+
+
+def current_trips(tables: Snapshot) -> DataFrame:
+    """One row per trip that the merged loads have left, with the `load_no` that supplied it."""
+    return _with_changes(tables.read(SETTLED_TABLE), tables.read(PENDING_TABLE))
+
+
+def _one_change_per_trip(offered: DataFrame) -> DataFrame:
+    """Each trip's winning `trip` row, which is null if the trip is to be deleted."""
+    winners = offered.groupBy(*TRIP_KEY_BY_TIME).agg(
+        F.expr("max(struct(is_new, load_no, trip)) as winner")
+    )
+    return winners.select(*TRIP_KEY, "winner.load_no", "winner.trip")
+
+
+def _settle(change: Transaction, rewrite_at_share: float) -> None:
+    """Write the pending changes into the partitions for which they have become worth it."""
+    due = [
+        part
+        for part in change.partitions(PENDING_TABLE)
+        if change.size(PENDING_TABLE, part) >= rewrite_at_share * change.size(SETTLED_TABLE, part)
+    ]
+    if due:
+        merged = _with_changes(change.read(SETTLED_TABLE, due), change.read(PENDING_TABLE, due))
+        change.replace_partitions(SETTLED_TABLE, merged, due)
+        change.drop_partitions(PENDING_TABLE, due)
+
+
+def _with_changes(trips: DataFrame, changes: DataFrame) -> DataFrame:
+    """The trips are not shuffled while the changed keys fit a broadcast."""
+    changed_keys = broadcast_if_small(changes.select(*TRIP_KEY))
+    unchanged = trips.join(changed_keys, list(TRIP_KEY_BY_TIME), "left_anti")
+    return _upserts(changes).unionByName(unchanged)
 
 
-def _upserts(changes: DataFrame, load_no: int) -> DataFrame:
-    kept = changes.where("winner is not null")
-    return kept.select(*TRIP_KEY, F.lit(load_no).alias("load_no"), "winner.*")
+def _upserts(changes: DataFrame) -> DataFrame:
+    return changes.where("trip is not null").select(*TRIP_KEY, "load_no", "trip.*")
 
 
 def trip_version_history(loads: DataFrame) -> DataFrame:
@@ -101,7 +141,7 @@ def run_fact_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     for load_no, load in read_each_load(spark, data_dir).items():
         merge_load(store, load_no, load, codes)
         store.discard_replaced()
-    return store.read(CURRENT_TABLE).select(*TRIP_KEY, "load_no", *PRECEDENCE)
+    return current_trips(store.snapshot()).select(*TRIP_KEY, "load_no", *PRECEDENCE)
 
 
 def run_trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

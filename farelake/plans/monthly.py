@@ -48,6 +48,10 @@ class DeliveryResult(NamedTuple):
     mark: int
     failed_tests: int = 0
 
+    @property
+    def state(self) -> WarehouseState:
+        return WarehouseState(self.staging_rows, self.fact_rows, self.mark)
+
 
 def load_deliveries(
     store: Store,
@@ -57,33 +61,41 @@ def load_deliveries(
 ) -> list[DeliveryResult]:
     """Run the chain for each delivery's files, in name order, as the store's only active run.
 
-    A refused delivery changes nothing and the next one goes ahead. A delivery that an earlier run
-    loaded is not loaded again; its recorded result is returned. Failed data tests undo nothing.
+    A refused delivery changes no table and the next one goes ahead; a later run tries it again. A
+    delivery that an earlier run loaded is not loaded again, and its recorded result is returned.
+    Failed data tests undo nothing.
     """
     results = []
     with only_active_run(store):
         create_staging(store)
         tables = store.snapshot()
-        recorded = loaded_deliveries(tables)
+        recorded = delivery_results(tables)
         state = WarehouseState(tables.read(STAGING_TABLE).count(), *_fact_state(tables))
         for name, paths in sorted(deliveries.items()):
-            try:
-                result = recorded.get(name) or _load(store, name, paths, codes, retry_delay)
-                state = WarehouseState(result.staging_rows, result.fact_rows, result.mark)
-            except DeliveryRefused as error:
-                log.warning("refused delivery %s: %s", name, error)
-                result = DeliveryResult(name, "refused", 0, *state)
+            result = recorded.get(name, DeliveryResult(name, "refused", 0, *state))
+            if result.status != "loaded":
+                try:
+                    result = _load(store, name, paths, codes, state, retry_delay)
+                    state = result.state
+                except DeliveryRefused as error:
+                    log.warning("refused delivery %s: %s", name, error)
+                _record(store, result)
             results.append(result)
     return results
 
 
-def loaded_deliveries(tables: Snapshot) -> dict[str, DeliveryResult]:
-    """The recorded result of every delivery that has gone through the whole chain."""
+def delivery_results(tables: Snapshot) -> dict[str, DeliveryResult]:
+    """The recorded result of every delivery that was loaded to the end or refused."""
     return {name: DeliveryResult(*row) for name, row in tables.notes.get("deliveries", {}).items()}
 
 
 def _load(
-    store: Store, name: str, paths: Sequence[str], codes: CodeLists, retry_delay: float
+    store: Store,
+    name: str,
+    paths: Sequence[str],
+    codes: CodeLists,
+    before: WarehouseState,
+    retry_delay: float,
 ) -> DeliveryResult:
     def stage(label: str, work: Callable[[], Result]) -> Result:
         try:
@@ -97,19 +109,21 @@ def _load(
 
     cleaned = stage("cleaning", lambda: clean_files(store, paths))
     staged = stage("staging", lambda: reload_staging(store, cleaned.folder))
-    started = f"fact_rows_before:{name}"
     with store.transaction() as change:
         # Kept from the first attempt: a restart may find the delivery's rows already appended.
-        rows_before = change.notes.setdefault(started, _fact_state(change)[0])
+        started = change.notes.setdefault("fact_rows_before", {})
+        rows_before = started.setdefault(name, before.fact_rows)
     warehouse = stage("building", lambda: build_star(store, store.read(STAGING_TABLE), codes))
     verdict = stage("testing", lambda: check_star(warehouse))
     after = WarehouseState(staged.stored.row_count, *_fact_state(warehouse))
     appended = after.fact_rows - rows_before
-    result = DeliveryResult(name, "loaded", appended, *after, len(verdict.failures))
+    return DeliveryResult(name, "loaded", appended, *after, len(verdict.failures))
+
+
+def _record(store: Store, result: DeliveryResult) -> None:
     with store.transaction() as change:
-        del change.notes[started]
-        change.notes.setdefault("deliveries", {})[name] = result
-    return result
+        change.notes.get("fact_rows_before", {}).pop(result.delivery, None)
+        change.notes.setdefault("deliveries", {})[result.delivery] = list(result)
 
 
 def _fact_state(tables: Snapshot) -> tuple[int, int]:

@@ -7,6 +7,7 @@ from farelake.operators.checksum import RowsUnaccounted
 from farelake.operators.typed_fields import LOST_COLUMNS, with_types
 from farelake.plans.clean import CLEAN_TABLE
 from farelake.schema import FIELDS, TRIP_COLUMNS
+from farelake.session import run_concurrently
 from farelake.sources.deliveries import FILE_KEY, with_headers
 from farelake.sources.scratch import materialize_measured
 from farelake.sources.store import Store
@@ -61,9 +62,13 @@ def ingest_with_quarantine(store: Store, lines: DataFrame) -> DataFrame:
         screen_lines(split_lines(data_lines), *FILE_KEY, "line_no"), data_lines=F.count("*")
     )
     with store.transaction() as change:
-        change.replace(CLEAN_TABLE, good_rows(screened))
-        change.replace(QUARANTINE_TABLE, bad_lines(screened).hint("rebalance"))
-        loaded, quarantined = (change.read(name).count() for name in (CLEAN_TABLE, QUARANTINE_TABLE))
+        run_concurrently(
+            store.spark,
+            lambda: change.replace(CLEAN_TABLE, good_rows(screened)),
+            lambda: change.replace(QUARANTINE_TABLE, bad_lines(screened).hint("rebalance")),
+        )
+        loaded = change.read(CLEAN_TABLE).count()
+        quarantined = change.read(QUARANTINE_TABLE).count()
         if loaded + quarantined != measured["data_lines"]:
             raise RowsUnaccounted(
                 f"{loaded} loaded and {quarantined} quarantined of {measured['data_lines']} lines"

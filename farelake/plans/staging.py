@@ -55,14 +55,15 @@ def create_staging(store: Store) -> None:
         change.create(STAGING_TABLE, frame_of(store.spark, [], STAGING_SCHEMA))
 
 
-def read_clean_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of a folder's `*.parquet` files in the staging schema; other files are ignored.
+def read_clean_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The rows of the folders' `*.parquet` files in the staging schema; other files are ignored.
 
     The files' own schema is read, so a missing column is an error and not a column of nulls.
     """
-    if not any(name.endswith(".parquet") for name in FileSystem(spark, folder).names(folder)):
-        raise FileNotFoundError(f"no Parquet files in {folder}")
-    rows = spark.read.parquet(without_wildcards(folder), pathGlobFilter="*.parquet")
+    for folder in folders:
+        if not FileSystem(spark, folder).has_match(f"{without_wildcards(folder)}/[^._]*.parquet"):
+            raise FileNotFoundError(f"no Parquet files in {folder}")
+    rows = spark.read.parquet(*map(without_wildcards, folders), pathGlobFilter="*.parquet")
     return rows.select(*TRIP_COLUMNS).to(StructType.fromDDL(STAGING_SCHEMA))
 
 
@@ -73,7 +74,7 @@ def reload_staging(store: Store, folder: str) -> Reconciliation:
     """
     with store.transaction() as change:
         change.require(STAGING_TABLE)
-        rows = read_clean_folder(store.spark, folder)
+        rows = read_clean_folders(store.spark, [folder])
         change.replace(STAGING_TABLE, rows)
     result = Reconciliation(rows.count(), checksum(store.read(STAGING_TABLE)))
     if not result.counts_match:

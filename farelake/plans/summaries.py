@@ -61,31 +61,36 @@ def add_to_summary(store: Store, load_no: int, load: DataFrame, codes: CodeLists
         if load_no in applied:
             log.info("load %d is already in the daily summary", load_no)
             return False
-        parts = valid_trips(load, codes).selectExpr(
-            f"to_date({PICKUP}) as pickup_date",
-            "payment_type",
-            "1L as trip_count",
-            "total_amount as revenue",
-            "tip_amount as tips",
-            "bigint(tip_amount is not null) as tip_count",
-            "fare_amount as max_fare",
-            f"{load_no} as last_load_no",
-        )
+        summary = _summarize(valid_trips(load, codes), load_no)
         if SUMMARY_TABLE in change:
-            parts = parts.unionByName(change.read(SUMMARY_TABLE))
-        summary = parts.groupBy("pickup_date", "payment_type").agg(
-            F.expr("sum(trip_count) as trip_count"),
-            exact.total("revenue").alias("revenue"),
-            exact.total("tips").alias("tips"),
-            F.expr("sum(tip_count) as tip_count"),
-            F.expr("max(max_fare) as max_fare"),
-            F.expr("max(last_load_no) as last_load_no"),
-        )
+            summary = _combine(summary.unionByName(change.read(SUMMARY_TABLE)))
         change.replace(SUMMARY_TABLE, summary)
         applied.append(load_no)
     return True
 
 
+def _summarize(trips: DataFrame, load_no: int) -> DataFrame:
+    return trips.groupBy(F.to_date(PICKUP).alias("pickup_date"), "payment_type").agg(
+        F.count("*").alias("trip_count"),
+        exact.total("total_amount").alias("revenue"),
+        exact.total("tip_amount").alias("tips"),
+        F.count("tip_amount").alias("tip_count"),
+        F.max("fare_amount").alias("max_fare"),
+        F.lit(load_no).alias("last_load_no"),
+    )
+
+
+def _combine(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy("pickup_date", "payment_type").agg(
+        F.sum("trip_count").alias("trip_count"),
+        exact.grand_total("revenue").alias("revenue"),
+        exact.grand_total("tips").alias("tips"),
+        F.sum("tip_count").alias("tip_count"),
+        F.max("max_fare").alias("max_fare"),
+        F.max("last_load_no").alias("last_load_no"),
+    )
+
+
 def read_summary(store: Store) -> DataFrame:
     """The daily summary as dashboards see it."""
     return store.read(SUMMARY_TABLE).select(

@@ -1,6 +1,6 @@
 """Audits of trip files before they are loaded: structure, apparent types and cast losses."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import casts
@@ -10,6 +10,23 @@ from farelake.sources.deliveries import FILE_KEY, read_deliveries, with_file_key
 from farelake.sources.tables import read_table
 from farelake.sources.trip_csv import field_count, read_strictly
 
+PREVIEW_ROWS = 5
+
+
+def source_preview(lines: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """Each file's header as `row_no` 0 and its next `rows` lines, with the file's `line_count`.
+
+    Spark applies the limit inside each task first, so only a few lines per task are shuffled.
+    """
+    in_file = Window.partitionBy(*FILE_KEY).orderBy("line_no")
+    sizes = lines.groupBy(*FILE_KEY).agg(F.count("*").alias("line_count"))
+    return (
+        lines.withColumn("place", F.row_number().over(in_file))
+        .where(F.col("place") <= rows + 1)
+        .join(sizes, list(FILE_KEY))
+        .selectExpr(*FILE_KEY, "line_count", "place - 1 as row_no", "line_text")
+    )
+
 
 def source_profile(raw: DataFrame) -> DataFrame:
     """Rows, blanks, apparent type, distinct values and greatest length per file and text column.
@@ -18,7 +35,7 @@ def source_profile(raw: DataFrame) -> DataFrame:
     """
     columns = [column for column in raw.columns if column != "source_file"]
     values = (
-        raw.select("source_file", F.posexplode(F.array(*columns)))
+        raw.select("source_file", F.posexplode(F.array(*(f"`{name}`" for name in columns))))
         .groupBy("source_file", "pos", F.expr("coalesce(trim(col), '') as value"))
         .agg(F.count("*").alias("copies"))
     )
@@ -32,15 +49,12 @@ def source_profile(raw: DataFrame) -> DataFrame:
              when {all_are(casts.matches("value", casts.DECIMAL_PATTERN))} then 'decimal'
              when {all_are(casts.strict_cast("value", CLOCK_TIME) + " is not null")}
              then 'timestamp' else 'string' end"""
-    return (
-        values.groupBy("source_file", F.lit(columns)[F.col("pos")].alias("column_name"))
-        .agg(
-            F.expr("sum(copies) as row_count"),
-            F.expr("sum(if(value = '', copies, 0)) as blank_count"),
-            F.expr(f"{inferred_type} as inferred_type"),
-            F.expr("count_if(value <> '') as distinct_values"),
-            F.expr("max(length(value)) as max_length"),
-        )
+    return values.groupBy("source_file", F.lit(columns)[F.col("pos")].alias("column_name")).agg(
+        F.expr("sum(copies) as row_count"),
+        F.expr("sum(if(value = '', copies, 0)) as blank_count"),
+        F.expr(f"{inferred_type} as inferred_type"),
+        F.expr("count_if(value <> '') as distinct_values"),
+        F.expr("max(length(value)) as max_length"),
     )
 
 
@@ -94,6 +108,11 @@ def cast_loss_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def run_source_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look at every delivered file: its header, its first five lines and its length."""
+    return source_preview(read_table(spark, data_dir, "trip_file_lines"))
+
+
 def run_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of every raw file."""
     return source_profile(read_table(spark, data_dir, "raw_trips"))

@@ -4,12 +4,13 @@
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, exact
-from farelake.operators.joins import broadcast_if_small, is_listed
+from farelake.operators.joins import broadcast_if_small, is_listed, narrow_to
 from farelake.operators.ordering import with_running_sums
 from farelake.schema import PICKUP, TRIP_COLUMNS, TRIP_KEY
 from farelake.sources.records import frame_of
@@ -33,10 +34,11 @@ def vendor_feed_gaps(staged: DataFrame, vendors: DataFrame, silence: int = clock
         .count()
         .select("vendor_id", clock.to_seconds(PICKUP).alias("second"), "count")
     )
+    in_order = Window.partitionBy("vendor_id").orderBy("latest")
     gaps = (
         pickups.groupBy("vendor_id", F.expr(f"second div {silence}"))
         .agg(F.min("second").alias("resumed"), F.max("second").alias("latest"))
-        .withColumn("paused", F.lag("latest").over(Window.partitionBy("vendor_id").orderBy("latest")))
+        .withColumn("paused", F.lag("latest").over(in_order))
         .where(f"resumed - paused > {silence}")
     )
     gap_days = gaps.selectExpr(
@@ -97,41 +99,44 @@ def load_drift(loads: DataFrame) -> DataFrame:
 
 
 def load_change_diff(loads: DataFrame) -> DataFrame:
-    """Count each later load's rows as unkeyed, sent again, changed or new against earlier loads."""
-    keyed = loads.dropna(subset=TRIP_KEY)
-    unkeyed = " or ".join(f"{column} is null" for column in TRIP_KEY)
+    """Count each later load's rows as unkeyed, sent again, changed or new against earlier loads.
+
+    No rows are joined. A row is new if no earlier load has its key, and it is new or changed if no
+    earlier load has all its values; the other keyed rows were sent again.
+    """
+    later = loads.where("load_no > 0")
+    keyed = later.dropna(subset=TRIP_KEY)
+    staged = narrow_to(loads.where("load_no = 0"), keyed, TRIP_KEY)
+    is_unkeyed = " or ".join(f"{column} is null" for column in TRIP_KEY)
+    counts = (
+        later.selectExpr("load_no", "1L as rows", f"bigint({is_unkeyed}) as unkeyed"),
+        _first_arrivals(staged, keyed, TRIP_COLUMNS).toDF("load_no", "unseen"),
+        _first_arrivals(staged, keyed, TRIP_KEY).toDF("load_no", "new"),
+    )
     return (
-        loads.where("load_no > 0")
-        .groupBy("load_no")
-        .agg(F.count("*").alias("row_count"), F.expr(f"count_if({unkeyed}) as unkeyed_rows"))
-        .join(_rows_seen_before(keyed, TRIP_COLUMNS, "resent_rows"), "load_no", "left")
-        .join(_rows_seen_before(keyed, TRIP_KEY, "known_rows"), "load_no", "left")
+        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), counts)
         .fillna(0)
-        .withColumn("changed_rows", F.expr("known_rows - resent_rows"))
-        .withColumn("new_rows", F.expr("row_count - unkeyed_rows - known_rows"))
-        .drop("known_rows")
+        .groupBy("load_no")
+        .agg(
+            F.expr("sum(rows) as row_count"),
+            F.expr("sum(unkeyed) as unkeyed_rows"),
+            F.expr("sum(rows - unkeyed - unseen) as resent_rows"),
+            F.expr("sum(unseen - new) as changed_rows"),
+            F.expr("sum(new) as new_rows"),
+        )
     )
 
 
-def _as_one_value(columns: Sequence[str]) -> list[str]:
-    """SQL for a join key in which nulls equal each other. The hash makes it quick to sort."""
-    listed = ", ".join(columns)
-    return [f"xxhash64({listed}) as record_hash", f"struct({listed}) as record"]
-
-
-def _rows_seen_before(loads: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    """Per load, how many rows agree in `columns` with a row of an earlier load."""
-    same = ["record_hash", "record"]
-    records = loads.selectExpr("load_no", *_as_one_value(columns))
-    first_seen = records.groupBy(*same).agg(F.min("load_no").alias("first_load"))
+def _first_arrivals(staged: DataFrame, later: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each value of `columns` that a later load brought first: that load and its rows of it."""
     return (
-        records.where("load_no > 0")
-        .groupBy(*same, "load_no")
+        later.groupBy(*columns, "load_no")
         .count()
-        .join(first_seen, same)
-        .where("first_load < load_no")
-        .groupBy("load_no")
-        .agg(F.sum("count").alias(name))
+        .union(staged.selectExpr(*columns, "load_no", "0L"))
+        .groupBy(*columns)
+        .agg(F.min("load_no").alias("first_load"), F.min_by("count", "load_no").alias("rows"))
+        .where("first_load > 0")
+        .select("first_load", "rows")
     )
 
 
@@ -141,33 +146,38 @@ def late_rows_missed(valid_loads: DataFrame) -> DataFrame:
     A skipped row is `missing` unless an identical one was appended.
     """
     dated = valid_loads.withColumn("pickup_date", F.to_date(PICKUP))
-    marks, mark = [], None
-    for load_no, latest in sorted(dated.groupBy("load_no").agg(F.max("pickup_date")).collect()):
-        marks.append((load_no, mark))
-        mark = max(mark or latest, latest)
-    mark_of_load = frame_of(dated.sparkSession, marks, "load_no int, mark date")
-    records = dated.join(broadcast_if_small(mark_of_load), "load_no").selectExpr(
-        "load_no",
-        "pickup_date",
-        "datediff(mark, pickup_date) as days_behind",
-        *_as_one_value(TRIP_COLUMNS),
+    marked = dated.join(broadcast_if_small(_marks(dated)), "load_no").withColumn(
+        "days_behind", F.datediff("mark", "pickup_date")
     )
-    same, day = ["record_hash", "record"], ["load_no", "pickup_date", "days_behind"]
-    appended = records.where("days_behind is null or days_behind < 0").select(*same).distinct()
+    day = ["load_no", "pickup_date", "days_behind"]
+    is_skipped = "load_no > 0 and days_behind >= 0"
+    skipped = materialize(marked.where(is_skipped).groupBy(*day, *TRIP_COLUMNS).count())
+    appended = narrow_to(marked.where(f"({is_skipped}) is not true"), skipped, TRIP_KEY)
+    # In a struct, nulls equal each other. The pickup time leads because it sorts quickly.
+    record = F.struct(*TRIP_COLUMNS).alias("record")
+    known = appended.select(PICKUP, record, F.lit(True).alias("is_appended")).distinct()
     return (
-        records.where("load_no > 0 and days_behind >= 0")
-        .groupBy(*day, *same)
-        .count()
-        .join(appended.withColumn("appended", F.lit(True)), same, "left")
+        skipped.select(*day, PICKUP, record, "count", "total_amount")
+        .join(known, [PICKUP, "record"], "left")
+        .withColumn("missing", F.expr("if(is_appended, 0, count)"))
         .groupBy(*day)
         .agg(
-            F.expr("sum(count) as skipped_rows"),
-            F.expr("sum(if(appended, 0, count)) as missing_rows"),
-            exact.total("record.total_amount * count", "appended is null").alias("missing_revenue"),
+            F.sum("count").alias("skipped_rows"),
+            F.sum("missing").alias("missing_rows"),
+            exact.grand_total("total_amount * missing").alias("missing_revenue"),
         )
     )
 
 
+def _marks(dated: DataFrame) -> DataFrame:
+    """Each `load_no` with its `mark`: the latest `pickup_date` of all earlier loads, or null."""
+    marks, mark = [], None
+    for load_no, latest in sorted(dated.groupBy("load_no").agg(F.max("pickup_date")).collect()):
+        marks.append((load_no, mark))
+        mark = max(mark or latest, latest)
+    return frame_of(dated.sparkSession, marks, "load_no int, mark date")
+
+
 def run_vendor_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of over an hour in which a vendor reported no trips."""
     staged = read_table(spark, data_dir, "staged_trips")
@@ -176,7 +186,8 @@ def run_vendor_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each later load's distances and amounts lie from those of the staged trips."""
-    return load_drift(with_rule_results(read_all_loads(spark, data_dir), read_codes(spark, data_dir)))
+    loads, codes = read_all_loads(spark, data_dir), read_codes(spark, data_dir)
+    return load_drift(with_rule_results(loads, codes))
 
 
 def run_load_change_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,4 +197,5 @@ def run_load_change_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_late_rows_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips and revenue that appending by the latest day leaves out of the fact table."""
-    return late_rows_missed(valid_trips(read_all_loads(spark, data_dir), read_codes(spark, data_dir)))
+    loads, codes = read_all_loads(spark, data_dir), read_codes(spark, data_dir)
+    return late_rows_missed(valid_trips(loads, codes))

@@ -11,6 +11,8 @@ from farelake.warehouse.identifiers import CONTENT_COLUMNS
 from farelake.warehouse.rules import read_valid_trips
 
 SAME_JOURNEY = ("vendor_id", *COORDINATES, "fare_amount")
+# The same columns for grouping. Spark sorts fastest when the first column varies most.
+_JOURNEY_BY_PLACE = (*reversed(COORDINATES), "fare_amount", "vendor_id")
 
 
 def duplicate_trip_keys(trips: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def near_duplicate_trips(trips: DataFrame, max_shift_seconds: int = 60) -> DataF
     """Chains of the same journey and fare whose pickup times differ, but only slightly."""
     pickups = trips.withColumn("second", clock.to_seconds(PICKUP))
     return (
-        bursts(pickups, SAME_JOURNEY, max_shift_seconds)
+        bursts(pickups, _JOURNEY_BY_PLACE, max_shift_seconds)
         .where("last_second > first_second")
         .select(
             *SAME_JOURNEY,

@@ -1,12 +1,15 @@
 """Audits of unfiltered staging: what the cleaning rules remove, and what the columns hold."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from farelake.functions import exact
 from farelake.operators.checksum import RowsUnaccounted
 from farelake.operators.joins import are_listed, is_orphan
-from farelake.schema import CLOCK_TIME, FIELDS, PICKUP, TRIP_COLUMNS
+from farelake.schema import PICKUP, TRIP_COLUMNS
 from farelake.sources.code_lists import CodeLists
 from farelake.sources.store import Store
 from farelake.sources.tables import read_codes, read_table
@@ -14,8 +17,6 @@ from farelake.warehouse.rules import RULE_NAMES, with_rule_results
 
 REJECTED_TABLE = "rejected_trips"
 
-NUMERIC_FIELDS = tuple(field for field in FIELDS if field.type not in (CLOCK_TIME, "string"))
-
 
 def rule_violation_counts(staged: DataFrame, codes: CodeLists) -> DataFrame:
     """For each cleaning rule, the rows that fail it, fail only it, fail it first, and remain."""
@@ -87,27 +88,29 @@ def orphan_codes(staged: DataFrame, codes: CodeLists) -> DataFrame:
 def staging_column_profile(staged: DataFrame) -> DataFrame:
     """Nulls, zeros, negatives, distinct values, range, mean and spread of each numeric column.
 
-    One scan counts each column's values; everything else is computed from those counts. Integers
-    and decimals keep separate columns until then, since one type for both needs over 64 bits.
+    One scan counts each column's values, as whole numbers of their last decimal place. Everything
+    else is computed from those counts.
     """
-    slots = (
-        f"{number}, cast(null as bigint), cast({field.name} as decimal(18,7))"
-        if field.type.startswith("decimal")
-        else f"{number}, cast({field.name} as bigint), cast(null as decimal(18,7))"
-        for number, field in enumerate(NUMERIC_FIELDS)
-    )
+    numeric = [field for field in staged.schema if isinstance(field.dataType, NumericType)]
+    scales = {field.name: getattr(field.dataType, "scale", 0) for field in numeric}
+    units = (exact.whole_units(name, scale) if scale else name for name, scale in scales.items())
     values = (
-        staged.selectExpr(f"stack({len(NUMERIC_FIELDS)}, {', '.join(slots)}) as (no, whole, part)")
-        .groupBy("no", "whole", "part")
+        staged.selectExpr(f"posexplode(array({', '.join(units)})) as (column_no, value)")
+        .groupBy("column_no", "value")
         .count()
-        .selectExpr("no", "cast(coalesce(whole, part) as decimal(28,7)) as value", "count")
     )
     filled = "sum(count) filter (where value is not null)"
-    means = values.groupBy("no").agg(F.expr(f"sum(double(value) * count) / {filled} as mean"))
-    names = F.lit([field.name for field in NUMERIC_FIELDS])
+    means = values.groupBy("column_no").agg(
+        F.expr(f"sum(double(value) * count) / {filled} as mean")
+    )
+    variance = f"try_divide(sum(pow(value - mean, 2) * count), {filled} - 1)"
+    column_no = F.col("column_no")
     return (
-        values.join(means, "no")
-        .groupBy(names[F.col("no")].alias("column_name"))
+        values.join(F.broadcast(means), "column_no")  # One row per column.
+        .groupBy(
+            F.lit(list(scales))[column_no].alias("column_name"),
+            F.lit([Decimal(10) ** -scale for scale in scales.values()])[column_no].alias("unit"),
+        )
         .agg(
             F.expr("sum(if(value is null, count, 0)) as null_count"),
             F.expr("sum(if(value = 0, count, 0)) as zero_count"),
@@ -116,10 +119,17 @@ def staging_column_profile(staged: DataFrame) -> DataFrame:
             F.expr("min(value) as min_value"),
             F.expr("max(value) as max_value"),
             F.expr("max(mean) as mean_value"),
-            F.expr(
-                f"sqrt(try_divide(sum(pow(value - mean, 2) * count), {filled} - 1)) as stddev_value"
-            ),
+            F.expr(f"sqrt({variance}) as stddev_value"),
+        )
+        .withColumns(
+            {
+                "min_value": F.expr("cast(min_value * unit as decimal(28,7))"),
+                "max_value": F.expr("cast(max_value * unit as decimal(28,7))"),
+                "mean_value": F.expr("mean_value * unit"),
+                "stddev_value": F.expr("stddev_value * unit"),
+            }
         )
+        .drop("unit")
     )
 
 

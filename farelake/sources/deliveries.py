@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import broadcast_if_small, is_small
-from farelake.sources.files import FileSystem
+from farelake.sources.files import FileSystem, without_wildcards
 from farelake.sources.scratch import materialize_measured, work_folder
 from farelake.sources.tables import read_table
 from farelake.sources.trip_csv import IS_HEADER, split_lines
 
 FILE_KEY = ("delivery", "file_name")
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 
 # The path of each file by delivery and file name, both in name order.
 Deliveries = dict[str, dict[str, str]]
@@ -89,6 +89,19 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
     return lay_out(read_table(spark, data_dir, "trip_file_lines"), work_folder(spark, "deliveries"))
 
 
+def find_deliveries(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The paths of the `*.csv` files in each subfolder that has any, by the subfolder's name."""
+    files, found = FileSystem(spark, folder), {}
+    for delivery in files.names(folder):
+        path = f"{folder}/{delivery}"
+        if files.has_match(f"{without_wildcards(path)}/*.csv"):
+            names = (name for name in files.names(path) if name.endswith(".csv"))
+            found[delivery] = [f"{path}/{name}" for name in names]
+    if not found:
+        raise FileNotFoundError(f"no subfolder of {folder} holds CSV files")
+    return found
+
+
 def with_file_key(rows: DataFrame) -> DataFrame:
     """Replace the `source_file` of laid-out rows by their `delivery` and `file_name`."""
 

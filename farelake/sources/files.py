@@ -33,6 +33,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether any path fits a pattern with wildcards."""
+        return bool(self._fs.globStatus(self._path(pattern)))
+
     def uri(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toUri().toString()
 
@@ -43,6 +47,10 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def modification_times(self, folder: str) -> dict[str, float]:
         """When each entry of a folder last changed, in seconds by the file system's clock."""
         entries = self._fs.listStatus(self._path(folder))

@@ -8,6 +8,8 @@ import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,10 +21,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if configured:
+    context = spark.sparkContext
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return configured
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if re.fullmatch(r"local(\[.*\])?", context.master):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
@@ -53,3 +55,13 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(frame.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def persisted(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame for the length of the block. It keeps its lineage and leaves no files."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()

@@ -25,7 +25,7 @@ from pyspark.sql.types import IntegerType
 from farelake.functions import clock
 from farelake.sources.files import SCAN_OPTIONS, FileSystem, without_wildcards
 from farelake.sources.records import empty_frame
-from farelake.sources.scratch import materialize_measured, work_folder
+from farelake.sources.scratch import work_folder
 
 Period = Literal["day", "month"]
 
@@ -55,11 +55,16 @@ class Partitioning(NamedTuple):
         day = F.col(self.column) if is_id else clock.date_id(self.column)
         return F.zeroifnull(day if self.period == "day" else (day / 100).cast("int"))
 
+    def found_in(self, rows: DataFrame) -> set[int]:
+        """The partitions that the rows fall in; at most one per day of the calendar."""
+        return {row[0] for row in rows.select(self.of_rows(rows)).distinct().collect()}
 
-def with_partitions(rows: DataFrame, partitioning: Partitioning) -> tuple[DataFrame, set[int]]:
-    """The rows, materialized, and the partitions that they fall in; at most one per day."""
-    rows, measured = materialize_measured(rows, found=F.collect_set(partitioning.of_rows(rows)))
-    return rows, set(measured["found"])
+
+class Written(NamedTuple):
+    """Rows that were just added to a table, as stored, and the partitions that they went to."""
+
+    rows: DataFrame
+    partitions: set[int]
 
 
 class Snapshot:
@@ -100,6 +105,10 @@ class Snapshot:
         """The table's rows, or only those of some partitions."""
         return self._load(table, self.folders(table, partitions))
 
+    def size(self, table: str, partition: int) -> int:
+        """The bytes in the files of one of the table's partitions."""
+        return sum(map(self.store.files.size, self.folders(table, [partition])))
+
     def file_counts(self, table: str) -> Counter:
         """The number of data files in each partition of a partitioned table."""
         folders = (file.split("/")[-2] for file in self.read(table).inputFiles())
@@ -148,6 +157,27 @@ class Transaction(Snapshot):
         """Take a table out of the store, if it is there."""
         self.tables.pop(table, None)
 
+    def drop_partitions(self, table: str, partitions: Collection[int]) -> None:
+        """Take the rows of some partitions out of a table."""
+        entry = self.require(table)
+        with self._lock:
+            folders = entry["folders"].items()
+            entry["folders"] = {folder: part for folder, part in folders if part not in partitions}
+
+    def append(
+        self, table: str, frame: DataFrame, partitioning: Partitioning | None = None
+    ) -> Written:
+        """Add the frame's rows. A missing table is created with `partitioning`."""
+        self.create(table, frame, partitioning)
+        entry = self.tables[table]
+        if dict(frame.dtypes) != entry["columns"]:
+            raise ValueError(f"{table} has columns {entry['columns']}, not {dict(frame.dtypes)}")
+        folders = self._write(table, frame.selectExpr(*entry["columns"]))
+        with self._lock:
+            entry["folders"] = entry["folders"] | folders
+        rows = self._load(table, [self._path(table, folder) for folder in folders])
+        return Written(rows, set(folders.values()) - {None})
+
     def replace(
         self,
         table: str,
@@ -155,29 +185,15 @@ class Transaction(Snapshot):
         partitioning: Partitioning | None = None,
         file_format: str = "parquet",
     ) -> None:
-        """Make the frame the table's whole content."""
+        """Make the frame the table's whole content. The frame may read the table."""
         self.drop(table)
         self.create(table, frame, partitioning, file_format)
-        self.replace_partitions(table, frame, ())
-
-    def append(
-        self, table: str, frame: DataFrame, partitioning: Partitioning | None = None
-    ) -> DataFrame:
-        """Add rows and return them as stored. A missing table is created with `partitioning`."""
-        self.create(table, frame, partitioning)
-        earlier = set(self.folders(table))
-        self.replace_partitions(table, frame, ())
-        return self._load(table, [path for path in self.folders(table) if path not in earlier])
+        self.append(table, frame)
 
     def replace_partitions(self, table: str, frame: DataFrame, partitions: Collection[int]) -> None:
         """Take the given partitions out of the table and add the frame's rows."""
-        entry = self.require(table)
-        if dict(frame.dtypes) != entry["columns"]:
-            raise ValueError(f"{table} has columns {entry['columns']}, not {dict(frame.dtypes)}")
-        written = self._write(table, frame.select(*entry["columns"]))
-        with self._lock:
-            kept = {path: part for path, part in entry["folders"].items() if part not in partitions}
-            entry["folders"] = kept | written
+        self.drop_partitions(table, partitions)
+        self.append(table, frame)
 
     def _write(self, table: str, frame: DataFrame) -> dict[str, int | None]:
         """Write the rows to a new folder and return its leaf folders with their partitions."""

@@ -1,6 +1,6 @@
 """Reading trip CSV files against the declared 19-field, all-text schema.
 
-Every reader here gives the same columns: the fields as text, and `malformed_line`, which holds the
+The trip readers give the same columns: the fields as text, and `malformed_line`, which holds the
 line if it has other than 19 fields. A path names a file, or a folder of parts of one file that each
 start with the header.
 """
@@ -62,6 +62,12 @@ def read_trip_files(spark: SparkSession, paths: Sequence[str], header: bool = Tr
     return _with_source(reader.csv(sorted(set(map(without_wildcards, paths))), header=header))
 
 
+def read_unknown_file(spark: SparkSession, path: str) -> DataFrame:
+    """Any CSV file as text under the names in its own header, to look at it before loading."""
+    rows = spark.read.csv(without_wildcards(path), header=True, escape='"')
+    return rows.select(F.lit(path).alias("source_file"), "*")
+
+
 def stream_trip_files(spark: SparkSession, landing: str) -> DataFrame:
     """The data lines of the files that arrive anywhere below a folder, as a stream."""
     reader = spark.readStream.schema(_SCHEMA).options(recursiveFileLookup=True, **_OPTIONS)
@@ -78,7 +84,8 @@ def split_lines(lines: DataFrame) -> DataFrame:
 def field_count(line: str) -> str:
     """SQL for the number of fields in a line. An unclosed quote ends with the line."""
     unquoted = rf"""regexp_replace({line}, '(^|,)"(?:[^"]++|"")*+"?', '$1')"""
-    return f"""regexp_count(if(contains({line}, '"'), {unquoted}, {line}), ',') + 1"""
+    all_commas = f"octet_length({line}) - octet_length(replace({line}, ','))"
+    return f"""if(contains({line}, '"'), regexp_count({unquoted}, ','), {all_commas}) + 1"""
 
 
 def paths_holding(
@@ -96,10 +103,12 @@ def paths_holding(
 
 def count_lines(spark: SparkSession, paths: Sequence[str]) -> dict[str, LineCount]:
     """Count the data lines of every file in one scan, without typing them."""
+    # Spark refuses a scan that reads `malformed_line` alone, so the row count mentions a field.
+    rows = F.count(RAW_COLUMNS[0]) + F.count_if(F.isnull(RAW_COLUMNS[0]))
     per_file = (
         read_trip_files(spark, paths)
         .groupBy("source_file")
-        .agg(F.expr("count(*) as rows"), F.expr("count(malformed_line) as malformed"))
+        .agg(rows.alias("rows"), F.count("malformed_line").alias("malformed"))
     )
     return {path: LineCount(**counts) for path, counts in _add_up(per_file, paths).items()}
 

@@ -9,7 +9,7 @@ from farelake.schema import PICKUP, TRIP_KEY, TRIP_KEY_BY_TIME
 from farelake.session import run_concurrently
 from farelake.sources.code_lists import CodeLists
 from farelake.sources.records import frame_of
-from farelake.sources.store import Partitioning, Snapshot, Transaction, with_partitions
+from farelake.sources.store import Partitioning, Snapshot, Transaction
 from farelake.sources.tables import read_codes, read_table
 from farelake.streaming.jobs import StreamJob
 from farelake.streaming.replay import feed_loads, feed_shuffled, replay
@@ -40,11 +40,11 @@ def _log_trips(change: Transaction, table: str, lines: DataFrame) -> DataFrame:
 
     Only the months that the lines fall in are read. Lines of other trips may come along.
     """
-    change.create(table, lines, _BY_MONTH)
-    lines, months = with_partitions(lines, _BY_MONTH)
-    earlier = narrow_to(change.read(table, months), lines, TRIP_KEY)
-    change.append(table, lines)
-    return lines.selectExpr("*", "true as is_new").union(earlier.selectExpr("*", "false"))
+    stamped = lines.withColumn("version", F.lit(change.version))
+    new, months = change.append(table, stamped, _BY_MONTH)
+    earlier = change.read(table, months).where(F.col("version") < change.version)
+    both = new.union(narrow_to(earlier, new, TRIP_KEY))
+    return both.withColumn("is_new", F.col("version") == change.version)
 
 
 def corrected_revenue(loads: DataFrame) -> StreamJob:
@@ -167,7 +167,7 @@ def lateness_report(tables: Snapshot) -> DataFrame:
         .agg(
             F.expr("coalesce(sum(on_time_trips), 0) as on_time_trips"),
             F.expr("coalesce(sum(late_trips), 0) as late_trips"),
-            exact.total("on_time_revenue").alias("on_time_revenue"),
+            exact.grand_total("on_time_revenue").alias("on_time_revenue"),
             exact.total("late_revenue").alias("late_revenue"),
         )
     )

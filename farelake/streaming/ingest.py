@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import exact
-from farelake.operators.joins import narrow_to, without_matches
+from farelake.operators.joins import narrow_to
 from farelake.plans.incremental import fact_partitioning
 from farelake.plans.quarantine import bad_lines, good_rows, screen_lines
 from farelake.plans.staging import STAGING_TABLE
-from farelake.schema import PICKUP, RAW_COLUMNS, TRIP_COLUMNS
+from farelake.schema import PICKUP, RAW_COLUMNS, TRIP_COLUMNS, TRIP_KEY
 from farelake.session import run_concurrently
 from farelake.sources.code_lists import CodeLists
 from farelake.sources.deliveries import FILE_KEY, with_file_key
-from farelake.sources.scratch import materialize
+from farelake.sources.scratch import persisted
 from farelake.sources.store import Partitioning, Transaction
 from farelake.sources.tables import read_codes, read_table
 from farelake.streaming.jobs import StreamJob
@@ -35,18 +35,18 @@ def file_ingest(lines: DataFrame) -> StreamJob:
     screened = screen_lines(lines.selectExpr("*", "true as header_ok", line_text), "source_file")
 
     def load(change: Transaction, batch: DataFrame) -> None:
-        batch = materialize(batch)
         per_file = batch.groupBy("source_file").agg(
             F.expr("count_if(reason is null) as staged_rows"),
             F.expr("count(reason) as quarantined_rows"),
             exact.total("total_amount", "reason is null").alias("sum_total_amount"),
         )
-        run_concurrently(
-            batch.sparkSession,
-            lambda: change.append(STAGING_TABLE, good_rows(batch)),
-            lambda: change.append(ARRIVAL_QUARANTINE_TABLE, bad_lines(batch)),
-            lambda: change.append(INGEST_LOG_TABLE, per_file),
-        )
+        with persisted(batch):
+            change.append(STAGING_TABLE, good_rows(batch))
+            run_concurrently(
+                batch.sparkSession,
+                lambda: change.append(ARRIVAL_QUARANTINE_TABLE, bad_lines(batch)),
+                lambda: change.append(INGEST_LOG_TABLE, per_file),
+            )
 
     return StreamJob("file_ingest", screened, load)
 
@@ -70,10 +70,17 @@ def dedup_trips(records: DataFrame, stored: DataFrame) -> StreamJob:
 
     def append(change: Transaction, batch: DataFrame) -> None:
         change.create(UNSEEN_TABLE, batch, by_month)
-        arrived, months = with_partitions(batch.distinct(), by_month)
-        history = stored.select(*TRIP_COLUMNS).union(change.read(UNSEEN_TABLE, months))
-        known = narrow_to(history, arrived, TRIP_COLUMNS).distinct()
-        change.append(UNSEEN_TABLE, without_matches(arrived, known, TRIP_COLUMNS))
+        with persisted(batch):
+            passed_on = change.read(UNSEEN_TABLE, by_month.found_in(batch))
+            known = narrow_to(stored.select(*TRIP_COLUMNS).union(passed_on), batch, TRIP_KEY)
+            unseen = (
+                known.withColumn("is_known", F.lit(True))
+                .union(batch.withColumn("is_known", F.lit(False)))
+                .groupBy(*TRIP_COLUMNS)
+                .agg(F.bool_or("is_known").alias("is_known"))
+                .where("not is_known")
+            )
+            change.append(UNSEEN_TABLE, unseen.drop("is_known"))
 
     return StreamJob("dedup_trips", records.select(*TRIP_COLUMNS), append)
 
@@ -88,7 +95,7 @@ def run_stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.sum("staged_rows").alias("staged_rows"),
             F.sum("quarantined_rows").alias("quarantined_rows"),
-            exact.total("sum_total_amount").alias("sum_total_amount"),
+            exact.grand_total("sum_total_amount").alias("sum_total_amount"),
         )
     )
 

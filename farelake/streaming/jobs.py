@@ -7,8 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.operators.joins import without_matches
-from farelake.sources.store import Partitioning, Store, Transaction, with_partitions
+from farelake.sources.scratch import persisted
+from farelake.sources.store import Partitioning, Store, Transaction
 
 BatchStep = Callable[[Transaction, DataFrame], object]
 
@@ -82,12 +82,13 @@ def replace_table(table: str) -> BatchStep:
 
 
 def upsert_into(table: str, key: Sequence[str], partitioning: Partitioning) -> BatchStep:
-    """A batch step that replaces rows by key, rewriting only the partitions that it touches."""
+    """A batch step that replaces rows by a never-null key, in the partitions that it touches."""
 
     def upsert(change: Transaction, batch: DataFrame) -> None:
         change.create(table, batch, partitioning)
-        batch, touched = with_partitions(batch, partitioning)
-        unchanged = without_matches(change.read(table, touched), batch, key)
-        change.replace_partitions(table, unchanged.unionByName(batch), touched)
+        with persisted(batch):
+            touched = partitioning.found_in(batch)
+            unchanged = change.read(table, touched).join(batch, list(key), "left_anti")
+            change.replace_partitions(table, unchanged.unionByName(batch), touched)
 
     return upsert

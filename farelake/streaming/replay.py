@@ -9,6 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.schema import PICKUP
 from farelake.sources.deliveries import lay_out
 from farelake.sources.files import SCAN_OPTIONS, FileSystem
 from farelake.sources.records import empty_frame
@@ -72,9 +73,9 @@ def feed_loads(spark: SparkSession, data_dir: str) -> Feed:
     return RowFeed(read_table(spark, data_dir, "trip_loads"), F.col("load_no"))
 
 
-def feed_shuffled(rows: DataFrame) -> Feed:
-    """All rows, dealt over the waves in no order of time."""
-    return RowFeed(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(WAVES)))
+def feed_shuffled(trips: DataFrame) -> Feed:
+    """All trips, dealt over the waves in no order of time."""
+    return RowFeed(trips, F.pmod(F.xxhash64(PICKUP), F.lit(WAVES)))
 
 
 def replay(job: StreamJob, *feeds: Feed) -> Snapshot:

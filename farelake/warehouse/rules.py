@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import clock
-from farelake.schema import DROPOFF, PICKUP
+from farelake.schema import DEGREES, DROPOFF, PICKUP
 from farelake.sources.code_lists import CodeLists
 from farelake.sources.tables import read_codes, read_table
 
@@ -18,13 +18,23 @@ SERVICE_AREA = {
     "latitude": (Decimal("40.5"), Decimal("40.9")),
 }
 
+
+def _degrees(bound: Decimal) -> str:
+    """SQL for a constant number of degrees that is quick to compare with.
+
+    Spark holds a decimal literal as a big number and converts each row's value to match it, which
+    takes a third of a scan. A decimal that is cast from seconds is held as a plain long.
+    """
+    return f"cast(interval '{bound}' second as {DEGREES})"
+
+
 # What a trip's own values must meet, in the order in which audits report the rules.
 VALUE_RULES = {
     "distance": "trip_distance > 0 and trip_distance < 100",
     "fare": "fare_amount > 0",
     "passengers": "passenger_count > 0",
     "coordinates": " and ".join(
-        f"{end}_{axis} >= {low} and {end}_{axis} <= {high}"
+        f"{end}_{axis} >= {_degrees(low)} and {end}_{axis} <= {_degrees(high)}"
         for end in ("pickup", "dropoff")
         for axis, (low, high) in SERVICE_AREA.items()
     ),
