@@ -53,7 +53,7 @@ def _with_signals(trips: DataFrame) -> DataFrame:
 
 
 def fit_norms(trips: DataFrame) -> DataFrame:
-    """Per rate code and distance band, the `<signal>_norm`: its three quartiles among the peers."""
+    """Per rate code and distance band, each `<signal>_median` and `<signal>_spread`."""
     signals = ", ".join(f"{name}_signal" for name in SIGNALS)
     quartiles = (
         _with_signals(trips)
@@ -68,12 +68,18 @@ def fit_norms(trips: DataFrame) -> DataFrame:
         )
     )
     of_rate = f"max(if(band = {_ANY_BAND}, norm, null)) over (partition by rate_code_id, pos)"
-    norms = (f"max(if(pos = {n}, norm, null)) as {name}_norm" for n, name in enumerate(SIGNALS))
+    spread = f"greatest((norm[2] - norm[0]) / {QUARTILE_SIGMAS}, {MIN_SPREAD})"
+    norms = (
+        F.expr(f"max(if(pos = {number}, {figure}, null)) as {name}_{figure}")
+        for number, name in enumerate(SIGNALS)
+        for figure in ("median", "spread")
+    )
     return (
         quartiles.withColumn("norm", F.expr(f"if(peers >= {MIN_PEERS}, norm, {of_rate})"))
         .where(f"band <> {_ANY_BAND}")
+        .selectExpr("*", "norm[1] as median", f"{spread} as spread")
         .groupBy("rate_code_id", "band")
-        .agg(*map(F.expr, norms))
+        .agg(*norms)
     )
 
 
@@ -82,11 +88,7 @@ def trip_anomaly_scores(trips: DataFrame) -> DataFrame:
 
     The `anomaly_score` is the length of the vector of z values. A null amount counts as normal.
     """
-
-    def z_value(name: str) -> str:
-        spread = f"greatest(({name}_norm[2] - {name}_norm[0]) / {QUARTILE_SIGMAS}, {MIN_SPREAD})"
-        return f"coalesce(({name}_signal - {name}_norm[1]) / {spread}, 0) as {name}_z"
-
+    z_values = (f"coalesce(({s}_signal - {s}_median) / {s}_spread, 0) as {s}_z" for s in SIGNALS)
     copied = ("vendor_id", PICKUP, DROPOFF, *COORDINATES, "rate_code_id", "trip_distance")
     amounts = ("fare_amount", "tip_amount", "total_amount")
     score = f"sqrt({' + '.join(f'{name}_z * {name}_z' for name in SIGNALS)})"
@@ -95,7 +97,7 @@ def trip_anomaly_scores(trips: DataFrame) -> DataFrame:
     return (
         _with_signals(trips)
         .join(broadcast_if_small(materialize(fit_norms(trips))), ["rate_code_id", "band"], "left")
-        .selectExpr(*copied, *amounts, *map(z_value, SIGNALS))
+        .selectExpr(*copied, *amounts, *z_values)
         .selectExpr("*", f"{score} as anomaly_score", f"case {largest} {causes} end as main_cause")
         .withColumn("is_suspect", F.col("anomaly_score") > SUSPECT_SCORE)
     )

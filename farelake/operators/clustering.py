@@ -41,7 +41,7 @@ def with_nearest(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     def distance(centre: Centre) -> str:
         return " + ".join(f"pow(point[{axis}] - {at!r}D, 2)" for axis, at in enumerate(centre))
 
-    distances = f"array({', '.join(map(distance, centres))}) as distances"
+    distances = f"cast(array({', '.join(map(distance, centres))}) as array<double>) as distances"
     return points.selectExpr("*", distances).selectExpr(
         *points.columns,
         "int(array_position(distances, array_min(distances))) - 1 as nearest",

@@ -7,7 +7,7 @@ from farelake.schema import DEGREES, LOAD_SCHEMA, RAW_SCHEMA, STAGING_SCHEMA
 from farelake.sources.code_lists import CODE_SCHEMAS, CodeLists
 from farelake.sources.files import SCAN_OPTIONS
 
-_CODE_TABLES = {
+CODE_TABLES = {
     "dim_vendor": "vendor_codes",
     "dim_payment_type": "payment_codes",
     "dim_rate_code": "rate_codes",
@@ -18,7 +18,7 @@ TABLE_SCHEMAS = {
     "trip_loads": LOAD_SCHEMA,
     "raw_trips": f"source_file string, {RAW_SCHEMA}",
     "trip_file_lines": "delivery string, file_name string, line_no bigint, line_text string",
-    **{table: CODE_SCHEMAS[dimension] for dimension, table in _CODE_TABLES.items()},
+    **{table: CODE_SCHEMAS[dimension] for dimension, table in CODE_TABLES.items()},
     "zone_shapes": (
         "zone_id bigint, zone_name string, borough string,"
         f" ring array<struct<longitude: {DEGREES}, latitude: {DEGREES}>>"
@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_codes(spark: SparkSession, data_dir: str) -> CodeLists:
     """The folder's three code lists."""
-    return CodeLists(lambda dimension: read_table(spark, data_dir, _CODE_TABLES[dimension]))
+    return CodeLists(lambda dimension: read_table(spark, data_dir, CODE_TABLES[dimension]))
 
 
 def read_all_loads(spark: SparkSession, data_dir: str) -> DataFrame:
