@@ -67,6 +67,15 @@ class Cursor(NamedTuple):
     dropoff_longitude: Decimal
     dropoff_latitude: Decimal
 
+    def __str__(self) -> str:
+        return ",".join(map(str, self))
+
+    @classmethod
+    def parse(cls, text: str) -> "Cursor":
+        """The inverse of `str`."""
+        date_id, time_id, *coordinates = text.split(",")
+        return cls(int(date_id), int(time_id), *map(Decimal, coordinates))
+
 
 class CursorPage(NamedTuple):
     """The rows of one page, and the cursor of the next page; `None` if this one is empty."""
@@ -244,7 +253,7 @@ def run_list_trip_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Noon on the last day of January, in the middle of the service area.
-DEFAULT_CURSOR = Cursor(20160131, 720, *map(Decimal, ("-74.05", "40.7", "-74.0", "40.7")))
+DEFAULT_CURSOR = Cursor.parse("20160131,720,-74.05,40.7,-74.0,40.7")
 
 
 def run_list_trips_keyset(

@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.analytics.listing import DEFAULT_PAGE_SIZE, PageRequest, list_trips
+from farelake.analytics import listing
 from farelake.analytics.reports import STANDING_REPORTS, standing_report, trip_measures
 from farelake.plans import build, staging
 from farelake.plans.backfill import backfill_days
@@ -124,12 +124,30 @@ def report(spark: SparkSession, options: Options) -> None:
 
 def trips(spark: SparkSession, options: Options) -> None:
     """Print a page of trips."""
-    request = PageRequest(*(getattr(options, field) for field in PageRequest._fields))
-    page = list_trips(_warehouse(spark, options).read(FACT_TABLE), request)
+    request = listing.PageRequest(*(getattr(options, name) for name in listing.PageRequest._fields))
+    page = listing.list_trips(_warehouse(spark, options).read(FACT_TABLE), request)
     items = [row.asDict() for row in page.items.collect()]
     _print({"limit": page.limit, "offset": page.offset, "count": page.row_count, "items": items})
 
 
+def trips_after(spark: SparkSession, options: Options) -> None:
+    """Print the page of trips after a cursor, and the cursor of the next page."""
+    fact = _warehouse(spark, options).read(FACT_TABLE)
+    page = listing.list_after(fact, options.cursor, options.limit)
+    _print_rows(page.items)
+    _print({"next_cursor": page.next_cursor and str(page.next_cursor)})
+
+
+def sql(spark: SparkSession, options: Options) -> None:
+    """Run a Spark SQL query on the stored tables and the views stg_trips and keyed_trips."""
+    tables = _warehouse(spark, options)
+    for table in tables.tables:
+        tables.read(table).createOrReplaceTempView(table)
+    if staging.STAGING_TABLE in tables:
+        build.define_views(tables.read(staging.STAGING_TABLE))
+    _print_rows(spark.sql(options.query))
+
+
 def dashboard(spark: SparkSession, options: Options) -> None:
     """Publish the five standing reports as JSON files."""
     published = refresh_dashboard(_warehouse(spark, options), Store(spark, options.output))
@@ -250,13 +268,20 @@ def _parser() -> argparse.ArgumentParser:
     add("name", choices=STANDING_REPORTS)
 
     add = command(trips)
-    add("--limit", type=int, default=DEFAULT_PAGE_SIZE)
+    add("--limit", type=int, default=listing.DEFAULT_PAGE_SIZE)
     add("--offset", type=int, default=0)
     add("--vendor-id", type=int)
     add("--payment-type-id", type=int)
     add("--pickup-date-from", type=int, metavar="YYYYMMDD")
     add("--pickup-date-to", type=int, metavar="YYYYMMDD")
 
+    add = command(trips_after)
+    add("--cursor", type=listing.Cursor.parse, help="the last next_cursor; without it, the first page")
+    add("--limit", type=int, default=listing.DEFAULT_PAGE_SIZE)
+
+    add = command(sql)
+    add("query")
+
     for publish in (dashboard, export):
         add = command(publish)
         add("--output", required=True)

@@ -68,7 +68,7 @@ def cell_profile_clusters(trips: DataFrame, clusters: int = 4, min_pickups: int
     assigned = with_nearest(profiles, centres)
     least_cells = assigned.groupBy("nearest").agg(F.min(F.struct(*grid.CELL))).collect()
     in_order = [nearest for nearest, _ in sorted(least_cells, key=lambda row: row[1])]
-    cluster_no = F.array_position(F.lit(in_order).cast("array<int>"), F.col("nearest")).cast("int")
+    cluster_no = F.array_position(F.lit(in_order).cast("array<int>"), assigned.nearest).cast("int")
     return assigned.select(*grid.CELL, "pickups", "peak_hour", cluster_no.alias("cluster_no"))
 
 

@@ -19,15 +19,18 @@ LOST_COLUMNS = "concat_ws(',', {})".format(
 )
 
 
-def with_types(raw: DataFrame, *carried: str) -> DataFrame:
-    """The `carried` columns, the 19 staging columns and a flag `lost_<column>` for each cast."""
+def with_types(raw: DataFrame, *carried: str, prefix: str = "") -> DataFrame:
+    """The `carried` columns, the 19 staging columns and a flag `lost_<column>` for each cast.
+
+    A `prefix` for the staging columns lets the text fields be carried along.
+    """
     numbers = (field.header for field in CAST_FIELDS if field.type != CLOCK_TIME)
     typed = {field: strict_cast(field.header, field.type, "is_plain") for field in FIELDS}
     # Repeating a cast within one projection makes Spark compile it once, as a method of its own.
     # In a single method, all casts together would be too long for the JVM to optimize.
     return raw.selectExpr("*", f"{are_plain(numbers)} as is_plain").selectExpr(
         *carried,
-        *(f"{value} as {field.name}" for field, value in typed.items()),
+        *(f"{value} as {prefix}{field.name}" for field, value in typed.items()),
         *(
             f"{typed[field]} is null and not {is_blank(field.header)} as lost_{field.name}"
             for field in CAST_FIELDS

@@ -22,7 +22,7 @@ from farelake.sources.deliveries import read_deliveries
 from farelake.sources.files import FileSystem
 from farelake.sources.records import frame_of
 from farelake.sources.store import ROWS_PER_FILE, Store
-from farelake.sources.trip_csv import count_lines, read_trip_files
+from farelake.sources.trip_csv import check_files, read_trip_files
 
 log = logging.getLogger(__name__)
 
@@ -97,20 +97,18 @@ def clean_files(
     """Replace the output with the typed rows of the files, or leave it as it is.
 
     Raises `MalformedRows` before anything is written, and `LostValues` before anything is
-    published. A delivery too large for `file_count` files of `ROWS_PER_FILE` rows gets more files
-    instead, and is written without a shuffle.
+    published. The output has at most `file_count` files, unless those would hold more than
+    `ROWS_PER_FILE` rows each.
     """
     if not paths:
         raise ValueError("a delivery needs at least one file")
     if missing := [path for path in paths if not FileSystem(output.spark, path).exists(path)]:
         raise FileNotFoundError(f"no such file: {', '.join(missing)}")
-    counts = count_lines(output.spark, paths).values()
-    if malformed := sum(lines.malformed for lines in counts):
+    checks = check_files(output.spark, paths).values()
+    if malformed := sum(check.malformed for check in checks):
         raise MalformedRows(malformed)
-    typed = read_typed(output.spark, paths)
-    needed = math.ceil(sum(lines.rows for lines in counts) / ROWS_PER_FILE)
-    sized = typed.coalesce(needed) if needed > file_count else typed.repartition(file_count)
-    audit = TypingAudit(sized)
+    needed = math.ceil(sum(check.rows for check in checks) / ROWS_PER_FILE)
+    audit = TypingAudit(_in_tasks(read_typed(output.spark, paths), max(file_count, needed)))
     with output.transaction() as change:
         change.replace(CLEAN_TABLE, audit.rows)
         checksum = audit.verify()
@@ -119,6 +117,12 @@ def clean_files(
     return CleanOutput(folder, checksum)
 
 
+def _in_tasks(rows: DataFrame, tasks: int) -> DataFrame:
+    """The rows in so many writing tasks. They are shuffled only if cores would idle otherwise."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks) if tasks < cores else rows.coalesce(tasks)
+
+
 def run_clean_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each delivery into an output of its own; one row each with its status and checksum."""
     deliveries = read_deliveries(spark, data_dir)

@@ -1,19 +1,22 @@
 """The monthly chain: clean a delivery, reload staging, extend the warehouse and test it.
 
 Every stage publishes all of its work or none, and gives the same tables when repeated. A stopped
-run is therefore simply started again.
+run is therefore simply started again. Cleaning doesn't depend on the warehouse, so later deliveries
+are cleaned while earlier ones load; each keeps its clean files for later backfills.
 """
 
 import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple, TypeVar
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.plans.build import build_star, check_star
-from farelake.plans.clean import DeliveryRefused, clean_files
+from farelake.plans.clean import CleanOutput, DeliveryRefused, clean_files
 from farelake.plans.staging import STAGING_TABLE, create_staging, reload_staging
+from farelake.session import run_concurrently, started_jobs
 from farelake.sources.code_lists import CodeLists
 from farelake.sources.deliveries import read_deliveries
 from farelake.sources.lease import only_active_run
@@ -65,23 +68,32 @@ def load_deliveries(
     delivery that an earlier run loaded is not loaded again, and its recorded result is returned.
     Failed data tests undo nothing.
     """
-    results = []
+
+    def clean(name: str) -> CleanOutput:
+        return _with_retry(retry_delay, clean_files, clean_output(store, name), deliveries[name])
+
     with only_active_run(store):
         create_staging(store)
         tables = store.snapshot()
-        recorded = delivery_results(tables)
+        results = delivery_results(tables)
+        loaded = {name for name, result in results.items() if result.status == "loaded"}
+        waiting = sorted(deliveries.keys() - loaded)
         state = WarehouseState(tables.read(STAGING_TABLE).count(), *_fact_state(tables))
-        for name, paths in sorted(deliveries.items()):
-            result = recorded.get(name, DeliveryResult(name, "refused", 0, *state))
-            if result.status != "loaded":
+        with started_jobs(store.spark, clean, waiting) as cleanings:
+            for name, cleaning in zip(waiting, cleanings, strict=True):
                 try:
-                    result = _load(store, name, paths, codes, state, retry_delay)
-                    state = result.state
+                    results[name] = _load(store, name, cleaning.result(), codes, state, retry_delay)
+                    state = results[name].state
                 except DeliveryRefused as error:
                     log.warning("refused delivery %s: %s", name, error)
-                _record(store, result)
-            results.append(result)
-    return results
+                    results.setdefault(name, DeliveryResult(name, "refused", 0, *state))
+                _record(store, results[name])
+    return [results[name] for name in sorted(deliveries)]
+
+
+def clean_output(store: Store, delivery: str) -> Store:
+    """Where a warehouse keeps the typed Parquet of one delivery."""
+    return Store(store.spark, f"{store.root}/clean/delivery={quote(delivery, safe='')}")
 
 
 def delivery_results(tables: Snapshot) -> dict[str, DeliveryResult]:
@@ -92,32 +104,36 @@ def delivery_results(tables: Snapshot) -> dict[str, DeliveryResult]:
 def _load(
     store: Store,
     name: str,
-    paths: Sequence[str],
+    cleaned: CleanOutput,
     codes: CodeLists,
     before: WarehouseState,
     retry_delay: float,
 ) -> DeliveryResult:
-    def stage(label: str, work: Callable[[], Result]) -> Result:
-        try:
-            return work()
-        except DeliveryRefused:
-            raise
-        except Exception:
-            log.exception("%s of %s failed; retrying once in %.0f s", label, name, retry_delay)
-            time.sleep(retry_delay)
-            return work()
-
-    cleaned = stage("cleaning", lambda: clean_files(store, paths))
-    staged = stage("staging", lambda: reload_staging(store, cleaned.folder))
+    staged = _with_retry(retry_delay, reload_staging, store, cleaned.folder)
     with store.transaction() as change:
         # Kept from the first attempt: a restart may find the delivery's rows already appended.
         started = change.notes.setdefault("fact_rows_before", {})
         rows_before = started.setdefault(name, before.fact_rows)
-    warehouse = stage("building", lambda: build_star(store, store.read(STAGING_TABLE), codes))
-    verdict = stage("testing", lambda: check_star(warehouse))
-    after = WarehouseState(staged.stored.row_count, *_fact_state(warehouse))
-    appended = after.fact_rows - rows_before
-    return DeliveryResult(name, "loaded", appended, *after, len(verdict.failures))
+    warehouse = _with_retry(retry_delay, build_star, store, store.read(STAGING_TABLE), codes)
+    verdict, (fact_rows, mark) = run_concurrently(
+        store.spark,
+        lambda: _with_retry(retry_delay, check_star, warehouse),
+        lambda: _with_retry(retry_delay, _fact_state, warehouse),
+    )
+    after = WarehouseState(staged.stored.row_count, fact_rows, mark)
+    return DeliveryResult(name, "loaded", fact_rows - rows_before, *after, len(verdict.failures))
+
+
+def _with_retry(delay: float, stage: Callable[..., Result], *arguments: object) -> Result:
+    """Run a stage, and once more after a delay if it fails. A refusal is final."""
+    try:
+        return stage(*arguments)
+    except DeliveryRefused:
+        raise
+    except Exception:
+        log.exception("%s failed; retrying once in %.0f s", stage.__name__, delay)
+        time.sleep(delay)
+        return stage(*arguments)
 
 
 def _record(store: Store, result: DeliveryResult) -> None:

@@ -1,8 +1,9 @@
 """Loading every good line of delivered files and setting the bad ones aside with their reason."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.csv_lines import field_count
 from farelake.operators.checksum import RowsUnaccounted
 from farelake.operators.typed_fields import LOST_COLUMNS, with_types
 from farelake.plans.clean import CLEAN_TABLE
@@ -12,15 +13,15 @@ from farelake.sources.deliveries import FILE_KEY, with_headers
 from farelake.sources.scratch import materialize_measured
 from farelake.sources.store import Store
 from farelake.sources.tables import read_table
-from farelake.sources.trip_csv import field_count, split_lines
+from farelake.sources.trip_csv import split_lines
 
 QUARANTINE_TABLE = "quarantined_lines"
 
 
-def screen_lines(raw: DataFrame, *carried: str) -> DataFrame:
+def screen_lines(raw: DataFrame, line_text: Column, *carried: str) -> DataFrame:
     """Type split lines and give each bad one the first `reason` that applies.
 
-    `raw` also has `header_ok` and `line_text`. The text is kept for bad lines only, and
+    `raw` also has `header_ok`. The `line_text` is evaluated and kept for bad lines only, and
     `lost_columns` is filled for the reason 'cast_loss' only.
     """
     reason = f"""
@@ -29,15 +30,16 @@ def screen_lines(raw: DataFrame, *carried: str) -> DataFrame:
              when {field_count("malformed_line")} < {len(FIELDS)} then 'short_row'
              else 'long_row' end"""
     return (
-        with_types(raw, *carried, "header_ok", "line_text", "malformed_line")
+        with_types(raw, *raw.columns, prefix="typed_")
         .withColumn("lost_columns", F.expr(LOST_COLUMNS))
         .withColumn("reason", F.expr(reason))
+        .withColumn("line_text", F.when(F.col("reason").isNotNull(), line_text))
         .selectExpr(
             *carried,
             "reason",
             "if(reason = 'cast_loss', lost_columns, null) as lost_columns",
-            "if(reason is null, null, line_text) as line_text",
-            *TRIP_COLUMNS,
+            "line_text",
+            *(f"typed_{name} as {name}" for name in TRIP_COLUMNS),
         )
     )
 
@@ -59,7 +61,8 @@ def ingest_with_quarantine(store: Store, lines: DataFrame) -> DataFrame:
     """
     data_lines = with_headers(lines).where("line_no > header_line and trim(line_text) <> ''")
     screened, measured = materialize_measured(
-        screen_lines(split_lines(data_lines), *FILE_KEY, "line_no"), data_lines=F.count("*")
+        screen_lines(split_lines(data_lines), F.col("line_text"), *FILE_KEY, "line_no"),
+        data_lines=F.count("*"),
     )
     with store.transaction() as change:
         run_concurrently(

@@ -11,13 +11,13 @@ from pyspark.sql.types import StructType
 from farelake.operators.checksum import CHECKSUM_SCHEMA, Checksum, checksum, checksum_columns
 from farelake.plans.clean import DeliveryRefused, LostValues, TypingAudit, clean_files, read_typed
 from farelake.schema import STAGING_SCHEMA, TRIP_COLUMNS
-from farelake.session import map_concurrently
+from farelake.session import map_concurrently, run_concurrently
 from farelake.sources.deliveries import read_deliveries
 from farelake.sources.files import FileSystem, without_wildcards
 from farelake.sources.records import frame_of
 from farelake.sources.store import Store
 from farelake.sources.tables import read_table
-from farelake.sources.trip_csv import count_lines, paths_holding
+from farelake.sources.trip_csv import check_files, paths_holding
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,8 @@ def reload_staging(store: Store, folder: str) -> Reconciliation:
         change.require(STAGING_TABLE)
         rows = read_clean_folders(store.spark, [folder])
         change.replace(STAGING_TABLE, rows)
-    result = Reconciliation(rows.count(), checksum(store.read(STAGING_TABLE)))
+    stored = change.read(STAGING_TABLE)
+    result = Reconciliation(*run_concurrently(store.spark, rows.count, lambda: checksum(stored)))
     if not result.counts_match:
         log.warning("sent %d rows but staging holds %d", result.rows_sent, result.stored.row_count)
     return result
@@ -89,19 +90,19 @@ def append_csv_files(store: Store, paths: Sequence[str]) -> AppendReport:
     """
     spark = store.spark
     store.snapshot().require(STAGING_TABLE)
-    counts = count_lines(spark, [path for path in paths if FileSystem(spark, path).exists(path)])
-    well_formed = list(takewhile(lambda path: not counts[path].malformed, counts))
+    checks = check_files(spark, [path for path in paths if FileSystem(spark, path).exists(path)])
+    well_formed = list(takewhile(lambda path: not checks[path].malformed, checks))
     loaded = _append_until_loss(store, well_formed)
 
     outcomes = dict.fromkeys(paths, FileOutcome("not_reached"))
     for path in outcomes:
-        if path not in counts:
+        if path not in checks:
             log.warning("skipped %s: no such file", path)
             outcomes[path] = FileOutcome("missing")
         elif path in loaded:
-            outcomes[path] = FileOutcome("loaded", counts[path].rows)
+            outcomes[path] = FileOutcome("loaded", checks[path].rows)
         else:
-            fault = "rows without 19 fields" if counts[path].malformed else "values of a wrong type"
+            fault = "rows without 19 fields" if checks[path].malformed else "values of a wrong type"
             log.warning("stopped at %s: it has %s", path, fault)
             outcomes[path] = FileOutcome("failed")
             break

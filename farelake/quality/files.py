@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import casts
+from farelake.functions.csv_lines import field_count
 from farelake.operators.typed_fields import CAST_COLUMNS, LOST_VALUES, with_types
 from farelake.schema import CLOCK_TIME, FIELDS, TRIP_COLUMNS
 from farelake.sources.deliveries import FILE_KEY, read_deliveries, with_file_key, with_headers
 from farelake.sources.tables import read_table
-from farelake.sources.trip_csv import field_count, read_strictly
+from farelake.sources.trip_csv import read_strictly
 
 PREVIEW_ROWS = 5
 

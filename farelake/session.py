@@ -1,8 +1,9 @@
 """Starting a Spark session and running independent jobs side by side on it."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,18 +23,42 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-def map_concurrently(
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the user hasn't chosen, for the length of the block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+@contextmanager
+def started_jobs(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run `job` for each item, several at a time, so that small jobs don't leave the cluster idle.
+) -> Iterator[list[Future[Result]]]:
+    """Start `job` for each item, several at a time, so that small jobs don't leave cores idle.
 
-    Results keep the order of `items`. The Spark jobs stay in the caller's job group.
+    The Spark jobs stay in the caller's job group. Those not begun when the block ends are dropped.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
+    try:
+        yield [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def map_concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """The results of `started_jobs`, in the order of the items."""
+    with started_jobs(spark, job, items) as futures:
         return [future.result() for future in futures]
 
 
-def run_concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> None:
-    """Run independent jobs side by side and wait for them all."""
-    map_concurrently(spark, lambda job: job(), jobs)
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Run independent jobs side by side and return their results."""
+    return map_concurrently(spark, lambda job: job(), jobs)

@@ -12,11 +12,11 @@ from urllib.parse import unquote, unquote_plus
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.csv_lines import is_header
 from farelake.operators.joins import broadcast_if_small, is_small
 from farelake.sources.files import FileSystem, without_wildcards
 from farelake.sources.scratch import materialize_measured, work_folder
 from farelake.sources.tables import read_table
-from farelake.sources.trip_csv import IS_HEADER, split_lines
 
 FILE_KEY = ("delivery", "file_name")
 LINES_PER_PART = 250_000
@@ -32,8 +32,8 @@ def with_headers(lines: DataFrame) -> DataFrame:
     """Add each file's `header_line` number and `header_ok`: whether it names the trip fields."""
     first_lines = lines.groupBy(*FILE_KEY).agg(F.min("line_no").alias("line_no"))
     headers, are_few = _fetch(lines, first_lines)
-    verdicts = split_lines(headers).selectExpr(
-        *FILE_KEY, "line_no as header_line", f"{IS_HEADER} as header_ok"
+    verdicts = headers.selectExpr(
+        *FILE_KEY, "line_no as header_line", f"{is_header('line_text')} as header_ok"
     )
     return lines.join(F.broadcast(verdicts) if are_few else verdicts, list(FILE_KEY))
 

@@ -6,15 +6,15 @@ start with the header.
 """
 
 import logging
-from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import PurePosixPath
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions import csv_lines
 from farelake.schema import RAW_COLUMNS, RAW_SCHEMA
 from farelake.sources.files import to_uris, without_wildcards
 from farelake.sources.records import frame_of
@@ -31,17 +31,13 @@ _OPTIONS = {
     "columnPruning": "false",
 }
 
-# Whether a row's fields are the declared names, in any case.
-IS_HEADER = "malformed_line is null and " + " and ".join(
-    f"lower({column}) <=> '{column}'" for column in RAW_COLUMNS
-)
 
+class FileCheck(NamedTuple):
+    """A file's data lines, those among them without 19 fields, and whether its header fits."""
 
-class LineCount(NamedTuple):
-    """A file's number of data lines, and of those among them that have other than 19 fields."""
-
-    rows: int = 0
-    malformed: int = 0
+    rows: int
+    malformed: int
+    header_ok: bool
 
 
 class StrictRead(NamedTuple):
@@ -51,15 +47,12 @@ class StrictRead(NamedTuple):
     refused: dict[str, str]
 
 
-def read_trip_files(spark: SparkSession, paths: Sequence[str], header: bool = True) -> DataFrame:
-    """The lines of exactly these files, with their `source_file`. Blank lines are skipped.
-
-    Each file's header is skipped unchecked; with `header=False` it is returned as a row.
-    """
+def read_trip_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The data lines of exactly these files, with their `source_file`. Headers are not checked."""
     if not paths:
         return frame_of(spark, [], f"source_file string, {_SCHEMA}")
     reader = spark.read.schema(_SCHEMA).options(recursiveFileLookup=True, **_OPTIONS)
-    return _with_source(reader.csv(sorted(set(map(without_wildcards, paths))), header=header))
+    return _with_source(reader.csv(_literally(paths), header=True))
 
 
 def read_unknown_file(spark: SparkSession, path: str) -> DataFrame:
@@ -81,11 +74,10 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return _close_last_quote(lines.select("*", fields))
 
 
-def field_count(line: str) -> str:
-    """SQL for the number of fields in a line. An unclosed quote ends with the line."""
-    unquoted = rf"""regexp_replace({line}, '(^|,)"(?:[^"]++|"")*+"?', '$1')"""
-    all_commas = f"octet_length({line}) - octet_length(replace({line}, ','))"
-    return f"""if(contains({line}, '"'), regexp_count({unquoted}, ','), {all_commas}) + 1"""
+def joined_fields() -> Column:
+    """A row's line of text, put together again from its fields unless it was kept as malformed."""
+    as_read = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    return F.coalesce("malformed_line", F.to_csv(F.struct(*RAW_COLUMNS), as_read))
 
 
 def paths_holding(
@@ -101,16 +93,21 @@ def paths_holding(
     return {source_file: holder(source_file) for source_file in source_files}
 
 
-def count_lines(spark: SparkSession, paths: Sequence[str]) -> dict[str, LineCount]:
-    """Count the data lines of every file in one scan, without typing them."""
-    # Spark refuses a scan that reads `malformed_line` alone, so the row count mentions a field.
-    rows = F.count(RAW_COLUMNS[0]) + F.count_if(F.isnull(RAW_COLUMNS[0]))
-    per_file = (
-        read_trip_files(spark, paths)
-        .groupBy("source_file")
-        .agg(rows.alias("rows"), F.count("malformed_line").alias("malformed"))
-    )
-    return {path: LineCount(**counts) for path, counts in _add_up(per_file, paths).items()}
+def check_files(spark: SparkSession, paths: Sequence[str]) -> dict[str, FileCheck]:
+    """Check the structure of all files in one scan, which is quick because it splits no line."""
+    found = _check_parts(spark, paths).collect() if paths else []
+    holders = paths_holding(spark, (part.source_file for part in found), paths)
+    parts_by_path: dict[str, list[Row]] = {path: [] for path in paths}
+    for part in found:
+        parts_by_path[holders[part.source_file]].append(part)
+    return {
+        path: FileCheck(
+            rows=sum(part.rows for part in parts),
+            malformed=sum(part.malformed for part in parts),
+            header_ok=bool(parts) and all(part.header_ok for part in parts),
+        )
+        for path, parts in parts_by_path.items()
+    }
 
 
 def read_strictly(spark: SparkSession, paths: Sequence[str]) -> StrictRead:
@@ -118,41 +115,40 @@ def read_strictly(spark: SparkSession, paths: Sequence[str]) -> StrictRead:
 
     The verdict comes from a scan of its own, so it doesn't depend on the columns used later.
     """
-    per_file = (
-        read_trip_files(spark, paths, header=False)
-        .selectExpr(
-            "source_file",
-            "malformed_line",
-            f"{IS_HEADER} as is_header",
-            "if(input_file_block_start() = 0, monotonically_increasing_id(), null) as position",
-        )
-        .groupBy("source_file")
-        .agg(
-            F.expr("cast(not min_by(is_header, position) as int) as wrong_headers"),
-            F.expr("count(malformed_line) as malformed_rows"),
-        )
-    )
     refused = {}
-    for path, faults in _add_up(per_file, paths).items():
-        if not faults or faults["wrong_headers"]:
+    for path, check in check_files(spark, paths).items():
+        if not check.header_ok:
             refused[path] = "its first line does not name the 19 trip fields in order"
-        elif faults["malformed_rows"]:
-            refused[path] = f"{faults['malformed_rows']} lines do not have 19 fields"
+        elif check.malformed:
+            refused[path] = f"{check.malformed} lines do not have 19 fields"
     for path, reason in refused.items():
         log.warning("refused %s: %s", path, reason)
     accepted = read_trip_files(spark, [path for path in paths if path not in refused])
     return StrictRead(accepted.drop("malformed_line"), refused)
 
 
-def _add_up(per_file: DataFrame, paths: Sequence[str]) -> dict[str, Counter]:
-    """Collect a frame of counts per `source_file`, adding up the parts of each listed path."""
-    parts = {row.source_file: row.asDict() for row in per_file.collect()}
-    holders = paths_holding(per_file.sparkSession, parts, paths)
-    totals: dict[str, Counter] = {path: Counter() for path in paths}
-    for counts in parts.values():
-        path = holders[counts.pop("source_file")]
-        totals[path].update(counts)
-    return totals
+def _check_parts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The figures of `FileCheck` per `source_file`, whose first split starts with the header."""
+    return (
+        spark.read.text(_literally(paths), recursiveFileLookup=True)
+        .where("trim(value) <> ''")
+        .selectExpr(
+            "_metadata.file_path as source_file",
+            "if(_metadata.file_block_start = 0, monotonically_increasing_id(), null) as position",
+            f"int({csv_lines.field_count('value')} <> {len(RAW_COLUMNS)}) as malformed",
+            f"{csv_lines.is_header('value')} as is_header",
+        )
+        .groupBy("source_file")
+        .agg(
+            F.expr("count(*) - 1 as rows"),
+            F.expr("sum(malformed) - min_by(malformed, position) as malformed"),
+            F.expr("min_by(is_header, position) as header_ok"),
+        )
+    )
+
+
+def _literally(paths: Sequence[str]) -> list[str]:
+    return sorted(set(map(without_wildcards, paths)))
 
 
 def _location(uri: str) -> PurePosixPath:

@@ -8,13 +8,14 @@ from farelake.operators.joins import narrow_to
 from farelake.plans.incremental import fact_partitioning
 from farelake.plans.quarantine import bad_lines, good_rows, screen_lines
 from farelake.plans.staging import STAGING_TABLE
-from farelake.schema import PICKUP, RAW_COLUMNS, TRIP_COLUMNS, TRIP_KEY
+from farelake.schema import PICKUP, TRIP_COLUMNS, TRIP_KEY
 from farelake.session import run_concurrently
 from farelake.sources.code_lists import CodeLists
 from farelake.sources.deliveries import FILE_KEY, with_file_key
 from farelake.sources.scratch import persisted
 from farelake.sources.store import Partitioning, Transaction
 from farelake.sources.tables import read_codes, read_table
+from farelake.sources.trip_csv import joined_fields
 from farelake.streaming.jobs import StreamJob
 from farelake.streaming.replay import FileFeed, feed_loads, replay
 from farelake.warehouse.fact import as_fact_rows
@@ -31,8 +32,8 @@ def file_ingest(lines: DataFrame) -> StreamJob:
 
     All three tables change in one commit. Headers are not checked.
     """
-    line_text = f"coalesce(malformed_line, to_csv(struct({', '.join(RAW_COLUMNS)}))) as line_text"
-    screened = screen_lines(lines.selectExpr("*", "true as header_ok", line_text), "source_file")
+    unchecked = lines.withColumn("header_ok", F.lit(True))
+    screened = screen_lines(unchecked, joined_fields(), "source_file")
 
     def load(change: Transaction, batch: DataFrame) -> None:
         per_file = batch.groupBy("source_file").agg(

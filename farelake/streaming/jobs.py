@@ -1,12 +1,12 @@
 """Running a stream into a store so that every batch counts exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from farelake.session import session_settings
 from farelake.sources.scratch import persisted
 from farelake.sources.store import Partitioning, Store, Transaction
 
@@ -49,7 +49,8 @@ class StreamJob:
             .trigger(**trigger)
         )
         renames = _PLAIN_RENAMES if store.files.uri(store.root).startswith("file:") else {}
-        with _session_settings(self.stream.sparkSession, {**renames, **self.settings}):
+        # A starting stream keeps a copy of the session's settings.
+        with session_settings(self.stream.sparkSession, {**renames, **self.settings}):
             return writer.start()
 
     def commit_batch(self, store: Store, batch: DataFrame, number: int) -> None:
@@ -63,19 +64,6 @@ class StreamJob:
                 batch.write.format("noop").mode("append").save()
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user hasn't chosen. A starting stream keeps a copy of them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def replace_table(table: str) -> BatchStep:
     """A batch step for a stream that gives its whole result every time."""
     return lambda change, batch: change.replace(table, batch)

@@ -130,16 +130,16 @@ class Killed(BaseException):
 
 
 @contextmanager
-def killed_at_commit(number: int = 1) -> Iterator[None]:
+def killed_at_commit(store: Store, number: int = 1) -> Iterator[None]:
     """Expect the block to be killed at that commit, with its files written but not published."""
-    commit, attempts = Store.commit, []
+    commit, attempts = store.commit, []
 
-    def commit_or_die(store, change):
+    def commit_or_die(change):
         attempts.append(change)
         if len(attempts) == number:
             raise Killed
-        commit(store, change)
+        commit(change)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Killed):
-        patch.setattr(Store, "commit", commit_or_die)
+        patch.setattr(store, "commit", commit_or_die)
         yield

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
     session = get_session(
         {
             "spark.master": "local[*]",
+            "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

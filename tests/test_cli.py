@@ -1,4 +1,4 @@
-"""The command line, from CSV files to reports."""
+"""The command line, from CSV files to reports. Faulty lines are made up for the tests."""
 
 import json
 from pathlib import Path
@@ -40,6 +40,12 @@ def test_step_by_step_from_files_to_reports(farelake, warehouse, tmp_path):
     assert farelake("report", warehouse, "revenue_by_hour") == [noon]
     (page,) = farelake("trips", warehouse, "--payment-type-id", 2, "--offset", 1)
     assert (page["limit"], page["count"], page["items"][0]["payment_type_id"]) == (50, 1, 2)
+    *items, end = farelake("trips-after", warehouse, "--limit", 1)
+    assert len(items) == 4
+    after = farelake("trips-after", warehouse, "--cursor", end["next_cursor"])
+    assert after == [{"next_cursor": None}]
+    first_name = "select min(payment_name) as name from keyed_trips natural join dim_payment_type"
+    assert farelake("sql", warehouse, first_name) == [{"name": "Cash"}]
     assert len(farelake("dashboard", warehouse, "--output", tmp_path / "out")[0]) == 5
     (exported,) = farelake("export", warehouse, "--output", tmp_path / "out")
     assert list(Path(exported["folder"]).glob("*.parquet"))

@@ -7,6 +7,7 @@ import pytest
 
 from farelake.functions import casts, clock, exact, grid
 from farelake.schema import AMOUNT, CLOCK_TIME, PICKUP
+from farelake.session import session_settings
 from farelake.sources.records import frame_of
 from tests.builders import frame, trip
 
@@ -41,9 +42,8 @@ CASTS = {
 
 @pytest.fixture(params=["true", "false"])
 def any_ansi_mode(request, spark):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield
-    spark.conf.unset("spark.sql.ansi.enabled")
+    with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
+        yield
 
 
 @pytest.mark.usefixtures("any_ansi_mode")

@@ -1,17 +1,21 @@
 """From CSV files to clean Parquet and to staging."""
 
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from farelake.functions.csv_lines import field_count
 from farelake.plans import clean, staging
 from farelake.plans.quarantine import ingest_with_quarantine
+from farelake.session import session_settings
+from farelake.sources.records import frame_of
 from farelake.sources.store import MissingTable
 from farelake.sources.tables import TABLE_SCHEMAS
-from farelake.sources.trip_csv import read_strictly
+from farelake.sources.trip_csv import check_files, read_strictly, split_lines
 from tests.builders import HEADER, frame, killed_at_commit, line, trip, write_csv
 from tests.comparison import bag, column
 from tests.odd_rows import ODD_TRIPS
@@ -78,13 +82,27 @@ def test_strict_reading_names_each_refused_file_whatever_is_used_later(spark, tm
     assert "19 fields" in refused[short] and "first line" in refused[other]
 
 
+def test_counting_fields_agrees_with_splitting_them_however_quotes_are_placed(spark):
+    starts = ("".join(text) for size in range(7) for text in product('a," ', repeat=size))
+    texts = [start + ",1" * more for start in starts for more in (16, 17, 18)]
+    split = split_lines(frame_of(spark, zip(texts), "line_text string").repartition(8))
+    disputed = split.where(f"({field_count('line_text')} = 19) <> (malformed_line is null)")
+    assert column(disputed, "line_text") == []
+
+
+def test_a_file_read_in_several_splits_has_one_header(spark, tmp_path):
+    path = write_csv(tmp_path / "a.csv", *[line()] * 50, SHORT_LINE, header="too,short")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert check_files(spark, [path]) == {path: (51, 1, False)}
+
+
 def test_a_stopped_reload_keeps_the_old_rows_and_a_rerun_replaces_them(spark, staged, tmp_path):
     staged.publish(staging.STAGING_TABLE, frame(spark, [trip(vendor_id=9)]))
     folder = tmp_path / "clean"
     rows = frame(spark, [trip(), trip()])
     rows.select(*reversed(rows.columns)).write.parquet(str(folder))
     (folder / "notes.txt").write_text("not data")
-    with killed_at_commit():
+    with killed_at_commit(staged):
         staging.reload_staging(staged, str(folder))
     assert column(staged.read(staging.STAGING_TABLE), "vendor_id") == [9]
     for _ in range(2):

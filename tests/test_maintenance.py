@@ -34,7 +34,7 @@ def test_merges_add_correct_annul_and_bring_back_trips(spark, store, codes, rewr
         trip(vendor_id=2, fare_amount=0),
         trip(vendor_id=3),
     )
-    with killed_at_commit():
+    with killed_at_commit(store):
         merged(1, *changes)
     assert merged(1, *changes) == merged(1, *changes) == {(1, 1, 5): 1, (3, 1, 12): 1}
     back = merged(2, trip(vendor_id=2), trip(vendor_id=3, passenger_count=0))
@@ -49,7 +49,7 @@ def test_a_backfill_replaces_its_days_and_no_others(spark, store, codes, period)
     before = build_star(store, frame(spark, stored), codes, period=period)
     late = [trip(at) for at in ("2016-02-21 10:00", "2016-03-03 23:59:59", "2016-03-04")]
     received = frame(spark, [stored[2], stored[2], *late])
-    with killed_at_commit():
+    with killed_at_commit(store):
         backfill_days(store, received, codes, 20160222, 20160303)
     assert store.read(FACT_TABLE).count() == len(stored)
     for _ in range(2):
@@ -72,7 +72,7 @@ def fragmented(spark, store, codes):
 
 def test_compaction_keeps_every_row_and_then_has_nothing_to_do(fragmented):
     before = bag(fragmented.read(FACT_TABLE))
-    with killed_at_commit():
+    with killed_at_commit(fragmented):
         compaction.compact_table(fragmented, FACT_TABLE)
     assert bag(fragmented.read(FACT_TABLE)) == before
     rewritten = compaction.compact_table(fragmented, FACT_TABLE)
@@ -110,7 +110,7 @@ def test_compacted_months_hold_the_valid_rows_of_all_loads(spark, tmp_path):
 def test_a_load_offered_twice_counts_once_in_the_summary(spark, store, codes):
     first, late = frame(spark, [trip(tip_amount=1)]), frame(spark, [trip(tip_amount=0.01)])
     assert summaries.add_to_summary(store, 1, first, codes)
-    with killed_at_commit():
+    with killed_at_commit(store):
         summaries.add_to_summary(store, 2, late, codes)
     assert summaries.add_to_summary(store, 2, late, codes)
     assert not summaries.add_to_summary(store, 1, first, codes)

@@ -33,9 +33,9 @@ def failing(monkeypatch, stage: str, times: int) -> None:
     monkeypatch.setattr(monthly, stage, fail_first)
 
 
-@pytest.mark.parametrize("commit", [4, 6, 7], ids=["staging", "building", "recording"])
+@pytest.mark.parametrize("commit", [3, 5, 6], ids=["staging", "building", "recording"])
 def test_a_restart_gives_the_result_of_an_unbroken_run(store, deliveries, codes, commit):
-    with killed_at_commit(commit):
+    with killed_at_commit(store, commit):
         monthly.load_deliveries(store, deliveries, codes)
     assert monthly.load_deliveries(store, deliveries, codes) == [REFUSED, LOADED]
     assert column(store.read(FACT_TABLE), "pickup_date_id") == [20160115, 20160131]

@@ -7,6 +7,7 @@ import pytest
 
 from farelake.geo.zones import with_zones
 from farelake.operators import joins, ordering
+from farelake.session import session_settings
 from farelake.sources.records import frame_of
 from farelake.sources.tables import TABLE_SCHEMAS
 from tests.builders import frame, trip
@@ -24,12 +25,9 @@ def test_percentiles_across_buckets_match_a_sorted_list(spark):
 
 def test_a_mass_of_equal_rows_is_numbered_by_several_tasks(spark):
     rows = spark.range(0, 6000, numPartitions=8).selectExpr("if(id % 3 = 0, id, 7) as value")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranges = ordering.with_sorted_ranges(rows, ["value"])
         numbered = sorted(ordering.with_row_numbers(rows, ["value"], "number").collect())
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert max(column(ranges.groupBy("range_no").count(), "count")) < 1500
     assert numbered == list(enumerate(column(rows, "value"), 1))
 

@@ -36,8 +36,8 @@ def test_a_failed_block_publishes_nothing_and_takes_back_its_own_files(spark, st
 
 
 def test_files_of_a_killed_job_are_never_read_and_are_listed_for_expiry(spark, store):
-    with killed_at_commit():
-        Store(spark, store.root).publish("a", spark.range(5))
+    with killed_at_commit(store):
+        store.publish("a", spark.range(5))
     assert column(store.publish("a", spark.range(2)), "id") == [0, 1]
     assert len(store.unused_folders()) == 1
 

@@ -124,7 +124,7 @@ def test_the_dashboard_holds_each_report_in_its_own_order(warehouse, store):
 def test_later_builds_append_only_new_days_and_survive_a_stop(spark, store, codes):
     build_star(store, frame(spark, [trip("2016-01-10"), trip("2016-01-31")]), codes)
     february = frame(spark, [trip("2016-01-31 23:59:59"), trip("2016-02-01"), trip("2016-02-01")])
-    with killed_at_commit():
+    with killed_at_commit(store):
         build_star(store, february, codes)
     assert high_water_mark(store.snapshot()) == 20160131
     for _ in range(2):
@@ -141,7 +141,7 @@ def test_a_full_refresh_replaces_fact_and_calendar_together(spark, store, codes)
 
     build_star(store, frame(spark, [trip("2016-03-01")]), codes)
     staged = frame(spark, [trip("2016-01-01"), trip("2016-01-02", fare_amount=0)])
-    with killed_at_commit():
+    with killed_at_commit(store):
         build_star(store, staged, codes, full_refresh=True)
     assert days() == ([20160301], [20160301])
     build_star(store, staged, codes, full_refresh=True)
