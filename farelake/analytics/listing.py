@@ -15,7 +15,7 @@ from farelake.operators.joins import broadcast_if_small
 from farelake.operators.ordering import with_running_sums, with_sorted_ranges
 from farelake.schema import FACT_COLUMNS
 from farelake.sources.records import frame_of
-from farelake.sources.scratch import materialize
+from farelake.sources.scratch import materialize, materialize_measured
 from farelake.sources.tables import TABLE_SCHEMAS, read_codes, read_table
 from farelake.warehouse.fact import fact_trips, picked_up_from, run_fact_trips
 
@@ -24,10 +24,15 @@ log = logging.getLogger(__name__)
 DEFAULT_PAGE_SIZE = 50
 MAX_PAGE_SIZE = 500
 
+# If the minutes of one page hold more trips than this, several tasks share their ranking.
+MAX_TRIPS_RANKED_TOGETHER = 100_000
+
 _BAD_LIMIT = f"the limit must be between 1 and {MAX_PAGE_SIZE}"
 _BAD_OFFSET = "the offset must not be negative"
 
 _DAY, _MINUTE = "pickup_date_id", "pickup_time_id"
+_FILTERS = ("vendor_id", "payment_type_id")
+_IS_WANTED = " and ".join(f"(wanted.{code} is null or wanted.{code} = {code})" for code in _FILTERS)
 
 
 class PageRequest(NamedTuple):
@@ -87,80 +92,93 @@ class CursorPage(NamedTuple):
 def answer_requests(fact: DataFrame, requests: DataFrame) -> Answers:
     """Answer any number of page requests, at any depth, with two scans and no sort of the table.
 
-    The first scan counts trips per minute, which shows the minutes that each page falls in. The
-    second fetches only those. A request out of range gets a `refusal` and no items.
+    The first scan counts trips per minute, which shows the days and then the minutes that each
+    page falls in. The second fetches only those. A request out of range gets a `refusal` instead.
     """
     requests = requests.selectExpr(
         "request_id",
         f"coalesce(page_limit, {DEFAULT_PAGE_SIZE}) as page_limit",
         "coalesce(page_offset, 0) as page_offset",
-        "struct(vendor_id, payment_type_id) as wanted",
+        f"struct({', '.join(_FILTERS)}) as wanted",
         "pickup_date_from",
         "pickup_date_to",
         f"""case when page_limit < 1 or page_limit > {MAX_PAGE_SIZE} then '{_BAD_LIMIT}'
                  when page_offset < 0 then '{_BAD_OFFSET}' end as refusal""",
     )
-    minutes = materialize(_page_minutes(fact, requests.where("refusal is null")))
-    counts = minutes.select("request_id", "page_count").distinct()
+    counts = materialize(fact.groupBy(_DAY, _MINUTE, *_FILTERS).count())
+    minutes, measured = materialize_measured(
+        _page_minutes(counts, _page_days(counts, requests.where("refusal is null"))),
+        days=F.collect_set(_DAY),
+        is_crowded=F.expr(f"bool_or(candidates > {MAX_TRIPS_RANKED_TOGETHER})"),
+    )
     pages = (
-        requests.join(counts, "request_id", "left")
+        requests.join(minutes.where("is_first").drop("wanted"), "request_id", "left")
         .select("request_id", "page_limit", "page_offset", "page_count", "refusal")
         .fillna(0, "page_count")
     )
-    return Answers(pages, _page_items(fact, minutes))
+    on_those_days = fact.where(F.col(_DAY).isin(measured["days"]))
+    return Answers(pages, _page_items(on_those_days, minutes, measured["is_crowded"]))
 
 
-def _page_minutes(fact: DataFrame, requests: DataFrame) -> DataFrame:
-    """The minutes holding each page, with the page's size and the rows to `skip` in them."""
-    counts = materialize(fact.groupBy(_DAY, _MINUTE, "vendor_id", "payment_type_id").count())
-    for code in ("vendor_id", "payment_type_id"):
+def _page_days(counts: DataFrame, requests: DataFrame) -> DataFrame:
+    """The days that hold each page."""
+    daily = counts.groupBy(_DAY, *_FILTERS).agg(F.sum("count").alias("count"))
+    for code in _FILTERS:
         # A trip also counts for the requests that leave this filter open.
-        counts = counts.withColumn(code, F.expr(f"explode(array_distinct(array({code}, null)))"))
-    counts = counts.withColumn("wanted", F.struct("vendor_id", "payment_type_id"))
-
-    def overlapping(periods: DataFrame, within: list[str], period: str) -> DataFrame:
-        so_far = F.sum("trips").over(Window.partitionBy("request_id", *within).orderBy(period))
-        return periods.withColumn("ahead", F.col("ahead") + so_far - F.col("trips")).where(
-            "ahead + trips > page_offset and ahead - page_offset < page_limit"
-        )
-
-    days = (
-        counts.groupBy("wanted", _DAY)
-        .agg(F.sum("count").alias("trips"))
-        .join(requests, "wanted")
+        daily = daily.withColumn(code, F.expr(f"explode(array_distinct(array({code}, null)))"))
+    matching = (
+        daily.withColumn("wanted", F.struct(*_FILTERS))
+        .join(broadcast_if_small(requests), "wanted")
         .where(f"({_DAY} < pickup_date_from or {_DAY} > pickup_date_to) is not true")
-        .withColumn("ahead", F.lit(0))
-    )
-    minutes = (
-        counts.groupBy("wanted", _DAY, _MINUTE)
-        .agg(F.sum("count").alias("trips"))
-        .join(overlapping(days, [], _DAY).drop("trips"), ["wanted", _DAY])
     )
+    return _periods_on_page(matching.withColumn("ahead", F.lit(0)), _DAY)
+
+
+def _page_minutes(counts: DataFrame, days: DataFrame) -> DataFrame:
+    """The minutes that hold each page, with the page's size and the rows to `skip` in them."""
+    matching = counts.join(days, _DAY).where(_IS_WANTED)
     of_page = "over (partition by request_id)"
-    return overlapping(minutes, [_DAY], _MINUTE).selectExpr(
+    return _periods_on_page(matching, _DAY, _MINUTE).selectExpr(
         "request_id",
         "wanted",
         _DAY,
         _MINUTE,
+        "ahead <= page_offset as is_first",
+        f"sum(trips) {of_page} as candidates",
         f"page_offset - min(ahead) {of_page} as skip",
         f"int(least(page_limit, max(ahead + trips) {of_page} - page_offset)) as page_count",
     )
 
 
-def _page_items(fact: DataFrame, minutes: DataFrame) -> DataFrame:
-    """Rank the trips of the chosen minutes. Copies are counted, and a crowded minute is split."""
+def _periods_on_page(matching: DataFrame, *period: str) -> DataFrame:
+    """Each request's periods that overlap its page, with their `trips` and the trips `ahead`."""
+    so_far = Window.partitionBy("request_id").orderBy(*period)
+    ahead = F.min("ahead").over(so_far) + F.sum("trips").over(so_far) - F.col("trips")
+    return (
+        matching.groupBy("request_id", "page_limit", "page_offset", "wanted", *period)
+        .agg(F.sum("count").alias("trips"), F.min("ahead").alias("ahead"))
+        .withColumn("ahead", ahead)
+        .where("ahead + trips > page_offset and ahead - page_offset < page_limit")
+    )
+
+
+def _page_items(fact: DataFrame, minutes: DataFrame, is_crowded: bool) -> DataFrame:
+    """Rank the trips of the chosen minutes. Copies of a trip are counted and ranked as one."""
     order = [F.asc_nulls_last(column) for column in FACT_COLUMNS]
     candidates = (
         fact.join(broadcast_if_small(minutes), [_DAY, _MINUTE])
-        .where("wanted.vendor_id is null or wanted.vendor_id = vendor_id")
-        .where("wanted.payment_type_id is null or wanted.payment_type_id = payment_type_id")
+        .where(_IS_WANTED)
         .groupBy("request_id", "skip", "page_count", *FACT_COLUMNS)
         .count()
     )
-    ranged = with_sorted_ranges(candidates, ["request_id", *order])
+    if is_crowded:
+        ranged = with_sorted_ranges(candidates, ["request_id", *order])
+        ranked = with_running_sums(ranged, ["request_id"], ranged.range_no, ["position"], ["count"])
+    else:
+        so_far = Window.partitionBy("request_id").orderBy(*order)
+        ranked = candidates.withColumn("running_count", F.sum("count").over(so_far))
     return (
-        with_running_sums(ranged, ["request_id"], F.col("range_no"), ["position"], ["count"])
-        .withColumn("first_place", F.expr("greatest(running_count - count + 1 - skip, 1)"))
+        ranked.withColumn("first_place", F.expr("greatest(running_count - count + 1 - skip, 1)"))
         .withColumn("last_place", F.expr("least(running_count - skip, page_count)"))
         .where("first_place <= last_place")
         .selectExpr(
@@ -169,7 +187,6 @@ def _page_items(fact: DataFrame, minutes: DataFrame) -> DataFrame:
             "page_count",
             *FACT_COLUMNS,
         )
-        .orderBy("request_id", "page_position")
     )
 
 
@@ -189,8 +206,8 @@ def list_trips(fact: DataFrame, request: PageRequest) -> Page:
             fact = fact.where(f"{comparison} {value:d}")
     requests = frame_of(fact.sparkSession, [(0, *request)], TABLE_SCHEMAS["page_requests"])
     pages, items = answer_requests(fact, requests)
-    row_count = pages.first().page_count
-    return Page(request.limit, request.offset, row_count, items.select(*FACT_COLUMNS))
+    in_order = items.orderBy("page_position").select(*FACT_COLUMNS)
+    return Page(request.limit, request.offset, pages.first().page_count, in_order)
 
 
 def list_after(fact: DataFrame, cursor: Cursor | None, limit: int = MAX_PAGE_SIZE) -> CursorPage:

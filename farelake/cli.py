@@ -276,7 +276,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--pickup-date-to", type=int, metavar="YYYYMMDD")
 
     add = command(trips_after)
-    add("--cursor", type=listing.Cursor.parse, help="the last next_cursor; without it, the first page")
+    add("--cursor", type=listing.Cursor.parse, help="without it, the first page")
     add("--limit", type=int, default=listing.DEFAULT_PAGE_SIZE)
 
     add = command(sql)

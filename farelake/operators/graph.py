@@ -20,7 +20,7 @@ _HUB = -1
 
 def _grouped_by_target(edges: DataFrame) -> AbstractContextManager[DataFrame]:
     """Hold the edges partitioned by `dst`, so that a step sums its messages without a shuffle."""
-    return persisted(edges.repartition("dst"))
+    return persisted(edges.repartition(edges.sparkSession.sparkContext.defaultParallelism, "dst"))
 
 
 def _sent_like(nodes: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -83,10 +83,11 @@ def _moves(edges: DataFrame, nodes: DataFrame, damping: float, uniform: float) -
     )
     to_hub = nodes.selectExpr("node", f"{_HUB}L", f"if(out_weight = 0, 1, {1 - damping}D) / leaves")
     # The hub holds back half of its score, or a graph of dead ends would swing for ever.
-    from_hub = nodes.selectExpr(f"{_HUB}L", f"explode(array(node, {_HUB}L))", f"{uniform}D / 2")
+    from_hub = nodes.selectExpr(f"{_HUB}L", "node", f"{uniform}D / 2")
+    held_back = nodes.sparkSession.sql(f"select {_HUB}L, {_HUB}L, 0.5D")
     # Loops that pass nothing on let each node see its previous score.
     to_self = nodes.selectExpr("node", "node", "0D")
-    return along_edges.union(to_hub).union(from_hub).union(to_self)
+    return along_edges.union(to_hub).union(from_hub).union(held_back).union(to_self)
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 ONE_TASK_LIMIT_BYTES = 1024 * 1024
 MAX_BROADCAST_HASHES = 2_000_000
 MAX_LITERAL_KEYS = 1000

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import exact
-from farelake.operators.checks import Relations
+from farelake.operators.checks import Relations, run_checks
 from farelake.operators.joins import in_one_task_if_small
 from farelake.plans.incremental import append_new_days
 from farelake.session import map_concurrently, run_concurrently
@@ -81,7 +81,13 @@ def star_tables(warehouse: Snapshot) -> dict[str, DataFrame]:
 
 def check_star(warehouse: Snapshot) -> Verdict:
     """Run all data tests on the stored tables and log those that fail. The tables stay."""
-    verdict = Verdict(warehouse_tests(star_tables(warehouse)).collect())
+    tables = star_tables(warehouse)
+
+    def results_of(table: str) -> list[Row]:
+        return run_checks(tables, {table: WAREHOUSE_TESTS[table]}).collect()
+
+    by_table = map_concurrently(warehouse.store.spark, results_of, tables)
+    verdict = Verdict([result for results in by_table for result in results])
     for relation, test, column, violations, _ in verdict.failures:
         log.warning("%s.%s fails %s: %d violations", relation, column, test, violations)
     return verdict
@@ -115,8 +121,11 @@ def run_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     views = define_views(staged)
     store = Store.temporary(spark, "warehouse")
     warehouse = build_star(store, staged, read_code_csvs(spark, code_folder))
-    verdict = check_star(warehouse)
-    counts = table_counts(views | star_tables(warehouse)).select("table_name", "row_count")
+    verdict, counts = run_concurrently(
+        spark,
+        lambda: check_star(warehouse),
+        lambda: table_counts(views | star_tables(warehouse)).drop("sum_total_amount").collect(),
+    )
     relations = [
         (
             name,
@@ -125,7 +134,7 @@ def run_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
             sum(result.relation_name == name for result in verdict.results),
             sum(result.relation_name == name for result in verdict.failures),
         )
-        for name, row_count in counts.collect()
+        for name, row_count in counts
     ]
     schema = "relation_name string, kind string, row_count bigint, tests_run int, tests_failed int"
     return frame_of(spark, relations, schema)

@@ -14,7 +14,7 @@ from farelake.operators.joins import broadcast_if_small, is_listed, narrow_to
 from farelake.operators.ordering import with_running_sums
 from farelake.schema import PICKUP, TRIP_COLUMNS, TRIP_KEY
 from farelake.sources.records import frame_of
-from farelake.sources.scratch import materialize
+from farelake.sources.scratch import materialize, materialize_measured
 from farelake.sources.tables import read_all_loads, read_codes, read_table
 from farelake.warehouse.rules import valid_trips, with_rule_results
 
@@ -60,41 +60,38 @@ def vendor_feed_gaps(staged: DataFrame, vendors: DataFrame, silence: int = clock
 def load_drift(loads: DataFrame) -> DataFrame:
     """For each later load and measure, its mean and its Kolmogorov-Smirnov distance from load 0.
 
-    `loads` also has `is_valid`; only valid values are compared. The greatest difference lies at,
-    or just below, one of the load's own values, so the baseline is looked up only there.
+    `loads` also has `is_valid`; only valid values are compared. The comparison runs on the count
+    of each value, with the baseline's counts put beside those of every load.
     """
-    counts = materialize(
+    counts, measured = materialize_measured(
         loads.selectExpr("load_no", *(f"if(is_valid, {m}, null) as {m}" for m in DRIFT_MEASURES))
         .unpivot("load_no", list(DRIFT_MEASURES), "measure", "value")
-        .groupBy("measure", "load_no", "value")
-        .count()
-    )
-    bucket = F.expr("floor(value / 1000)")
-    values = counts.dropna().withColumn("baseline", F.expr("if(load_no = 0, count, 0)"))
-    at_value = Window.partitionBy("measure", "value")
-    shares = with_running_sums(values, ["measure"], bucket, ["value", "load_no"], ["baseline"])
-    shares = shares.withColumn("baseline", F.sum("baseline").over(at_value)).where("load_no > 0")
-    at, below = (
-        f"abs((running_count - {own}) / total_count"
-        f" - try_divide(running_baseline - {base}, total_baseline))"
-        for own, base in (("0", "0"), ("count", "baseline"))
+        .groupBy("load_no", "measure", "value")
+        .agg(F.count("value").alias("count"))
+        # A load without valid values keeps its place through a value that is counted 0 times.
+        .fillna(0),
+        later_loads=F.collect_set(F.nullifzero("load_no")),
     )
-    distances = (
-        with_running_sums(shares, ["measure", "load_no"], bucket, ["value"], ["count"])
-        .groupBy("load_no", "measure")
-        .agg(F.expr(f"max(greatest({at}, {below})) as ks_distance"))
+    later_loads = F.lit(measured["later_loads"]).cast("array<int>")
+    baseline = counts.where("load_no = 0").withColumn("load_no", F.explode(later_loads))
+    group = ["load_no", "measure"]
+    both = (
+        counts.where("load_no > 0")
+        .selectExpr(*group, "value", "count as own", "0 as base")
+        .union(baseline.selectExpr(*group, "value", "0", "count"))
+        .groupBy(*group, "value")
+        .agg(F.sum("own").alias("own"), F.sum("base").alias("base"))
     )
-    mean = "double(sum(value * count)) / sum(count) filter (where value is not null)"
-    baseline_mean = "max(if(load_no = 0, load_mean, null)) over (partition by measure)"
+    difference = "try_divide(running_own, total_own) - try_divide(running_base, total_base)"
     return (
-        counts.groupBy("load_no", "measure")
+        with_running_sums(both, group, F.expr("floor(value / 1000)"), ["value"], ["own", "base"])
+        .groupBy(*group)
         .agg(
-            F.expr("sum(if(value is null, 0, count)) as value_count"),
-            F.expr(f"{mean} as load_mean"),
+            F.expr("sum(own) as value_count"),
+            F.expr("try_divide(double(sum(value * own)), sum(own)) as load_mean"),
+            F.expr("try_divide(double(sum(value * base)), sum(base)) as baseline_mean"),
+            F.expr(f"max(abs({difference})) as ks_distance"),
         )
-        .withColumn("baseline_mean", F.expr(baseline_mean))
-        .where("load_no > 0")
-        .join(distances, ["load_no", "measure"], "left")
     )
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from farelake.analytics import listing
 from farelake.analytics.listing import PageRequest, list_after, list_trips
 from farelake.sources.scratch import materialize
 from farelake.warehouse.fact import fact_trips
@@ -19,7 +20,9 @@ def fact(spark, codes):
     return materialize(fact_trips(frame(spark, made_up_city(30) + busy_day + ties), codes))
 
 
-def test_a_page_is_a_slice_of_the_matching_trips_in_order(fact):
+@pytest.mark.parametrize("ranked_together", [1000, 10], ids=["quiet", "crowded"])
+def test_a_page_is_a_slice_of_the_matching_trips_in_order(fact, monkeypatch, ranked_together):
+    monkeypatch.setattr(listing, "MAX_TRIPS_RANKED_TOGETHER", ranked_together)
     matching = fact.where("vendor_id = 1 and pickup_date_id >= 20160115").collect()
     in_order = sorted(matching, key=lambda row: [(value is None, value or 0) for value in row])
     page = list_trips(fact, PageRequest(20, 15, vendor_id=1, pickup_date_from=20160115))
