@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import broadcast_if_small
-from farelake.sources.scratch import materialize
+from farelake.sources.scratch import materialize, materialize_measured
 
 COPIES_PER_CHUNK = 100_000
-BUCKET_BITS = 14
+TICKETS_PER_BUCKET = 5_000_000
+MIN_BUCKET_BITS = 8
 
 _FINGERPRINT = ["hash_a", "hash_b"]
 
@@ -26,9 +27,13 @@ def sample_strata(rows: DataFrame, stratum: str, size: str, seed: int = 0) -> Da
     marked = rows.selectExpr(
         "*", *(f"xxhash64({n}, {content}) as {name}" for n, name in enumerate(_FINGERPRINT))
     )
-    copies = materialize(marked.groupBy(stratum, *_FINGERPRINT).agg(F.count("*").alias("copies")))
+    copies, measured = materialize_measured(
+        marked.groupBy(stratum, *_FINGERPRINT).agg(F.count("*").alias("copies")),
+        rows=F.expr("coalesce(sum(copies), 0)"),
+    )
+    bucket_bits = max((measured["rows"] // TICKETS_PER_BUCKET).bit_length(), MIN_BUCKET_BITS)
     tickets = _each_copy(copies).withColumn("ticket", F.xxhash64("hash_a", "copy_no", F.lit(seed)))
-    winners = broadcast_if_small(materialize(_lowest_tickets(tickets, stratum, size)))
+    winners = broadcast_if_small(materialize(_lowest_tickets(tickets, stratum, size, bucket_bits)))
     return (
         marked.join(winners, _FINGERPRINT, "left_semi")
         .distinct()
@@ -51,9 +56,9 @@ def _each_copy(copies: DataFrame) -> DataFrame:
     return few.union(many).withColumn("copy_no", F.expr(f"explode({numbers})"))
 
 
-def _lowest_tickets(tickets: DataFrame, stratum: str, size: str) -> DataFrame:
+def _lowest_tickets(tickets: DataFrame, stratum: str, size: str, bucket_bits: int) -> DataFrame:
     """The winning tickets. Counting by leading bits shows which buckets need ranking at all."""
-    bucketed = tickets.withColumn("bucket", F.shiftright("ticket", 64 - BUCKET_BITS))
+    bucketed = tickets.withColumn("bucket", F.shiftright("ticket", 64 - bucket_bits))
     whole = Window.partitionBy(stratum)
     winning_buckets = materialize(
         bucketed.groupBy(stratum, "bucket")

@@ -12,14 +12,15 @@ from farelake.functions.clock import DAY
 
 
 def bursts(events: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """Group each key's events into runs in which none comes over `gap` seconds after the last.
+    """Find each key's runs of events in which none comes over `gap` seconds after the last.
 
-    Returns the keys, `first_second`, `last_second` and `row_count`. Events within one slot of
-    `gap` seconds always share a run and are counted first, so a key's window holds at most one
-    row per slot however many events it has.
+    Returns the keys, `first_second`, `last_second` and `row_count` of the runs that span more than
+    one instant. Events within one slot of `gap` seconds always share a run and are counted first,
+    so a key's window holds at most one row per slot however many events it has.
     """
     in_order = Window.partitionBy(*keys).orderBy("first_second")
-    pause = F.col("first_second") - F.lag("last_second").over(in_order)
+    pause_before = F.col("first_second") - F.lag("last_second").over(in_order)
+    pause_after = F.lead("first_second").over(in_order) - F.col("last_second")
     return (
         events.groupBy(*keys, F.expr(f"second div {gap}"))
         .agg(
@@ -27,7 +28,8 @@ def bursts(events: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
             F.max("second").alias("last_second"),
             F.count("*").alias("row_count"),
         )
-        .withColumn("starts_run", pause > gap)
+        .withColumns({"starts_run": pause_before > gap, "ends_run": pause_after > gap})
+        .where("last_second > first_second or not starts_run or not ends_run")
         .withColumn("run", F.count_if("starts_run").over(in_order))
         .groupBy(*keys, "run")
         .agg(

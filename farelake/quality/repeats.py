@@ -33,15 +33,11 @@ def duplicate_trip_keys(trips: DataFrame) -> DataFrame:
 def near_duplicate_trips(trips: DataFrame, max_shift_seconds: int = 60) -> DataFrame:
     """Chains of the same journey and fare whose pickup times differ, but only slightly."""
     pickups = trips.withColumn("second", clock.to_seconds(PICKUP))
-    return (
-        bursts(pickups, _JOURNEY_BY_PLACE, max_shift_seconds)
-        .where("last_second > first_second")
-        .select(
-            *SAME_JOURNEY,
-            clock.from_seconds("first_second").alias("first_pickup"),
-            clock.from_seconds("last_second").alias("last_pickup"),
-            "row_count",
-        )
+    return bursts(pickups, _JOURNEY_BY_PLACE, max_shift_seconds).select(
+        *SAME_JOURNEY,
+        clock.from_seconds("first_second").alias("first_pickup"),
+        clock.from_seconds("last_second").alias("last_pickup"),
+        "row_count",
     )
 
 

@@ -50,17 +50,12 @@ def _log_trips(change: Transaction, table: str, lines: DataFrame) -> DataFrame:
 def corrected_revenue(loads: DataFrame) -> StreamJob:
     """Keep daily revenue right while each trip's latest amount replaces its earlier ones.
 
-    A batch appends one line per trip to a log, compares each trip's state without and with that
-    line, and adds the differences to the daily totals. Nothing of trip size is ever rewritten.
+    A batch appends its amounts to a log, compares each trip's state without and with them, and
+    adds the differences to the daily totals. Nothing of trip size is ever rewritten.
     """
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        lines = batch.groupBy(*TRIP_KEY_BY_TIME).agg(
-            F.expr("max(struct(load_no, total_amount)) as latest"),
-            F.expr("min(total_amount) as lowest"),
-            F.expr("max(total_amount) as highest"),
-        )
-        differences = _differences(_log_trips(change, AMOUNT_LOG_TABLE, lines))
+        differences = _differences(_log_trips(change, AMOUNT_LOG_TABLE, batch))
         _add_to_daily_totals(change, CORRECTED_REVENUE_TABLE, differences)
 
     amounts = loads.select(*TRIP_KEY, "load_no", "total_amount").dropna()
@@ -69,16 +64,21 @@ def corrected_revenue(loads: DataFrame) -> StreamJob:
 
 def _differences(lines: DataFrame) -> DataFrame:
     """Per trip, what the new log lines add to its day's trips, revenue and corrected trips."""
-    old = "filter (where not is_new)"
-    amount = f"max(latest).total_amount - coalesce((max(latest) {old}).total_amount, 0)"
-    is_corrected = "min(lowest) < max(highest)"
-    was_corrected = f"coalesce(min(lowest) {old} < max(highest) {old}, false)"
+
+    def amount(among: str) -> str:
+        return f"coalesce(max(if({among}, struct(load_no, total_amount), null)).total_amount, 0)"
+
+    def is_corrected(among: str) -> str:
+        seen = f"if({among}, total_amount, null)"
+        return f"if(min({seen}) < max({seen}), 1L, 0L)"
+
+    now, before = "true", "not is_new"
     return (
         lines.groupBy(*TRIP_KEY_BY_TIME)
         .agg(
             F.expr("bigint(bool_and(is_new)) as trip_count"),
-            F.expr(f"cast({amount} as {exact.SUM_TYPE}) as revenue"),
-            F.expr(f"bigint({is_corrected} and not {was_corrected}) as corrected_trips"),
+            F.expr(f"cast({amount(now)} - {amount(before)} as {exact.SUM_TYPE}) as revenue"),
+            F.expr(f"{is_corrected(now)} - {is_corrected(before)} as corrected_trips"),
         )
         .selectExpr(f"to_date({PICKUP}) as pickup_date", "trip_count", "revenue", "corrected_trips")
     )
@@ -94,7 +94,7 @@ def correction_join(originals: DataFrame, loads: DataFrame) -> StreamJob:
     total = [*TRIP_KEY_BY_TIME, "load_no", "total_amount"]
 
     def report(change: Transaction, batch: DataFrame) -> None:
-        lines = _log_trips(change, TOTAL_LOG_TABLE, batch.distinct())
+        lines = _log_trips(change, TOTAL_LOG_TABLE, batch)
         totals = lines.groupBy(*total).agg(F.bool_and("is_new").alias("is_new"))
         first = totals.where("load_no is null").selectExpr(
             *TRIP_KEY, "total_amount as original_total", "is_new as original_is_new"
