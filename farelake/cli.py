@@ -19,6 +19,7 @@ from farelake.plans.backfill import backfill_days
 from farelake.plans.clean import CLEAN_TABLE, DEFAULT_FILE_COUNT, clean_files
 from farelake.plans.compaction import compact_table
 from farelake.plans.exports import WIDE_TABLE, refresh_dashboard, trips_wide
+from farelake.plans.incremental import read_fact_days
 from farelake.plans.monthly import RETRY_DELAY_SECONDS, delivery_results, load_deliveries
 from farelake.quality.files import PREVIEW_ROWS, source_profile
 from farelake.session import get_session
@@ -125,14 +126,16 @@ def report(spark: SparkSession, options: Options) -> None:
 def trips(spark: SparkSession, options: Options) -> None:
     """Print a page of trips."""
     request = listing.PageRequest(*(getattr(options, name) for name in listing.PageRequest._fields))
-    page = listing.list_trips(_warehouse(spark, options).read(FACT_TABLE), request)
+    days = request.pickup_date_from, request.pickup_date_to
+    page = listing.list_trips(read_fact_days(_warehouse(spark, options), *days), request)
     items = [row.asDict() for row in page.items.collect()]
     _print({"limit": page.limit, "offset": page.offset, "count": page.row_count, "items": items})
 
 
 def trips_after(spark: SparkSession, options: Options) -> None:
     """Print the page of trips after a cursor, and the cursor of the next page."""
-    fact = _warehouse(spark, options).read(FACT_TABLE)
+    first_day = options.cursor and options.cursor.pickup_date_id
+    fact = read_fact_days(_warehouse(spark, options), first_day, None)
     page = listing.list_after(fact, options.cursor, options.limit)
     _print_rows(page.items)
     _print({"next_cursor": page.next_cursor and str(page.next_cursor)})

@@ -15,5 +15,7 @@ def is_header(line: str) -> str:
 def field_count(line: str) -> str:
     """The number of fields in the line. Commas within a quoted field don't separate."""
     unquoted = rf"""regexp_replace({line}, '(^|,)"(?:[^"]++|"")*+"?', '$1')"""
-    all_commas = f"octet_length({line}) - octet_length(replace({line}, ','))"
-    return f"""if(contains({line}, '"'), regexp_count({unquoted}, ','), {all_commas}) + 1"""
+    with_quotes = f"regexp_count({unquoted}, ',') + 1"
+    # Most lines have no quote. One added as a last field is then quick to find, and to number.
+    without_quotes = f"""find_in_set('"', concat({line}, ',"')) - 1"""
+    return f"""if(contains({line}, '"'), {with_quotes}, {without_quotes})"""

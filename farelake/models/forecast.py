@@ -19,6 +19,10 @@ from farelake.warehouse.rules import read_valid_trips
 HOURS_PER_WEEK = 168
 MIN_CELL_PERCENT = 1
 
+# With many trips even a drizzle is statistically unusual. An hour within this share of the
+# expected count is learned from all the same.
+ORDINARY_DEVIATION = 0.25
+
 # A smoother guess weighs as much as this many observed pickups.
 GUESS_PICKUPS = 30
 
@@ -38,48 +42,62 @@ def demand_forecast(trips: DataFrame, first_day: int) -> DataFrame:
     Each row also has the actual pickups and those of a week before, to judge the forecast by.
     """
     start = f"timestamp_ntz'{day_of(first_day)}'"
+    is_past = f"hour_start < {start}"
     hourly, measured = materialize_measured(
         trips.groupBy(*grid.cell("pickup"), clock.hour_start(PICKUP).alias("hour_start")).agg(
             F.count("*").alias("trip_count")
         ),
-        past=F.expr(f"coalesce(sum(if(hour_start < {start}, trip_count, 0)), 0)"),
+        past_trips=F.expr(f"coalesce(sum(if({is_past}, trip_count, 0)), 0)"),
+    )
+    past = hourly.where(is_past)
+    week = (
+        past.groupBy(*grid.CELL)
+        .agg(F.sum("trip_count").alias("cell_trips"))
+        .where(f"cell_trips * 100 >= {measured['past_trips'] * MIN_CELL_PERCENT}")
+        .selectExpr(*grid.CELL, f"explode(sequence(0, {HOURS_PER_WEEK - 1})) as ahead")
+        .selectExpr(*grid.CELL, f"{start} + make_dt_interval(0, ahead) as hour_start")
+    )
+    key = [*grid.CELL, "hour_start"]
+    week_before = hourly.withColumn("hour_start", F.expr("hour_start + interval 7 days"))
+    return (
+        _with_forecast(week, past, _ordinary_hours(past, is_past))
+        .join(hourly.withColumnRenamed("trip_count", "actual_trips"), key, "left")
+        .join(week_before.withColumnRenamed("trip_count", "week_before_trips"), key, "left")
+        .select(*key, "actual_trips", "week_before_trips", "forecast_trips")
+        .fillna(0)
     )
-    past = hourly.where(f"hour_start < {start}")
+
+
+def _ordinary_hours(past: DataFrame, is_past: str) -> DataFrame:
+    """The past hours worth learning from, with their `slot` in the week and the city's pickups."""
     city = past.groupBy("hour_start").agg(F.sum("trip_count").alias("trip_count"))
-    usual = materialize(_with_slot(usual_demand(city, f"hour_start < {start}").where("is_usual")))
-    city_slots = usual.groupBy("slot").agg(
+    is_ordinary = f"is_usual or abs(trip_count - expected) <= {ORDINARY_DEVIATION} * expected"
+    return materialize(_with_slot(usual_demand(city, is_past).where(is_ordinary)))
+
+
+def _with_forecast(week: DataFrame, past: DataFrame, ordinary: DataFrame) -> DataFrame:
+    """Add `forecast_trips` to each cell and hour of the week."""
+    city_slots = ordinary.groupBy("slot").agg(
         F.count("*").alias("hours"), F.sum("trip_count").alias("city_pickups")
     )
     cell_slots = (
-        past.join(usual.select("hour_start", "slot"), "hour_start")
+        past.join(ordinary.select("hour_start", "slot"), "hour_start")
         .groupBy(*grid.CELL, "slot")
         .agg(F.sum("trip_count").alias("pickups"))
     )
-    week = (
-        past.groupBy(*grid.CELL)
-        .agg(F.sum("trip_count").alias("cell_trips"))
-        .where(f"cell_trips * 100 >= {measured['past'] * MIN_CELL_PERCENT}")
-        .selectExpr(*grid.CELL, f"explode(sequence(0, {HOURS_PER_WEEK - 1})) as ahead")
-        .selectExpr(*grid.CELL, f"{start} + make_dt_interval(0, ahead) as hour_start")
-    )
     in_cell = "over (partition by cell_x, cell_y)"
     alike = "over (partition by cell_x, cell_y, slot % 24, slot >= 5 * 24)"
     share = f"zeroifnull(try_divide(sum(pickups) {in_cell}, sum(city_pickups) {in_cell}))"
     city_rate = f"zeroifnull(try_divide(sum(city_pickups) {alike}, sum(hours) {alike}))"
-    daily_pattern = _blend(f"sum(pickups) {alike}", f"sum(hours) {alike}", "guess")
-    key = [*grid.CELL, "hour_start"]
-    week_before = hourly.withColumn("hour_start", F.expr("hour_start + interval 7 days"))
+    on_like_days = _blend(f"sum(pickups) {alike}", f"sum(hours) {alike}", "from_city")
     return (
         _with_slot(week)
         .join(city_slots, "slot", "left")
         .join(cell_slots, [*grid.CELL, "slot"], "left")
-        .join(hourly.withColumnRenamed("trip_count", "actual_trips"), key, "left")
-        .join(week_before.withColumnRenamed("trip_count", "week_before_trips"), key, "left")
         .fillna(0)
-        .withColumn("guess", F.expr(f"{share} * {city_rate}"))
-        .withColumn("guess", F.expr(daily_pattern))
-        .withColumn("forecast_trips", F.expr(_blend("pickups", "hours", "guess")))
-        .select(*key, "actual_trips", "week_before_trips", "forecast_trips")
+        .withColumn("from_city", F.expr(f"{share} * {city_rate}"))
+        .withColumn("from_like_days", F.expr(on_like_days))
+        .withColumn("forecast_trips", F.expr(_blend("pickups", "hours", "from_like_days")))
     )
 
 

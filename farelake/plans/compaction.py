@@ -31,8 +31,6 @@ def compact_table(store: Store, table: str, rows_per_file: int = ROWS_PER_FILE)
     the same row count and the same sum of row hashes as before.
     """
     with store.transaction() as change:
-        if change.partitioning(table) is None:
-            raise ValueError(f"{table} is not partitioned by day or month")
         files = change.file_counts(table)
         before = _fingerprints(change, table, [part for part in files if files[part] > 1])
         rows = {part: fingerprint.rows for part, fingerprint in before.items()}
@@ -52,10 +50,10 @@ def compact_table(store: Store, table: str, rows_per_file: int = ROWS_PER_FILE)
 
 
 def _fingerprints(tables: Snapshot, table: str, partitions: list[int]) -> dict[int, _Fingerprint]:
-    rows = tables.read(table, partitions)
+    rows, layout = tables.read(table, partitions), tables.partitioning(table)
     # With 20 bits per row, the sum can't overflow even if trillions of rows are alike.
     row_hash = F.shiftright(F.xxhash64(*rows.columns), 44)
-    parts = rows.groupBy(tables.partitioning(table).of_rows(rows))
+    parts = rows.groupBy(layout.of_rows(rows) if layout else F.lit(0).alias("whole"))
     found = parts.agg(F.count("*"), F.sum(row_hash)).collect()
     return {part: _Fingerprint(*figures) for part, *figures in found}
 

@@ -33,6 +33,16 @@ def fact_partitioning(period: Period = "month") -> Partitioning:
     return Partitioning("pickup_date_id", period)
 
 
+def read_fact_days(tables: Snapshot, first_day: int | None, last_day: int | None) -> DataFrame:
+    """The partitions of the fact table that can hold those pickup days; `None` is an open end."""
+    layout, wanted = tables.partitioning(FACT_TABLE), tables.partitions(FACT_TABLE)
+    if first_day is not None:
+        wanted = [part for part in wanted if part >= layout.of_date_id(first_day)]
+    if last_day is not None:
+        wanted = [part for part in wanted if part <= layout.of_date_id(last_day)]
+    return tables.read(FACT_TABLE, wanted)
+
+
 def high_water_mark(tables: Snapshot) -> int:
     """The latest pickup day in the fact table as yyyymmdd, or 0. Reads only the last partition."""
     last = tables.partitions(FACT_TABLE)[-1:] if FACT_TABLE in tables else []

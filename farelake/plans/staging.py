@@ -61,7 +61,7 @@ def read_clean_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame
     The files' own schema is read, so a missing column is an error and not a column of nulls.
     """
     for folder in folders:
-        if not FileSystem(spark, folder).has_match(f"{without_wildcards(folder)}/[^._]*.parquet"):
+        if not FileSystem(spark, folder).count(folder, "[^._]*.parquet"):
             raise FileNotFoundError(f"no Parquet files in {folder}")
     rows = spark.read.parquet(*map(without_wildcards, folders), pathGlobFilter="*.parquet")
     return rows.select(*TRIP_COLUMNS).to(StructType.fromDDL(STAGING_SCHEMA))

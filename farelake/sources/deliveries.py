@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.csv_lines import is_header
 from farelake.operators.joins import broadcast_if_small, is_small
-from farelake.sources.files import FileSystem, without_wildcards
+from farelake.sources.files import FileSystem
 from farelake.sources.scratch import materialize_measured, work_folder
 from farelake.sources.tables import read_table
 
@@ -94,7 +94,7 @@ def find_deliveries(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     files, found = FileSystem(spark, folder), {}
     for delivery in files.names(folder):
         path = f"{folder}/{delivery}"
-        if files.has_match(f"{without_wildcards(path)}/*.csv"):
+        if files.count(path, "*.csv"):
             names = (name for name in files.names(path) if name.endswith(".csv"))
             found[delivery] = [f"{path}/{name}" for name in names]
     if not found:

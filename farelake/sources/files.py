@@ -33,9 +33,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether any path fits a pattern with wildcards."""
-        return bool(self._fs.globStatus(self._path(pattern)))
+    def count(self, folder: str, pattern: str) -> int:
+        """How many names in a folder fit a pattern with wildcards."""
+        return len(self._fs.globStatus(self._path(f"{without_wildcards(folder)}/{pattern}")) or ())
 
     def uri(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toUri().toString()

@@ -13,7 +13,6 @@ Published files are never changed, so a reader keeps its state while writers go
 import copy
 import json
 import threading
-from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any, Literal, NamedTuple
@@ -90,8 +89,8 @@ class Snapshot:
         return Partitioning(*declared) if declared else None
 
     def partitions(self, table: str) -> list[int]:
-        """The days or months in which a partitioned table has rows, ascending."""
-        return sorted(set(self.require(table)["folders"].values()) - {None})
+        """The days or months in which a table has rows. Without partitioning, all are in 0."""
+        return sorted(set(self.require(table)["folders"].values()))
 
     def folders(self, table: str, partitions: Collection[int] | None = None) -> list[str]:
         """The folders holding the table's files, for tools that read them directly."""
@@ -109,10 +108,13 @@ class Snapshot:
         """The bytes in the files of one of the table's partitions."""
         return sum(map(self.store.files.size, self.folders(table, [partition])))
 
-    def file_counts(self, table: str) -> Counter:
-        """The number of data files in each partition of a partitioned table."""
-        folders = (file.split("/")[-2] for file in self.read(table).inputFiles())
-        return Counter(int(folder.partition("=")[2]) for folder in folders)
+    def file_counts(self, table: str) -> dict[int, int]:
+        """The number of data files in each of the table's partitions."""
+        count = self.store.files.count
+        return {
+            partition: sum(count(folder, "part-*") for folder in self.folders(table, [partition]))
+            for partition in self.partitions(table)
+        }
 
     def _path(self, table: str, folder: str) -> str:
         return f"{self.store.root}/{table}/{folder}"
@@ -176,7 +178,7 @@ class Transaction(Snapshot):
         with self._lock:
             entry["folders"] = entry["folders"] | folders
         rows = self._load(table, [self._path(table, folder) for folder in folders])
-        return Written(rows, set(folders.values()) - {None})
+        return Written(rows, set(folders.values()))
 
     def replace(
         self,
@@ -195,7 +197,7 @@ class Transaction(Snapshot):
         self.drop_partitions(table, partitions)
         self.append(table, frame)
 
-    def _write(self, table: str, frame: DataFrame) -> dict[str, int | None]:
+    def _write(self, table: str, frame: DataFrame) -> dict[str, int]:
         """Write the rows to a new folder and return its leaf folders with their partitions."""
         path = self.store.files.new_folder(self._path(table, ""), f"write={self.version}")
         self.written.append(path)
@@ -203,7 +205,7 @@ class Transaction(Snapshot):
         file_format, partitioning = self.tables[table]["format"], self.partitioning(table)
         if partitioning is None:
             frame.write.save(path, file_format, ignoreNullFields=False)
-            return {folder: None}
+            return {folder: 0}
         period = partitioning.period
         frame = frame.withColumn(period, partitioning.of_rows(frame))
         if period == "day":

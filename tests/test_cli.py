@@ -40,6 +40,7 @@ def test_step_by_step_from_files_to_reports(farelake, warehouse, tmp_path):
     assert farelake("report", warehouse, "revenue_by_hour") == [noon]
     (page,) = farelake("trips", warehouse, "--payment-type-id", 2, "--offset", 1)
     assert (page["limit"], page["count"], page["items"][0]["payment_type_id"]) == (50, 1, 2)
+    assert farelake("trips", warehouse, "--pickup-date-from", 20160201)[0]["items"] == []
     *items, end = farelake("trips-after", warehouse, "--limit", 1)
     assert len(items) == 4
     after = farelake("trips-after", warehouse, "--cursor", end["next_cursor"])
@@ -69,6 +70,8 @@ def test_watching_loads_each_file_once(farelake, store, tmp_path):
     for name in ("a", "b"):
         write_csv(tmp_path / "landing" / f"{name}.csv", line(), line(extra="none"))
         farelake("watch", "--warehouse", store.root, tmp_path / "landing")
+    farelake("compact", "--warehouse", store.root, "--table", "staging")
+    assert store.snapshot().file_counts("staging") == {0: 1}
     assert store.read("staging").count() == store.read("quarantined_arrivals").count() == 2
 
 
