@@ -150,6 +150,10 @@ def run_stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         Store.temporary(spark, "sample")
         .publish(SAMPLE_TABLE, sample)
-        .groupBy("hour_of_day", F.col("stratum_rows").alias("trip_count"), "sample_rows", "weight")
-        .agg(F.expr("double(sum(trip_distance)) / count(*) as est_avg_distance"))
+        .groupBy("hour_of_day", F.col("stratum_rows").alias("trip_count"))
+        .agg(
+            F.expr("count(*) as sample_rows"),
+            F.expr("max(weight) as weight"),
+            F.expr("double(sum(trip_distance)) / count(*) as est_avg_distance"),
+        )
     )

@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import broadcast_if_small
 from farelake.operators.ordering import with_running_sums, with_sorted_ranges
+from farelake.operators.sizing import broadcast_if_small
 from farelake.schema import FACT_COLUMNS
 from farelake.sources.records import frame_of
 from farelake.sources.scratch import materialize, materialize_measured

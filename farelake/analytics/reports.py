@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import clock, exact
 from farelake.operators.checks import Relations
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.sizing import broadcast_if_small
 from farelake.sources.tables import read_table
 from farelake.warehouse import dimensions
 from farelake.warehouse.fact import run_fact_trips

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, exact
-from farelake.operators.joins import broadcast_if_small
 from farelake.operators.ordering import exact_percentiles
+from farelake.operators.sizing import broadcast_if_small
 from farelake.schema import PICKUP
 from farelake.sources.code_lists import CodeLists
 from farelake.sources.scratch import materialize

@@ -10,10 +10,12 @@ from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.analytics import listing
 from farelake.analytics.reports import STANDING_REPORTS, standing_report, trip_measures
+from farelake.catalog import folder_jobs
 from farelake.plans import build, staging
 from farelake.plans.backfill import backfill_days
 from farelake.plans.clean import CLEAN_TABLE, DEFAULT_FILE_COUNT, clean_files
@@ -42,6 +44,7 @@ class JobFailed(RuntimeError):
 
 _EXPECTED_ERRORS = (
     AlreadyRunning,
+    AnalysisException,
     ConcurrentWrite,
     FileNotFoundError,
     JobFailed,
@@ -193,6 +196,15 @@ def status(spark: SparkSession, options: Options) -> None:
     _print({"version": tables.version, "unused_folders": tables.store.unused_folders()})
 
 
+def job(spark: SparkSession, options: Options) -> None:
+    """Run any audit, analysis or model on a folder of input tables."""
+    result = folder_jobs()[options.name](spark, options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        _print_rows(result)
+
+
 def _warehouse(spark: SparkSession, options: Options) -> Snapshot:
     return Store(spark, options.warehouse).snapshot()
 
@@ -302,6 +314,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--every", help="such as '1 minute'; without it, take in what has arrived and stop")
 
     command(status)
+
+    add = command(job, warehouse=False)
+    add("name", choices=folder_jobs(), metavar="NAME", help="one of: %(choices)s")
+    add("data", help="folder of the input tables")
+    add("--output", help="a new folder for the result as Parquet; without it, rows are printed")
     return parser
 
 

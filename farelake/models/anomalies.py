@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, grid
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.sizing import broadcast_if_small
 from farelake.quality.plausibility import TOTAL_GAP
 from farelake.schema import COORDINATES, DROPOFF, PICKUP
 from farelake.sources.scratch import materialize

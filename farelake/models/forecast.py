@@ -39,7 +39,7 @@ def _with_slot(hours: DataFrame) -> DataFrame:
 def demand_forecast(trips: DataFrame, first_day: int) -> DataFrame:
     """Forecast the week from a day (yyyymmdd), learning only from the pickups before it.
 
-    Each row also has the actual pickups and those of a week before, to judge the forecast by.
+    Each row also has the actual pickups and those of a week before, for comparison.
     """
     start = f"timestamp_ntz'{day_of(first_day)}'"
     is_past = f"hour_start < {start}"

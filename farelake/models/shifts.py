@@ -2,7 +2,7 @@
 
 Trips name no cab. A pickup is given to the cab of the same vendor that most recently became free
 nearby, first within a cell and then, for what is left, within wider squares. Unlinked trips count
-as shifts of their own, so the fleet size is an upper estimate.
+as shifts of their own. Trips whose meter was left running have no usable end and are left out.
 """
 
 import math
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from farelake.functions import clock, exact, grid
 from farelake.operators.graph import chain_heads
-from farelake.operators.joins import broadcast_if_small
 from farelake.operators.ordering import with_row_numbers
+from farelake.operators.sizing import broadcast_if_small
 from farelake.schema import COORDINATES, DROPOFF, PICKUP
 from farelake.sources.scratch import materialize
 from farelake.warehouse.rules import read_valid_trips, timed_trips
@@ -126,12 +126,31 @@ def vehicle_shift_chains(trips: DataFrame) -> DataFrame:
 
 
 def fleet_size_estimate(shifts: DataFrame) -> DataFrame:
-    """Per vendor and twelve-hour period: the cabs at work, and their idle and empty shares."""
-    return shifts.groupBy("period_start", "vendor_id").agg(
-        F.expr("count(*) as cabs"),
-        F.expr("sum(trip_count) as trip_count"),
-        F.expr("sum(idle_seconds) / sum(idle_seconds + paid_seconds) as idle_share"),
-        F.expr("double(sum(empty_miles)) / sum(empty_miles + paid_miles) as empty_share"),
+    """Per vendor and twelve-hour period: the cabs at work, and their idle and empty shares.
+
+    A cab that takes a long break counts as two `shifts`, so the fleet lies between that number and
+    `peak_cabs`, the most shifts under way at one time.
+    """
+    fleet = ["period_start", "vendor_id"]
+    summed = ("trip_count", "paid_seconds", "idle_seconds", "paid_miles", "empty_miles")
+    start, end = "struct(first_pickup as at, 1 as cabs)", "struct(last_dropoff as at, -1 as cabs)"
+    return (
+        shifts.selectExpr("*", f"inline(array({start}, {end}))")
+        .groupBy(*fleet, "at")
+        .agg(
+            F.expr("sum(cabs) as cabs"),
+            F.expr("count_if(cabs > 0) as shifts"),
+            *(F.expr(f"sum({name}) filter (where cabs > 0) as {name}") for name in summed),
+        )
+        .withColumn("under_way", F.sum("cabs").over(Window.partitionBy(*fleet).orderBy("at")))
+        .groupBy(*fleet)
+        .agg(
+            F.expr("max(under_way) as peak_cabs"),
+            F.expr("sum(shifts) as shifts"),
+            F.expr("sum(trip_count) as trip_count"),
+            F.expr("sum(idle_seconds) / sum(idle_seconds + paid_seconds) as idle_share"),
+            F.expr("double(sum(empty_miles)) / sum(empty_miles + paid_miles) as empty_share"),
+        )
     )
 
 

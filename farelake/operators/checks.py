@@ -8,7 +8,8 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import in_one_task_if_small, is_listed, is_orphan
+from farelake.operators.joins import is_listed, is_orphan
+from farelake.operators.sizing import in_one_task_if_small
 
 Relations = Mapping[str, DataFrame]
 

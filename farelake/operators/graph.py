@@ -10,7 +10,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import is_small
+from farelake.operators.sizing import is_small
 from farelake.sources.scratch import materialize, materialize_measured, persisted
 
 STEPS_PER_PASS = 8

@@ -1,4 +1,4 @@
-"""Joins and lookups against tables that are usually, but not certainly, small."""
+"""Membership tests and semi joins against tables that are usually, but not certainly, small."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -6,35 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
-ONE_TASK_LIMIT_BYTES = 1024 * 1024
+from farelake.operators.sizing import broadcast_if_small
+
 MAX_BROADCAST_HASHES = 2_000_000
 MAX_LITERAL_KEYS = 1000
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The size that Spark plans with: for a stored table, the bytes of its files.
-
-    Spark doesn't count the rows that `explode` adds, so write such a frame out before asking.
-    """
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_small(frame: DataFrame) -> bool:
-    """Whether the frame's size is within the broadcast limit."""
-    return estimated_bytes(frame) <= BROADCAST_LIMIT_BYTES
-
-
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark the frame for broadcast if it `is_small`; otherwise Spark joins it by shuffle."""
-    return F.broadcast(frame) if is_small(frame) else frame
-
-
-def in_one_task_if_small(frame: DataFrame) -> DataFrame:
-    """Keep a frame of a dimension's size in one partition, so that grouping it needs no shuffle."""
-    return frame.coalesce(1) if estimated_bytes(frame) <= ONE_TASK_LIMIT_BYTES else frame
-
-
 def is_listed(column: str, keys: DataFrame) -> Column:
     """Whether the value occurs in `keys`, a frame of one column. Spark runs it as a semi join."""
     return F.col(column).isin(broadcast_if_small(keys))

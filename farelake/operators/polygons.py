@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.grid import UNITS_PER_DEGREE, units
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.sizing import broadcast_if_small
 from farelake.sources.scratch import materialize
 
 SQUARE_UNITS = 10_000

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import exact
 from farelake.operators.checks import Relations, run_checks
-from farelake.operators.joins import in_one_task_if_small
+from farelake.operators.sizing import in_one_task_if_small
 from farelake.plans.incremental import append_new_days
 from farelake.session import map_concurrently, run_concurrently
 from farelake.sources.code_lists import CodeLists, read_code_csvs, write_code_csvs

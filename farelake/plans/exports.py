@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.analytics.reports import STANDING_REPORTS, hourly_measures, standing_report
 from farelake.operators.checks import Relations
-from farelake.operators.joins import broadcast_if_small, in_one_task_if_small
+from farelake.operators.sizing import broadcast_if_small, in_one_task_if_small
 from farelake.plans.build import build_from_folder, star_tables
 from farelake.session import map_concurrently
 from farelake.sources.scratch import materialize

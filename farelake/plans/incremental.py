@@ -55,7 +55,8 @@ def append_new_days(
     """Append the valid trips picked up after the mark. The first load creates the table."""
     mark = high_water_mark(change)
     new = fact_trips(staged.where(picked_up_after(mark)) if mark else staged, codes)
-    return Appended(mark, change.append(FACT_TABLE, new, fact_partitioning(period)).rows)
+    written = change.append(FACT_TABLE, new, fact_partitioning(period))
+    return Appended(mark, change.read_folders(FACT_TABLE, written))
 
 
 def run_fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:

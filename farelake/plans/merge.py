@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.sizing import broadcast_if_small
 from farelake.schema import PICKUP, TRIP_COLUMNS, TRIP_KEY, TRIP_KEY_BY_TIME
 from farelake.sources.code_lists import CodeLists
 from farelake.sources.store import Partitioning, Period, Snapshot, Store, Transaction

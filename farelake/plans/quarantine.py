@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.csv_lines import field_count
 from farelake.operators.checksum import RowsUnaccounted
+from farelake.operators.sizing import on_all_cores_if_small
 from farelake.operators.typed_fields import LOST_COLUMNS, with_types
 from farelake.plans.clean import CLEAN_TABLE
 from farelake.schema import FIELDS, TRIP_COLUMNS
@@ -59,7 +60,8 @@ def ingest_with_quarantine(store: Store, lines: DataFrame) -> DataFrame:
 
     The lines are parsed once. Nothing is published unless each ends up in exactly one table.
     """
-    data_lines = with_headers(lines).where("line_no > header_line and trim(line_text) <> ''")
+    headed = with_headers(on_all_cores_if_small(lines))
+    data_lines = headed.where("line_no > header_line and trim(line_text) <> ''")
     screened, measured = materialize_measured(
         screen_lines(split_lines(data_lines), F.col("line_text"), *FILE_KEY, "line_no"),
         data_lines=F.count("*"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import exact
 from farelake.operators.checksum import RowsUnaccounted
-from farelake.operators.joins import in_one_task_if_small
+from farelake.operators.sizing import in_one_task_if_small
 from farelake.schema import PICKUP
 from farelake.sources.code_lists import CodeLists
 from farelake.sources.records import frame_of

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, exact
-from farelake.operators.joins import broadcast_if_small, is_listed, narrow_to
+from farelake.operators.joins import is_listed, narrow_to
 from farelake.operators.ordering import with_running_sums
+from farelake.operators.sizing import broadcast_if_small
 from farelake.schema import PICKUP, TRIP_COLUMNS, TRIP_KEY
 from farelake.sources.records import frame_of
 from farelake.sources.scratch import materialize, materialize_measured

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import exact, grid
-from farelake.operators.joins import broadcast_if_small
 from farelake.operators.ordering import exact_percentiles
+from farelake.operators.sizing import broadcast_if_small
 from farelake.schema import CHARGES, COORDINATES, PICKUP
 from farelake.sources.scratch import materialize
 from farelake.warehouse.rules import read_valid_trips

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.csv_lines import is_header
-from farelake.operators.joins import broadcast_if_small, is_small
+from farelake.operators.sizing import broadcast_if_small, is_small
 from farelake.sources.files import FileSystem
 from farelake.sources.scratch import materialize_measured, work_folder
 from farelake.sources.tables import read_table

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -35,7 +35,12 @@ class FileSystem:
 
     def count(self, folder: str, pattern: str) -> int:
         """How many names in a folder fit a pattern with wildcards."""
-        return len(self._fs.globStatus(self._path(f"{without_wildcards(folder)}/{pattern}")) or ())
+        return len(self._matches(folder, pattern))
+
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The greatest name in a folder that fits a pattern with wildcards, if any does."""
+        matches = self._matches(folder, pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def uri(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toUri().toString()
@@ -116,3 +121,6 @@ class FileSystem:
         finally:
             stream.close()
         self.move(draft, path)
+
+    def _matches(self, folder: str, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._path(f"{without_wildcards(folder)}/{pattern}")) or ()

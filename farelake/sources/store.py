@@ -15,6 +15,7 @@ import json
 import threading
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,7 @@ from farelake.sources.records import empty_frame
 from farelake.sources.scratch import work_folder
 
 Period = Literal["day", "month"]
+Notes = dict[str, Any]
 
 # This many trips make a Parquet file of about 128 MB.
 ROWS_PER_FILE = 4_000_000
@@ -59,50 +61,65 @@ class Partitioning(NamedTuple):
         return {row[0] for row in rows.select(self.of_rows(rows)).distinct().collect()}
 
 
-class Written(NamedTuple):
-    """Rows that were just added to a table, as stored, and the partitions that they went to."""
+@dataclass
+class Table:
+    """What a commit says about a table. `folders` has the partition of each folder, or 0."""
 
-    rows: DataFrame
-    partitions: set[int]
+    columns: dict[str, str]
+    partitioning: Partitioning | None
+    file_format: str
+    folders: dict[str, int] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if self.partitioning:
+            self.partitioning = Partitioning(*self.partitioning)
 
 
 class Snapshot:
     """The tables of a store at one version, and the notes that jobs committed with them."""
 
-    def __init__(self, store: "Store", version: int, state: dict[str, Any]):
+    def __init__(self, store: "Store", version: int, tables: dict[str, Table], notes: Notes):
         self.store = store
         self.version = version
-        self.tables: dict[str, dict[str, Any]] = state["tables"]
-        self.notes: dict[str, Any] = state["notes"]
+        self.tables = tables
+        self.notes = notes
 
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
-    def require(self, table: str) -> dict[str, Any]:
+    def require(self, table: str) -> Table:
         """The table's entry in the commit. Raises `MissingTable` if there is none."""
         if table not in self:
             raise MissingTable(f"table {table} does not exist in {self.store.root}")
         return self.tables[table]
 
     def partitioning(self, table: str) -> Partitioning | None:
-        declared = self.require(table)["partitioning"]
-        return Partitioning(*declared) if declared else None
+        return self.require(table).partitioning
 
     def partitions(self, table: str) -> list[int]:
         """The days or months in which a table has rows. Without partitioning, all are in 0."""
-        return sorted(set(self.require(table)["folders"].values()))
+        return sorted(set(self.require(table).folders.values()))
 
     def folders(self, table: str, partitions: Collection[int] | None = None) -> list[str]:
-        """The folders holding the table's files, for tools that read them directly."""
+        """The paths of the folders holding the table's files, for tools that read them directly."""
         return [
-            self._path(table, folder)
-            for folder, partition in self.require(table)["folders"].items()
+            f"{self.store.root}/{table}/{folder}"
+            for folder, partition in self.require(table).folders.items()
             if partitions is None or partition in partitions
         ]
 
     def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions."""
-        return self._load(table, self.folders(table, partitions))
+        return self.read_folders(table, self.folders(table, partitions))
+
+    def read_folders(self, table: str, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders, such as those that one append wrote."""
+        entry, spark = self.require(table), self.store.spark
+        if not folders:
+            return empty_frame(spark, entry.columns.items())
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in entry.columns.items())
+        paths = [without_wildcards(folder) for folder in folders]
+        return spark.read.schema(schema).load(paths, entry.file_format, **SCAN_OPTIONS)
 
     def size(self, table: str, partition: int) -> int:
         """The bytes in the files of one of the table's partitions."""
@@ -116,24 +133,12 @@ class Snapshot:
             for partition in self.partitions(table)
         }
 
-    def _path(self, table: str, folder: str) -> str:
-        return f"{self.store.root}/{table}/{folder}"
-
-    def _load(self, table: str, folders: list[str]) -> DataFrame:
-        entry, spark = self.require(table), self.store.spark
-        if not folders:
-            return empty_frame(spark, entry["columns"].items())
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in entry["columns"].items())
-        paths = [without_wildcards(folder) for folder in folders]
-        return spark.read.schema(schema).load(paths, entry["format"], **SCAN_OPTIONS)
-
 
 class Transaction(Snapshot):
     """Writes that are not published yet. Reading from it sees them."""
 
     def __init__(self, base: Snapshot):
-        state = copy.deepcopy({"tables": base.tables, "notes": base.notes})
-        super().__init__(base.store, base.version + 1, state)
+        super().__init__(base.store, base.version + 1, *copy.deepcopy((base.tables, base.notes)))
         self.written: list[str] = []
         self._lock = threading.Lock()
 
@@ -143,17 +148,9 @@ class Transaction(Snapshot):
         like: DataFrame,
         partitioning: Partitioning | None = None,
         file_format: str = "parquet",
-    ) -> None:
+    ) -> Table:
         """Declare an empty table with the columns of `like`, unless the table exists."""
-        self.tables.setdefault(
-            table,
-            {
-                "columns": dict(like.dtypes),
-                "partitioning": partitioning,
-                "format": file_format,
-                "folders": {},
-            },
-        )
+        return self.tables.setdefault(table, Table(dict(like.dtypes), partitioning, file_format))
 
     def drop(self, table: str) -> None:
         """Take a table out of the store, if it is there."""
@@ -163,22 +160,26 @@ class Transaction(Snapshot):
         """Take the rows of some partitions out of a table."""
         entry = self.require(table)
         with self._lock:
-            folders = entry["folders"].items()
-            entry["folders"] = {folder: part for folder, part in folders if part not in partitions}
+            folders = entry.folders.items()
+            entry.folders = {folder: part for folder, part in folders if part not in partitions}
 
     def append(
         self, table: str, frame: DataFrame, partitioning: Partitioning | None = None
-    ) -> Written:
-        """Add the frame's rows. A missing table is created with `partitioning`."""
-        self.create(table, frame, partitioning)
-        entry = self.tables[table]
-        if dict(frame.dtypes) != entry["columns"]:
-            raise ValueError(f"{table} has columns {entry['columns']}, not {dict(frame.dtypes)}")
-        folders = self._write(table, frame.selectExpr(*entry["columns"]))
+    ) -> dict[str, int]:
+        """Add the frame's rows, and return the path and partition of each folder written.
+
+        A missing table is created with `partitioning`.
+        """
+        entry, home = self.create(table, frame, partitioning), f"{self.store.root}/{table}/"
+        if dict(frame.dtypes) != entry.columns:
+            raise ValueError(f"{table} has columns {entry.columns}, not {dict(frame.dtypes)}")
+        target = self.store.files.new_folder(home, f"write={self.version}")
+        self.written.append(target)
+        paths = self._write(entry, frame.selectExpr(*entry.columns), target)
+        added = {path.removeprefix(home): partition for path, partition in paths.items()}
         with self._lock:
-            entry["folders"] = entry["folders"] | folders
-        rows = self._load(table, [self._path(table, folder) for folder in folders])
-        return Written(rows, set(folders.values()))
+            entry.folders = entry.folders | added
+        return paths
 
     def replace(
         self,
@@ -197,23 +198,18 @@ class Transaction(Snapshot):
         self.drop_partitions(table, partitions)
         self.append(table, frame)
 
-    def _write(self, table: str, frame: DataFrame) -> dict[str, int]:
-        """Write the rows to a new folder and return its leaf folders with their partitions."""
-        path = self.store.files.new_folder(self._path(table, ""), f"write={self.version}")
-        self.written.append(path)
-        folder = path.rpartition("/")[2]
-        file_format, partitioning = self.tables[table]["format"], self.partitioning(table)
-        if partitioning is None:
-            frame.write.save(path, file_format, ignoreNullFields=False)
-            return {folder: 0}
-        period = partitioning.period
-        frame = frame.withColumn(period, partitioning.of_rows(frame))
+    def _write(self, entry: Table, frame: DataFrame, target: str) -> dict[str, int]:
+        if entry.partitioning is None:
+            frame.write.save(target, entry.file_format, ignoreNullFields=False)
+            return {target: 0}
+        period = entry.partitioning.period
+        frame = frame.withColumn(period, entry.partitioning.of_rows(frame))
         if period == "day":
             # Without this, late rows make every task write a sliver of every day.
             frame = frame.hint("rebalance", period)
-        frame.write.save(path, file_format, partitionBy=period)
-        names = [name for name in self.store.files.names(path) if name.startswith(f"{period}=")]
-        return {f"{folder}/{name}": int(name.removeprefix(f"{period}=")) for name in names}
+        frame.write.save(target, entry.file_format, partitionBy=period)
+        names = [name for name in self.store.files.names(target) if name.startswith(f"{period}=")]
+        return {f"{target}/{name}": int(name.removeprefix(f"{period}=")) for name in names}
 
 
 class Store:
@@ -223,6 +219,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = FileSystem(spark, root)
+        self._commits = f"{self.root}/_commits"
 
     @classmethod
     def temporary(cls, spark: SparkSession, purpose: str) -> "Store":
@@ -231,10 +228,12 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The latest committed state."""
-        version = self._latest_version()
-        if version == 0:
-            return Snapshot(self, 0, {"tables": {}, "notes": {}})
-        return Snapshot(self, version, json.loads(self.files.read_text(self._commit_file(version))))
+        latest = self.files.last_name(self._commits, "*.json")
+        if latest is None:
+            return Snapshot(self, 0, {}, {})
+        state = json.loads(self.files.read_text(f"{self._commits}/{latest}"))
+        tables = {name: Table(**entry) for name, entry in state["tables"].items()}
+        return Snapshot(self, int(latest.removesuffix(".json")), tables, state["notes"])
 
     def read(self, table: str) -> DataFrame:
         """The table as last committed."""
@@ -255,9 +254,10 @@ class Store:
 
     def commit(self, change: Transaction) -> None:
         """Publish a transaction. Of two that started from the same version, the second fails."""
-        state = json.dumps({"tables": change.tables, "notes": change.notes}, indent=1)
+        tables = {name: asdict(entry) for name, entry in change.tables.items()}
+        state = json.dumps({"tables": tables, "notes": change.notes}, indent=1)
         try:
-            self.files.publish_text(self._commit_file(change.version), state)
+            self.files.publish_text(f"{self._commits}/{change.version:012d}.json", state)
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self.root} changed while this job was writing") from error
 
@@ -273,27 +273,21 @@ class Store:
         Writes that could still be committed are not listed.
         """
         snapshot, unused = self.snapshot(), []
-        for table, entry in snapshot.tables.items():
-            in_use = {folder.partition("/")[0] for folder in entry["folders"]}
+        for table in snapshot.tables:
+            in_use = set(snapshot.folders(table))
             for name in self.files.names(f"{self.root}/{table}"):
                 version = name.removeprefix("write=").partition("-")[0]
-                if name not in in_use and version.isdigit() and int(version) <= snapshot.version:
-                    unused.append(f"{self.root}/{table}/{name}")
+                if version.isdigit() and int(version) <= snapshot.version:
+                    unused += self._unused_within(f"{self.root}/{table}/{name}", in_use)
         return unused
 
     def discard_replaced(self) -> None:
         """Remove what this run wrote and has since replaced. Call it only if nobody reads that."""
         self.files.remove_own(self.unused_folders())
 
-    def _commit_file(self, version: int) -> str:
-        return f"{self.root}/_commits/{version:012d}.json"
-
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last without listing them all."""
-        version, step = 0, 1
-        while step:
-            if self.files.exists(self._commit_file(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        return version
+    def _unused_within(self, write: str, in_use: set[str]) -> list[str]:
+        """One write's whole folder, or those of its partitions that were replaced."""
+        if write in in_use:
+            return []
+        partitions = {f"{write}/{name}" for name in self.files.names(write) if "=" in name}
+        return sorted(partitions - in_use) if partitions & in_use else [write]

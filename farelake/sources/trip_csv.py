@@ -62,9 +62,10 @@ def read_unknown_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_trip_files(spark: SparkSession, landing: str) -> DataFrame:
-    """The data lines of the files that arrive anywhere below a folder, as a stream."""
+    """The data lines of the files that are moved to anywhere below a folder, as a stream."""
     reader = spark.readStream.schema(_SCHEMA).options(recursiveFileLookup=True, **_OPTIONS)
-    return _with_source(reader.csv(landing, header=True))
+    # By default Spark passes over a file that was written a week before the newest one.
+    return _with_source(reader.option("maxFileAge", "36500d").csv(landing, header=True))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:

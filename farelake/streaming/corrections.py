@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, exact
-from farelake.operators.joins import broadcast_if_small, narrow_to
+from farelake.operators.joins import narrow_to
+from farelake.operators.sizing import broadcast_if_small
 from farelake.schema import PICKUP, TRIP_KEY, TRIP_KEY_BY_TIME
 from farelake.session import run_concurrently
 from farelake.sources.code_lists import CodeLists
@@ -40,8 +41,8 @@ def _log_trips(change: Transaction, table: str, lines: DataFrame) -> DataFrame:
 
     Only the months that the lines fall in are read. Lines of other trips may come along.
     """
-    stamped = lines.withColumn("version", F.lit(change.version))
-    new, months = change.append(table, stamped, _BY_MONTH)
+    written = change.append(table, lines.withColumn("version", F.lit(change.version)), _BY_MONTH)
+    new, months = change.read_folders(table, written), set(written.values())
     earlier = change.read(table, months).where(F.col("version") < change.version)
     both = new.union(narrow_to(earlier, new, TRIP_KEY))
     return both.withColumn("is_new", F.col("version") == change.version)

@@ -56,7 +56,10 @@ class StreamJob:
     def commit_batch(self, store: Store, batch: DataFrame, number: int) -> None:
         """Apply a batch and commit its number with it, so that a replayed batch changes nothing."""
         with store.transaction() as change:
-            if number > change.notes.get(f"stream:{self.name}", -1):
+            last = change.notes.get(f"stream:{self.name}", -1)
+            if number < last:
+                raise RuntimeError(f"the saved progress of {self.name} is behind its tables")
+            if number > last:
                 self.apply_batch(change, batch)
                 change.notes[f"stream:{self.name}"] = number
             else:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, exact, grid
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.sizing import broadcast_if_small
 from farelake.schema import PICKUP
 from farelake.sources.code_lists import CodeLists
 from farelake.sources.store import Partitioning

@@ -1,10 +1,14 @@
 """The command line, from CSV files to reports. Faulty lines are made up for the tests."""
 
 import json
+import os
+import re
+import time
 from pathlib import Path
 
 import pytest
 
+from farelake.catalog import folder_jobs
 from farelake.cli import main
 from tests.builders import line, trip, write_csv
 
@@ -66,9 +70,10 @@ def test_the_monthly_run_reports_a_refusal_in_its_status(farelake, warehouse, tm
     assert statuses == ["loaded", "refused"]
 
 
-def test_watching_loads_each_file_once(farelake, store, tmp_path):
-    for name in ("a", "b"):
-        write_csv(tmp_path / "landing" / f"{name}.csv", line(), line(extra="none"))
+def test_watching_loads_each_file_once_however_old_it_is(farelake, store, tmp_path):
+    for days_old in (0, 400):
+        path = write_csv(tmp_path / "landing" / f"{days_old}.csv", line(), line(extra="none"))
+        os.utime(path, (0, time.time() - days_old * 86400))
         farelake("watch", "--warehouse", store.root, tmp_path / "landing")
     farelake("compact", "--warehouse", store.root, "--table", "staging")
     assert store.snapshot().file_counts("staging") == {0: 1}
@@ -83,6 +88,18 @@ def test_any_csv_file_can_be_profiled(farelake, tmp_path):
     assert found == {"no": ("integer", 7), "km.h": ("decimal", 7)}
 
 
+def test_a_job_writes_its_result_only_to_a_new_folder(spark, farelake, samples, tmp_path):
+    arguments = ("job", "rule_violation_counts", samples / "sf0.001", "--output", tmp_path / "out")
+    farelake(*arguments)
+    farelake(*arguments, status=1)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 7
+
+
+def test_the_list_of_jobs_describes_every_job():
+    listed = (Path(__file__).parent.parent / "JOBS.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"(?m)^\| `(\w+)`", listed)) == set(folder_jobs())
+
+
 def test_a_missing_file_is_a_message_and_not_a_stack_trace(farelake, tmp_path, caplog):
     farelake("clean", tmp_path / "absent.csv", "--output", tmp_path / "clean", status=1)
     assert "no such file" in caplog.text

@@ -187,10 +187,12 @@ def shuttle(vendor_id: int | None, here: tuple, there: tuple) -> list[dict]:
 def test_planted_cabs_are_recovered_with_their_idle_time(spark):
     downtown, uptown = ((-74.005, 40.705), (-74.055, 40.705)), ((-73.8, 40.8), (-73.85, 40.8))
     trips = shuttle(1, *downtown) * 2 + shuttle(1, *uptown) + shuttle(None, *downtown)
-    found = shifts.vehicle_shift_chains(frame(spark, trips))
-    assert bag(found.select("trip_count", "idle_seconds", "empty_miles")) == {(6, 1500, 0): 4}
-    fleet = shifts.fleet_size_estimate(found).select("vendor_id", "cabs", "idle_share")
-    assert bag(fleet) == {(1, 3, 1500 / 5100): 1, (None, 1, 1500 / 5100): 1}
+    hours_later = trip("2016-01-15 15:00", vendor_id=None)
+    found = shifts.vehicle_shift_chains(frame(spark, [*trips, hours_later]))
+    chains = found.select("trip_count", "idle_seconds", "empty_miles")
+    assert bag(chains) == {(6, 1500, 0): 4, (1, 0, 0): 1}
+    fleet = shifts.fleet_size_estimate(found).drop("period_start", "empty_share")
+    assert bag(fleet) == {(1, 3, 3, 18, 1500 / 5100): 1, (None, 1, 2, 7, 1500 / 5700): 1}
 
 
 def test_a_crowded_square_links_no_trip_twice(spark):

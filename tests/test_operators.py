@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from farelake.geo.zones import with_zones
-from farelake.operators import joins, ordering
+from farelake.operators import joins, ordering, sizing
 from farelake.session import session_settings
 from farelake.sources.records import frame_of
 from farelake.sources.tables import TABLE_SCHEMAS
@@ -40,8 +40,8 @@ def test_history_is_narrowed_only_by_a_batch_that_is_small(spark, monkeypatch, l
 
 def test_only_small_frames_are_marked_for_broadcast(spark):
     small, large = spark.range(10), spark.range(10**9)
-    assert joins.broadcast_if_small(small) is not small
-    assert joins.broadcast_if_small(large) is large
+    assert sizing.broadcast_if_small(small) is not small
+    assert sizing.broadcast_if_small(large) is large
 
 
 def degrees(x: float, y: float) -> tuple[Decimal, Decimal]:

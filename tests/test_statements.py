@@ -1,22 +1,14 @@
 """Every query that has a SQL statement returns what the statement returns."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-import farelake
+from farelake.catalog import folder_jobs
 from farelake.sql_text import statement, statement_names
 from tests import odd_rows
 from tests.builders import write_data_folder
 from tests.comparison import assert_same_table, run_sql, running
 
-QUERIES = {
-    name.removeprefix("run_"): function
-    for module in pkgutil.walk_packages(farelake.__path__, "farelake.")
-    for name, function in vars(importlib.import_module(module.name)).items()
-    if name.startswith("run_")
-}
+QUERIES = folder_jobs()
 
 
 @pytest.fixture(scope="module")

@@ -52,6 +52,23 @@ def test_a_run_removes_only_what_it_wrote_itself(spark, store):
     assert store.read("a").count() == 3
 
 
+def test_a_replaced_partition_is_listed_for_expiry_although_its_neighbour_stays(spark, store):
+    with store.transaction() as change:
+        rows = frame(spark, [trip("2016-01-01"), trip("2016-02-01")])
+        change.append("trips", rows, Partitioning(PICKUP, "month"))
+    january = change.folders("trips", [201601])
+    with store.transaction() as change:
+        change.drop_partitions("trips", [201601])
+    assert store.unused_folders() == january
+
+
+def test_old_commit_files_may_be_expired(spark, store):
+    for rows in (1, 2):
+        store.publish("a", spark.range(rows))
+    min(Path(store.root, "_commits").glob("*.json")).unlink()
+    assert store.snapshot().version == store.read("a").count() == 2
+
+
 def test_the_second_of_two_overlapping_writers_fails(spark, store):
     with pytest.raises(ConcurrentWrite), store.transaction() as change:
         change.append("a", spark.range(5))
@@ -69,7 +86,7 @@ def test_rows_without_a_date_have_a_partition_too(spark, store):
     with store.transaction() as change:
         rows = frame(spark, [trip(), trip(**{PICKUP: None})])
         written = change.append("trips", rows, Partitioning(PICKUP, "day"))
-    assert written.partitions == {0, 20160115}
+    assert set(written.values()) == {0, 20160115}
     assert store.snapshot().read("trips", [0]).first()[PICKUP] is None
 
 

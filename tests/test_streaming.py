@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from farelake.schema import LOAD_SCHEMA
 from farelake.sources.store import Store
 from farelake.streaming import corrections, ingest, monitors
+from farelake.streaming.jobs import StreamJob, replace_table
 from tests.builders import arrow_table, frame, trip
 from tests.comparison import bag, column
 
@@ -74,6 +75,14 @@ def test_running_totals_keep_their_state_over_a_crash(landing, store, codes, aft
     assert bag(report) == {(datetime(2016, 1, 15, 12), "Credit card", 2, 12, 3): 1}
 
 
+def test_a_stream_whose_progress_was_reset_fails_instead_of_skipping_rows(spark, landing, store):
+    job = StreamJob("copy", landing.stream, replace_table("copy"))
+    job.commit_batch(store, spark.range(1), 5)
+    landing.add(1, trip())
+    with pytest.raises(StreamingQueryException, match="behind its tables"):
+        catch_up(job, store)
+
+
 def test_a_record_is_passed_on_once_across_restarts(spark, landing, store):
     stored, undated = trip(vendor_id=1), trip(vendor_id=2, tpep_pickup_datetime=None)
     job = ingest.dedup_trips(landing.stream, frame(spark, [stored]))
