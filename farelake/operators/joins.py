@@ -6,11 +6,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.sizing import broadcast_if_small
+from farelake.operators.sizing import MEGABYTE, broadcast_if_small, estimated_bytes
 
-MAX_BROADCAST_HASHES = 2_000_000
 MAX_LITERAL_KEYS = 1000
 
+# A Bloom filter of this many 64-bit words lets about 6% of the other rows through when it holds
+# ten million keys.
+BLOOM_WORDS = 2**20
+BLOOM_BITS_PER_KEY = 3
+# Keys from more data than this would fill the filter, and reading them would be in vain.
+BLOOM_INPUT_LIMIT_BYTES = 100_000 * MEGABYTE
+
 
 def is_listed(column: str, keys: DataFrame) -> Column:
     """Whether the value occurs in `keys`, a frame of one column. Spark runs it as a semi join."""
@@ -38,14 +44,27 @@ def is_orphan(column: str, listed: Column) -> Column:
     return F.col(column).isNotNull() & ~F.coalesce(listed, F.lit(False))
 
 
-def narrow_to(history: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop history rows that agree with no batch row in `columns`, if that is cheap to tell.
+def narrow_to(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep the rows that agree with a `wanted` row in `columns`, and few of the others.
 
-    A later comparison then shuffles only the likely matches. The batch is counted now; if its
-    hashes are too many to broadcast, the history stays whole.
+    An exact comparison that follows then shuffles only the likely matches. The wanted keys go into
+    a Bloom filter, whose broadcast has at most `BLOOM_WORDS` rows however many they are; too many
+    keys only let more of the other rows through.
     """
-    if batch.count() > MAX_BROADCAST_HASHES:
-        return history
-    hashes = batch.select(F.xxhash64(*columns).alias("wanted_hash"))
-    is_wanted = F.xxhash64(*columns) == F.col("wanted_hash")
-    return history.join(F.broadcast(hashes), is_wanted, "left_semi")
+    if estimated_bytes(wanted) > BLOOM_INPUT_LIMIT_BYTES:
+        return rows
+    offsets = range(0, 6 * BLOOM_BITS_PER_KEY, 6)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in offsets)
+
+    def with_bits(frame: DataFrame) -> DataFrame:
+        hashed = frame.withColumn("_hash", F.xxhash64(*columns))
+        word = f"pmod(shiftright(_hash, 32), {BLOOM_WORDS})"
+        return hashed.selectExpr("*", f"{word} as _word", f"{bits} as _bits")
+
+    bloom_filter = with_bits(wanted).groupBy("_word").agg(F.bit_or("_bits").alias("_set_bits"))
+    return (
+        with_bits(rows)
+        .join(F.broadcast(bloom_filter), "_word")
+        .where("(_bits & _set_bits) = _bits")
+        .selectExpr(*rows.columns)
+    )

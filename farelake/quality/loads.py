@@ -99,7 +99,7 @@ def load_drift(loads: DataFrame) -> DataFrame:
 def load_change_diff(loads: DataFrame) -> DataFrame:
     """Count each later load's rows as unkeyed, sent again, changed or new against earlier loads.
 
-    No rows are joined. A row is new if no earlier load has its key, and it is new or changed if no
+    No rows are paired. A row is new if no earlier load has its key, and it is new or changed if no
     earlier load has all its values; the other keyed rows were sent again.
     """
     later = loads.where("load_no > 0")

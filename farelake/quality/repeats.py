@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, exact
+from farelake.operators.joins import narrow_to
 from farelake.operators.timelines import bursts
 from farelake.schema import COORDINATES, PICKUP, TRIP_COLUMNS, TRIP_KEY
 from farelake.sources.tables import read_table
@@ -44,11 +45,12 @@ def near_duplicate_trips(trips: DataFrame, max_shift_seconds: int = 60) -> DataF
 def reversal_matching(staged: DataFrame) -> DataFrame:
     """For each trip and amount that was reversed, how many charges the reversals cancel.
 
-    Equal charges are interchangeable, so counting both signs replaces pairing them.
+    Equal charges are interchangeable, so counting both signs replaces pairing them. Reversals are
+    rare, so most other trips are left out before the shuffle.
     """
+    amounts = staged.dropna(subset=TRIP_KEY).where("total_amount <> 0")
     return (
-        staged.dropna(subset=TRIP_KEY)
-        .where("total_amount <> 0")
+        narrow_to(amounts, amounts.where("total_amount < 0"), TRIP_KEY)
         .groupBy(*TRIP_KEY, F.abs("total_amount").alias("amount"))
         .agg(
             F.expr("count_if(total_amount > 0) as charges"),

@@ -32,10 +32,20 @@ def test_a_mass_of_equal_rows_is_numbered_by_several_tasks(spark):
     assert numbered == list(enumerate(column(rows, "value"), 1))
 
 
-@pytest.mark.parametrize(("limit", "kept"), [(10, [0, 1, 2]), (2, list(range(6)))])
-def test_history_is_narrowed_only_by_a_batch_that_is_small(spark, monkeypatch, limit, kept):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", limit)
-    assert column(joins.narrow_to(spark.range(6), spark.range(3), ["id"]), "id") == kept
+@pytest.mark.parametrize(("words", "most_kept"), [(2**20, 1010), (100, 2000), (1, 10_000)])
+def test_narrowing_keeps_every_match_once_however_full_its_filter(
+    spark, monkeypatch, words, most_kept
+):
+    monkeypatch.setattr(joins, "BLOOM_WORDS", words)
+    wanted = spark.range(3000).selectExpr("id % 1000 as id")
+    kept = column(joins.narrow_to(spark.range(10_000), wanted, ["id"]), "id")
+    assert kept[:1000] == list(range(1000))
+    assert len(set(kept)) == len(kept) <= most_kept
+
+
+def test_no_filter_is_built_from_far_too_many_keys(spark):
+    rows = spark.range(10)
+    assert joins.narrow_to(rows, spark.range(10**12), ["id"]) is rows
 
 
 def test_only_small_frames_are_marked_for_broadcast(spark):

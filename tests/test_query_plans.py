@@ -53,20 +53,16 @@ def test_all_data_tests_of_a_table_share_one_scan(spark, folder, plan_of):
 
 @pytest.mark.parametrize(
     "query",
-    [
-        routes.run_shareable_trips,
-        cells.run_next_pickup_wait,
-        repeats.run_near_duplicate_trips,
-        repeats.run_reversal_matching,
-    ],
+    [routes.run_shareable_trips, cells.run_next_pickup_wait, repeats.run_near_duplicate_trips],
 )
 def test_related_trips_are_found_without_pairing_them(spark, folder, plan_of, query):
     assert "Join" not in plan_of(query(spark, folder))
 
 
-def test_comparing_loads_joins_only_to_narrow_the_history(spark, folder, plan_of):
-    plan = plan_of(loads.run_load_change_diff(spark, folder))
-    assert set(re.findall(r"Join type: (\w+)", plan)) == {"LeftSemi"}
+@pytest.mark.parametrize("query", [loads.run_load_change_diff, repeats.run_reversal_matching])
+def test_records_are_joined_only_to_a_bloom_filter(spark, folder, plan_of, query):
+    keys = re.findall(r"Right keys \[\d+\]: \[(\w+)", plan_of(query(spark, folder)))
+    assert set(keys) == {"_word"}
 
 
 def test_a_preview_limits_each_file_before_the_shuffle(spark, folder, plan_of):
