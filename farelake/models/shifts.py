@@ -23,7 +23,8 @@ from farelake.warehouse.rules import read_valid_trips, timed_trips
 PERIOD_SECONDS = 12 * clock.HOUR
 HANDOVER_SECOND = 5 * clock.HOUR
 
-SEARCH_SQUARES_PER_DEGREE = (100, 25)
+# A free cab is sought within squares of about 0.6, 2.4 and then 6 miles a side.
+SEARCH_SQUARES_PER_DEGREE = (100, 25, 10)
 EMPTY_MILES_PER_HOUR = 20
 MAX_IDLE_SECONDS = clock.HOUR
 MAX_QUEUE_ROWS = 500_000

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.checksum import CHECKSUM_SCHEMA, Checksum, checksum_columns
-from farelake.operators.typed_fields import CAST_COLUMNS, with_types
+from farelake.operators.typed_fields import CAST_COLUMNS, LOST_VALUES, with_types
 from farelake.schema import TRIP_COLUMNS
 from farelake.session import map_concurrently
 from farelake.sources.deliveries import read_deliveries
@@ -61,26 +61,20 @@ class CleanOutput(NamedTuple):
 
 def read_typed(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The rows of the files in the staging schema, with what a `TypingAudit` needs to know."""
-    losses = " + ".join(f"if(lost_{name}, {1 << bit}, 0)" for bit, name in enumerate(CAST_COLUMNS))
-    return (
-        with_types(read_trip_files(spark, paths), "source_file")
-        .withColumn("lost_bits", F.expr(losses))
-        .selectExpr(*TRIP_COLUMNS, "lost_bits", "if(lost_bits > 0, source_file, null) as lost_in")
-    )
+    typed = with_types(read_trip_files(spark, paths), "source_file")
+    lost_in = F.expr(f"if({LOST_VALUES} > 0, source_file, null)")
+    return typed.withColumn("lost_in", lost_in).drop("source_file")
 
 
 class TypingAudit:
     """Watches the result of `read_typed` on its way to a table: write `rows`, then `verify`."""
 
     def __init__(self, typed: DataFrame):
-        losses = (
-            F.expr(f"count_if(getbit(lost_bits, {bit}) = 1) as lost_{name}")
-            for bit, name in enumerate(CAST_COLUMNS)
-        )
+        losses = (F.expr(f"count_if(lost_{name}) as lost_{name}") for name in CAST_COLUMNS)
         files = F.collect_set("lost_in").alias("files")
         self._seen = Observation()
         watched = typed.observe(self._seen, files, *losses, *checksum_columns())
-        self.rows = watched.drop("lost_bits", "lost_in")
+        self.rows = watched.selectExpr(*TRIP_COLUMNS)
 
     def verify(self) -> Checksum:
         """The checksum of the written rows. Raises `LostValues` if they are not fit to publish."""
@@ -100,14 +94,7 @@ def clean_files(
     published. The output has at most `file_count` files, unless those would hold more than
     `ROWS_PER_FILE` rows each.
     """
-    if not paths:
-        raise ValueError("a delivery needs at least one file")
-    if missing := [path for path in paths if not FileSystem(output.spark, path).exists(path)]:
-        raise FileNotFoundError(f"no such file: {', '.join(missing)}")
-    checks = check_files(output.spark, paths).values()
-    if malformed := sum(check.malformed for check in checks):
-        raise MalformedRows(malformed)
-    needed = math.ceil(sum(check.rows for check in checks) / ROWS_PER_FILE)
+    needed = math.ceil(_count_well_formed(output.spark, paths) / ROWS_PER_FILE)
     audit = TypingAudit(_in_tasks(read_typed(output.spark, paths), max(file_count, needed)))
     with output.transaction() as change:
         change.replace(CLEAN_TABLE, audit.rows)
@@ -117,6 +104,21 @@ def clean_files(
     return CleanOutput(folder, checksum)
 
 
+def _count_well_formed(spark: SparkSession, paths: Sequence[str]) -> int:
+    """The number of rows in the files, after making sure that all exist and have 19 fields."""
+    if not paths:
+        raise ValueError("a delivery needs at least one file")
+    if missing := [path for path in paths if not FileSystem(spark, path).exists(path)]:
+        raise FileNotFoundError(f"no such file: {', '.join(missing)}")
+    checks = check_files(spark, paths)
+    for path, check in checks.items():
+        if not check.header_ok:
+            log.warning("%s has an unexpected header; its fields are read by position", path)
+    if malformed := sum(check.malformed for check in checks.values()):
+        raise MalformedRows(malformed)
+    return sum(check.rows for check in checks.values())
+
+
 def _in_tasks(rows: DataFrame, tasks: int) -> DataFrame:
     """The rows in so many writing tasks. They are shuffled only if cores would idle otherwise."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.csv_lines import is_header
 from farelake.operators.sizing import broadcast_if_small, is_small
-from farelake.sources.files import FileSystem
+from farelake.sources.files import HIDDEN_PREFIXES, FileSystem
 from farelake.sources.scratch import materialize_measured, work_folder
 from farelake.sources.tables import read_table
 
@@ -94,9 +94,9 @@ def find_deliveries(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     files, found = FileSystem(spark, folder), {}
     for delivery in files.names(folder):
         path = f"{folder}/{delivery}"
-        if files.count(path, "*.csv"):
-            names = (name for name in files.names(path) if name.endswith(".csv"))
-            found[delivery] = [f"{path}/{name}" for name in names]
+        if files.count(path, "[^._]*.csv"):
+            names = (name for name in files.names(path) if not name.startswith(HIDDEN_PREFIXES))
+            found[delivery] = [f"{path}/{name}" for name in names if name.endswith(".csv")]
     if not found:
         raise FileNotFoundError(f"no subfolder of {folder} holds CSV files")
     return found

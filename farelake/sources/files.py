@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 # against each column's dictionary as well as its statistics would take 40% of the scan.
 SCAN_OPTIONS = {"parquet.filter.dictionary.enabled": "false"}
 
+# Spark's readers ignore files whose names start like this.
+HIDDEN_PREFIXES = ("_", ".")
+
 
 def without_wildcards(path: str) -> str:
     """Escape a path so that Spark's readers take it literally."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import csv_lines
 from farelake.schema import RAW_COLUMNS, RAW_SCHEMA
-from farelake.sources.files import to_uris, without_wildcards
+from farelake.sources.files import HIDDEN_PREFIXES, to_uris, without_wildcards
 from farelake.sources.records import frame_of
 
 log = logging.getLogger(__name__)
@@ -149,6 +149,8 @@ def _check_parts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _literally(paths: Sequence[str]) -> list[str]:
+    if hidden := [path for path in paths if PurePosixPath(path).name.startswith(HIDDEN_PREFIXES)]:
+        raise ValueError(f"Spark would pass over these files because of their names: {hidden}")
     return sorted(set(map(without_wildcards, paths)))
 
 

@@ -15,10 +15,10 @@ from tests.odd_rows import ODD_TRIPS
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, which must not show in any result."""
+    """A session that retries a failed task, in a zone whose daylight saving must never show."""
     session = get_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

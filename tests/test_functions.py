@@ -1,7 +1,9 @@
 """Typing, clock arithmetic, exact figures and grids at their limits."""
 
+import re
 from datetime import datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import pytest
 
@@ -26,7 +28,7 @@ CASTS = {
         "1.00499999999999999999999999999999999999999999": Decimal(1),
         "1.23e1": Decimal("12.30"),
         "99999999.994": Decimal("99999999.99"),
-        "0" * 50 + "7": Decimal(7),
+        **dict.fromkeys(["0" * 50 + "7", "7" + "0" * 50 + "e-50", ".007E+003"], Decimal(7)),
         **dict.fromkeys(["0e99", "1e-999999999", "-0.001"], Decimal(0)),
         **dict.fromkeys(["99999999.995", "1e999999999", "NaN", "12,50", "１２", ".", "1d", "$1"]),
     },
@@ -55,6 +57,26 @@ def test_strict_casts_with_and_without_the_shortcut_for_plain_text(spark, target
         assert dict(typed.collect()) == CASTS[target]
 
 
+def as_amount(text: str) -> Decimal | None:
+    if not re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)? *", text):
+        return None
+    fits = abs(Decimal(text)) < Decimal("99999999.995")
+    return Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP) if fits else None
+
+
+def as_integer(text: str) -> int | None:
+    return int(text) if re.fullmatch(" *[+-]?[0-9]+ *", text) else None
+
+
+def test_every_short_text_is_typed_as_plain_python_would(spark):
+    texts = ["".join(text) for size in range(6) for text in product("05.+-e ", repeat=size)]
+    is_plain = casts.are_plain(["text"])
+    values = (casts.strict_cast("text", target, is_plain) for target in (AMOUNT, "int"))
+    typed = frame_of(spark, zip(texts), "text string").repartition(8).selectExpr("text", *values)
+    wrong = [row for row in typed.collect() if row[1:] != (as_amount(row[0]), as_integer(row[0]))]
+    assert wrong == []
+
+
 def test_times_that_daylight_saving_skips_stay_as_written(spark):
     timed = frame(spark, [trip("2016-03-13 02:30:59", seconds=3601)])
     found = timed.withColumn("second", clock.to_seconds(PICKUP)).select(

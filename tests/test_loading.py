@@ -55,6 +55,17 @@ def test_a_file_of_only_a_header_is_published_empty(store, tmp_path):
     assert clean.clean_files(store, [write_csv(tmp_path / "a.csv")]).checksum == (0, 0, 0, 0)
 
 
+def test_an_unexpected_header_is_only_a_warning(store, tmp_path, caplog):
+    path = write_csv(tmp_path / "a.csv", line(), header="other,names")
+    assert clean.clean_files(store, [path]).checksum.row_count == 1
+    assert "unexpected header" in caplog.text
+
+
+def test_a_file_that_spark_would_pass_over_is_not_taken_for_empty(store, tmp_path):
+    with pytest.raises(ValueError, match="_january.csv"):
+        clean.clean_files(store, [write_csv(tmp_path / "_january.csv", line())])
+
+
 def test_malformed_rows_are_refused_before_anything_is_written(store, tmp_path):
     path = write_csv(tmp_path / "a.csv", line(), SHORT_LINE, LONG_LINE, LOSSY_LINE)
     with pytest.raises(clean.MalformedRows, match="2 rows"):

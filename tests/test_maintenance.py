@@ -3,12 +3,16 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from farelake.operators.checksum import RowsUnaccounted
 from farelake.plans import compaction, merge, summaries
 from farelake.plans.backfill import backfill_days
 from farelake.plans.build import build_star, check_star
 from farelake.plans.incremental import fact_partitioning
+from farelake.quality.staged_rows import quarantine_rejected
+from farelake.sources.scratch import materialize_measured
 from farelake.sources.store import Transaction
 from farelake.sql_text import with_shared_steps
 from farelake.warehouse.fact import FACT_TABLE, fact_trips
@@ -129,3 +133,15 @@ def test_the_calendar_grows_at_both_ends_and_notices_a_gap(spark, store):
     store.publish(summaries.CALENDAR_TABLE, days.where("date_id <> 20160229"))
     with pytest.raises(RowsUnaccounted, match="lacks 1 days"):
         summaries.extend_calendar(store, 4, wider)
+
+
+def test_a_task_that_fails_midway_and_is_retried_counts_its_rows_once(spark, store, codes):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+
+    staged = frame(spark, [trip(), trip(fare_amount=0)] * 20)
+    shaky = staged.mapInArrow(fail_at_first, staged.schema)
+    assert column(quarantine_rejected(store, shaky, codes), "failed_rules") == ["fare"] * 20
+    assert materialize_measured(shaky, rows=F.count("*"))[1] == {"rows": 40}

@@ -91,9 +91,9 @@ def test_rows_without_a_date_have_a_partition_too(spark, store):
 
 
 def test_only_one_run_is_active_however_long_it_takes(store):
-    with only_active_run(store, lease_seconds=1):
-        time.sleep(1.5)
-        with pytest.raises(AlreadyRunning), only_active_run(store, lease_seconds=1):
+    with only_active_run(store, lease_seconds=3):
+        time.sleep(4)
+        with pytest.raises(AlreadyRunning), only_active_run(store, lease_seconds=3):
             pass
     with only_active_run(store):
         pass
