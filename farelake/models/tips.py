@@ -1,7 +1,8 @@
 """Predicting which card trips will tip at least a fifth of the fare.
 
 The model is a logistic regression on coarse features. Trips that look the same to it are counted
-in one scan, and its iterations run over those counts instead of over the trips.
+in one scan, and its iterations run over those counts instead of over the trips. A record that was
+sent many times counts as one trip, or a mass of copies would decide the fit.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import clock
-from farelake.schema import PICKUP
+from farelake.schema import PICKUP, TRIP_KEY
 from farelake.sources.scratch import materialize, work_folder
 from farelake.warehouse.fact import split_at_day
 from farelake.warehouse.rules import read_valid_trips
@@ -49,7 +50,8 @@ def _hashed(described: DataFrame) -> DataFrame:
 def train_tip_model(trips: DataFrame, path: str) -> None:
     """Fit the model on the card trips among valid trips, and save it to a new path."""
     traits = (trait.alias(name) for name, trait in _traits().items())
-    counts = card_trips(trips).groupBy(*traits, F.expr("double(generous) as label")).count()
+    alike = card_trips(trips).groupBy(*traits, F.expr("double(generous) as label"))
+    counts = alike.agg(F.approx_count_distinct(F.xxhash64(*TRIP_KEY)).alias("count"))
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=RIDGE_PENALTY)
     regression.fit(_hashed(materialize(counts))).save(path)
 

@@ -27,9 +27,10 @@ class Cluster(NamedTuple):
 
 
 def fit_centres(points: DataFrame, k: int, tolerance: float, seed: int = 1) -> list[Centre]:
-    """Up to `k` centres for points with a `weight`."""
-    if points.isEmpty():
-        return []
+    """Up to `k` centres for points with a `weight`; the points themselves if they are that few."""
+    first_points = points.select("point").distinct().take(k + 1)
+    if len(first_points) <= k:
+        return [tuple(row.point) for row in first_points]
     search = KMeans(weightCol="weight", k=k, tol=tolerance, maxIter=MAX_ITERATIONS, seed=seed)
     model = search.fit(points.withColumn("features", array_to_vector("point")))
     return [tuple(centre.tolist()) for centre in model.clusterCenters()]

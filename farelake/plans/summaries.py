@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import exact
@@ -37,15 +37,18 @@ def extend_calendar(store: Store, load_no: int, load: DataFrame) -> None:
         days = calendar(bounds).withColumn("added_by_load", F.lit(load_no))
         change.create(CALENDAR_TABLE, days)
         if span != earlier:
-            is_stored = F.col("full_date").between(*earlier) if earlier else F.lit(False)
-            change.append(CALENDAR_TABLE, days.where(~is_stored))
+            change.append(CALENDAR_TABLE, days.where(~_is_within(*earlier)) if earlier else days)
             change.notes["loaded_dates"] = [day.isoformat() for day in span]
         if span:
             _require_every_day(change.read(CALENDAR_TABLE), *span)
 
 
+def _is_within(first: date, last: date) -> Column:
+    return F.expr(f"full_date between date'{first}' and date'{last}'")
+
+
 def _require_every_day(stored: DataFrame, first: date, last: date) -> None:
-    covered = in_one_task_if_small(stored).where(F.col("full_date").between(first, last))
+    covered = in_one_task_if_small(stored).where(_is_within(first, last))
     if missing := (last - first).days + 1 - covered.select("full_date").distinct().count():
         raise RowsUnaccounted(f"the date dimension lacks {missing} days from {first} to {last}")
 

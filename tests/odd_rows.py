@@ -37,6 +37,8 @@ ODD_TRIPS = [
     trip("2016-01-20 23:59:30"),
     trip("2016-01-21 00:00:01", start=(-73.98, 40.72)),
     trip("2015-12-31 23:59:59"),
+    trip("2015-12-31 23:59:59", payment_type=21, rate_code_id=21, vendor_id=21),
+    trip("1969-12-31 23:55:00", payment_type=22),
     trip("2014-11-02 01:30:00", seconds=3600),
     trip("2016-02-29 02:30:00", seconds=13 * 86400),
 ]
@@ -91,6 +93,12 @@ ODD_FILE_LINES = [
     for number, text in enumerate(lines)
 ]
 
+ODD_CODES = {
+    "vendor_codes": [{"vendor_id": 21, "vendor_name": "(unlisted)"}],
+    "rate_codes": [{"rate_code_id": 21, "rate_name": ' (all), "x"\n'}],
+    "payment_codes": [{"payment_type_id": code, "payment_name": ""} for code in (21, 22)],
+}
+
 ODD_PAGE_REQUESTS = [
     {"request_id": 101, "page_limit": 500, "page_offset": 2**31 - 1},
     {"request_id": 102, "page_limit": 500, "page_offset": 400, "pickup_date_from": 20160224},

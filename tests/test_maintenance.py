@@ -135,6 +135,11 @@ def test_the_calendar_grows_at_both_ends_and_notices_a_gap(spark, store):
         summaries.extend_calendar(store, 4, wider)
 
 
+def test_the_calendar_covers_stray_dates_from_before_the_gregorian_reform(spark, store):
+    summaries.extend_calendar(store, 0, frame(spark, [trip("1582-10-10"), trip("1582-10-20")]))
+    assert store.read(summaries.CALENDAR_TABLE).count() == 11
+
+
 def test_a_task_that_fails_midway_and_is_retried_counts_its_rows_once(spark, store, codes):
     def fail_at_first(batches):
         yield from batches

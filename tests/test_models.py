@@ -93,6 +93,14 @@ def test_saved_models_ignore_what_is_unknown_at_prediction(spark, tmp_path):
     assert len(set(column(chances, "probability"))) == 1
 
 
+def test_copies_of_a_record_do_not_sway_the_tip_model(spark, tmp_path):
+    stingy = trip(tip_amount=0)
+    trips = [stingy, *(trip(seconds=seconds) for seconds in (601, 602, 603))]
+    tips.train_tip_model(frame(spark, trips + [stingy] * 500), str(tmp_path / "tips"))
+    chances = tips.predict_generous(frame(spark, [stingy]), str(tmp_path / "tips"))
+    assert column(chances, "probability") == pytest.approx([0.75], abs=0.01)
+
+
 def test_forecast_covers_every_hour_of_every_busy_cell(city, result_of):
     found = result_of(forecast.run_demand_forecast)
     hours = city.trips.pickup.dt.floor("h")
@@ -129,6 +137,12 @@ def test_there_are_as_many_stands_as_points_if_those_are_few(spark):
     assert [stand.trip_count for stand in stands.collect()] == [1, 2, 1]
 
 
+def test_copies_of_one_trip_make_one_stand_and_one_cluster(spark):
+    trips = frame(spark, [trip()] * 20)
+    assert column(places.stand_placement(trips), "trip_count") == [20]
+    assert column(places.cell_profile_clusters(trips), "cluster_no") == [1]
+
+
 def test_each_cell_is_in_the_cluster_with_the_nearest_profile(city, result_of):
     found = result_of(places.run_cell_profile_clusters).sort_values(["cell_x", "cell_y"])
     counts = pd.crosstab([city.trips.pickup_x, city.trips.pickup_y], city.trips.hour_of_day)

@@ -23,6 +23,7 @@ def folder(spark, samples, tmp_path_factory):
         raw_trips=odd_rows.ODD_RAW_TRIPS,
         trip_file_lines=odd_rows.ODD_FILE_LINES,
         page_requests=odd_rows.ODD_PAGE_REQUESTS,
+        **odd_rows.ODD_CODES,
     )
     return path
 
