@@ -32,10 +32,13 @@ def rush_delay_by_route(trips: DataFrame) -> DataFrame:
         .agg(
             F.expr("count_if(rush) as rush_trips"),
             F.expr("count_if(not rush) as other_trips"),
-            F.expr("avg(if(rush, seconds, null)) / 60 as rush_minutes"),
-            F.expr("avg(if(rush, null, seconds)) / 60 as other_minutes"),
+            F.expr("sum(if(rush, seconds, 0)) as rush_seconds"),
+            F.expr("sum(if(rush, 0, seconds)) as other_seconds"),
         )
         .where("rush_trips > 0 and other_trips > 0")
+        .withColumn("rush_minutes", F.expr("rush_seconds / (60 * rush_trips)"))
+        .withColumn("other_minutes", F.expr("other_seconds / (60 * other_trips)"))
+        .drop("rush_seconds", "other_seconds")
         .withColumn("slowdown", F.try_divide("rush_minutes", "other_minutes"))
     )
 

@@ -48,9 +48,8 @@ class StreamJob:
             .foreachBatch(lambda batch, number: self.commit_batch(store, batch, number))
             .trigger(**trigger)
         )
-        renames = _PLAIN_RENAMES if store.files.uri(store.root).startswith("file:") else {}
         # A starting stream keeps a copy of the session's settings.
-        with session_settings(self.stream.sparkSession, {**renames, **self.settings}):
+        with session_settings(self.stream.sparkSession, self._default_settings(store)):
             return writer.start()
 
     def commit_batch(self, store: Store, batch: DataFrame, number: int) -> None:
@@ -66,6 +65,16 @@ class StreamJob:
                 # Spark saves a batch's state only when the batch is read to its end.
                 batch.write.format("noop").mode("append").save()
 
+    def _default_settings(self, store: Store) -> dict[str, str]:
+        settings = dict(self.settings)
+        if store.files.uri(store.root).startswith("file:"):
+            settings |= _PLAIN_RENAMES
+        if self.output_mode != "append":
+            # Each partition of an aggregate's state writes files in every batch.
+            cores = self.stream.sparkSession.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(min(max(cores, 8), 200))
+        return settings
+
 
 def replace_table(table: str) -> BatchStep:
     """A batch step for a stream that gives its whole result every time."""
