@@ -18,6 +18,15 @@ from farelake.warehouse.fact import FACT_TABLE, fact_trips
 # A small table is spread over the cluster's cores instead, but in no smaller files than this.
 MIN_ROWS_PER_FILE = 250_000
 
+# What `run_fact_compaction` returns apart from its file counts; see `farelake.sql_text`.
+MONTH_TOTALS_SQL = """
+select pickup_date_id // 100 as pickup_month, count(*) as row_count,
+    min(pickup_date_id) as first_date_id, max(pickup_date_id) as last_date_id,
+    coalesce(sum(total_amount), 0) as revenue
+from fact_rows
+group by all
+"""
+
 
 class _Fingerprint(NamedTuple):
     rows: int

@@ -102,11 +102,7 @@ def test_compacted_months_hold_the_valid_rows_of_all_loads(spark, tmp_path):
     write_data_folder(tmp_path, staged_trips=ODD_TRIPS, trip_loads=ODD_LOADS)
     months = compaction.run_fact_compaction(spark, str(tmp_path))
     assert months.where("files_after not between 1 and files_before").isEmpty()
-    expected = with_shared_steps("""
-        select pickup_date_id // 100 as pickup_month, count(*) as row_count,
-            min(pickup_date_id) as first_date_id, max(pickup_date_id) as last_date_id,
-            coalesce(sum(total_amount), 0) as revenue
-        from fact_rows group by all""")
+    expected = with_shared_steps(compaction.MONTH_TOTALS_SQL)
     found = months.drop("files_before", "files_after").toArrow()
     assert_same_table(found, run_sql(tmp_path, expected))
 

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from farelake.schema import PICKUP
+from farelake.session import session_settings
 from farelake.sources import scratch
 from farelake.sources.lease import AlreadyRunning, only_active_run
 from farelake.sources.store import ConcurrentWrite, MissingTable, Partitioning, Store
@@ -90,6 +91,16 @@ def test_rows_without_a_date_have_a_partition_too(spark, store):
     assert store.snapshot().read("trips", [0]).first()[PICKUP] is None
 
 
+def test_a_hot_day_is_written_by_several_tasks(spark, store):
+    day = "int(if(id % 3 = 0, 20160131, 20160101 + id % 29)) as day_id"
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(day, "xxhash64(id) as content")
+    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    with session_settings(spark, small_tasks), store.transaction() as change:
+        change.append("trips", rows, Partitioning("day_id", "day"))
+    assert change.file_counts("trips")[20160131] >= 4
+    assert store.read("trips").count() == 60_000
+
+
 def test_only_one_run_is_active_however_long_it_takes(store):
     with only_active_run(store, lease_seconds=3):
         time.sleep(4)
