@@ -48,6 +48,10 @@ class FileSystem:
     def uri(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toUri().toString()
 
+    def absolute(self, path: str) -> str:
+        """The path with its scheme and all its parents, not percent-encoded."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it doesn't exist."""
         if not self.exists(folder):
@@ -115,14 +119,18 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Create a file that appears whole or not at all. Raises `FileExistsError` if taken."""
-        draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._path(draft), False)
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a new file."""
+        stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a file that appears whole or not at all. Raises `FileExistsError` if taken."""
+        draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+        self.write_bytes(draft, text.encode())
         self.move(draft, path)
 
     def _matches(self, folder: str, pattern: str) -> Sequence:
