@@ -1,7 +1,8 @@
 """Iterative graph algorithms over frames of edges with the columns `src` and `dst`.
 
 Each pass writes its result to the shared working folder, so lineage stays short and a lost executor
-costs one pass at most. The same write measures whether anything still changes.
+costs one pass at most. The same write measures whether anything still changes, and the pass
+before it is then removed.
 """
 
 from collections.abc import Callable
@@ -11,7 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.sizing import is_small
-from farelake.sources.scratch import materialize, materialize_measured, persisted
+from farelake.sources.scratch import (
+    materialize,
+    materialize_measured,
+    next_pass,
+    persisted,
+    release,
+)
 
 STEPS_PER_PASS = 8
 
@@ -42,13 +49,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     send = _sent_like(nodes)
     step = [F.expr("sum(score * share)"), F.expr("max(if(src = dst, score, 0))")]
     change = F.expr("max(abs(score - before) / score)")
-    scores, remaining = nodes.selectExpr("node", f"{uniform}D as score", "0D as before"), 1.0
+    scores = materialize(nodes.selectExpr("node", f"{uniform}D as score", "0D as before"))
+    remaining = 1.0
     with _grouped_by_target(materialize(_moves(edges, nodes, damping, uniform))) as moves:
         while remaining > tolerance:
+            walked = scores
             for _ in range(STEPS_PER_PASS):
-                received = moves.join(send(scores.toDF("src", "score", "before")), "src")
-                scores = received.groupBy("dst").agg(*step).toDF("node", "score", "before")
-            scores, measured = materialize_measured(scores, change=change)
+                received = moves.join(send(walked.toDF("src", "score", "before")), "src")
+                walked = received.groupBy("dst").agg(*step).toDF("node", "score", "before")
+            scores, measured = next_pass(scores, walked, change=change)
             remaining = measured["change"] or 0.0
     stays = nodes.join(scores, "node").withColumn("score", F.expr("score / leaves"))
     whole = stays.agg(F.sum("score")).scalar()
@@ -104,14 +113,16 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     send = _sent_like(nodes)
     # Staying put wins ties, so `moved` is 1 only where the step found something better.
     best = F.expr("min(struct(cost + move_cost, hops + move_hops, move_hops)) as best")
-    reached, improved = origins.selectExpr("node", "0L as cost", "0 as hops", "1 as moved"), 1
+    reached = materialize(origins.selectExpr("node", "0L as cost", "0 as hops", "1 as moved"))
+    improved = 1
     with _grouped_by_target(moves) as moves:
         while improved:
+            relaxed = reached
             for _ in range(STEPS_PER_PASS // 2):
-                offers = moves.join(send(reached.withColumnRenamed("node", "src")), "src")
+                offers = moves.join(send(relaxed.withColumnRenamed("node", "src")), "src")
                 chosen = offers.groupBy("dst").agg(best).select("dst", "best.*")
-                reached = chosen.toDF("node", "cost", "hops", "moved")
-            reached, measured = materialize_measured(reached, improved=F.sum("moved"))
+                relaxed = chosen.toDF("node", "cost", "hops", "moved")
+            reached, measured = next_pass(reached, relaxed, improved=F.sum("moved"))
             improved = measured["improved"]
     return reached.drop("moved")
 
@@ -129,21 +140,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels, before = materialize_measured(labels, total=progress)
     send = _sent_like(labels)
     while True:
-        offered = (
+        # Written out, so that Spark can split the label of a giant component in the joins below.
+        offered, after = next_pass(
+            labels,
             edges.join(send(labels.toDF("src", "component")), "src")
             .join(send(labels.toDF("dst", "held")), "dst")
             .selectExpr("explode(array(dst, held)) as node", "component")
             .groupBy("node")
-            .agg(F.min("component").alias("component"))
+            .agg(F.min("component").alias("component")),
+            total=progress,
         )
-        onward = send(offered.toDF("via", "component"))
-        labels = offered
-        for _ in range(2):
-            labels = labels.toDF("node", "via").join(onward, "via").drop("via")
-        labels, after = materialize_measured(labels, total=progress)
         if after == before:
-            return labels
-        before = after
+            release(edges)
+            return offered
+        followed, onward = offered, send(offered.toDF("via", "component"))
+        for _ in range(2):
+            followed = followed.toDF("node", "via").join(onward, "via").drop("via")
+        labels, before = next_pass(offered, followed, total=progress)
 
 
 def chain_heads(links: DataFrame) -> DataFrame:
@@ -151,7 +164,7 @@ def chain_heads(links: DataFrame) -> DataFrame:
 
     Every pass doubles the distance covered, and only unfinished nodes take part in the next.
     """
-    pointers = links.selectExpr("node", "parent as head", "false as settled")
+    pointers = materialize(links.selectExpr("node", "parent as head", "false as settled"))
     unsettled = 1
     while unsettled:
         onward = pointers.toDF("head", "next_head", "next_settled")
@@ -160,8 +173,10 @@ def chain_heads(links: DataFrame) -> DataFrame:
             .join(onward, "head", "left")
             .selectExpr("node", "coalesce(next_head, head)", "coalesce(next_settled, true)")
         )
-        pointers, measured = materialize_measured(
-            pointers.where("settled").union(advanced), unsettled=F.expr("count_if(not settled)")
+        pointers, measured = next_pass(
+            pointers,
+            pointers.where("settled").union(advanced),
+            unsettled=F.expr("count_if(not settled)"),
         )
         unsettled = measured["unsettled"]
     return pointers.drop("settled")

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -18,6 +19,8 @@ from farelake.sources.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_WRITTEN: WeakKeyDictionary[DataFrame, tuple[FileSystem, str]] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -45,9 +48,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts its lineage, fixes its rows for every later use and tells Spark its true size.
     """
     spark = frame.sparkSession
-    folder = work_folder(spark, "step")
+    parent = _application_folder(spark, shared_folder(spark))
+    files = FileSystem(spark, parent)
+    folder = files.new_folder(parent, "step")
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    written = spark.read.schema(frame.schema).parquet(folder)
+    _WRITTEN[written] = files, folder
+    return written
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files behind results of `materialize` that nothing will read again."""
+    for frame in frames:
+        files, folder = _WRITTEN.pop(frame)
+        files.remove_own([folder])
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -57,6 +71,15 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
     return materialize(frame.observe(observation, *named)), observation.get
 
 
+def next_pass(
+    previous: DataFrame, frame: DataFrame, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize_measured` for a pass of an iterative job, releasing the pass before it."""
+    result = materialize_measured(frame, **measures)
+    release(previous)
+    return result
+
+
 @contextmanager
 def persisted(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of the block. It keeps its lineage and leaves no files."""
