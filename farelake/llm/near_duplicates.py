@@ -13,11 +13,12 @@ different groups are compared, since no other link can change the result.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.corpus import read_documents, unwrapped, whole_text, wrapped
+from farelake.llm.corpus import WHITESPACE, read_documents, unwrapped, whole_text, wrapped
 from farelake.llm.runtime import parts_needed, prepare_workers, stored, stored_measured
 from farelake.llm.shingles import shared_shingles
 from farelake.operators.graph import connected_components
-from farelake.operators.sizing import MEGABYTE, broadcast_if_small
+from farelake.operators.sizing import MEGABYTE, broadcast_if_small, is_small
+from farelake.sources.scratch import release
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -54,12 +55,16 @@ def drop_near_duplicates(
     Of rows that repeat both this id and its text, any one stays. Wordless texts are kept per id.
     """
     classes = _classes(docs, shingle_words, min_percent, CHUNK_BYTES)
-    staying = classes.where("size = 0 or digest = first.digest")
+    firsts = classes.where("digest = first.digest").selectExpr(
+        "struct(digest, first.doc_id as doc_id) as key", "true as is_first"
+    )
+    is_wordless = ~whole_text().rlike(f"[^{WHITESPACE}]")
+    key = F.struct(_digest().alias("digest"), F.col("doc_id").alias("doc_id"))
     return (
-        wrapped(docs, digest=_digest(), doc_id=F.col("doc_id"))
-        .join(broadcast_if_small(staying), "digest")
-        .where("size = 0 or doc_id <=> first.doc_id")
-        .dropDuplicates(["digest", "doc_id"])
+        wrapped(docs, key=key, is_wordless=is_wordless)
+        .join(broadcast_if_small(firsts), "key", "left")
+        .where("is_first or is_wordless")
+        .dropDuplicates(["key"])
         .select("row.*")
     )
 
@@ -82,56 +87,56 @@ def _classes(docs: DataFrame, width: int, percent: int, chunk_bytes: int) -> Dat
     )
     chunk_rows = parts_needed(measured["rows"], parts_needed(measured["size"], chunk_bytes))
     chunked = texts.withColumn("chunk", F.expr(f"node div {chunk_rows}"))
-    # A set that shares too few shingles with the whole corpus can't be similar to any part of it.
-    sets = stored(
-        shared_shingles(chunked, measured["size"], width, chunk_bytes).withColumn(
-            "shingles", F.expr(f"if(100 * size(shingles) >= {percent} * size, shingles, null)")
-        )
-    )
-    components = _components(sets.where("size > 0 and shingles is not null"), percent)
-    members = stored(
-        texts.select("node", "doc_id", "digest")
-        .join(sets.select("node", "size"), "node")
-        .join(broadcast_if_small(components), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
+    with shared_shingles(chunked, measured["size"], width, chunk_bytes) as shared:
+        sets = stored(_with_prefixes(shared, percent))
+    release(texts)
+    components = broadcast_if_small(_components(sets.where("shingles is not null"), percent))
+    members = sets.join(components, "node", "left").selectExpr(
+        "digest", "size", "component", "struct(isnull(doc_id) as unnamed, doc_id, digest) as own"
     )
-    first = F.expr("min(struct(isnull(doc_id) as unnamed, doc_id, digest)) as first")
-    firsts = stored(members.groupBy("component").agg(first))
-    return stored(
-        members.join(broadcast_if_small(firsts), "component").select("digest", "size", "first")
+    linked = members.where("component is not null")
+    firsts = stored(linked.groupBy("component").agg(F.min("own").alias("first")))
+    alone = members.where("component is null").selectExpr("digest", "size", "own as first")
+    classes = stored(
+        linked.join(broadcast_if_small(firsts), "component").select(alone.columns).union(alone)
     )
+    release(sets)
+    return classes
 
 
 def _components(sets: DataFrame, percent: int) -> DataFrame:
     """The `component` of every `node` that is similar to another."""
-    sets = stored(_with_prefixes(sets, percent))
     postings = sets.selectExpr(
-        "node", "size", "size(shingles) as shared", "posexplode(prefix) as (place, shingle)"
+        "node", "size", "shared", "posexplode(prefix) as (place, shingle)"
     ).selectExpr("shingle", "node", "size", "shared - place as rest")
-    links = stored(_verified(_pivot_pairs(postings, percent), sets, percent))
-    components = _connected(links)
+    components = _connected(_verified(_pivot_pairs(postings, percent), sets, percent))
     labelled = postings.join(broadcast_if_small(components), "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
     bridges, measured = stored_measured(
         _verified(_bridging_pairs(labelled, percent), sets, percent), found=F.count("*")
     )
-    return _connected(components.toDF("a", "b").union(bridges)) if measured["found"] else components
+    return _connected(bridges.union(components)) if measured["found"] else components
 
 
 def _with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Add the shared part of the `prefix` by rarity, and of the `random_prefixes`.
+    """Add the `shared` part of the `prefix` by rarity, and of the `random_prefixes`.
 
-    All orders start with the shingles that no other text has, which use up part of each prefix.
+    All orders start with the shingles that no other text has. If those fill the whole prefix, the
+    set is similar to no other and its shingles are dropped.
     """
-    length = F.expr(f"int(size(shingles) - ({percent} * size + 99) div 100 + 1)")
+    length = F.expr(f"int(shared - ({percent} * size + 99) div 100 + 1)")
 
     def random_prefix(seed: int) -> Column:
         ranks = F.transform("shingles", lambda shingle: F.xxhash64(shingle, F.lit(seed)))
         return F.slice(F.sort_array(ranks), 1, length)
 
-    others = F.array(*map(random_prefix, range(RANDOM_ORDERS)))
-    return sets.withColumns({"prefix": F.slice("shingles", 1, length), "random_prefixes": others})
+    random_prefixes = F.array(*map(random_prefix, range(RANDOM_ORDERS)))
+    return (
+        sets.withColumn("shared", F.size("shingles"))
+        .withColumn("shingles", F.when((length > 0) & (F.col("size") > 0), F.col("shingles")))
+        .withColumns({"prefix": F.slice("shingles", 1, length), "random_prefixes": random_prefixes})
+    )
 
 
 def _suffices(overlap: str, percent: int) -> Column:
@@ -186,10 +191,10 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     """The candidates that share a prefix shingle under all other orders and prove similar."""
 
     def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
-        own = sets.select("node", *columns)
-        return pairs.join(broadcast_if_small(own.toDF("b", *columns)), "b").join(
-            broadcast_if_small(own.toDF("a", *(f"other_{name}" for name in columns))), "a"
-        )
+        # Spark takes an array for a few bytes, so the whole table's size decides and not its guess.
+        own = sets.select("node", *columns).hint("broadcast" if is_small(sets) else "merge")
+        others = own.toDF("a", *(f"other_{name}" for name in columns))
+        return pairs.join(own.toDF("b", *columns), "b").join(others, "a")
 
     pairs = candidates.selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
     meetings = F.zip_with("random_prefixes", "other_random_prefixes", F.arrays_overlap)

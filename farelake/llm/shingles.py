@@ -10,11 +10,11 @@ that share a bucket and a key both look more frequent than they are, which chang
 import functools
 import itertools
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farelake.llm.runtime import parts_needed, spread_by, stored
 from farelake.llm.words import (
@@ -28,6 +28,7 @@ from farelake.llm.words import (
     text_bytes,
     uint32_cells,
 )
+from farelake.sources.scratch import release
 
 _HALF = np.uint64(32)
 _LOW_HALF = np.uint64(2**32 - 1)
@@ -49,10 +50,14 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarr
     ]
 
 
-def shared_shingles(texts: DataFrame, total_bytes: int, width: int, chunk_bytes: int) -> DataFrame:
-    """Per `node`, the `size` of its set and the shared `shingles` in it, the rarest first.
+@contextmanager
+def shared_shingles(
+    texts: DataFrame, total_bytes: int, width: int, chunk_bytes: int
+) -> Iterator[DataFrame]:
+    """Replace each `text` by the `size` of its set and the shared `shingles` in it, rarest first.
 
-    `texts` has a `node`, a `text` and a `chunk`, with each chunk's rows stored together.
+    The rows have a `chunk`, and those of one chunk are stored together. The result can be read for
+    the length of the block.
     """
     settings = {"width": width, "buckets": parts_needed(total_bytes, 2 * chunk_bytes)}
     counts_schema = "bucket bigint, chunk bigint, keys binary, counts binary"
@@ -64,11 +69,10 @@ def shared_shingles(texts: DataFrame, total_bytes: int, width: int, chunk_bytes:
     def keep_shared(chunk: pa.Table, shared: pa.Table) -> pa.Table:
         return _keep_shared(chunk, shared, **settings)
 
-    return (
-        spread_by(texts.select("chunk", "node", "text"), "chunk")
-        .cogroup(spread_by(totals, "chunk"))
-        .applyInArrow(keep_shared, "node bigint, size bigint, shingles array<bigint>")
-    )
+    schema = f"{texts.drop('text').schema.toDDL()}, size bigint, shingles array<bigint>"
+    with_totals = spread_by(texts, "chunk").cogroup(spread_by(totals, "chunk"))
+    yield with_totals.applyInArrow(keep_shared, schema)
+    release(totals)
 
 
 def _count_keys(shingles: np.ndarray, buckets: int) -> np.ndarray:
@@ -124,4 +128,5 @@ def _keep_shared(chunk: pa.Table, shared: pa.Table, width: int, buckets: int) ->
         found = keys[places] == wanted
         kept.append(own[found][np.argsort(counts[places[found]], kind="stable")])
     shingles = list_array(offsets_of([len(own) for own in kept]), np.concatenate(kept).view("i8"))
-    return pa.table({"node": chunk["node"], "size": [len(own) for own in sets], "shingles": shingles})
+    sizes = pa.array([len(own) for own in sets])
+    return chunk.drop_columns("text").append_column("size", sizes).append_column("shingles", shingles)

@@ -25,6 +25,7 @@ from farelake.llm.runtime import parts_needed, prepare_workers, spread_by, store
 from farelake.llm.suffix_automaton import SuffixAutomaton
 from farelake.llm.words import Words, gram_hashes, ranges, run_bounds, sliding, split_words
 from farelake.operators.sizing import broadcast_if_small, is_small
+from farelake.sources.scratch import release
 
 MIN_WORDS = 50
 SHARD_WORDS = 25_000
@@ -81,15 +82,16 @@ def remove_repeated_passages(
     coarse = _match_windows(passages, min_words, max(1, min_words // 3), shard_words)
     unmatched = coarse.where("not matched").select(*_PASSAGE, "text")
     exact = _match_windows(unmatched, min_words, min_words, shard_words)
-    spans = (
+    spans = stored(
         coarse.union(exact)
         .where("matched")
         .groupBy("doc_id", "version")
         .agg(F.expr("sort_array(collect_set(array(offset, offset + words))) as spans"))
     )
+    release(coarse, exact)
     cut = (
         wrapped(docs, doc_id=F.col("doc_id"), version=F.xxhash64("text"))
-        .join(broadcast_if_small(stored(spans)), ["doc_id", "version"], "left")
+        .join(broadcast_if_small(spans), ["doc_id", "version"], "left")
         .select("row", F.arrow_udf(_cut_spans, _CUT_SCHEMA)("row.text", "spans").alias("cut"))
     )
     figures = {name: F.col("cut")[name] for name in ("text", "n_words", "n_removed")}
@@ -100,12 +102,12 @@ def _match_windows(
     passages: DataFrame, width: int, anchor_words: int, shard_words: int
 ) -> DataFrame:
     """The stretches of windows that share an anchor with an earlier document, `matched` or not."""
-    excerpts, measured = stored_measured(
+    written, measured = stored_measured(
         _excerpts(passages, width, anchor_words),
         reference_words=F.expr("sum(if(doc_id = owner, words, 0))"),
     )
     shards = parts_needed(measured["reference_words"], shard_words)
-    excerpts = excerpts.withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(shards)))
+    excerpts = written.withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(shards)))
     reference = excerpts.where("doc_id = owner").select("shard", "doc_id", "text")
     automata = stored(
         spread_by(reference, "shard").applyInArrow(_build_automaton, "shard bigint, automaton binary")
@@ -113,7 +115,9 @@ def _match_windows(
     lanes = _lanes(excerpts.where("doc_id > owner"), automata, LANE_SHARDS * shard_words)
     stream = functools.partial(_stream_lanes, width=width)
     schema = f"{_PASSAGE_SCHEMA}, words bigint, matched boolean, text binary"
-    return stored(lanes.mapInArrow(stream, schema))
+    stretches = stored(lanes.mapInArrow(stream, schema))
+    release(written, automata)
+    return stretches
 
 
 def _lanes(excerpts: DataFrame, automata: DataFrame, lane_words: int) -> DataFrame:
@@ -152,6 +156,7 @@ def _excerpts(passages: DataFrame, width: int, anchor_words: int) -> DataFrame:
         .groupBy(*_PASSAGE)
         .agg(F.expr("collect_set(array(owner, start, start + windows)) as runs"))
     )
+    release(anchors, owners)
     extract = functools.partial(_extract_runs, width=width)
     schema = f"{_PASSAGE_SCHEMA}, words bigint, owner bigint, text binary"
     with_runs = passages.join(broadcast_if_small(runs), [*_PASSAGE])
