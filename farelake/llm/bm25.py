@@ -38,7 +38,7 @@ class CorpusStatistics(NamedTuple):
 
 
 def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
-    """Count the terms of every `text`. Each task adds up its own, and blocks of slots are summed."""
+    """Count the terms of every `text`: within each task first, then by blocks of slots."""
     schema = "block bigint, counts binary"
     blocks = docs.select("text").mapInArrow(_count_slots, schema).groupBy("block")
     summed = blocks.applyInArrow(_add_blocks, schema).toArrow().sort_by("block")
@@ -91,7 +91,8 @@ class ShardIndex:
         terms, owners, counts = terms[shared], owners[shared], counts[shared]
         damping = K1 * (1 - B + B * lengths / statistics.mean_length)
         self._owners = owners
-        self._weights = statistics.idf[_slots(terms)] * counts * (K1 + 1) / (counts + damping[owners])
+        saturated = counts * (K1 + 1) / (counts + damping[owners])
+        self._weights = statistics.idf[_slots(terms)] * saturated
         self._term_of = np.repeat(np.arange(len(sizes)), sizes)
         self._term_starts, self._term_sizes = offsets_of(sizes), sizes
         self._by_text = np.sort(owners << 32 | np.arange(len(owners))) & 2**32 - 1

@@ -41,7 +41,10 @@ group by doc_id
 
 
 def widespread_lines(
-    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = MIN_SITES,
+    sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
     """The `line_hash` of each line on `min_sites` or more, its `sites` and if that `is_exact`."""
     lines = _lines(docs, F.xxhash64(site).alias("site"))
@@ -63,7 +66,10 @@ def widespread_lines(
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, spare_whole_texts: bool = False
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = MIN_SITES,
+    spare_whole_texts: bool = False,
 ) -> DataFrame:
     """Drop from each `text` the lines found on `min_sites` or more, and add `n_removed_lines`.
 

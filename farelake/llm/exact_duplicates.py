@@ -42,8 +42,8 @@ class DigestIndex:
     """The digest of every text seen so far, with the id of the document that was kept for it.
 
     It lives in the folder `path` and can be opened from any later session. A new index gets the
-    given number of buckets, or one per shuffle partition; an existing one keeps its own. Allow about
-    ten million texts per bucket. An index has one writer at a time.
+    given number of buckets, or one per shuffle partition; an existing one keeps its own. Allow
+    about ten million texts per bucket. An index has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
@@ -55,9 +55,9 @@ class DigestIndex:
         self._table = f"digest_index_{hashlib.sha256(files.uri(path).encode()).hexdigest()[:24]}"
         location = files.absolute(path).replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
-            f"create table if not exists {self._table} (digest binary, keep_id bigint) using parquet"
+            f"create table if not exists {self._table} (digest binary, keep_id bigint)"
+            f" using parquet location '{location}'"
             f" clustered by (digest) sorted by (digest) into {self.buckets} buckets"
-            f" location '{location}'"
         )
 
     def entries(self) -> DataFrame:
@@ -72,9 +72,9 @@ class DigestIndex:
     def add(self, docs: DataFrame) -> DataFrame:
         """Enter a batch's new texts, and return a decision for each of its rows.
 
-        Texts are equal if they differ only in white space, and null is empty. A text from an earlier
-        batch keeps its document. Of a new one, the row with the most code points stays, then that
-        with the least id, nulls last, and of rows that tie even so, any one.
+        Texts are equal if they differ only in white space, and null is empty. A text from an
+        earlier batch keeps its document. Of a new one, the row with the most code points stays,
+        then that with the least id, nulls last, and of rows that tie even so, any one.
 
         The result has `doc_id`, `keep_id`, the `group_size` within this batch, `kept` and
         `text_sha256`; other input columns are ignored. Adding a batch again, as after a failure,

@@ -27,7 +27,8 @@ _CHANGES = "array<struct<digest: bigint, sign: int>>"
 def paragraph_digests(text: Column | str) -> Column:
     """The distinct 64-bit digests of a text's lines, trimmed and without blank ones."""
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    paragraphs = F.array_remove(F.transform(lines, lambda line: F.btrim(line, F.lit(WHITESPACE))), "")
+    trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(WHITESPACE)))
+    paragraphs = F.array_remove(trimmed, "")
     return F.array_distinct(F.transform(paragraphs, lambda paragraph: F.xxhash64(paragraph)))
 
 
@@ -94,8 +95,8 @@ def compare_versions(docs: DataFrame, old: str, *new: str, width: int = WIDTH) -
         ).alias("versions"),
     )
     versions = F.col("versions")
-    changes = F.transform(F.slice(versions, 2, len(new)), lambda own: _change(versions[0], own, width))
-    rows = rows.withColumn("changes", changes)
+    first, others = versions[0], F.slice(versions, 2, len(new))
+    rows = rows.withColumn("changes", F.transform(others, lambda own: _change(first, own, width)))
     return unwrapped(
         rows,
         **{f"{name}_fingerprint": versions[at].table for at, name in enumerate(texts)},
@@ -159,8 +160,8 @@ def _summed(contributions: Column) -> Column:
     """The table that contributions to cells add up to. Sorting keeps this fast for long texts."""
 
     def add(total: Column, part: Column) -> Column:
-        digests, checks = total.digests.bitwiseXOR(part.digests), total.checks.bitwiseXOR(part.checks)
-        return _cell(total.cell, total["count"] + part["count"], digests, checks)
+        mixed = (total[name].bitwiseXOR(part[name]) for name in ("digests", "checks"))
+        return _cell(total.cell, total["count"] + part["count"], *mixed)
 
     def add_runs(parts: Column) -> Column:
         def is_bound(at: Column) -> Column:

@@ -178,6 +178,6 @@ def _rake(
 
 
 def run_mixture_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its chance and its draw, for smoothed source, language and topic shares."""
+    """Each document's chance and draw, for smoothed shares of sources, languages and topics."""
     mixed = mix_documents(with_tokens_and_topic(read_documents(spark, data_dir)))
     return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")

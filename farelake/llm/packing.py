@@ -6,6 +6,7 @@ doesn't fit is cut; its rest opens the next sequence and is the next seed. Only
 a shard is left short.
 """
 
+import functools
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -66,7 +67,8 @@ def pack_documents(
             ids, bounds = encoder_for(definition).encode(part["text"])
             index = ShardIndex(part["text"], weights)
             sizes = np.diff(bounds) + 1
-            order = retrieval_order(sizes.tolist(), lambda seed: index.scores(seed, query_terms), window)
+            scores_for = functools.partial(index.scores, query_terms=query_terms)
+            order = retrieval_order(sizes.tolist(), scores_for, window)
             first_sequence = (part["shard"][0].as_py() << 32) + used
             ids = np.insert(ids, bounds[1:], end_id)
             yield _pieces(part["doc_id"], ids, sizes, order, window, first_sequence)
@@ -76,8 +78,10 @@ def pack_documents(
     return spread_by(dealt, "shard").applyInArrow(pack_shard, _PIECE_SCHEMA)
 
 
-def training_sequences(pieces: DataFrame, window: int = WINDOW_TOKENS, pad_id: int = 0) -> DataFrame:
-    """Each `sequence_id` with its `ids` padded to the window, its `length` and its pieces' `offsets`."""
+def training_sequences(
+    pieces: DataFrame, window: int = WINDOW_TOKENS, pad_id: int = 0
+) -> DataFrame:
+    """Each `sequence_id` with its padded `ids`, their real `length` and its pieces' `offsets`."""
     gathered = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("length"),
         F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"),
@@ -153,4 +157,5 @@ def run_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum."""
     pieces = pack_documents(read_documents(spark, data_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = ("sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)

@@ -23,6 +23,7 @@ from farelake.operators.sizing import broadcast_if_small, is_small
 KINDS = (*IDENTIFIERS, "removed", "generalised")
 
 _TERM = r"[\p{L}\p{M}\p{N}]++"
+_SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     spans; null ids are no special case. Other columns pass through unless named like a result.
     """
     suspects = stored(
-        docs.where(F.col("text").rlike(HINT)).select(document_key().alias("key"), "text")
+        docs.where(F.col("text").rlike(HINT))
+        .select(document_key().alias("key"), "text")
         .groupBy("key", "text")
         .agg(F.count("*").alias("copies"))
     )
@@ -59,11 +61,11 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     direct = mentions.selectExpr("key", "kind", "start", "end", "'[' || upper(kind) || ']' as mask")
     found = broadcast_if_small(stored(_gathered(direct.unionByName(terms))))
     rows = wrapped(docs, key=document_key()).join(found, "key", "left")
-    public = F.transform("spans", lambda span: F.struct(*(span[n].alias(n) for n in ("kind", "start", "end"))))
+    public = F.transform("spans", lambda span: F.struct(span.kind, span.start, span.end))
     return unwrapped(
         rows,
         text=F.when(F.isnull("spans"), F.col("row.text")).otherwise(_masked("row.text", "spans")),
-        spans=F.coalesce(public, F.array()),
+        spans=F.coalesce(public, F.array()).cast(_SPANS_TYPE),
     )
 
 
@@ -92,7 +94,8 @@ def _matches(texts: DataFrame, patterns: Mapping[str, str], context_chars: int =
         .withColumn("context", F.concat_ws(" ", before, after))
         .withColumn("step", F.length("before") + F.length("match"))
         .withColumn("end", F.sum("step").over(so_far))
-        .selectExpr("key", "copies", "kind", "match", "end - length(match) as start", "end", "context")
+        .withColumn("start", F.col("end") - F.length("match"))
+        .select("key", "copies", "kind", "match", "start", "end", "context")
     )
 
 

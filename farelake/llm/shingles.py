@@ -104,15 +104,15 @@ def _count_in_chunks(
 
 
 def _add_up(bucket: pa.Table) -> pa.Table:
-    """Answer each row with the corpus-wide counts of those of its keys that occur more than once."""
+    """Answer each row with the corpus-wide counts of those keys that occur more than once."""
     (keys, bounds), (counts, _) = _unpacked(bucket["keys"]), _unpacked(bucket["counts"])
     ordered = np.sort(keys << _HALF | np.arange(len(keys), dtype=np.uint64))
     places, runs = (ordered & _LOW_HALF).view(np.int64), run_bounds(ordered >> _HALF)
     counts[places] = np.repeat(np.add.reduceat(counts[places], runs[:-1]), np.diff(runs))
     shared = counts > 1
     bounds = offsets_of(shared)[bounds]
-    answers = {"keys": uint32_cells(keys[shared], bounds), "counts": uint32_cells(counts[shared], bounds)}
-    table = pa.table({"bucket": bucket["bucket"], "chunk": bucket["chunk"], **answers})
+    answers = [uint32_cells(values[shared], bounds) for values in (keys, counts)]
+    table = pa.table([bucket["bucket"], bucket["chunk"], *answers], bucket.column_names)
     return table.filter(np.diff(bounds) > 0)
 
 
@@ -128,5 +128,5 @@ def _keep_shared(chunk: pa.Table, shared: pa.Table, width: int, buckets: int) ->
         found = keys[places] == wanted
         kept.append(own[found][np.argsort(counts[places[found]], kind="stable")])
     shingles = list_array(offsets_of([len(own) for own in kept]), np.concatenate(kept).view("i8"))
-    sizes = pa.array([len(own) for own in sets])
-    return chunk.drop_columns("text").append_column("size", sizes).append_column("shingles", shingles)
+    sized = chunk.drop_columns("text").append_column("size", pa.array(map(len, sets)))
+    return sized.append_column("shingles", shingles)

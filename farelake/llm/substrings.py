@@ -108,10 +108,8 @@ def _match_windows(
     )
     shards = parts_needed(measured["reference_words"], shard_words)
     excerpts = written.withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(shards)))
-    reference = excerpts.where("doc_id = owner").select("shard", "doc_id", "text")
-    automata = stored(
-        spread_by(reference, "shard").applyInArrow(_build_automaton, "shard bigint, automaton binary")
-    )
+    reference = spread_by(excerpts.where("doc_id = owner")["shard", "doc_id", "text"], "shard")
+    automata = stored(reference.applyInArrow(_build_automaton, "shard bigint, automaton binary"))
     lanes = _lanes(excerpts.where("doc_id > owner"), automata, LANE_SHARDS * shard_words)
     stream = functools.partial(_stream_lanes, width=width)
     schema = f"{_PASSAGE_SCHEMA}, words bigint, matched boolean, text binary"
@@ -125,7 +123,8 @@ def _lanes(excerpts: DataFrame, automata: DataFrame, lane_words: int) -> DataFra
 
     The automata are broadcast if they fit. Beyond that, each is copied to its own lanes only.
     """
-    counts = stored(excerpts.groupBy("shard").agg(F.ceil(F.sum("words") / lane_words).alias("lanes")))
+    needed = F.ceil(F.sum("words") / lane_words).alias("lanes")
+    counts = stored(excerpts.groupBy("shard").agg(needed))
     dealt = excerpts.join(broadcast_if_small(counts), "shard").withColumn(
         "lane", F.pmod(F.xxhash64(*_PASSAGE), "lanes")
     )

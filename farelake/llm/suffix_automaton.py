@@ -56,7 +56,7 @@ class SuffixAutomaton(NamedTuple):
         return clone
 
     def matching_statistics(self, words: Iterable[bytes], before: int) -> list[int]:
-        """For each word, the length of the longest run ending there that an earlier document has."""
+        """Per word, the length of the longest run ending there that an earlier document has."""
         moves, links, lengths, earliest = self
         statistics, state, matched = [], 0, 0
         for word in words:

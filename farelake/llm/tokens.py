@@ -1,4 +1,4 @@
-"""Token ids for a batch of texts, exactly as a `tokenizers` file gives them but several times faster.
+"""Token ids for a batch of texts, as the `tokenizers` library gives them but much faster.
 
 A byte-level BPE model never joins a space to the visible character before it. So the texts are cut
 there, each distinct piece is encoded once, and the ids are copied to all its places. Pieces in
@@ -110,7 +110,7 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 
 
 def _merge_ranks(settings: dict) -> dict[bytes, int] | None:
-    """The id of each token's bytes, if the model is plain byte-level BPE with ids in merge order."""
+    """The id of each token's bytes, if this is plain byte-level BPE with ids in merge order."""
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     if (

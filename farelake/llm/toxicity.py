@@ -51,7 +51,7 @@ _TEXTS_AT_ONCE = 500
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The dictionaries, the gain at which a window counts, and the weights of the logistic curve."""
+    """The dictionaries, the gain at which a window counts, and the logistic curve's weights."""
 
     ordinary_dictionary: bytes
     toxic_dictionary: bytes

@@ -82,7 +82,8 @@ def normalise_archives(sources: DataFrame, folder: str, level: int = 3) -> DataF
 
     def normalise_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(map(normalise, batch["path"].to_pylist())), _REPORT)
+            reports = [normalise(path) for path in batch["path"].to_pylist()]
+            yield pa.RecordBatch.from_pylist(reports, _REPORT)
 
     paths = sources.select("path").dropna().distinct().repartition(task_count(spark))
     return stored(paths.mapInArrow(normalise_all, from_arrow_schema(_REPORT)))
@@ -92,7 +93,8 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The `archive`, `offset`, `length`, `record_type`, `record_id` and `url` of each record."""
     reader = spark.read.schema(_INDEX_SCHEMA).option("pathGlobFilter", f"*{INDEX_SUFFIX}")
     location = F.lit(f"{FileSystem(spark, folder).absolute(folder)}/")
-    return reader.json(without_wildcards(folder)).withColumn("archive", F.concat(location, "archive"))
+    entries = reader.json(without_wildcards(folder))
+    return entries.withColumn("archive", F.concat(location, "archive"))
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -157,7 +159,7 @@ def _normalise(source: str, folder: str, level: int) -> dict:
         ):
             while (record := read_head(stream))[0]:
                 length = _write_member(_record_pieces(stream, *record), output, level)
-                entry = {"archive": name, "offset": offset, "length": length, **_identity(record[1])}
+                entry = {"archive": name, "offset": offset, "length": length} | _identity(record[1])
                 index.write(f"{json.dumps(entry)}\n".encode())
                 offset, records = offset + length, records + 1
     except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as error:
@@ -178,7 +180,8 @@ def _record_pieces(stream: BinaryIO, head: bytes, fields: dict[str, str]) -> Ite
 
 def _write_member(pieces: Iterator[bytes], output: BinaryIO, level: int) -> int:
     member = zlib.compressobj(level, wbits=_GZIP_FORMAT)
-    return sum(output.write(member.compress(piece)) for piece in pieces) + output.write(member.flush())
+    written = sum(output.write(member.compress(piece)) for piece in pieces)
+    return written + output.write(member.flush())
 
 
 def _identity(fields: dict[str, str]) -> dict:
@@ -196,7 +199,8 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, inside = _locate(archive)
         with system.open_input_file(inside) as file:
             for entry in own:
-                record = zlib.decompress(file.read_at(entry["length"], entry["offset"]), _GZIP_FORMAT)
+                member = file.read_at(entry["length"], entry["offset"])
+                record = zlib.decompress(member, _GZIP_FORMAT)
                 held.append(entry | _parsed(record))
                 size += len(record)
                 if size >= BATCH_BYTES:

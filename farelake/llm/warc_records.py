@@ -34,7 +34,8 @@ def page_records(
     columns are ignored.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    pages = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    pages = pages.select("page_id", "url", payload.alias("payload"))
+    pages = pages.withColumn("digest", F.sha1("payload"))
     originals = stored(
         pages.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")

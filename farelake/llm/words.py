@@ -16,13 +16,13 @@ LOWER_CASE = bytes.maketrans(_UPPER, _LOWER)
 PLAIN_TERMS = bytes.maketrans(_UPPER + _MARKS, _LOWER + b" " * len(_MARKS))
 
 # Odd multipliers of the SplitMix64 generator.
-_STEP, _FIRST, _SECOND = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+_STEP, _FIRST, _SECOND = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
 
 
 class Words(NamedTuple):
-    """Word `i` is `data[starts[i]:ends[i]]`; text `t` has the words `first[t]` to `first[t + 1]`."""
+    """Word `i` is `data[starts[i]:ends[i]]`; text `t` has words `first[t]` to `first[t + 1]`."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -95,7 +95,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
-    """Fold every run of `width` values, by combining two runs that may overlap into a longer one."""
+    """Fold every run of `width` values, by combining two shorter runs that may overlap."""
     covered = 1
     while covered < width:
         shift = min(covered, width - covered)

@@ -8,7 +8,8 @@ from tests.llm import texts
 
 LONG = "\n".join(f"line {number}\nmenu" for number in range(20_000))
 PAGES = [
-    *((10 + n, f"menu\nown {n}\n\n  on three\r\non two" if n < 2 else f"menu\nown {n}", f"s{n}") for n in range(9)),
+    *((10 + n, f"menu\nown {n}\n\n  on three\r\non two", f"s{n}") for n in range(2)),
+    *((10 + n, f"menu\nown {n}", f"s{n}") for n in range(2, 9)),
     *((100 + n, "house style\nmenu", "s0") for n in range(50)),
     (1, "on three\nstory\non three", None),
     (1, "on three\nstory\non three", None),
@@ -40,7 +41,8 @@ def test_a_line_that_one_site_repeats_stays(cleaned):
 
 def test_odd_rows_have_their_defined_results(cleaned):
     assert results(cleaned, 1) == [("another text of that id", 1), ("story", 2), ("story", 2)]
-    assert [results(cleaned, doc_id) for doc_id in (None, 2, 3)] == [[("", 1)], [(None, 0)], [("", 0)]]
+    assert results(cleaned, None) == [("", 1)]
+    assert results(cleaned, 2) + results(cleaned, 3) == [(None, 0), ("", 0)]
     assert results(cleaned, 4) == [(LONG.replace("\nmenu", ""), 20_000)]
     assert len(cleaned) == len(PAGES) and texts.kept_clashing_columns(cleaned)
 
@@ -54,7 +56,8 @@ def test_a_text_of_nothing_but_widespread_lines_can_be_spared(spark):
 def test_rough_estimates_near_the_threshold_are_counted_exactly(spark):
     spreads = [*range(195, 206), 1000]
     pages = [(n, "\n".join(f"on {k}" for k in spreads if n < k), f"s{n}") for n in range(1000)]
-    lines = boilerplate.widespread_lines(texts.documents(spark, pages), min_sites=200, sketch_bits=6)
+    docs = texts.documents(spark, pages)
+    lines = boilerplate.widespread_lines(docs, min_sites=200, sketch_bits=6)
     found = sorted((row.sites, row.is_exact) for row in lines.collect())
     assert found[:-1] == [(sites, True) for sites in range(200, 206)]
     assert found[-1] == (pytest.approx(1000, rel=0.4), False)

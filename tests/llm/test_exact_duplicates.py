@@ -13,12 +13,14 @@ LONG = "word " * 500_000
 
 
 def decisions(index, spark, rows):
-    return bag(index.add(texts.with_clashing_columns(texts.documents(spark, rows))).drop("text_sha256"))
+    docs = texts.with_clashing_columns(texts.documents(spark, rows))
+    return bag(index.add(docs).drop("text_sha256"))
 
 
 def test_the_longest_then_the_least_row_stays(spark, tmp_path):
     rows = [(1, "ab😀"), (3, "a b😀"), (2, "a\x0bb😀"), (4, "a\xa0b😀"), (5, None), (6, ""), (7, "\n")]
-    rows += [(8, "twice"), (8, "twice"), (None, "twice"), (None, "alone"), (9, LONG), (10, LONG + " ")]
+    rows += [(8, "twice"), (8, "twice"), (None, "twice"), (None, "alone")]
+    rows += [(9, LONG), (10, LONG + " ")]
     assert decisions(DigestIndex(spark, str(tmp_path)), spark, rows) == dict.fromkeys(
         [
             *((1, 2, 3, False), (2, 2, 3, True), (3, 2, 3, False), (4, 4, 1, True)),
@@ -48,7 +50,8 @@ def test_the_index_is_sorted_in_buckets_and_joined_without_a_shuffle(spark, tmp_
     index.add(texts.documents(spark, [(n, str(n)) for n in range(200)]))
     files = [pq.read_table(file)["digest"].to_pylist() for file in tmp_path.glob("*.parquet")]
     assert len(files) == 4 and all(digests == sorted(digests) for digests in files)
-    arriving = texts.documents(spark, [(1, "x")]).select(exact_duplicates.text_digest().alias("digest"))
+    digest = exact_duplicates.text_digest().alias("digest")
+    arriving = texts.documents(spark, [(1, "x")]).select(digest)
     plan = texts.physical_plan(index.unseen(arriving))
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
     assert plan.count("Exchange") == 1

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from farelake.llm import fingerprints
 from farelake.llm.fingerprints import paragraph_digests, sketch, sketch_difference
@@ -54,7 +53,7 @@ def test_the_table_grows_with_the_difference_and_not_with_the_text(compared):
     width = {row.name: row.new_change.width for row in compared}
     assert width["small edit of a long text"] == fingerprints.WIDTH
     assert width["rewritten"] == 2048
-    assert max(len(row.old_fingerprint) for row in compared) == fingerprints.ROWS * fingerprints.WIDTH
+    assert max(len(row.old_fingerprint) for row in compared) == 96
 
 
 def test_only_equal_sets_of_paragraphs_have_equal_fingerprints(compared):

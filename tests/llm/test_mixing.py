@@ -28,6 +28,10 @@ def corpus(spark):
     return frame_of(spark, rows, SCHEMA)
 
 
+def chance_of(row):
+    return row.probability
+
+
 def shares(rows, dimension, weight):
     tokens = Counter()
     for row in rows:
@@ -43,7 +47,7 @@ def test_expected_and_drawn_tokens_meet_all_targets(spark):
         "topic": {0: 0.5, 1: 0.5},
     }
     for dimension, target in expected.items():
-        assert shares(rows, dimension, lambda row: row.probability) == pytest.approx(target, abs=1e-3)
+        assert shares(rows, dimension, chance_of) == pytest.approx(target, abs=1e-3)
         assert shares(rows, dimension, lambda row: row.sampled) == pytest.approx(target, abs=0.02)
     scarcest = [row.probability for row in rows if row.source is None]
     assert max(row.probability for row in rows) <= 1 and sum(scarcest) > 0.95 * len(scarcest)
@@ -92,6 +96,6 @@ def test_senseless_targets_and_too_many_cells_are_refused(spark, monkeypatch):
 def test_the_sample_documents_get_smoothed_shares(spark, samples):
     rows = mixing.run_mixture_sample(spark, str(samples / "sf0.01")).collect()
     for dimension in Mixture().dimensions:
-        lifted = {level: share**0.7 for level, share in shares(rows, dimension, lambda _: 1).items()}
+        lifted = {level: part**0.7 for level, part in shares(rows, dimension, lambda _: 1).items()}
         target = {level: share / sum(lifted.values()) for level, share in lifted.items()}
-        assert shares(rows, dimension, lambda row: row.probability) == pytest.approx(target, abs=1e-3)
+        assert shares(rows, dimension, chance_of) == pytest.approx(target, abs=1e-3)

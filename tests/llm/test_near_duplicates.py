@@ -72,8 +72,9 @@ def test_classes_match_brute_force_with_nothing_broadcast(spark, monkeypatch):
 
 
 def test_one_row_of_each_class_stays(spark):
-    rows = [(3, "a b"), (2, "A b"), (2, "A b"), (2, "a  B"), (None, "a b"), (None, "c"), (None, "c")]
-    docs = texts.with_clashing_columns(texts.documents(spark, [*rows, (7, None), (8, "")]))
+    rows = [(3, "a b"), (2, "A b"), (2, "A b"), (2, "a  B"), (None, "a b")]
+    rows += [(None, "c"), (None, "c"), (7, None), (8, "")]
+    docs = texts.with_clashing_columns(texts.documents(spark, rows))
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter([2, None, 7, 8])

@@ -88,7 +88,8 @@ def test_a_sequence_holds_documents_of_one_subject(spark):
     chance = random.Random(9)
     subjects = [[f"{name}{n}" for n in range(30)] for name in ("sea", "law", "art", "sky")]
     rows = [(n, " ".join(["the", *chance.choices(subjects[n % 4], k=10)])) for n in range(400)]
-    sequences = by_sequence(packing.pack_documents(texts.documents(spark, rows), window=128).collect())
+    pieces = packing.pack_documents(texts.documents(spark, rows), window=128)
+    sequences = by_sequence(pieces.collect())
     mixed = [own for own in sequences if len({piece.doc_id % 4 for piece in own}) > 1]
     assert len(mixed) < 0.1 * len(sequences)
 

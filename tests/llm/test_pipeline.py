@@ -20,9 +20,10 @@ def corpus():
     for number in range(300):
         # The insults are made up for the test.
         insults = " grobnik snarfle zog" * (number % 6 == 0)
-        rows.append((number, f"Accept cookies\n{texts.prose(chance, 80)}{insults}", f"s{number % 12}"))
+        text = f"Accept cookies\n{texts.prose(chance, 80)}{insults}"
+        rows.append((number, text, f"s{number % 12}"))
     syndicated = texts.prose(chance, 80)
-    rows += [(300, f"{rows[1][1]} more", "s0"), *((400 + n, syndicated, f"s{n}") for n in range(12))]
+    rows += [(400 + n, syndicated, f"s{n}") for n in range(12)] + [(300, f"{rows[1][1]} more")]
     rows += [(500, None, "s1"), (501, "", "s1"), (502, texts.prose(chance, 5000), "s1")]
     return [*rows, *[(503, "the same row", "s1")] * 2, (None, "no id", None, None)]
 
@@ -36,7 +37,8 @@ def outputs(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     write_labels(spark, folder, [(n, 1, int(n % 6 == 0)) for n in range(240)])
     docs = texts.with_clashing_columns(texts.documents(spark, corpus()))
-    docs = docs.withColumns(dict.fromkeys(("score", "topic", "sampled", "component_id"), F.lit("x")))
+    results = ("score", "topic", "sampled", "component_id")
+    docs = docs.withColumns(dict.fromkeys(results, F.lit("x")))
     found = {"input": docs.collect()}
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, str(folder)))
@@ -55,7 +57,8 @@ def test_toxic_documents_go_and_no_others(outputs):
 def test_boilerplate_goes_and_every_document_stays(outputs):
     rows = outputs["line_dedup"]
     assert len(rows) == len(outputs["toxicity"])
-    assert all("cookies" not in row.text and row.n_chars == len(row.text) for row in rows if row.text)
+    for row in rows:
+        assert not row.text or ("cookies" not in row.text and row.n_chars == len(row.text))
 
 
 def test_the_first_of_each_group_of_copies_stays(outputs):

@@ -23,7 +23,7 @@ def passes_luhn(numbers):
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 13 < len(digits(m)) < 20 and passes_luhn(digits(m))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
 }
 
@@ -40,7 +40,8 @@ def plain_spans(text):
 
 # All addresses, numbers and names below are made up for the test.
 FRAGMENTS = [
-    *("a.b@c.example", "_x@y.z", "@", "10.0.0.255", "10.0.0.256", "0001.2.3.4", "99999999999.1.1.1"),
+    *("a.b@c.example", "_x@y.z", "@"),
+    *("10.0.0.255", "10.0.0.256", "0001.2.3.4", "99999999999.1.1.1"),
     *("4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-0100", "+12 345", "+"),
     *(" ", " ", ".", "-", "\n", "😀", "é", "7", "word"),
 ]
@@ -76,7 +77,7 @@ def text_of(rows, doc_id):
 
 
 def test_identifiers_have_the_spans_of_the_plain_patterns(sanitised):
-    found = {row.doc_id: [span for span in row.spans if span.kind in PLAIN_RULES] for row in sanitised}
+    found = {row.doc_id: [s for s in row.spans if s.kind in PLAIN_RULES] for row in sanitised}
     assert found.pop(6) == [("email", len(LONG) - 16, len(LONG))]
     assert found == {doc_id: plain_spans(text) for doc_id, text in corpus() if doc_id != 6}
 
@@ -95,7 +96,7 @@ def test_a_term_that_also_occurs_elsewhere_is_only_generalised(spark):
 def test_a_text_without_an_identifier_is_left_alone(sanitised):
     clean = {doc_id: text for doc_id, text in corpus() if doc_id != 6 and not plain_spans(text)}
     assert {3, 4, 5} < clean.keys()
-    assert all((row.text, row.spans) == (clean[row.doc_id], []) for row in sanitised if row.doc_id in clean)
+    assert {row.doc_id: row.text for row in sanitised if not row.spans} == clean
 
 
 def test_odd_rows_have_their_defined_results(sanitised):

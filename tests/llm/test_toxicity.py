@@ -39,9 +39,9 @@ def test_new_texts_are_told_apart(spark, model):
 
 def test_odd_rows_have_their_defined_results(spark, model):
     long = texts.prose(random.Random(7), 100_000)
-    rows = [(1, None), (2, ""), (3, long), (4, f"{long} ZOG, Snarfle!"), *[(None, "grobnuk zog")] * 2]
-    docs = texts.with_clashing_columns(texts.documents(spark, rows)).withColumn("score", F.lit("old"))
-    scored = toxicity.score_documents(docs, model).collect()
+    rows = [(1, None), (2, ""), (3, long), (4, f"{long} ZOG, Snarfle!")]
+    docs = texts.with_clashing_columns(texts.documents(spark, rows + [(None, "grobnuk zog")] * 2))
+    scored = toxicity.score_documents(docs.withColumn("score", F.lit("old")), model).collect()
     score = {row.doc_id: row.score for row in scored}
     assert 0 <= score[1] == score[2] <= score[3] < min(0.5, score[4])
     assert [row.predicted for row in scored if row.doc_id is None] == [1, 1]

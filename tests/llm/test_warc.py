@@ -23,7 +23,7 @@ def record(number, block, kind="resource"):
     return head.encode() + block + b"\r\n\r\n"
 
 
-BLOCKS = [b"", b"plain", record(99, b"a record within a block"), random.Random(1).randbytes(5_000_000)]
+BLOCKS = [b"", b"plain", record(99, b"within a block"), random.Random(1).randbytes(5_000_000)]
 RECORDS = [record(number, block) for number, block in enumerate(BLOCKS)]
 WHOLE = b"".join(RECORDS)
 SOURCES = {
@@ -82,7 +82,8 @@ def test_pages_come_back_with_revisits_for_large_equal_payloads(spark, tmp_path)
     (tmp_path / "pages.warc.gz").write_bytes(gzip.compress(b"".join(r.record for r in records)))
     warc.normalise_archives(warc.list_archives(spark, str(tmp_path)), str(tmp_path / "out"))
     found = warc.read_records(warc.read_index(spark, str(tmp_path / "out"))).select(
-        page_of("record_id"), "record_type", page_of("refers_to"), "payload", "payload_bytes", "payload_digest"
+        *(page_of("record_id"), "record_type", page_of("refers_to")),
+        *("payload", "payload_bytes", "payload_digest"),
     )
 
     def expected(page_id, html):
@@ -95,5 +96,5 @@ def test_pages_come_back_with_revisits_for_large_equal_payloads(spark, tmp_path)
 
 def test_no_pages_and_no_archives_give_no_records(spark, tmp_path):
     assert page_records(frame_of(spark, [], PAGE_SCHEMA)).collect() == []
-    assert warc.normalise_archives(frame_of(spark, [], "path string"), str(tmp_path)).collect() == []
+    assert warc.normalise_archives(frame_of(spark, [], "path string"), str(tmp_path)).isEmpty()
     assert warc.read_records(warc.read_index(spark, str(tmp_path))).collect() == []
