@@ -15,7 +15,7 @@ from farelake.llm.runtime import stored
 
 
 def _beside_row(docs: DataFrame, *names: str) -> DataFrame:
-    """The columns that an operator needs, and the whole `row` where its results can't replace any."""
+    """The columns that an operator needs, and the whole `row` out of reach of its results."""
     return wrapped(docs, **{name: F.col(name) for name in names})
 
 
