@@ -1,11 +1,14 @@
 """The few file operations that jobs need, on any file system that Spark can write to."""
 
+import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # The cleaning rules reach the Parquet scan but never rule out a whole row group. Testing them
 # against each column's dictionary as well as its statistics would take 40% of the scan.
@@ -14,6 +17,17 @@ SCAN_OPTIONS = {"parquet.filter.dictionary.enabled": "false"}
 # Spark's readers ignore files whose names start like this.
 HIDDEN_PREFIXES = ("_", ".")
 
+# A stream takes in a backlog in batches of this much, or of one file if that is larger.
+BATCH_BYTES = 32 * 1024**3
+
+
+def watch_folder(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader for all files that arrive anywhere below a folder, in batches of a bounded size."""
+    # By default Spark passes over a file that was written a week before the newest one.
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=batch_bytes
+    )
+
 
 def without_wildcards(path: str) -> str:
     """Escape a path so that Spark's readers take it literally."""
@@ -131,7 +145,23 @@ class FileSystem:
         """Create a file that appears whole or not at all. Raises `FileExistsError` if taken."""
         draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
         self.write_bytes(draft, text.encode())
-        self.move(draft, path)
+        if self._link(draft, path):
+            self._fs.delete(self._path(draft), False)
+        else:
+            self.move(draft, path)
+
+    def _link(self, source: str, target: str) -> bool:
+        """Give a mounted file a second name, if possible. Unlike a rename, this never replaces."""
+        old, new = urlsplit(self.uri(source)), urlsplit(self.uri(target))
+        if old.scheme != "file":
+            return False
+        try:
+            os.link(unquote(old.path), unquote(new.path))
+        except FileExistsError:
+            raise
+        except OSError:
+            return False
+        return True
 
     def _matches(self, folder: str, pattern: str) -> Sequence:
         return self._fs.globStatus(self._path(f"{without_wildcards(folder)}/{pattern}")) or ()

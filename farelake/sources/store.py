@@ -163,6 +163,11 @@ class Transaction(Snapshot):
             folders = entry.folders.items()
             entry.folders = {folder: part for folder, part in folders if part not in partitions}
 
+    def drop_folder(self, table: str, folder: str) -> None:
+        """Take the rows of one of its `folders` out of a table."""
+        with self._lock:
+            del self.require(table).folders[folder.removeprefix(f"{self.store.root}/{table}/")]
+
     def append(
         self, table: str, frame: DataFrame, partitioning: Partitioning | None = None
     ) -> dict[str, int]:
@@ -207,6 +212,7 @@ class Transaction(Snapshot):
         if period == "day":
             # Without this, late rows make every task write a sliver of every day.
             frame = frame.hint("rebalance", period)
+            frame = frame.sortWithinPartitions(period, entry.partitioning.column)
         frame.write.save(target, entry.file_format, partitionBy=period)
         names = [name for name in self.store.files.names(target) if name.startswith(f"{period}=")]
         return {f"{target}/{name}": int(name.removeprefix(f"{period}=")) for name in names}

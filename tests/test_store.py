@@ -1,7 +1,9 @@
 """Publishing tables whole, keeping runs apart, and where scratch files go."""
 
 import os
+import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +13,7 @@ from farelake.schema import PICKUP
 from farelake.session import session_settings
 from farelake.sources import scratch
 from farelake.sources.lease import AlreadyRunning, only_active_run
-from farelake.sources.store import ConcurrentWrite, MissingTable, Partitioning, Store
+from farelake.sources.store import ConcurrentWrite, MissingTable, Partitioning, Store, Transaction
 from tests.builders import frame, killed_at_commit, trip
 from tests.comparison import column
 
@@ -77,6 +79,25 @@ def test_the_second_of_two_overlapping_writers_fails(spark, store):
     assert store.read("a").count() == 1
 
 
+def test_of_racing_commits_exactly_one_wins_and_it_is_the_one_stored(store):
+    start = threading.Barrier(4)
+
+    def race(writer: int) -> bool:
+        change = Transaction(store.snapshot())
+        change.notes["writer"] = writer
+        start.wait()
+        try:
+            store.commit(change)
+        except ConcurrentWrite:
+            return False
+        return True
+
+    with ThreadPoolExecutor(4) as pool:
+        for _ in range(25):
+            won = list(pool.map(race, range(4)))
+            assert sum(won) == 1 and won[store.snapshot().notes["writer"]]
+
+
 def test_rows_of_another_schema_are_refused(spark, store):
     store.publish("a", spark.range(1))
     with pytest.raises(ValueError, match="has columns"), store.transaction() as change:
