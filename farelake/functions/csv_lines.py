@@ -1,21 +1,36 @@
-"""What can be told about a line of a trip file without splitting it, as SQL expressions."""
+"""The fields of a line of a trip file, as SQL expressions.
+
+Double quotes may enclose a field and protect its commas. A quote inside them is written twice, and
+an unclosed one ends with its line.
+"""
 
 from farelake.functions.casts import matches
 from farelake.schema import RAW_COLUMNS
 
-# The declared names in any case. Each may be quoted, and an unclosed quote ends with the line.
-_HEADER_PATTERN = "(?i)" + ",".join(rf'(?:{name}|"{name}(?:"|\z))' for name in RAW_COLUMNS)
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+# The declared names in any case, each of which may be quoted.
+_HEADER_NAMES = ",".join(rf'(?:{name}|"{name}(?:"|\z))' for name in RAW_COLUMNS)
+_QUOTED = '"((?:[^"]++|"")*+)"?'
 
 
 def is_header(line: str) -> str:
-    """Whether the line names the trip fields in order."""
-    return matches(line, _HEADER_PATTERN)
+    """Whether the line names the trip fields in order. A byte-order mark may come first."""
+    return matches(line, f"(?i){BYTE_ORDER_MARK}*{_HEADER_NAMES}")
 
 
 def field_count(line: str) -> str:
-    """The number of fields in the line. Commas within a quoted field don't separate."""
-    unquoted = rf"""regexp_replace({line}, '(^|,)"(?:[^"]++|"")*+"?', '$1')"""
+    """The number of fields in the line, found without splitting it."""
+    unquoted = f"regexp_replace({line}, '(^|,){_QUOTED}', '$1')"
     with_quotes = f"regexp_count({unquoted}, ',') + 1"
     # Most lines have no quote. One added as a last field is then quick to find, and to number.
     without_quotes = f"""find_in_set('"', concat({line}, ',"')) - 1"""
     return f"""if(contains({line}, '"'), {with_quotes}, {without_quotes})"""
+
+
+def fields(line: str) -> str:
+    """The array of the line's fields without their quotes, however many there are."""
+    written = f"regexp_extract_all(concat(',', {line}), ',((?:{_QUOTED})?[^,]*+)', 1)"
+    unquoted = f"""replace(regexp_replace(field, '^{_QUOTED}', '$1'), '""', '"')"""
+    with_quotes = f"""transform({written}, field -> if(field like '"%', {unquoted}, field))"""
+    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""

@@ -21,7 +21,7 @@ from farelake.session import map_concurrently
 from farelake.sources.deliveries import read_deliveries
 from farelake.sources.files import FileSystem
 from farelake.sources.records import frame_of
-from farelake.sources.store import ROWS_PER_FILE, Store
+from farelake.sources.store import Store
 from farelake.sources.trip_csv import check_files, read_trip_files
 
 log = logging.getLogger(__name__)
@@ -86,16 +86,21 @@ class TypingAudit:
 
 
 def clean_files(
-    output: Store, paths: Sequence[str], file_count: int = DEFAULT_FILE_COUNT
+    output: Store,
+    paths: Sequence[str],
+    file_count: int = DEFAULT_FILE_COUNT,
+    rows_per_file: int | None = None,
 ) -> CleanOutput:
     """Replace the output with the typed rows of the files, or leave it as it is.
 
     Raises `MalformedRows` before anything is written, and `LostValues` before anything is
-    published. The output has at most `file_count` files, unless those would hold more than
-    `ROWS_PER_FILE` rows each.
+    published. The rows are dealt evenly into `file_count` files, of which empty ones are left out.
+    With `rows_per_file`, there are as many files as that takes instead.
     """
-    needed = math.ceil(_count_well_formed(output.spark, paths) / ROWS_PER_FILE)
-    audit = TypingAudit(_in_tasks(read_typed(output.spark, paths), max(file_count, needed)))
+    rows = _count_well_formed(output.spark, paths)
+    if rows_per_file:
+        file_count = max(math.ceil(rows / rows_per_file), 1)
+    audit = TypingAudit(read_typed(output.spark, paths).repartition(file_count))
     with output.transaction() as change:
         change.replace(CLEAN_TABLE, audit.rows)
         checksum = audit.verify()
@@ -119,12 +124,6 @@ def _count_well_formed(spark: SparkSession, paths: Sequence[str]) -> int:
     return sum(check.rows for check in checks.values())
 
 
-def _in_tasks(rows: DataFrame, tasks: int) -> DataFrame:
-    """The rows in so many writing tasks. They are shuffled only if cores would idle otherwise."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(tasks) if tasks < cores else rows.coalesce(tasks)
-
-
 def run_clean_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each delivery into an output of its own; one row each with its status and checksum."""
     deliveries = read_deliveries(spark, data_dir)

@@ -21,7 +21,7 @@ from farelake.sources.code_lists import CodeLists
 from farelake.sources.deliveries import read_deliveries
 from farelake.sources.lease import only_active_run
 from farelake.sources.records import frame_of
-from farelake.sources.store import Snapshot, Store
+from farelake.sources.store import ROWS_PER_FILE, Snapshot, Store
 from farelake.sources.tables import read_codes
 from farelake.warehouse.fact import FACT_TABLE
 
@@ -70,7 +70,7 @@ def load_deliveries(
     """
 
     def clean(name: str) -> CleanOutput:
-        return _with_retry(retry_delay, clean_files, clean_output(store, name), deliveries[name])
+        return _with_retry(retry_delay, _clean, store, name, deliveries[name])
 
     with only_active_run(store):
         create_staging(store)
@@ -96,6 +96,10 @@ def clean_output(store: Store, delivery: str) -> Store:
     return Store(store.spark, f"{store.root}/clean/delivery={quote(delivery, safe='')}")
 
 
+def _clean(store: Store, delivery: str, paths: Sequence[str]) -> CleanOutput:
+    return clean_files(clean_output(store, delivery), paths, rows_per_file=ROWS_PER_FILE)
+
+
 def delivery_results(tables: Snapshot) -> dict[str, DeliveryResult]:
     """The recorded result of every delivery that was loaded to the end or refused."""
     return {name: DeliveryResult(*row) for name, row in tables.notes.get("deliveries", {}).items()}

@@ -1,9 +1,8 @@
 """Loading every good line of delivered files and setting the bad ones aside with their reason."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.csv_lines import field_count
 from farelake.operators.checksum import RowsUnaccounted
 from farelake.operators.sizing import on_all_cores_if_small
 from farelake.operators.typed_fields import LOST_COLUMNS, with_types
@@ -11,7 +10,7 @@ from farelake.plans.clean import CLEAN_TABLE
 from farelake.schema import FIELDS, TRIP_COLUMNS
 from farelake.session import run_concurrently
 from farelake.sources.deliveries import FILE_KEY, with_headers
-from farelake.sources.scratch import materialize_measured
+from farelake.sources.scratch import materialize, release
 from farelake.sources.store import Store
 from farelake.sources.tables import read_table
 from farelake.sources.trip_csv import split_lines
@@ -19,22 +18,22 @@ from farelake.sources.trip_csv import split_lines
 QUARANTINE_TABLE = "quarantined_lines"
 
 
-def screen_lines(raw: DataFrame, line_text: Column, *carried: str) -> DataFrame:
+def screen_lines(raw: DataFrame, *carried: str) -> DataFrame:
     """Type split lines and give each bad one the first `reason` that applies.
 
-    `raw` also has `header_ok`. The `line_text` is evaluated and kept for bad lines only, and
-    `lost_columns` is filled for the reason 'cast_loss' only.
+    `raw` also has `header_ok`. The `line_text` is kept for bad lines only, and `lost_columns` is
+    filled for the reason 'cast_loss' only.
     """
     reason = f"""
         case when not header_ok then 'bad_header'
-             when malformed_line is null then if(lost_columns = '', null, 'cast_loss')
-             when {field_count("malformed_line")} < {len(FIELDS)} then 'short_row'
-             else 'long_row' end"""
+             when field_count < {len(FIELDS)} then 'short_row'
+             when field_count > {len(FIELDS)} then 'long_row'
+             when lost_columns <> '' then 'cast_loss' end"""
     return (
         with_types(raw, *raw.columns, prefix="typed_")
         .withColumn("lost_columns", F.expr(LOST_COLUMNS))
         .withColumn("reason", F.expr(reason))
-        .withColumn("line_text", F.when(F.col("reason").isNotNull(), line_text))
+        .withColumn("line_text", F.expr("if(reason is null, null, line_text)"))
         .selectExpr(
             *carried,
             "reason",
@@ -62,25 +61,32 @@ def ingest_with_quarantine(store: Store, lines: DataFrame) -> DataFrame:
     """
     headed = with_headers(on_all_cores_if_small(lines))
     data_lines = headed.where("line_no > header_line and trim(line_text) <> ''")
-    screened, measured = materialize_measured(
-        screen_lines(split_lines(data_lines), F.col("line_text"), *FILE_KEY, "line_no"),
-        data_lines=F.count("*"),
-    )
+    screened = materialize(screen_lines(split_lines(data_lines), *FILE_KEY, "line_no"))
     with store.transaction() as change:
         run_concurrently(
             store.spark,
             lambda: change.replace(CLEAN_TABLE, good_rows(screened)),
             lambda: change.replace(QUARANTINE_TABLE, bad_lines(screened).hint("rebalance")),
         )
-        loaded = change.read(CLEAN_TABLE).count()
-        quarantined = change.read(QUARANTINE_TABLE).count()
-        if loaded + quarantined != measured["data_lines"]:
-            raise RowsUnaccounted(
-                f"{loaded} loaded and {quarantined} quarantined of {measured['data_lines']} lines"
-            )
+        loaded, quarantined, delivered = run_concurrently(
+            store.spark,
+            change.read(CLEAN_TABLE).count,
+            change.read(QUARANTINE_TABLE).count,
+            lambda: _count_data_lines(lines),
+        )
+        if loaded + quarantined != delivered:
+            raise RowsUnaccounted(f"{loaded} loaded and {quarantined} quarantined of {delivered}")
+    release(screened)
     return change.read(QUARANTINE_TABLE)
 
 
+def _count_data_lines(lines: DataFrame) -> int:
+    """Count straight from the input, sharing no step with the load that is being checked."""
+    written = "if(trim(line_text) <> '', line_no, null)"
+    in_file = F.expr(f"count({written}) - int(min({written}) <=> min(line_no)) as data_lines")
+    return lines.groupBy(*FILE_KEY).agg(in_file).agg(F.sum("data_lines")).first()[0] or 0
+
+
 def run_ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that can't be loaded, after loading all others."""
     lines = read_table(spark, data_dir, "trip_file_lines")

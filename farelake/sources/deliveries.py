@@ -49,11 +49,7 @@ def _fetch(lines: DataFrame, wanted: DataFrame) -> tuple[DataFrame, bool]:
 
 
 def lay_out(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> Deliveries:
-    """Write the lines as CSV files under a new folder, one subfolder per delivery.
-
-    Spark's reader passes over lines of control characters and over a blank header. Both count as
-    lines of one field here, so they are written in quotes, which means the same in CSV.
-    """
+    """Write the lines unchanged as CSV files under a new folder, one subfolder per delivery."""
     layout = [*FILE_KEY, "part"]
     placed = lines.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
     parts = (
@@ -62,17 +58,13 @@ def lay_out(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART)
         .withColumn("line_no", F.min("part_start").over(Window.partitionBy(*FILE_KEY)))
     )
     headers, _ = _fetch(lines, parts)
-    quoted = """concat('"', line_text, '"')"""
-    added_headers = headers.where("part_start > line_no or trim(line_text) = ''").selectExpr(
-        *layout, f"if(trim(line_text) = '', {quoted}, line_text) as line_text"
-    )
-    is_invisible = r"line_text < '!' and line_text rlike r'\A *+[\x00-\x20]++\z'"
+    added_headers = headers.where("part_start > line_no").select(*layout, "line_text")
     (
         placed.unionByName(added_headers, allowMissingColumns=True)
         .withColumns({name: F.url_encode(name) for name in FILE_KEY})
         .repartition(*layout)
         .sortWithinPartitions(*layout, F.asc_nulls_first("line_no"))
-        .selectExpr(*layout, f"if({is_invisible}, {quoted}, line_text) as line_text")
+        .select(*layout, "line_text")
         .write.option("maxRecordsPerFile", 0)
         .partitionBy(*layout)
         .text(folder)

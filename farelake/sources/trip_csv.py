@@ -1,35 +1,40 @@
 """Reading trip CSV files against the declared 19-field, all-text schema.
 
-The trip readers give the same columns: the fields as text, and `malformed_line`, which holds the
-line if it has other than 19 fields. A path names a file, or a folder of parts of one file that each
-start with the header.
+Every way of loading reads lines of text first and splits them here. Spark's own CSV reader would
+take a trip for the header after an empty first line, pass over a line of control characters and
+fail on a very long one.
+
+The trip readers give the same columns: the `line_text`, its `field_count`, and the fields as text.
+A path names a file, or a folder of parts of one file that each start with the header.
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import PurePosixPath
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import csv_lines
-from farelake.schema import RAW_COLUMNS, RAW_SCHEMA
-from farelake.sources.files import HIDDEN_PREFIXES, to_uris, without_wildcards
+from farelake.schema import RAW_COLUMNS
+from farelake.sources.files import (
+    BATCH_BYTES,
+    HIDDEN_PREFIXES,
+    to_uris,
+    watch_folder,
+    without_wildcards,
+)
 from farelake.sources.records import frame_of
 
 log = logging.getLogger(__name__)
 
-_SCHEMA = f"{RAW_SCHEMA}, malformed_line string"
-
-_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "malformed_line",
-    "escape": '"',
-    # With pruning, the parser skips unused fields and overlooks short and long lines.
-    "columnPruning": "false",
-}
+# SQL over the result of `read_lines`.
+IS_DATA_LINE = "not is_first and trim(line_text) <> ''"
 
 
 class FileCheck(NamedTuple):
@@ -47,12 +52,16 @@ class StrictRead(NamedTuple):
     refused: dict[str, str]
 
 
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every `line_text` of exactly these files, with its `source_file` and if it `is_first`."""
+    if not paths:
+        return frame_of(spark, [], "source_file string, line_text string, is_first boolean")
+    return _as_lines(spark.read.text(_literally(paths), recursiveFileLookup=True))
+
+
 def read_trip_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The data lines of exactly these files, with their `source_file`. Headers are not checked."""
-    if not paths:
-        return frame_of(spark, [], f"source_file string, {_SCHEMA}")
-    reader = spark.read.schema(_SCHEMA).options(recursiveFileLookup=True, **_OPTIONS)
-    return _with_source(reader.csv(_literally(paths), header=True))
+    return _trip_rows(read_lines(spark, paths))
 
 
 def read_unknown_file(spark: SparkSession, path: str) -> DataFrame:
@@ -61,24 +70,19 @@ def read_unknown_file(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(F.lit(path).alias("source_file"), "*")
 
 
-def stream_trip_files(spark: SparkSession, landing: str) -> DataFrame:
+def stream_trip_files(
+    spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The data lines of the files that are moved to anywhere below a folder, as a stream."""
-    reader = spark.readStream.schema(_SCHEMA).options(recursiveFileLookup=True, **_OPTIONS)
-    # By default Spark passes over a file that was written a week before the newest one.
-    return _with_source(reader.option("maxFileAge", "36500d").csv(landing, header=True))
+    return _trip_rows(_as_lines(watch_folder(spark, batch_bytes).text(landing)))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Add the fields of `line_text`, split just as a file's lines are."""
-    # A generator keeps the optimizer from copying the parse into every later filter.
-    fields = F.inline(F.array(F.from_csv("line_text", _SCHEMA, _OPTIONS)))
-    return _close_last_quote(lines.select("*", fields))
-
-
-def joined_fields() -> Column:
-    """A row's line of text, put together again from its fields unless it was kept as malformed."""
-    as_read = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    return F.coalesce("malformed_line", F.to_csv(F.struct(*RAW_COLUMNS), as_read))
+    """Add the `field_count` of `line_text` and its first 19 fields. An empty field is null."""
+    # A generator keeps the optimizer from copying the split into every later filter.
+    split = lines.selectExpr("*", f"explode(array({csv_lines.fields('line_text')})) as fields")
+    named = (f"nullif(get(fields, {at}), '') as {name}" for at, name in enumerate(RAW_COLUMNS))
+    return split.selectExpr(*lines.columns, "size(fields) as field_count", *named)
 
 
 def paths_holding(
@@ -125,27 +129,29 @@ def read_strictly(spark: SparkSession, paths: Sequence[str]) -> StrictRead:
     for path, reason in refused.items():
         log.warning("refused %s: %s", path, reason)
     accepted = read_trip_files(spark, [path for path in paths if path not in refused])
-    return StrictRead(accepted.drop("malformed_line"), refused)
+    return StrictRead(accepted.drop("line_text", "field_count"), refused)
 
 
 def _check_parts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The figures of `FileCheck` per `source_file`, whose first split starts with the header."""
-    return (
-        spark.read.text(_literally(paths), recursiveFileLookup=True)
-        .where("trim(value) <> ''")
-        .selectExpr(
-            "_metadata.file_path as source_file",
-            "if(_metadata.file_block_start = 0, monotonically_increasing_id(), null) as position",
-            f"int({csv_lines.field_count('value')} <> {len(RAW_COLUMNS)}) as malformed",
-            f"{csv_lines.is_header('value')} as is_header",
-        )
+    """The figures of `FileCheck` for each of the paths that has any line, by one `source_file`."""
+    is_malformed = f"{csv_lines.field_count('line_text')} <> {len(RAW_COLUMNS)}"
+    parts = (
+        read_lines(spark, paths)
         .groupBy("source_file")
         .agg(
-            F.expr("count(*) - 1 as rows"),
-            F.expr("sum(malformed) - min_by(malformed, position) as malformed"),
-            F.expr("min_by(is_header, position) as header_ok"),
+            F.expr(f"count_if({IS_DATA_LINE}) as rows"),
+            F.expr(f"count_if({IS_DATA_LINE} and {is_malformed}) as malformed"),
+            F.expr(f"bool_or(is_first and {csv_lines.is_header('line_text')}) as header_ok"),
         )
     )
+    # Parts that agree down to the depth of the deepest path belong to the same one.
+    depth = max(len(re.split("/+", uri)) for uri in to_uris(spark, paths))
+    return parts.groupBy(F.slice(F.split("source_file", "/+"), 1, depth)).agg(
+        F.min("source_file").alias("source_file"),
+        F.sum("rows").alias("rows"),
+        F.sum("malformed").alias("malformed"),
+        F.bool_and("header_ok").alias("header_ok"),
+    )
 
 
 def _literally(paths: Sequence[str]) -> list[str]:
@@ -159,11 +165,28 @@ def _location(uri: str) -> PurePosixPath:
     return PurePosixPath(parts.netloc + unquote(parts.path))
 
 
-def _with_source(rows: DataFrame) -> DataFrame:
-    return _close_last_quote(rows.selectExpr("_metadata.file_path as source_file", "*"))
+def _as_lines(text: DataFrame) -> DataFrame:
+    """Mark each file's first line, for which Spark has no function. No text goes to Python.
+
+    A task reads its splits one after the other. The lines of a split that opens a file carry a
+    number for that file, and a first line is where this number changes.
+    """
+
+    @F.arrow_udf("boolean")
+    def opens_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = 0
+        for batch in batches:
+            files = np.append(previous, batch.to_numpy())
+            previous = files[-1]
+            yield pa.array((files[1:] != files[:-1]) & (files[1:] != 0))
+
+    file = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0)")
+    return text.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("value").alias("line_text"),
+        opens_file.asNondeterministic()(file).alias("is_first"),
+    )
 
 
-def _close_last_quote(rows: DataFrame) -> DataFrame:
-    """A line cut right after an opening quote ends in an empty field; Spark reads the quote."""
-    last = RAW_COLUMNS[-1]
-    return rows.withColumn(last, F.expr(f"""if({last} = '"', null, {last})"""))
+def _trip_rows(lines: DataFrame) -> DataFrame:
+    return split_lines(lines.where(IS_DATA_LINE).drop("is_first"))

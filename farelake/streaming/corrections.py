@@ -1,17 +1,21 @@
 """Streams that deal with records that come late or correct earlier ones."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, exact
-from farelake.operators.joins import narrow_to
 from farelake.operators.sizing import broadcast_if_small
 from farelake.schema import PICKUP, TRIP_KEY, TRIP_KEY_BY_TIME
 from farelake.session import run_concurrently
 from farelake.sources.code_lists import CodeLists
 from farelake.sources.records import frame_of
-from farelake.sources.store import Partitioning, Snapshot, Transaction
+from farelake.sources.scratch import persisted
+from farelake.sources.store import Snapshot, Transaction
 from farelake.sources.tables import read_codes, read_table
+from farelake.streaming.history import BY_PICKUP_DAY, history_of
 from farelake.streaming.jobs import StreamJob
 from farelake.streaming.replay import feed_loads, feed_shuffled, replay
 from farelake.warehouse.rules import valid_trips
@@ -23,7 +27,7 @@ CORRECTION_TABLE = "corrections"
 ON_TIME_TABLE = "on_time_totals"
 LATE_TABLE = "late_trips"
 
-_BY_MONTH = Partitioning(PICKUP, "month")
+_TOTAL = (*TRIP_KEY_BY_TIME, "load_no", "total_amount")
 
 
 def _add_to_daily_totals(change: Transaction, table: str, amounts: DataFrame) -> None:
@@ -36,16 +40,17 @@ def _add_to_daily_totals(change: Transaction, table: str, amounts: DataFrame) ->
     change.replace(table, change.read(table).unionByName(amounts).groupBy("pickup_date").agg(*sums))
 
 
-def _log_trips(change: Transaction, table: str, lines: DataFrame) -> DataFrame:
-    """Append lines to a log by trip. Returns them with their trips' earlier lines, by `is_new`.
+@contextmanager
+def _logged(change: Transaction, table: str, lines: DataFrame) -> Iterator[DataFrame]:
+    """Append lines to a log by trip. Gives them with their trips' earlier lines, by `is_new`.
 
-    Only the months that the lines fall in are read. Lines of other trips may come along.
+    Only the days that the lines fall in are read. Lines of other trips may come along.
     """
-    written = change.append(table, lines.withColumn("version", F.lit(change.version)), _BY_MONTH)
-    new, months = change.read_folders(table, written), set(written.values())
-    earlier = change.read(table, months).where(F.col("version") < change.version)
-    both = new.union(narrow_to(earlier, new, TRIP_KEY))
-    return both.withColumn("is_new", F.col("version") == change.version)
+    change.create(table, lines, BY_PICKUP_DAY)
+    with persisted(lines):
+        earlier = history_of(lines, change, table)
+        change.append(table, lines)
+        yield lines.withColumn("is_new", F.lit(True)).union(earlier.select("*", F.lit(False)))
 
 
 def corrected_revenue(loads: DataFrame) -> StreamJob:
@@ -56,8 +61,8 @@ def corrected_revenue(loads: DataFrame) -> StreamJob:
     """
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        differences = _differences(_log_trips(change, AMOUNT_LOG_TABLE, batch))
-        _add_to_daily_totals(change, CORRECTED_REVENUE_TABLE, differences)
+        with _logged(change, AMOUNT_LOG_TABLE, batch) as lines:
+            _add_to_daily_totals(change, CORRECTED_REVENUE_TABLE, _differences(lines))
 
     amounts = loads.select(*TRIP_KEY, "load_no", "total_amount").dropna()
     return StreamJob("corrected_revenue", amounts, apply)
@@ -92,33 +97,36 @@ def correction_join(originals: DataFrame, loads: DataFrame) -> StreamJob:
     Without a watermark Spark's own stream join would hold every record as state, and would send
     all copies of a record to one task.
     """
-    total = [*TRIP_KEY_BY_TIME, "load_no", "total_amount"]
 
     def report(change: Transaction, batch: DataFrame) -> None:
-        lines = _log_trips(change, TOTAL_LOG_TABLE, batch)
-        totals = lines.groupBy(*total).agg(F.bool_and("is_new").alias("is_new"))
-        first = totals.where("load_no is null").selectExpr(
-            *TRIP_KEY, "total_amount as original_total", "is_new as original_is_new"
-        )
-        pairs = (
-            totals.where("load_no is not null")
-            .join(first, list(TRIP_KEY_BY_TIME))
-            .where("total_amount <> original_total and (is_new or original_is_new)")
-            .selectExpr(
-                *TRIP_KEY,
-                "load_no",
-                "original_total",
-                "total_amount as corrected_total",
-                "cast(total_amount - original_total as decimal(12,2)) as difference",
-            )
-        )
-        change.append(CORRECTION_TABLE, pairs)
+        with _logged(change, TOTAL_LOG_TABLE, batch) as lines:
+            change.append(CORRECTION_TABLE, _completed_pairs(lines))
 
     first_totals = originals.select(*TRIP_KEY, "total_amount").dropna()
-    both = loads.select(*total).dropna().unionByName(first_totals, allowMissingColumns=True)
+    both = loads.select(*_TOTAL).dropna().unionByName(first_totals, allowMissingColumns=True)
     return StreamJob("correction_join", both, report)
 
 
+def _completed_pairs(lines: DataFrame) -> DataFrame:
+    """The pairs of an original and a different later total, of which at least one is new."""
+    totals = lines.groupBy(*_TOTAL).agg(F.bool_and("is_new").alias("is_new"))
+    first = totals.where("load_no is null").selectExpr(
+        *TRIP_KEY, "total_amount as original_total", "is_new as original_is_new"
+    )
+    return (
+        totals.where("load_no is not null")
+        .join(first, list(TRIP_KEY_BY_TIME))
+        .where("total_amount <> original_total and (is_new or original_is_new)")
+        .selectExpr(
+            *TRIP_KEY,
+            "load_no",
+            "original_total",
+            "total_amount as corrected_total",
+            "cast(total_amount - original_total as decimal(12,2)) as difference",
+        )
+    )
+
+
 def late_routing(loads: DataFrame, codes: CodeLists, grace_seconds: int = clock.DAY) -> StreamJob:
     """Add valid trips to daily totals, or to a side table if they come after their day's grace.
 

@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import exact
-from farelake.operators.joins import narrow_to
 from farelake.plans.incremental import fact_partitioning
 from farelake.plans.quarantine import bad_lines, good_rows, screen_lines
 from farelake.plans.staging import STAGING_TABLE
-from farelake.schema import PICKUP, TRIP_COLUMNS, TRIP_KEY
+from farelake.schema import TRIP_COLUMNS
 from farelake.session import run_concurrently
 from farelake.sources.code_lists import CodeLists
 from farelake.sources.deliveries import FILE_KEY, with_file_key
 from farelake.sources.scratch import persisted
-from farelake.sources.store import Partitioning, Transaction
+from farelake.sources.store import Transaction
 from farelake.sources.tables import read_codes, read_table
-from farelake.sources.trip_csv import joined_fields
+from farelake.streaming.history import BY_PICKUP_DAY, history_of
 from farelake.streaming.jobs import StreamJob
 from farelake.streaming.replay import FileFeed, feed_loads, replay
 from farelake.warehouse.fact import as_fact_rows
@@ -24,6 +23,7 @@ from farelake.warehouse.rules import valid_trips
 ARRIVAL_QUARANTINE_TABLE = "quarantined_arrivals"
 INGEST_LOG_TABLE = "ingested_files"
 LIVE_FACT_TABLE = "live_fact_trips"
+BASELINE_TABLE = "trips_stored_before"
 UNSEEN_TABLE = "unseen_trips"
 
 
@@ -33,7 +33,7 @@ def file_ingest(lines: DataFrame) -> StreamJob:
     All three tables change in one commit. Headers are not checked.
     """
     unchecked = lines.withColumn("header_ok", F.lit(True))
-    screened = screen_lines(unchecked, joined_fields(), "source_file")
+    screened = screen_lines(unchecked, "source_file")
 
     def load(change: Transaction, batch: DataFrame) -> None:
         per_file = batch.groupBy("source_file").agg(
@@ -64,16 +64,16 @@ def fact_append(loads: DataFrame, codes: CodeLists) -> StreamJob:
 def dedup_trips(records: DataFrame, stored: DataFrame) -> StreamJob:
     """Pass on each arriving record once, unless `stored` already holds it.
 
-    The output table is the job's memory. Unlike a stream's `dropDuplicates`, this folds copies
-    inside each task before the shuffle, and keeps no second copy of every record as state.
+    The output table is the job's memory, beside a copy of `stored` that the first batch splits by
+    day. Unlike a stream's `dropDuplicates`, this folds copies inside each task before the shuffle.
     """
-    by_month = Partitioning(PICKUP, "month")
 
     def append(change: Transaction, batch: DataFrame) -> None:
-        change.create(UNSEEN_TABLE, batch, by_month)
+        if BASELINE_TABLE not in change:
+            change.append(BASELINE_TABLE, stored.select(*TRIP_COLUMNS), BY_PICKUP_DAY)
+        change.create(UNSEEN_TABLE, batch, BY_PICKUP_DAY)
         with persisted(batch):
-            passed_on = change.read(UNSEEN_TABLE, by_month.found_in(batch))
-            known = narrow_to(stored.select(*TRIP_COLUMNS).union(passed_on), batch, TRIP_KEY)
+            known = history_of(batch, change, BASELINE_TABLE, UNSEEN_TABLE)
             unseen = (
                 known.withColumn("is_known", F.lit(True))
                 .union(batch.withColumn("is_known", F.lit(False)))

@@ -1,7 +1,7 @@
 """Running a stream into a store so that every batch counts exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +33,6 @@ class StreamJob:
     stream: DataFrame
     apply_batch: BatchStep
     output_mode: str = "append"
-    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, store: Store, interval: str | None = None) -> StreamingQuery:
         """Resume from the progress saved in the store.
@@ -66,7 +65,7 @@ class StreamJob:
                 batch.write.format("noop").mode("append").save()
 
     def _default_settings(self, store: Store) -> dict[str, str]:
-        settings = dict(self.settings)
+        settings = {}
         if store.files.uri(store.root).startswith("file:"):
             settings |= _PLAIN_RENAMES
         if self.output_mode != "append":

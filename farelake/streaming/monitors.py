@@ -3,14 +3,15 @@
 Their state grows with the calendar and the map grid, not with the number of trips.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, exact, grid
 from farelake.operators.sizing import broadcast_if_small
 from farelake.schema import PICKUP
 from farelake.sources.code_lists import CodeLists
-from farelake.sources.store import Partitioning
+from farelake.sources.scratch import persisted
+from farelake.sources.store import Partitioning, Snapshot, Transaction
 from farelake.sources.tables import read_codes, read_table
 from farelake.streaming.jobs import StreamJob, replace_table, upsert_into
 from farelake.streaming.replay import feed_loads, feed_shuffled, replay
@@ -18,13 +19,12 @@ from farelake.warehouse.rules import valid_trips, with_rule_results
 
 HOURLY_REVENUE_TABLE = "hourly_revenue"
 SLIDING_DEMAND_TABLE = "sliding_demand"
-SESSION_TABLE = "pickup_sessions"
+SESSION_TABLE = "daily_pickup_sessions"
 ALERT_TABLE = "quality_alerts"
 
-# Without this, all pickups of the busiest cell would be shuffled to one task before merging.
-_MERGE_SESSIONS_EARLY = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
+_SESSION = (*grid.CELL, "first_pickup", "last_pickup", "trip_count")
+_GAP_NOTE = "session_gap_seconds"
+_BY_FIRST_DAY = Partitioning("first_pickup", "day")
 
 
 def hourly_revenue(records: DataFrame, codes: CodeLists) -> StreamJob:
@@ -59,20 +59,51 @@ def sliding_demand(records: DataFrame, codes: CodeLists) -> StreamJob:
 def pickup_sessions(records: DataFrame, codes: CodeLists, gap_seconds: int = 600) -> StreamJob:
     """Keep each cell's spells of valid pickups that follow each other within `gap_seconds`.
 
-    A late pickup can join two sessions into one, so each batch publishes all sessions anew.
+    A late pickup can join two sessions, and a busy cell's session never ends. So sessions are
+    stored cut at midnight, and a batch rewrites only its own days; `read_sessions` joins them.
     """
-    sessions = (
-        valid_trips(records, codes)
-        .groupBy(F.session_window(PICKUP, f"{gap_seconds} seconds"), *grid.cell("pickup"))
-        .agg(
+
+    def extend(change: Transaction, batch: DataFrame) -> None:
+        # Pickups of one slot always share a session, so each task can sum them before the shuffle.
+        slot = F.floor(clock.to_seconds(PICKUP) / max(gap_seconds, 1))
+        slots = batch.groupBy(*grid.CELL, F.to_date(PICKUP), slot).agg(
             F.min(PICKUP).alias("first_pickup"),
             F.max(PICKUP).alias("last_pickup"),
             F.count("*").alias("trip_count"),
         )
-        .drop("session_window")
+        with persisted(slots.select(*_SESSION)) as arrived:
+            change.create(SESSION_TABLE, arrived, _BY_FIRST_DAY)
+            days = _BY_FIRST_DAY.found_in(arrived)
+            parts = change.read(SESSION_TABLE, days).union(arrived)
+            parts = parts.withColumn("date", F.to_date("first_pickup"))
+            change.replace_partitions(SESSION_TABLE, _joined(parts, gap_seconds, "date"), days)
+        change.notes[_GAP_NOTE] = gap_seconds
+
+    pickups = valid_trips(records, codes).select(PICKUP, *grid.cell("pickup"))
+    return StreamJob("pickup_sessions", pickups, extend)
+
+
+def read_sessions(tables: Snapshot) -> DataFrame:
+    """The whole sessions that `pickup_sessions` has found so far."""
+    return _joined(tables.read(SESSION_TABLE), tables.notes[_GAP_NOTE])
+
+
+def _joined(parts: DataFrame, gap_seconds: int, *within: str) -> DataFrame:
+    """Join those parts of a cell's sessions that overlap or follow each other closely."""
+    in_order = Window.partitionBy(*grid.CELL, *within).orderBy("first_pickup")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    pause = clock.to_seconds("first_pickup") - F.max(clock.to_seconds("last_pickup")).over(earlier)
+    return (
+        parts.withColumn("starts_session", pause > gap_seconds)
+        .withColumn("session", F.count_if("starts_session").over(in_order))
+        .groupBy(*grid.CELL, *within, "session")
+        .agg(
+            F.min("first_pickup").alias("first_pickup"),
+            F.max("last_pickup").alias("last_pickup"),
+            F.sum("trip_count").alias("trip_count"),
+        )
+        .select(*_SESSION)
     )
-    publish = replace_table(SESSION_TABLE)
-    return StreamJob("pickup_sessions", sessions, publish, "complete", _MERGE_SESSIONS_EARLY)
 
 
 def quality_alerts(loads: DataFrame, codes: CodeLists, max_invalid_percent: int = 5) -> StreamJob:
@@ -108,7 +139,7 @@ def run_stream_pickup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells of continuous pickups in each area, after streaming the later loads."""
     feed = feed_loads(spark, data_dir)
     job = pickup_sessions(feed.stream, read_codes(spark, data_dir))
-    return replay(job, feed).read(SESSION_TABLE)
+    return read_sessions(replay(job, feed))
 
 
 def run_stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

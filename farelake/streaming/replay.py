@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farelake.schema import PICKUP
 from farelake.sources.deliveries import lay_out
-from farelake.sources.files import SCAN_OPTIONS, FileSystem
+from farelake.sources.files import SCAN_OPTIONS, FileSystem, watch_folder
 from farelake.sources.records import empty_frame
 from farelake.sources.scratch import work_folder
 from farelake.sources.store import Snapshot, Store
@@ -54,8 +54,8 @@ class RowFeed(Feed):
         rows.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(self._pending)
         in_order = sorted(self._pending_folders(), key=lambda name: int(name.partition("=")[2]))
         self._plan_waves(in_order, waves)
-        reader = rows.sparkSession.readStream.schema(rows.schema).options(**SCAN_OPTIONS)
-        self.stream = reader.parquet(self._landing, recursiveFileLookup=True)
+        reader = watch_folder(rows.sparkSession).schema(rows.schema).options(**SCAN_OPTIONS)
+        self.stream = reader.parquet(self._landing)
 
 
 class FileFeed(Feed):

@@ -85,6 +85,10 @@ _ODD_FILES = {
     ("2015 faulty", "a.csv"): ["", line()],
     ("2015 faulty", "b.csv"): [HEADER, HEADER, *(line(**texts) for texts in _ODD_FIELDS)],
     ("2015 faulty", "c.csv"): [HEADER, "\t", "#", line() + ",", line(extra='"1'), "," * 18],
+    ("2015 faulty", "d.csv"): [f"\ufeff{HEADER}", line(total_amount='""""'), line()],
+    ("2015 faulty", "e.csv"): [HEADER, "1," * 21_000, line()],
+    ("2015 layouts", "a.csv"): [' Tip_Amount ,note,"total_amount"', "1,x,2", "1,x", "one,x,2"],
+    ("2015 layouts", "b.csv"): ["extra,EXTRA", "1,2"],
 }
 
 ODD_FILE_LINES = [

@@ -1,6 +1,7 @@
 """Streams that stop at the worst moments, and rows that arrive in awkward orders."""
 
 from datetime import date, datetime
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -97,10 +98,63 @@ def test_a_late_pickup_joins_two_sessions(landing, store, codes):
     job = monitors.pickup_sessions(landing.stream, codes)
     landing.add(1, trip("2016-03-13 01:50"), trip("2016-03-13 02:10"), trip("2016-03-13 02:20:01"))
     catch_up(job, store)
-    assert column(store.read(monitors.SESSION_TABLE), "trip_count") == [1, 1, 1]
+    assert column(monitors.read_sessions(store.snapshot()), "trip_count") == [1, 1, 1]
     landing.add(2, trip("2016-03-13 02:00"))
     catch_up(job, store)
-    assert column(store.read(monitors.SESSION_TABLE), "trip_count") == [1, 3]
+    assert column(monitors.read_sessions(store.snapshot()), "trip_count") == [1, 3]
+
+
+def test_a_session_runs_on_across_midnight(landing, store, codes):
+    landing.add(1, trip("2016-01-31 23:55"), trip("2016-02-01 00:05"), trip("2016-02-01 00:15:01"))
+    catch_up(monitors.pickup_sessions(landing.stream, codes), store)
+    first = monitors.read_sessions(store.snapshot()).orderBy("first_pickup").first()
+    assert first[2:] == (datetime(2016, 1, 31, 23, 55), datetime(2016, 2, 1, 0, 5), 2)
+
+
+@pytest.mark.parametrize("name", ["dedup", "revenue", "join", "sessions"])
+def test_a_batch_neither_reads_nor_rewrites_other_days(spark, store, codes, name):
+    def job_for(day: str) -> StreamJob:
+        rows = frame(spark, [{"load_no": 1} | trip(day)], LOAD_SCHEMA)
+        return {
+            "dedup": lambda: ingest.dedup_trips(rows, frame(spark, [trip("2016-01-10 08:00")])),
+            "revenue": lambda: corrections.corrected_revenue(rows),
+            "join": lambda: corrections.correction_join(rows, rows),
+            "sessions": lambda: monitors.pickup_sessions(rows, codes),
+        }[name]()
+
+    first, second = job_for("2016-01-10"), job_for("2016-01-11")
+    first.commit_batch(store, first.stream, 0)
+    files = set(Path(store.root).glob("*/*/day=20160110/*.parquet"))
+    for file in files:
+        file.write_bytes(b"corrupted for the test, so that reading it fails")
+    second.commit_batch(store, second.stream, 1)
+    assert files and set(Path(store.root).glob("*/*/day=20160110/*.parquet")) == files
+    assert list(Path(store.root).glob("*/*/day=20160111"))
+
+
+def test_a_pickup_counts_in_the_four_hours_that_hold_it(landing, store, codes):
+    landing.add(1, trip("2016-01-15 11:59:59"), trip("2016-01-15 12:00", passenger_count=3))
+    catch_up(monitors.sliding_demand(landing.stream, codes), store)
+    demand = store.read(monitors.SLIDING_DEMAND_TABLE).orderBy("window_start").collect()
+    assert [(f"{row.window_start:%H:%M}", row.trip_count, row.passengers) for row in demand] == [
+        ("11:00", 1, 1),
+        ("11:15", 2, 4),
+        ("11:30", 2, 4),
+        ("11:45", 2, 4),
+        ("12:00", 1, 3),
+    ]
+
+
+def test_an_alert_needs_more_than_five_percent_of_invalid_rows(landing, store, codes):
+    invalid = trip(fare_amount=None, store_and_fwd_flag="Y")
+    landing.add(1, invalid, *[trip(store_and_fwd_flag="y")] * 19)
+    landing.add(2, invalid, *[trip()] * 18, trip(vendor_id=None))
+    catch_up(monitors.quality_alerts(landing.stream, codes), store)
+    assert bag(store.read(monitors.ALERT_TABLE)) == {
+        (1, 1, 20, 1, 1, False): 1,
+        (2, 1, 19, 1, 1, True): 1,
+        (2, None, 1, 0, 0, False): 1,
+    }
 
 
 def test_an_older_load_that_arrives_later_does_not_undo_a_correction(landing, store):
