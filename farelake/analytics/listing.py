@@ -1,10 +1,13 @@
 """Pages of fact rows, by offset or by cursor.
 
 Fact rows have no key, so offset pages are ordered by all 21 columns. Rows that tie are identical,
-which keeps every page stable.
+which keeps every page stable. Fact rows that are computed from staging on the spot should carry
+their pickup time as well: unlike the date key, bounds on it reach the Parquet scan.
 """
 
 import logging
+from collections.abc import Iterator
+from datetime import date
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -13,11 +16,12 @@ from pyspark.sql import functions as F
 
 from farelake.operators.ordering import with_running_sums, with_sorted_ranges
 from farelake.operators.sizing import broadcast_if_small
-from farelake.schema import FACT_COLUMNS
+from farelake.schema import FACT_COLUMNS, PICKUP
 from farelake.sources.records import frame_of
-from farelake.sources.scratch import materialize, materialize_measured
-from farelake.sources.tables import TABLE_SCHEMAS, read_codes, read_table
-from farelake.warehouse.fact import fact_trips, picked_up_from, run_fact_trips
+from farelake.sources.scratch import materialize, materialize_measured, work_folder
+from farelake.sources.tables import TABLE_SCHEMAS, read_table
+from farelake.warehouse.fact import as_fact_rows, day_of, picked_up_within
+from farelake.warehouse.rules import read_valid_trips
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +31,9 @@ MAX_PAGE_SIZE = 500
 # If the minutes of one page hold more trips than this, several tasks share their ranking.
 MAX_TRIPS_RANKED_TOGETHER = 100_000
 
+# Each search for the rest of a page after a cursor covers this many times the days of the last.
+_SEARCH_GROWTH = 16
+
 _BAD_LIMIT = f"the limit must be between 1 and {MAX_PAGE_SIZE}"
 _BAD_OFFSET = "the offset must not be negative"
 
@@ -117,6 +124,9 @@ def answer_requests(fact: DataFrame, requests: DataFrame) -> Answers:
         .fillna(0, "page_count")
     )
     on_those_days = fact.where(F.col(_DAY).isin(measured["days"]))
+    if PICKUP in fact.columns:
+        days = ((day, day) for day in map(day_of, measured["days"]))
+        on_those_days = on_those_days.where(picked_up_within(days))
     return Answers(pages, _page_items(on_those_days, minutes, measured["is_crowded"]))
 
 
@@ -213,26 +223,41 @@ def list_trips(fact: DataFrame, request: PageRequest) -> Page:
 def list_after(fact: DataFrame, cursor: Cursor | None, limit: int = MAX_PAGE_SIZE) -> CursorPage:
     """The first `limit` trips after the cursor, plus any others that share the last one's key.
 
-    Following `next_cursor` visits every later trip exactly once. The cursor's own day is tried
-    first, as it nearly always fills the page. One extra row is fetched to see whether the page
-    ends in a tie; only then are the rows scanned again.
+    Following `next_cursor` visits every later trip exactly once. The cursor's own day is searched
+    first, as it nearly always fills the page, and then ever more of the days after it. One extra
+    row is fetched to see whether the page ends in a tie; only then are any rows scanned again.
     """
     _check_limit(limit)
-    key = Cursor._fields
-    searches = [fact]
-    if cursor is not None:
-        later = fact.where(_follows(cursor))
-        searches = [later.where(F.col(_DAY) == cursor.pickup_date_id), later]
-    for candidates in searches:
-        head = materialize(candidates.orderBy(*key).limit(limit + 1))
+    key, head = Cursor._fields, fact.limit(0)
+    for candidates in searches_after(fact, cursor):
+        head = materialize(head.union(candidates).orderBy(*key).limit(limit + 1))
         keys = sorted(Cursor(*row) for row in head.select(*key).collect())
         if len(keys) > limit:
             break
     if not keys:
-        return CursorPage(head, None)
+        return CursorPage(head.select(*FACT_COLUMNS), None)
     last = keys[:limit][-1]
-    source = candidates if keys[limit:] == [last] else head
-    return CursorPage(source.where(~_follows(last)).orderBy(*key), last)
+    if keys[limit:] == [last]:
+        on_last_day = F.col(_DAY) == last.pickup_date_id
+        head = head.where(~on_last_day).union(candidates.where(on_last_day))
+    return CursorPage(head.where(~_follows(last)).select(*FACT_COLUMNS).orderBy(*key), last)
+
+
+def searches_after(fact: DataFrame, cursor: Cursor | None) -> Iterator[DataFrame]:
+    """The trips after a cursor, in runs of days that grow until the calendar ends."""
+    if cursor is None:
+        yield fact
+        return
+    start, length = day_of(cursor.pickup_date_id).toordinal(), 1
+    while start <= date.max.toordinal():
+        end = min(start + length - 1, date.max.toordinal())
+        first, last = date.fromordinal(start), date.fromordinal(end)
+        if PICKUP in fact.columns:
+            on_those_days = picked_up_within([(first, last)])
+        else:
+            on_those_days = F.expr(f"{_DAY} between {first:%Y%m%d} and {last:%Y%m%d}")
+        yield fact.where(on_those_days & _follows(cursor))
+        start, length = end + 1, length * _SEARCH_GROWTH
 
 
 def _follows(cursor: Cursor) -> Column:
@@ -248,19 +273,22 @@ def _check_limit(limit: int) -> None:
         raise ValueError(_BAD_LIMIT)
 
 
+def read_listed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows of a data folder's staged trips, with their pickup time."""
+    return as_fact_rows(read_valid_trips(spark, data_dir), PICKUP)
+
+
 def _answer_stored_requests(spark: SparkSession, data_dir: str) -> Answers:
     requests = read_table(spark, data_dir, "page_requests")
-    return answer_requests(run_fact_trips(spark, data_dir), requests)
+    return answer_requests(read_listed_trips(spark, data_dir), requests)
 
 
-def run_list_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips on each requested page. Every page's size, or why it is refused, is logged."""
+def run_list_trips(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """The trips on each requested page. Each page's size or refusal is written to a new folder."""
     answers = _answer_stored_requests(spark, data_dir)
-    for request_id, limit, offset, rows, refusal in answers.pages.toLocalIterator():
-        if refusal:
-            log.warning("refused request %d: %s", request_id, refusal)
-        else:
-            log.info("request %d: limit %d, offset %d, %d rows", request_id, limit, offset, rows)
+    report = report or work_folder(spark, "pages")
+    answers.pages.write.json(report)
+    log.info("each page's limit, offset and count, or why it is refused, is in %s", report)
     return answers.items
 
 
@@ -277,7 +305,6 @@ def run_list_trips_keyset(
     spark: SparkSession, data_dir: str, cursor: Cursor = DEFAULT_CURSOR
 ) -> DataFrame:
     """The full page of valid trips after a cursor. The next cursor is logged."""
-    later = read_table(spark, data_dir, "staged_trips").where(picked_up_from(cursor.pickup_date_id))
-    page = list_after(fact_trips(later, read_codes(spark, data_dir)), cursor)
+    page = list_after(read_listed_trips(spark, data_dir), cursor)
     log.info("next cursor: %s", page.next_cursor)
     return page.items

@@ -1,11 +1,13 @@
 """From staging to the fact table: renaming, dimension keys and cleaning."""
 
-from datetime import date
+from collections.abc import Iterable
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import clock
+from farelake.operators.spans import within_spans
 from farelake.schema import (
     CALENDAR_KEYS,
     CHARGES,
@@ -85,6 +87,12 @@ def picked_up_after(date_id: int) -> Column:
     return F.expr(f"{PICKUP} >= timestamp_ntz'{day_of(date_id)}' + interval 1 day")
 
 
+def picked_up_within(days: Iterable[tuple[date, date]]) -> Column:
+    """Bounds for the Parquet scan around the staged rows of some runs of days, ends included."""
+    spans = ((datetime.combine(a, time.min), datetime.combine(b, time.max)) for a, b in days)
+    return within_spans(PICKUP, spans)
+
+
 def split_at_day(staged: DataFrame, date_id: int) -> tuple[DataFrame, DataFrame]:
     """The rows picked up before that day, and those picked up on it or later."""
     return staged.where(~picked_up_from(date_id)), staged.where(picked_up_from(date_id))

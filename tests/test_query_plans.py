@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from farelake.analytics import reports
+from farelake.analytics import listing, reports
 from farelake.geo import cells, routes
 from farelake.quality import files, loads, repeats
 from farelake.schema import PICKUP
@@ -38,6 +38,25 @@ def test_the_mark_of_an_append_reaches_the_scan(spark, folder, plan_of):
     assert f"GreaterThanOrEqual({PICKUP},2016-03-01T00:00)" in plan_of(new)
 
 
+def pushed_pickup_bounds(plan: str) -> list[tuple[str, str]]:
+    pushed = " ".join(re.findall("PushedFilters: .*", plan))
+    return re.findall(rf"(Greater|Less)ThanOrEqual\({PICKUP},([-\d]+)T", pushed)
+
+
+def test_the_fetch_of_a_page_reads_only_its_days(spark, folder, plan_of):
+    trips = listing.read_listed_trips(spark, folder)
+    page = listing.list_trips(trips, listing.PageRequest(1, pickup_date_from=20160203))
+    expected = [("Greater", "2016-02-03"), ("Less", "2016-02-03")]
+    assert pushed_pickup_bounds(plan_of(page.items)) == expected
+
+
+def test_the_search_after_a_cursor_widens_in_bounded_steps(spark, folder, plan_of):
+    trips = listing.read_listed_trips(spark, folder)
+    first, second, *_ = listing.searches_after(trips, listing.DEFAULT_CURSOR)
+    bounds = pushed_pickup_bounds(plan_of(first)) + pushed_pickup_bounds(plan_of(second))
+    assert [day for _, day in bounds] == ["2016-01-31", "2016-01-31", "2016-02-01", "2016-02-16"]
+
+
 def test_a_report_reads_only_its_columns_and_shuffles_no_trips(spark, folder, plan_of):
     plan = plan_of(reports.run_revenue_by_hour(spark, folder))
     (columns,) = re.findall("ReadSchema: .*", plan)
