@@ -1,157 +1,201 @@
 """Chaining trips into likely cab shifts, to estimate fleet size, idle time and empty miles.
 
 Trips name no cab. A pickup is given to the cab of the same vendor that most recently became free
-nearby, first within a cell and then, for what is left, within wider squares. Unlinked trips count
-as shifts of their own. Trips whose meter was left running have no usable end and are left out.
+nearby and had time to get there. It is sought first within a block and then, for what is left,
+within ever wider squares. Every trip is in exactly one shift, if need be one of its own.
 """
 
 import math
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, exact, grid
 from farelake.operators.graph import chain_heads
-from farelake.operators.ordering import with_row_numbers
-from farelake.operators.sizing import broadcast_if_small
+from farelake.operators.ordering import with_row_numbers, with_running_sums, with_sorted_ranges
+from farelake.operators.timelines import by_day_with_margins
 from farelake.schema import COORDINATES, DROPOFF, PICKUP
-from farelake.sources.scratch import materialize
-from farelake.warehouse.rules import read_valid_trips, timed_trips
+from farelake.sources.scratch import materialize, release
+from farelake.warehouse.rules import METER_LEFT_ON_MINUTES, read_valid_trips
 
-# Cabs change hands at five in the morning and five in the afternoon.
+# Shifts are reported by the period in which they begin: from five in the morning or the afternoon.
 PERIOD_SECONDS = 12 * clock.HOUR
 HANDOVER_SECOND = 5 * clock.HOUR
+# A cab that works on for longer than this has changed hands.
+MAX_SHIFT_SECONDS = 12 * clock.HOUR
 
-# A free cab is sought within squares of about 0.6, 2.4 and then 6 miles a side.
-SEARCH_SQUARES_PER_DEGREE = (100, 25, 10)
 EMPTY_MILES_PER_HOUR = 20
-MAX_IDLE_SECONDS = clock.HOUR
-MAX_QUEUE_ROWS = 500_000
+
+
+class Search(NamedTuple):
+    """A grid of squares, in ten-millionths of a degree, and how long a cab may wait in one."""
+
+    side: int
+    offset: int
+    max_idle_seconds: int
+
+
+# Squares of about 0.06, 0.24, 1.2 and 6 miles a side. No two grids share a line, so that neighbours
+# whom one of them parts meet in the next.
+SEARCHES = (
+    Search(10_000, 0, 15 * clock.MINUTE),
+    Search(40_000, 15_000, 20 * clock.MINUTE),
+    Search(200_000, 72_500, 30 * clock.MINUTE),
+    Search(1_000_000, 367_500, clock.HOUR),
+)
 
 _TRIP_ORDER = (PICKUP, DROPOFF, "vendor_id", *COORDINATES, "trip_distance", "total_amount")
-_QUEUE = ["vendor", "period", "square_x", "square_y"]
+_QUEUE = ["square_x", "square_y", "vendor_id"]
 
 
 def numbered_trips(trips: DataFrame) -> DataFrame:
-    """The trips whose duration can be trusted, with a `trip_id` and their twelve-hour `period`."""
-    numbered = with_row_numbers(timed_trips(trips).select(*_TRIP_ORDER), _TRIP_ORDER, "trip_id")
-    since_handover = clock.to_seconds(PICKUP) - HANDOVER_SECOND
-    return numbered.withColumn("period", F.floor(since_handover / PERIOD_SECONDS))
+    """The trips with a `trip_id` that follows their pickup time."""
+    return with_row_numbers(trips.select(*_TRIP_ORDER), _TRIP_ORDER, "trip_id")
 
 
-def link_trips(numbered: DataFrame, max_queue_rows: int = MAX_QUEUE_ROWS) -> DataFrame:
-    """Each linked `trip_id` with its `previous_trip`, `idle_seconds` and `empty_miles`.
+def link_trips(numbered: DataFrame) -> DataFrame:
+    """Each linked `trip_id` with its `previous_trip` and the `empty_miles` between them.
 
-    A trip has at most one predecessor and one successor, and a cab always has time to get there.
+    A trip has at most one predecessor and one successor. One whose meter was left running has no
+    usable end, and so no successor.
     """
     ends = (
         F.struct(
             F.lit(end == "pickup").alias("is_pickup"),
-            clock.to_seconds(time).alias("second"),
+            clock.to_seconds(time).alias("at"),
             F.col(f"{end}_longitude").alias("end_longitude"),
             F.col(f"{end}_latitude").alias("end_latitude"),
         )
         for end, time in (("pickup", PICKUP), ("dropoff", DROPOFF))
     )
-    vendor = F.expr("coalesce(string(vendor_id), '') as vendor")
-    open_ends = numbered.select("trip_id", vendor, "period", F.inline(F.array(*ends)))
-    links = []
-    for per_degree in SEARCH_SQUARES_PER_DEGREE:
-        matched = materialize(_match_ends(open_ends, per_degree, max_queue_rows))
+    is_timed = clock.trip_seconds() < METER_LEFT_ON_MINUTES * clock.MINUTE
+    usable = F.slice(F.array(*ends), 1, F.when(is_timed, 2).otherwise(1))
+    open_ends, links = numbered.select("trip_id", "vendor_id", F.inline(usable)), []
+    for search in SEARCHES:
+        matched = _match_ends(open_ends, search)
         links.append(matched.where("is_pickup and partner is not null"))
-        open_ends = matched.where("partner is null").drop("partner")
-    return reduce(DataFrame.union, links).select(
-        "trip_id",
-        F.col("partner.trip_id").alias("previous_trip"),
-        F.expr("second - partner.second as idle_seconds"),
-        grid.straight_miles("partner.end", "end").alias("empty_miles"),
+        open_ends = matched.where("partner is null").select(*open_ends.columns)
+    return reduce(DataFrame.union, links).selectExpr(
+        "trip_id", "partner as previous_trip", "empty_miles"
     )
 
 
-def _match_ends(ends: DataFrame, per_degree: int, max_queue_rows: int) -> DataFrame:
-    """Add each dropoff's and pickup's `partner` within its square, or null.
+def _match_ends(ends: DataFrame, search: Search) -> DataFrame:
+    """Add the trip that is each dropoff's or pickup's `partner` within its square, or null.
 
     Free cabs form a stack, so dropoffs and pickups pair up like opening and closing brackets: with
-    their neighbour at the same depth. A cab is free once it could have crossed the square. A
-    crowded queue is dealt into lanes that are matched separately.
+    their neighbour at the same depth. A cab joins the stack after the time of a typical drive
+    within the square, and a pair holds if the real distance can be covered.
+
+    The depth is a running sum over even ranges of all ends. One depth of one queue has at most two
+    ends a second and is paired day by day, so no task gets a whole queue, however crowded.
     """
     diagonal = math.hypot(grid.MILES_PER_DEGREE_LONGITUDE, grid.MILES_PER_DEGREE_LATITUDE)
-    crossing = math.ceil(diagonal / per_degree / EMPTY_MILES_PER_HOUR * clock.HOUR)
-    queued = ends.select("*", *grid.square("end", per_degree, "square"))
-    crowded = materialize(queued.groupBy(*_QUEUE).count().where(f"count > {max_queue_rows}"))
-    lane = F.expr(f"coalesce(pmod(xxhash64(trip_id), count div {max_queue_rows} + 1), 0)")
-    in_order = [F.expr(f"second + if(is_pickup, 0, {crossing})"), "is_pickup", "trip_id"]
-    stack = Window.partitionBy(*_QUEUE, "lane").orderBy(*in_order)
-    same_depth = Window.partitionBy(*_QUEUE, "lane", "depth").orderBy(*in_order)
-    depth = F.expr("sum(if(is_pickup, -1, 1))").over(stack) + F.expr("int(is_pickup)")
-    this = F.struct("trip_id", "second", "end_longitude", "end_latitude")
-    partner = F.when(F.col("is_pickup"), F.lag(this).over(same_depth)).otherwise(
+    typical_miles = diagonal * search.side / grid.UNITS_PER_DEGREE / 3
+    drive = round(typical_miles / EMPTY_MILES_PER_HOUR * clock.HOUR)
+    queued = ends.selectExpr(
+        "*",
+        f"floor(({grid.units('end_longitude')} - {search.offset}) / {search.side}) as square_x",
+        f"floor(({grid.units('end_latitude')} - {search.offset}) / {search.side}) as square_y",
+        f"at + if(is_pickup, 0, {drive}) as second",
+        "if(is_pickup, -1, 1) as cabs",
+    )
+    ranged = with_sorted_ranges(queued, [*_QUEUE, "second", "is_pickup", "trip_id"])
+    stacked = with_running_sums(ranged, [], ranged.range_no, ["position"], ["cabs"]).withColumn(
+        "depth", F.expr("running_cabs + int(is_pickup)")
+    )
+    same_depth = Window.partitionBy(*_QUEUE, "depth", "day").orderBy("position")
+    this = F.struct("trip_id", "at", "end_longitude", "end_latitude")
+    other = F.when(F.col("is_pickup"), F.lag(this).over(same_depth)).otherwise(
         F.lead(this).over(same_depth)
     )
-    in_time = f"abs(second - partner.second) <= {MAX_IDLE_SECONDS}"
-    return (
-        queued.join(broadcast_if_small(crowded), _QUEUE, "left")
-        .withColumn("lane", lane)
-        .withColumn("depth", depth)
-        .withColumn("partner", partner)
-        .selectExpr(*ends.columns, f"if({in_time}, partner, null) as partner")
+    needed = f"empty_miles * {clock.HOUR / EMPTY_MILES_PER_HOUR}"
+    holds = f"abs(at - other.at) between {needed} and {search.max_idle_seconds}"
+    matched = materialize(
+        by_day_with_margins(stacked, search.max_idle_seconds, search.max_idle_seconds)
+        .withColumn("other", other)
+        .where("is_own")
+        .withColumn("empty_miles", grid.straight_miles("other.end", "end"))
+        .selectExpr(*ends.columns, f"if({holds}, other.trip_id, null) as partner", "empty_miles")
     )
+    release(ranged)
+    return matched
+
+
+def _period_start(time: str) -> Column:
+    elapsed = F.pmod(clock.to_seconds(time) - HANDOVER_SECOND, F.lit(PERIOD_SECONDS))
+    return F.col(time) - elapsed.cast("interval second")
 
 
 def vehicle_shift_chains(trips: DataFrame) -> DataFrame:
     """One row per likely shift: its span, trips, paid and idle time, miles and revenue."""
     numbered = numbered_trips(trips)
-    links = link_trips(numbered)
+    return chained_shifts(numbered, link_trips(numbered))
+
+
+def chained_shifts(numbered: DataFrame, links: DataFrame) -> DataFrame:
+    """The shifts that the links between numbered trips make."""
     heads = chain_heads(links.selectExpr("trip_id as node", "previous_trip as parent"))
-    period_start = clock.from_seconds(f"period * {PERIOD_SECONDS} + {HANDOVER_SECOND}")
+    second = clock.to_seconds(PICKUP)
+    at_work = second - F.min(second).over(Window.partitionBy("cab"))
+    span = F.max(clock.to_seconds(DROPOFF)) - F.min(second)
+    # The drive to a shift's first pickup belongs to no shift.
+    empty = "sum(empty_hundredths) - min_by(empty_hundredths, trip_id)"
     return (
         numbered.join(links, "trip_id", "left")
         .join(heads.toDF("trip_id", "head"), "trip_id", "left")
-        .groupBy(
-            F.coalesce("head", "trip_id").alias("shift_id"),
-            "vendor_id",
-            period_start.alias("period_start"),
-        )
+        .withColumn("cab", F.coalesce("head", "trip_id"))
+        .withColumn("empty_hundredths", F.expr(exact.whole_units("coalesce(empty_miles, 0)")))
+        .withColumn("turn", F.floor(at_work / MAX_SHIFT_SECONDS))
+        .groupBy("cab", "turn", "vendor_id")
         .agg(
+            F.min("trip_id").alias("shift_id"),
+            F.min(_period_start(PICKUP)).alias("period_start"),
             F.min(PICKUP).alias("first_pickup"),
             F.max(DROPOFF).alias("last_dropoff"),
             F.count("*").alias("trip_count"),
             F.sum(clock.trip_seconds()).alias("paid_seconds"),
-            F.expr("coalesce(sum(idle_seconds), 0) as idle_seconds"),
+            (span - F.sum(clock.trip_seconds())).alias("idle_seconds"),
             exact.total("trip_distance").alias("paid_miles"),
-            exact.total("cast(empty_miles as decimal(10,2))").alias("empty_miles"),
+            exact.from_hundredths(empty).alias("empty_miles"),
             exact.total("total_amount").alias("revenue"),
         )
+        .selectExpr("shift_id", "* except (shift_id, cab, turn)")
     )
 
 
 def fleet_size_estimate(shifts: DataFrame) -> DataFrame:
-    """Per vendor and twelve-hour period: the cabs at work, and their idle and empty shares.
+    """Per vendor and twelve-hour period: the shifts begun, and their idle and empty shares.
 
-    A cab that takes a long break counts as two `shifts`, so the fleet lies between that number and
-    `peak_cabs`, the most shifts under way at one time.
+    `peak_cabs` is the most shifts under way at one time, counting those begun earlier. It is the
+    better guess at the fleet, since a cab that takes a long break counts as two `shifts`.
     """
-    fleet = ["period_start", "vendor_id"]
     summed = ("trip_count", "paid_seconds", "idle_seconds", "paid_miles", "empty_miles")
     start, end = "struct(first_pickup as at, 1 as cabs)", "struct(last_dropoff as at, -1 as cabs)"
-    return (
-        shifts.selectExpr("*", f"inline(array({start}, {end}))")
-        .groupBy(*fleet, "at")
+    opening = "struct(period_start as at, 0 as cabs)"
+    changes = materialize(
+        shifts.selectExpr("*", f"inline(array({start}, {end}, {opening}))")
+        .groupBy(F.struct("vendor_id").alias("vendor"), "at")
         .agg(
             F.expr("sum(cabs) as cabs"),
             F.expr("count_if(cabs > 0) as shifts"),
             *(F.expr(f"sum({name}) filter (where cabs > 0) as {name}") for name in summed),
         )
-        .withColumn("under_way", F.sum("cabs").over(Window.partitionBy(*fleet).orderBy("at")))
-        .groupBy(*fleet)
+        .withColumn("period_start", _period_start("at"))
+    )
+    return (
+        with_running_sums(changes, ["vendor"], changes.period_start, ["at"], ["cabs"])
+        .groupBy("period_start", "vendor.vendor_id")
         .agg(
-            F.expr("max(under_way) as peak_cabs"),
+            F.expr("max(running_cabs) as peak_cabs"),
             F.expr("sum(shifts) as shifts"),
             F.expr("sum(trip_count) as trip_count"),
             F.expr("sum(idle_seconds) / sum(idle_seconds + paid_seconds) as idle_share"),
             F.expr("double(sum(empty_miles)) / sum(empty_miles + paid_miles) as empty_share"),
         )
+        .where("shifts > 0")
     )
 
 

@@ -1,5 +1,6 @@
 """Models by their held-out accuracy, clusters by brute force, and scores by planted faults."""
 
+import random
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -9,6 +10,7 @@ import pytest
 
 from farelake.models import anomalies, duration, forecast, places, shifts, tariff, tips
 from farelake.schema import DROPOFF, PICKUP
+from farelake.session import session_settings
 from tests.builders import frame, made_up_city, trip
 from tests.comparison import City, bag, column, pairs, running
 
@@ -183,10 +185,9 @@ def test_planted_faults_score_highest_and_name_their_cause(spark):
 
 def test_shifts_hold_every_trip_once_and_their_times_add_up(city, result_of):
     found = result_of(shifts.run_vehicle_shift_chains)
-    timed = city.trips[city.trips.seconds < 10800]
-    assert found.shift_id.is_unique and len(found) < len(timed) == found.trip_count.sum()
-    assert found.paid_seconds.sum() == timed.seconds.sum()
-    assert found.revenue.sum() == timed.total_amount.dropna().sum()
+    assert found.shift_id.is_unique and len(found) < len(city.trips) == found.trip_count.sum()
+    assert found.paid_seconds.sum() == city.trips.seconds.sum() and (found.idle_seconds >= 0).all()
+    assert found.revenue.sum() == city.trips.total_amount.dropna().sum()
     spans = (found.last_dropoff - found.first_pickup).dt.total_seconds()
     assert list(spans) == list(found.paid_seconds + found.idle_seconds)
 
@@ -209,11 +210,57 @@ def test_planted_cabs_are_recovered_with_their_idle_time(spark):
     assert bag(fleet) == {(1, 3, 3, 18, 1500 / 5100): 1, (None, 1, 2, 7, 1500 / 5700): 1}
 
 
-def test_a_crowded_square_links_no_trip_twice(spark):
-    trips = frame(spark, shuttle(1, (-74.005, 40.705), (-74.055, 40.705)) * 30)
-    links = shifts.link_trips(shifts.numbered_trips(trips), max_queue_rows=50).toPandas()
-    assert links.trip_id.is_unique and links.previous_trip.is_unique
-    assert len(links) >= 0.8 * 150 and links.idle_seconds.between(1, 3600).all()
+def test_obvious_cabs_come_out_as_one_shift_each(spark):
+    def cab(vendor_id: int, first: str, trips: int, **places) -> list[dict]:
+        times = pd.date_range(first, periods=trips, freq="12min")
+        return [trip(at, 600, vendor_id=vendor_id, **places) for at in times]
+
+    stand = {"start": (-74.0, 40.7), "end": (-74.0, 40.7)}
+    trips = [
+        *cab(1, "2016-01-15 08:00", 5, **stand),
+        *cab(2, "2016-01-15 08:00", 6, start=(-73.9999, 40.7), end=(-74.0001, 40.7)),
+        *cab(3, "2016-01-15 16:30", 7, **stand),
+        *cab(4, "2016-01-15 23:25", 8, **stand),
+        *cab(5, "2016-01-15 08:00", 62, **stand),
+        *cab(6, "2016-01-15 08:00", 1, **stand),
+        trip("2016-01-15 08:12", 10800, vendor_id=6, **stand),
+        *cab(6, "2016-01-15 11:14", 1, **stand),
+        *cab(7, "2016-01-15 08:00", 2, start=(-73.97, 40.7), end=(-74.06, 40.7)),
+    ]
+    found = shifts.vehicle_shift_chains(frame(spark, trips)).orderBy("vendor_id", "first_pickup")
+    one_each = [(1, 5), (2, 6), (3, 7), (4, 8)]
+    relieved, meter_left_on, too_far = [(5, 60), (5, 2)], [(6, 2), (6, 1)], [(7, 1), (7, 1)]
+    expected = one_each + relieved + meter_left_on + too_far
+    assert found.select("vendor_id", "trip_count").collect() == expected
+
+
+def test_a_crowded_square_has_the_same_links_however_it_is_split(spark):
+    trips = frame(spark, shuttle(1, (-74.005, 40.705), (-74.005, 40.705)) * 30)
+    numbered = shifts.numbered_trips(trips)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        in_many_ranges = bag(shifts.link_trips(numbered))
+    assert in_many_ranges == bag(shifts.link_trips(numbered))
+    assert [len({link[end] for link in in_many_ranges}) for end in (0, 1)] == [150, 150]
+
+
+def test_a_planted_fleet_is_recovered_nearly_whole(spark):
+    dice, trips = random.Random(3), []
+    for cab in range(300):
+        at = datetime(2016, 1, 15, 6) + timedelta(seconds=dice.randrange(3600))
+        end = (-74.0, 40.7)
+        for _ in range(15):
+            start = tuple(round(dice.gauss(degrees, 0.001), 7) for degrees in end)
+            end = (round(dice.uniform(-74.2, -73.8), 7), round(dice.uniform(40.55, 40.85), 7))
+            seconds = dice.randrange(600, 1500)
+            trips.append(trip(at, seconds, start, end, vendor_id=cab % 2, total_amount=cab))
+            at += timedelta(seconds=seconds + dice.randrange(120, 600))
+    numbered = shifts.numbered_trips(frame(spark, trips))
+    links = shifts.link_trips(numbered)
+    cab_of = dict(numbered.select("trip_id", "total_amount").collect())
+    right = sum(cab_of[link.trip_id] == cab_of[link.previous_trip] for link in links.collect())
+    assert right >= 0.85 * 300 * 14
+    fleet = shifts.fleet_size_estimate(shifts.chained_shifts(numbered, links))
+    assert sum(column(fleet, "peak_cabs")) == pytest.approx(300, rel=0.03)
 
 
 def test_a_tariff_is_recovered_unless_miles_and_minutes_move_together(spark):
