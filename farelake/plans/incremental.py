@@ -62,24 +62,24 @@ def append_new_days(
 def run_fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every load in turn to a new fact table; one row per load with what it added."""
     store, codes = Store.temporary(spark, "warehouse"), read_codes(spark, data_dir)
-    marks, stored_parts = {}, []
+    marks, states = {}, []
     for load_no, load in read_each_load(spark, data_dir).items():
         with store.transaction() as change:
-            marks[load_no], stored = append_new_days(change, load, codes)
-        stored_parts.append(stored.selectExpr(f"{load_no} as load_no", "total_amount"))
+            marks[load_no] = append_new_days(change, load, codes).mark_before
+        states.append(store.read(FACT_TABLE).selectExpr(f"{load_no} as load_no", "total_amount"))
 
     # Load 0 meets no mark and skips nothing, so only the later loads are judged a second time.
     judged = with_rule_results(read_all_loads(spark, data_dir), codes).selectExpr(
         "load_no", "load_no > 0 and is_valid as is_valid"
     )
     offered = _by_load(judged, F.count_if("is_valid"))
-    added = _by_load(reduce(DataFrame.union, stored_parts), exact.total("total_amount"))
-    report, fact_rows, fact_amount = [], 0, Decimal(0)
+    committed = _by_load(reduce(DataFrame.union, states), exact.total("total_amount"))
+    report, rows_before = [], 0
     for load_no, mark in marks.items():
         staged, valid = offered.get(load_no, (0, 0))
-        appended, amount = added.get(load_no, (0, 0))
+        fact_rows, fact_amount = committed.get(load_no, (0, Decimal(0)))
+        appended, rows_before = fact_rows - rows_before, fact_rows
         skipped = valid - appended if mark else 0
-        fact_rows, fact_amount = fact_rows + appended, fact_amount + amount
         report.append((load_no, mark, staged, appended, skipped, fact_rows, fact_amount))
     return frame_of(
         spark,
