@@ -7,6 +7,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from decimal import Decimal
 from typing import Any
 
@@ -17,17 +18,18 @@ from farelake.analytics import listing
 from farelake.analytics.reports import STANDING_REPORTS, standing_report, trip_measures
 from farelake.catalog import folder_jobs
 from farelake.plans import build, staging
+from farelake.plans.access import open_warehouse
 from farelake.plans.backfill import backfill_days
 from farelake.plans.clean import CLEAN_TABLE, DEFAULT_FILE_COUNT, clean_files
 from farelake.plans.compaction import compact_table
-from farelake.plans.exports import WIDE_TABLE, refresh_dashboard, trips_wide
+from farelake.plans.exports import WIDE_TABLE, publish_exports
 from farelake.plans.incremental import read_fact_days
 from farelake.plans.monthly import RETRY_DELAY_SECONDS, delivery_results, load_deliveries
 from farelake.quality.files import PREVIEW_ROWS, source_profile
 from farelake.session import get_session
 from farelake.sources.code_lists import CodeLists, read_code_csvs, standard_codes
 from farelake.sources.deliveries import find_deliveries
-from farelake.sources.lease import AlreadyRunning
+from farelake.sources.lease import AlreadyRunning, only_active_run
 from farelake.sources.store import ConcurrentWrite, MissingTable, Snapshot, Store
 from farelake.sources.trip_csv import read_unknown_file, stream_trip_files
 from farelake.streaming.ingest import file_ingest
@@ -63,7 +65,8 @@ def profile(spark: SparkSession, options: Options) -> None:
 
 def clean(spark: SparkSession, options: Options) -> None:
     """Turn CSV files into typed Parquet, or refuse them all."""
-    output = clean_files(Store(spark, options.output), options.files, options.file_count)
+    store = Store(spark, options.output)
+    output = clean_files(store, options.files, options.file_count, options.rows_per_file)
     _print({"folder": output.folder, **output.checksum._asdict()})
 
 
@@ -146,25 +149,19 @@ def trips_after(spark: SparkSession, options: Options) -> None:
 
 def sql(spark: SparkSession, options: Options) -> None:
     """Run a Spark SQL query on the stored tables and the views stg_trips and keyed_trips."""
-    tables = _warehouse(spark, options)
-    for table in tables.tables:
-        tables.read(table).createOrReplaceTempView(table)
-    if staging.STAGING_TABLE in tables:
-        build.define_views(tables.read(staging.STAGING_TABLE))
+    open_warehouse(spark, options.warehouse)
     _print_rows(spark.sql(options.query))
 
 
 def dashboard(spark: SparkSession, options: Options) -> None:
-    """Publish the five standing reports as JSON files."""
-    published = refresh_dashboard(_warehouse(spark, options), Store(spark, options.output))
-    _print({name: published.folders(name)[0] for name in STANDING_REPORTS})
+    """Publish the five standing reports as JSON, each at its fixed path in a folder."""
+    _print(publish_exports(_warehouse(spark, options), options.output, STANDING_REPORTS))
 
 
 def export(spark: SparkSession, options: Options) -> None:
-    """Export one flat Parquet table for BI tools."""
-    output = Store(spark, options.output)
-    output.publish(WIDE_TABLE, trips_wide(build.star_tables(_warehouse(spark, options))))
-    _print({"folder": output.snapshot().folders(WIDE_TABLE)[0]})
+    """Export one flat Parquet table for BI tools, at its fixed path in a folder."""
+    paths = publish_exports(_warehouse(spark, options), options.output, [WIDE_TABLE])
+    _print({"folder": paths[WIDE_TABLE]})
 
 
 def backfill(spark: SparkSession, options: Options) -> None:
@@ -205,6 +202,20 @@ def job(spark: SparkSession, options: Options) -> None:
         _print_rows(result)
 
 
+# The commands that change a store, each with the option that names it. The monthly chain and the
+# exports take their lease themselves.
+_WRITERS = {clean: "output"} | dict.fromkeys(
+    (create_staging, reload_staging, append_csv, build_warehouse, backfill, compact, watch),
+    "warehouse",
+)
+
+
+def _as_only_writer(spark: SparkSession, options: Options) -> AbstractContextManager:
+    if options.run not in _WRITERS:
+        return nullcontext()
+    return only_active_run(Store(spark, getattr(options, _WRITERS[options.run])))
+
+
 def _warehouse(spark: SparkSession, options: Options) -> Snapshot:
     return Store(spark, options.warehouse).snapshot()
 
@@ -258,6 +269,7 @@ def _parser() -> argparse.ArgumentParser:
     add("files", nargs="+")
     add("--output", required=True)
     add("--file-count", type=int, default=DEFAULT_FILE_COUNT)
+    add("--rows-per-file", type=int, help="size the files by rows instead of counting them")
 
     command(create_staging)
 
@@ -327,8 +339,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("farelake").setLevel(logging.INFO)
+    spark = get_session()
     try:
-        options.run(get_session(), options)
+        with _as_only_writer(spark, options):
+            options.run(spark, options)
     except _EXPECTED_ERRORS as error:
         log.error("%s", error)
         return 1

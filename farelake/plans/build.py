@@ -15,7 +15,7 @@ from farelake.session import map_concurrently, run_concurrently
 from farelake.sources.code_lists import CodeLists, read_code_csvs, write_code_csvs
 from farelake.sources.records import frame_of
 from farelake.sources.scratch import work_folder
-from farelake.sources.store import Period, Snapshot, Store
+from farelake.sources.store import Period, Snapshot, Store, Transaction
 from farelake.sources.tables import read_all_loads, read_codes, read_table
 from farelake.warehouse.data_tests import WAREHOUSE_TESTS, warehouse_tests
 from farelake.warehouse.dimensions import dim_date, dim_time
@@ -53,25 +53,36 @@ def build_star(
     full_refresh: bool = False,
     period: Period = "month",
 ) -> Snapshot:
-    """Write the code lists, then the calendar, clock and fact tables, and publish all together.
+    """`write_star`, and publish all its tables together."""
+    with store.transaction() as change:
+        write_star(change, staged, codes, full_refresh, period)
+    return change
+
+
+def write_star(
+    change: Transaction,
+    staged: DataFrame,
+    codes: CodeLists,
+    full_refresh: bool = False,
+    period: Period = "month",
+) -> None:
+    """Write the code lists, then the calendar, clock and fact tables.
 
     Normally the fact table gains only the days after its mark and the calendar keeps its days.
     A `full_refresh` keeps nothing. `period` partitions a fact table that is new or refreshed.
     """
-    spark = store.spark
-    with store.transaction() as change:
-        if full_refresh:
-            change.drop(FACT_TABLE)
-            change.drop("dim_date")
-        days = dim_date(staged, change.read("dim_date") if "dim_date" in change else None)
-        map_concurrently(spark, lambda table: change.replace(*table), codes.as_dimensions().items())
-        run_concurrently(
-            spark,
-            lambda: change.replace("dim_date", days),
-            lambda: change.replace("dim_time", dim_time(spark)),
-            lambda: append_new_days(change, staged, CodeLists(change.read), period),
-        )
-    return change
+    spark = change.store.spark
+    if full_refresh:
+        change.drop(FACT_TABLE)
+        change.drop("dim_date")
+    days = dim_date(staged, change.read("dim_date") if "dim_date" in change else None)
+    map_concurrently(spark, lambda table: change.replace(*table), codes.as_dimensions().items())
+    run_concurrently(
+        spark,
+        lambda: change.replace("dim_date", days),
+        lambda: change.replace("dim_time", dim_time(spark)),
+        lambda: append_new_days(change, staged, CodeLists(change.read), period),
+    )
 
 
 def star_tables(warehouse: Snapshot) -> dict[str, DataFrame]:

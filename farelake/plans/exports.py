@@ -1,5 +1,6 @@
 """What the warehouse hands to others: the standing reports as JSON and a flat table for BI."""
 
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,35 +8,71 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.analytics.reports import STANDING_REPORTS, hourly_measures, standing_report
 from farelake.operators.checks import Relations
 from farelake.operators.sizing import broadcast_if_small, in_one_task_if_small
-from farelake.plans.build import build_from_folder, star_tables
+from farelake.plans.build import build_from_folder, build_star, star_tables
 from farelake.session import map_concurrently
-from farelake.sources.scratch import materialize
+from farelake.sources.files import without_wildcards
+from farelake.sources.fixed_paths import publish_at_fixed_paths
+from farelake.sources.records import frame_of
+from farelake.sources.scratch import materialize, work_folder
 from farelake.sources.store import Snapshot, Store
-from farelake.sources.tables import read_codes
+from farelake.sources.tables import read_codes, read_table
 from farelake.warehouse.dimensions import dim_time, run_dim_date
 from farelake.warehouse.fact import FACT_TABLE, run_fact_trips
 
 WIDE_TABLE = "trips_wide"
+EXPORTS = (WIDE_TABLE, *STANDING_REPORTS)
 
 
-def refresh_dashboard(warehouse: Snapshot, output: Store) -> Snapshot:
-    """Replace all five reports at once, each as one ordered file of JSON records.
+def publish_exports(
+    warehouse: Snapshot, folder: str, names: Collection[str] = EXPORTS
+) -> dict[str, str]:
+    """Replace the named exports at their fixed paths in a folder, and return those paths.
 
-    They come from one scan of one snapshot, so a load that commits meanwhile shows in none.
+    The flat table is Parquet, and each report one ordered file of JSON records. All come from one
+    snapshot, so a load that commits meanwhile shows in none.
     """
-    star = star_tables(warehouse)
-    measures = in_one_task_if_small(materialize(hourly_measures(star[FACT_TABLE])))
+    writers = {}
+    if WIDE_TABLE in names:
+        writers[WIDE_TABLE] = trips_wide(star_tables(warehouse)).write.format("parquet")
+    if reports := [name for name in names if name != WIDE_TABLE]:
+        for name, rows in _reports(warehouse, reports).items():
+            writers[name] = rows.write.format("json").option("ignoreNullFields", False)
+    return publish_at_fixed_paths(warehouse.store.spark, folder, writers)
+
+
+def export_sizes(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """Each export's name, rows and trips, as a reader finds them who knows only its path."""
+
+    def size(name: str, path: str) -> DataFrame:
+        if name == WIDE_TABLE:
+            rows = spark.read.parquet(without_wildcards(path)).selectExpr("1L as trip_count")
+        else:
+            rows = spark.read.json(without_wildcards(path), "trip_count bigint")
+        return rows.selectExpr(f"'{name}'", "count(*)", "coalesce(sum(trip_count), 0)")
+
+    sizes = reduce(DataFrame.union, (size(*export) for export in paths.items()))
+    return sizes.toDF("export_name", "row_count", "trips_covered")
+
+
+def refresh_dashboard(warehouse: Snapshot, output: Store) -> Snapshot:
+    """Replace all five reports by one commit, for clients that must never see two states mixed."""
     with output.transaction() as change:
 
-        def write(name: str) -> None:
-            rows = standing_report(name, measures, star)
-            change.replace(name, rows.coalesce(1), file_format="json")
+        def write(report: tuple[str, DataFrame]) -> None:
+            change.replace(*report, file_format="json")
 
-        map_concurrently(output.spark, write, STANDING_REPORTS)
+        map_concurrently(output.spark, write, _reports(warehouse, STANDING_REPORTS).items())
         change.notes["warehouse_version"] = warehouse.version
     return change
 
 
+def _reports(warehouse: Snapshot, names: Collection[str]) -> dict[str, DataFrame]:
+    """Standing reports from one scan of one snapshot, each ordered in one partition."""
+    star = star_tables(warehouse)
+    measures = in_one_task_if_small(materialize(hourly_measures(star[FACT_TABLE])))
+    return {name: standing_report(name, measures, star).coalesce(1) for name in names}
+
+
 def trips_wide(star: Relations) -> DataFrame:
     """Each fact row with its date and time attributes in both roles, and its code names.
 
@@ -88,3 +125,16 @@ def run_trips_wide(spark: SparkSession, data_dir: str) -> DataFrame:
         FACT_TABLE: run_fact_trips(spark, data_dir),
     }
     return Store.temporary(spark, "export").publish(WIDE_TABLE, trips_wide(star))
+
+
+def run_publish_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers find at the exports' fixed paths, after a first and after a second refresh."""
+    store, folder = Store.temporary(spark, "warehouse"), work_folder(spark, "exports")
+    codes, found = read_codes(spark, data_dir), []
+    for refresh_no, table in enumerate(("staged_trips", "trip_loads"), 1):
+        staged = read_table(spark, data_dir, table).drop("load_no")
+        paths = publish_exports(build_star(store, staged, codes, full_refresh=True), folder)
+        for name, *sizes in export_sizes(spark, paths).collect():
+            found.append((refresh_no, name, paths[name].removeprefix(f"{folder}/"), *sizes))
+    columns = "export_name string, export_path string, row_count bigint, trips_covered bigint"
+    return frame_of(spark, found, f"refresh_no int, {columns}")
