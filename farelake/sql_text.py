@@ -20,6 +20,7 @@ _SHARED_STEPS = (
     "point_zones",
     "file_lines",
     "typed_lines",
+    "typed_by_header",
     "file_totals",
     "typed_raw",
 )

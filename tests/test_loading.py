@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from farelake.functions.csv_lines import field_count
 from farelake.plans import clean, staging
-from farelake.plans.quarantine import ingest_with_quarantine
+from farelake.plans.by_header import FILE_LOG_TABLE, ingest_by_header
+from farelake.plans.quarantine import QUARANTINE_TABLE, ingest_with_quarantine
 from farelake.session import session_settings
 from farelake.sources.records import frame_of
 from farelake.sources.store import MissingTable
 from farelake.sources.tables import TABLE_SCHEMAS
-from farelake.sources.trip_csv import check_files, read_strictly, split_lines
+from farelake.sources.trip_csv import check_files, read_strictly, split_lines, stream_trip_files
+from farelake.streaming.ingest import ARRIVAL_QUARANTINE_TABLE, file_ingest
 from tests.builders import HEADER, frame, killed_at_commit, line, trip, write_csv
 from tests.comparison import bag, column
 from tests.odd_rows import ODD_TRIPS
@@ -43,12 +45,76 @@ def test_only_the_flag_is_trimmed_on_the_way_from_csv_to_staging(spark, staged,
     assert bag(staged.read(staging.STAGING_TABLE)) == bag(sent)
 
 
-def test_a_large_delivery_gets_more_files_than_asked_for(store, tmp_path, monkeypatch):
-    monkeypatch.setattr(clean, "ROWS_PER_FILE", 2)
-    paths = [write_csv(tmp_path / f"{name}.csv", line(), line()) for name in "abc"]
-    output = clean.clean_files(store, paths, file_count=1)
-    assert len(list(Path(output.folder).glob("*.parquet"))) == 3
-    assert output.checksum == (6, 72, 12, 54)
+@pytest.mark.parametrize(
+    ("sizing", "files"),
+    [({"file_count": 1}, 1), ({"file_count": 3}, 3), ({}, 8), ({"rows_per_file": 20}, 5)],
+)
+def test_the_output_has_as_many_files_as_asked_for(store, tmp_path, sizing, files):
+    paths = [write_csv(tmp_path / f"{name}.csv", *[line()] * 30) for name in "abc"]
+    output = clean.clean_files(store, paths, **sizing)
+    assert len(list(Path(output.folder).glob("*.parquet"))) == files
+    assert output.checksum == (90, 1080, 180, 810)
+
+
+# Per file its first line, a line between two good ones, and why that line can't be loaded.
+AWKWARD_FILES = {
+    "empty first line": ("", "", None),
+    "byte-order mark": (f"\ufeff{HEADER}", "", None),
+    "tab": (HEADER, "\t", "short_row"),
+    "run together": (HEADER, ",".join([line()] * 1200), "long_row"),
+    "quote": (HEADER, line(total_amount='""""'), "cast_loss"),
+}
+
+
+@pytest.fixture
+def awkward(tmp_path):
+    return {
+        name: write_csv(tmp_path / "landing" / f"{name}.csv", line(), odd, line(), header=first)
+        for name, (first, odd, _) in AWKWARD_FILES.items()
+    }
+
+
+@pytest.mark.parametrize("name", AWKWARD_FILES)
+def test_both_load_paths_take_all_of_an_awkward_file_or_nothing(spark, awkward, name):
+    loaded = staging.compare_load_paths(spark, [awkward[name]])
+    expected = 0 if AWKWARD_FILES[name][2] else 2
+    assert [checksum.row_count for checksum in loaded.values()] == [expected, expected]
+
+
+def test_strict_reading_and_both_quarantines_agree(spark, store, awkward, tmp_path):
+    rows, refused = read_strictly(spark, list(awkward.values()))
+    assert refused.keys() == {awkward[name] for name in ("empty first line", "tab", "run together")}
+    assert column(rows, "total_amount") == ['"', "12", "12", "12", "12"]
+    faults = {(reason, odd): 1 for _, odd, reason in AWKWARD_FILES.values() if reason}
+
+    arriving = stream_trip_files(spark, str(tmp_path / "landing"), batch_bytes=10_000)
+    file_ingest(arriving).start(store).awaitTermination()
+    assert store.snapshot().version > 1 and store.read(staging.STAGING_TABLE).count() == 10
+    assert bag(store.read(ARRIVAL_QUARANTINE_TABLE).select("reason", "line_text")) == faults
+
+    lines = (
+        {"delivery": "d", "file_name": name, "line_no": number, "line_text": text}
+        for name, path in awkward.items()
+        for number, text in enumerate(Path(path).read_text(encoding="utf-8").splitlines())
+    )
+    delivered = frame(spark, lines, TABLE_SCHEMAS["trip_file_lines"])
+    quarantine = ingest_with_quarantine(store, delivered)
+    assert bag(quarantine.select("reason", "line_text")) == faults | {("bad_header", line()): 2}
+
+
+def test_columns_are_matched_by_their_names_and_a_rerun_replaces_them(store, tmp_path):
+    paths = [
+        write_csv(tmp_path / "a.csv", line()),
+        write_csv(tmp_path / "b.csv", "7,x,2", "7,x", header="\ufeff TOTAL_amount ,note,vendorid"),
+        write_csv(tmp_path / "c.csv", "1,2", header="extra,extra"),
+    ]
+    for _ in range(2):
+        ingest_by_header(store, paths)
+    staged = store.read(staging.STAGING_TABLE).select("vendor_id", "fare_amount", "total_amount")
+    assert bag(staged) == {(1, 9, 12): 1, (2, None, 7): 1}
+    quarantine = store.read(QUARANTINE_TABLE).select("reason", "line_text")
+    assert bag(quarantine) == {("short_row", "7,x"): 1, ("bad_header", "1,2"): 1}
+    assert column(store.read(FILE_LOG_TABLE), "layout") == ["adapted", "standard", "unusable"]
 
 
 def test_a_file_of_only_a_header_is_published_empty(store, tmp_path):
@@ -97,7 +163,7 @@ def test_counting_fields_agrees_with_splitting_them_however_quotes_are_placed(sp
     starts = ("".join(text) for size in range(7) for text in product('a," ', repeat=size))
     texts = [start + ",1" * more for start in starts for more in (16, 17, 18)]
     split = split_lines(frame_of(spark, zip(texts), "line_text string").repartition(8))
-    disputed = split.where(f"({field_count('line_text')} = 19) <> (malformed_line is null)")
+    disputed = split.where(f"{field_count('line_text')} <> field_count")
     assert column(disputed, "line_text") == []
 
 
