@@ -161,15 +161,14 @@ def _document_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def _term_spans(
     suspects: DataFrame, mentions: DataFrame, disclosing: DataFrame, policy: DisclosurePolicy
 ) -> DataFrame:
-    """Every occurrence of a term in a document that mentions an entity which it discloses."""
-    risks = stored(
-        mentions.select("key", "entity")
-        .distinct()
-        .join(broadcast_if_small(disclosing), "entity")
-        .groupBy("key", "term")
-        .agg(F.max("disclosure").alias("disclosure"))
-    )
-    exposed = suspects.join(broadcast_if_small(risks.select("key")), "key", "semi")
+    """Every occurrence of a term in a document that mentions an entity which it discloses.
+
+    The search starts from each document's own terms. A term discloses few entities, whereas an
+    entity that is on every page may be disclosed by any number of terms.
+    """
+    disclosing = broadcast_if_small(disclosing)
+    at_risk = stored(mentions.join(disclosing, "entity", "semi").select("key", "entity"))
+    exposed = suspects.join(broadcast_if_small(at_risk), "key", "semi")
     removed = F.col("disclosure") >= policy.remove_at
     mask = (
         F.when(removed, "[REMOVED]")
@@ -181,7 +180,10 @@ def _term_spans(
     return (
         _matches(exposed, {"term": _TERM})
         .withColumn("term", F.lower("match"))
-        .join(broadcast_if_small(risks), ["key", "term"])
+        .join(disclosing, "term")
+        .join(broadcast_if_small(at_risk), ["key", "entity"], "semi")
+        .groupBy("key", "start", "end", "match")
+        .agg(F.max("disclosure").alias("disclosure"))
         .select("key", kind.alias("kind"), "start", "end", mask.alias("mask"))
     )
 
