@@ -1,17 +1,12 @@
 """What the text operators need from a session: Python workers set up, and durable steps."""
 
-import functools
-import io
-import zipfile
-from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 
-import farelake
 from farelake.session import session_settings
-from farelake.sources.files import FileSystem
-from farelake.sources.scratch import materialize, materialize_measured, work_folder
+from farelake.sources.scratch import materialize, materialize_measured
+from farelake.sources.shipping import ship_library
 
 # The arrays made from a batch of text take about twenty times its size.
 BATCH_BYTES = 4 * 1024 * 1024
@@ -20,20 +15,11 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-@functools.cache
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors, and keep Arrow batches small unless a size is chosen."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
-    package, content = Path(farelake.__file__).parent, io.BytesIO()
-    if not package.is_dir():
-        return  # It was imported from an archive, which `--py-files` has sent already.
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{work_folder(spark, 'library')}.zip"
-    FileSystem(spark, path).write_bytes(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    ship_library(spark)
 
 
 def stored(frame: DataFrame) -> DataFrame:
