@@ -42,7 +42,7 @@ def with_similarity_classes(
     it has no other id. Other columns pass through unless they are named like a result.
     """
     classes = _classes(docs, shingle_words, min_percent, chunk_bytes)
-    rows = wrapped(docs, digest=_digest()).join(broadcast_if_small(classes), "digest")
+    rows = wrapped(docs, digest=_digest()).join(classes, "digest")
     component = F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("row.doc_id"))
     return unwrapped(rows, n_shingles=F.col("size"), component_id=component)
 
@@ -62,7 +62,7 @@ def drop_near_duplicates(
     key = F.struct(_digest().alias("digest"), F.col("doc_id").alias("doc_id"))
     return (
         wrapped(docs, key=key, is_wordless=is_wordless)
-        .join(broadcast_if_small(firsts), "key", "left")
+        .join(firsts, "key", "left")
         .where("is_first or is_wordless")
         .dropDuplicates(["key"])
         .select("row.*")
@@ -159,7 +159,7 @@ def _pivot_pairs(postings: DataFrame, percent: int) -> DataFrame:
         .where("texts > 1")
         .select("shingle", "pivot.a", "pivot.other_size", "pivot.other_rest")
     )
-    paired = postings.join(broadcast_if_small(pivots), "shingle")
+    paired = postings.join(pivots, "shingle")
     return paired.where(F.expr("a <> node") & _in_reach(percent)).selectExpr("a", "node as b")
 
 
@@ -179,7 +179,7 @@ def _bridging_pairs(postings: DataFrame, percent: int) -> DataFrame:
     )
     promising = F.expr("other_size <= size") & _in_reach(percent)
     seekers = stored(
-        postings.join(broadcast_if_small(bounds), "shingle")
+        postings.join(bounds, "shingle")
         .where(F.expr("other <> component") & promising)
         .select("shingle", "other", "node", "size", "rest")
     )
