@@ -1,12 +1,13 @@
 """The general operators, on hot groups and at their edges."""
 
 import math
+import random
 from decimal import Decimal
 
 import pytest
 
 from farelake.geo.zones import with_zones
-from farelake.operators import joins, ordering, sizing
+from farelake.operators import joins, neighbours, ordering, sizing
 from farelake.session import session_settings
 from farelake.sources.records import frame_of
 from farelake.sources.tables import TABLE_SCHEMAS
@@ -90,3 +91,30 @@ def test_points_on_edges_in_notches_and_in_overlaps_find_their_zone(spark):
     placed = with_zones(frame(spark, trips), frame(spark, zones, TABLE_SCHEMAS["zone_shapes"]))
     found = sorted(placed.select("vendor_id", "pickup_zone_id").collect())
     assert found == list(enumerate(expected.values()))
+
+
+@pytest.mark.parametrize(("stored_points", "region_points"), [(3, 1), (1500, 100)])
+def test_nearest_neighbours_across_regions_match_brute_force(
+    spark, monkeypatch, stored_points, region_points
+):
+    monkeypatch.setattr(neighbours, "LANE_QUERIES", 7)
+    dice = random.Random(2)
+
+    def point() -> tuple[float, ...]:
+        spread = dice.choice((0, 2, 1000))
+        return tuple(float(dice.randint(-spread, spread)) for _ in range(3))
+
+    def nearest(query: tuple) -> list:
+        gaps = ((sum((a - b) ** 2 for a, b in zip(query, at, strict=True)), n) for at, n in stored)
+        return sorted(gaps)[:5]
+
+    stored = [(point(), dice.randrange(50)) for _ in range(stored_points)]
+    queries = [point() for _ in range(200)]
+    found = neighbours.nearest_neighbours(
+        frame_of(spark, zip(queries), "point array<double>"),
+        frame_of(spark, stored, "point array<double>, label bigint"),
+        5,
+        region_points,
+    )
+    expected = {query: nearest(query) for query in queries}
+    assert {tuple(row.point): row.nearest for row in found.collect()} == expected
