@@ -156,7 +156,8 @@ def fit_model(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         classes = (chosen[~toxic[chosen]], chosen[toxic[chosen]])
         return _dictionaries(*([vocabularies[text] for text in own] for own in classes))
 
-    folds = [examples[fold::CALIBRATION_FOLDS] for fold in range(CALIBRATION_FOLDS)]
+    by_class = examples[np.argsort(toxic[examples], kind="stable")]
+    folds = [by_class[fold::CALIBRATION_FOLDS] for fold in range(CALIBRATION_FOLDS)]
     held_out = [
         window_gains(texts.take(fold), *dictionaries(np.setdiff1d(examples, fold)))
         for fold in folds
