@@ -10,6 +10,8 @@ pivot, which joins most of a group in linear work. After that, only texts that a
 different groups are compared, since no other link can change the result.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,48 @@ RANDOM_ORDERS = 2
 CHUNK_BYTES = 4 * MEGABYTE
 
 
+class SimilarityJoin(NamedTuple):
+    """What a join of a corpus with itself has found."""
+
+    # Per `digest` of a text, the `size` of its set and the `first` document of its class.
+    classes: DataFrame
+    # Pairs of a `doc_id` and an `other_doc_id` with their `jaccard`, enough to connect every class.
+    # Equal texts are represented by their least id.
+    links: DataFrame
+
+
+def similarity_join(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    min_percent: int = MIN_PERCENT,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> SimilarityJoin:
+    """Link the texts whose shingles have an intersection of at least `min_percent` of their union.
+
+    Words are compared with A-Z in lower case, and shingles by a 64-bit hash. A text with fewer
+    words than a shingle has one. A null or wordless text has none and links with nothing.
+    """
+    if not 0 < min_percent <= 100:
+        raise ValueError("min_percent must be above 0 and at most 100")
+    prepare_workers(docs.sparkSession)
+    texts, measured = stored_measured(
+        docs.groupBy(whole_text().alias("text"))
+        .agg(F.min("doc_id").alias("doc_id"))
+        .withColumns({"digest": _digest(), "node": F.monotonically_increasing_id()}),
+        rows=F.count("*"),
+        size=F.sum(F.octet_length("text")),
+    )
+    chunk_rows = parts_needed(measured["rows"], parts_needed(measured["size"], chunk_bytes))
+    chunked = texts.withColumn("chunk", F.expr(f"node div {chunk_rows}"))
+    with shared_shingles(chunked, measured["size"], shingle_words, chunk_bytes) as shared:
+        sets = stored(_with_prefixes(shared, min_percent))
+    release(texts)
+    links, components = _linked(sets.where("may_link"), min_percent)
+    classes = stored(_classes(sets, components))
+    release(sets)
+    return SimilarityJoin(classes, links.drop("a", "b"))
+
+
 def with_similarity_classes(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -34,14 +78,11 @@ def with_similarity_classes(
 ) -> DataFrame:
     """Add `n_shingles`, and as `component_id` the least `doc_id` that a chain of links reaches.
 
-    Two documents link if their intersection is at least `min_percent` of their union. Words are
-    compared with A-Z in lower case, and shingles by a 64-bit hash. A text with fewer words than a
-    shingle has one. A null or wordless text has none and links with nothing, not even its like.
-
-    Every input row stays, repeated ones too. Null ids link like any other and name a class only if
-    it has no other id. Other columns pass through unless they are named like a result.
+    Links are those of `similarity_join`. A null or wordless text is a class of its own. Every input
+    row stays, repeated ones too. Null ids link like any other and name a class only if it has no
+    other id. Other columns pass through unless they are named like a result.
     """
-    classes = _classes(docs, shingle_words, min_percent, chunk_bytes)
+    classes = similarity_join(docs, shingle_words, min_percent, chunk_bytes).classes
     rows = wrapped(docs, digest=_digest()).join(classes, "digest")
     component = F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("row.doc_id"))
     return unwrapped(rows, n_shingles=F.col("size"), component_id=component)
@@ -54,7 +95,7 @@ def drop_near_duplicates(
 
     Of rows that repeat both this id and its text, any one stays. Wordless texts are kept per id.
     """
-    classes = _classes(docs, shingle_words, min_percent, CHUNK_BYTES)
+    classes = similarity_join(docs, shingle_words, min_percent).classes
     firsts = classes.where("digest = first.digest").selectExpr(
         "struct(digest, first.doc_id as doc_id) as key", "true as is_first"
     )
@@ -73,50 +114,32 @@ def _digest() -> Column:
     return F.unhex(F.sha1(whole_text()))
 
 
-def _classes(docs: DataFrame, width: int, percent: int, chunk_bytes: int) -> DataFrame:
-    """Per `digest` of a text, the `size` of its set and the `first` document of its class."""
-    if not 0 < percent <= 100:
-        raise ValueError("min_percent must be above 0 and at most 100")
-    prepare_workers(docs.sparkSession)
-    texts, measured = stored_measured(
-        docs.groupBy(whole_text().alias("text"))
-        .agg(F.min("doc_id").alias("doc_id"))
-        .withColumns({"digest": _digest(), "node": F.monotonically_increasing_id()}),
-        rows=F.count("*"),
-        size=F.sum(F.octet_length("text")),
-    )
-    chunk_rows = parts_needed(measured["rows"], parts_needed(measured["size"], chunk_bytes))
-    chunked = texts.withColumn("chunk", F.expr(f"node div {chunk_rows}"))
-    with shared_shingles(chunked, measured["size"], width, chunk_bytes) as shared:
-        sets = stored(_with_prefixes(shared, percent))
-    release(texts)
-    components = broadcast_if_small(_components(sets.where("shingles is not null"), percent))
-    members = sets.join(components, "node", "left").selectExpr(
-        "digest", "size", "component", "struct(isnull(doc_id) as unnamed, doc_id, digest) as own"
-    )
-    linked = members.where("component is not null")
-    firsts = stored(linked.groupBy("component").agg(F.min("own").alias("first")))
-    alone = members.where("component is null").selectExpr("digest", "size", "own as first")
-    classes = stored(
-        linked.join(broadcast_if_small(firsts), "component").select(alone.columns).union(alone)
-    )
-    release(sets)
-    return classes
-
-
-def _components(sets: DataFrame, percent: int) -> DataFrame:
-    """The `component` of every `node` that is similar to another."""
+def _linked(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The verified links, and the `component` of every `node` that has one."""
     postings = sets.selectExpr(
         "node", "size", "shared", "posexplode(prefix) as (place, shingle)"
     ).selectExpr("shingle", "node", "size", "shared - place as rest")
-    components = _connected(_verified(_pivot_pairs(postings, percent), sets, percent))
+    links = stored(_verified(_pivot_pairs(postings, percent), sets, percent))
+    components = _connected(links)
     labelled = postings.join(broadcast_if_small(components), "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
     bridges, measured = stored_measured(
         _verified(_bridging_pairs(labelled, percent), sets, percent), found=F.count("*")
     )
-    return _connected(bridges.union(components)) if measured["found"] else components
+    if measured["found"]:
+        components = _connected(bridges.select("a", "b").union(components))
+    return links.union(bridges), components
+
+
+def _classes(sets: DataFrame, components: DataFrame) -> DataFrame:
+    members = sets.join(broadcast_if_small(components), "node", "left").selectExpr(
+        "digest", "size", "component", "struct(isnull(doc_id) as unnamed, doc_id, digest) as own"
+    )
+    linked = members.where("component is not null")
+    firsts = stored(linked.groupBy("component").agg(F.min("own").alias("first")))
+    alone = members.where("component is null").selectExpr("digest", "size", "own as first")
+    return linked.join(broadcast_if_small(firsts), "component").select(alone.columns).union(alone)
 
 
 def _with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -134,7 +157,8 @@ def _with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     random_prefixes = F.array(*map(random_prefix, range(RANDOM_ORDERS)))
     return (
         sets.withColumn("shared", F.size("shingles"))
-        .withColumn("shingles", F.when((length > 0) & (F.col("size") > 0), F.col("shingles")))
+        .withColumn("may_link", (length > 0) & (F.col("size") > 0))
+        .withColumn("shingles", F.when(F.col("may_link"), F.col("shingles")))
         .withColumns({"prefix": F.slice("shingles", 1, length), "random_prefixes": random_prefixes})
     )
 
@@ -200,9 +224,11 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     meetings = F.zip_with("random_prefixes", "other_random_prefixes", F.arrays_overlap)
     pairs = with_both(pairs, "random_prefixes").where(~F.array_contains(meetings, False))
     return (
-        with_both(pairs.select("a", "b"), "size", "shingles")
-        .where(_suffices("size(array_intersect(shingles, other_shingles))", percent))
-        .select("a", "b")
+        with_both(pairs.select("a", "b"), "doc_id", "size", "shingles")
+        .withColumn("common", F.size(F.array_intersect("shingles", "other_shingles")))
+        .where(_suffices("common", percent))
+        .withColumn("jaccard", F.expr("common / (size + other_size - common)"))
+        .select("a", "b", "doc_id", "other_doc_id", "jaccard")
     )
 
 

@@ -71,6 +71,15 @@ def test_classes_match_brute_force_with_nothing_broadcast(spark, monkeypatch):
     assert texts.kept_clashing_columns(found)
 
 
+def test_a_large_group_of_near_copies_is_held_together_by_few_true_links(spark):
+    base = texts.prose(random.Random(5), 100)
+    rows = dict(enumerate(f"{base} signed {number}" for number in range(2000)))
+    links = near_duplicates.similarity_join(texts.documents(spark, rows.items())).links.collect()
+    assert len(links) == len(rows) - 1
+    assert {end for link in links for end in link[:2]} == rows.keys()
+    assert {link.jaccard for link in links} == {97 / 99}
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [(3, "a b"), (2, "A b"), (2, "A b"), (2, "a  B"), (None, "a b")]
     rows += [(None, "c"), (None, "c"), (7, None), (8, "")]
