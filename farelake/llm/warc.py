@@ -69,7 +69,8 @@ def normalise_archives(sources: DataFrame, folder: str, level: int = 3) -> DataF
 
     A source may be one gzip stream, many, or not compressed. Records pass through unchanged in
     small pieces, so neither a long record nor a large file needs memory. Files appear whole and
-    under a name fixed by the source, so a retried task or a rerun only replaces its own output.
+    under a name fixed by the source, so a retried task or a rerun adds nothing twice.
+    No file is replaced: a source that has changed since needs another folder.
 
     Returns each `source` with its new `archive` and its `records`. A damaged source gets an `error`
     instead and leaves no files. Null and repeated paths are skipped, other columns ignored.
@@ -125,17 +126,23 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
 
 @contextmanager
 def published_file(path: str) -> Iterator[BinaryIO]:
-    """Write a file under a hidden name, and give it its own only once it is complete."""
+    """Write a file under a hidden name, and give it its own only once it is complete.
+
+    If an earlier attempt has published it already, that file stays.
+    """
     system, target = _locate(path)
     draft = f"{target.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
-    stream = system.open_output_stream(draft, compression=None, buffer_size=MEGABYTE)
     try:
-        with stream:
+        with system.open_output_stream(draft, compression=None, buffer_size=MEGABYTE) as stream:
             yield stream
-    except BaseException:
-        system.delete_file(draft)
-        raise
-    system.move(draft, target)
+        written, earlier = system.get_file_info([draft, target])
+        if not earlier.is_file:
+            system.move(draft, target)
+        elif earlier.size != written.size:
+            raise FileExistsError(f"{path} exists with other content")
+    finally:
+        if system.get_file_info(draft).is_file:
+            system.delete_file(draft)
 
 
 @contextmanager

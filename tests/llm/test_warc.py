@@ -66,6 +66,13 @@ def test_a_damaged_source_is_reported_and_a_rerun_adds_no_files(normalised):
     assert Counter(path.suffix for path in folder.iterdir()) == {".gz": 3, ".idx": 3}
 
 
+def test_a_published_file_is_never_replaced(tmp_path):
+    (tmp_path / "file").write_bytes(b"earlier")
+    with pytest.raises(FileExistsError), warc.published_file(str(tmp_path / "file")) as stream:
+        stream.write(b"other")
+    assert [file.read_bytes() for file in tmp_path.iterdir()] == [b"earlier"]
+
+
 def test_single_records_are_fetched_through_the_index(spark, normalised):
     wanted = warc.read_index(spark, str(normalised[0])).where("record_id = '<urn:test:2>'")
     found = [(row.url, row.payload) for row in warc.read_records(wanted).collect()]
