@@ -16,7 +16,7 @@ from farelake.session import run_concurrently
 from farelake.sources.deliveries import FILE_KEY, read_deliveries, with_file_key
 from farelake.sources.scratch import materialize, materialize_measured, release
 from farelake.sources.store import Snapshot, Store
-from farelake.sources.trip_csv import IS_DATA_LINE, read_lines
+from farelake.sources.trip_csv import IS_DATA_LINE, read_lines, split_lines
 
 FILE_LOG_TABLE = "file_layouts"
 
@@ -84,19 +84,12 @@ def ingest_by_header(store: Store, paths: Sequence[str]) -> Snapshot:
 
 
 def _screen(data_lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    fields = (
-        f"nullif(get(fields, places[{at}] - 1), '') as {name}"
-        for at, name in enumerate(RAW_COLUMNS)
-    )
     fault = """
         case when layout = 'unusable' then 'bad_header'
-             when size(fields) < width then 'short_row'
-             when size(fields) > width then 'long_row' end as fault"""
-    raw = (
-        data_lines.join(broadcast_if_small(layouts), "source_file")
-        .selectExpr("*", f"explode(array({csv_lines.fields('line_text')})) as fields")
-        .selectExpr("source_file", "line_text", fault, *fields)
-    )
+             when field_count < width then 'short_row'
+             when field_count > width then 'long_row' end as fault"""
+    with_layouts = data_lines.join(broadcast_if_small(layouts), "source_file")
+    raw = split_lines(with_layouts, "places").selectExpr("*", fault)
     return (
         with_types(raw, "source_file", "line_text", "fault")
         .withColumn("reason", F.expr(f"coalesce(fault, if({LOST_VALUES} > 0, 'cast_loss', null))"))

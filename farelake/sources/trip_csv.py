@@ -77,12 +77,21 @@ def stream_trip_files(
     return _trip_rows(_as_lines(watch_folder(spark, batch_bytes).text(landing)))
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Add the `field_count` of `line_text` and its first 19 fields. An empty field is null."""
-    # A generator keeps the optimizer from copying the split into every later filter.
-    split = lines.selectExpr("*", f"explode(array({csv_lines.fields('line_text')})) as fields")
-    named = (f"nullif(get(fields, {at}), '') as {name}" for at, name in enumerate(RAW_COLUMNS))
-    return split.selectExpr(*lines.columns, "size(fields) as field_count", *named)
+def split_lines(lines: DataFrame, places: str | None = None) -> DataFrame:
+    """Add the `field_count` of `line_text` and the 19 trip fields. An empty field is null.
+
+    They are the line's first fields, unless an array column gives their `places`, counted from 1.
+    """
+    positions = (f"{places}[{at}] - 1" if places else at for at in range(len(RAW_COLUMNS)))
+    named = (
+        f"nullif(get(fields, {position}), '') as {name}"
+        for position, name in zip(positions, RAW_COLUMNS, strict=True)
+    )
+    row = f"fields -> struct(size(fields) as field_count, {', '.join(named)})"
+    # A generator keeps the optimizer from copying the split into every later filter, and from
+    # fusing it with the casts into one method that is too long for the JVM to optimize.
+    split = f"transform(array({csv_lines.fields('line_text')}), {row})"
+    return lines.selectExpr("*", f"inline({split})")
 
 
 def paths_holding(
