@@ -7,7 +7,6 @@ that loss and `plans.backfill` repairs it.
 
 from decimal import Decimal
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +20,6 @@ from farelake.warehouse.fact import FACT_TABLE, fact_trips, picked_up_after
 from farelake.warehouse.rules import with_rule_results
 
 
-class Appended(NamedTuple):
-    """The mark that a load met, and the rows that it added as they are stored."""
-
-    mark_before: int
-    rows: DataFrame
-
-
 def fact_partitioning(period: Period = "month") -> Partitioning:
     """Months are appended without a shuffle; days let a backfill leave every other day alone."""
     return Partitioning("pickup_date_id", period)
@@ -51,12 +43,12 @@ def high_water_mark(tables: Snapshot) -> int:
 
 def append_new_days(
     change: Transaction, staged: DataFrame, codes: CodeLists, period: Period = "month"
-) -> Appended:
-    """Append the valid trips picked up after the mark. The first load creates the table."""
+) -> int:
+    """Append the valid trips after the mark, and return that. The first load creates the table."""
     mark = high_water_mark(change)
     new = fact_trips(staged.where(picked_up_after(mark)) if mark else staged, codes)
-    written = change.append(FACT_TABLE, new, fact_partitioning(period))
-    return Appended(mark, change.read_folders(FACT_TABLE, written))
+    change.append(FACT_TABLE, new, fact_partitioning(period))
+    return mark
 
 
 def run_fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +57,7 @@ def run_fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame
     marks, states = {}, []
     for load_no, load in read_each_load(spark, data_dir).items():
         with store.transaction() as change:
-            marks[load_no] = append_new_days(change, load, codes).mark_before
+            marks[load_no] = append_new_days(change, load, codes)
         states.append(store.read(FACT_TABLE).selectExpr(f"{load_no} as load_no", "total_amount"))
 
     # Load 0 meets no mark and skips nothing, so only the later loads are judged a second time.

@@ -31,7 +31,7 @@ def append_load(change: Transaction, load_no: int, staged: DataFrame, codes: Cod
     """Append a load's new days under its number, so that it can be withdrawn later."""
     marks = marks_met(change)
     if load_no not in marks:
-        marks[load_no] = append_new_days(change, staged, codes).mark_before
+        marks[load_no] = append_new_days(change, staged, codes)
         change.notes[_MARKS_NOTE] = list(marks.items())
 
 
