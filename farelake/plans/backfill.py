@@ -59,6 +59,6 @@ def run_fact_day_backfill(
     """Store the fact table of the staged trips, backfill it from all loads and compare its days."""
     store, codes = Store.temporary(spark, "warehouse"), read_codes(spark, data_dir)
     with store.transaction() as change:
-        stored = append_new_days(change, read_table(spark, data_dir, "staged_trips"), codes, "day")
+        append_new_days(change, read_table(spark, data_dir, "staged_trips"), codes, "day")
     backfill_days(store, read_all_loads(spark, data_dir), codes, first_day, last_day)
-    return compare_days(stored.rows, store.read(FACT_TABLE))
+    return compare_days(change.read(FACT_TABLE), store.read(FACT_TABLE))
