@@ -1,11 +1,13 @@
 """Plan choices that are safe only for small frames, each behind a check of the size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 MEGABYTE = 1024 * 1024
 
 BROADCAST_LIMIT_BYTES = 10 * MEGABYTE
+UNPACKED_LIMIT_BYTES = 100 * MEGABYTE
 ONE_TASK_LIMIT_BYTES = 1 * MEGABYTE
 # Spark cuts files into no smaller pieces than this.
 MIN_SPLIT_BYTES = 4 * MEGABYTE
@@ -19,14 +21,45 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def unpacked_bytes(frame: DataFrame) -> int:
+    """About what the frame's rows take in memory. This reads them."""
+    return frame.agg(F.sum(_value_bytes(F.struct("*"), frame.schema))).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """A slot of eight bytes, and what it points to."""
+    slot = F.lit(8).cast("bigint")
+    match kind:
+        case StructType(fields=fields):
+            return sum((_value_bytes(value[one.name], one.dataType) for one in fields), 2 * slot)
+        case ArrayType(elementType=NumericType()):
+            return slot * (3 + F.zeroifnull(F.array_size(value)))
+        case ArrayType(elementType=element):
+            sizes = F.transform(value, lambda one: _value_bytes(one, element))
+            return F.coalesce(F.aggregate(sizes, 3 * slot, lambda total, size: total + size), slot)
+        case StringType() | BinaryType():
+            return slot + F.zeroifnull(F.octet_length(value))
+    return slot
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Whether the frame's size is within the broadcast limit."""
-    return estimated_bytes(frame) <= BROADCAST_LIMIT_BYTES
+    """Whether the frame's size is within the broadcast limit.
+
+    Parquet packs arrays that recur from row to row a hundredfold, so a frame with arrays must be
+    within a limit when unpacked too.
+    """
+    if estimated_bytes(frame) > BROADCAST_LIMIT_BYTES:
+        return False
+    has_arrays = "array<" in frame.schema.simpleString()
+    return not has_arrays or unpacked_bytes(frame) <= UNPACKED_LIMIT_BYTES
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark the frame for broadcast if it `is_small`; otherwise Spark joins it by shuffle."""
-    return F.broadcast(frame) if is_small(frame) else frame
+    if is_small(frame):
+        return F.broadcast(frame)
+    # Left alone, Spark would itself broadcast a frame that is small only on disk.
+    return frame.hint("merge") if estimated_bytes(frame) <= BROADCAST_LIMIT_BYTES else frame
 
 
 def in_one_task_if_small(frame: DataFrame) -> DataFrame:
