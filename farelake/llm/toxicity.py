@@ -12,6 +12,7 @@ is merely frequent in it.
 """
 
 import itertools
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,9 +40,10 @@ CALIBRATION_FOLDS = 5
 GAIN_THRESHOLDS = range(1, 11)
 
 # A code marks a class if its rate there is so many times that in the other class, and the
-# logarithm of the likelihood ratio against equal rates is at least the evidence.
+# logarithm of the likelihood ratio against equal rates is at least the evidence. Calibration picks
+# the evidence: few examples can't give much, and among many a little comes about by chance.
 MARKER_RATIO = 25
-MARKER_EVIDENCE = 8.0
+MARKER_EVIDENCES = (8.0, 6.0, 4.0)
 
 # Zstandard stores a block as it is unless enough bytes are saved, and it searches no match in the
 # last ones. Zeros around each window see to both, so that every match shows in the length.
@@ -60,18 +62,28 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability that it is toxic."""
-        gains, bounds = window_gains(texts, self.ordinary_dictionary, self.toxic_dictionary)
+        windows, bounds = _windows(texts)
+        gains = _gains(windows, self.ordinary_dictionary, self.toxic_dictionary)
         return _logistic(_features(gains, bounds, self.gain_threshold) @ self.weights)
 
 
 def train_model(
     docs: DataFrame, labels: DataFrame, rows_per_class: int = 2500, max_text_bytes: int = 16_384
 ) -> ToxicityModel:
-    """Fit a model on a bounded sample of the documents for which `labels` has `toxic` 0 or 1.
+    """Fit a model on the `training_sample`. Without both classes in it, no text scores as toxic."""
+    sample = training_sample(docs, labels, rows_per_class, max_text_bytes)
+    examples = sample.toArrow().sort_by("doc_id")
+    return fit_model(examples["text"].combine_chunks(), examples["toxic"].to_numpy() == 1)
 
-    The sample has at most `rows_per_class` documents of each class, chosen by a hash of the id, and
-    none over `max_text_bytes`. Rows with a null id or label are ignored, and a document that is
-    labelled both ways is toxic. Without examples of both classes, no text scores as toxic.
+
+def training_sample(
+    docs: DataFrame, labels: DataFrame, rows_per_class: int, max_text_bytes: int
+) -> DataFrame:
+    """The `doc_id` and `text` of some documents for which `labels` has `toxic` 0 or 1, with that.
+
+    It has at most `rows_per_class` rows of each class, chosen by a hash of the id, and no text over
+    `max_text_bytes`. Of rows that share an id, the least text stands for all. Rows with a null id
+    or label are ignored, and a document that is labelled both ways is toxic.
     """
     labelled = (
         labels.where(F.col("toxic").isin(0, 1))
@@ -83,14 +95,13 @@ def train_model(
         labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(rows_per_class)
         for label in (0, 1)
     )
-    sample = (
+    return (
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(ordinary.union(toxic)), "doc_id")
         .where(F.octet_length("text") <= max_text_bytes)
-        .toArrow()
-        .sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("text").alias("text"))
     )
-    return fit_model(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -109,15 +120,19 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return unwrapped(scored, score=F.col("score"), predicted=(F.col("score") >= 0.5).cast("int"))
 
 
-def window_gains(texts: pa.Array, ordinary: bytes, toxic: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The gain of every window, and where the windows of each text start and end."""
+def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A row of codes for every window, and where the windows of each text start and end."""
     codes, first = _word_codes(texts)
     sizes = np.diff(first)
     bounds = offsets_of(-(-sizes // WINDOW_CODES))
     filled = np.zeros(bounds[-1] * WINDOW_CODES, np.uint64)
     filled[ranges(bounds[:-1] * WINDOW_CODES, sizes)] = codes
-    windows = np.pad(filled.reshape(-1, WINDOW_CODES), ((0, 0), (_MARGIN_CODES, _MARGIN_CODES)))
-    return _compressed_sizes(windows, ordinary) - _compressed_sizes(windows, toxic), bounds
+    margins = ((0, 0), (_MARGIN_CODES, _MARGIN_CODES))
+    return np.pad(filled.reshape(-1, WINDOW_CODES), margins), bounds
+
+
+def _gains(windows: np.ndarray, ordinary: bytes, toxic: bytes) -> np.ndarray:
+    return _compressed_sizes(windows, ordinary) - _compressed_sizes(windows, toxic)
 
 
 def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -152,25 +167,23 @@ def fit_model(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     if toxic[examples].all() or not toxic[examples].any():
         return ToxicityModel(b"", b"", GAIN_THRESHOLDS[0], (-np.log(len(examples) + 2), 0.0, 0.0))
 
-    def dictionaries(chosen: np.ndarray) -> tuple[bytes, bytes]:
+    def dictionaries(chosen: np.ndarray) -> dict[float, tuple[bytes, bytes]]:
         classes = (chosen[~toxic[chosen]], chosen[toxic[chosen]])
         return _dictionaries(*([vocabularies[text] for text in own] for own in classes))
 
     by_class = examples[np.argsort(toxic[examples], kind="stable")]
     folds = [by_class[fold::CALIBRATION_FOLDS] for fold in range(CALIBRATION_FOLDS)]
-    held_out = [
-        window_gains(texts.take(fold), *dictionaries(np.setdiff1d(examples, fold)))
-        for fold in folds
-    ]
-    fits = {
-        threshold: _fit_logistic(
-            np.vstack([_features(gains, bounds, threshold) for gains, bounds in held_out]),
-            toxic[np.concatenate(folds)],
-        )
-        for threshold in GAIN_THRESHOLDS
-    }
-    threshold = min(fits, key=lambda candidate: fits[candidate][0])
-    return ToxicityModel(*dictionaries(examples), threshold, fits[threshold][1])
+    features = defaultdict(list)
+    for fold in folds:
+        windows, bounds = _windows(texts.take(fold))
+        for evidence, trained in dictionaries(np.setdiff1d(examples, fold)).items():
+            gains = _gains(windows, *trained)
+            for threshold in GAIN_THRESHOLDS:
+                features[evidence, threshold].append(_features(gains, bounds, threshold))
+    outcomes = toxic[np.concatenate(folds)]
+    fits = {choice: _fit_logistic(np.vstack(rows), outcomes) for choice, rows in features.items()}
+    evidence, threshold = best = min(fits, key=lambda choice: fits[choice][0])
+    return ToxicityModel(*dictionaries(examples)[evidence], threshold, fits[best][1])
 
 
 def _vocabularies(texts: pa.Array) -> dict[int, np.ndarray]:
@@ -188,29 +201,34 @@ def _vocabularies(texts: pa.Array) -> dict[int, np.ndarray]:
     return dict(originals.values())
 
 
-def _dictionaries(ordinary: list[np.ndarray], toxic: list[np.ndarray]) -> tuple[bytes, bytes]:
-    """For each class, the codes that mark it. The most used come last, where matches cost least."""
+def _dictionaries(
+    ordinary: list[np.ndarray], toxic: list[np.ndarray]
+) -> dict[float, tuple[bytes, bytes]]:
+    """By evidence, the markers of each class. The most used come last, where matches cost least."""
     tallies = [tally(np.concatenate([np.empty(0, np.uint64), *own])) for own in (ordinary, toxic)]
     codes = tally(np.concatenate([seen for seen, _ in tallies]))[0]
     uses = np.zeros((2, len(codes)), np.int64)
     for row, (seen, counts) in zip(uses, tallies, strict=True):
         row[np.searchsorted(codes, seen)] = counts
 
-    def dictionary(own: np.ndarray, other: np.ndarray) -> bytes:
-        markers = np.flatnonzero(_markers(own, other))
+    def dictionary(own: np.ndarray, other: np.ndarray, evidence: float) -> bytes:
+        markers = np.flatnonzero(_markers(own, other, evidence))
         by_use = markers[np.argsort(own[markers], kind="stable")]
         return codes[by_use[-DICTIONARY_CODES:]].tobytes()
 
-    return dictionary(uses[0], uses[1]), dictionary(uses[1], uses[0])
+    return {
+        evidence: (dictionary(uses[0], uses[1], evidence), dictionary(uses[1], uses[0], evidence))
+        for evidence in MARKER_EVIDENCES
+    }
 
 
-def _markers(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _markers(own: np.ndarray, other: np.ndarray, min_evidence: float) -> np.ndarray:
     """Which codes mark a class, given their uses in it and in the other class."""
     share = (own.sum() + 1) / (own.sum() + other.sum() + 2)
     both = np.maximum(own + other, 1)
     evidence = own * np.log(np.maximum(own, 1) / (both * share))
     evidence += other * np.log(np.maximum(other, 1) / (both * (1 - share)))
-    return (own / share >= MARKER_RATIO * other / (1 - share)) & (evidence >= MARKER_EVIDENCE)
+    return (own / share >= MARKER_RATIO * other / (1 - share)) & (evidence >= min_evidence)
 
 
 def _features(gains: np.ndarray, bounds: np.ndarray, threshold: int) -> np.ndarray:

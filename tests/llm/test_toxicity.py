@@ -3,6 +3,8 @@
 import random
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,22 @@ def test_odd_rows_have_their_defined_results(spark, model):
     assert texts.kept_clashing_columns(scored)
 
 
+def test_a_handful_of_toxic_examples_is_enough():
+    chance, toxic = random.Random(8), np.arange(40) < 10
+    insults = [f" {INSULTS[n % 2 + 2]}" * 3 * is_toxic for n, is_toxic in enumerate(toxic.tolist())]
+    known, new = (pa.array([texts.prose(chance, 30) + own for own in insults]) for _ in range(2))
+    assert ((toxicity.fit_model(known, toxic).scores(new) >= 0.5) == toxic).all()
+
+
+def test_rows_that_share_an_id_do_not_enlarge_the_training_sample(spark):
+    rows = [(1, f"version {n:03}") for n in range(500)] + [(n, "plain") for n in range(2, 50)] * 2
+    labels = frame_of(spark, [(n, int(n < 2)) for n in range(50)], LABELS)
+    docs = texts.documents(spark, [*rows, (0, "long " * 100)])
+    sample = toxicity.training_sample(docs, labels, rows_per_class=3, max_text_bytes=100).collect()
+    found = sorted((row.toxic, row.text) for row in sample)
+    assert found == [(0, "plain")] * 3 + [(1, "version 000")]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0), (2, 0)]])
 def test_without_examples_of_both_classes_nothing_is_toxic(spark, labels):
     docs = texts.documents(spark, [(1, "zog"), (2, "kalo")])
