@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.llm.words import (
     PLAIN_TERMS,
@@ -19,6 +20,8 @@ from farelake.llm.words import (
 
 # The customary BM25 constants: how fast repeats saturate, and how much length counts.
 K1, B = 1.2, 0.75
+# Counts are summed over this many tasks first, so that no task has to read those of all others.
+TASKS_PER_SUM = 1024
 
 # Document frequencies are kept per slot of a term's hash, so their size is fixed.
 _SLOT_BITS = 21
@@ -40,7 +43,9 @@ class CorpusStatistics(NamedTuple):
 def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
     """Count the terms of every `text`: within each task first, then by blocks of slots."""
     schema = "block bigint, counts binary"
-    blocks = docs.select("text").mapInArrow(_count_slots, schema).groupBy("block")
+    counted = docs.select("text").mapInArrow(_count_slots, schema)
+    teams = counted.withColumn("team", F.floor(F.spark_partition_id() / TASKS_PER_SUM))
+    blocks = teams.groupBy("block", "team").applyInArrow(_add_blocks, schema).groupBy("block")
     summed = blocks.applyInArrow(_add_blocks, schema).toArrow().sort_by("block")
     counts = text_bytes(summed["counts"])[0].view(np.int64)
     if not len(counts):

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from farelake.llm.bm25 import ShardIndex, corpus_statistics
 from farelake.llm.corpus import read_documents, whole_text
-from farelake.llm.runtime import parts_needed, prepare_workers, spread_by
+from farelake.llm.runtime import parts_needed, prepare_workers, spread_by, stored, task_count
 from farelake.llm.tokens import encoder_for, read_tokenizer
 from farelake.llm.words import offsets_of, ranges, uint32_cells
-from farelake.operators.sizing import MEGABYTE
+from farelake.operators.sizing import MEGABYTE, broadcast_if_small
 
 WINDOW_TOKENS = 2048
 END_OF_TEXT_ID = 1
@@ -28,6 +28,8 @@ SHARD_BYTES = 6 * MEGABYTE
 
 # What a row weighs besides its text, so that a shard of empty texts is bounded too.
 _ROW_BYTES = 256
+# The repeats of one row stay together only while they fill less than this share of a shard.
+_REPEAT_SHARE = 1 / 8
 _PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint,"
     " offset bigint, ids binary"
@@ -49,8 +51,9 @@ def pack_documents(
     Sequence ids are unique but not consecutive, and the same input always packs the same way.
 
     A null or empty text is the end id alone, and a long one fills several sequences. Repeated rows
-    and null ids are packed like any other row. Equal scores go to the lesser id. Other columns are
-    ignored. The tokenizer file is read where this is called, and sent to the executors.
+    and null ids are packed like any other row, and a mass of repeats is spread over all shards.
+    Equal scores go to the lesser id. Other columns are ignored. The tokenizer file is read where
+    this is called, and sent to the executors.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -74,7 +77,8 @@ def pack_documents(
             yield _pieces(part["doc_id"], ids, sizes, order, window, first_sequence)
             used += parts_needed(len(ids), window)
 
-    dealt = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
+    keyed = _with_keys(docs, int(_REPEAT_SHARE * shard_bytes))
+    dealt = keyed.select("doc_id", "text", F.pmod("key", F.lit(shards)).alias("shard"))
     return spread_by(dealt, "shard").applyInArrow(pack_shard, _PIECE_SCHEMA)
 
 
@@ -114,8 +118,34 @@ def retrieval_order(
     return np.array(order)
 
 
+def _with_keys(docs: DataFrame, repeat_bytes: int) -> DataFrame:
+    """Add a hash `key` to deal rows by. Repeats that weigh over `repeat_bytes` get one each.
+
+    Nothing tells equal rows apart in a way that a retried task would repeat, so they are counted
+    and made anew with numbers. That takes two steps, lest a single task make all copies of a row.
+    """
+    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    weight = F.octet_length("text") + _ROW_BYTES
+    repeats = keyed.groupBy("key").agg((F.sum(weight) - F.max(weight)).alias("weight"))
+    heavy = stored(repeats.where(F.col("weight") > repeat_bytes).select("key"))
+    if heavy.isEmpty():
+        return keyed
+    heavy = broadcast_if_small(heavy)
+    numbered = (
+        keyed.join(heavy, "key", "semi")
+        .groupBy(*keyed.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("step", F.ceil(F.sqrt("copies")))
+        .withColumn("first", F.expr("explode(sequence(1L, copies, step))"))
+        .repartition(task_count(docs.sparkSession), "key", "first")
+        .withColumn("copy", F.expr("explode(sequence(first, least(first + step - 1, copies)))"))
+        .select("doc_id", "text", F.xxhash64("key", "copy").alias("key"))
+    )
+    return keyed.join(heavy, "key", "anti").unionByName(numbered)
+
+
 def _bounded(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
-    """A shard as one table, or as several if repeats of one row have made it too large."""
+    """A shard as one table, or as several if very long texts have made it too large."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)

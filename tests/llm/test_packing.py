@@ -56,6 +56,15 @@ def test_scores_follow_the_bm25_formula_with_corpus_wide_counts(spark):
     assert scores[1:].tolist() == pytest.approx([weight(3, 1, 2), weight(2, 2, 4), 0])
 
 
+def test_counts_are_the_same_however_many_tasks_are_summed_at_once(spark, monkeypatch):
+    docs = texts.documents(spark, [(n, f"all some{n % 7} own{n}") for n in range(50)])
+    at_once = bm25.corpus_statistics(docs)
+    monkeypatch.setattr(bm25, "TASKS_PER_SUM", 2)
+    in_steps = bm25.corpus_statistics(docs.repartition(5))
+    assert np.array_equal(in_steps.idf, at_once.idf) and in_steps[1:] == at_once[1:]
+    assert (in_steps.documents, in_steps.mean_length) == (50, 3)
+
+
 def by_sequence(pieces):
     sequences = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
@@ -84,6 +93,15 @@ def test_every_token_of_odd_rows_is_placed_once(spark):
     assert Counter(again) == Counter(pieces)
 
 
+def test_a_mass_of_repeated_rows_is_spread_evenly_over_the_shards(spark):
+    rows = [(n, f"text {n}") for n in range(1000)] + [(7, "again")] * 1999 + [(None, None)] * 1024
+    pieces = packing.pack_documents(texts.documents(spark, rows), shard_bytes=100_000).collect()
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in firsts) == Counter(doc_id for doc_id, _ in rows)
+    per_shard = Counter(piece.sequence_id >> 32 for piece in firsts)
+    assert len(per_shard) == 11 and max(per_shard.values()) < 1.2 * len(rows) / 11
+
+
 def test_a_sequence_holds_documents_of_one_subject(spark):
     chance = random.Random(9)
     subjects = [[f"{name}{n}" for n in range(30)] for name in ("sea", "law", "art", "sky")]
