@@ -90,7 +90,7 @@ class DigestIndex:
         )
         best = F.expr("min(struct(-size, isnull(doc_id), doc_id, row_no)) as best")
         groups = stored(rows.groupBy("digest").agg(best, F.count("*").alias("group_size")))
-        self.unseen(groups.select("digest", "best.doc_id")).write.insertInto(self._table)
+        self._enter(groups.select("digest", F.col("best.doc_id").alias("keep_id")))
         decided = stored(self._joined(groups, "inner"))
         return rows.join(broadcast_if_small(decided), "digest").selectExpr(
             "doc_id",
@@ -100,6 +100,19 @@ class DigestIndex:
             "lower(hex(digest)) as text_sha256",
         )
 
+    def rebuilt(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in another folder with one sorted file per bucket, and more buckets if asked.
+
+        Every batch adds a file to each bucket, so this is due once there are many, or when the
+        buckets have grown too large. This index stays as it is, and a rerun enters nothing twice.
+        """
+        copy = DigestIndex(self._spark, path, buckets or self.buckets)
+        copy._enter(self.entries())
+        return copy
+
+    def _enter(self, entries: DataFrame) -> None:
+        self.unseen(entries).write.insertInto(self._table)
+
     def _joined(self, rows: DataFrame, how: str) -> DataFrame:
         """Deal the rows like the buckets, so that a task meets one bucket and appends one file."""
         dealt = rows.repartition(self.buckets, "digest")

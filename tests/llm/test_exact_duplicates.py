@@ -57,6 +57,17 @@ def test_the_index_is_sorted_in_buckets_and_joined_without_a_shuffle(spark, tmp_
     assert plan.count("Exchange") == 1
 
 
+def test_a_rebuilt_index_has_the_same_entries_in_one_file_per_bucket(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "old"), buckets=2)
+    for first in (0, 100):
+        index.add(texts.documents(spark, [(n, str(n)) for n in range(first, first + 100)]))
+    for _ in range(2):
+        rebuilt = index.rebuilt(str(tmp_path / "new"), buckets=3)
+    assert [len(list(tmp_path.glob(f"{name}/*.parquet"))) for name in ("old", "new")] == [4, 3]
+    assert bag(rebuilt.entries()) == bag(index.entries())
+    assert decisions(rebuilt, spark, [(900, "1 50")]) == {(900, 150, 1, False): 1}
+
+
 def test_a_batch_without_rows_changes_nothing(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path))
     assert not decisions(index, spark, []) and index.entries().count() == 0
