@@ -213,10 +213,11 @@ def _bridging_pairs(postings: DataFrame, percent: int) -> DataFrame:
 
 def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The candidates that share a prefix shingle under all other orders and prove similar."""
+    # Spark takes an array for a few bytes, so the whole table's size decides and not its guess.
+    strategy = "broadcast" if is_small(sets) else "merge"
 
     def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
-        # Spark takes an array for a few bytes, so the whole table's size decides and not its guess.
-        own = sets.select("node", *columns).hint("broadcast" if is_small(sets) else "merge")
+        own = sets.select("node", *columns).hint(strategy)
         others = own.toDF("a", *(f"other_{name}" for name in columns))
         return pairs.join(own.toDF("b", *columns), "b").join(others, "a")
 
