@@ -22,6 +22,8 @@ from farelake.llm.words import (
 K1, B = 1.2, 0.75
 # Counts are summed over this many tasks first, so that no task has to read those of all others.
 TASKS_PER_SUM = 1024
+# Weights are whole multiples of one part in this many, so sums don't depend on their order.
+UNIT = 2**20
 
 # Document frequencies are kept per slot of a term's hash, so their size is fixed.
 _SLOT_BITS = 21
@@ -29,6 +31,8 @@ _BLOCKS = 64
 _TOTALS = -1
 _TEXT_BITS = np.uint64(22)
 _TEXT_MASK = np.uint64(2**22 - 1)
+# What a term outside the query counts for: only enough to order texts that the query leaves tied.
+_SPARE_SHARE = 1e-10
 
 
 class CorpusStatistics(NamedTuple):
@@ -39,6 +43,18 @@ class CorpusStatistics(NamedTuple):
     text_bytes: int
     mean_length: float
 
+    def idf_of(self, terms: np.ndarray) -> np.ndarray:
+        """The inverse document frequency of each term."""
+        return self.idf[_slots(terms)]
+
+
+class Postings(NamedTuple):
+    """The term, the text and the BM25 weight times `UNIT` of each posting, by term and text."""
+
+    terms: np.ndarray
+    owners: np.ndarray
+    weights: np.ndarray
+
 
 def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
     """Count the terms of every `text`: within each task first, then by blocks of slots."""
@@ -85,30 +101,58 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"block": batch["block"][:1], "counts": [total.tobytes()]})
 
 
+def weighted_postings(texts: pa.Array | pa.ChunkedArray, statistics: CorpusStatistics) -> Postings:
+    """The postings of some texts of the corpus."""
+    terms, owners, counts, lengths = _postings(texts)
+    damping = K1 * (1 - B + B * lengths / statistics.mean_length)
+    saturated = counts * ((K1 + 1) * UNIT) / (counts + damping[owners])
+    return Postings(terms, owners, np.ceil(statistics.idf_of(terms) * saturated).astype(np.int64))
+
+
+class QueryChoice:
+    """A text's query: its heaviest terms and their ties, of those counted in several documents."""
+
+    def __init__(self, postings: Postings, texts: int, statistics: CorpusStatistics):
+        between_one_and_two = np.log((statistics.documents + 1) / 2)
+        self.eligible = statistics.idf_of(postings.terms) < between_one_and_two
+        ranked = np.sort((postings.owners << 32 | postings.weights)[self.eligible])
+        self._starts = np.searchsorted(ranked, np.arange(texts + 1) << 32)
+        self._weights = np.append(ranked & 2**32 - 1, 0)
+
+    def least_weight(self, texts: np.ndarray | int, query_terms: int) -> np.ndarray:
+        """The weight from which an `eligible` posting is in its text's query."""
+        return self._weights[np.maximum(self._starts[texts], self._starts[texts + 1] - query_terms)]
+
+
 class ShardIndex:
     """The postings of a shard's texts, for finding the texts that are most like one of them."""
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray, statistics: CorpusStatistics):
-        terms, owners, counts, lengths = _postings(texts)
-        sizes = np.diff(run_bounds(terms))
+        postings = weighted_postings(texts, statistics)
+        self._choice = QueryChoice(postings, len(texts), statistics)
+        sizes = np.diff(run_bounds(postings.terms))
         # A term that one text of the shard has leads to no other.
         shared, sizes = np.repeat(sizes > 1, sizes), sizes[sizes > 1]
-        terms, owners, counts = terms[shared], owners[shared], counts[shared]
-        damping = K1 * (1 - B + B * lengths / statistics.mean_length)
-        self._owners = owners
-        saturated = counts * (K1 + 1) / (counts + damping[owners])
-        self._weights = statistics.idf[_slots(terms)] * saturated
+        owners = self._owners = postings.owners[shared]
+        self._weights = postings.weights[shared]
         self._term_of = np.repeat(np.arange(len(sizes)), sizes)
         self._term_starts, self._term_sizes = offsets_of(sizes), sizes
         self._by_text = np.sort(owners << 32 | np.arange(len(owners))) & 2**32 - 1
-        self._text_starts = offsets_of(np.bincount(owners, minlength=len(lengths)))
+        self._text_starts = offsets_of(np.bincount(owners, minlength=len(texts)))
 
     def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """The BM25 score of every text, for a query of the seed text's most telling terms."""
+        """The BM25 score of every text, for a query of the seed text's most telling terms.
+
+        The query is the same in any shard. Where the shard lacks some of its terms, the seed's next
+        heaviest ones order the texts that it leaves tied or doesn't reach.
+        """
         own = self._by_text[self._text_starts[seed] : self._text_starts[seed + 1]]
         if len(own) > query_terms:
             weights = self._weights[own]
             own = own[weights >= np.partition(weights, -query_terms)[-query_terms]]
         terms = self._term_of[own]
         hits = ranges(self._term_starts[terms], self._term_sizes[terms])
-        return np.bincount(self._owners[hits], self._weights[hits], len(self._text_starts) - 1)
+        asked = self._weights[own] >= self._choice.least_weight(seed, query_terms)
+        shares = np.repeat(np.where(asked, 1, _SPARE_SHARE) / UNIT, self._term_sizes[terms])
+        weights = self._weights[hits] * shares
+        return np.bincount(self._owners[hits], weights, len(self._text_starts) - 1)

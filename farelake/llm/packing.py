@@ -1,9 +1,10 @@
 """Packing documents into training sequences, with related documents side by side.
 
-The corpus is dealt into shards of a bounded size, each with a BM25 index. A seed document opens a
-sequence, and its best unused neighbours follow until the sequence is full. The document that
-doesn't fit is cut; its rest opens the next sequence and is the next seed. Only the last sequence of
-a shard is left short.
+Every document is linked to its best BM25 neighbour in the whole corpus, and the linked groups are
+dealt into shards of a bounded size, each with a BM25 index. A seed document opens a sequence, and
+its best unused neighbours in the shard follow until the sequence is full. The document that doesn't
+fit is cut; its rest opens the next sequence and is the next seed. Only the last sequence of a shard
+is left short.
 """
 
 import functools
@@ -14,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.bm25 import ShardIndex, corpus_statistics
+from farelake.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
 from farelake.llm.corpus import read_documents, whole_text
-from farelake.llm.runtime import parts_needed, prepare_workers, spread_by, stored, task_count
+from farelake.llm.neighbours import best_neighbours
+from farelake.llm.runtime import parts_needed, prepare_workers, stored, task_count
 from farelake.llm.tokens import encoder_for, read_tokenizer
 from farelake.llm.words import offsets_of, ranges, uint32_cells
+from farelake.operators.graph import connected_components
 from farelake.operators.sizing import MEGABYTE, broadcast_if_small
 
 WINDOW_TOKENS = 2048
@@ -51,9 +54,9 @@ def pack_documents(
     Sequence ids are unique but not consecutive, and the same input always packs the same way.
 
     A null or empty text is the end id alone, and a long one fills several sequences. Repeated rows
-    and null ids are packed like any other row, and a mass of repeats is spread over all shards.
-    Equal scores go to the lesser id. Other columns are ignored. The tokenizer file is read where
-    this is called, and sent to the executors.
+    and null ids are packed like any other row, and a group that outweighs a shard, such as a mass
+    of repeats, is spread over several. Equal scores in a shard go to the lesser id. Other columns
+    are ignored. The tokenizer file is read where this is called, and sent to the executors.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -78,8 +81,16 @@ def pack_documents(
             used += parts_needed(len(ids), window)
 
     keyed = _with_keys(docs, int(_REPEAT_SHARE * shard_bytes))
-    dealt = keyed.select("doc_id", "text", F.pmod("key", F.lit(shards)).alias("shard"))
-    return spread_by(dealt, "shard").applyInArrow(pack_shard, _PIECE_SCHEMA)
+    if shards > 1:
+        keyed = _keyed_by_group(keyed, statistics, query_terms, shard_bytes)
+    return (
+        keyed.withColumn("shard", F.pmod("key", F.lit(shards)))
+        .repartition(task_count(spark), "shard")
+        # Keeps a group's rows side by side, should its shard have to be packed in parts.
+        .sortWithinPartitions("shard", "key", "doc_id", "text")
+        .groupBy("shard")
+        .applyInArrow(pack_shard, _PIECE_SCHEMA)
+    )
 
 
 def training_sequences(
@@ -144,8 +155,38 @@ def _with_keys(docs: DataFrame, repeat_bytes: int) -> DataFrame:
     return keyed.join(heavy, "key", "anti").unionByName(numbered)
 
 
+def _keyed_by_group(
+    keyed: DataFrame, statistics: CorpusStatistics, query_terms: int, shard_bytes: int
+) -> DataFrame:
+    """Give one `key` to all rows that a chain of best neighbours connects.
+
+    A group that outweighs a shard gets a run of keys instead, over which its rows are spread.
+    """
+    rows = keyed.withColumn("node", F.xxhash64("text"))
+    links = best_neighbours(rows, statistics, query_terms)
+    ends = "explode(array(node, neighbour))"
+    edges = links.selectExpr("*", f"{ends} as src").selectExpr("src", f"{ends} as dst").distinct()
+    members = stored(
+        rows.groupBy("node")
+        .agg(F.sum(F.octet_length("text") + _ROW_BYTES).alias("weight"))
+        .join(broadcast_if_small(connected_components(edges)), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    heavy = stored(
+        members.groupBy("component")
+        .agg(F.sum("weight").alias("weight"))
+        .where(F.col("weight") > shard_bytes)
+        .select("component", F.ceil(F.col("weight") / (_REPEAT_SHARE * shard_bytes)).alias("parts"))
+    )
+    # Halved, so that adding a part's number can't overflow.
+    first = F.shiftright(F.xxhash64("component"), 1)
+    key = first + F.pmod("key", F.coalesce("parts", F.lit(1)))
+    groups = stored(members.drop("weight").join(broadcast_if_small(heavy), "component", "left"))
+    return rows.join(broadcast_if_small(groups), "node").select("doc_id", "text", key.alias("key"))
+
+
 def _bounded(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
-    """A shard as one table, or as several if very long texts have made it too large."""
+    """A shard as one table, or as several if long texts or large groups have made it too large."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)

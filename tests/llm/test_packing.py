@@ -14,8 +14,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from farelake.llm import bm25, packing
+from farelake.llm import bm25, neighbours, packing
 from farelake.llm.tokens import Encoder, encoder_for, read_tokenizer
+from farelake.session import session_settings
 from tests.llm import texts
 
 DEFINITION = read_tokenizer()
@@ -112,6 +113,44 @@ def test_a_sequence_holds_documents_of_one_subject(spark):
     assert len(mixed) < 0.1 * len(sequences)
 
 
+def test_related_documents_meet_although_there_are_many_shards(spark):
+    rows = [(n, f"the own{n} topic{n // 3} matter{n // 3}") for n in range(900)]
+    pieces = packing.pack_documents(texts.documents(spark, rows), shard_bytes=12_000).collect()
+    assert len({piece.sequence_id >> 32 for piece in pieces}) > 20
+    sequences = defaultdict(set)
+    for piece in pieces:
+        sequences[piece.doc_id // 3].add(piece.sequence_id)
+    assert len(sequences) == 300 and all(len(own) == 1 for own in sequences.values())
+
+
+def test_best_neighbours_are_those_of_scoring_all_pairs(spark, monkeypatch):
+    chance = random.Random(10)
+    made = list(dict.fromkeys(texts.prose(chance, chance.randint(0, 80)) for _ in range(300)))
+    docs = texts.documents(spark, enumerate(made)).withColumnRenamed("doc_id", "node")
+    statistics = bm25.corpus_statistics(docs)
+    postings, weights = bm25.weighted_postings(pa.array(made), statistics), defaultdict(dict)
+    for term, owner, weight in zip(*(column.tolist() for column in postings), strict=True):
+        weights[owner][term] = weight
+    having = (len(made) + 1) / np.exp(statistics.idf_of(postings.terms)) - 0.5
+    shared, expected = set(postings.terms[having.round() > 1].tolist()), {}
+    for seed, own in weights.items():
+        least = min(sorted(own[term] for term in own.keys() & shared)[-24:], default=0)
+        query = [term for term in own.keys() & shared if own[term] >= least]
+        others = weights.keys() - {seed}
+        score, best = max((sum(weights[n].get(term, 0) for term in query), n) for n in others)
+        if score:
+            expected[seed] = best
+    monkeypatch.setattr(neighbours, "BLOCK_TERMS", 3000)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        assert dict(neighbours.best_neighbours(docs, statistics, 24).collect()) == expected
+
+
+def test_many_shards_of_texts_without_neighbours_are_packed(spark):
+    rows = [(n, "") for n in range(50)]
+    pieces = packing.pack_documents(texts.documents(spark, rows), shard_bytes=3000).collect()
+    assert sorted(piece.doc_id for piece in pieces) == list(range(50))
+
+
 def test_sequences_are_assembled_and_padded(spark):
     pieces = packing.pack_documents(texts.documents(spark, [(1, "a"), (2, "b c d")]), window=4)
     rows = packing.training_sequences(pieces, window=4, pad_id=9).orderBy("sequence_id").collect()
