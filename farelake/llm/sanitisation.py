@@ -3,9 +3,10 @@
 The protected entities are the e-mail addresses, IP addresses, card and phone numbers in the corpus.
 An entity `c` that `n(c)` of `N` documents mention carries the information `IC = log(N / n(c))`. A
 term `t` reveals `PMI = log(N * n(c, t) / (n(c) * n(t)))` of it, where `n(t)` counts the documents
-with the term and `n(c, t)` those that have it near the entity. The share `PMI / IC` is the term's
-*disclosure*: 0 if it is as common elsewhere, 1 if it occurs only beside the entity. Wherever an
-entity is mentioned, its disclosing terms are generalised or removed. Everything runs in the JVM.
+with the term and `n(c, t)` those with both, however far apart. The share `PMI / IC` is the term's
+*disclosure*: 0 if it is as common elsewhere, 1 if it occurs only with the entity. A single meeting
+may be chance, so its count is discounted. Wherever an entity is mentioned, its disclosing terms are
+generalised or removed. Everything runs in the JVM.
 """
 
 from collections.abc import Callable, Mapping
@@ -34,10 +35,8 @@ class DisclosurePolicy:
     generalise_at: float = 0.75
     # From this one on, it is replaced by [REMOVED].
     remove_at: float = 0.9
-    # The documents that must have the term near the entity; a single meeting is chance.
-    min_documents: int = 2
-    # How near that is. It keeps the pairs of entities and terms linear in the length of a text.
-    context_chars: int = 120
+    # What `n(c, t)` counts for if only one document has both the term and the entity.
+    single_meeting: float = 0.5
 
 
 def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -56,8 +55,10 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
         .groupBy("key", "text")
         .agg(F.count("*").alias("copies"))
     )
-    mentions = stored(_mentions(suspects, policy.context_chars))
-    terms = _term_spans(suspects, mentions, _disclosing_terms(docs, mentions, policy), policy)
+    mentions = stored(_mentions(suspects))
+    entities = stored(_entities(mentions))
+    disclosing = _disclosing_terms(docs, suspects, entities, policy)
+    terms = _term_spans(suspects, entities, disclosing, policy)
     direct = mentions.selectExpr("key", "kind", "start", "end", "'[' || upper(kind) || ']' as mask")
     found = broadcast_if_small(stored(_gathered(direct.unionByName(terms))))
     rows = wrapped(docs, key=document_key()).join(found, "key", "left")
@@ -69,8 +70,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     )
 
 
-def _matches(texts: DataFrame, patterns: Mapping[str, str], context_chars: int = 0) -> DataFrame:
-    """Each `match` of each `kind` of pattern, with its `start`, its `end` and its `context`.
+def _matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+    """Each `match` of each `kind` of pattern, with its `start` and its `end`.
 
     Spark reports no positions, so they are summed from the matches and the gaps between them.
     """
@@ -80,26 +81,20 @@ def _matches(texts: DataFrame, patterns: Mapping[str, str], context_chars: int =
         gaps = F.split("text", pattern)
         return F.struct(F.lit(kind).alias("kind"), found.alias("match"), gaps.alias("before"))
 
-    reach = F.lit(context_chars + 1)
-    # The outermost term on either side may have been cut, unless the padding shows the gap's end.
-    before = F.regexp_replace(F.right(F.concat(F.lit(" "), "before"), reach), f"^{_TERM}", "")
-    after = F.regexp_replace(F.left(F.concat("after", F.lit(" ")), reach), rf"{_TERM}\z", "")
     so_far = Window.partitionBy("key", "kind").orderBy("number")
     return (
         texts.select("key", "copies", F.inline(F.array(*(pieces(*p) for p in patterns.items()))))
-        .withColumn("after", F.slice("before", 2, F.size("match")))
-        .selectExpr("*", "posexplode(arrays_zip(match, before, after)) as (number, piece)")
+        .selectExpr("*", "posexplode(arrays_zip(match, before)) as (number, piece)")
         .select("key", "copies", "kind", "number", "piece.*")
         .where("match is not null")
-        .withColumn("context", F.concat_ws(" ", before, after))
         .withColumn("step", F.length("before") + F.length("match"))
         .withColumn("end", F.sum("step").over(so_far))
         .withColumn("start", F.col("end") - F.length("match"))
-        .select("key", "copies", "kind", "match", "start", "end", "context")
+        .select("key", "copies", "kind", "match", "start", "end")
     )
 
 
-def _mentions(suspects: DataFrame, context_chars: int) -> DataFrame:
+def _mentions(suspects: DataFrame) -> DataFrame:
     """The valid matches of the identifiers, each with the `entity` that it names."""
 
     def by_kind(choose: Callable[[Identifier], Callable[[Column], Column]]) -> Column:
@@ -111,7 +106,7 @@ def _mentions(suspects: DataFrame, context_chars: int) -> DataFrame:
 
     patterns = {kind: identifier.pattern for kind, identifier in IDENTIFIERS.items()}
     return (
-        _matches(suspects, patterns, context_chars)
+        _matches(suspects, patterns)
         .where(by_kind(lambda identifier: identifier.is_valid))
         .withColumn("entity", F.xxhash64("kind", by_kind(lambda identifier: identifier.canonical)))
         .drop("match")
@@ -122,29 +117,46 @@ def _distinct_terms(text: str) -> Column:
     return F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)))
 
 
-def _disclosing_terms(docs: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The pairs of an `entity` and a `term` whose `disclosure` calls for masking."""
-
-    def documents_per(rows: DataFrame, name: str, *keys: str) -> DataFrame:
-        once = rows.select("key", "copies", *keys).distinct()
-        return once.groupBy(*keys).agg(F.sum("copies").alias(name))
+def _entities(mentions: DataFrame) -> DataFrame:
+    """Each `entity` of each document `key`, and the number of documents `with_entity`.
 
-    nearby = mentions.withColumn("term", _distinct_terms("context"))
-    pairs = stored(
-        documents_per(nearby, "together", "entity", "term").where(
-            F.col("together") >= policy.min_documents
+    Entities that are in the very same documents are disclosed by the same terms, so they count as
+    one. A page that lists thousands of addresses then needn't pair each with each of its terms.
+    """
+    once = stored(mentions.select("key", "copies", "entity").distinct())
+    counted = stored(
+        once.groupBy("entity").agg(
+            F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("key")).alias("documents")
         )
     )
-    entities = stored(documents_per(mentions, "with_entity", "entity"))
-    terms = stored(_document_frequencies(docs, pairs.select("term")))
+    joined = once.join(broadcast_if_small(counted), "entity")
+    return joined.selectExpr("key", "documents as entity", "with_entity").distinct()
+
+
+def _disclosing_terms(
+    docs: DataFrame, suspects: DataFrame, entities: DataFrame, policy: DisclosurePolicy
+) -> DataFrame:
+    """The pairs of an `entity` and a `term` whose `disclosure` calls for masking."""
     # One more than there are, so that an entity in every document still carries information.
-    total = F.lit(docs.count() + 1.0)
-    information = F.log(total / F.col("with_entity"))
-    revealed = information + F.log(F.col("together") / F.col("with_term"))
+    information = F.log(F.lit(docs.count() + 1.0) / F.col("with_entity"))
+
+    def disclosure(together: Column) -> Column:
+        smoothed = F.when(together > 1, together).otherwise(policy.single_meeting)
+        return (information + F.log(smoothed / F.col("with_term"))) / information
+
+    entities = broadcast_if_small(entities)
+    exposed = suspects.join(entities, "key", "semi")
+    own = stored(exposed.select("key", "copies", _distinct_terms("text").alias("term")))
+    terms = stored(_document_frequencies(docs, stored(own.select("term").distinct())))
+    # A term that would fall short even if it met the entity as often as it can needs no count.
+    within_reach = disclosure(F.least("with_entity", "with_term")) >= policy.generalise_at
     return stored(
-        pairs.join(broadcast_if_small(terms), "term")
-        .join(broadcast_if_small(entities), "entity")
-        .select("entity", "term", (revealed / information).alias("disclosure"))
+        own.join(broadcast_if_small(terms), "term")
+        .join(entities, "key")
+        .where(within_reach)
+        .groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("together"))
+        .select("entity", "term", disclosure(F.col("together")).alias("disclosure"))
         .where(F.col("disclosure") >= policy.generalise_at)
     )
 
@@ -155,11 +167,11 @@ def _document_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     counted = F.count("*").alias("with_term")
     if is_small(wanted):
         return terms.join(F.broadcast(wanted), "term", "semi").groupBy("term").agg(counted)
-    return terms.groupBy("term").agg(counted).join(wanted.distinct(), "term")
+    return terms.groupBy("term").agg(counted).join(wanted, "term")
 
 
 def _term_spans(
-    suspects: DataFrame, mentions: DataFrame, disclosing: DataFrame, policy: DisclosurePolicy
+    suspects: DataFrame, entities: DataFrame, disclosing: DataFrame, policy: DisclosurePolicy
 ) -> DataFrame:
     """Every occurrence of a term in a document that mentions an entity which it discloses.
 
@@ -167,7 +179,7 @@ def _term_spans(
     entity that is on every page may be disclosed by any number of terms.
     """
     disclosing = broadcast_if_small(disclosing)
-    at_risk = stored(mentions.join(disclosing, "entity", "semi").select("key", "entity"))
+    at_risk = stored(entities.join(disclosing, "entity", "semi").select("key", "entity"))
     exposed = suspects.join(broadcast_if_small(at_risk), "key", "semi")
     removed = F.col("disclosure") >= policy.remove_at
     mask = (

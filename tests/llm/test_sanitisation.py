@@ -83,7 +83,21 @@ def test_identifiers_have_the_spans_of_the_plain_patterns(sanitised):
 
 
 def test_terms_are_removed_or_generalised_by_how_much_they_disclose(sanitised):
-    assert text_of(sanitised, 1) == ["write to [REMOVED] the [REMOVED] at [EMAIL]. [REMOVED]!"]
+    # No other document has the word "at".
+    assert text_of(sanitised, 1) == ["write to [REMOVED] the [REMOVED] [WORD] [EMAIL]. [REMOVED]!"]
+
+
+def test_terms_count_anywhere_in_a_document_and_for_an_entity_seen_once(spark):
+    # The names, addresses and the card number are made up for the test.
+    body = "and so on " * 30
+    rows = [(n, f"Marwick {body}m@mail.example") for n in (1, 2)]
+    rows += [(n, "Quillon, born 1984, card 4111 1111 1111 1111") for n in (3, 4)]
+    rows += [(5, "Tessaly and t@mail.example")]
+    rows += [(10 + n, "born 1984, card and so on") for n in range(200)]
+    found = sanitisation.sanitise(texts.documents(spark, rows)).collect()
+    assert text_of(found, 1) == [f"[REMOVED] {body}[EMAIL]"]
+    assert text_of(found, 3) == ["[REMOVED], born 1984, card [CARD]"]
+    assert text_of(found, 5) == ["[NAME] and [EMAIL]"]
 
 
 def test_a_term_that_also_occurs_elsewhere_is_only_generalised(spark):
@@ -101,7 +115,7 @@ def test_a_text_without_an_identifier_is_left_alone(sanitised):
 
 def test_odd_rows_have_their_defined_results(sanitised):
     assert text_of(sanitised, None) == ["the [IP]", "the [IP]"]
-    assert text_of(sanitised, 6) == [LONG.replace("far@away.example", "[EMAIL]")]
+    assert text_of(sanitised, 6) == ["[NUMBER] [WORD] 😀 [EMAIL]"]
     assert len(sanitised) == len(corpus()) and texts.kept_clashing_columns(sanitised)
 
 
