@@ -1,4 +1,4 @@
-"""Grouping documents by the Jaccard similarity of their word shingles, with no link missed.
+"""Grouping documents by the Jaccard similarity of their word shingles, into exact classes.
 
 If all sets are sorted by one global order, two similar ones must share one of their first few
 shingles, their *prefix*. That holds for every order. Candidates come from the order that puts the
@@ -7,7 +7,8 @@ only then are their full sets compared.
 
 A group of near copies never has its pairs listed. Each prefix shingle first links its texts to one
 pivot, which joins most of a group in linear work. After that, only texts that are still in
-different groups are compared, since no other link can change the result.
+different groups are compared, since no other link can change the classes. The links that are
+returned therefore only span each class; `with_link_counts` counts all of them.
 """
 
 from typing import NamedTuple
@@ -26,6 +27,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 RANDOM_ORDERS = 2
 CHUNK_BYTES = 4 * MEGABYTE
+# To count links, the texts of one shingle are paired in this many blocks, to spread the work.
+PAIR_BLOCKS = 16
 
 
 class SimilarityJoin(NamedTuple):
@@ -49,21 +52,7 @@ def similarity_join(
     Words are compared with A-Z in lower case, and shingles by a 64-bit hash. A text with fewer
     words than a shingle has one. A null or wordless text has none and links with nothing.
     """
-    if not 0 < min_percent <= 100:
-        raise ValueError("min_percent must be above 0 and at most 100")
-    prepare_workers(docs.sparkSession)
-    texts, measured = stored_measured(
-        docs.groupBy(whole_text().alias("text"))
-        .agg(F.min("doc_id").alias("doc_id"))
-        .withColumns({"digest": _digest(), "node": F.monotonically_increasing_id()}),
-        rows=F.count("*"),
-        size=F.sum(F.octet_length("text")),
-    )
-    chunk_rows = parts_needed(measured["rows"], parts_needed(measured["size"], chunk_bytes))
-    chunked = texts.withColumn("chunk", F.expr(f"node div {chunk_rows}"))
-    with shared_shingles(chunked, measured["size"], shingle_words, chunk_bytes) as shared:
-        sets = stored(_with_prefixes(shared, min_percent))
-    release(texts)
+    sets = _shingle_sets(docs, shingle_words, min_percent, chunk_bytes)
     links, components = _linked(sets.where("may_link"), min_percent)
     classes = stored(_classes(sets, components))
     release(sets)
@@ -110,15 +99,74 @@ def drop_near_duplicates(
     )
 
 
+def with_link_counts(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    min_percent: int = MIN_PERCENT,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
+    """Add `n_links`, the exact number of other rows that are similar as in `similarity_join`.
+
+    Distinct texts are compared once and weighted by their copies. Unlike finding classes, this
+    verifies every pair of a group of near copies. A null or wordless text has no links. Every input
+    row stays, and other columns pass through unless they are named like the result.
+    """
+    sets = _shingle_sets(docs, shingle_words, min_percent, chunk_bytes)
+    copies = docs.groupBy(_digest().alias("digest")).agg(F.count("*").alias("copies"))
+    texts = stored(sets.select("node", "digest", "size").join(copies, "digest"))
+    linkable = sets.where("may_link")
+    reached = (
+        _verified(_all_pairs(_postings(linkable), min_percent), linkable, min_percent)
+        .selectExpr("inline(array(struct(a as node, b as other), struct(b as node, a as other)))")
+        .join(broadcast_if_small(texts.selectExpr("node as other", "copies")), "other")
+        .groupBy("node")
+        .agg(F.sum("copies").alias("reached"))
+    )
+    counts = stored(
+        texts.join(reached, "node", "left").selectExpr(
+            "digest", "if(size > 0, copies - 1 + zeroifnull(reached), 0) as n_links"
+        )
+    )
+    release(sets, texts)
+    rows = wrapped(docs, digest=_digest()).join(counts, "digest")
+    return unwrapped(rows, n_links=F.col("n_links"))
+
+
+def _shingle_sets(
+    docs: DataFrame, shingle_words: int, min_percent: int, chunk_bytes: int
+) -> DataFrame:
+    """The stored shingles and prefixes of each distinct text, which is numbered as a `node`."""
+    if not 0 < min_percent <= 100:
+        raise ValueError("min_percent must be above 0 and at most 100")
+    prepare_workers(docs.sparkSession)
+    texts, measured = stored_measured(
+        docs.groupBy(whole_text().alias("text"))
+        .agg(F.min("doc_id").alias("doc_id"))
+        .withColumns({"digest": _digest(), "node": F.monotonically_increasing_id()}),
+        rows=F.count("*"),
+        size=F.sum(F.octet_length("text")),
+    )
+    chunk_rows = parts_needed(measured["rows"], parts_needed(measured["size"], chunk_bytes))
+    chunked = texts.withColumn("chunk", F.expr(f"node div {chunk_rows}"))
+    with shared_shingles(chunked, measured["size"], shingle_words, chunk_bytes) as shared:
+        sets = stored(_with_prefixes(shared, min_percent))
+    release(texts)
+    return sets
+
+
+def _postings(sets: DataFrame) -> DataFrame:
+    return sets.selectExpr(
+        "node", "size", "shared", "posexplode(prefix) as (place, shingle)"
+    ).selectExpr("shingle", "node", "size", "shared - place as rest")
+
+
 def _digest() -> Column:
     return F.unhex(F.sha1(whole_text()))
 
 
 def _linked(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """The verified links, and the `component` of every `node` that has one."""
-    postings = sets.selectExpr(
-        "node", "size", "shared", "posexplode(prefix) as (place, shingle)"
-    ).selectExpr("shingle", "node", "size", "shared - place as rest")
+    postings = _postings(sets)
     links = stored(_verified(_pivot_pairs(postings, percent), sets, percent))
     components = _connected(links)
     labelled = postings.join(broadcast_if_small(components), "node", "left").withColumn(
@@ -211,6 +259,15 @@ def _bridging_pairs(postings: DataFrame, percent: int) -> DataFrame:
     return paired.where(promising).selectExpr("a", "node as b")
 
 
+def _all_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """All pairs that the prefix and position filters let through."""
+    others = postings.toDF("shingle", "a", "other_size", "other_rest")
+    others = others.withColumn("block", F.expr(f"pmod(hash(a), {PAIR_BLOCKS})"))
+    seekers = postings.withColumn("block", F.expr(f"explode(sequence(0, {PAIR_BLOCKS - 1}))"))
+    paired = seekers.join(others.hint("merge"), ["shingle", "block"])
+    return paired.where(F.expr("a < node") & _in_reach(percent)).selectExpr("a", "node as b")
+
+
 def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The candidates that share a prefix shingle under all other orders and prove similar."""
     # Spark takes an array for a few bytes, so the whole table's size decides and not its guess.

@@ -80,6 +80,21 @@ def test_a_large_group_of_near_copies_is_held_together_by_few_true_links(spark):
     assert {link.jaccard for link in links} == {97 / 99}
 
 
+def test_link_counts_match_brute_force(spark):
+    rows = corpus()
+    sets = [shingles(text) for _, text in rows]
+    counts = Counter()
+    for a, b in itertools.combinations(range(len(rows)), 2):
+        common = len(sets[a] & sets[b])
+        if common and 180 * common >= 80 * (len(sets[a]) + len(sets[b])):
+            counts.update((a, b))
+    docs = texts.with_clashing_columns(texts.documents(spark, rows))
+    found = near_duplicates.with_link_counts(docs).collect()
+    expected = Counter((*row, counts[number]) for number, row in enumerate(rows))
+    assert Counter((row.doc_id, row.text, row.n_links) for row in found) == expected
+    assert texts.kept_clashing_columns(found)
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [(3, "a b"), (2, "A b"), (2, "A b"), (2, "a  B"), (None, "a b")]
     rows += [(None, "c"), (None, "c"), (7, None), (8, "")]
