@@ -119,7 +119,26 @@ class DigestIndex:
         return dealt.join(self.entries().hint("merge"), "digest", how)
 
 
+def add_longest_first(index: DigestIndex, docs: DataFrame) -> DataFrame:
+    """The decisions of `add` for a whole table, which is entered in two batches.
+
+    The longer half goes first, so no row arrives before the copy that is to be kept in its place.
+    The `group_size` covers both batches.
+    """
+    size = F.length(whole_text())
+    middle = docs.agg(F.percentile_approx(size, 0.5)).first()[0] or 0
+    longer = index.add(docs.where(size > middle)).withColumn("batch", F.lit(0))
+    shorter = index.add(docs.where(size <= middle)).withColumn("batch", F.lit(1))
+    decided = stored(longer.union(shorter).drop("group_size"))
+    totals = (F.count("*").alias("group_size"), F.min("batch").alias("first_batch"))
+    groups = stored(decided.groupBy("text_sha256").agg(*totals))
+    # A shorter copy may bear the id of the row that was kept.
+    return decided.join(broadcast_if_small(groups), "text_sha256").selectExpr(
+        "doc_id", "keep_id", "group_size", "kept and batch = first_batch as kept", "text_sha256"
+    )
+
+
 def run_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, which of its exact copies stays, as decided by a new index."""
+    """For every document, which of its exact copies stays, as decided by an index that fills up."""
     index = DigestIndex(spark, work_folder(spark, "digests"))
-    return index.add(read_documents(spark, data_dir))
+    return add_longest_first(index, read_documents(spark, data_dir))

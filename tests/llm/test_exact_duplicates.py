@@ -73,6 +73,22 @@ def test_a_batch_without_rows_changes_nothing(spark, tmp_path):
     assert not decisions(index, spark, []) and index.entries().count() == 0
 
 
+def test_the_shorter_texts_of_a_table_meet_a_filled_index(spark, tmp_path, monkeypatch):
+    rows = [(1, "ab"), (2, "a   b"), (3, "c   d"), (3, "cd"), (4, "e"), (5, "f g h")]
+    pq.write_table(texts.documents(spark, rows).toArrow(), tmp_path / "documents.parquet")
+    unseen, turned_away = DigestIndex.unseen, []
+
+    def counting(index, arriving):
+        new = unseen(index, arriving)
+        turned_away.append(arriving.count() - new.count())
+        return new
+
+    monkeypatch.setattr(DigestIndex, "unseen", counting)
+    found = exact_duplicates.run_exact_duplicates(spark, str(tmp_path)).toArrow()
+    assert turned_away == [0, 2]
+    assert_same_table(found, texts.on_documents(tmp_path, exact_duplicates.EXACT_DUPLICATES_SQL))
+
+
 def test_the_decisions_match_their_statement(spark, samples):
     found = exact_duplicates.run_exact_duplicates(spark, str(samples / "sf0.01")).toArrow()
     expected = texts.on_documents(samples / "sf0.01", exact_duplicates.EXACT_DUPLICATES_SQL)
