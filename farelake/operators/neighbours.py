@@ -26,7 +26,9 @@ MAX_SAMPLE = 2_000_000
 LANE_QUERIES = 20_000
 
 _SAMPLE_PER_REGION = 200
-_QUERIES_AT_ONCE = 256
+_PAIRS_AT_ONCE = 4096
+# Adding squares in another order changes their sum by far less than this factor.
+_ROUNDING = 1 + 1e-9
 _FOUND_SCHEMA = "point array<double>, nearest array<struct<squared: double, label: bigint>>"
 
 
@@ -56,19 +58,32 @@ class SplitTree(NamedTuple):
             nodes = 2 * nodes + (points[rows, axes[nodes]] >= cuts[nodes])
         return nodes
 
-    def leaves_near(self, points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a point's row and a leaf that is within its squared distance."""
+    def leaves_near(
+        self, points: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of a point's row and a leaf that is within its squared distance.
+
+        A remote point can be near to every leaf, so the pairs come in steps of a bounded size.
+        The caller may lower the `bounds` between them.
+        """
         rows, nodes = np.arange(len(points)), np.zeros(len(points), np.int64)
-        gaps = np.zeros_like(points)
-        for axes, cuts in self.levels:
-            beyond = points[rows, axes[nodes]] - cuts[nodes]
-            across = gaps.copy()
-            across[np.arange(len(rows)), axes[nodes]] = beyond
-            crosses = _squared(across) <= bounds[rows]
-            nodes = 2 * nodes + (beyond >= 0)
-            rows, nodes = np.append(rows, rows[crosses]), np.append(nodes, nodes[crosses] ^ 1)
-            gaps = np.vstack([gaps, across[crosses]])
-        return rows, nodes
+        pending = [(0, rows, nodes, np.zeros_like(points))]
+        while pending:
+            depth, rows, nodes, gaps = pending.pop()
+            if len(rows) > _PAIRS_AT_ONCE:
+                halves = slice(len(rows) // 2, None), slice(len(rows) // 2)
+                pending += [(depth, rows[half], nodes[half], gaps[half]) for half in halves]
+            elif depth == len(self.levels):
+                yield rows, nodes
+            else:
+                axes, cuts = self.levels[depth]
+                beyond = points[rows, axes[nodes]] - cuts[nodes]
+                across = gaps.copy()
+                across[np.arange(len(rows)), axes[nodes]] = beyond
+                crosses = _may_be_within(across, bounds[rows])
+                nodes = 2 * nodes + (beyond >= 0)
+                rows, nodes = np.append(rows, rows[crosses]), np.append(nodes, nodes[crosses] ^ 1)
+                pending.append((depth + 1, rows, nodes, np.vstack([gaps, across[crosses]])))
 
 
 def nearest_neighbours(
@@ -95,9 +110,10 @@ def nearest_neighbours(
     def other_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = _matrix(batch["point"])
-            rows, near = regions.leaves_near(points, batch["bound"].to_numpy())
-            is_other = near != regions.leaf_of(points)[rows]
-            yield batch.take(rows[is_other]).append_column("region", pa.array(near[is_other]))
+            homes = regions.leaf_of(points)
+            for rows, near in regions.leaves_near(points, batch["bound"].to_numpy()):
+                is_other = near != homes[rows]
+                yield batch.take(rows[is_other]).append_column("region", pa.array(near[is_other]))
 
     stored = stored.withColumn("region", region_of("point"))
     asked = queries.select("point").distinct().withColumn("bound", F.lit(math.inf))
@@ -107,8 +123,8 @@ def nearest_neighbours(
         other_regions, "point array<double>, bound double, region bigint"
     )
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, count)
-    found = at_home.union(_search(visits, stored, count))
-    return found.groupBy("point").agg(merged.alias("nearest")).where("size(nearest) > 0")
+    found = at_home.union(_search(visits, stored, count)).where("size(nearest) > 0")
+    return found.groupBy("point").agg(merged.alias("nearest"))
 
 
 def _fit_regions(stored: DataFrame, rows: int, region_points: int) -> SplitTree:
@@ -136,27 +152,51 @@ def _search(queries: DataFrame, stored: DataFrame, count: int) -> DataFrame:
 
 
 def _search_region(asked: pa.Table, held: pa.Table, count: int) -> pa.Table:
-    found: list[list] = [[] for _ in range(len(asked))]
+    nearest = _Nearest(asked["bound"].to_numpy(), count)
     if len(asked) and len(held):
-        queries, bounds = _matrix(asked["point"]), asked["bound"].to_numpy()
+        queries, limits = _matrix(asked["point"]), nearest.limits
         points, labels = _matrix(held["point"]), held["label"].to_numpy()
         tree, leaves = SplitTree.fit(points, len(points) // (2 * count))
         # Leaves differ by one point at most. The shorter ones are filled up with one at infinity.
         members = np.array([np.append(leaf, len(points))[: len(leaves[0])] for leaf in leaves])
-        points = np.vstack([points, np.full(points.shape[1], np.inf)])
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            own = queries[start : start + _QUERIES_AT_ONCE]
-            at_home = np.sort(_squared(points[members[tree.leaf_of(own)]] - own[:, None]))
-            limits = np.minimum(bounds[start : start + len(own)], at_home[:, :count][:, -1])
-            rows, near = tree.leaves_near(own, limits)
-            squared = _squared(points[members[near]] - own[rows, None])
-            pairs, places = np.nonzero(squared <= limits[rows, None])
-            hits = (rows[pairs], squared[pairs, places], labels[members[near[pairs], places]])
-            for row, *neighbour in zip(*(values.tolist() for values in hits), strict=True):
-                found[start + row].append(tuple(neighbour))
-    kind = pa.list_(pa.struct({"squared": pa.float64(), "label": pa.int64()}))
-    nearest = pa.array([sorted(own)[:count] for own in found], kind)
-    return pa.table({"point": asked["point"], "nearest": nearest})
+        by_leaf = np.vstack([points, np.full(points.shape[1], np.inf)])[members]
+        for start in range(0, len(queries), _PAIRS_AT_ONCE):
+            own = slice(start, start + _PAIRS_AT_ONCE)
+            at_home = np.sort(_squared(by_leaf[tree.leaf_of(queries[own])] - queries[own, None]))
+            limits[own] = np.minimum(limits[own], at_home[:, :count][:, -1])
+        for rows, near in tree.leaves_near(queries, limits):
+            differences = by_leaf[near]
+            differences -= queries[rows, None]
+            pairs, places = np.nonzero(_may_be_within(differences, limits[rows, None]))
+            squared = _squared(differences[pairs, places])
+            nearest.offer(rows[pairs], squared, labels[members[near[pairs], places]])
+    return pa.table({"point": asked["point"], "nearest": nearest.as_lists()})
+
+
+class _Nearest:
+    """The `count` closest rows so far of each query, and the squared `limits` for further ones."""
+
+    def __init__(self, bounds: np.ndarray, count: int):
+        self.limits = bounds.copy()
+        self._squared = np.full((len(bounds), count), np.inf)
+        self._labels = np.zeros((len(bounds), count), np.int64)
+
+    def offer(self, queries: np.ndarray, squared: np.ndarray, labels: np.ndarray) -> None:
+        own, count = np.unique(queries), self._squared.shape[1]
+        queries = np.append(np.repeat(own, count), queries)
+        squared = np.append(self._squared[own], squared)
+        labels = np.append(self._labels[own], labels)
+        order = np.lexsort((labels, squared, queries))
+        best = order[np.searchsorted(queries[order], own)[:, None] + np.arange(count)]
+        self._squared[own], self._labels[own] = squared[best], labels[best]
+        self.limits[own] = np.minimum(self.limits[own], self._squared[own, -1])
+
+    def as_lists(self) -> pa.ListArray:
+        is_found = np.isfinite(self._squared) & (self._squared <= self.limits[:, None])
+        fields = [self._squared[is_found], self._labels[is_found]]
+        ends = np.append(0, is_found.sum(axis=1).cumsum()).astype(np.int32)
+        found = pa.StructArray.from_arrays(fields, ["squared", "label"])
+        return pa.ListArray.from_arrays(ends, found)
 
 
 def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -166,3 +206,8 @@ def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _squared(differences: np.ndarray) -> np.ndarray:
     """Squared lengths. The terms are added from the least, so their order can't break a tie."""
     return np.sort(differences**2).sum(axis=-1)
+
+
+def _may_be_within(differences: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A quick test of squared lengths, which no length fails that `_squared` puts within bounds."""
+    return np.einsum("...i,...i", differences, differences) <= bounds * _ROUNDING

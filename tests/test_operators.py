@@ -2,8 +2,11 @@
 
 import math
 import random
+import tracemalloc
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from farelake.geo.zones import with_zones
@@ -118,3 +121,22 @@ def test_nearest_neighbours_across_regions_match_brute_force(
     )
     expected = {query: nearest(query) for query in queries}
     assert {tuple(row.point): row.nearest for row in found.collect()} == expected
+
+
+def test_queries_far_from_a_dense_cluster_are_answered_in_little_memory():
+    dice = np.random.default_rng(4)
+    points, labels = dice.normal(0, 50, (20_000, 4)).round(), dice.integers(0, 9, 20_000)
+    queries = dice.normal(0, 100_000, (300, 4)).round()
+    asked = pa.table({"point": queries.tolist(), "bound": np.full(len(queries), np.inf)})
+    held = pa.table({"point": points.tolist(), "label": labels})
+    tracemalloc.start()
+    try:
+        found = neighbours._search_region(asked, held, 10)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40_000_000
+    for query, nearest in zip(queries, found["nearest"].to_pylist(), strict=True):
+        squared = ((points - query) ** 2).sum(axis=1)
+        closest = np.lexsort((labels, squared))[:10]
+        assert nearest == [{"squared": squared[n], "label": labels[n]} for n in closest]
