@@ -6,15 +6,22 @@ within ever wider squares. Every trip is in exactly one shift, if need be one of
 """
 
 import math
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import clock, exact, grid
 from farelake.operators.graph import chain_heads
-from farelake.operators.ordering import with_row_numbers, with_running_sums, with_sorted_ranges
+from farelake.operators.ordering import (
+    map_stretches,
+    with_row_numbers,
+    with_running_sums,
+    with_sorted_ranges,
+)
 from farelake.operators.timelines import by_day_with_margins
 from farelake.schema import COORDINATES, DROPOFF, PICKUP
 from farelake.sources.scratch import materialize, release
@@ -48,6 +55,9 @@ SEARCHES = (
 
 _TRIP_ORDER = (PICKUP, DROPOFF, "vendor_id", *COORDINATES, "trip_distance", "total_amount")
 _QUEUE = ["square_x", "square_y", "vendor_id"]
+# A trip's end has its time in seconds and its place in ten-millionths of a degree.
+_END = ["trip_id", "at", "x", "y"]
+_OPEN_END = [*_END, "vendor_id", "is_pickup"]
 
 
 def numbered_trips(trips: DataFrame) -> DataFrame:
@@ -65,63 +75,118 @@ def link_trips(numbered: DataFrame) -> DataFrame:
         F.struct(
             F.lit(end == "pickup").alias("is_pickup"),
             clock.to_seconds(time).alias("at"),
-            F.col(f"{end}_longitude").alias("end_longitude"),
-            F.col(f"{end}_latitude").alias("end_latitude"),
+            F.expr(grid.units(f"{end}_longitude")).alias("x"),
+            F.expr(grid.units(f"{end}_latitude")).alias("y"),
         )
         for end, time in (("pickup", PICKUP), ("dropoff", DROPOFF))
     )
     is_timed = clock.trip_seconds() < METER_LEFT_ON_MINUTES * clock.MINUTE
     usable = F.slice(F.array(*ends), 1, F.when(is_timed, 2).otherwise(1))
-    open_ends, links = numbered.select("trip_id", "vendor_id", F.inline(usable)), []
+    open_ends = numbered.select("trip_id", "vendor_id", F.inline(usable)).dropna(subset=_END)
+    links = []
     for search in SEARCHES:
-        matched = _match_ends(open_ends, search)
-        links.append(matched.where("is_pickup and partner is not null"))
-        open_ends = matched.where("partner is null").select(*open_ends.columns)
-    return reduce(DataFrame.union, links).selectExpr(
-        "trip_id", "partner as previous_trip", "empty_miles"
-    )
+        matched = _match_ends(open_ends.select(*_OPEN_END), search)
+        links.append(matched.where("previous_trip is not null"))
+        open_ends = matched.where("previous_trip is null")
+    return reduce(DataFrame.union, links).select("trip_id", "previous_trip", "empty_miles")
 
 
 def _match_ends(ends: DataFrame, search: Search) -> DataFrame:
-    """Add the trip that is each dropoff's or pickup's `partner` within its square, or null.
+    """The pickups that find a `previous_trip` within their square, and the ends that stay open.
 
     Free cabs form a stack, so dropoffs and pickups pair up like opening and closing brackets: with
     their neighbour at the same depth. A cab joins the stack after the time of a typical drive
     within the square, and a pair holds if the real distance can be covered.
 
-    The depth is a running sum over even ranges of all ends. One depth of one queue has at most two
-    ends a second and is paired day by day, so no task gets a whole queue, however crowded.
+    Most pairs lie within one stretch of the sorted ends. Taking them out changes no other pair, so
+    only what they leave at the seams is paired across stretches. No task gets a whole queue,
+    however crowded.
     """
+    order = _queue_order(search)
+    own = ", ".join(f"{name} {kind}" for name, kind in ends.dtypes)
+    schema = f"{own}, other {ends.select(*_END).schema.simpleString()}, at_seam boolean"
+    paired = map_stretches(ends, order, partial(_pair_in_stretch, search), schema)
+    within = materialize(_verified(paired, search, "at_seam"))
+    seams = within.where("at_seam").select(*_OPEN_END).withColumns(order)
+    ranged = with_sorted_ranges(seams, list(order))
+    across = materialize(_verified(_pair_across_ranges(ranged, search), search))
+    release(ranged)
+    return within.where("not at_seam").drop("at_seam").union(across)
+
+
+def _queue_order(search: Search) -> dict[str, Column]:
+    """The keys that sort ends by queue, and then by the `second` in which they reach it."""
     diagonal = math.hypot(grid.MILES_PER_DEGREE_LONGITUDE, grid.MILES_PER_DEGREE_LATITUDE)
     typical_miles = diagonal * search.side / grid.UNITS_PER_DEGREE / 3
     drive = round(typical_miles / EMPTY_MILES_PER_HOUR * clock.HOUR)
-    queued = ends.selectExpr(
-        "*",
-        f"floor(({grid.units('end_longitude')} - {search.offset}) / {search.side}) as square_x",
-        f"floor(({grid.units('end_latitude')} - {search.offset}) / {search.side}) as square_y",
-        f"at + if(is_pickup, 0, {drive}) as second",
-        "if(is_pickup, -1, 1) as cabs",
-    )
-    ranged = with_sorted_ranges(queued, [*_QUEUE, "second", "is_pickup", "trip_id"])
-    stacked = with_running_sums(ranged, [], ranged.range_no, ["position"], ["cabs"]).withColumn(
+    return {
+        "square_x": F.expr(f"floor((x - {search.offset}) / {search.side})"),
+        "square_y": F.expr(f"floor((y - {search.offset}) / {search.side})"),
+        "vendor_id": F.col("vendor_id"),
+        "second": F.expr(f"at + if(is_pickup, 0, {drive})"),
+        "is_pickup": F.col("is_pickup"),
+        "trip_id": F.col("trip_id"),
+    }
+
+
+def _pair_in_stretch(search: Search, ends: pa.Table) -> pa.Table:
+    """Add each end's `other`, or mark it `at_seam` if that may lie in another stretch."""
+    is_pickup, seconds = ends["is_pickup"].to_numpy(), ends["second"].to_numpy()
+    keys = [ends[key].combine_chunks().dictionary_encode("encode").indices for key in _QUEUE]
+    queues = np.append(0, np.diff([key.to_numpy() for key in keys]).any(axis=0).cumsum())
+    depths = np.where(is_pickup, -1, 1).cumsum() + is_pickup
+    order = np.argsort(depths, kind="stable")
+    early, late = order[:-1], order[1:]
+    is_pair = is_pickup[late] & (depths[early] == depths[late]) & (queues[early] == queues[late])
+    others = np.full(len(ends), -1)
+    others[early[is_pair]], others[late[is_pair]] = late[is_pair], early[is_pair]
+    at_start = (queues == 0) & (seconds - seconds[0] <= search.max_idle_seconds)
+    at_end = (queues == queues[-1]) & (seconds[-1] - seconds <= search.max_idle_seconds)
+    at_seam = pa.array((others < 0) & np.where(is_pickup, at_start, at_end))
+    other = ends.select(_END).to_struct_array().take(pa.array(others, mask=others < 0))
+    return ends.select(_OPEN_END).append_column("other", other).append_column("at_seam", at_seam)
+
+
+def _pair_across_ranges(ranged: DataFrame, search: Search) -> DataFrame:
+    """Add each end's `other`. The depth is a running sum over even ranges of all ends.
+
+    One depth of one queue has at most two ends a second, and is paired day by day.
+    """
+    queued = ranged.withColumn("cabs", F.expr("if(is_pickup, -1, 1)"))
+    stacked = with_running_sums(queued, [], queued.range_no, ["position"], ["cabs"]).withColumn(
         "depth", F.expr("running_cabs + int(is_pickup)")
     )
     same_depth = Window.partitionBy(*_QUEUE, "depth", "day").orderBy("position")
-    this = F.struct("trip_id", "at", "end_longitude", "end_latitude")
+    this = F.struct(*_END)
     other = F.when(F.col("is_pickup"), F.lag(this).over(same_depth)).otherwise(
         F.lead(this).over(same_depth)
     )
-    needed = f"empty_miles * {clock.HOUR / EMPTY_MILES_PER_HOUR}"
-    holds = f"abs(at - other.at) between {needed} and {search.max_idle_seconds}"
-    matched = materialize(
-        by_day_with_margins(stacked, search.max_idle_seconds, search.max_idle_seconds)
-        .withColumn("other", other)
-        .where("is_own")
-        .withColumn("empty_miles", grid.straight_miles("other.end", "end"))
-        .selectExpr(*ends.columns, f"if({holds}, other.trip_id, null) as partner", "empty_miles")
+    by_day = by_day_with_margins(stacked, search.max_idle_seconds, search.max_idle_seconds)
+    return by_day.withColumn("other", other).where("is_own")
+
+
+def _verified(paired: DataFrame, search: Search, *carried: str) -> DataFrame:
+    """Of a pair that holds, only the pickup's link remains. All other ends stay as they are."""
+    degrees = {
+        f"{end}_{axis}": F.col(f"{prefix}{name}") / grid.UNITS_PER_DEGREE
+        for end, prefix in (("own", ""), ("other", "other."))
+        for axis, name in (("longitude", "x"), ("latitude", "y"))
+    }
+    needed = f"miles * {clock.HOUR / EMPTY_MILES_PER_HOUR}"
+    holds = f"(abs(at - other.at) between {needed} and {search.max_idle_seconds}) is true"
+    return (
+        paired.withColumns(degrees)
+        .withColumn("miles", grid.straight_miles("other", "own"))
+        .withColumn("holds", F.expr(holds))
+        .where("is_pickup or not holds")
+        .selectExpr(
+            "trip_id",
+            *(f"if(holds, null, {name}) as {name}" for name in _OPEN_END[1:]),
+            "if(holds, other.trip_id, null) as previous_trip",
+            "if(holds, miles, null) as empty_miles",
+            *carried,
+        )
     )
-    release(ranged)
-    return matched
 
 
 def _period_start(time: str) -> Column:
@@ -143,11 +208,12 @@ def chained_shifts(numbered: DataFrame, links: DataFrame) -> DataFrame:
     span = F.max(clock.to_seconds(DROPOFF)) - F.min(second)
     # The drive to a shift's first pickup belongs to no shift.
     empty = "sum(empty_hundredths) - min_by(empty_hundredths, trip_id)"
+    drives = links.selectExpr("trip_id", f"{exact.whole_units('empty_miles')} as empty_hundredths")
     return (
-        numbered.join(links, "trip_id", "left")
+        numbered.join(drives, "trip_id", "left")
         .join(heads.toDF("trip_id", "head"), "trip_id", "left")
         .withColumn("cab", F.coalesce("head", "trip_id"))
-        .withColumn("empty_hundredths", F.expr(exact.whole_units("coalesce(empty_miles, 0)")))
+        .withColumn("empty_hundredths", F.zeroifnull("empty_hundredths"))
         .withColumn("turn", F.floor(at_work / MAX_SHIFT_SECONDS))
         .groupBy("cab", "turn", "vendor_id")
         .agg(

@@ -4,14 +4,18 @@ A window over a group sorts the group in one task. These operators cut the order
 inside each bucket, and add what the earlier buckets hold.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.sizing import broadcast_if_small
 from farelake.sources.records import frame_of
 from farelake.sources.scratch import materialize
+from farelake.sources.shipping import ship_library
+
+STRETCH_ROWS = 250_000
 
 
 def with_running_sums(
@@ -92,3 +96,36 @@ def with_row_numbers(frame: DataFrame, order: Sequence[str | Column], name: str)
         next_number += rows
     shift = broadcast_if_small(frame_of(frame.sparkSession, shifts, "range_no int, shift bigint"))
     return ranged.join(shift, "range_no").selectExpr(f"position + shift as {name}", *frame.columns)
+
+
+def map_stretches(
+    frame: DataFrame,
+    order: Mapping[str, Column],
+    work: Callable[[pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply `work` to stretches of rows that are consecutive in the order, with one shuffle.
+
+    A stretch has about `STRETCH_ROWS` at most, and may end anywhere. The keys of the order become
+    columns of their names, but only after the shuffle, so that it doesn't carry them.
+    """
+    ship_library(frame.sparkSession)
+    limit = STRETCH_ROWS
+
+    def by_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in _gathered(batches, limit):
+            yield from work(stretch).to_batches()
+
+    ranged = frame.repartitionByRange(*order.values()).withColumns(dict(order))
+    return ranged.sortWithinPartitions(*order).mapInArrow(by_stretch, schema)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)

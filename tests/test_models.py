@@ -9,10 +9,12 @@ import pandas as pd
 import pytest
 
 from farelake.models import anomalies, duration, forecast, places, shifts, tariff, tips
+from farelake.operators import ordering
 from farelake.schema import DROPOFF, PICKUP
 from farelake.session import session_settings
 from tests.builders import frame, made_up_city, trip
 from tests.comparison import City, bag, column, pairs, running
+from tests.stages import measured_stages
 
 FIRST_TEST_DAY = datetime(2016, 2, 15)
 FORECAST_START = datetime(2016, 2, 23)
@@ -243,6 +245,24 @@ def test_a_crowded_square_has_the_same_links_however_it_is_split(spark):
     assert [len({link[end] for link in in_many_ranges}) for end in (0, 1)] == [150, 150]
 
 
+def test_a_search_shuffles_each_end_once_and_seams_change_no_link(spark, monkeypatch):
+    dice, morning = random.Random(5), datetime(2016, 1, 15, 8)
+
+    def place() -> tuple[float, ...]:
+        return tuple(round(dice.gauss(degrees, 0.001), 7) for degrees in (-74.0, 40.7))
+
+    times = [morning + timedelta(seconds=dice.randrange(20_000)) for _ in range(1000)]
+    trips = [trip(at, 600, place(), place(), vendor_id=dice.choice((1, None))) for at in times]
+    numbered = shifts.numbered_trips(frame(spark, trips))
+    with measured_stages(spark) as stages:
+        links = bag(shifts.link_trips(numbered))
+    assert len(links) > 800
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 3 * 2 * len(trips)
+    monkeypatch.setattr(ordering, "STRETCH_ROWS", 7)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert bag(shifts.link_trips(numbered)) == links
+
+
 def test_a_planted_fleet_is_recovered_nearly_whole(spark):
     dice, trips = random.Random(3), []
     for cab in range(300):
