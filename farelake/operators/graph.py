@@ -8,9 +8,12 @@ before it is then removed.
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.ordering import map_stretches
 from farelake.operators.sizing import is_small
 from farelake.sources.scratch import (
     materialize,
@@ -162,9 +165,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def chain_heads(links: DataFrame) -> DataFrame:
     """For each `node` that has a `parent`, the `head` of its chain. Chains must not loop.
 
+    Chains are first followed within stretches of consecutive nodes. Only the nodes at which a
+    chain enters a stretch take part in the passes; they are few if linked nodes have close ids.
+    """
+    linked = links.where("parent is not null").selectExpr("bigint(node)", "bigint(parent)")
+    schema = "node bigint, head bigint, settled boolean"
+    near = materialize(map_stretches(linked, {"node": F.col("node")}, _follow_stretch, schema))
+    leaving = near.where("not settled")
+    entered = near.join(leaving.selectExpr("head as node").distinct(), "node", "semi")
+    far = leaving.join(_settled(entered).toDF("head", "last"), "head", "left")
+    within = near.where("settled").drop("settled")
+    return within.union(far.selectExpr("node", "coalesce(last, head)"))
+
+
+def _follow_stretch(links: pa.Table) -> pa.Table:
+    """Each node's first ancestor that is no node here. One between the nodes has no parent."""
+    nodes, parents = links["node"].to_numpy(), links["parent"].to_numpy()
+    places = np.minimum(np.searchsorted(nodes, parents), len(nodes) - 1)
+    onward = np.where(nodes[places] == parents, places, np.arange(len(nodes)))
+    for _ in range(len(nodes).bit_length()):
+        onward = onward[onward]
+    heads = parents[onward]
+    settled = (nodes[0] < heads) & (heads < nodes[-1])
+    return pa.table({"node": nodes, "head": heads, "settled": settled})
+
+
+def _settled(pointers: DataFrame) -> DataFrame:
+    """Each `node` with the `head` that its pointers lead to in the end.
+
     Every pass doubles the distance covered, and only unfinished nodes take part in the next.
     """
-    pointers = materialize(links.selectExpr("node", "parent as head", "false as settled"))
+    pointers = materialize(pointers)
     unsettled = 1
     while unsettled:
         onward = pointers.toDF("head", "next_head", "next_settled")

@@ -13,6 +13,7 @@ from farelake.operators import graph
 from farelake.sources.records import frame_of
 from tests.builders import frame, trip
 from tests.comparison import bag, pairs, running
+from tests.stages import measured_stages
 
 QUERIES = (
     network.run_block_flow_rank,
@@ -128,3 +129,12 @@ def test_every_link_of_a_chain_finds_its_head(spark):
     links = [(node, node - 1) for node in (*range(1, 12), 21)]
     heads = graph.chain_heads(frame_of(spark, links, "node bigint, parent bigint"))
     assert dict(heads.collect()) == dict.fromkeys(range(1, 12), 0) | {21: 20}
+
+
+def test_long_chains_are_followed_without_shuffling_every_node_in_each_pass(spark, monkeypatch):
+    monkeypatch.setattr("farelake.operators.ordering.STRETCH_ROWS", 10_000)
+    links = spark.range(7, 50_000).selectExpr("id as node", "id - 7 as parent")
+    with measured_stages(spark) as stages:
+        heads = graph.chain_heads(links).collect()
+    assert sorted(heads) == [(node, node % 7) for node in range(7, 50_000)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 4 * len(heads)
