@@ -1,5 +1,7 @@
 """Starting a Spark session and running independent jobs side by side on it."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,6 +15,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_OPEN_BLOCKS: Counter[tuple[SparkSession, str]] = Counter()
+_SETTINGS_LOCK = threading.Lock()
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session that takes its master and resources from `spark-submit` or `settings`.
@@ -25,15 +30,27 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of the settings that the user hasn't chosen, for the length of the block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply those of the settings that the user hasn't chosen, for the length of the block.
+
+    Where blocks overlap, as in concurrent jobs, the first one's value holds until the last ends.
+    """
+    with _SETTINGS_LOCK:
+        held = [
+            key for key in settings if _OPEN_BLOCKS[spark, key] or spark.conf.get(key, None) is None
+        ]
+        for key in held:
+            if not _OPEN_BLOCKS[spark, key]:
+                spark.conf.set(key, settings[key])
+            _OPEN_BLOCKS[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _SETTINGS_LOCK:
+            for key in held:
+                _OPEN_BLOCKS[spark, key] -= 1
+                if not _OPEN_BLOCKS[spark, key]:
+                    del _OPEN_BLOCKS[spark, key]
+                    spark.conf.unset(key)
 
 
 @contextmanager

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from farelake.functions import clock
+from farelake.session import session_settings
 from farelake.sources.files import SCAN_OPTIONS, FileSystem, without_wildcards
 from farelake.sources.records import empty_frame
 from farelake.sources.scratch import work_folder
@@ -33,6 +34,10 @@ Notes = dict[str, Any]
 # This many trips make a Parquet file of about 128 MB.
 ROWS_PER_FILE = 4_000_000
 
+# A task writes up to two years of months side by side. Otherwise Spark would first sort all its
+# rows by month in memory, even if they are of a single one.
+_OPEN_MONTHS = {"spark.sql.maxConcurrentOutputFileWriters": "24"}
+
 
 class MissingTable(LookupError):
     """A job needs a table that has not been created."""
@@ -213,7 +218,8 @@ class Transaction(Snapshot):
             # Without this, late rows make every task write a sliver of every day.
             frame = frame.hint("rebalance", period)
             frame = frame.sortWithinPartitions(period, entry.partitioning.column)
-        frame.write.save(target, entry.file_format, partitionBy=period)
+        with session_settings(frame.sparkSession, _OPEN_MONTHS if period == "month" else {}):
+            frame.write.save(target, entry.file_format, partitionBy=period)
         names = [name for name in self.store.files.names(target) if name.startswith(f"{period}=")]
         return {f"{target}/{name}": int(name.removeprefix(f"{period}=")) for name in names}
 

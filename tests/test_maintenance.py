@@ -1,6 +1,8 @@
 """Jobs that change stored tables: merges, backfills, compaction and running summaries."""
 
 from collections import Counter
+from contextlib import ExitStack
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
@@ -12,6 +14,7 @@ from farelake.plans.backfill import backfill_days
 from farelake.plans.build import build_star, check_star
 from farelake.plans.incremental import fact_partitioning
 from farelake.quality.staged_rows import quarantine_rejected
+from farelake.session import map_concurrently, session_settings
 from farelake.sources.scratch import materialize_measured
 from farelake.sources.store import Transaction
 from farelake.sql_text import with_shared_steps
@@ -19,6 +22,7 @@ from farelake.warehouse.fact import FACT_TABLE, fact_trips
 from tests.builders import frame, killed_at_commit, trip, write_data_folder
 from tests.comparison import assert_same_table, bag, column, run_sql
 from tests.odd_rows import ODD_LOADS, ODD_TRIPS
+from tests.stages import measured_stages
 
 
 @pytest.mark.parametrize("rewrite_at_share", [0, 1000], ids=["rewritten", "pending"])
@@ -98,6 +102,31 @@ def test_compaction_publishes_nothing_if_the_rows_changed(fragmented, monkeypatc
     assert fragmented.snapshot().version == version
 
 
+def test_appending_and_compacting_months_hold_no_rows_in_memory(spark, store):
+    def most_memory(table: str, rows: int) -> int:
+        load = spark.range(0, rows, 1, 1).selectExpr(
+            "int(20160101 + id % 2 * 100) as pickup_date_id", "repeat(id % 10, 1000) as note"
+        )
+        with measured_stages(spark) as stages:
+            with store.transaction() as change:
+                append = partial(change.append, table, partitioning=fact_partitioning("month"))
+                map_concurrently(spark, append, [load, load])
+            assert compaction.compact_table(store, table) == [201601, 201602]
+        return max(stage.peakExecutionMemory() for stage in stages if stage.outputRecords())
+
+    assert most_memory("large", 200_000) <= most_memory("small", 100)
+
+
+def test_a_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as first, ExitStack() as second:
+        for block in (first, second):
+            block.enter_context(session_settings(spark, {key: "3"}))
+        first.close()
+        assert spark.conf.get(key) == "3"
+    assert spark.conf.get(key, None) is None
+
+
 def test_compacted_months_hold_the_valid_rows_of_all_loads(spark, tmp_path):
     write_data_folder(tmp_path, staged_trips=ODD_TRIPS, trip_loads=ODD_LOADS)
     months = compaction.run_fact_compaction(spark, str(tmp_path))
