@@ -1,13 +1,16 @@
 """Each text's best BM25 neighbour in the whole corpus.
 
-Every distinct text makes a query. The queries are sent, a bounded block at a time, to the index of
-every batch of the corpus, and the best hits of all batches are merged. Each block reads the corpus
-once, so the work grows with the number of blocks times the size of the corpus.
+One pass over the texts stores an inverted index, in segments of a bounded size, and the query of
+every distinct text. Spark pairs each bounded block of queries with every segment, and merges the
+best hits. The search is exact, so its work grows with the queries times the texts that share a term
+with them. A task holds one block and one segment at a time, and the driver neither.
 """
 
 import functools
+import io
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +18,28 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.bm25 import K1, UNIT, CorpusStatistics, Postings, QueryChoice, weighted_postings
-from farelake.llm.runtime import parts_needed, stored, stored_measured
-from farelake.llm.words import list_array, offsets_of, ranges, run_bounds
+from farelake.llm.bm25 import CorpusStatistics, Postings, QueryChoice, weighted_postings
+from farelake.llm.runtime import parts_needed, prepare_workers, stored, stored_measured
+from farelake.llm.segments import Segment, SegmentScorer, found, steps
+from farelake.llm.words import list_array, offsets_of, run_bounds
+from farelake.session import session_settings
 from farelake.sources.scratch import release
 
 BLOCK_TERMS = 4_000_000
-
-_HITS_PER_STEP = 1_000_000
+SEGMENT_POSTINGS = 2_000_000
+# A block meets about this many segments in one task, until it has a task on every core.
+LANE_SEGMENTS = 64
+
+_TERMS_PER_STEP = 2**18
+_INDEX_SCHEMA = (
+    "segment binary, asked bigint, queries array<struct<node: bigint, terms: array<bigint>>>"
+)
+# Parquet would buffer a hundred rows when writing and thousands when reading, whatever their size.
+_LARGE_ROWS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.block.size": str(16 * 1024 * 1024),
+    "spark.sql.parquet.columnarReaderBatchSize": "1",
+}
 
 
 def best_neighbours(texts: DataFrame, statistics: CorpusStatistics, query_terms: int) -> DataFrame:
@@ -31,129 +48,155 @@ def best_neighbours(texts: DataFrame, statistics: CorpusStatistics, query_terms:
     A `node` is a number that stands for a `text`. Equal scores go to the greater node. A text whose
     query no other text answers has no row.
     """
-    context, texts = texts.sparkSession.sparkContext, texts.select("node", "text")
-    shared = context.broadcast(statistics)
-    ask = functools.partial(_queries, shared, query_terms)
-    queries, measured = stored_measured(
-        texts.mapInArrow(ask, "node bigint, terms array<bigint>").dropDuplicates(["node"]),
-        terms=F.sum(F.size("terms") + 1),
+    spark = texts.sparkSession
+    prepare_workers(spark)
+    shared = spark.sparkContext.broadcast(statistics)
+    build = functools.partial(_index, shared, query_terms, SEGMENT_POSTINGS)
+    with session_settings(spark, _LARGE_ROWS):
+        index, measured = stored_measured(
+            texts.select("node", "text").mapInArrow(build, _INDEX_SCHEMA),
+            asked=F.sum("asked"),
+            segments=F.count("*"),
+        )
+        best = F.expr("max(struct(score, neighbour)).neighbour as neighbour")
+        links = stored(_lane_hits(index, **measured).groupBy("node").agg(best))
+    release(index)
+    shared.destroy()
+    return links
+
+
+def _lane_hits(index: DataFrame, asked: int | None, segments: int) -> DataFrame:
+    """Each query's best hit in each lane of segments. There are no more lanes than cores."""
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    count = parts_needed(asked, BLOCK_TERMS)
+    lanes = min(cores, max(parts_needed(cores, count), parts_needed(segments, LANE_SEGMENTS)))
+    blocks = (
+        index.select(F.inline("queries"))
+        .withColumn("block", F.pmod("node", F.lit(count)).cast("int"))
+        .groupBy("block")
+        .applyInArrow(_query_block, "block int, queries binary")
+        .repartitionById(count, "block")
     )
-    blocks, found = parts_needed(measured["terms"], BLOCK_TERMS), []
-    best = F.expr("max(struct(score, neighbour)).neighbour as neighbour")
-    for number in range(blocks):
-        own = queries.where(F.pmod("node", F.lit(blocks)) == number)
-        block = context.broadcast(_QueryBlock(own.toArrow(), statistics))
-        answer = functools.partial(_best_hits, shared, block)
-        hits = texts.mapInArrow(answer, "node bigint, neighbour bigint, score bigint")
-        found.append(stored(hits.groupBy("node").agg(best)))
-        block.destroy()
-    release(queries)
-    return functools.reduce(lambda left, right: left.union(right), found)
-
+    pairs = index.select("segment").coalesce(lanes).crossJoin(blocks.hint("shuffle_replicate_nl"))
+    return pairs.mapInArrow(_best_hits, "node bigint, neighbour bigint, score bigint")
 
-def _indexed(batch: pa.RecordBatch, statistics: CorpusStatistics) -> tuple[np.ndarray, Postings]:
-    """A batch's distinct nodes in ascending order, and the postings of their texts."""
-    nodes, rows = np.unique(batch["node"].to_numpy(), return_index=True)
-    return nodes, weighted_postings(batch["text"].take(rows), statistics)
 
-
-def _queries(
-    statistics: Broadcast, query_terms: int, batches: Iterator[pa.RecordBatch]
+def _index(
+    statistics: Broadcast, query_terms: int, limit: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """One row for each segment of about `limit` postings. No segment has a node twice."""
+    nodes, parts, queries = np.empty(0, np.int64), [], []
     for batch in batches:
-        nodes, postings = _indexed(batch, statistics.value)
-        choice = QueryChoice(postings, len(nodes), statistics.value)
-        least = choice.least_weight(np.arange(len(nodes)), query_terms)
-        asked = choice.eligible & (postings.weights >= least[postings.owners])
-        owners, terms = postings.owners[asked], postings.terms[asked].view(np.int64)
-        bounds = offsets_of(np.bincount(owners, minlength=len(nodes)))
-        terms = list_array(bounds, terms[np.argsort(owners, kind="stable")])
-        yield pa.record_batch({"node": nodes, "terms": terms})
-
-
-def _best_hits(
-    statistics: Broadcast, block: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    search = None
-    for batch in batches:
-        search = search or _Search(block.value)
-        search.visit(*_indexed(batch, statistics.value))
-    if search:
-        hits = {"node": search.block.nodes, "neighbour": search.neighbours, "score": search.scores}
-        yield pa.record_batch(hits).filter(search.scores > 0)
+        own, rows = np.unique(batch["node"].to_numpy(), return_index=True)
+        is_new = ~np.isin(own, nodes)
+        postings = weighted_postings(batch["text"].take(rows[is_new]), statistics.value)
+        if not len(postings.terms):
+            continue
+        queries.append(_queries(own[is_new], postings, statistics.value, query_terms))
+        owners = postings.owners.astype(np.int32) + len(nodes)
+        parts.append(Postings(postings.terms, owners, postings.weights.astype(np.int32)))
+        nodes = np.append(nodes, own[is_new])
+        if len(nodes) + sum(len(part.terms) for part in parts) >= limit:
+            yield _index_row(nodes, parts, queries)
+            nodes, parts, queries = nodes[:0], [], []
+    if parts:
+        yield _index_row(nodes, parts, queries)
 
 
-class _QueryBlock:
-    """The entries of some queries, sorted by term.
+def _queries(
+    nodes: np.ndarray, postings: Postings, statistics: CorpusStatistics, query_terms: int
+) -> pa.StructArray:
+    """Each `node` that has anything to ask for, with the `terms` of its query."""
+    choice = QueryChoice(postings, len(nodes), statistics)
+    least = choice.least_weight(np.arange(len(nodes)), query_terms)
+    asked = choice.eligible & (postings.weights >= least[postings.owners])
+    owners, terms = postings.owners[asked], postings.terms[asked].view(np.int64)
+    sizes = np.bincount(owners, minlength=len(nodes))
+    terms = list_array(offsets_of(sizes), terms[np.argsort(owners, kind="stable")])
+    return pa.StructArray.from_arrays([nodes, terms], ["node", "terms"]).filter(sizes > 0)
+
+
+def _index_row(
+    nodes: np.ndarray, parts: list[Postings], queries: list[pa.StructArray]
+) -> pa.RecordBatch:
+    own = pa.concat_arrays(queries)
+    return pa.record_batch(
+        {
+            "segment": _packed(_merged(nodes, parts)),
+            "asked": [len(own) + len(own.field("terms").flatten())],
+            "queries": pa.ListArray.from_arrays([0, len(own)], own),
+        }
+    )
 
-    An entry's `reach` is the most that it and the commoner terms of its query can add to a score.
-    """
 
-    def __init__(self, queries: pa.Table, statistics: CorpusStatistics):
-        lists = queries["terms"].combine_chunks()
-        terms, sizes = lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy()
-        most = np.ceil(statistics.idf_of(terms) * ((K1 + 1) * UNIT)).astype(np.int64) + 1
-        askers = np.repeat(np.arange(len(sizes)), sizes)
-        order = np.argsort(askers << 32 | most)
-        terms, summed = terms[order], offsets_of(most[order])
-        reach = summed[1:] - np.repeat(summed[offsets_of(sizes)[:-1]], sizes)
-        order = np.argsort(terms)
-        self.nodes = queries["node"].to_numpy()
-        self.bounds = run_bounds(terms[order]).astype(np.int32)
-        self.terms = terms[order[self.bounds[:-1]]]
-        self.askers, self.reach = askers[order].astype(np.int32), reach[order].astype(np.float32)
+def _merged(nodes: np.ndarray, parts: list[Postings]) -> Segment:
+    terms, owners, weights = zip(*parts, strict=True)
+    terms = np.concatenate(terms)
+    order = np.argsort(terms, kind="stable")
+    terms.sort()
+    bounds = run_bounds(terms)
+    owners = np.concatenate(owners).astype(np.min_scalar_type(len(nodes)))[order]
+    sizes = np.diff(bounds).astype(np.int32)
+    return Segment(nodes, terms[bounds[:-1]], sizes, owners, np.concatenate(weights)[order])
+
+
+class _QueryBlock(NamedTuple):
+    """The query of each of the `nodes`: `sizes` of the `entries`, places in the sorted `terms`."""
+
+    nodes: np.ndarray
+    sizes: np.ndarray
+    entries: np.ndarray
+    terms: np.ndarray
+
+
+def _query_block(queries: pa.Table) -> pa.Table:
+    is_first = np.zeros(len(queries), bool)
+    is_first[np.unique(queries["node"].to_numpy(), return_index=True)[1]] = True
+    sizes, terms, done = [], [], 0
+    for chunk in queries["terms"].chunks:
+        own = chunk.filter(is_first[done : done + len(chunk)])
+        sizes.append(own.value_lengths().to_numpy())
+        distinct, entries = np.unique(own.flatten().to_numpy(), return_inverse=True)
+        terms.append((distinct.view(np.uint64), entries.astype(np.int32)))
+        done += len(chunk)
+    ordered = np.concatenate([distinct for distinct, _ in terms])
+    ordered.sort()
+    ordered = ordered[run_bounds(ordered)[:-1]]
+    places = [np.searchsorted(ordered, distinct).astype(np.int32)[own] for distinct, own in terms]
+    nodes = queries["node"].to_numpy()[is_first]
+    block = _QueryBlock(nodes, np.concatenate(sizes), np.concatenate(places), ordered)
+    return pa.table({"block": queries["block"][:1], "queries": _packed(block)})
+
+
+def _best_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+    for _, own in itertools.groupby(pairs, lambda pair: pair["block"][0].as_py()):
+        search = None
+        for pair in own:
+            search = search or _Search(_QueryBlock(*_unpacked(pair["queries"][0])))
+            search.visit(Segment(*_unpacked(pair["segment"][0])))
+        hits = {"node": search.block.nodes, "neighbour": search.neighbours, "score": search.scores}
+        yield pa.record_batch(hits).filter(search.scores > 0)
 
 
 class _Search:
-    """The best hit so far of each query of a block.
-
-    Common terms that together can't make up half of that hit's score name no candidates. They are
-    only looked up for the texts that the other terms name, which saves work and changes no result.
-    """
+    """The best hit so far of each query of a block, which later segments have to reach."""
 
     def __init__(self, block: _QueryBlock):
         self.block = block
         self.scores, self.neighbours = np.zeros((2, len(block.nodes)), np.int64)
 
-    def visit(self, nodes: np.ndarray, postings: Postings) -> None:
-        """Put all queries to one more batch of texts."""
-        bounds, count = run_bounds(postings.terms), len(nodes)
-        askers, terms, leads = self._entries(postings.terms[bounds[:-1]])
-        if not leads.any():
-            return
-        sizes, weights = np.diff(bounds), postings.weights
-        cells = np.repeat(np.arange(len(sizes)) * count, sizes) + postings.owners
-        minor = terms[~leads]
-        minors = np.bincount(askers[~leads], minlength=len(self.scores))
-        first_minor, heaviest = offsets_of(minors), np.maximum.reduceat(weights, bounds[:-1])
-        needed = self.scores - np.bincount(askers[~leads], heaviest[minor], len(self.scores))
-        askers, terms = askers[leads], terms[leads]
-        for step in _steps(askers, sizes[terms] * (1 + minors[askers])):
-            lengths = sizes[terms[step]]
-            hits = ranges(bounds[terms[step]], lengths)
-            pairs = np.repeat(askers[step] << 32, lengths) | postings.owners[hits]
-            order = np.argsort(pairs, kind="stable")
-            firsts = run_bounds(pairs[order])[:-1]
-            pairs, scores = pairs[order[firsts]], np.add.reduceat(weights[hits[order]], firsts)
-            asker, text = pairs >> 32, pairs & 2**32 - 1
-            promising = (scores >= needed[asker]) & (nodes[text] != self.block.nodes[asker])
-            asker, text, scores = asker[promising], text[promising], scores[promising]
-            pair = np.repeat(np.arange(len(asker)), minors[asker])
-            wanted = minor[ranges(first_minor[asker], minors[asker])] * count + text[pair]
-            present, places = _found(cells, wanted)
-            np.add.at(scores, pair[present], weights[places])
-            self._keep_best(asker, nodes[text], scores)
-
-    def _entries(self, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
-        """By query, its entries' places in the vocabulary and whether they name candidates."""
-        block = self.block
-        terms, places = _found(block.terms, vocabulary)
-        sizes = block.bounds[places + 1] - block.bounds[places]
-        entries = ranges(block.bounds[places], sizes)
-        askers = block.askers[entries].astype(np.int64)
-        leads = 2 * block.reach[entries] >= self.scores[askers]
-        packed = np.sort(askers << 32 | np.repeat(terms, sizes) << 1 | leads)
-        return packed >> 32, (packed & 2**32 - 1) >> 1, (packed & 1).astype(bool)
+    def visit(self, segment: Segment) -> None:
+        """Put all queries to one more segment."""
+        block, scorer, bounds = self.block, SegmentScorer(segment), offsets_of(self.block.sizes)
+        places = np.full(len(block.terms), len(segment.terms), np.int32)
+        own, asked = found(block.terms, segment.terms)
+        places[asked] = own
+        for step in steps(block.sizes, _TERMS_PER_STEP):
+            terms = places.take(block.entries[bounds[step.start] : bounds[step.stop]])
+            hits = scorer.hits(block.nodes[step], block.sizes[step], terms, self.scores[step])
+            for askers, nodes, scores in hits:
+                self._keep_best(askers + step.start, nodes, scores)
 
     def _keep_best(self, askers: np.ndarray, nodes: np.ndarray, scores: np.ndarray) -> None:
         self.neighbours[askers[scores > self.scores[askers]]] = np.iinfo(np.int64).min
@@ -162,16 +205,16 @@ class _Search:
         np.maximum.at(self.neighbours, askers[best], nodes[best])
 
 
-def _found(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the wanted values are among the ordered ones, and where."""
-    places = np.searchsorted(ordered, wanted)
-    present = np.flatnonzero(places < len(ordered))
-    present = present[ordered[places[present]] == wanted[present]]
-    return present, places[present]
+def _packed(arrays: Iterable[np.ndarray]) -> pa.Array:
+    """The arrays in one binary cell, which Spark moves without touching each number."""
+    content = io.BytesIO()
+    for array in arrays:
+        np.save(content, array)
+    buffers = map(pa.py_buffer, (np.array([0, content.tell()], np.int32), content.getvalue()))
+    return pa.Array.from_buffers(pa.binary(), 1, [None, *buffers])
 
 
-def _steps(askers: np.ndarray, costs: np.ndarray) -> Iterator[slice]:
-    """Slices of the entries that hold whole queries and take a bounded amount of memory."""
-    bounds = run_bounds(askers)
-    cuts = bounds[run_bounds(offsets_of(costs)[bounds[:-1]] // _HITS_PER_STEP)]
-    return itertools.starmap(slice, itertools.pairwise(cuts))
+def _unpacked(cell: pa.BinaryScalar) -> Iterator[np.ndarray]:
+    content = pa.BufferReader(cell.as_buffer())
+    while content.tell() < content.size():
+        yield np.load(content)

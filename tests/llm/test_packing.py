@@ -145,6 +145,49 @@ def test_best_neighbours_are_those_of_scoring_all_pairs(spark, monkeypatch):
         assert dict(neighbours.best_neighbours(docs, statistics, 24).collect()) == expected
 
 
+def test_the_search_reads_each_text_once_and_collects_no_queries(spark, monkeypatch):
+    rows = [(n, f"the own{n} topic{n // 2} matter{n // 2}") for n in range(200)]
+    docs = texts.documents(spark, rows).withColumnRenamed("doc_id", "node")
+    statistics, read = bm25.corpus_statistics(docs), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    with monkeypatch.context() as patch:
+        patch.setattr(neighbours, "BLOCK_TERMS", 200)
+        patch.setattr(type(docs), "toArrow", lambda _: pytest.fail("rows were collected"))
+        links = neighbours.best_neighbours(docs.mapInArrow(counted, docs.schema), statistics, 24)
+    assert dict(links.collect()) == {n: n ^ 1 for n in range(200)}
+    assert read.value == len(rows)
+
+
+def test_rare_and_common_terms_add_up_exactly_over_many_segments(spark, monkeypatch):
+    chance, words = random.Random(11), [f"w{n}" for n in range(3000)]
+    shares, lengths = [1 / (1 + n) for n in range(3000)], [0, 2, 5, 20, 60, 400] * 400
+    made = list(dict.fromkeys(" ".join(chance.choices(words, shares, k=k)) for k in lengths))
+    made += [" ".join([last, *(f"tied{n}" for n in range(2000))]) for last in ("w1", "w2")]
+    rows = [*enumerate(made), *[(5, made[5])] * 400]
+    docs = texts.documents(spark, rows).withColumnRenamed("doc_id", "node").repartition(2)
+    statistics = bm25.corpus_statistics(docs)
+    postings = bm25.weighted_postings(pa.array(made), statistics)
+    terms = np.unique(postings.terms, return_inverse=True)[1]
+    weights = np.zeros((terms.max() + 1, len(made)), np.int64)
+    weights[terms, postings.owners] = postings.weights
+    choice, expected = bm25.QueryChoice(postings, len(made), statistics), {}
+    for seed in range(len(made)):
+        heavy = choice.eligible & (postings.weights >= choice.least_weight(seed, 24))
+        scores = weights[terms[heavy & (postings.owners == seed)]].sum(axis=0)
+        scores[seed] = 0
+        if scores.any():
+            expected[seed] = np.flatnonzero(scores == scores.max())[-1]
+    monkeypatch.setattr(neighbours, "BLOCK_TERMS", 15_000)
+    monkeypatch.setattr(neighbours, "SEGMENT_POSTINGS", 15_000)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        assert dict(neighbours.best_neighbours(docs, statistics, 24).collect()) == expected
+
+
 def test_many_shards_of_texts_without_neighbours_are_packed(spark):
     rows = [(n, "") for n in range(50)]
     pieces = packing.pack_documents(texts.documents(spark, rows), shard_bytes=3000).collect()
