@@ -26,7 +26,7 @@ from farelake.session import session_settings
 from farelake.sources.scratch import release
 
 BLOCK_TERMS = 4_000_000
-SEGMENT_POSTINGS = 2_000_000
+SEGMENT_POSTINGS = 1_000_000
 # A block meets about this many segments in one task, until it has a task on every core.
 LANE_SEGMENTS = 64
 
@@ -77,7 +77,14 @@ def _lane_hits(index: DataFrame, asked: int | None, segments: int) -> DataFrame:
         .applyInArrow(_query_block, "block int, queries binary")
         .repartitionById(count, "block")
     )
-    pairs = index.select("segment").coalesce(lanes).crossJoin(blocks.hint("shuffle_replicate_nl"))
+    # A task has a single block, which needs to reach Python only with its first segment.
+    pairs = (
+        index.select("segment")
+        .coalesce(lanes)
+        .withColumn("is_first", F.monotonically_increasing_id() % 2**33 == 0)
+        .crossJoin(blocks.hint("shuffle_replicate_nl"))
+        .selectExpr("segment", "block", "if(is_first, queries, null) as queries")
+    )
     return pairs.mapInArrow(_best_hits, "node bigint, neighbour bigint, score bigint")
 
 
@@ -169,6 +176,7 @@ def _query_block(queries: pa.Table) -> pa.Table:
 
 
 def _best_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pa.default_memory_pool().release_unused()
     pairs = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
     for _, own in itertools.groupby(pairs, lambda pair: pair["block"][0].as_py()):
         search = None
