@@ -3,12 +3,12 @@
 One pass over the texts stores an inverted index, in segments of a bounded size, and the query of
 every distinct text. Spark pairs each bounded block of queries with every segment, and merges the
 best hits. The search is exact, so its work grows with the queries times the texts that share a term
-with them. A task holds one block and one segment at a time, and the driver neither.
+with them. A task holds one block and one segment at a time, and the driver neither. Both are paired
+in small cells: Spark copies a row at every step, into buffers that grow to twice the largest one.
 """
 
 import functools
 import io
-import itertools
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -19,20 +19,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.bm25 import CorpusStatistics, Postings, QueryChoice, weighted_postings
-from farelake.llm.runtime import parts_needed, prepare_workers, stored, stored_measured
+from farelake.llm.runtime import (
+    parts_needed,
+    prepare_workers,
+    release_memory,
+    stored,
+    stored_measured,
+)
 from farelake.llm.segments import Segment, SegmentScorer, found, steps
 from farelake.llm.words import list_array, offsets_of, run_bounds
 from farelake.session import session_settings
 from farelake.sources.scratch import release
 
+# The cells of a segment or of a block, by their number.
+_Cells = dict[int, bytes]
+
 BLOCK_TERMS = 4_000_000
 SEGMENT_POSTINGS = 1_000_000
 # A block meets about this many segments in one task, until it has a task on every core.
 LANE_SEGMENTS = 64
 
 _TERMS_PER_STEP = 2**18
+_CELL_BYTES = 100_000
 _INDEX_SCHEMA = (
-    "segment binary, asked bigint, queries array<struct<node: bigint, terms: array<bigint>>>"
+    "segment array<binary>, asked bigint, queries array<struct<node: bigint, terms: array<bigint>>>"
 )
 # Parquet would buffer a hundred rows when writing and thousands when reading, whatever their size.
 _LARGE_ROWS = {
@@ -74,16 +84,21 @@ def _lane_hits(index: DataFrame, asked: int | None, segments: int) -> DataFrame:
         index.select(F.inline("queries"))
         .withColumn("block", F.pmod("node", F.lit(count)).cast("int"))
         .groupBy("block")
-        .applyInArrow(_query_block, "block int, queries binary")
+        .applyInArrow(_query_block, "block int, part int, queries binary")
         .repartitionById(count, "block")
     )
-    # A task has a single block, which needs to reach Python only with its first segment.
+    # A task has a single block, whose cells reach Python beside the first cell of the lane.
     pairs = (
-        index.select("segment")
+        index.select(F.posexplode_outer("segment").alias("place", "segment"))
         .coalesce(lanes)
         .withColumn("is_first", F.monotonically_increasing_id() % 2**33 == 0)
-        .crossJoin(blocks.hint("shuffle_replicate_nl"))
-        .selectExpr("segment", "block", "if(is_first, queries, null) as queries")
+        .join(blocks.hint("shuffle_replicate_nl"), F.expr("is_first or part = 0"))
+        .selectExpr(
+            "place",
+            "if(part = 0, segment, null) as segment",
+            "part",
+            "if(is_first, queries, null) as queries",
+        )
     )
     return pairs.mapInArrow(_best_hits, "node bigint, neighbour bigint, score bigint")
 
@@ -92,6 +107,7 @@ def _index(
     statistics: Broadcast, query_terms: int, limit: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One row for each segment of about `limit` postings. No segment has a node twice."""
+    release_memory()
     nodes, parts, queries = np.empty(0, np.int64), [], []
     for batch in batches:
         own, rows = np.unique(batch["node"].to_numpy(), return_index=True)
@@ -126,10 +142,10 @@ def _queries(
 def _index_row(
     nodes: np.ndarray, parts: list[Postings], queries: list[pa.StructArray]
 ) -> pa.RecordBatch:
-    own = pa.concat_arrays(queries)
+    own, cells = pa.concat_arrays(queries), _packed(_merged(nodes, parts))
     return pa.record_batch(
         {
-            "segment": _packed(_merged(nodes, parts)),
+            "segment": pa.ListArray.from_arrays([0, len(cells)], cells),
             "asked": [len(own) + len(own.field("terms").flatten())],
             "queries": pa.ListArray.from_arrays([0, len(own)], own),
         }
@@ -171,22 +187,39 @@ def _query_block(queries: pa.Table) -> pa.Table:
     ordered = ordered[run_bounds(ordered)[:-1]]
     places = [np.searchsorted(ordered, distinct).astype(np.int32)[own] for distinct, own in terms]
     nodes = queries["node"].to_numpy()[is_first]
-    block = _QueryBlock(nodes, np.concatenate(sizes), np.concatenate(places), ordered)
-    return pa.table({"block": queries["block"][:1], "queries": _packed(block)})
+    cells = _packed(_QueryBlock(nodes, np.concatenate(sizes), np.concatenate(places), ordered))
+    block, parts = pa.repeat(queries["block"][0], len(cells)), np.arange(len(cells), dtype=np.int32)
+    rows = pa.table({"block": block, "part": parts, "queries": cells})
+    return pa.Table.from_batches(rows.to_batches(max_chunksize=1))
 
 
 def _best_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pa.default_memory_pool().release_unused()
-    pairs = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-    for _, own in itertools.groupby(pairs, lambda pair: pair["block"][0].as_py()):
-        search = None
-        for pair in own:
-            search = search or _Search(_QueryBlock(*_unpacked(pair["queries"][0])))
-            search.visit(Segment(*_unpacked(pair["segment"][0])))
+    release_memory()
+    search = None
+    for queries, segment in _gathered(batches):
+        search = search or _Search(_QueryBlock(*_unpacked(queries)))
+        search.visit(Segment(*_unpacked(segment)))
+    if search:
         hits = {"node": search.block.nodes, "neighbour": search.neighbours, "score": search.scores}
         yield pa.record_batch(hits).filter(search.scores > 0)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Cells, _Cells]]:
+    """For each segment of a lane, the cells of queries that came beside it, and its own."""
+    queries, segment = {}, {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["segment"]:
+                if segment and row["place"] == 0:
+                    yield queries, segment
+                    queries, segment = {}, {}
+                segment[row["place"]] = row["segment"]
+            if row["queries"]:
+                queries[row["part"]] = row["queries"]
+    if segment:
+        yield queries, segment
+
+
 class _Search:
     """The best hit so far of each query of a block, which later segments have to reach."""
 
@@ -214,15 +247,17 @@ class _Search:
 
 
 def _packed(arrays: Iterable[np.ndarray]) -> pa.Array:
-    """The arrays in one binary cell, which Spark moves without touching each number."""
+    """The arrays in small binary cells, which Spark moves without touching each number."""
     content = io.BytesIO()
     for array in arrays:
         np.save(content, array)
-    buffers = map(pa.py_buffer, (np.array([0, content.tell()], np.int32), content.getvalue()))
-    return pa.Array.from_buffers(pa.binary(), 1, [None, *buffers])
+    cuts = np.array([*range(0, content.tell(), _CELL_BYTES), content.tell()], np.int32)
+    buffers = map(pa.py_buffer, (cuts, content.getvalue()))
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, *buffers])
 
 
-def _unpacked(cell: pa.BinaryScalar) -> Iterator[np.ndarray]:
-    content = pa.BufferReader(cell.as_buffer())
+def _unpacked(cells: _Cells) -> Iterator[np.ndarray]:
+    """The arrays that were packed. The cells are used up, so that nothing is held twice."""
+    content = pa.BufferReader(b"".join(map(cells.pop, range(len(cells)))))
     while content.tell() < content.size():
         yield np.load(content)

@@ -1,7 +1,10 @@
 """What the text operators need from a session: Python workers set up, and durable steps."""
 
+import ctypes
+import sys
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 
 from farelake.session import session_settings
@@ -22,6 +25,17 @@ def prepare_workers(spark: SparkSession) -> None:
     ship_library(spark)
 
 
+def release_memory() -> None:
+    """Hand what this worker has freed back to the system.
+
+    Arrow and numpy each keep freed memory to themselves, and a worker outlives its tasks. Left
+    alone, it holds the sum of both peaks through all later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.pythonapi, "malloc_trim", None)):
+        trim(0)
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """The frame, written to the shared folder. Its shuffle files are released straight away.
 

@@ -188,6 +188,24 @@ def test_rare_and_common_terms_add_up_exactly_over_many_segments(spark, monkeypa
         assert dict(neighbours.best_neighbours(docs, statistics, 24).collect()) == expected
 
 
+def test_large_segments_and_query_blocks_are_paired_in_small_rows(spark, monkeypatch):
+    rows = [(n, " ".join(f"topic{n // 2}word{k}" for k in range(100))) for n in range(3000)]
+    docs = texts.documents(spark, rows).withColumnRenamed("doc_id", "node").coalesce(1)
+    search, large_rows = neighbours._best_hits, spark.sparkContext.accumulator(0)
+
+    def weighed(batches):
+        for batch in batches:
+            large_rows.add(sum(batch.slice(row, 1).nbytes > 250_000 for row in range(len(batch))))
+            yield batch
+
+    monkeypatch.setattr(neighbours, "_best_hits", lambda batches: search(weighed(batches)))
+    monkeypatch.setattr(neighbours, "SEGMENT_POSTINGS", 100_000)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "15"}):
+        links = neighbours.best_neighbours(docs, bm25.corpus_statistics(docs), 24)
+    assert dict(links.collect()) == {n: n ^ 1 for n in range(3000)}
+    assert large_rows.value == 0
+
+
 def test_many_shards_of_texts_without_neighbours_are_packed(spark):
     rows = [(n, "") for n in range(50)]
     pieces = packing.pack_documents(texts.documents(spark, rows), shard_bytes=3000).collect()
