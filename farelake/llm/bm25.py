@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from farelake.llm.words import (
     ranges,
     run_bounds,
     split_words,
+    steps,
     tally,
     text_bytes,
 )
@@ -29,6 +31,7 @@ UNIT = 2**20
 _SLOT_BITS = 21
 _BLOCKS = 64
 _TOTALS = -1
+_BYTES_PER_STEP = 2**18
 _TEXT_BITS = np.uint64(22)
 _TEXT_MASK = np.uint64(2**22 - 1)
 # What a term outside the query counts for: only enough to order texts that the query leaves tied.
@@ -74,9 +77,22 @@ def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
 
 def _postings(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, ...]:
     """The term, text and count of each posting, sorted by term; then the length of each text."""
-    words = split_words(texts, PLAIN_TERMS)
-    keys, counts = tally(words.hashes() & ~_TEXT_MASK | words.owners().view(np.uint64))
-    return keys >> _TEXT_BITS, (keys & _TEXT_MASK).view(np.int64), counts, words.counts()
+    keys, lengths = _word_keys(texts)
+    keys, counts = tally(keys)
+    return keys >> _TEXT_BITS, (keys & _TEXT_MASK).view(np.int64), counts, lengths
+
+
+def _word_keys(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's term and text in one number, and the length of each text.
+
+    Splitting takes many times the size of the texts, so it is done for a few at a time.
+    """
+    keys, lengths = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for step in steps(pc.binary_length(texts).fill_null(0).to_numpy(), _BYTES_PER_STEP):
+        words = split_words(texts[step], PLAIN_TERMS)
+        keys.append(words.hashes() & ~_TEXT_MASK | (words.owners() + step.start).view(np.uint64))
+        lengths.append(words.counts())
+    return np.concatenate(keys), np.concatenate(lengths)
 
 
 def _slots(terms: np.ndarray) -> np.ndarray:
@@ -90,8 +106,8 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         having += np.bincount(_slots(terms), minlength=len(having))
         totals += (len(lengths), len(text_bytes(batch["text"])[0]), lengths.sum())
     if totals[0]:
-        counts = [part.tobytes() for part in (totals, *np.split(having, _BLOCKS))]
-        yield pa.record_batch({"block": range(_TOTALS, _BLOCKS), "counts": counts})
+        for block, counts in enumerate((totals, *np.split(having, _BLOCKS)), _TOTALS):
+            yield pa.record_batch({"block": [block], "counts": [counts.tobytes()]})
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,6 +151,7 @@ class ShardIndex:
         shared, sizes = np.repeat(sizes > 1, sizes), sizes[sizes > 1]
         owners = self._owners = postings.owners[shared]
         self._weights = postings.weights[shared]
+        del postings
         self._term_of = np.repeat(np.arange(len(sizes)), sizes)
         self._term_starts, self._term_sizes = offsets_of(sizes), sizes
         self._by_text = np.sort(owners << 32 | np.arange(len(owners))) & 2**32 - 1

@@ -26,8 +26,8 @@ from farelake.llm.runtime import (
     stored,
     stored_measured,
 )
-from farelake.llm.segments import Segment, SegmentScorer, found, steps
-from farelake.llm.words import list_array, offsets_of, run_bounds
+from farelake.llm.segments import Segment, SegmentScorer, found
+from farelake.llm.words import list_array, offsets_of, run_bounds, steps
 from farelake.session import session_settings
 from farelake.sources.scratch import release
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from farelake.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
 from farelake.llm.corpus import read_documents, whole_text
 from farelake.llm.neighbours import best_neighbours
-from farelake.llm.runtime import parts_needed, prepare_workers, stored, task_count
+from farelake.llm.runtime import parts_needed, prepare_workers, release_memory, stored, task_count
 from farelake.llm.tokens import encoder_for, read_tokenizer
-from farelake.llm.words import offsets_of, ranges, uint32_cells
+from farelake.llm.words import offsets_of, steps, uint32_cells
 from farelake.operators.graph import connected_components
 from farelake.operators.sizing import MEGABYTE, broadcast_if_small
 
@@ -33,6 +33,7 @@ SHARD_BYTES = 6 * MEGABYTE
 _ROW_BYTES = 256
 # The repeats of one row stay together only while they fill less than this share of a shard.
 _REPEAT_SHARE = 1 / 8
+_IDS_PER_BATCH = 2**17
 _PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint,"
     " offset bigint, ids binary"
@@ -71,14 +72,14 @@ def pack_documents(
         for part in _bounded(batches, 2 * shard_bytes):
             part = part.sort_by([("doc_id", "ascending"), ("text", "ascending")])
             ids, bounds = encoder_for(definition).encode(part["text"])
-            index = ShardIndex(part["text"], weights)
-            sizes = np.diff(bounds) + 1
-            scores_for = functools.partial(index.scores, query_terms=query_terms)
-            order = retrieval_order(sizes.tolist(), scores_for, window)
+            ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
+            release_memory()
+            order = _shard_order(part["text"], sizes, weights, query_terms, window)
             first_sequence = (part["shard"][0].as_py() << 32) + used
-            ids = np.insert(ids, bounds[1:], end_id)
-            yield _pieces(part["doc_id"], ids, sizes, order, window, first_sequence)
+            yield from _pieces(part["doc_id"], ids, sizes, order, window, first_sequence)
             used += parts_needed(len(ids), window)
+            del part, ids
+            release_memory()
 
     keyed = _with_keys(docs, int(_REPEAT_SHARE * shard_bytes))
     if shards > 1:
@@ -129,6 +130,18 @@ def retrieval_order(
     return np.array(order)
 
 
+def _shard_order(
+    texts: pa.ChunkedArray,
+    sizes: np.ndarray,
+    statistics: CorpusStatistics,
+    query_terms: int,
+    window: int,
+) -> np.ndarray:
+    """The `retrieval_order` of a shard's texts. Their index is gone before any id is laid out."""
+    scores_for = functools.partial(ShardIndex(texts, statistics).scores, query_terms=query_terms)
+    return retrieval_order(sizes.tolist(), scores_for, window)
+
+
 def _with_keys(docs: DataFrame, repeat_bytes: int) -> DataFrame:
     """Add a hash `key` to deal rows by. Repeats that weigh over `repeat_bytes` get one each.
 
@@ -205,13 +218,14 @@ def _pieces(
     order: np.ndarray,
     window: int,
     first_sequence: int,
-) -> pa.RecordBatch:
-    """Lay the texts end to end in the given order, and cut at every window."""
-    laid = ids[ranges(offsets_of(sizes)[order], sizes[order])]
+) -> Iterator[pa.RecordBatch]:
+    """Lay the texts end to end in the given order, cut at every window, and give small batches."""
+    bounds = offsets_of(sizes)
+    laid = np.concatenate([ids[bounds[text] : bounds[text + 1]] for text in order])
     starts = offsets_of(sizes[order])
     cuts = np.union1d(starts, np.arange(0, len(laid), window))
     places = np.searchsorted(starts, cuts[:-1], side="right") - 1
-    return pa.record_batch(
+    pieces = pa.record_batch(
         {
             "doc_id": doc_ids.take(order[places]).combine_chunks(),
             "start": cuts[:-1] - starts[places],
@@ -222,6 +236,7 @@ def _pieces(
             "ids": uint32_cells(laid, cuts),
         }
     )
+    return (pieces[step] for step in steps(np.diff(cuts), _IDS_PER_BATCH))
 
 
 def run_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from farelake.llm.words import offsets_of, ranges, run_bounds
+from farelake.llm.words import offsets_of, ranges, run_bounds, steps
 
 # The query, the text and the score of each of some pairs.
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -191,9 +191,3 @@ def found(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
     present = np.flatnonzero(places < len(ordered))
     present = present[ordered[places[present]] == wanted[present]]
     return present, places[present]
-
-
-def steps(costs: np.ndarray, limit: int) -> Iterator[slice]:
-    """Slices of the items. Without its last item, none costs more than the limit."""
-    cuts = run_bounds(offsets_of(costs)[:-1] // limit).tolist()
-    return itertools.starmap(slice, itertools.pairwise(cuts))

@@ -7,6 +7,7 @@ whole texts under any other kind of model, go through `tokenizers` itself.
 """
 
 import functools
+import itertools
 import json
 import os
 import re
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from farelake.llm.runtime import release_memory
 from farelake.llm.words import offsets_of, ranges, text_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -29,6 +31,7 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _PLAIN_PIECE = r"^ [\n -~\x{A1}-\x{24F}]*[!-~\x{A1}-\x{24F}]$"
 _PLAIN_PIECE_BYTES = 200
 _PIECES_AT_ONCE = 1000
+_COPIES_AT_ONCE = 2**15
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -55,20 +58,27 @@ class Encoder:
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids start and end. Null is empty."""
+        pieces, firsts = self._cut(texts)
+        release_memory()
+        ids, starts, sizes = self._encode_pieces(pieces.dictionary)
+        uses = pieces.indices.to_numpy()
+        bounds = offsets_of(sizes[uses])[firsts]
+        runs = np.array_split(uses, len(uses) // _COPIES_AT_ONCE + 1)
+        return np.concatenate([ids[ranges(starts[run], sizes[run])] for run in runs]), bounds
+
+    def _cut(self, texts: pa.Array | pa.ChunkedArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pieces of all texts, and where each text's pieces start and end."""
         data, offsets = text_bytes(texts)
         cuts = np.sort(np.append(offsets, _safe_cuts(data))) if self._quick else offsets
         pieces = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
-        ).dictionary_encode()
-        ids, starts, sizes = self._encode_pieces(pieces.dictionary)
-        uses = pieces.indices.to_numpy()
-        bounds = offsets_of(sizes[uses])[np.searchsorted(cuts, offsets)]
-        return ids[ranges(starts[uses], sizes[uses])], bounds
+        )
+        return pieces.dictionary_encode(), np.searchsorted(cuts, offsets)
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, and for each piece the start and number of its own among them."""
         plain = self._are_plain(pieces)
-        ids, ends = [np.empty(0, np.uint32)], []
+        ids, ends, counts = [np.empty(0, np.uint32)], [], []
         if plain.any():
             data, offsets = text_bytes(pieces.filter(plain))
             ids[0] = self._quick.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
@@ -77,8 +87,10 @@ class Encoder:
         for start in range(0, len(others), _PIECES_AT_ONCE):
             batch = others.slice(start, _PIECES_AT_ONCE).to_pylist()
             encoded = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            ids.extend(np.array(piece.ids, np.uint32) for piece in encoded)
-        bounds = np.concatenate([[0], ends, offsets_of(list(map(len, ids)))[2:]]).astype(np.int64)
+            own = [piece.ids for piece in encoded]
+            ids.append(np.fromiter(itertools.chain.from_iterable(own), np.uint32))
+            counts.extend(map(len, own))
+        bounds = np.concatenate([[0], ends, len(ids[0]) + offsets_of(counts)[1:]]).astype(np.int64)
         order = np.append(np.flatnonzero(plain), np.flatnonzero(~plain))
         starts, sizes = np.empty((2, len(pieces)), np.int64)
         starts[order], sizes[order] = bounds[:-1], np.diff(bounds)

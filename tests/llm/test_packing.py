@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -66,6 +67,27 @@ def test_counts_are_the_same_however_many_tasks_are_summed_at_once(spark, monkey
     assert (in_steps.documents, in_steps.mean_length) == (50, 3)
 
 
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_shard_is_encoded_and_indexed_in_a_few_times_its_size():
+    chance, words = random.Random(12), [f"w{n}x" for n in range(300)]
+    made = [" ".join(chance.choices(words, k=600)) for _ in range(1500)]
+    shard, encoder = pa.array(made), encoder_for(DEFINITION)
+    statistics = bm25.CorpusStatistics(np.ones(2**21, np.float32), 1500, shard.nbytes, 600)
+    assert peak_bytes(lambda: encoder.encode(shard)) < 8 * shard.nbytes
+    assert peak_bytes(lambda: bm25.ShardIndex(shard, statistics)) < 8 * shard.nbytes
+    assert encoded(encoder, made)[::50] == list(map(plain_ids, made[::50]))
+    owners = bm25.weighted_postings(shard, statistics).owners
+    assert np.bincount(owners).tolist() == [len(set(text.split())) for text in made]
+
+
 def by_sequence(pieces):
     sequences = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
