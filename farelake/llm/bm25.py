@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.llm.runtime import releasing_memory
 from farelake.llm.words import (
     PLAIN_TERMS,
     offsets_of,
@@ -16,7 +17,6 @@ from farelake.llm.words import (
     run_bounds,
     split_words,
     steps,
-    tally,
     text_bytes,
 )
 
@@ -32,6 +32,7 @@ _SLOT_BITS = 21
 _BLOCKS = 64
 _TOTALS = -1
 _BYTES_PER_STEP = 2**18
+_POSTINGS_PER_STEP = 2**15
 _TEXT_BITS = np.uint64(22)
 _TEXT_MASK = np.uint64(2**22 - 1)
 # What a term outside the query counts for: only enough to order texts that the query leaves tied.
@@ -61,14 +62,14 @@ class Postings(NamedTuple):
 
 def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
     """Count the terms of every `text`: within each task first, then by blocks of slots."""
-    schema = "block bigint, counts binary"
-    counted = docs.select("text").mapInArrow(_count_slots, schema)
+    schema = "block bigint, width bigint, counts binary"
+    counted = docs.select("text").mapInArrow(releasing_memory(_count_slots), schema)
     teams = counted.withColumn("team", F.floor(F.spark_partition_id() / TASKS_PER_SUM))
     blocks = teams.groupBy("block", "team").applyInArrow(_add_blocks, schema).groupBy("block")
     summed = blocks.applyInArrow(_add_blocks, schema).toArrow().sort_by("block")
-    counts = text_bytes(summed["counts"])[0].view(np.int64)
-    if not len(counts):
+    if not len(summed):
         return CorpusStatistics(np.zeros(2**_SLOT_BITS, np.float32), 0, 0, 1.0)
+    counts = np.concatenate([_block_counts(row) for row in summed.to_pylist()])
     documents, size, terms = counts[:3].tolist()
     having = np.minimum(counts[3:], documents)
     idf = np.log1p((documents - having + 0.5) / (having + 0.5))
@@ -78,23 +79,29 @@ def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
 def _postings(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, ...]:
     """The term, text and count of each posting, sorted by term; then the length of each text."""
     keys, lengths = _word_keys(texts)
-    keys, counts = tally(keys)
-    return keys >> _TEXT_BITS, (keys & _TEXT_MASK).view(np.int64), counts, lengths
+    keys.sort()
+    bounds = run_bounds(keys).astype(np.int32)
+    keys = keys[bounds[:-1]]
+    owners = (keys & _TEXT_MASK).astype(np.int32)
+    keys >>= _TEXT_BITS
+    return keys, owners, np.diff(bounds), lengths
 
 
 def _word_keys(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's term and text in one number, and the length of each text.
-
-    Splitting takes many times the size of the texts, so it is done for a few at a time.
-    """
+    """Each word's term and text in one number, and the length of each text."""
     keys, lengths = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for step in steps(pc.binary_length(texts).fill_null(0).to_numpy(), _BYTES_PER_STEP):
+    for step in _text_steps(texts):
         words = split_words(texts[step], PLAIN_TERMS)
         keys.append(words.hashes() & ~_TEXT_MASK | (words.owners() + step.start).view(np.uint64))
         lengths.append(words.counts())
     return np.concatenate(keys), np.concatenate(lengths)
 
 
+def _text_steps(texts: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
+    """A few texts at a time, since splitting them takes many times their size."""
+    return steps(pc.binary_length(texts).fill_null(0).to_numpy(), _BYTES_PER_STEP)
+
+
 def _slots(terms: np.ndarray) -> np.ndarray:
     return (terms >> np.uint64(64 - _SLOT_BITS) - _TEXT_BITS).view(np.int64)
 
@@ -102,27 +109,47 @@ def _slots(terms: np.ndarray) -> np.ndarray:
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     having, totals = np.zeros(2**_SLOT_BITS, np.int64), np.zeros(3, np.int64)
     for batch in batches:
-        terms, _, _, lengths = _postings(batch["text"])
-        having += np.bincount(_slots(terms), minlength=len(having))
-        totals += (len(lengths), len(text_bytes(batch["text"])[0]), lengths.sum())
+        for step in _text_steps(batch["text"]):
+            texts = batch["text"][step]
+            terms, _, _, lengths = _postings(texts)
+            np.add.at(having, _slots(terms), 1)
+            totals += (len(lengths), len(text_bytes(texts)[0]), lengths.sum())
     if totals[0]:
         for block, counts in enumerate((totals, *np.split(having, _BLOCKS)), _TOTALS):
-            yield pa.record_batch({"block": [block], "counts": [counts.tobytes()]})
+            yield _block_row(block, counts)
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = 0
     for batch in batches:
-        total += text_bytes(batch["counts"])[0].view(np.int64).reshape(len(batch), -1).sum(axis=0)
-    yield pa.record_batch({"block": batch["block"][:1], "counts": [total.tobytes()]})
+        total += sum(map(_block_counts, batch.to_pylist()))
+    yield _block_row(batch["block"][0].as_py(), total)
+
+
+def _block_row(block: int, counts: np.ndarray) -> pa.RecordBatch:
+    """The counts of a block, each in a `width` of as few bytes as the greatest needs."""
+    width = np.min_scalar_type(counts.max()).itemsize
+    content = counts.astype(f"<u{width}").tobytes()
+    return pa.record_batch({"block": [block], "width": [width], "counts": [content]})
+
+
+def _block_counts(row: dict) -> np.ndarray:
+    return np.frombuffer(row["counts"], f"<u{row['width']}").astype(np.int64)
 
 
 def weighted_postings(texts: pa.Array | pa.ChunkedArray, statistics: CorpusStatistics) -> Postings:
     """The postings of some texts of the corpus."""
     terms, owners, counts, lengths = _postings(texts)
     damping = K1 * (1 - B + B * lengths / statistics.mean_length)
-    saturated = counts * ((K1 + 1) * UNIT) / (counts + damping[owners])
-    return Postings(terms, owners, np.ceil(statistics.idf_of(terms) * saturated).astype(np.int64))
+    weights = np.empty(len(terms), np.int32)
+    for step in _posting_steps(terms):
+        saturated = counts[step] * ((K1 + 1) * UNIT) / (counts[step] + damping.take(owners[step]))
+        weights[step] = np.ceil(statistics.idf_of(terms[step]) * saturated)
+    return Postings(terms, owners, weights)
+
+
+def _posting_steps(terms: np.ndarray) -> Iterator[slice]:
+    return (slice(at, at + _POSTINGS_PER_STEP) for at in range(0, len(terms), _POSTINGS_PER_STEP))
 
 
 class QueryChoice:
@@ -130,10 +157,16 @@ class QueryChoice:
 
     def __init__(self, postings: Postings, texts: int, statistics: CorpusStatistics):
         between_one_and_two = np.log((statistics.documents + 1) / 2)
-        self.eligible = statistics.idf_of(postings.terms) < between_one_and_two
-        ranked = np.sort((postings.owners << 32 | postings.weights)[self.eligible])
+        self.eligible = np.empty(len(postings.terms), bool)
+        for step in _posting_steps(postings.terms):
+            self.eligible[step] = statistics.idf_of(postings.terms[step]) < between_one_and_two
+        ranked = np.left_shift(postings.owners[self.eligible], 32, dtype=np.int64)
+        ranked |= postings.weights[self.eligible]
+        ranked.sort()
         self._starts = np.searchsorted(ranked, np.arange(texts + 1) << 32)
-        self._weights = np.append(ranked & 2**32 - 1, 0)
+        # Narrowing keeps the low half of each number, which is its weight.
+        self._weights = np.zeros(len(ranked) + 1, np.int32)
+        self._weights[:-1] = ranked
 
     def least_weight(self, texts: np.ndarray | int, query_terms: int) -> np.ndarray:
         """The weight from which an `eligible` posting is in its text's query."""
@@ -149,12 +182,12 @@ class ShardIndex:
         sizes = np.diff(run_bounds(postings.terms))
         # A term that one text of the shard has leads to no other.
         shared, sizes = np.repeat(sizes > 1, sizes), sizes[sizes > 1]
-        owners = self._owners = postings.owners[shared]
+        owners = self._owners = postings.owners[shared].astype(np.min_scalar_type(len(texts)))
         self._weights = postings.weights[shared]
         del postings
-        self._term_of = np.repeat(np.arange(len(sizes)), sizes)
+        self._term_of = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         self._term_starts, self._term_sizes = offsets_of(sizes), sizes
-        self._by_text = np.sort(owners << 32 | np.arange(len(owners))) & 2**32 - 1
+        self._by_text = np.argsort(owners, kind="stable").astype(np.int32)
         self._text_starts = offsets_of(np.bincount(owners, minlength=len(texts)))
 
     def scores(self, seed: int, query_terms: int) -> np.ndarray:
@@ -164,12 +197,13 @@ class ShardIndex:
         heaviest ones order the texts that it leaves tied or doesn't reach.
         """
         own = self._by_text[self._text_starts[seed] : self._text_starts[seed + 1]]
+        weights = self._weights.take(own)
         if len(own) > query_terms:
-            weights = self._weights[own]
-            own = own[weights >= np.partition(weights, -query_terms)[-query_terms]]
-        terms = self._term_of[own]
-        hits = ranges(self._term_starts[terms], self._term_sizes[terms])
-        asked = self._weights[own] >= self._choice.least_weight(seed, query_terms)
-        shares = np.repeat(np.where(asked, 1, _SPARE_SHARE) / UNIT, self._term_sizes[terms])
-        weights = self._weights[hits] * shares
+            is_heavy = weights >= np.partition(weights, -query_terms)[-query_terms]
+            own, weights = own[is_heavy], weights[is_heavy]
+        terms = self._term_of.take(own)
+        sizes = self._term_sizes.take(terms)
+        hits = ranges(self._term_starts.take(terms), sizes)
+        asked = weights >= self._choice.least_weight(seed, query_terms)
+        weights = self._weights[hits] * np.repeat(np.where(asked, 1, _SPARE_SHARE) / UNIT, sizes)
         return np.bincount(self._owners[hits], weights, len(self._text_starts) - 1)

@@ -23,6 +23,7 @@ from farelake.llm.runtime import (
     parts_needed,
     prepare_workers,
     release_memory,
+    releasing_memory,
     stored,
     stored_measured,
 )
@@ -44,6 +45,7 @@ _CELL_BYTES = 100_000
 _INDEX_SCHEMA = (
     "segment array<binary>, asked bigint, queries array<struct<node: bigint, terms: array<bigint>>>"
 )
+_HIT_SCHEMA = "node bigint, neighbour bigint, score bigint"
 # Parquet would buffer a hundred rows when writing and thousands when reading, whatever their size.
 _LARGE_ROWS = {
     "parquet.page.size.row.check.min": "1",
@@ -61,7 +63,7 @@ def best_neighbours(texts: DataFrame, statistics: CorpusStatistics, query_terms:
     spark = texts.sparkSession
     prepare_workers(spark)
     shared = spark.sparkContext.broadcast(statistics)
-    build = functools.partial(_index, shared, query_terms, SEGMENT_POSTINGS)
+    build = releasing_memory(functools.partial(_index, shared, query_terms, SEGMENT_POSTINGS))
     with session_settings(spark, _LARGE_ROWS):
         index, measured = stored_measured(
             texts.select("node", "text").mapInArrow(build, _INDEX_SCHEMA),
@@ -100,14 +102,13 @@ def _lane_hits(index: DataFrame, asked: int | None, segments: int) -> DataFrame:
             "if(is_first, queries, null) as queries",
         )
     )
-    return pairs.mapInArrow(_best_hits, "node bigint, neighbour bigint, score bigint")
+    return pairs.mapInArrow(releasing_memory(_best_hits), _HIT_SCHEMA)
 
 
 def _index(
     statistics: Broadcast, query_terms: int, limit: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One row for each segment of about `limit` postings. No segment has a node twice."""
-    release_memory()
     nodes, parts, queries = np.empty(0, np.int64), [], []
     for batch in batches:
         own, rows = np.unique(batch["node"].to_numpy(), return_index=True)
@@ -116,8 +117,8 @@ def _index(
         if not len(postings.terms):
             continue
         queries.append(_queries(own[is_new], postings, statistics.value, query_terms))
-        owners = postings.owners.astype(np.int32) + len(nodes)
-        parts.append(Postings(postings.terms, owners, postings.weights.astype(np.int32)))
+        parts.append(postings._replace(owners=postings.owners + len(nodes)))
+        del postings
         nodes = np.append(nodes, own[is_new])
         if len(nodes) + sum(len(part.terms) for part in parts) >= limit:
             yield _index_row(nodes, parts, queries)
@@ -153,14 +154,17 @@ def _index_row(
 
 
 def _merged(nodes: np.ndarray, parts: list[Postings]) -> Segment:
+    """The parts as one segment. They are used up, so that nothing is held twice."""
     terms, owners, weights = zip(*parts, strict=True)
+    parts.clear()
+    owners = np.concatenate(owners).astype(np.min_scalar_type(len(nodes)))
+    weights = np.concatenate(weights)
     terms = np.concatenate(terms)
-    order = np.argsort(terms, kind="stable")
-    terms.sort()
+    order = np.argsort(terms, kind="stable").astype(np.int32)
+    terms = terms[order]
     bounds = run_bounds(terms)
-    owners = np.concatenate(owners).astype(np.min_scalar_type(len(nodes)))[order]
-    sizes = np.diff(bounds).astype(np.int32)
-    return Segment(nodes, terms[bounds[:-1]], sizes, owners, np.concatenate(weights)[order])
+    terms = terms[bounds[:-1]]
+    return Segment(nodes, terms, np.diff(bounds).astype(np.int32), owners[order], weights[order])
 
 
 class _QueryBlock(NamedTuple):
@@ -194,10 +198,11 @@ def _query_block(queries: pa.Table) -> pa.Table:
 
 
 def _best_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    release_memory()
     search = None
     for queries, segment in _gathered(batches):
-        search = search or _Search(_QueryBlock(*_unpacked(queries)))
+        if not search:
+            search = _Search(_QueryBlock(*_unpacked(queries)))
+            release_memory()
         search.visit(Segment(*_unpacked(segment)))
     if search:
         hits = {"node": search.block.nodes, "neighbour": search.neighbours, "score": search.scores}

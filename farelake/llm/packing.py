@@ -70,8 +70,8 @@ def pack_documents(
         definition, weights = shared.value
         used = 0
         for part in _bounded(batches, 2 * shard_bytes):
-            part = part.sort_by([("doc_id", "ascending"), ("text", "ascending")])
             ids, bounds = encoder_for(definition).encode(part["text"])
+            ids = ids.astype(np.min_scalar_type(ids.max(initial=end_id)))
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             release_memory()
             order = _shard_order(part["text"], sizes, weights, query_terms, window)
@@ -199,16 +199,23 @@ def _keyed_by_group(
 
 
 def _bounded(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
-    """A shard as one table, or as several if long texts or large groups have made it too large."""
+    """A shard as one sorted table, or several if long texts or large groups make it too large."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += batch.nbytes + _ROW_BYTES * len(batch)
         if size > limit:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
+            yield _sorted_table(held)
+            size = 0
     if held:
-        yield pa.Table.from_batches(held)
+        yield _sorted_table(held)
+
+
+def _sorted_table(batches: list[pa.RecordBatch]) -> pa.Table:
+    """The rows by id and text. The batches are used up, so that nothing is held twice."""
+    table = pa.Table.from_batches(batches)
+    batches.clear()
+    return table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
 def _pieces(

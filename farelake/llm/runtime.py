@@ -1,7 +1,9 @@
 """What the text operators need from a session: Python workers set up, and durable steps."""
 
 import ctypes
+import functools
 import sys
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -11,11 +13,14 @@ from farelake.session import session_settings
 from farelake.sources.scratch import materialize, materialize_measured
 from farelake.sources.shipping import ship_library
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 # The arrays made from a batch of text take about twenty times its size.
 BATCH_BYTES = 4 * 1024 * 1024
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_KEPT = []
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -36,6 +41,25 @@ def release_memory() -> None:
         trim(0)
 
 
+def kept_between_tasks(build: Callable) -> Callable:
+    """Let a worker keep the latest result of `build`, until it runs a task `releasing_memory`."""
+    _KEPT.append(functools.lru_cache(maxsize=1)(build))
+    return _KEPT[-1]
+
+
+def releasing_memory(task: Task) -> Task:
+    """The same task, which starts without what earlier ones kept and hands back what it took."""
+    return functools.partial(_run_releasing, task)
+
+
+def _run_releasing(task: Task, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for kept in _KEPT:
+        kept.cache_clear()
+    release_memory()
+    yield from task(batches)
+    release_memory()
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """The frame, written to the shared folder. Its shuffle files are released straight away.
 

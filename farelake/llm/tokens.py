@@ -6,7 +6,6 @@ Latin script go through `tiktoken` with the same vocabulary, in a single call. A
 whole texts under any other kind of model, go through `tokenizers` itself.
 """
 
-import functools
 import itertools
 import json
 import os
@@ -19,7 +18,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from farelake.llm.runtime import release_memory
+from farelake.llm.runtime import kept_between_tasks, release_memory
 from farelake.llm.words import offsets_of, ranges, text_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -107,7 +106,7 @@ class Encoder:
         return plain.to_numpy(zero_copy_only=False)
 
 
-@functools.lru_cache(maxsize=1)
+@kept_between_tasks
 def encoder_for(definition: str) -> Encoder:
     """An `Encoder` that a worker process builds once and keeps between tasks."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

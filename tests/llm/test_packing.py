@@ -4,6 +4,7 @@ import math
 import os
 import random
 import tracemalloc
+import weakref
 import zlib
 from collections import Counter, defaultdict
 
@@ -15,7 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from farelake.llm import bm25, neighbours, packing
+from farelake.llm import bm25, neighbours, packing, runtime
 from farelake.llm.tokens import Encoder, encoder_for, read_tokenizer
 from farelake.session import session_settings
 from tests.llm import texts
@@ -88,6 +89,28 @@ def test_a_shard_is_encoded_and_indexed_in_a_few_times_its_size():
     assert np.bincount(owners).tolist() == [len(set(text.split())) for text in made]
 
 
+def test_a_shard_of_many_distinct_words_is_indexed_in_a_few_times_its_size():
+    chance, words = random.Random(13), [f"w{n}x" for n in range(20_000)]
+    shard = pa.array([" ".join(chance.choices(words, k=400)) for _ in range(1500)])
+    statistics = bm25.CorpusStatistics(np.ones(2**21, np.float32), 1500, shard.nbytes, 400)
+    assert peak_bytes(lambda: bm25.ShardIndex(shard, statistics)) < 5 * shard.nbytes
+
+
+def test_term_counts_leave_a_task_in_few_bytes_and_add_up_beyond_them():
+    rows = list(bm25._count_slots([pa.record_batch({"text": ["word"] * 200})]))
+    assert sum(row.nbytes for row in rows) < 2**22
+    sums = [next(bm25._add_blocks([row, row])).to_pylist()[0] for row in rows[1:]]
+    assert sum(bm25._block_counts(row).sum() for row in sums) == 400
+
+
+def test_a_worker_holds_neither_the_encoder_nor_freed_memory_around_other_work(monkeypatch):
+    encoder, events = weakref.ref(encoder_for(DEFINITION)), []
+    monkeypatch.setattr(runtime, "release_memory", lambda: events.append("released"))
+    for batch in runtime.releasing_memory(iter)(["batch"]):
+        events.append((batch, encoder()))
+    assert events == ["released", ("batch", None), "released"]
+
+
 def by_sequence(pieces):
     sequences = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
