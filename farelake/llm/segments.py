@@ -1,7 +1,8 @@
 """Scoring many BM25 queries against one segment of an index, in bounded memory.
 
-The postings of a query's rare terms are added up. Terms that many of the segment's texts have are
-rows of a table instead, and are looked up only for texts that can still reach the best score.
+Weights are first added up in whole levels, rounded up, which take a byte each. Only the texts that
+can reach a query's best score by that sum are then scored exactly. A query with few postings visits
+just those. Any other gets a sum for every text, to which common terms add whole rows of a table.
 """
 
 import itertools
@@ -16,16 +17,15 @@ from farelake.llm.words import offsets_of, ranges, run_bounds, steps
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 # A term gets a row if this share of the texts has it and the table has room.
-_COMMON_SHARE = 1 / 32
-_TABLE_CELLS = 2**23
-# Weights are also kept rounded up to this many levels, so that a query's sum mostly fits a byte.
-_LEVELS = 10
-# Adding up whole rows is about this many times cheaper per cell than looking cells up.
-_CELLS_PER_LOOKUP = 64
+_COMMON_SHARE = 1 / 64
+_TABLE_CELLS = 2**24
+# A query uses the rows if it has this many postings per text.
+_BROAD_SHARE = 1 / 16
+# The levels of a row are so few that the sum of this many rows fits a byte.
+_ROWS_PER_BYTE = 4
 # These keep the arrays of one step within a processor's cache.
 _HITS_PER_STEP = 2**16
-_SUMS_PER_STEP = 2**17
-_CELLS_PER_STEP = 2**21
+_SUMS_PER_STEP = 2**19
 
 
 class Segment(NamedTuple):
@@ -38,18 +38,24 @@ class Segment(NamedTuple):
     weights: np.ndarray
 
 
-class _Queries(NamedTuple):
-    """Per query: the score to reach, its own text or -1, and its common terms' rows.
+class _Lists(NamedTuple):
+    """For each query, `counts` of the `values` from `firsts` on."""
+
+    values: np.ndarray
+    firsts: np.ndarray
+    counts: np.ndarray
+
+    def of(self, askers: np.ndarray) -> np.ndarray:
+        """The values of some queries, one list after the other."""
+        return self.values[ranges(self.firsts[askers], self.counts[askers])]
 
-    Those are `counts` of the `rows` from `firsts` on, and add at most `reach` to a score.
-    """
+
+class _Queries(NamedTuple):
+    """Per query: the score to reach, its own text or -1, and its terms that the segment has."""
 
     floors: np.ndarray
     selves: np.ndarray
-    rows: np.ndarray
-    firsts: np.ndarray
-    counts: np.ndarray
-    reach: np.ndarray
+    terms: _Lists
 
 
 class SegmentScorer:
@@ -58,131 +64,169 @@ class SegmentScorer:
     def __init__(self, segment: Segment):
         self._nodes, self._owners, self._weights = segment.nodes, segment.owners, segment.weights
         self._sizes, self._starts = segment.sizes, offsets_of(segment.sizes)
-        self._heaviest = np.append(np.maximum.reduceat(self._weights, self._starts[:-1]), 0)
+        self._heaviest = np.maximum.reduceat(self._weights, self._starts[:-1])
         self._by_node, width = np.argsort(self._nodes), len(self._nodes)
-        self._sums = np.zeros(max(_SUMS_PER_STEP, width), np.int64)
         common = np.flatnonzero(self._sizes >= _COMMON_SHARE * width)
         common = common[np.argsort(-self._sizes[common])[: _TABLE_CELLS // width]]
-        self._rows = np.full(len(self._heaviest), -1, np.int32)
+        self._rows = np.full(len(self._sizes), -1, np.int32)
         self._rows[common] = np.arange(len(common))
-        self._level = int(self._heaviest[common].max(initial=0)) // _LEVELS + 1
-        hits = ranges(self._starts[common], self._sizes[common])
-        cells = np.repeat(np.arange(len(common)) * width, self._sizes[common]) + self._owners[hits]
-        self._table = np.zeros(len(common) * width, np.int32)
-        self._table[cells] = weights = self._weights[hits]
-        self._rough = np.zeros((len(common), width), np.uint8)
-        self._rough.ravel()[cells] = -(-weights // self._level)
+        in_rows = int(self._heaviest[common].max(initial=0)) // (255 // _ROWS_PER_BYTE)
+        self._level = max(in_rows, int(self._heaviest.max()) // 255) + 1
+        # A posting's text and levels share a number, so that one access to memory gets both.
+        self._rough = self._owners.astype(np.int32) << 8 | -(-self._weights // self._level)
+        self._table = np.zeros((len(common), width), np.uint8)
+        for step in steps(self._sizes[common], _HITS_PER_STEP):
+            _, cells, levels = self._postings(common[step], np.arange(step.start, step.stop))
+            self._table.ravel()[cells] = levels
+        kind = np.min_scalar_type(len(self._sizes) * width)
+        self._keys = np.repeat(np.arange(len(self._sizes), dtype=kind) * width, self._sizes)
+        self._keys += self._owners
 
     def hits(
         self, nodes: np.ndarray, sizes: np.ndarray, terms: np.ndarray, floors: np.ndarray
     ) -> Iterator[Hits]:
         """Scored nodes, among them each query's best other ones if they reach its floor.
 
-        The query of each of the `nodes` has `sizes` of the `terms`, at least one, given by their
-        places in the segment. The caller may raise `floors` between the steps. Only scores that
-        are not a query's best can be too low.
+        The query of each of the `nodes` has `sizes` of the `terms`, given by their places in the
+        segment. The caller may raise `floors` between the steps, which saves work.
         """
-        most = self._heaviest.take(terms)
-        hopeful = np.add.reduceat(most, offsets_of(sizes)[:-1]) >= floors
-        kept = np.flatnonzero(np.repeat(hopeful, sizes) & (most > 0))
-        askers, terms = np.repeat(np.arange(len(nodes)), sizes)[kept], terms[kept]
-        rows = self._rows.take(terms)
-        common, rare = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
-        counts = np.bincount(askers[common], minlength=len(nodes))
-        reach = np.bincount(askers[common], most[kept[common]], len(nodes)).astype(np.int64)
-        selves = np.full(len(nodes), -1, np.int32)
+        kept = np.flatnonzero(terms < len(self._sizes))
+        terms, bounds = terms[kept].astype(np.intp), np.searchsorted(kept, offsets_of(sizes))
+        selves = np.full(len(nodes), -1)
         present, places = found(self._nodes[self._by_node], nodes)
         selves[present] = self._by_node[places]
-        queries = _Queries(floors, selves, rows[common], offsets_of(counts), counts, reach)
-        by_rare_terms = self._by_rare_terms(queries, askers[rare], terms[rare])
-        for hits in itertools.chain(by_rare_terms, self._by_common_terms(queries)):
-            yield self._completed(queries, *hits)
-
-    def _by_rare_terms(
-        self, queries: _Queries, askers: np.ndarray, terms: np.ndarray
-    ) -> Iterator[Hits]:
-        """The texts whose rare terms leave them a chance, with the sum of those terms."""
-        bounds, width = run_bounds(askers), len(self._nodes)
-        starts, sizes = self._starts.take(terms), self._sizes.take(terms)
-        askers, costs = askers[bounds[:-1]], np.diff(offsets_of(sizes)[bounds])
-        for step in steps(costs, _HITS_PER_STEP):
-            own, counts, cuts = askers[step], costs[step], offsets_of(costs[step])
-            entries = slice(bounds[step.start], bounds[step.stop])
-            hits = ranges(starts[entries], sizes[entries])
-            texts = self._owners.take(hits)
-            scores = self._summed(texts, self._weights.take(hits), cuts)
-            scores[texts == np.repeat(queries.selves[own], counts)] = 0
-            floors = np.maximum(queries.floors[own], np.maximum.reduceat(scores, cuts[:-1]))
-            good = np.flatnonzero(scores >= self._needed(queries, own, floors, texts, cuts))
-            pairs = np.repeat(own * width, np.diff(np.searchsorted(good, cuts))) + texts[good]
-            order = np.argsort(pairs)
-            once = order[run_bounds(pairs[order])[:-1]]
-            yield pairs[once] // width, texts[good[once]], scores[good[once]]
-
-    def _summed(self, texts: np.ndarray, weights: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        """For each weight, the sum of all that have its text and lie between the same cuts."""
-        width, sums, scores = len(self._nodes), self._sums, weights.astype(np.int64)
-        lines = len(sums) // width
-        cells = np.repeat(np.arange(len(cuts) - 1) % lines * width, np.diff(cuts))
-        cells += texts
-        for start, end in itertools.pairwise([*cuts[:-1:lines].tolist(), len(cells)]):
-            touched, own = cells[start:end], scores[start:end]
+        queries = _Queries(floors, selves, _Lists(terms, bounds, np.diff(bounds)))
+        hopeful = _totals(self._heaviest[terms], bounds) >= np.maximum(floors, 1)
+        costs = _totals(self._sizes[terms], bounds)
+        is_broad = costs >= _BROAD_SHARE * len(self._nodes)
+        narrow, broad = np.flatnonzero(hopeful & ~is_broad), np.flatnonzero(hopeful & is_broad)
+        for step in steps(costs[narrow], _HITS_PER_STEP):
+            yield self._by_postings(queries, narrow[step], costs[narrow[step]])
+        for askers, texts, ceilings in _joined(self._by_rows(queries, broad)):
+            # The likeliest text of each query goes first, since its score rules out most others.
+            cuts = run_bounds(askers)
+            is_top = ceilings == np.repeat(np.maximum.reduceat(ceilings, cuts[:-1]), np.diff(cuts))
+            for chosen in (is_top, ~is_top):
+                good = np.flatnonzero(chosen & (ceilings >= floors[askers]))
+                yield from self._scored(queries, askers[good], texts[good])
+
+    def _postings(self, terms: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The postings of some terms, their cells in each term's line of texts, their levels."""
+        starts = self._starts.take(terms)
+        sizes = self._starts[1:].take(terms) - starts
+        hits = ranges(starts, sizes)
+        rough = self._rough.take(hits)
+        cells = np.repeat(lines * len(self._nodes), sizes)
+        cells += rough >> 8
+        return hits, cells, rough.astype(np.uint8)
+
+    def _needed(self, queries: _Queries, askers: np.ndarray, tops: np.ndarray) -> np.ndarray:
+        """The levels that a best text must have. Rounding adds less than one level per term."""
+        least = np.maximum(tops.astype(np.int64) - queries.terms.counts[askers], 0) + 1
+        return np.maximum(least, -(-queries.floors[askers] // self._level))
+
+    def _by_postings(self, queries: _Queries, askers: np.ndarray, costs: np.ndarray) -> Hits:
+        """The hits of queries that have `costs` postings, few enough to add up one by one."""
+        width, counts, cuts = len(self._nodes), queries.terms.counts[askers], offsets_of(costs)
+        height = max(_SUMS_PER_STEP // width, 1)
+        lines = np.repeat(np.arange(len(askers)) % height, counts)
+        hits, cells, levels = self._postings(queries.terms.of(askers), lines)
+        rough = levels.astype(np.min_scalar_type(255 * counts.max()))
+        sums = np.zeros(height * width, rough.dtype)
+        for start, end in itertools.pairwise([*cuts[:-1:height].tolist(), len(cells)]):
+            touched, own = cells[start:end], rough[start:end]
             np.add.at(sums, touched, own)
-            own[:] = sums.take(touched)
+            own[:] = sums[touched]
             sums[touched] = 0
-        return scores
-
-    def _needed(
-        self,
-        queries: _Queries,
-        askers: np.ndarray,
-        floors: np.ndarray,
-        texts: np.ndarray,
-        cuts: np.ndarray,
-    ) -> np.ndarray:
-        """For the texts of each query, the least that rare terms must add to reach its floor."""
-        reach, counts = queries.reach[askers], np.diff(cuts)
-        needed = np.repeat(np.maximum(floors - reach, 1), counts)
-        is_loose = (3 * reach >= 2 * floors) & (counts * _CELLS_PER_LOOKUP >= len(self._nodes))
-        for line in np.flatnonzero(is_loose).tolist():
-            own, first = slice(cuts[line], cuts[line + 1]), queries.firsts[askers[line]]
-            rough = self._rough_sums(queries.rows[first : first + queries.counts[askers[line]]])
-            levels = rough.take(texts[own]).astype(np.int64)
-            needed[own] = np.maximum(floors[line] - self._level * levels, 1)
-        return needed
-
-    def _rough_sums(self, rows: np.ndarray) -> np.ndarray:
-        """Every text's sum of levels over some rows, or over each line of a matrix of rows."""
-        kind = np.min_scalar_type(rows.shape[-1] * _LEVELS)
-        return self._rough.take(rows, axis=0).sum(axis=-2, dtype=kind)
-
-    def _by_common_terms(self, queries: _Queries) -> Iterator[Hits]:
-        """The texts that may be best by common terms alone, judged by the rounded weights."""
-        width = len(self._nodes)
-        askers = np.flatnonzero(queries.reach >= np.maximum(queries.floors, 1))
-        for count in np.unique(queries.counts[askers]).tolist():
-            alike = askers[queries.counts[askers] == count]
-            rows = queries.rows[queries.firsts[alike, None] + np.arange(count)]
-            for step in steps(np.full(len(alike), count * width), _CELLS_PER_STEP):
-                own, rough = alike[step], self._rough_sums(rows[step])
-                inside = np.flatnonzero(queries.selves[own] >= 0)
-                rough[inside, queries.selves[own[inside]]] = 0
-                # Rounding adds less than one level per term.
-                least = np.maximum(rough.max(axis=1).astype(np.int64) - count, 0) + 1
-                needed = np.maximum(least, -(-queries.floors[own] // self._level))
-                good = np.flatnonzero(rough >= needed.astype(rough.dtype)[:, None])
-                yield own[good // width], good % width, np.zeros(len(good), np.int64)
-
-    def _completed(
-        self, queries: _Queries, askers: np.ndarray, texts: np.ndarray, scores: np.ndarray
-    ) -> Hits:
-        """The hits with the weights of the common terms added, and their texts named by node."""
-        counts = queries.counts[askers]
+        inside = np.flatnonzero(queries.selves[askers] >= 0)
+        own = ranges(cuts[inside], costs[inside])
+        selves = np.repeat(queries.selves[askers[inside]], costs[inside])
+        rough[own[self._owners[hits[own]] == selves]] = 0
+        needed = self._needed(queries, askers, np.maximum.reduceat(rough, cuts[:-1]))
+        good = np.flatnonzero(rough >= np.repeat(needed.astype(rough.dtype), costs))
+        pairs = askers[np.searchsorted(cuts, good, "right") - 1] * width + self._owners[hits[good]]
+        order = np.argsort(pairs)
+        bounds = run_bounds(pairs[order])
+        askers, texts = np.divmod(pairs[order[bounds[:-1]]], width)
+        return askers, self._nodes[texts], _totals(self._weights[hits[good[order]]], bounds)
+
+    def _by_rows(self, queries: _Queries, askers: np.ndarray) -> Iterator[Hits]:
+        """The texts that may be best for queries with many postings, and the most each scores."""
+        for own, sums in self._rough_sums(queries.terms, askers):
+            inside = np.flatnonzero(queries.selves[own] >= 0)
+            sums[inside, queries.selves[own[inside]]] = 0
+            tops = sums.max(axis=1)
+            needed = self._needed(queries, own, tops)
+            lines = np.flatnonzero(tops >= needed)
+            if len(lines):
+                sums = sums[lines]
+                good = np.flatnonzero(sums >= needed[lines, None].astype(sums.dtype))
+                places, texts = np.divmod(good, len(self._nodes))
+                yield own[lines[places]], texts, sums.ravel()[good].astype(np.int64) * self._level
+
+    def _rough_sums(
+        self, lists: _Lists, askers: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A few of the queries at a time, each with a line of every text's sum of levels."""
+        width, bounds = len(self._nodes), offsets_of(lists.counts[askers])
+        counts = _totals(self._rows[lists.of(askers)] >= 0, bounds)
+        order = np.argsort(counts, kind="stable")
+        askers, counts = askers[order], counts[order]
+        terms = lists.of(askers)
+        rows, rare_counts = self._rows[terms], lists.counts[askers] - counts
+        rows, rare = rows[rows >= 0], terms[rows < 0]
+        lines = np.repeat(np.arange(len(askers)), rare_counts)
+        row_cuts, rare_cuts = offsets_of(counts), offsets_of(rare_counts)
+        kind = np.min_scalar_type(255 * lists.counts[askers].max(initial=0))
+        cuts = run_bounds(counts, np.arange(len(askers)) * width // _SUMS_PER_STEP)
+        for start, end in itertools.pairwise(cuts.tolist()):
+            own = rows[row_cuts[start] : row_cuts[end]].reshape(end - start, counts[start])
+            parts = map(self._row_sums, np.split(own.T, range(0, own.shape[1], _ROWS_PER_BYTE)[1:]))
+            sums = next(parts).astype(kind)
+            for part in parts:
+                sums += part
+            entries = slice(rare_cuts[start], rare_cuts[end])
+            _, cells, levels = self._postings(rare[entries], lines[entries] - start)
+            np.add.at(sums.ravel(), cells, levels.astype(kind))
+            yield askers[start:end], sums
+
+    def _row_sums(self, rows: np.ndarray) -> np.ndarray:
+        """For each column of a few rows' numbers, the sum of those rows."""
+        if not len(rows):
+            return np.zeros((rows.shape[1], len(self._nodes)), np.uint8)
+        sums = self._table.take(rows[0], axis=0)
+        for own in rows[1:]:
+            sums += self._table.take(own, axis=0)
+        return sums
+
+    def _scored(self, queries: _Queries, askers: np.ndarray, texts: np.ndarray) -> Iterator[Hits]:
+        """The exact scores of some texts for their queries, with the texts named by node."""
+        counts = queries.terms.counts[askers]
         for step in steps(counts, _HITS_PER_STEP):
-            rows = queries.rows.take(ranges(queries.firsts[askers[step]], counts[step]))
-            cells = rows * len(self._nodes) + np.repeat(texts[step], counts[step])
-            scores[step] += np.diff(offsets_of(self._table.take(cells))[offsets_of(counts[step])])
-        return askers, self._nodes[texts], scores
+            keys = queries.terms.of(askers[step]) * len(self._nodes)
+            keys += np.repeat(texts[step], counts[step])
+            present, places = found(self._keys, keys.astype(self._keys.dtype))
+            weights = np.zeros(len(keys), np.int64)
+            weights[present] = self._weights[places]
+            yield askers[step], self._nodes[texts[step]], _totals(weights, offsets_of(counts[step]))
+
+
+def _totals(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of the values between each two bounds."""
+    return np.diff(offsets_of(values)[bounds])
+
+
+def _joined(parts: Iterator[Hits]) -> Iterator[Hits]:
+    """The same hits in fewer steps, of a bounded size."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size >= _HITS_PER_STEP:
+            yield tuple(map(np.concatenate, zip(*held, strict=True)))
+            held, size = [], 0
+    if size:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
 
 
 def found(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

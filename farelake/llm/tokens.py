@@ -1,11 +1,12 @@
 """Token ids for a batch of texts, as the `tokenizers` library gives them but much faster.
 
-A byte-level BPE model never joins a space to the visible character before it. So the texts are cut
-there, each distinct piece is encoded once, and the ids are copied to all its places. Pieces in
-Latin script go through `tiktoken` with the same vocabulary, in a single call. All other pieces, and
-whole texts under any other kind of model, go through `tokenizers` itself.
+A byte-level BPE model never joins a blank to the visible character before it, nor a full stop or a
+comma to a letter. So the texts are cut there, and only the distinct pieces that weren't met lately
+are encoded. Pieces in Latin script go through `tiktoken` with the same vocabulary, many in one
+call. All other pieces, and whole texts under any other kind of model, go through `tokenizers`.
 """
 
+import functools
 import itertools
 import json
 import os
@@ -18,19 +19,23 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from farelake.llm.runtime import kept_between_tasks, release_memory
-from farelake.llm.words import offsets_of, ranges, text_bytes
+from farelake.llm.runtime import kept_between_tasks
+from farelake.llm.words import LOW_BYTES, eight_bytes_at, mix, offsets_of, ranges, steps, text_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# How the byte-level pre-tokenizer splits text before merging.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A short piece that starts with a space, ends visibly and has only characters whose classes are
-# the same in every version of Unicode.
-_PLAIN_PIECE = r"^ [\n -~\x{A1}-\x{24F}]*[!-~\x{A1}-\x{24F}]$"
+# How the byte-level pre-tokenizer splits text before merging. It looks ahead to part the last blank
+# from a run, which is slow, so here a zero byte that nothing matches is put before that blank.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}\x00]+|\s+"""
+# A short piece that ends visibly and has only characters whose classes are the same in every
+# version of Unicode.
+_PLAIN_PIECE = r"^[\n -~\x{A1}-\x{24F}]*[!-~\x{A1}-\x{24F}]$"
 _PLAIN_PIECE_BYTES = 200
 _PIECES_AT_ONCE = 1000
-_COPIES_AT_ONCE = 2**15
+_BYTES_PER_STEP = 2**19
+_RECENT_PIECES = 2**19
+_RECENT_PIECE_BYTES = 15
+_RECENT_PIECE_IDS = 7
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -38,6 +43,40 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
 
 
+class _RecentPieces:
+    """The ids of short pieces, in a table of a fixed size. A slot goes to its latest piece."""
+
+    def __init__(self, greatest_id: int):
+        self._keys, kind = np.zeros(_RECENT_PIECES, "V16"), np.min_scalar_type(greatest_id)
+        # The last number of a row says how many of the others are ids.
+        self._rows = np.zeros((_RECENT_PIECES, _RECENT_PIECE_IDS + 1), kind)
+
+    def counts(self, keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """How many ids each piece has, or 0 if it isn't in the table."""
+        same = self._keys.take(slots).view(np.uint64) == keys.view(np.uint64)
+        return (self._rows[:, -1][slots] * (same[::2] & same[1::2])).astype(np.int64)
+
+    def ids(self, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """So many ids for each slot. Those for a piece that isn't in the table mean nothing."""
+        return self._rows.take(ranges(slots * self._rows.shape[1], counts), mode="clip")
+
+    def keep(
+        self,
+        keys: np.ndarray,
+        slots: np.ndarray,
+        ids: np.ndarray,
+        starts: np.ndarray,
+        counts: np.ndarray,
+    ) -> None:
+        """Enter distinct pieces, each with `counts` of the `ids` from `starts` on."""
+        self._keys[slots] = keys
+        same = self._keys.take(slots).view(np.uint64) == keys.view(np.uint64)
+        won = same[::2] & same[1::2]
+        rows = ids.take(starts[won, None] + np.arange(self._rows.shape[1]), mode="clip")
+        rows[:, -1] = counts[won]
+        self._rows[slots[won]] = rows
+
+
 class Encoder:
     """Encodes texts without special tokens added, by the tokenizer with this JSON definition."""
 
@@ -47,6 +86,8 @@ class Encoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._added = [token["content"] for token in settings["added_tokens"]]
+        self._marks = [ord(mark) for mark in " \n.," if mark not in "".join(self._added)]
+        self._recent = _RecentPieces(max(self._tokenizer.get_vocab().values()))
         self._quick = None
         if ranks := _merge_ranks(settings):
             self._quick = tiktoken.Encoding(
@@ -57,22 +98,34 @@ class Encoder:
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids start and end. Null is empty."""
-        pieces, firsts = self._cut(texts)
-        release_memory()
-        ids, starts, sizes = self._encode_pieces(pieces.dictionary)
+        ids, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for step in steps(pc.binary_length(texts).fill_null(0).to_numpy(), _BYTES_PER_STEP):
+            data, offsets = text_bytes(texts[step])
+            cuts = _safe_cuts(data, self._marks) if self._quick else offsets[:0]
+            places = np.searchsorted(cuts, offsets)
+            own, bounds = self._encode_between(data, np.insert(cuts, places, offsets))
+            ids.append(own)
+            sizes.append(np.diff(bounds[places + np.arange(len(places))]))
+        return np.concatenate(ids), offsets_of(np.concatenate(sizes))
+
+    def _encode_between(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces between the cuts, and where each piece's ids start and end."""
+        keys, slots = _piece_keys(data, cuts)
+        counts = self._recent.counts(keys, slots)
+        new = np.flatnonzero(counts == 0)
+        buffers = map(pa.py_buffer, (cuts, data))
+        pieces = pa.LargeStringArray.from_buffers(len(keys), *buffers).take(new).dictionary_encode()
+        fresh, starts, sizes = self._encode_pieces(pieces.dictionary)
         uses = pieces.indices.to_numpy()
-        bounds = offsets_of(sizes[uses])[firsts]
-        runs = np.array_split(uses, len(uses) // _COPIES_AT_ONCE + 1)
-        return np.concatenate([ids[ranges(starts[run], sizes[run])] for run in runs]), bounds
-
-    def _cut(self, texts: pa.Array | pa.ChunkedArray) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The pieces of all texts, and where each text's pieces start and end."""
-        data, offsets = text_bytes(texts)
-        cuts = np.sort(np.append(offsets, _safe_cuts(data))) if self._quick else offsets
-        pieces = pa.LargeStringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
-        )
-        return pieces.dictionary_encode(), np.searchsorted(cuts, offsets)
+        counts[new] = sizes[uses]
+        ids, bounds = self._recent.ids(slots, counts), offsets_of(counts)
+        ids[ranges(bounds[new], counts[new])] = fresh[ranges(starts[uses], counts[new])]
+        once = np.empty(len(sizes), np.int64)
+        once[uses] = new
+        short = cuts[once + 1] - cuts[once] <= _RECENT_PIECE_BYTES
+        once = once[short & (sizes <= _RECENT_PIECE_IDS) & (sizes > 0)]
+        self._recent.keep(keys[once], slots[once], ids, bounds[once], counts[once])
+        return ids, bounds
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, and for each piece the start and number of its own among them."""
@@ -80,7 +133,7 @@ class Encoder:
         ids, ends, counts = [np.empty(0, np.uint32)], [], []
         if plain.any():
             data, offsets = text_bytes(pieces.filter(plain))
-            ids[0] = self._quick.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
+            ids[0] = self._quick.encode_to_numpy(_parted(data, offsets), disallowed_special=())
             ends = np.searchsorted(offsets_of(self._token_bytes[ids[0]]), offsets[1:])
         others = pieces.filter(~plain)
         for start in range(0, len(others), _PIECES_AT_ONCE):
@@ -113,11 +166,31 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """The spaces that follow a visible ASCII character or a two-byte letter."""
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last, lead = data[spaces - 1], data[spaces - 2]
-    return spaces[(last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)]
+def _safe_cuts(data: np.ndarray, marks: list[int]) -> np.ndarray:
+    """The marks after an ASCII letter, and blank ones after visible ASCII or a two-byte letter."""
+    places = np.flatnonzero(functools.reduce(np.logical_or, (data[2:] == mark for mark in marks)))
+    lead, last, is_blank = data[places], data[1:][places], data[2:][places] <= ord(" ")
+    is_visible = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+    is_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    return places[is_letter | is_blank & is_visible] + 2
+
+
+def _piece_keys(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece's key and slot. The key is its size and first bytes, so all of a short piece."""
+    eights, starts = eight_bytes_at(np.append(data, np.zeros(9, np.uint8))), cuts[:-1]
+    sizes = np.minimum(np.diff(cuts), _RECENT_PIECE_BYTES + 1)
+    heads = eights[starts] & LOW_BYTES.take(sizes, mode="clip")
+    tails = (eights[8:][starts] & LOW_BYTES.take(sizes - 8, mode="clip")) << np.uint64(8)
+    tails |= sizes.view(np.uint64)
+    slots = mix(mix(tails) + heads).view(np.int64) & _RECENT_PIECES - 1
+    return np.column_stack([heads, tails]).view("V16").ravel(), slots
+
+
+def _parted(data: np.ndarray, offsets: np.ndarray) -> str:
+    """Plain pieces as one text, with a zero around each and before the last of several blanks."""
+    blank = data <= ord(" ")
+    lasts = np.flatnonzero(blank[:-2] & blank[1:-1] & ~blank[2:]) + 1
+    return np.insert(data, np.append(offsets, lasts), 0).tobytes().decode()
 
 
 def _merge_ranks(settings: dict) -> dict[bytes, int] | None:

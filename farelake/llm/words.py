@@ -18,7 +18,7 @@ PLAIN_TERMS = bytes.maketrans(_UPPER + _MARKS, _LOWER + b" " * len(_MARKS))
 
 # Odd multipliers of the SplitMix64 generator.
 _STEP, _FIRST, _SECOND = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
-_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
 
 
@@ -41,12 +41,12 @@ class Words(NamedTuple):
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, taking in eight bytes at a time."""
         eights, sizes = eight_bytes_at(self.data), self.ends - self.starts
-        heads = eights[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)]
+        heads = eights[self.starts] & LOW_BYTES[np.minimum(sizes, 8)]
         hashes = mix(heads + sizes.view(np.uint64) * _STEP)
         longer = np.flatnonzero(sizes > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
             left = sizes[longer] - done
-            following = eights[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
+            following = eights[self.starts[longer] + done] & LOW_BYTES[np.minimum(left, 8)]
             hashes[longer] = mix(hashes[longer] ^ following)
             longer = longer[left > 8]
         for word in longer:
@@ -128,7 +128,9 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where pieces of these sizes start when laid end to end, followed by the end."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    offsets = np.zeros(len(sizes) + 1, np.int64)
+    offsets[1:] = sizes
+    return offsets.cumsum(out=offsets)
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -16,7 +16,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from farelake.llm import bm25, neighbours, packing, runtime
+from farelake.llm import bm25, neighbours, packing, runtime, tokens
+from farelake.llm.segments import SegmentScorer
 from farelake.llm.tokens import Encoder, encoder_for, read_tokenizer
 from farelake.session import session_settings
 from tests.llm import texts
@@ -41,6 +42,24 @@ def test_encoding_by_pieces_gives_the_tokenizers_own_ids(batch):
     assert encoded(encoder_for(DEFINITION), batch) == list(map(plain_ids, batch))
 
 
+def test_words_met_lately_are_not_merged_again_whatever_mark_follows(monkeypatch):
+    encoder, merged = Encoder(DEFINITION), []
+    encoder.encode(pa.array(["The quick brown fox, the lazy dog."]))
+    merge = encoder._encode_pieces
+    monkeypatch.setattr(encoder, "_encode_pieces", lambda new: merged.extend(new) or merge(new))
+    text = "The lazy fox. the quick, brown dog barks"
+    assert encoded(encoder, [text]) == [plain_ids(text)]
+    assert [piece.as_py() for piece in merged] == [" barks"]
+
+
+def test_pieces_that_share_a_slot_or_their_first_bytes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "_RECENT_PIECES", 4)
+    monkeypatch.setattr(tokens, "_BYTES_PER_STEP", 100)
+    chance, parts = random.Random(14), [*"  \n\n.,'sZ1é×\0", " international", "<|endoftext|>"]
+    made = ["".join(chance.choices(parts, k=chance.randint(0, 20))) for _ in range(3000)]
+    assert encoded(Encoder(DEFINITION), made) == list(map(plain_ids, made))
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     definition = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     batch, tokenizer = ["One  Two three", "", "né 1"], Tokenizer.from_str(definition)
@@ -233,6 +252,23 @@ def test_rare_and_common_terms_add_up_exactly_over_many_segments(spark, monkeypa
         assert dict(neighbours.best_neighbours(docs, statistics, 24).collect()) == expected
 
 
+def test_a_query_of_common_terms_is_scored_exactly_against_few_texts():
+    chance, words = random.Random(15), [f"w{n}" for n in range(100)]
+    made = pa.array([" ".join(chance.choices(words, k=chance.randint(30, 90))) for _ in range(999)])
+    statistics = bm25.CorpusStatistics(np.ones(2**21, np.float32), 999, made.nbytes, 60)
+    postings, nodes = bm25.weighted_postings(made, statistics), np.arange(999)
+    weights = np.zeros((100, 999), np.int64)
+    weights[np.unique(postings.terms, return_inverse=True)[1], postings.owners] = postings.weights
+    terms = np.array([chance.sample(range(100), 24) for _ in nodes])
+    scorer = SegmentScorer(neighbours._merged(nodes, [postings]))
+    best, scored = np.zeros(999, np.int64), 0
+    for askers, _, scores in scorer.hits(nodes, np.full(999, 24), terms.ravel(), best):
+        np.maximum.at(best, askers, scores)
+        scored += len(askers)
+    assert best.tolist() == [np.delete(weights[terms[n]].sum(axis=0), n).max() for n in nodes]
+    assert scored < 20 * len(nodes)
+
+
 def test_large_segments_and_query_blocks_are_paired_in_small_rows(spark, monkeypatch):
     rows = [(n, " ".join(f"topic{n // 2}word{k}" for k in range(100))) for n in range(3000)]
     docs = texts.documents(spark, rows).withColumnRenamed("doc_id", "node").coalesce(1)
