@@ -1,5 +1,6 @@
 """A BM25 inverted index over one shard of a corpus, weighted by the statistics of all of it."""
 
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -10,15 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.runtime import releasing_memory
-from farelake.llm.words import (
-    PLAIN_TERMS,
-    offsets_of,
-    ranges,
-    run_bounds,
-    split_words,
-    steps,
-    text_bytes,
-)
+from farelake.llm.words import PLAIN_TERMS, Words, offsets_of, ranges, run_bounds, steps, text_bytes
 
 # The customary BM25 constants: how fast repeats saturate, and how much length counts.
 K1, B = 1.2, 0.75
@@ -26,6 +19,7 @@ K1, B = 1.2, 0.75
 TASKS_PER_SUM = 1024
 # Weights are whole multiples of one part in this many, so sums don't depend on their order.
 UNIT = 2**20
+COUNT_SCHEMA = "block bigint, width bigint, counts binary"
 
 # Document frequencies are kept per slot of a term's hash, so their size is fixed.
 _SLOT_BITS = 21
@@ -33,10 +27,12 @@ _BLOCKS = 64
 _TOTALS = -1
 _BYTES_PER_STEP = 2**18
 _POSTINGS_PER_STEP = 2**15
+_WEIGHT_BANDS = 32
 _TEXT_BITS = np.uint64(22)
 _TEXT_MASK = np.uint64(2**22 - 1)
 # What a term outside the query counts for: only enough to order texts that the query leaves tied.
 _SPARE_SHARE = 1e-10
+_SHARES = np.array([_SPARE_SHARE, 1]) / UNIT
 
 
 class CorpusStatistics(NamedTuple):
@@ -49,7 +45,7 @@ class CorpusStatistics(NamedTuple):
 
     def idf_of(self, terms: np.ndarray) -> np.ndarray:
         """The inverse document frequency of each term."""
-        return self.idf[_slots(terms)]
+        return self.idf.take(_slots(terms))
 
 
 class Postings(NamedTuple):
@@ -62,11 +58,15 @@ class Postings(NamedTuple):
 
 def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
     """Count the terms of every `text`: within each task first, then by blocks of slots."""
-    schema = "block bigint, width bigint, counts binary"
-    counted = docs.select("text").mapInArrow(releasing_memory(_count_slots), schema)
+    count = releasing_memory(_count_slots)
+    return summed_statistics(docs.select("text").mapInArrow(count, COUNT_SCHEMA))
+
+
+def summed_statistics(counted: DataFrame) -> CorpusStatistics:
+    """The statistics of a corpus, from the rows of the `SlotCounts` of all its parts."""
     teams = counted.withColumn("team", F.floor(F.spark_partition_id() / TASKS_PER_SUM))
-    blocks = teams.groupBy("block", "team").applyInArrow(_add_blocks, schema).groupBy("block")
-    summed = blocks.applyInArrow(_add_blocks, schema).toArrow().sort_by("block")
+    blocks = teams.groupBy("block", "team").applyInArrow(_add_blocks, COUNT_SCHEMA).groupBy("block")
+    summed = blocks.applyInArrow(_add_blocks, COUNT_SCHEMA).toArrow().sort_by("block")
     if not len(summed):
         return CorpusStatistics(np.zeros(2**_SLOT_BITS, np.float32), 0, 0, 1.0)
     counts = np.concatenate([_block_counts(row) for row in summed.to_pylist()])
@@ -82,7 +82,7 @@ def _postings(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, ...]:
     keys.sort()
     bounds = run_bounds(keys).astype(np.int32)
     keys = keys[bounds[:-1]]
-    owners = (keys & _TEXT_MASK).astype(np.int32)
+    owners = keys.astype(np.int32) & int(_TEXT_MASK)
     keys >>= _TEXT_BITS
     return keys, owners, np.diff(bounds), lengths
 
@@ -90,13 +90,26 @@ def _postings(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, ...]:
 def _word_keys(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's term and text in one number, and the length of each text."""
     keys, lengths = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    data, offsets = text_bytes(texts)
     for step in _text_steps(texts):
-        words = split_words(texts[step], PLAIN_TERMS)
-        keys.append(words.hashes() & ~_TEXT_MASK | (words.owners() + step.start).view(np.uint64))
+        words = _plain_words(data, offsets[step.start : step.stop + 1])
+        keys.append(words.hashes())
         lengths.append(words.counts())
+        keys[-1] &= ~_TEXT_MASK
+        keys[-1] |= np.arange(step.start, step.stop, dtype=np.uint64).repeat(lengths[-1])
     return np.concatenate(keys), np.concatenate(lengths)
 
 
+def _plain_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """The words by `PLAIN_TERMS`. With a blank around each text, one scan finds both their ends."""
+    parts = (data[start:end] for start, end in itertools.pairwise(offsets.tolist()))
+    spaced = np.frombuffer(b" ".join([b"", *parts, b""]).translate(PLAIN_TERMS), np.uint8)
+    is_blank = spaced == ord(" ")
+    edges = np.flatnonzero(is_blank[1:] != is_blank[:-1])
+    first = np.searchsorted(edges, offsets - offsets[0] + np.arange(len(offsets))) // 2
+    return Words(spaced[1:], edges[::2], edges[1::2], first)
+
+
 def _text_steps(texts: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
     """A few texts at a time, since splitting them takes many times their size."""
     return steps(pc.binary_length(texts).fill_null(0).to_numpy(), _BYTES_PER_STEP)
@@ -106,17 +119,33 @@ def _slots(terms: np.ndarray) -> np.ndarray:
     return (terms >> np.uint64(64 - _SLOT_BITS) - _TEXT_BITS).view(np.int64)
 
 
+class SlotCounts:
+    """How many of a task's texts have a term in each slot, and their number, bytes and words."""
+
+    def __init__(self):
+        self._having, self._totals = np.zeros(2**_SLOT_BITS, np.int64), np.zeros(3, np.int64)
+
+    def add(self, texts: pa.Array) -> tuple[Postings, np.ndarray]:
+        """Count some texts. Gives their postings, with counts for weights, and their lengths."""
+        terms, owners, counts, lengths = _postings(texts)
+        np.add.at(self._having, _slots(terms), 1)
+        self._totals += (len(lengths), len(text_bytes(texts)[0]), lengths.sum())
+        counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+        return Postings(terms, owners, counts), lengths
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        """The counts as rows of `COUNT_SCHEMA`, or none if there was no text."""
+        if self._totals[0]:
+            blocks = (self._totals, *np.split(self._having, _BLOCKS))
+            yield from itertools.starmap(_block_row, enumerate(blocks, _TOTALS))
+
+
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    having, totals = np.zeros(2**_SLOT_BITS, np.int64), np.zeros(3, np.int64)
+    counts = SlotCounts()
     for batch in batches:
         for step in _text_steps(batch["text"]):
-            texts = batch["text"][step]
-            terms, _, _, lengths = _postings(texts)
-            np.add.at(having, _slots(terms), 1)
-            totals += (len(lengths), len(text_bytes(texts)[0]), lengths.sum())
-    if totals[0]:
-        for block, counts in enumerate((totals, *np.split(having, _BLOCKS)), _TOTALS):
-            yield _block_row(block, counts)
+            counts.add(batch["text"][step])
+    yield from counts.rows()
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,14 +169,23 @@ def _block_counts(row: dict) -> np.ndarray:
 def weighted_postings(texts: pa.Array | pa.ChunkedArray, statistics: CorpusStatistics) -> Postings:
     """The postings of some texts of the corpus."""
     terms, owners, counts, lengths = _postings(texts)
-    damping = K1 * (1 - B + B * lengths / statistics.mean_length)
-    weights = np.empty(len(terms), np.int32)
-    for step in _posting_steps(terms):
-        saturated = counts[step] * ((K1 + 1) * UNIT) / (counts[step] + damping.take(owners[step]))
-        weights[step] = np.ceil(statistics.idf_of(terms[step]) * saturated)
+    idf = statistics.idf_of(terms)
+    weights = bm25_weights(idf, owners, counts, lengths, statistics.mean_length)
     return Postings(terms, owners, weights)
 
 
+def bm25_weights(
+    idf: np.ndarray, owners: np.ndarray, counts: np.ndarray, lengths: np.ndarray, mean_length: float
+) -> np.ndarray:
+    """The weight times `UNIT` of each posting, given the `lengths` of the texts that own them."""
+    damping = K1 * (1 - B + B * lengths / mean_length)
+    weights = np.empty(len(owners), np.int32)
+    for step in _posting_steps(owners):
+        saturated = counts[step] * ((K1 + 1) * UNIT) / (counts[step] + damping.take(owners[step]))
+        weights[step] = np.ceil(idf[step] * saturated)
+    return weights
+
+
 def _posting_steps(terms: np.ndarray) -> Iterator[slice]:
     return (slice(at, at + _POSTINGS_PER_STEP) for at in range(0, len(terms), _POSTINGS_PER_STEP))
 
@@ -160,17 +198,36 @@ class QueryChoice:
         self.eligible = np.empty(len(postings.terms), bool)
         for step in _posting_steps(postings.terms):
             self.eligible[step] = statistics.idf_of(postings.terms[step]) < between_one_and_two
-        ranked = np.left_shift(postings.owners[self.eligible], 32, dtype=np.int64)
-        ranked |= postings.weights[self.eligible]
-        ranked.sort()
-        self._starts = np.searchsorted(ranked, np.arange(texts + 1) << 32)
-        # Narrowing keeps the low half of each number, which is its weight.
-        self._weights = np.zeros(len(ranked) + 1, np.int32)
-        self._weights[:-1] = ranked
+        self._owners, self._weights, self._texts = postings.owners, postings.weights, texts
 
     def least_weight(self, texts: np.ndarray | int, query_terms: int) -> np.ndarray:
         """The weight from which an `eligible` posting is in its text's query."""
-        return self._weights[np.maximum(self._starts[texts], self._starts[texts + 1] - query_terms)]
+        weights = self._weights * self.eligible
+        return _weights_at_rank(self._owners, weights, self._texts, query_terms)[texts]
+
+
+def _weights_at_rank(owners: np.ndarray, weights: np.ndarray, texts: int, rank: int) -> np.ndarray:
+    """Each text's weight of this rank from the top, or 0 if it has fewer.
+
+    The weights are first counted in bands, so that only those of a text's top bands are sorted.
+    """
+    band = int(weights.max(initial=0)) // _WEIGHT_BANDS + 1
+    counts = np.zeros((texts, _WEIGHT_BANDS), np.int32)
+    for step in _posting_steps(owners):
+        cells = owners[step].astype(np.intp) * _WEIGHT_BANDS + weights[step] // band
+        np.add.at(counts.ravel(), cells, np.int32(1))
+    full_bands = (counts[:, ::-1].cumsum(axis=1, dtype=np.int32) >= rank).sum(axis=1)
+    floors, ranked = ((full_bands - 1) * band).astype(np.int32), [np.empty(0, np.int64)]
+    for step in _posting_steps(owners):
+        kept = step.start + np.flatnonzero(weights[step] >= floors.take(owners[step]))
+        ranked.append(owners.take(kept).astype(np.int64) << 32 | weights.take(kept))
+    ranked = np.concatenate(ranked)
+    ranked.sort()
+    bounds, found = np.searchsorted(ranked, np.arange(texts + 1) << 32), np.zeros(texts, np.int32)
+    has_rank = np.diff(bounds) >= rank
+    # Narrowing keeps the low half of each number, which is its weight.
+    found[has_rank] = np.append(ranked, 0)[bounds[1:][has_rank] - rank]
+    return found
 
 
 class ShardIndex:
@@ -179,16 +236,9 @@ class ShardIndex:
     def __init__(self, texts: pa.Array | pa.ChunkedArray, statistics: CorpusStatistics):
         postings = weighted_postings(texts, statistics)
         self._choice = QueryChoice(postings, len(texts), statistics)
-        sizes = np.diff(run_bounds(postings.terms))
-        # A term that one text of the shard has leads to no other.
-        shared, sizes = np.repeat(sizes > 1, sizes), sizes[sizes > 1]
-        owners = self._owners = postings.owners[shared].astype(np.min_scalar_type(len(texts)))
-        self._weights = postings.weights[shared]
-        del postings
-        self._term_of = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        self._term_starts, self._term_sizes = offsets_of(sizes), sizes
-        self._by_text = np.argsort(owners, kind="stable").astype(np.int32)
-        self._text_starts = offsets_of(np.bincount(owners, minlength=len(texts)))
+        self._owners, self._weights, self._texts = postings.owners, postings.weights, len(texts)
+        self._term_starts = run_bounds(postings.terms)
+        self._term_sizes, self._seed_terms = np.diff(self._term_starts), {}
 
     def scores(self, seed: int, query_terms: int) -> np.ndarray:
         """The BM25 score of every text, for a query of the seed text's most telling terms.
@@ -196,14 +246,25 @@ class ShardIndex:
         The query is the same in any shard. Where the shard lacks some of its terms, the seed's next
         heaviest ones order the texts that it leaves tied or doesn't reach.
         """
-        own = self._by_text[self._text_starts[seed] : self._text_starts[seed + 1]]
-        weights = self._weights.take(own)
-        if len(own) > query_terms:
-            is_heavy = weights >= np.partition(weights, -query_terms)[-query_terms]
-            own, weights = own[is_heavy], weights[is_heavy]
-        terms = self._term_of.take(own)
-        sizes = self._term_sizes.take(terms)
-        hits = ranges(self._term_starts.take(terms), sizes)
-        asked = weights >= self._choice.least_weight(seed, query_terms)
-        weights = self._weights[hits] * np.repeat(np.where(asked, 1, _SPARE_SHARE) / UNIT, sizes)
-        return np.bincount(self._owners[hits], weights, len(self._text_starts) - 1)
+        if query_terms not in self._seed_terms:
+            self._seed_terms[query_terms] = self._heaviest_terms(query_terms)
+        bounds, terms, asked = self._seed_terms[query_terms]
+        own = slice(bounds[seed], bounds[seed + 1])
+        sizes = self._term_sizes.take(terms[own])
+        hits = ranges(self._term_starts.take(terms[own]), sizes)
+        weights = self._weights.take(hits) * _SHARES.take(asked[own]).repeat(sizes)
+        return np.bincount(self._owners.take(hits), weights, self._texts)
+
+    def _heaviest_terms(self, query_terms: int) -> tuple[list[int], np.ndarray, np.ndarray]:
+        """Each text's bounds in the terms that it looks up as a seed, and which are its query's."""
+        sizes, weights = self._term_sizes, self._weights.copy()
+        # A term that one text of the shard has leads to no other.
+        weights[self._term_starts[:-1][sizes == 1]] = 0
+        least = np.maximum(_weights_at_rank(self._owners, weights, self._texts, query_terms), 1)
+        is_heavy = weights >= least[self._owners]
+        owners, weights = self._owners[is_heavy], weights[is_heavy]
+        asked = weights >= self._choice.least_weight(owners, query_terms)
+        terms = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[is_heavy]
+        bounds = offsets_of(np.bincount(owners, minlength=self._texts))
+        order = np.argsort(owners.astype(np.min_scalar_type(self._texts)), kind="stable")
+        return bounds.tolist(), terms[order], asked[order]

@@ -1,15 +1,17 @@
 """Each text's best BM25 neighbour in the whole corpus.
 
-One pass over the texts stores an inverted index, in segments of a bounded size, and the query of
-every distinct text. Spark pairs each bounded block of queries with every segment, and merges the
-best hits. The search is exact, so its work grows with the queries times the texts that share a term
-with them. A task holds one block and one segment at a time, and the driver neither. Both are paired
-in small cells: Spark copies a row at every step, into buffers that grow to twice the largest one.
+One pass over the texts counts their terms and stores an inverted index, in segments of a bounded
+size. The query of every distinct text is chosen from that index. Spark pairs each bounded block of
+queries with every segment, and merges the best hits. The search is exact, so its work grows with
+the queries times the texts that share a term with them. A task holds one block and one segment at a
+time, and neither is collected. Both are paired in small cells: Spark copies a row at every step,
+into buffers that grow to twice the largest one.
 """
 
 import functools
 import io
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +20,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.bm25 import CorpusStatistics, Postings, QueryChoice, weighted_postings
+from farelake.llm.bm25 import (
+    COUNT_SCHEMA,
+    CorpusStatistics,
+    Postings,
+    QueryChoice,
+    SlotCounts,
+    bm25_weights,
+    summed_statistics,
+)
 from farelake.llm.runtime import (
     parts_needed,
     prepare_workers,
@@ -27,8 +37,8 @@ from farelake.llm.runtime import (
     stored,
     stored_measured,
 )
-from farelake.llm.segments import Segment, SegmentScorer, found
-from farelake.llm.words import list_array, offsets_of, run_bounds, steps
+from farelake.llm.segments import BROAD_SHARE, QueriesByTerm, Segment, SegmentScorer, found
+from farelake.llm.words import offsets_of, run_bounds, steps, text_bytes, uint32_cells
 from farelake.session import session_settings
 from farelake.sources.scratch import release
 
@@ -42,9 +52,8 @@ LANE_SEGMENTS = 64
 
 _TERMS_PER_STEP = 2**18
 _CELL_BYTES = 100_000
-_INDEX_SCHEMA = (
-    "segment array<binary>, asked bigint, queries array<struct<node: bigint, terms: array<bigint>>>"
-)
+_INDEX_SCHEMA = f"segment array<binary>, counts array<struct<{COUNT_SCHEMA}>>"
+_QUERY_SCHEMA = "asked bigint, queries array<struct<node bigint, is_broad boolean, terms binary>>"
 _HIT_SCHEMA = "node bigint, neighbour bigint, score bigint"
 # Parquet would buffer a hundred rows when writing and thousands when reading, whatever their size.
 _LARGE_ROWS = {
@@ -60,39 +69,72 @@ def best_neighbours(texts: DataFrame, statistics: CorpusStatistics, query_terms:
     A `node` is a number that stands for a `text`. Equal scores go to the greater node. A text whose
     query no other text answers has no row.
     """
-    spark = texts.sparkSession
-    prepare_workers(spark)
-    shared = spark.sparkContext.broadcast(statistics)
-    build = releasing_memory(functools.partial(_index, shared, query_terms, SEGMENT_POSTINGS))
-    with session_settings(spark, _LARGE_ROWS):
-        index, measured = stored_measured(
-            texts.select("node", "text").mapInArrow(build, _INDEX_SCHEMA),
-            asked=F.sum("asked"),
-            segments=F.count("*"),
-        )
-        best = F.expr("max(struct(score, neighbour)).neighbour as neighbour")
-        links = stored(_lane_hits(index, **measured).groupBy("node").agg(best))
-    release(index)
-    shared.destroy()
-    return links
+    with indexed(texts) as index:
+        return index.best_neighbours(statistics, query_terms)
+
+
+class CorpusIndex:
+    """The stored segments and term counts of a corpus. Postings are weighted when they are read."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+
+    def statistics(self) -> CorpusStatistics:
+        """The `corpus_statistics` of the texts, copies included, without splitting them again."""
+        with session_settings(self._rows.sparkSession, _LARGE_ROWS):
+            return summed_statistics(self._rows.select(F.inline("counts")))
+
+    def best_neighbours(self, statistics: CorpusStatistics, query_terms: int) -> DataFrame:
+        """The `best_neighbours` of the texts."""
+        spark = self._rows.sparkSession
+        shared = spark.sparkContext.broadcast(statistics)
+        cells = self._rows.select(F.posexplode_outer("segment").alias("place", "segment"))
+        choose = releasing_memory(functools.partial(_query_rows, shared, query_terms))
+        with session_settings(spark, _LARGE_ROWS):
+            queries, measured = stored_measured(
+                cells.mapInArrow(choose, _QUERY_SCHEMA), asked=F.sum("asked"), segments=F.count("*")
+            )
+            best = F.expr("max(struct(score, neighbour)).neighbour as neighbour")
+            links = stored(_lane_hits(cells, queries, shared, **measured).groupBy("node").agg(best))
+        release(queries)
+        shared.destroy()
+        return links
+
+
+@contextmanager
+def indexed(texts: DataFrame) -> Iterator[CorpusIndex]:
+    """The index of each `node` and its `text`, stored for the length of the block."""
+    prepare_workers(texts.sparkSession)
+    build = releasing_memory(functools.partial(_index, SEGMENT_POSTINGS))
+    with session_settings(texts.sparkSession, _LARGE_ROWS):
+        rows = stored(texts.select("node", "text").mapInArrow(build, _INDEX_SCHEMA))
+    try:
+        yield CorpusIndex(rows)
+    finally:
+        release(rows)
+
+
+def _lane_hits(
+    cells: DataFrame, queries: DataFrame, statistics: Broadcast, asked: int | None, segments: int
+) -> DataFrame:
+    """Each query's best hit in each lane of segments. There are no more lanes than cores."""
 
+    def query_block(own: pa.Table) -> pa.Table:
+        return _query_block(own, statistics.value)
 
-def _lane_hits(index: DataFrame, asked: int | None, segments: int) -> DataFrame:
-    """Each query's best hit in each lane of segments. There are no more lanes than cores."""
-    cores = index.sparkSession.sparkContext.defaultParallelism
+    cores = cells.sparkSession.sparkContext.defaultParallelism
     count = parts_needed(asked, BLOCK_TERMS)
     lanes = min(cores, max(parts_needed(cores, count), parts_needed(segments, LANE_SEGMENTS)))
     blocks = (
-        index.select(F.inline("queries"))
+        queries.select(F.inline("queries"))
         .withColumn("block", F.pmod("node", F.lit(count)).cast("int"))
         .groupBy("block")
-        .applyInArrow(_query_block, "block int, part int, queries binary")
+        .applyInArrow(query_block, "block int, part int, queries binary")
         .repartitionById(count, "block")
     )
     # A task has a single block, whose cells reach Python beside the first cell of the lane.
     pairs = (
-        index.select(F.posexplode_outer("segment").alias("place", "segment"))
-        .coalesce(lanes)
+        cells.coalesce(lanes)
         .withColumn("is_first", F.monotonically_increasing_id() % 2**33 == 0)
         .join(blocks.hint("shuffle_replicate_nl"), F.expr("is_first or part = 0"))
         .selectExpr(
@@ -105,52 +147,82 @@ def _lane_hits(index: DataFrame, asked: int | None, segments: int) -> DataFrame:
     return pairs.mapInArrow(releasing_memory(_best_hits), _HIT_SCHEMA)
 
 
-def _index(
-    statistics: Broadcast, query_terms: int, limit: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One row for each segment of about `limit` postings. No segment has a node twice."""
-    nodes, parts, queries = np.empty(0, np.int64), [], []
+def _index(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each segment of about `limit` postings, and one with the counts of all texts.
+
+    No segment has a node twice. It has counts for weights, and is followed by its texts' lengths.
+    """
+    counts, parts = SlotCounts(), []
+    nodes = lengths = np.empty(0, np.int64)
     for batch in batches:
         own, rows = np.unique(batch["node"].to_numpy(), return_index=True)
         is_new = ~np.isin(own, nodes)
-        postings = weighted_postings(batch["text"].take(rows[is_new]), statistics.value)
+        counts.add(batch["text"].take(np.delete(np.arange(len(batch)), rows[is_new])))
+        postings, words = counts.add(batch["text"].take(rows[is_new]))
         if not len(postings.terms):
             continue
-        queries.append(_queries(own[is_new], postings, statistics.value, query_terms))
         parts.append(postings._replace(owners=postings.owners + len(nodes)))
         del postings
-        nodes = np.append(nodes, own[is_new])
+        nodes, lengths = np.append(nodes, own[is_new]), np.append(lengths, words)
         if len(nodes) + sum(len(part.terms) for part in parts) >= limit:
-            yield _index_row(nodes, parts, queries)
-            nodes, parts, queries = nodes[:0], [], []
+            yield _index_row(_packed([*_merged(nodes, parts), lengths]), [])
+            nodes, lengths, parts = nodes[:0], lengths[:0], []
     if parts:
-        yield _index_row(nodes, parts, queries)
+        yield _index_row(_packed([*_merged(nodes, parts), lengths]), [])
+    yield _index_row(_packed([]), [row.to_pylist()[0] for row in counts.rows()])
+
+
+def _index_row(cells: pa.Array, counts: list[dict]) -> pa.RecordBatch:
+    kind = pa.struct({"block": pa.int64(), "width": pa.int64(), "counts": pa.binary()})
+    segment = pa.ListArray.from_arrays([0, len(cells)], cells)
+    return pa.record_batch({"segment": segment, "counts": pa.array([counts], pa.list_(kind))})
+
+
+def _weighted(
+    counted: Segment, lengths: np.ndarray, idf: np.ndarray, mean_length: float
+) -> Segment:
+    """A stored segment with weights instead of counts, given the `idf` of each of its terms."""
+    idf = np.repeat(idf, counted.sizes)
+    weights = bm25_weights(idf, counted.owners, counted.weights, lengths, mean_length)
+    return counted._replace(weights=weights)
 
 
-def _queries(
-    nodes: np.ndarray, postings: Postings, statistics: CorpusStatistics, query_terms: int
-) -> pa.StructArray:
-    """Each `node` that has anything to ask for, with the `terms` of its query."""
+def _stored_segment(cells: _Cells) -> tuple[Segment, np.ndarray]:
+    *counted, lengths = _unpacked(cells)
+    return Segment(*counted), lengths
+
+
+def _query_rows(
+    shared: Broadcast, query_terms: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One row for each segment, with its texts' queries and how many nodes and terms they have."""
+    for _, cells in _gathered(batches):
+        statistics, (counted, lengths) = shared.value, _stored_segment(cells)
+        idf = statistics.idf_of(counted.terms)
+        segment = _weighted(counted, lengths, idf, statistics.mean_length)
+        own = _queries(segment, statistics, query_terms)
+        asked = len(own) + len(text_bytes(own.field("terms"))[0]) // 8
+        queries = pa.ListArray.from_arrays([0, len(own)], own)
+        yield pa.record_batch({"asked": [asked], "queries": queries})
+
+
+def _queries(segment: Segment, statistics: CorpusStatistics, query_terms: int) -> pa.StructArray:
+    """Each `node` that has anything to ask for, and whether its query `is_broad`.
+
+    The query's `terms` take eight bytes each, and the common ones come first.
+    """
+    nodes = segment.nodes
+    postings = Postings(np.repeat(segment.terms, segment.sizes), segment.owners, segment.weights)
     choice = QueryChoice(postings, len(nodes), statistics)
     least = choice.least_weight(np.arange(len(nodes)), query_terms)
-    asked = choice.eligible & (postings.weights >= least[postings.owners])
-    owners, terms = postings.owners[asked], postings.terms[asked].view(np.int64)
-    sizes = np.bincount(owners, minlength=len(nodes))
-    terms = list_array(offsets_of(sizes), terms[np.argsort(owners, kind="stable")])
-    return pa.StructArray.from_arrays([nodes, terms], ["node", "terms"]).filter(sizes > 0)
-
-
-def _index_row(
-    nodes: np.ndarray, parts: list[Postings], queries: list[pa.StructArray]
-) -> pa.RecordBatch:
-    own, cells = pa.concat_arrays(queries), _packed(_merged(nodes, parts))
-    return pa.record_batch(
-        {
-            "segment": pa.ListArray.from_arrays([0, len(cells)], cells),
-            "asked": [len(own) + len(own.field("terms").flatten())],
-            "queries": pa.ListArray.from_arrays([0, len(own)], own),
-        }
-    )
+    asked = np.flatnonzero(choice.eligible & (postings.weights >= least[postings.owners]))
+    owners, terms = postings.owners[asked], postings.terms[asked]
+    sizes, idf = np.bincount(owners, minlength=len(nodes)), statistics.idf_of(terms)
+    is_broad = np.bincount(owners, np.exp(-idf), len(nodes)) >= BROAD_SHARE
+    terms = terms[np.lexsort(((8 * idf).astype(np.uint16), owners))]
+    terms = uint32_cells(terms.astype("<u8").view("<u4"), 2 * offsets_of(sizes))
+    queries = pa.StructArray.from_arrays([nodes, is_broad, terms], ["node", "is_broad", "terms"])
+    return queries.filter(sizes > 0)
 
 
 def _merged(nodes: np.ndarray, parts: list[Postings]) -> Segment:
@@ -168,30 +240,38 @@ def _merged(nodes: np.ndarray, parts: list[Postings]) -> Segment:
 
 
 class _QueryBlock(NamedTuple):
-    """The query of each of the `nodes`: `sizes` of the `entries`, places in the sorted `terms`."""
+    """The query of each of the `nodes`: `sizes` of the `entries`, places in the sorted `terms`.
+
+    The `idf` of these terms and the corpus's `mean_length` are all it takes to weight a segment.
+    """
 
     nodes: np.ndarray
     sizes: np.ndarray
     entries: np.ndarray
     terms: np.ndarray
+    is_broad: np.ndarray
+    idf: np.ndarray
+    mean_length: float
 
 
-def _query_block(queries: pa.Table) -> pa.Table:
+def _query_block(queries: pa.Table, statistics: CorpusStatistics) -> pa.Table:
     is_first = np.zeros(len(queries), bool)
     is_first[np.unique(queries["node"].to_numpy(), return_index=True)[1]] = True
     sizes, terms, done = [], [], 0
     for chunk in queries["terms"].chunks:
-        own = chunk.filter(is_first[done : done + len(chunk)])
-        sizes.append(own.value_lengths().to_numpy())
-        distinct, entries = np.unique(own.flatten().to_numpy(), return_inverse=True)
-        terms.append((distinct.view(np.uint64), entries.astype(np.int32)))
+        data, offsets = text_bytes(chunk.filter(is_first[done : done + len(chunk)]))
+        sizes.append((np.diff(offsets) // 8).astype(np.int32))
+        distinct, entries = np.unique(data.view("<u8"), return_inverse=True)
+        terms.append((distinct, entries.astype(np.int32)))
         done += len(chunk)
     ordered = np.concatenate([distinct for distinct, _ in terms])
     ordered.sort()
     ordered = ordered[run_bounds(ordered)[:-1]]
     places = [np.searchsorted(ordered, distinct).astype(np.int32)[own] for distinct, own in terms]
-    nodes = queries["node"].to_numpy()[is_first]
-    cells = _packed(_QueryBlock(nodes, np.concatenate(sizes), np.concatenate(places), ordered))
+    nodes, is_broad = (queries[name].to_numpy()[is_first] for name in ("node", "is_broad"))
+    sizes, places = np.concatenate(sizes), np.concatenate(places)
+    weighting = statistics.idf_of(ordered), statistics.mean_length
+    cells = _packed(_QueryBlock(nodes, sizes, places, ordered, is_broad, *weighting))
     block, parts = pa.repeat(queries["block"][0], len(cells)), np.arange(len(cells), dtype=np.int32)
     rows = pa.table({"block": block, "part": parts, "queries": cells})
     return pa.Table.from_batches(rows.to_batches(max_chunksize=1))
@@ -203,9 +283,9 @@ def _best_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not search:
             search = _Search(_QueryBlock(*_unpacked(queries)))
             release_memory()
-        search.visit(Segment(*_unpacked(segment)))
+        search.visit(*_stored_segment(segment))
     if search:
-        hits = {"node": search.block.nodes, "neighbour": search.neighbours, "score": search.scores}
+        hits = {"node": search.nodes, "neighbour": search.neighbours, "score": search.scores}
         yield pa.record_batch(hits).filter(search.scores > 0)
 
 
@@ -219,7 +299,7 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Cells, _Cell
                     yield queries, segment
                     queries, segment = {}, {}
                 segment[row["place"]] = row["segment"]
-            if row["queries"]:
+            if row.get("queries"):
                 queries[row["part"]] = row["queries"]
     if segment:
         yield queries, segment
@@ -229,20 +309,32 @@ class _Search:
     """The best hit so far of each query of a block, which later segments have to reach."""
 
     def __init__(self, block: _QueryBlock):
-        self.block = block
+        self.nodes, self._terms = block.nodes, block.terms
+        self._idf, self._mean_length = block.idf, block.mean_length
         self.scores, self.neighbours = np.zeros((2, len(block.nodes)), np.int64)
-
-    def visit(self, segment: Segment) -> None:
-        """Put all queries to one more segment."""
-        block, scorer, bounds = self.block, SegmentScorer(segment), offsets_of(self.block.sizes)
-        places = np.full(len(block.terms), len(segment.terms), np.int32)
-        own, asked = found(block.terms, segment.terms)
+        self._broad, of_broad = np.flatnonzero(block.is_broad), block.is_broad.repeat(block.sizes)
+        self._sizes, self._entries = block.sizes[self._broad], block.entries[of_broad]
+        sizes = block.sizes * ~block.is_broad
+        self._narrow = QueriesByTerm(block.nodes, sizes, block.entries[~of_broad], len(block.terms))
+
+    def visit(self, counted: Segment, lengths: np.ndarray) -> None:
+        """Put all queries to one more stored segment. Terms that none asks for weigh nothing."""
+        own, asked = found(self._terms, counted.terms)
+        idf = np.zeros(len(counted.terms), self._idf.dtype)
+        idf[own] = self._idf.take(asked)
+        segment = _weighted(counted, lengths, idf, self._mean_length)
+        for hits in self._narrow.hits(segment, own, asked, self.scores):
+            self._keep_best(*hits)
+        scorer, bounds = SegmentScorer(segment), offsets_of(self._sizes)
+        places = np.full(len(self._terms), len(segment.terms), np.int32)
         places[asked] = own
-        for step in steps(block.sizes, _TERMS_PER_STEP):
-            terms = places.take(block.entries[bounds[step.start] : bounds[step.stop]])
-            hits = scorer.hits(block.nodes[step], block.sizes[step], terms, self.scores[step])
-            for askers, nodes, scores in hits:
-                self._keep_best(askers + step.start, nodes, scores)
+        for step in steps(self._sizes, _TERMS_PER_STEP):
+            terms = places.take(self._entries[bounds[step.start] : bounds[step.stop]])
+            broad = self._broad[step]
+            floors = self.scores[broad]
+            for askers, *hits in scorer.hits(self.nodes[broad], self._sizes[step], terms, floors):
+                self._keep_best(broad[askers], *hits)
+                floors[askers] = self.scores[broad[askers]]
 
     def _keep_best(self, askers: np.ndarray, nodes: np.ndarray, scores: np.ndarray) -> None:
         self.neighbours[askers[scores > self.scores[askers]]] = np.iinfo(np.int64).min

@@ -15,14 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
+from farelake.llm.bm25 import CorpusStatistics, ShardIndex
 from farelake.llm.corpus import read_documents, whole_text
-from farelake.llm.neighbours import best_neighbours
+from farelake.llm.neighbours import indexed
 from farelake.llm.runtime import parts_needed, prepare_workers, release_memory, stored, task_count
 from farelake.llm.tokens import encoder_for, read_tokenizer
 from farelake.llm.words import offsets_of, steps, uint32_cells
 from farelake.operators.graph import connected_components
 from farelake.operators.sizing import MEGABYTE, broadcast_if_small
+from farelake.sources.scratch import release
 
 WINDOW_TOKENS = 2048
 END_OF_TEXT_ID = 1
@@ -33,6 +34,8 @@ SHARD_BYTES = 6 * MEGABYTE
 _ROW_BYTES = 256
 # The repeats of one row stay together only while they fill less than this share of a shard.
 _REPEAT_SHARE = 1 / 8
+# Most chains of best neighbours run into a loop within this many links.
+_LINKS_FOLLOWED = 8
 _IDS_PER_BATCH = 2**17
 _PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint,"
@@ -62,16 +65,27 @@ def pack_documents(
     spark = docs.sparkSession
     prepare_workers(spark)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
-    statistics = corpus_statistics(docs)
-    shards = parts_needed(statistics.text_bytes + _ROW_BYTES * statistics.documents, shard_bytes)
-    shared = spark.sparkContext.broadcast((read_tokenizer(tokenizer_path), statistics))
+    definition = read_tokenizer(tokenizer_path)
+    row_bytes = (F.octet_length("text") + _ROW_BYTES).alias("weight")
+    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    weighed = stored(_with_nodes(keyed).select("key", "node", row_bytes))
+    keyed = _repeats_spread(keyed, weighed, int(_REPEAT_SHARE * shard_bytes))
+    with indexed(_with_nodes(docs)) as index:
+        statistics = index.statistics()
+        weight = statistics.text_bytes + _ROW_BYTES * statistics.documents
+        shards = parts_needed(weight, shard_bytes)
+        if shards > 1:
+            links = index.best_neighbours(statistics, query_terms)
+            keyed = _keyed_by_group(_with_nodes(keyed), weighed, links, shard_bytes)
+    release(weighed)
+    shared = spark.sparkContext.broadcast((definition, statistics))
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, weights = shared.value
         used = 0
         for part in _bounded(batches, 2 * shard_bytes):
             ids, bounds = encoder_for(definition).encode(part["text"])
-            ids = ids.astype(np.min_scalar_type(ids.max(initial=end_id)))
+            ids = ids.astype(np.min_scalar_type(ids.max(initial=end_id)), copy=False)
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             release_memory()
             order = _shard_order(part["text"], sizes, weights, query_terms, window)
@@ -81,9 +95,6 @@ def pack_documents(
             del part, ids
             release_memory()
 
-    keyed = _with_keys(docs, int(_REPEAT_SHARE * shard_bytes))
-    if shards > 1:
-        keyed = _keyed_by_group(keyed, statistics, query_terms, shard_bytes)
     return (
         keyed.withColumn("shard", F.pmod("key", F.lit(shards)))
         .repartition(task_count(spark), "shard")
@@ -142,15 +153,13 @@ def _shard_order(
     return retrieval_order(sizes.tolist(), scores_for, window)
 
 
-def _with_keys(docs: DataFrame, repeat_bytes: int) -> DataFrame:
-    """Add a hash `key` to deal rows by. Repeats that weigh over `repeat_bytes` get one each.
+def _repeats_spread(keyed: DataFrame, weighed: DataFrame, repeat_bytes: int) -> DataFrame:
+    """The rows to deal by `key`. Repeats that have `weighed` over `repeat_bytes` get one each.
 
     Nothing tells equal rows apart in a way that a retried task would repeat, so they are counted
     and made anew with numbers. That takes two steps, lest a single task make all copies of a row.
     """
-    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    weight = F.octet_length("text") + _ROW_BYTES
-    repeats = keyed.groupBy("key").agg((F.sum(weight) - F.max(weight)).alias("weight"))
+    repeats = weighed.groupBy("key").agg((F.sum("weight") - F.max("weight")).alias("weight"))
     heavy = stored(repeats.where(F.col("weight") > repeat_bytes).select("key"))
     if heavy.isEmpty():
         return keyed
@@ -161,43 +170,57 @@ def _with_keys(docs: DataFrame, repeat_bytes: int) -> DataFrame:
         .agg(F.count("*").alias("copies"))
         .withColumn("step", F.ceil(F.sqrt("copies")))
         .withColumn("first", F.expr("explode(sequence(1L, copies, step))"))
-        .repartition(task_count(docs.sparkSession), "key", "first")
+        .repartition(task_count(keyed.sparkSession), "key", "first")
         .withColumn("copy", F.expr("explode(sequence(first, least(first + step - 1, copies)))"))
         .select("doc_id", "text", F.xxhash64("key", "copy").alias("key"))
     )
     return keyed.join(heavy, "key", "anti").unionByName(numbered)
 
 
+def _with_nodes(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("node", F.xxhash64("text"))
+
+
 def _keyed_by_group(
-    keyed: DataFrame, statistics: CorpusStatistics, query_terms: int, shard_bytes: int
+    rows: DataFrame, weighed: DataFrame, links: DataFrame, shard_bytes: int
 ) -> DataFrame:
     """Give one `key` to all rows that a chain of best neighbours connects.
 
     A group that outweighs a shard gets a run of keys instead, over which its rows are spread.
     """
-    rows = keyed.withColumn("node", F.xxhash64("text"))
-    links = best_neighbours(rows, statistics, query_terms)
-    ends = "explode(array(node, neighbour))"
-    edges = links.selectExpr("*", f"{ends} as src").selectExpr("src", f"{ends} as dst").distinct()
-    members = stored(
-        rows.groupBy("node")
-        .agg(F.sum(F.octet_length("text") + _ROW_BYTES).alias("weight"))
-        .join(broadcast_if_small(connected_components(edges)), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    heavy = stored(
-        members.groupBy("component")
-        .agg(F.sum("weight").alias("weight"))
-        .where(F.col("weight") > shard_bytes)
-        .select("component", F.ceil(F.col("weight") / (_REPEAT_SHARE * shard_bytes)).alias("parts"))
-    )
+    weights = weighed.groupBy("node").agg(F.sum("weight").alias("weight"))
+    members = stored(_with_components(weights, links))
+    weight = F.sum("weight")
+    parts = F.when(weight > shard_bytes, F.ceil(weight / (_REPEAT_SHARE * shard_bytes)))
     # Halved, so that adding a part's number can't overflow.
-    first = F.shiftright(F.xxhash64("component"), 1)
-    key = first + F.pmod("key", F.coalesce("parts", F.lit(1)))
-    groups = stored(members.drop("weight").join(broadcast_if_small(heavy), "component", "left"))
+    first = F.shiftright(F.xxhash64(F.min("node")), 1)
+    runs = stored(members.groupBy("component").agg(first.alias("first"), parts.alias("parts")))
+    groups = members.join(broadcast_if_small(runs), "component")
+    groups = stored(groups.select("node", "first", "parts"))
+    key = F.col("first") + F.pmod("key", F.coalesce("parts", F.lit(1)))
     return rows.join(broadcast_if_small(groups), "node").select("doc_id", "text", key.alias("key"))
 
 
+def _with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to each `node` a `component`, which it shares with all that the `links` connect it to.
+
+    A node has one link at most, so chains merge and never part. Each node is first moved some way
+    along its chain, and only the few nodes that are reached have to be connected in passes.
+    """
+    onward = broadcast_if_small(links.toDF("reached", "neighbour"))
+    moved = nodes.withColumn("reached", F.col("node"))
+    for _ in range(_LINKS_FOLLOWED):
+        reached = F.coalesce("neighbour", "reached").alias("reached")
+        moved = moved.join(onward, "reached", "left").select(*nodes.columns, reached)
+    moved = stored(moved)
+    remaining = moved.select("reached").distinct().join(onward, "reached")
+    ends = "explode(array(reached, neighbour))"
+    edges = remaining.selectExpr("*", f"{ends} as src").selectExpr("src", f"{ends} as dst")
+    components = connected_components(edges.distinct()).withColumnRenamed("node", "reached")
+    labelled = moved.join(broadcast_if_small(components), "reached", "left")
+    return labelled.select(*nodes.columns, F.coalesce("component", "reached").alias("component"))
+
+
 def _bounded(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
     """A shard as one sorted table, or several if long texts or large groups make it too large."""
     held, size = [], 0
@@ -227,8 +250,8 @@ def _pieces(
     first_sequence: int,
 ) -> Iterator[pa.RecordBatch]:
     """Lay the texts end to end in the given order, cut at every window, and give small batches."""
-    bounds = offsets_of(sizes)
-    laid = np.concatenate([ids[bounds[text] : bounds[text + 1]] for text in order])
+    bounds = offsets_of(sizes).tolist()
+    laid = np.concatenate([ids[bounds[text] : bounds[text + 1]] for text in order.tolist()])
     starts = offsets_of(sizes[order])
     cuts = np.union1d(starts, np.arange(0, len(laid), window))
     places = np.searchsorted(starts, cuts[:-1], side="right") - 1

@@ -1,8 +1,10 @@
 """Scoring many BM25 queries against one segment of an index, in bounded memory.
 
-Weights are first added up in whole levels, rounded up, which take a byte each. Only the texts that
-can reach a query's best score by that sum are then scored exactly. A query with few postings visits
-just those. Any other gets a sum for every text, to which common terms add whole rows of a table.
+Queries with few postings are listed by term, so that a text meets only those that ask for one of
+its terms. Any other query gets a sum for every text, to which common terms add whole rows of a
+table; its commonest terms are looked up only where they could still matter. That sum counts whole
+levels, rounded up, which take a byte each. Only the texts that can reach a query's best score by it
+are then scored exactly.
 """
 
 import itertools
@@ -16,13 +18,18 @@ from farelake.llm.words import offsets_of, ranges, run_bounds, steps
 # The query, the text and the score of each of some pairs.
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+# A query is worth a sum for every text if it has this many postings per text.
+BROAD_SHARE = 1 / 16
+
 # A term gets a row if this share of the texts has it and the table has room.
 _COMMON_SHARE = 1 / 64
 _TABLE_CELLS = 2**24
-# A query uses the rows if it has this many postings per text.
-_BROAD_SHARE = 1 / 16
+# Rows that together give less than this share of a query's floor are read only for likely texts.
+_DEFERRED_SHARE = 1 / 2
 # The levels of a row are so few that the sum of this many rows fits a byte.
 _ROWS_PER_BYTE = 4
+# A line of sums is searched in stripes of this many texts, by the greatest sum of each.
+_STRIPE_TEXTS = 8
 # These keep the arrays of one step within a processor's cache.
 _HITS_PER_STEP = 2**16
 _SUMS_PER_STEP = 2**19
@@ -47,7 +54,7 @@ class _Lists(NamedTuple):
 
     def of(self, askers: np.ndarray) -> np.ndarray:
         """The values of some queries, one list after the other."""
-        return self.values[ranges(self.firsts[askers], self.counts[askers])]
+        return self.values.take(ranges(self.firsts[askers], self.counts[askers]))
 
 
 class _Queries(NamedTuple):
@@ -58,14 +65,86 @@ class _Queries(NamedTuple):
     terms: _Lists
 
 
+class QueriesByTerm:
+    """Queries with few postings. A segment costs them nothing for the terms that it lacks."""
+
+    def __init__(self, nodes: np.ndarray, sizes: np.ndarray, terms: np.ndarray, term_count: int):
+        """The query of each of the `nodes` has `sizes` of the `terms`, numbered from 0."""
+        self._nodes = nodes
+        self._starts = offsets_of(np.bincount(terms, minlength=term_count)).astype(np.int32)
+        askers = np.left_shift(terms, 32, dtype=np.int64)
+        askers |= np.repeat(np.arange(len(nodes), dtype=np.int32), sizes)
+        askers.sort()
+        # Narrowing keeps the low half of each number, which is its query.
+        self._askers = askers.astype(np.int32)
+
+    def hits(
+        self, segment: Segment, places: np.ndarray, terms: np.ndarray, floors: np.ndarray
+    ) -> Iterator[Hits]:
+        """Scored nodes, among them each query's best other ones if they reach its floor.
+
+        The segment has the `terms` at `places`. A pair may come again with a part of its score. The
+        caller may raise `floors` between the steps, which saves work.
+        """
+        starts = self._starts.take(terms)
+        counts = self._starts[1:].take(terms) - starts
+        asked = np.flatnonzero(counts)
+        spans = np.column_stack([starts.take(asked), counts.take(asked)])
+        spans, weights, bounds = _by_text(segment, places[asked], spans)
+        starts, counts = spans.T
+        costs, rough_floors = _totals(counts, bounds), _rough(floors)
+        latest = np.empty(len(self._nodes), np.int32)
+        for step in steps(costs, _HITS_PER_STEP):
+            own, cuts = slice(bounds[step.start], bounds[step.stop]), offsets_of(costs[step])
+            sizes = counts[own].astype(np.intp)
+            askers = self._askers.take(ranges(starts[own], sizes), mode="wrap").astype(np.intp)
+            scores = np.repeat(weights[own].astype(np.int64), sizes)
+            _pool(scores, askers, cuts, latest)
+            good = np.flatnonzero(scores >= rough_floors.take(askers, mode="wrap"))
+            askers, scores = askers[good], scores[good]
+            nodes = np.repeat(segment.nodes[step], np.diff(np.searchsorted(good, cuts)))
+            is_other = nodes != self._nodes[askers]
+            yield askers[is_other], nodes[is_other], scores[is_other]
+            rough_floors[askers] = _rough(floors[askers])
+
+
+def _pool(scores: np.ndarray, askers: np.ndarray, cuts: np.ndarray, latest: np.ndarray) -> None:
+    """Between each two cuts, add all scores of a query onto the one that `latest` is left with."""
+    numbers = np.arange(len(askers), dtype=latest.dtype)
+    takers = np.empty_like(numbers)
+    for start, end in itertools.pairwise(cuts.tolist()):
+        touched = askers[start:end]
+        latest[touched] = numbers[start:end]
+        latest.take(touched, out=takers[start:end], mode="wrap")
+    givers = np.flatnonzero(takers != numbers)
+    np.add.at(scores, takers.take(givers), scores.take(givers))
+
+
+def _rough(floors: np.ndarray) -> np.ndarray:
+    """The floors cut to half their width, so that all of them stay in a processor's cache."""
+    return np.minimum(floors, np.iinfo(np.int32).max).astype(np.int32)
+
+
+def _by_text(segment: Segment, places: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The postings of the terms at `places` by text: their terms' `values`, weights and bounds."""
+    sizes = segment.sizes[places]
+    postings = ranges(offsets_of(segment.sizes)[places], sizes)
+    owners, weights = segment.owners.take(postings), segment.weights.take(postings)
+    order = np.argsort(owners, kind="stable")
+    bounds = offsets_of(np.bincount(owners, minlength=len(segment.nodes)))
+    terms = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes).take(order)
+    return values.take(terms, axis=0), weights.take(order), bounds
+
+
 class SegmentScorer:
     """A segment laid out for scoring. The place after its last term stands for any it lacks."""
 
     def __init__(self, segment: Segment):
         self._nodes, self._owners, self._weights = segment.nodes, segment.owners, segment.weights
-        self._sizes, self._starts = segment.sizes, offsets_of(segment.sizes)
+        self._sizes, self._starts = segment.sizes, offsets_of(segment.sizes).astype(np.int32)
         self._heaviest = np.maximum.reduceat(self._weights, self._starts[:-1])
-        self._by_node, width = np.argsort(self._nodes), len(self._nodes)
+        self._by_node = np.argsort(self._nodes)
+        self._width = width = len(self._nodes) + -len(self._nodes) % _STRIPE_TEXTS
         common = np.flatnonzero(self._sizes >= _COMMON_SHARE * width)
         common = common[np.argsort(-self._sizes[common])[: _TABLE_CELLS // width]]
         self._rows = np.full(len(self._sizes), -1, np.int32)
@@ -76,11 +155,13 @@ class SegmentScorer:
         self._rough = self._owners.astype(np.int32) << 8 | -(-self._weights // self._level)
         self._table = np.zeros((len(common), width), np.uint8)
         for step in steps(self._sizes[common], _HITS_PER_STEP):
-            _, cells, levels = self._postings(common[step], np.arange(step.start, step.stop))
-            self._table.ravel()[cells] = levels
+            cells, levels = self._postings(common[step], self._sizes[common[step]])
+            self._table[step].ravel()[cells] = levels
+        self._tops = -(-self._heaviest[common] // self._level)
         kind = np.min_scalar_type(len(self._sizes) * width)
         self._keys = np.repeat(np.arange(len(self._sizes), dtype=kind) * width, self._sizes)
         self._keys += self._owners
+        self._key_band = len(self._sizes) * width // 2**16 + 1
 
     def hits(
         self, nodes: np.ndarray, sizes: np.ndarray, terms: np.ndarray, floors: np.ndarray
@@ -96,13 +177,14 @@ class SegmentScorer:
         present, places = found(self._nodes[self._by_node], nodes)
         selves[present] = self._by_node[places]
         queries = _Queries(floors, selves, _Lists(terms, bounds, np.diff(bounds)))
-        hopeful = _totals(self._heaviest[terms], bounds) >= np.maximum(floors, 1)
-        costs = _totals(self._sizes[terms], bounds)
-        is_broad = costs >= _BROAD_SHARE * len(self._nodes)
-        narrow, broad = np.flatnonzero(hopeful & ~is_broad), np.flatnonzero(hopeful & is_broad)
-        for step in steps(costs[narrow], _HITS_PER_STEP):
-            yield self._by_postings(queries, narrow[step], costs[narrow[step]])
-        for askers, texts, ceilings in _joined(self._by_rows(queries, broad)):
+        hopeful = _totals(self._heaviest.take(terms), bounds) >= np.maximum(floors, 1)
+        summed, deferred, slack = self._parted(queries)
+        likely = self._by_rows(queries._replace(terms=summed), np.flatnonzero(hopeful), slack)
+        for askers, texts, levels in _joined(likely):
+            ceilings = (levels + self._levels(deferred, askers, texts)) * self._level
+            good = np.flatnonzero(ceilings >= floors.take(askers))
+            good = good[np.argsort(askers[good])]
+            askers, texts, ceilings = askers[good], texts[good], ceilings[good]
             # The likeliest text of each query goes first, since its score rules out most others.
             cuts = run_bounds(askers)
             is_top = ceilings == np.repeat(np.maximum.reduceat(ceilings, cuts[:-1]), np.diff(cuts))
@@ -110,90 +192,86 @@ class SegmentScorer:
                 good = np.flatnonzero(chosen & (ceilings >= floors[askers]))
                 yield from self._scored(queries, askers[good], texts[good])
 
-    def _postings(self, terms: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The postings of some terms, their cells in each term's line of texts, their levels."""
+    def _parted(self, queries: _Queries) -> tuple[_Lists, _Lists, np.ndarray]:
+        """The terms to sum for every text, the rows to defer, and the most levels that these add.
+
+        A query's first terms are deferred first, so it does best to start with its commonest.
+        """
+        terms, bounds, counts = queries.terms
+        rows = self._rows.take(terms)
+        common = np.flatnonzero(rows >= 0)
+        cuts, tops = np.searchsorted(common, bounds), offsets_of(self._tops.take(rows[common]))
+        room = (_DEFERRED_SHARE * queries.floors).astype(np.int64) // self._level
+        is_deferred = tops[1:] <= np.repeat(tops[cuts[:-1]] + room, np.diff(cuts))
+        deferred = _Lists(rows[common], cuts, _totals(is_deferred, cuts))
+        counts = counts - deferred.counts
+        summed = _Lists(np.delete(terms, common[is_deferred]), offsets_of(counts), counts)
+        return summed, deferred, tops[cuts[:-1] + deferred.counts] - tops[cuts[:-1]]
+
+    def _levels(self, rows: _Lists, askers: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """For some texts, the sum of their levels in the rows of their queries."""
+        counts, levels = rows.counts[askers], np.empty(len(askers), np.int64)
+        for step in steps(counts, _HITS_PER_STEP):
+            cells = rows.of(askers[step]) * self._width + texts[step].repeat(counts[step])
+            levels[step] = _totals(self._table.take(cells), offsets_of(counts[step]))
+        return levels
+
+    def _postings(self, terms: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells and levels of some terms' postings, `costs` of them in each line of texts."""
         starts = self._starts.take(terms)
-        sizes = self._starts[1:].take(terms) - starts
-        hits = ranges(starts, sizes)
-        rough = self._rough.take(hits)
-        cells = np.repeat(lines * len(self._nodes), sizes)
+        rough = self._rough.take(ranges(starts, self._starts[1:].take(terms) - starts), mode="wrap")
+        cells = np.repeat(np.arange(len(costs)) * self._width, costs)
         cells += rough >> 8
-        return hits, cells, rough.astype(np.uint8)
-
-    def _needed(self, queries: _Queries, askers: np.ndarray, tops: np.ndarray) -> np.ndarray:
-        """The levels that a best text must have. Rounding adds less than one level per term."""
-        least = np.maximum(tops.astype(np.int64) - queries.terms.counts[askers], 0) + 1
-        return np.maximum(least, -(-queries.floors[askers] // self._level))
-
-    def _by_postings(self, queries: _Queries, askers: np.ndarray, costs: np.ndarray) -> Hits:
-        """The hits of queries that have `costs` postings, few enough to add up one by one."""
-        width, counts, cuts = len(self._nodes), queries.terms.counts[askers], offsets_of(costs)
-        height = max(_SUMS_PER_STEP // width, 1)
-        lines = np.repeat(np.arange(len(askers)) % height, counts)
-        hits, cells, levels = self._postings(queries.terms.of(askers), lines)
-        rough = levels.astype(np.min_scalar_type(255 * counts.max()))
-        sums = np.zeros(height * width, rough.dtype)
-        for start, end in itertools.pairwise([*cuts[:-1:height].tolist(), len(cells)]):
-            touched, own = cells[start:end], rough[start:end]
-            np.add.at(sums, touched, own)
-            own[:] = sums[touched]
-            sums[touched] = 0
-        inside = np.flatnonzero(queries.selves[askers] >= 0)
-        own = ranges(cuts[inside], costs[inside])
-        selves = np.repeat(queries.selves[askers[inside]], costs[inside])
-        rough[own[self._owners[hits[own]] == selves]] = 0
-        needed = self._needed(queries, askers, np.maximum.reduceat(rough, cuts[:-1]))
-        good = np.flatnonzero(rough >= np.repeat(needed.astype(rough.dtype), costs))
-        pairs = askers[np.searchsorted(cuts, good, "right") - 1] * width + self._owners[hits[good]]
-        order = np.argsort(pairs)
-        bounds = run_bounds(pairs[order])
-        askers, texts = np.divmod(pairs[order[bounds[:-1]]], width)
-        return askers, self._nodes[texts], _totals(self._weights[hits[good[order]]], bounds)
-
-    def _by_rows(self, queries: _Queries, askers: np.ndarray) -> Iterator[Hits]:
-        """The texts that may be best for queries with many postings, and the most each scores."""
+        return cells, rough.astype(np.uint8)
+
+    def _by_rows(self, queries: _Queries, askers: np.ndarray, slack: np.ndarray) -> Iterator[Hits]:
+        """The texts that `slack` more levels may make best for a query, and their levels.
+
+        Rounding adds less than one level per term, so a best text is that close to the top.
+        """
+        short = np.maximum(-(-queries.floors // self._level) - slack - 1, 0)
+        margins = queries.terms.counts + slack
+        members = np.arange(0, self._width, self._width // _STRIPE_TEXTS)[:, None]
         for own, sums in self._rough_sums(queries.terms, askers):
             inside = np.flatnonzero(queries.selves[own] >= 0)
             sums[inside, queries.selves[own[inside]]] = 0
-            tops = sums.max(axis=1)
-            needed = self._needed(queries, own, tops)
-            lines = np.flatnonzero(tops >= needed)
-            if len(lines):
-                sums = sums[lines]
-                good = np.flatnonzero(sums >= needed[lines, None].astype(sums.dtype))
-                places, texts = np.divmod(good, len(self._nodes))
-                yield own[lines[places]], texts, sums.ravel()[good].astype(np.int64) * self._level
+            stripes = sums.reshape(len(own), _STRIPE_TEXTS, -1).max(axis=1)
+            beaten = np.maximum(stripes.max(axis=1) - margins[own], short[own])
+            beaten = np.minimum(beaten, np.iinfo(sums.dtype).max).astype(sums.dtype)
+            good = np.flatnonzero(stripes > beaten[:, None])
+            lines = good // stripes.shape[1]
+            cells = members + (good + lines * (self._width - stripes.shape[1]))
+            cells = cells.take(np.flatnonzero(sums.take(cells) > beaten.take(lines)))
+            lines = cells // self._width
+            yield own.take(lines), cells - lines * self._width, sums.take(cells)
 
     def _rough_sums(
         self, lists: _Lists, askers: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """A few of the queries at a time, each with a line of every text's sum of levels."""
-        width, bounds = len(self._nodes), offsets_of(lists.counts[askers])
-        counts = _totals(self._rows[lists.of(askers)] >= 0, bounds)
-        order = np.argsort(counts, kind="stable")
-        askers, counts = askers[order], counts[order]
-        terms = lists.of(askers)
-        rows, rare_counts = self._rows[terms], lists.counts[askers] - counts
-        rows, rare = rows[rows >= 0], terms[rows < 0]
-        lines = np.repeat(np.arange(len(askers)), rare_counts)
+        width, counts = self._width, _totals(self._rows.take(lists.values) >= 0, lists.firsts)
+        askers = askers[np.argsort(counts[askers], kind="stable")]
+        terms, counts = lists.of(askers), counts[askers]
+        rows, rare_counts = self._rows.take(terms), lists.counts[askers] - counts
+        rows, rare = rows.compress(rows >= 0), terms.compress(rows < 0)
         row_cuts, rare_cuts = offsets_of(counts), offsets_of(rare_counts)
+        costs = _totals(self._sizes.take(rare), rare_cuts)
         kind = np.min_scalar_type(255 * lists.counts[askers].max(initial=0))
         cuts = run_bounds(counts, np.arange(len(askers)) * width // _SUMS_PER_STEP)
         for start, end in itertools.pairwise(cuts.tolist()):
-            own = rows[row_cuts[start] : row_cuts[end]].reshape(end - start, counts[start])
-            parts = map(self._row_sums, np.split(own.T, range(0, own.shape[1], _ROWS_PER_BYTE)[1:]))
-            sums = next(parts).astype(kind)
-            for part in parts:
-                sums += part
+            own = rows[row_cuts[start] : row_cuts[end]].reshape(end - start, counts[start]).T
+            sums = self._row_sums(own[:_ROWS_PER_BYTE]).astype(kind)
+            for done in range(_ROWS_PER_BYTE, len(own), _ROWS_PER_BYTE):
+                sums += self._row_sums(own[done : done + _ROWS_PER_BYTE])
             entries = slice(rare_cuts[start], rare_cuts[end])
-            _, cells, levels = self._postings(rare[entries], lines[entries] - start)
+            cells, levels = self._postings(rare[entries], costs[start:end])
             np.add.at(sums.ravel(), cells, levels.astype(kind))
             yield askers[start:end], sums
 
     def _row_sums(self, rows: np.ndarray) -> np.ndarray:
         """For each column of a few rows' numbers, the sum of those rows."""
         if not len(rows):
-            return np.zeros((rows.shape[1], len(self._nodes)), np.uint8)
+            return np.zeros((rows.shape[1], self._width), np.uint8)
         sums = self._table.take(rows[0], axis=0)
         for own in rows[1:]:
             sums += self._table.take(own, axis=0)
@@ -203,17 +281,21 @@ class SegmentScorer:
         """The exact scores of some texts for their queries, with the texts named by node."""
         counts = queries.terms.counts[askers]
         for step in steps(counts, _HITS_PER_STEP):
-            keys = queries.terms.of(askers[step]) * len(self._nodes)
+            keys = queries.terms.of(askers[step]) * self._width
             keys += np.repeat(texts[step], counts[step])
-            present, places = found(self._keys, keys.astype(self._keys.dtype))
+            # Roughly sorted, the searches follow each other's paths through memory.
+            order = np.argsort((keys // self._key_band).astype(np.uint16), kind="stable")
+            present, places = found(self._keys, keys[order].astype(self._keys.dtype))
             weights = np.zeros(len(keys), np.int64)
-            weights[present] = self._weights[places]
+            weights[order[present]] = self._weights[places]
             yield askers[step], self._nodes[texts[step]], _totals(weights, offsets_of(counts[step]))
 
 
 def _totals(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of the values between each two bounds."""
-    return np.diff(offsets_of(values)[bounds])
+    totals, filled = np.zeros(len(bounds) - 1, np.int64), np.flatnonzero(np.diff(bounds))
+    totals[filled] = np.add.reduceat(values[: bounds[-1]], bounds[filled], dtype=np.int64)
+    return totals
 
 
 def _joined(parts: Iterator[Hits]) -> Iterator[Hits]:
@@ -232,6 +314,5 @@ def _joined(parts: Iterator[Hits]) -> Iterator[Hits]:
 def found(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the wanted values are among the ordered ones, and where."""
     places = np.searchsorted(ordered, wanted)
-    present = np.flatnonzero(places < len(ordered))
-    present = present[ordered[places[present]] == wanted[present]]
-    return present, places[present]
+    present = np.flatnonzero(ordered.take(places, mode="clip") == wanted if len(ordered) else [])
+    return present, places.take(present)

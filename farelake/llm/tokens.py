@@ -20,7 +20,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from farelake.llm.runtime import kept_between_tasks
-from farelake.llm.words import LOW_BYTES, eight_bytes_at, mix, offsets_of, ranges, steps, text_bytes
+from farelake.llm.words import mix, offsets_of, ranges, steps, text_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -31,11 +31,14 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}\x00]+|\s
 # version of Unicode.
 _PLAIN_PIECE = r"^[\n -~\x{A1}-\x{24F}]*[!-~\x{A1}-\x{24F}]$"
 _PLAIN_PIECE_BYTES = 200
+# Given no special token, tiktoken finds an empty one at every character. No plain piece has this.
+_ABSENT_TOKEN = "\x01"
 _PIECES_AT_ONCE = 1000
 _BYTES_PER_STEP = 2**19
 _RECENT_PIECES = 2**19
 _RECENT_PIECE_BYTES = 15
 _RECENT_PIECE_IDS = 7
+_RECENT_PIECE_REPRIEVES = 2
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -44,61 +47,72 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class _RecentPieces:
-    """The ids of short pieces, in a table of a fixed size. A slot goes to its latest piece."""
+    """The ids of short pieces, in a table of a fixed size. A slot goes to its latest piece.
+
+    Most new pieces never recur, so one that has recurred turns a few of them away before it yields.
+    """
 
     def __init__(self, greatest_id: int):
         self._keys, kind = np.zeros(_RECENT_PIECES, "V16"), np.min_scalar_type(greatest_id)
         # The last number of a row says how many of the others are ids.
         self._rows = np.zeros((_RECENT_PIECES, _RECENT_PIECE_IDS + 1), kind)
-
-    def counts(self, keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """How many ids each piece has, or 0 if it isn't in the table."""
-        same = self._keys.take(slots).view(np.uint64) == keys.view(np.uint64)
-        return (self._rows[:, -1][slots] * (same[::2] & same[1::2])).astype(np.int64)
-
-    def ids(self, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """So many ids for each slot. Those for a piece that isn't in the table mean nothing."""
-        return self._rows.take(ranges(slots * self._rows.shape[1], counts), mode="clip")
-
-    def keep(
-        self,
-        keys: np.ndarray,
-        slots: np.ndarray,
-        ids: np.ndarray,
-        starts: np.ndarray,
-        counts: np.ndarray,
-    ) -> None:
-        """Enter distinct pieces, each with `counts` of the `ids` from `starts` on."""
+        self._reprieves = np.zeros(_RECENT_PIECES, np.uint8)
+
+    def rows(self, keys: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each piece's row, and the pieces that aren't in the table, whose rows mean nothing."""
+        held = self._holds(keys, slots)
+        self._reprieves[slots[held]] = _RECENT_PIECE_REPRIEVES
+        return self._rows.take(slots, axis=0), np.flatnonzero(~held)
+
+    def keep(self, keys: np.ndarray, slots: np.ndarray, rows: np.ndarray) -> None:
+        """Offer distinct pieces with their rows."""
+        reprieves = self._reprieves.take(slots)
+        self._reprieves[slots] = np.maximum(reprieves, 1) - 1
+        free = np.flatnonzero(reprieves == 0)
+        keys, slots = keys.take(free), slots.take(free)
         self._keys[slots] = keys
-        same = self._keys.take(slots).view(np.uint64) == keys.view(np.uint64)
-        won = same[::2] & same[1::2]
-        rows = ids.take(starts[won, None] + np.arange(self._rows.shape[1]), mode="clip")
-        rows[:, -1] = counts[won]
-        self._rows[slots[won]] = rows
+        won = self._holds(keys, slots)
+        _whole(self._rows)[slots[won]] = _whole(rows).take(free[won])
+
+    def _holds(self, keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        differing = self._keys.take(slots).view(np.uint64) != keys.view(np.uint64)
+        return differing.view(np.uint16) == 0
+
+
+def _whole(rows: np.ndarray) -> np.ndarray:
+    """A view with each row as one item, which numpy moves much faster than its numbers."""
+    return rows.reshape(-1).view(f"V{rows.shape[1] * rows.itemsize}")
 
 
 class Encoder:
     """Encodes texts without special tokens added, by the tokenizer with this JSON definition."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(definition)
+        self._definition, settings = definition, json.loads(definition)
         self._added = [token["content"] for token in settings["added_tokens"]]
         self._marks = [ord(mark) for mark in " \n.," if mark not in "".join(self._added)]
-        self._recent = _RecentPieces(max(self._tokenizer.get_vocab().values()))
         self._quick = None
         if ranks := _merge_ranks(settings):
+            special = {_ABSENT_TOKEN: max(ranks.values()) + 1}
             self._quick = tiktoken.Encoding(
-                "pieces", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}
+                "pieces", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special
             )
             self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
             self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+        vocabulary = settings["model"]["vocab"] if ranks else self._tokenizer.get_vocab()
+        self._recent = _RecentPieces(max(vocabulary.values()) + len(self._added))
+
+    @functools.cached_property
+    def _tokenizer(self) -> Tokenizer:
+        """Loaded for the first piece that needs it, since it takes much of a worker's memory."""
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids start and end. Null is empty."""
-        ids, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        ids, sizes = [np.empty(0, np.uint16)], [np.empty(0, np.int64)]
         for step in steps(pc.binary_length(texts).fill_null(0).to_numpy(), _BYTES_PER_STEP):
             data, offsets = text_bytes(texts[step])
             cuts = _safe_cuts(data, self._marks) if self._quick else offsets[:0]
@@ -111,21 +125,23 @@ class Encoder:
     def _encode_between(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces between the cuts, and where each piece's ids start and end."""
         keys, slots = _piece_keys(data, cuts)
-        counts = self._recent.counts(keys, slots)
-        new = np.flatnonzero(counts == 0)
+        rows, new = self._recent.rows(keys, slots)
         buffers = map(pa.py_buffer, (cuts, data))
         pieces = pa.LargeStringArray.from_buffers(len(keys), *buffers).take(new).dictionary_encode()
         fresh, starts, sizes = self._encode_pieces(pieces.dictionary)
         uses = pieces.indices.to_numpy()
-        counts[new] = sizes[uses]
-        ids, bounds = self._recent.ids(slots, counts), offsets_of(counts)
-        ids[ranges(bounds[new], counts[new])] = fresh[ranges(starts[uses], counts[new])]
+        heads = _windows(fresh.astype(rows.dtype), starts, rows.shape[1])
+        heads[:, -1] = np.minimum(sizes, _RECENT_PIECE_IDS)
+        _whole(rows)[new] = _whole(heads).take(uses)
         once = np.empty(len(sizes), np.int64)
         once[uses] = new
         short = cuts[once + 1] - cuts[once] <= _RECENT_PIECE_BYTES
-        once = once[short & (sizes <= _RECENT_PIECE_IDS) & (sizes > 0)]
-        self._recent.keep(keys[once], slots[once], ids, bounds[once], counts[once])
-        return ids, bounds
+        once = once[short & (sizes <= _RECENT_PIECE_IDS)]
+        self._recent.keep(keys.take(once), slots.take(once), rows.take(once, axis=0))
+        is_long = sizes[uses] > _RECENT_PIECE_IDS
+        extra = sizes[uses[is_long]] - _RECENT_PIECE_IDS
+        tails = fresh[ranges(starts[uses[is_long]] + _RECENT_PIECE_IDS, extra)]
+        return _laid_out(rows, new[is_long], extra, tails)
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, and for each piece the start and number of its own among them."""
@@ -134,7 +150,7 @@ class Encoder:
         if plain.any():
             data, offsets = text_bytes(pieces.filter(plain))
             ids[0] = self._quick.encode_to_numpy(_parted(data, offsets), disallowed_special=())
-            ends = np.searchsorted(offsets_of(self._token_bytes[ids[0]]), offsets[1:])
+            ends = np.searchsorted(offsets_of(self._token_bytes.take(ids[0])), offsets[1:])
         others = pieces.filter(~plain)
         for start in range(0, len(others), _PIECES_AT_ONCE):
             batch = others.slice(start, _PIECES_AT_ONCE).to_pylist()
@@ -153,7 +169,8 @@ class Encoder:
             return np.zeros(len(pieces), bool)
         short = pc.less_equal(pc.binary_length(pieces), _PLAIN_PIECE_BYTES)
         plain = pc.and_(short, pc.match_substring_regex(pieces, _PLAIN_PIECE))
-        if self._added:
+        content = text_bytes(pieces)[0].tobytes()
+        if any(token.encode() in content for token in self._added):
             added = "|".join(map(re.escape, self._added))
             plain = pc.and_not(plain, pc.match_substring_regex(pieces, added))
         return plain.to_numpy(zero_copy_only=False)
@@ -166,10 +183,22 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _laid_out(
+    rows: np.ndarray, long: np.ndarray, extra: np.ndarray, tails: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the rows, with `extra` of the `tails` after each `long` one, and their bounds."""
+    counts = rows[:, -1].astype(np.intp)
+    ids = rows.compress(np.tri(rows.shape[1], k=-1, dtype=bool).take(counts, axis=0).ravel())
+    counts[long] += extra
+    bounds = offsets_of(counts)
+    return np.insert(ids, np.repeat(bounds[long + 1] - np.cumsum(extra), extra), tails), bounds
+
+
 def _safe_cuts(data: np.ndarray, marks: list[int]) -> np.ndarray:
     """The marks after an ASCII letter, and blank ones after visible ASCII or a two-byte letter."""
     places = np.flatnonzero(functools.reduce(np.logical_or, (data[2:] == mark for mark in marks)))
-    lead, last, is_blank = data[places], data[1:][places], data[2:][places] <= ord(" ")
+    lead, last, mark = (data[shift:].take(places) for shift in range(3))
+    is_blank = mark <= ord(" ")
     is_visible = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
     is_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
     return places[is_letter | is_blank & is_visible] + 2
@@ -177,13 +206,19 @@ def _safe_cuts(data: np.ndarray, marks: list[int]) -> np.ndarray:
 
 def _piece_keys(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each piece's key and slot. The key is its size and first bytes, so all of a short piece."""
-    eights, starts = eight_bytes_at(np.append(data, np.zeros(9, np.uint8))), cuts[:-1]
-    sizes = np.minimum(np.diff(cuts), _RECENT_PIECE_BYTES + 1)
-    heads = eights[starts] & LOW_BYTES.take(sizes, mode="clip")
-    tails = (eights[8:][starts] & LOW_BYTES.take(sizes - 8, mode="clip")) << np.uint64(8)
-    tails |= sizes.view(np.uint64)
-    slots = mix(mix(tails) + heads).view(np.int64) & _RECENT_PIECES - 1
-    return np.column_stack([heads, tails]).view("V16").ravel(), slots
+    width = _RECENT_PIECE_BYTES + 1
+    sizes, keys = np.minimum(np.diff(cuts), width), _windows(data, cuts[:-1], width)
+    keys *= np.tri(width + 1, width, -1, np.uint8).take(sizes, axis=0)
+    keys[:, -1] = sizes
+    heads, tails = keys.view(np.uint64).T
+    return _whole(keys), mix(mix(tails) + heads).view(np.int64) & _RECENT_PIECES - 1
+
+
+def _windows(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A row of `width` values from each start on, with zeros past the end."""
+    padded, size = np.append(values, np.zeros(width, values.dtype)), values.itemsize
+    windows = np.ndarray(len(values) + 1, f"V{width * size}", padded, strides=(size,))
+    return windows[starts].view(values.dtype).reshape(-1, width)
 
 
 def _parted(data: np.ndarray, offsets: np.ndarray) -> str:

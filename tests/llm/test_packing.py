@@ -52,6 +52,16 @@ def test_words_met_lately_are_not_merged_again_whatever_mark_follows(monkeypatch
     assert [piece.as_py() for piece in merged] == [" barks"]
 
 
+def test_a_word_that_has_recurred_outlasts_a_new_one_in_its_slot(monkeypatch):
+    monkeypatch.setattr(tokens, "_RECENT_PIECES", 1)
+    encoder, merged = Encoder(DEFINITION), []
+    merge = encoder._encode_pieces
+    monkeypatch.setattr(encoder, "_encode_pieces", lambda new: merged.extend(new) or merge(new))
+    for text in ("fox", "fox", "hen", "fox"):
+        assert encoded(encoder, [text]) == [plain_ids(text)]
+    assert [piece.as_py() for piece in merged] == ["fox", "hen"]
+
+
 def test_pieces_that_share_a_slot_or_their_first_bytes_keep_their_own_ids(monkeypatch):
     monkeypatch.setattr(tokens, "_RECENT_PIECES", 4)
     monkeypatch.setattr(tokens, "_BYTES_PER_STEP", 100)
@@ -60,6 +70,13 @@ def test_pieces_that_share_a_slot_or_their_first_bytes_keep_their_own_ids(monkey
     assert encoded(Encoder(DEFINITION), made) == list(map(plain_ids, made))
 
 
+def test_the_token_that_spares_a_search_at_every_character_never_shows():
+    encoder = encoder_for(DEFINITION)
+    (token,) = encoder._quick.special_tokens_set
+    batch = [token, f"one{token} two {token}", " unpronounceablexqzjkvwxqzjkvw word"]
+    assert encoded(encoder, batch) == list(map(plain_ids, batch))
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     definition = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     batch, tokenizer = ["One  Two three", "", "né 1"], Tokenizer.from_str(definition)
@@ -87,6 +104,16 @@ def test_counts_are_the_same_however_many_tasks_are_summed_at_once(spark, monkey
     assert (in_steps.documents, in_steps.mean_length) == (50, 3)
 
 
+def test_the_index_counts_copies_and_empty_texts_like_a_pass_of_its_own(spark):
+    rows = [(n % 40, f"all some{n % 5} " + f"own{n % 40} " * 300) for n in range(100)]
+    docs = texts.documents(spark, [*rows, (40, ""), (41, None), (42, "...")])
+    expected = bm25.corpus_statistics(docs)
+    for tasks in (1, 60):
+        with neighbours.indexed(docs.withColumnRenamed("doc_id", "node").repartition(tasks)) as own:
+            counted = own.statistics()
+        assert np.array_equal(counted.idf, expected.idf) and counted[1:] == expected[1:]
+
+
 def peak_bytes(work):
     tracemalloc.start()
     try:
@@ -115,6 +142,22 @@ def test_a_shard_of_many_distinct_words_is_indexed_in_a_few_times_its_size():
     assert peak_bytes(lambda: bm25.ShardIndex(shard, statistics)) < 5 * shard.nbytes
 
 
+def test_seed_terms_are_chosen_in_a_few_times_the_size_of_a_shard_of_ties():
+    chance, words = random.Random(16), [f"w{n}x" for n in range(20_000)]
+    shard = pa.array([" ".join(chance.sample(words, 400)) for _ in range(1500)])
+    statistics = bm25.CorpusStatistics(np.ones(2**21, np.float32), 1500, shard.nbytes, 400)
+    assert peak_bytes(lambda: bm25.ShardIndex(shard, statistics).scores(0, 24)) < 6 * shard.nbytes
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 9) | st.integers(0, 2**26))), st.integers(1, 5))
+def test_weights_at_a_rank_are_those_of_sorting_all(lists, rank):
+    owners = np.repeat(np.arange(len(lists)), np.array(list(map(len, lists)), int))
+    weights = np.array([weight for own in lists for weight in own], np.int32)
+    expected = [sorted([0] * rank + own)[-rank] for own in lists]
+    assert bm25._weights_at_rank(owners, weights, len(lists), rank).tolist() == expected
+
+
 def test_term_counts_leave_a_task_in_few_bytes_and_add_up_beyond_them():
     rows = list(bm25._count_slots([pa.record_batch({"text": ["word"] * 200})]))
     assert sum(row.nbytes for row in rows) < 2**22
@@ -187,6 +230,38 @@ def test_related_documents_meet_although_there_are_many_shards(spark):
     assert len(sequences) == 300 and all(len(own) == 1 for own in sequences.values())
 
 
+def test_packing_reads_a_text_only_to_weigh_it_to_index_it_and_to_deal_it(spark):
+    docs = texts.documents(spark, [(n, f"the own{n} topic{n // 2}") for n in range(200)])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    pieces = packing.pack_documents(docs.mapInArrow(counted, docs.schema), shard_bytes=12_000)
+    assert len(pieces.collect()) == 200
+    assert read.value == 3 * 200
+
+
+def test_chains_of_any_length_are_grouped_by_connecting_few_of_their_nodes(spark, monkeypatch):
+    links = {n: n + 1 for n in range(30)}
+    links |= {1000 + n: 1000 + (n + 1) % 11 for n in range(11)}
+    links |= {2000: 2001} | {2000 + n: 2000 + n // 3 for n in range(1, 900)}
+    links |= {3000: 3001}
+    nodes, connect, sizes = [*links, 30, 3001, 4000], packing.connected_components, []
+    monkeypatch.setattr(
+        packing, "connected_components", lambda edges: sizes.append(edges.count()) or connect(edges)
+    )
+    grouped = packing._with_components(
+        spark.createDataFrame([(node,) for node in nodes], "node bigint"),
+        spark.createDataFrame(list(links.items()), "node bigint, neighbour bigint"),
+    ).collect()
+    assert sorted(row.node for row in grouped) == sorted(nodes)
+    assert len({(row.node // 1000, row.component) for row in grouped}) == 5
+    assert len({row.component for row in grouped}) == 5 and sizes[0] < len(links) / 5
+
+
 def test_best_neighbours_are_those_of_scoring_all_pairs(spark, monkeypatch):
     chance = random.Random(10)
     made = list(dict.fromkeys(texts.prose(chance, chance.randint(0, 80)) for _ in range(300)))
@@ -269,6 +344,25 @@ def test_a_query_of_common_terms_is_scored_exactly_against_few_texts():
     assert scored < 20 * len(nodes)
 
 
+def test_a_known_score_spares_rows_and_loses_no_text_that_reaches_it(monkeypatch):
+    chance, words = random.Random(17), [f"w{n}" for n in range(60)]
+    made = pa.array([" ".join(chance.sample(words, 20)) for _ in range(501)])
+    statistics = bm25.CorpusStatistics(np.ones(2**21, np.float32), 501, made.nbytes, 20)
+    postings, nodes = bm25.weighted_postings(made, statistics), np.arange(501)
+    weights = np.zeros((60, 501), np.int64)
+    weights[np.unique(postings.terms, return_inverse=True)[1], postings.owners] = postings.weights
+    terms = np.array([chance.sample(range(60), 24) for _ in nodes])
+    totals = weights[terms].sum(axis=1) * (nodes[:, None] != nodes)
+    scorer, best, summed = SegmentScorer(neighbours._merged(nodes, [postings])), totals.max(1), []
+    add = scorer._row_sums
+    monkeypatch.setattr(scorer, "_row_sums", lambda rows: summed.append(rows.size) or add(rows))
+    found = np.zeros_like(totals)
+    for askers, others, scores in scorer.hits(nodes, np.full(501, 24), terms.ravel(), best):
+        found[askers, others] = scores
+    assert np.array_equal(found == best[:, None], totals == best[:, None])
+    assert sum(summed) < 0.85 * terms.size
+
+
 def test_large_segments_and_query_blocks_are_paired_in_small_rows(spark, monkeypatch):
     rows = [(n, " ".join(f"topic{n // 2}word{k}" for k in range(100))) for n in range(3000)]
     docs = texts.documents(spark, rows).withColumnRenamed("doc_id", "node").coalesce(1)
